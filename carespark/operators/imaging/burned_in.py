@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carespark.formats import BadFile, dicom
 from carespark.functions import headers
+from carespark.functions.text import without_accents
 from carespark.operators.imaging.describe import pixel_hash
 from carespark.operators.imaging.render import UNDECODABLE, decoded, to_8_bits
 from carespark.operators.joins import lookup_join
@@ -109,8 +110,10 @@ def recognise_text(files: DataFrame, load_reader: ModelLoader, padding: int = PA
     words = map_files(files, read, schema, setup=load_reader)
     tests = [(entity, F.trim("label").rlike(rf"^(?:{pattern})\z")) for entity, pattern in ENTITY_PATTERNS.items()]
     if use_header:
-        pieces = {entity: F.split(F.lower(F.col("_known")[entity]), r"[\s^=]+") for entity in header_tags}
-        tests = [(entity, F.array_contains(known, _word("label"))) for entity, known in pieces.items()] + tests
+        # Overlays and readers often drop accents, so they don't count here.
+        word = _word(without_accents("label"))
+        pieces = {e: F.split(F.lower(without_accents(F.col("_known")[e])), r"[\s^=]+") for e in header_tags}
+        tests = [(entity, F.array_contains(known, word)) for entity, known in pieces.items()] + tests
     entity_type = F.coalesce(*[F.when(test, entity) for entity, test in tests])
     return words.withColumn("entity_type", entity_type).withColumn("is_pii", F.isnotnull("entity_type")).drop("_known")
 

@@ -69,13 +69,17 @@ def monthly_estimates(catalog: DataFrame) -> DataFrame:
             *[F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted],
         )
     )
+    # A row of nothing makes sure that an empty catalog has its overall total too.
+    nothing = catalog.sparkSession.sql("SELECT '' AS modality, '' AS month, 0L AS files, 0L AS total_bytes")
     return (
-        finest.rollup("modality", "month")
+        finest.unionByName(nothing, allowMissingColumns=True)
+        .rollup("modality", "month")
         .agg(
             F.sum("files").alias("files"),
             F.sum("total_bytes").alias("total_bytes"),
             *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
         )
+        .where("files > 0 OR modality IS NULL")
         .fillna("all", ["modality", "month"])
     )
 

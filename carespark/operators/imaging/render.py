@@ -46,8 +46,13 @@ def resized(picture: np.ndarray, height: int, width: int) -> np.ndarray:
 
 def preview(frame: np.ndarray, width: int = THUMBNAIL_WIDTH, height: int = THUMBNAIL_HEIGHT) -> np.ndarray:
     """A frame in 8 bits, shrunk to fit the bounds if it is larger, with its aspect ratio kept."""
-    scale = min(1.0, height / frame.shape[0], width / frame.shape[1])
-    return resized(to_8_bits(frame), *(max(1, round(side * scale)) for side in frame.shape[:2]))
+    rows, columns = frame.shape[:2]
+    if rows <= height and columns <= width:
+        return to_8_bits(frame)
+    # The ratio suffers least if the short side is made whole first and the long side follows it.
+    short = min(rows, columns)
+    scale = max(1, min(short * height // rows, short * width // columns)) / short
+    return resized(to_8_bits(frame), min(height, round(rows * scale)), min(width, round(columns * scale)))
 
 
 def thumbnail_value(samples: np.ndarray | None, error: str | None, width: int, height: int) -> tuple:

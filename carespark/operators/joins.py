@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from carespark.operators.sizing import fits_broadcast, spread
 from carespark.validation import require_choice
@@ -26,7 +27,8 @@ def _piece(df: DataFrame, pieces: str) -> Column:
 
     The input partition is hashed too, so that identical rows are also split.
     """
-    return F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), F.coalesce(pieces, F.lit(1))).cast("int")
+    exact = [field.name for field in df.schema if isinstance(field.dataType, (StringType, IntegralType))]
+    return F.pmod(F.xxhash64(*exact, F.spark_partition_id()), F.coalesce(pieces, F.lit(1))).cast("int")
 
 
 def _every_piece(pieces: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.functions import paths
+from carespark.operators.sizing import deal_files
 from carespark.sources import folders, tables
 from carespark.sources.archives import LINEAGE_COLUMNS
 from carespark.sources.files import base_folder, scan_folder, with_file_type
@@ -56,6 +57,11 @@ def list_files(
     return with_file_type(files) if detect_type else files
 
 
+def files_by_path(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """A folder's files as the image operators take them: a relative ``path`` and a ``local_path`` to open."""
+    return deal_files(list_files(spark, folder, pattern).selectExpr("relative_path AS path", "local_path"))
+
+
 class ImageCatalog:
     """The names of a catalog table, its side tables and the folder that holds their working files.
 

@@ -57,12 +57,10 @@ class KeyedTable:
             earlier, folder = name.partition(".")[0], f"{self._journal}/pending/{name}"
             if folders.exists(spark, f"{folder}/_SUCCESS") and not self._is_applied(earlier):
                 self._apply(spark, folder, earlier)
-        if self._is_applied(load_id):
-            return
-
+        # Even a replayed batch must be computed, because that is what saves a stream's state.
         changes = cut_lineage(changes)
         rows_by_shard = dict(changes.groupBy(self._shard).count().collect())
-        if not rows_by_shard:
+        if not rows_by_shard or self._is_applied(load_id):
             return
         stored = tables.load_table(spark, self.name).where(F.col(SHARD).isin(*rows_by_shard)).drop(SHARD)
         if sum(rows_by_shard.values()) <= _BROADCAST_KEYS:

@@ -34,8 +34,9 @@ HEADER_FIELDS = {"classification": (11, 50), "deposition_date": (51, 59), "ident
 def _field(line: str, first: int, last: int, type_name: str = "string") -> str:
     text = f"trim(substr({line}, {first}, {last - first + 1}))"
     if type_name == "double":
-        # With an exponent appended, words that Java takes for numbers, such as "NaN" or "1d", are unreadable.
-        return f"try_cast(concat({text}, 'E0') AS double)"
+        # A suffix makes the words unreadable that Java would take for numbers, such as "NaN" or "1d".
+        plain, scientific = (f"try_cast(concat({text}, '{suffix}') AS double)" for suffix in ("E0", "D"))
+        return f"coalesce({plain}, if({text} ILIKE '%e%', {scientific}, NULL))"
     return text if type_name == "string" else f"try_cast({text} AS {type_name})"
 
 
