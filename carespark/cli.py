@@ -74,6 +74,7 @@ _ARGUMENT_FORMS = {
     "Sequence[str]": {"nargs": "+"},
     "Collection[str]": {"nargs": "+"},
     "ModelLoader": {"type": pkgutil.resolve_name, "help": "the function that loads the model, as module:name"},
+    "Decoder": {"type": pkgutil.resolve_name, "help": "a function that decodes compressed images, as module:name"},
     "DataFrame": {"help": "a table name, or the path of Parquet files"},
 }
 _FOLDER_ARGUMENTS = ("files", "incoming")

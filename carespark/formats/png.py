@@ -36,18 +36,26 @@ def size(data: bytes | None) -> tuple[int, int]:
     return struct.unpack_from(">II", _chunks(data)[b"IHDR"])
 
 
-def _unfilter(filters: np.ndarray, residues: np.ndarray) -> np.ndarray:
-    """Undo the row filters. A pixel depends on its left and upper neighbours, so each diagonal is one step."""
-    height, width, depth = residues.shape
-    done = np.zeros((height + 1, width + 1, depth), np.int16)
-    for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, up, corner = done[y + 1, x], done[y, x + 1], done[y, x]
-        nearest = np.abs([up - corner, left - corner, left + up - 2 * corner]).argmin(axis=0)
-        predictions = (0, left, up, (left + up) // 2, nearest.choose((left, up, corner)))
-        done[y + 1, x + 1] = (residues[y, x] + filters[y].choose(predictions)) & 255
-    return done[1:, 1:].astype(np.uint8)
+def _unfilter(kind: int, line: np.ndarray, above: np.ndarray, depth: int) -> np.ndarray:
+    """Undo a row's filter, which stored each byte as its difference from a guess based on its neighbours."""
+    if kind == 0:
+        return line
+    if kind == 1:
+        return line.reshape(-1, depth).cumsum(axis=0, dtype=np.uint8).ravel()
+    if kind == 2:
+        return line + above
+    if kind > 4:
+        raise ValueError("unknown filter")
+    row, ups = [0] * depth, above.tolist()
+    # The row is read as it grows, one pixel behind, to get each byte's left neighbour.
+    for value, left, up, corner in zip(line.tolist(), row, ups, [0] * depth + ups):
+        if kind == 3:
+            guess = (left + up) >> 1
+        else:
+            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            guess = left if to_up >= to_left <= to_corner else up if to_up <= to_corner else corner
+        row.append((value + guess) & 255)
+    return np.array(row[depth:], np.uint8)
 
 
 def decode(data: bytes | None) -> np.ndarray:
@@ -61,8 +69,10 @@ def decode(data: bytes | None) -> np.ndarray:
     try:
         raw = zlib.decompressobj().decompress(chunks.get(b"IDAT", b""), height * (1 + width * depth))
         lines = np.frombuffer(raw, np.uint8).reshape(height, 1 + width * depth)
-        stored = lines[:, 1:].reshape(height, width, depth)
-        stored = _unfilter(lines[:, :1], stored) if lines[:, 0].any() else stored
+        rows = [np.zeros(width * depth, np.uint8)]
+        for line in lines:
+            rows.append(_unfilter(int(line[0]), line[1:], rows[-1], depth))
+        stored = np.stack(rows[1:]).reshape(height, width, depth)
         values = stored[..., :: bits // 8]
         picture = np.full((height, width, 4), 255, np.uint8)
         if colour == 3:

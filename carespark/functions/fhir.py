@@ -9,11 +9,11 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DecimalType, Num
 MONEY = DecimalType(18, 2)
 
 
-def _only_text(kind: DataType) -> bool:
+def is_all_text(kind: DataType) -> bool:
     if isinstance(kind, StructType):
-        return all(_only_text(field.dataType) for field in kind)
+        return all(is_all_text(field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
-        return _only_text(kind.elementType)
+        return is_all_text(kind.elementType)
     return not isinstance(kind, (NumericType, BooleanType))
 
 
@@ -23,7 +23,7 @@ def typed_sql(variant: str, kind: DataType, path: str = "$") -> str:
     A plain cast would turn ``"12"`` and ``true`` into amounts, so numbers and booleans are checked.
     """
     cast = f"try_variant_get({variant}, '{path}', '{kind.simpleString()}')"
-    if _only_text(kind):
+    if is_all_text(kind):
         return cast
     if isinstance(kind, StructType):
         fields = ", ".join(f"'{f.name}', {typed_sql(variant, f.dataType, f'{path}.{f.name}')}" for f in kind)

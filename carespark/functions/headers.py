@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carespark.functions.once import once
+
 # Values are read as text whatever their JSON type, so that one odd value can't spoil the others.
 _ELEMENT = "struct<Value:array<string>>"
 
@@ -38,6 +40,11 @@ def texts(tag: str) -> Field:
     return Field(tag, _ELEMENT, "{}.Value")
 
 
+def element(tag: str) -> Field:
+    """A tag's whole element, with its VR and values, as a variant."""
+    return Field(tag, "variant", "{}")
+
+
 def whole_number(tag: str) -> Field:
     return Field(tag, _ELEMENT, "try_cast(try_cast(get({}.Value, 0) AS double) AS int)")
 
@@ -86,7 +93,7 @@ def with_fields(df: DataFrame, header: str = "meta", /, **fields: Field) -> Data
     """Add a column per field of the JSON in column ``header``; all are null where it is null or not JSON."""
     keys = ",".join(dict.fromkeys(f"`{field.key}`:{field.parsed_as}" for field in fields.values()))
     # Spark returns what it could read of a broken text. An end marker behind the header is reached only
-    # if all of it was well formed. The explode keeps the parse from being copied into later filters.
+    # if all of it was well formed.
     parsed = (
         f"""from_json(concat('[', `{header}`, ',{{"_end":true}}]'), 'array<struct<{keys},_end:boolean>>',"""
         " map('allowSingleQuotes', 'false'))"
@@ -94,7 +101,7 @@ def with_fields(df: DataFrame, header: str = "meta", /, **fields: Field) -> Data
     whole = "if(size(_parsed) = 2 AND get(_parsed, 1)._end, get(_parsed, 0), NULL)"
     values = {name: F.expr(field.sql.format(f"_header.`{field.key}`")) for name, field in fields.items()}
     return (
-        df.selectExpr("*", f"explode(array({parsed})) AS _parsed")
+        df.select("*", once(parsed, "_parsed"))
         .selectExpr("*", f"{whole} AS _header")
         .withColumns(values)
         .drop("_parsed", "_header")

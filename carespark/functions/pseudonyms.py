@@ -12,7 +12,7 @@ import hashlib
 import re
 import string
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -40,7 +40,7 @@ class PseudonymKey:
         if not re.fullmatch(r"[0-9a-fA-F]{16}", self.tweak):
             raise ValueError("The tweak must be 64 bits of hex")
 
-    @property
+    @cached_property
     def material(self) -> bytes:
         return bytes([len(self.secret)]) + bytes.fromhex(self.secret + self.tweak)
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from carespark.formats import BadFile, dicom
 from carespark.functions import headers
 from carespark.functions.text import without_accents
-from carespark.operators.imaging.describe import pixel_hash
+from carespark.operators.imaging.describe import pixel_hash, pixel_statistics
 from carespark.operators.imaging.render import UNDECODABLE, decoded, to_8_bits
-from carespark.operators.joins import lookup_join
+from carespark.operators.joins import drop_unmatched_early, lookup_join
 from carespark.operators.models import ModelLoader
+from carespark.operators.sizing import deal_files
+from carespark.session import write_through
 from carespark.sources import folders, storage
 from carespark.sources.files import is_below_folder, map_files
 
@@ -45,8 +47,9 @@ def judge_tokens(tokens: DataFrame, findings: DataFrame, catalog: DataFrame | No
     if catalog is None:
         judged = judged.withColumn("in_header", F.lit(False))
     else:
+        read = drop_unmatched_early(catalog, tokens, ["path"])
         identifying = (
-            headers.with_fields(catalog, id=headers.PATIENT_ID, name=headers.PATIENT_NAME)
+            headers.with_fields(read, id=headers.PATIENT_ID, name=headers.PATIENT_NAME)
             .selectExpr("path", "explode(array_append(split(lower(coalesce(name, '')), '[\\\\^]'), lower(id))) AS word")
             .where("word != ''")
             .distinct()
@@ -118,16 +121,48 @@ def recognise_text(files: DataFrame, load_reader: ModelLoader, padding: int = PA
     return words.withColumn("entity_type", entity_type).withColumn("is_pii", F.isnotnull("entity_type")).drop("_known")
 
 
-def redact_files(files: DataFrame, findings: DataFrame, folder: str) -> DataFrame:
+def _boxes_by_image(files: DataFrame, findings: DataFrame, most_boxes: int) -> DataFrame:
+    """Per path, its number of distinct ``boxes``, and in ``cover`` a list of boxes that covers the same samples.
+
+    The boxes of an image with more than ``most_boxes`` are clipped and cut into strips of one row, and
+    only the longest strip from each position is kept. So no list is longer than its image has positions.
+    """
+    boxes = findings.where("is_pii").select(*PLACE).distinct()
+    crowded = boxes.groupBy("path").count().where(F.col("count") > most_boxes)
+    listed = [F.count("*").alias("boxes"), F.collect_list(F.array(*BOX)).alias("cover")]
+    if crowded.isEmpty():
+        return boxes.groupBy("path").agg(*listed)
+    crowded = write_through(crowded)
+    sizes = write_through(pixel_statistics(files.join(crowded, "path", "left_semi")).where("has_pixel"))
+    strips = (
+        lookup_join(boxes, sizes, ["path"])
+        .selectExpr(
+            "path",
+            "greatest(box_left, 0) AS x",
+            "least(bigint(box_left) + box_width, image_columns) AS x_end",
+            "greatest(box_top, 0) AS top",
+            "least(bigint(box_top) + box_height, image_rows) AS bottom",
+        )
+        .where("x < x_end AND top < bottom")
+        .withColumn("y", F.expr("explode(sequence(top, int(bottom) - 1))"))
+        .groupBy("path", "x", "y")
+        .agg(F.expr("array(x, y, int(max(x_end)) - x, 1) AS strip"))
+        .groupBy("path")
+        .agg(F.collect_list("strip").alias("cover"))
+    )
+    sparse = lookup_join(boxes, crowded, ["path"], "left_anti").groupBy("path").agg(*listed)
+    return sparse.union(crowded.join(strips, "path", "left"))
+
+
+def redact_files(files: DataFrame, findings: DataFrame, folder: str, most_boxes: int = 10_000) -> DataFrame:
     """Copy each file to ``folder/path`` with the boxes of its personal-data findings blanked in all frames.
 
     Covered samples get the image's least value, and no other byte changes. A file whose picture can't
     be decoded might still show personal data, so it is not copied and has the reason in ``withheld``.
     """
     folder = folders.qualify(files.sparkSession, folder)
-    boxes = findings.where("is_pii").groupBy("path").agg(F.collect_set(F.array(*BOX)).alias("_boxes"))
 
-    def redact(source, path, boxes):
+    def redact(source, path, boxes, cover):
         try:
             file = dicom.parse(storage.read_bytes(source))
             edited = bytearray(file.data)
@@ -138,11 +173,12 @@ def redact_files(files: DataFrame, findings: DataFrame, folder: str) -> DataFram
             yield None, None, None, str(problem)
             return
         covered = np.zeros(samples.shape[1:3], bool)
-        for left, top, width, height in boxes or ():
+        for left, top, width, height in cover or ():
             covered[max(top, 0) : max(top + height, 0), max(left, 0) : max(left + width, 0)] = True
         samples[:, covered] = samples.min()
         storage.write_bytes(f"{folder}/{path}", edited)
-        yield len(boxes or ()), int(covered.sum()), pixel_hash(samples), None
+        yield boxes or 0, int(covered.sum()), pixel_hash(samples), None
 
     schema = "boxes bigint, covered bigint, pixel_hash string, withheld string"
-    return map_files(files.join(boxes, "path", "left"), redact, schema, ["path", "_boxes"], keep=["path"])
+    marked = deal_files(files.join(_boxes_by_image(files, findings, most_boxes), "path", "left"))
+    return map_files(marked, redact, schema, ["path", "boxes", "cover"], keep=["path"])

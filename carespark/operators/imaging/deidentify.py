@@ -85,22 +85,18 @@ def shareable_headers(catalog: DataFrame, key: PseudonymKey, policy: TagPolicy =
 
     Pseudonyms equal those in de-identified files. Sequences are always dropped, even if listed as kept.
     """
-    rows = headers.with_fields(catalog, is_json=headers.IS_JSON, **{f"tag_{t}": headers.text(t) for t in policy.replaced})
-    kept = F.map_filter(
-        F.expr("try_variant_get(try_parse_json(meta), '$', 'map<string,variant>')"),
-        lambda tag, element: tag.isin(*policy.unchanged) & (F.try_variant_get(element, "$.vr", "string") != "SQ"),
-    )
-    narrow = rows.where("is_json").select(F.to_json(kept).alias("kept"), *[f"tag_{tag}" for tag in policy.replaced])
-    hidden = narrow.withColumns({f"tag_{tag}": pseudonym(key, f"tag_{tag}", _is_uid(tag)) for tag in policy.replaced})
-    elements = ", ".join(
-        f"'{tag}', if(tag_{tag} IS NULL, NULL, named_struct('vr', '{dicom.KNOWN_VRS.get(tag, 'LO')}',"
-        f" 'Value', if(tag_{tag} = '', NULL, array(tag_{tag}))))"
-        for tag in policy.replaced
-    )
-    parts = (f"from_json({text}, 'map<string,variant>')" for text in ("coalesce(kept, '{}')", f"to_json(named_struct({elements}))"))
+    kept = {f"tag_{tag}": headers.element(tag) for tag in policy.unchanged}
+    identifying = {f"tag_{tag}": headers.text(tag) for tag in policy.replaced}
+    rows = headers.with_fields(catalog, is_json=headers.IS_JSON, **kept, **identifying).where("is_json")
+    hidden = rows.withColumns({f"tag_{tag}": pseudonym(key, f"tag_{tag}", _is_uid(tag)) for tag in policy.replaced})
+    elements = {tag: f"if(try_variant_get(tag_{tag}, '$.vr', 'string') != 'SQ', tag_{tag}, NULL)" for tag in policy.unchanged}
+    for tag in policy.replaced:
+        value = f"if(tag_{tag} = '', NULL, array(tag_{tag}))"
+        elements[tag] = f"nvl2(tag_{tag}, named_struct('vr', '{dicom.KNOWN_VRS.get(tag, 'LO')}', 'Value', {value}), NULL)"
+    header = ", ".join(f"'{tag}', {elements[tag]}" for tag in sorted(elements))
     return hidden.selectExpr(
         *[f"tag_{tag} AS {name}" for tag, name in zip(UID_TAGS, ("study_uid", "series_uid", "instance_uid"))],
-        f"to_json(map_concat({', '.join(parts)})) AS meta",
+        f"to_json(named_struct({header})) AS meta",
     )
 
 

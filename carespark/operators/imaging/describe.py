@@ -39,6 +39,7 @@ def with_headers(
     name: str = "meta",
     statistics: bool = False,
     thumbnail_size: tuple[int, int] | None = None,
+    decoder: render.Decoder | None = None,
 ) -> DataFrame:
     """Add each file's header as DICOM JSON, its SHA-1 ``hash``, and an ``error`` if it is not readable DICOM.
 
@@ -53,7 +54,7 @@ def with_headers(
             data = storage.read_bytes(source)
             digest = hashlib.sha1(data).hexdigest()
             file = dicom.parse(data)
-            samples = file.samples() if statistics or thumbnail_size else None
+            samples = render.samples_of(file, decoder) if statistics or thumbnail_size else None
             measured = {**_statistics(samples), "pixel_hash": pixel_hash(samples)} if statistics else {}
             header = json.dumps({**file.header(), **measured, "hash": digest, "file_size": len(data)}, separators=(",", ":"))
         except BadFile as problem:
@@ -65,14 +66,14 @@ def with_headers(
     return map_files(files, describe, schema)
 
 
-def pixel_statistics(files: DataFrame) -> DataFrame:
+def pixel_statistics(files: DataFrame, decoder: render.Decoder | None = None) -> DataFrame:
     """The intensity range, mean, size and sample hash of each readable file, on the samples as stored.
 
     A file whose pixel data can't be decoded has ``has_pixel`` false and nulls.
     """
 
     def measure(source):
-        file, samples = render.decoded(source)
+        file, samples = render.decoded(source, decoder)
         if samples is not None:
             yield *_statistics(samples).values(), *samples.shape[:3], pixel_hash(samples)
         elif file is not None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.functions import headers
+from carespark.functions.once import once
 from carespark.operators.joins import lookup_join
 from carespark.operators.ordering import latest_per_key
 from carespark.session import cut_lineage, write_through
@@ -140,12 +141,14 @@ def duplicate_groups(catalog: DataFrame) -> DataFrame:
 
 def tag_profile(catalog: DataFrame, header: str = "meta") -> DataFrame:
     """Per modality and top-level tag, known or not: in how many headers it is present and has a value."""
-    parsed = f"try_variant_get(try_parse_json(`{header}`), '$', 'map<string,struct<vr:string,Value:array<struct<>>>>')"
+    elements = "try_variant_get(_json, '$[0]', 'map<string,struct<vr:string,Value:array<struct<>>>>')"
     # The null tag stands for the header itself, so the same pass counts each modality's headers.
     usage = cut_lineage(
-        headers.with_fields(catalog, header, modality=headers.MODALITY, is_json=headers.IS_JSON)
-        .where("is_json")
-        .selectExpr("modality", f"inline(array_append(map_entries({parsed}), NULL)) AS (tag, element)")
+        # Inside a list, text that follows the header makes it unreadable, as it should.
+        catalog.select(once(f"try_parse_json(concat('[', `{header}`, ']'))", "_json"))
+        .where("try_variant_get(_json, '$[1]') IS NULL")
+        .select("_json", once(f"nullif(try_variant_get(_json, '$[0].{headers.MODALITY.key}.Value[0]', 'string'), '')", "modality"))
+        .selectExpr("modality", f"inline(array_append(map_entries({elements}), NULL)) AS (tag, element)")
         .groupBy("modality", "tag", "element.vr")
         .agg(F.expr("count(*) AS present"), F.expr("count_if(size(element.Value) > 0) AS filled"))
     )

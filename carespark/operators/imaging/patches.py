@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import DataFrame
 
-from carespark.operators.imaging.render import decoded
+from carespark.operators.imaging.render import Decoder, decoded
 from carespark.sources.files import map_files
 from carespark.validation import require_positive
 
@@ -43,6 +43,7 @@ def image_patches(
     tilings: Sequence[Tiling] = (Tiling(),),
     cutter: Callable[[np.ndarray, Tiling], Iterable[tuple]] = cut_tiles,
     schema: str = TILE_SCHEMA,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """One row per decodable file, tiling and tile; each file is decoded once for all tilings.
 
@@ -50,7 +51,7 @@ def image_patches(
     """
 
     def cut(source):
-        _, samples = decoded(source)
+        _, samples = decoded(source, decoder)
         for tiling in tilings if samples is not None else ():
             yield from cutter(samples, tiling)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from contextlib import suppress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,19 +16,32 @@ from carespark.sources.catalog import IMAGE_TYPE
 from carespark.sources.files import map_files
 from carespark.validation import require_column, require_positive
 
+# Turns the bytes of a file with compressed pixel data into integers shaped frames x rows x columns x channels.
+# A file on which it raises, or returns None, counts as undecodable.
+Decoder = Callable[[bytes], np.ndarray | None]
+
 THUMBNAIL_WIDTH, THUMBNAIL_HEIGHT = 640, 480
 # The mode of Spark's image value for four 8-bit channels.
 BGRA_MODE = 24
 UNDECODABLE = "pixel data is absent, compressed or cut short"
 
 
-def decoded(source: bytes | str) -> tuple[dicom.DicomFile | None, np.ndarray | None]:
+def samples_of(file: dicom.DicomFile, decoder: Decoder | None = None) -> np.ndarray | None:
+    """A file's samples as stored or, for pixel data that the library can't read, as the caller's decoder gives them."""
+    samples = file.samples()
+    if samples is None and decoder is not None:
+        with suppress(Exception):
+            samples = decoder(file.data)
+    return samples
+
+
+def decoded(source: bytes | str, decoder: Decoder | None = None) -> tuple[dicom.DicomFile | None, np.ndarray | None]:
     """Inside a task: a file and its samples. Both are None if it is unreadable, the samples if undecodable."""
     try:
         file = dicom.parse(storage.read_bytes(source))
     except BadFile:
         return None, None
-    return file, file.samples()
+    return file, samples_of(file, decoder)
 
 
 def to_8_bits(frame: np.ndarray) -> np.ndarray:
@@ -67,14 +82,14 @@ def thumbnail_value(samples: np.ndarray | None, error: str | None, width: int, h
 
 
 def with_thumbnails(
-    files: DataFrame, name: str = "thumbnail", width: int = THUMBNAIL_WIDTH, height: int = THUMBNAIL_HEIGHT
+    files: DataFrame, name: str = "thumbnail", width: int = THUMBNAIL_WIDTH, height: int = THUMBNAIL_HEIGHT, decoder: Decoder | None = None
 ) -> DataFrame:
     """Add a preview of each file's first frame as a Spark image value, at most ``width`` by ``height``."""
     require_positive(width=width, height=height)
 
     def render(source):
         try:
-            samples, error = dicom.parse(storage.read_bytes(source)).samples(), None
+            samples, error = samples_of(dicom.parse(storage.read_bytes(source)), decoder), None
         except BadFile as problem:
             samples, error = None, str(problem)
         yield (thumbnail_value(samples, error, width, height),)
@@ -82,12 +97,12 @@ def with_thumbnails(
     return map_files(files, render, f"`{name}` {IMAGE_TYPE}")
 
 
-def fixed_size_pngs(files: DataFrame, width: int = 256, height: int = 256) -> DataFrame:
+def fixed_size_pngs(files: DataFrame, width: int = 256, height: int = 256, decoder: Decoder | None = None) -> DataFrame:
     """A PNG of each decodable file's first frame, stretched to exactly ``width`` by ``height``."""
     require_positive(width=width, height=height)
 
     def render(source):
-        _, samples = decoded(source)
+        _, samples = decoded(source, decoder)
         if samples is not None:
             yield *samples.shape[1:3], width, height, png.encode(resized(to_8_bits(samples[0]), height, width))
 

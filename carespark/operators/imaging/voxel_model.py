@@ -17,7 +17,7 @@ from carespark.operators.imaging.render import decoded
 from carespark.operators.joins import lookup_join, pair_join
 from carespark.operators.ordering import latest_per_key, number_rows
 from carespark.operators.rowwise import flat_map_rows
-from carespark.session import cut_lineage
+from carespark.session import write_through
 from carespark.sources.files import map_files
 
 CELL = ("modality", "depth", "cell")
@@ -67,7 +67,7 @@ def count_voxels(planes: DataFrame, results: DataFrame) -> DataFrame:
     masks = planes.where("is_mask").selectExpr("path", "number", "height", "width", "plane AS labels")
     named = results.selectExpr("series_uid", "result AS path").distinct()
     chosen = lookup_join(named, masks.where("number = 1").select("path"), ["path"]).groupBy("series_uid").agg(F.min("path").alias("path"))
-    labels = pair_join(masks, chosen, ["path"]).drop("path")
+    labels = pair_join(masks, write_through(chosen), ["path"]).drop("path")
 
     slices = latest_per_key(planes.where("NOT is_mask AND series_uid IS NOT NULL"), _SLICE, ["path"])
     extents = slices.groupBy("series_uid").agg(F.min("number").alias("first"), F.max("number").alias("last"))
@@ -142,7 +142,7 @@ def rank_for_annotation(model: DataFrame, counts: DataFrame) -> DataFrame:
         F.expr("(coalesce(foreground, 0) + 1) / (coalesce(seen, 0) + 2) AS p"),
     )
     scored = (
-        lookup_join(counts, cut_lineage(cells), CELL)
+        lookup_join(counts, write_through(cells), CELL)
         .groupBy("series_uid")
         .agg(
             F.expr("count(label) = 0 AS unlabelled"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carespark.operators.imaging.burned_in import BOX, PLACE
 from carespark.operators.joins import lookup_join
-from carespark.session import cut_lineage
+from carespark.session import write_through
 
 # How many observations the estimate of the level above is worth.
 _PRIOR_WEIGHT = 1
@@ -61,4 +61,4 @@ def predict(model: DataFrame, tokens: DataFrame) -> DataFrame:
         weight = 0 if level == "all" else _PRIOR_WEIGHT
         score = f"({flagged} + {weight} * {score}) / greatest({seen} + {weight}, 1)"
     scores = lookup_join(features, model, ["level", "feature"], "left").groupBy("word").agg(F.expr(score).alias("score"))
-    return lookup_join(tokens, cut_lineage(scores), ["word"]).drop("word").withColumn("predicted", F.col("score") >= 0.5)
+    return lookup_join(tokens, write_through(scores), ["word"]).drop("word").withColumn("predicted", F.col("score") >= 0.5)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from carespark.formats import png
 from carespark.operators.models import NO_RETRIES, ModelLoader, Retries, call_model
-from carespark.session import task_slots
 
 # What a request that leaves them out tells the model.
 DEFAULT_SYSTEM_TEXT = "You are an expert radiologist."
@@ -37,6 +36,5 @@ def write_reports(
         return model(messages, max_new_tokens=max_new_tokens)[-1]["content"]
 
     once = requests.dropDuplicates(["image_id"]).fillna({"system_text": DEFAULT_SYSTEM_TEXT, "prompt": DEFAULT_PROMPT})
-    concurrency = task_slots(requests.sparkSession) if concurrency is None else concurrency
     calls = call_model(once, load_model, ask, ["image", "system_text", "prompt"], ["image_id"], retries, concurrency)
     return calls.selectExpr("image_id", "error IS NULL AS ok", "reply AS report", "error")

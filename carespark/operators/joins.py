@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from carespark.operators.sizing import fits_broadcast, spread
+from carespark.session import task_slots
 from carespark.validation import require_choice
 
 ROWS_PER_TASK = 500_000
@@ -35,8 +36,13 @@ def _every_piece(pieces: str) -> Column:
     return F.expr(f"explode(sequence(0, coalesce({pieces}, 1) - 1))")
 
 
+def _tasks(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_slots(df.sparkSession))
+
+
 def _most_pieces(df: DataFrame) -> int:
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Pieces reach tasks by hash, so it takes several per task to fill them evenly."""
+    return 8 * _tasks(df)
 
 
 def _mark_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -104,4 +110,17 @@ def pair_join(
         .withColumn("_y", _piece(right, "_down"))
         .select(*right.columns, "_y", _every_piece("_across").alias("_x"))
     )
-    return left_tiles.join(right_tiles, [*keys, "_x", "_y"]).drop("_x", "_y")
+    # Adaptive execution sees only the small inputs and would merge the tiles again, unless their number is fixed.
+    tile, tasks = [*keys, "_x", "_y"], _tasks(left)
+    return left_tiles.repartition(tasks, *tile).join(right_tiles.repartition(tasks, *tile), tile).drop("_x", "_y")
+
+
+def drop_unmatched_early(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare later steps the rows whose key isn't in ``wanted``, if the hashes of its keys fit a broadcast.
+
+    This never shuffles ``rows``, and it may keep unmatched rows, so an exact join must still follow.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_key")).distinct()
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key"), "left_semi")

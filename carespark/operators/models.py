@@ -15,6 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 
 from carespark.operators.rowwise import flat_map_rows
+from carespark.operators.sizing import spread
 from carespark.validation import require_positive
 
 ModelLoader = Callable[[], Callable]
@@ -63,7 +64,9 @@ def call_model(
     A failing row gets a null reply and its last error, and never stops the job. With ``concurrency``,
     the rows are dealt out to that many tasks, so that at most that many calls run at once.
     """
-    if concurrency is not None:
+    if concurrency is None:
+        df = spread(df)
+    else:
         require_positive(concurrency=concurrency)
         df = df.repartition(concurrency)
 

@@ -8,6 +8,8 @@ from carespark.session import task_slots
 
 # Spark doesn't split input files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Less stored data than this is parsed by one task sooner than it is shuffled.
+WORTH_SPREADING_BYTES = 256 << 10
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -21,10 +23,13 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(df) <= limit
 
 
-def spread(df: DataFrame, by: str | None = None) -> DataFrame:
-    """Deal a small input out to all task slots. One that fills them anyway is left as it is."""
+def spread(df: DataFrame, by: str | None = None, from_bytes: int = 0) -> DataFrame:
+    """Deal a small input out to all task slots.
+
+    An input that fills them anyway is left as it is, and so is one below ``from_bytes``.
+    """
     slots = task_slots(df.sparkSession)
-    if df.isStreaming or estimated_bytes(df) >= slots * _SMALLEST_SPLIT_BYTES // 2:
+    if df.isStreaming or not from_bytes <= estimated_bytes(df) < slots * _SMALLEST_SPLIT_BYTES * 3 // 4:
         return df
     return df.repartition(slots, by) if by else df.repartition(slots)
 

@@ -59,7 +59,7 @@ def generate_sequences(
         return model({"sequence": prompt, **asdict(params)})
 
     keys = ["sequence_id", "prompt"]
-    calls = call_model(spread(prompts.select(*keys)), load_model, ask, ["prompt"], keys, retries, concurrency)
+    calls = call_model(prompts.select(*keys), load_model, ask, ["prompt"], keys, retries, concurrency)
     saved = cut_lineage(export_files(calls, reply_folder, _file_name("sequence_id", ".json"), "reply", [*keys, "error"]))
     replies = with_content(saved).select(*keys, "error", F.from_json(F.col("content").cast("string"), GENERATION_REPLY).alias("reply"))
     return dna.with_full_sequence(replies.select(*keys, "error", "reply.*")).selectExpr(
@@ -102,7 +102,7 @@ def predict_structures(
     The letters are sent as they are, so translate them first if the model expects amino acids. Returns
     each sequence's ``file_name`` with the ``atoms`` and ``last_residue`` read from the file, or its ``error``.
     """
-    folded = _fold(spread(sequences.select("sequence_id", "full_sequence")), load_model, pdb_folder, concurrency, retries)
+    folded = _fold(sequences.select("sequence_id", "full_sequence"), load_model, pdb_folder, concurrency, retries)
     sizes = (
         pdb.read_atoms(_saved_structures(folded))
         .where("record_name = 'ATOM'")

@@ -11,9 +11,10 @@ from carespark.formats import png
 from carespark.functions import paths
 from carespark.functions.pseudonyms import PseudonymKey
 from carespark.operators.imaging import burned_in, deidentify, describe, render, voxel_model
+from carespark.operators.imaging.render import Decoder
 from carespark.operators.joins import lookup_join
 from carespark.operators.sizing import deal_files
-from carespark.session import cut_lineage, run_together
+from carespark.session import cut_lineage, run_together, write_through
 from carespark.sources import folders, storage, tables
 from carespark.sources.archives import LINEAGE_COLUMNS, extract_archives
 from carespark.sources.catalog import ImageCatalog, with_path_columns
@@ -39,19 +40,13 @@ def expand_archives(files: DataFrame, lineage_table: str, target: str, hash_othe
     return lookup_join(lineage, sources, _SOURCE_FILE, "left_semi").select(*lineage.columns)
 
 
-def catalog_objects(
-    objects: DataFrame,
-    base: str,
-    statistics: bool = False,
-    thumbnail_size: tuple[int, int] | None = None,
-    detect_type: bool = False,
-) -> DataFrame:
-    """Full catalog rows for listed files or lineage rows, which are first dealt out evenly to the tasks."""
+def catalog_objects(objects: DataFrame, base: str, detect_type: bool = False, **reading) -> DataFrame:
+    """Full catalog rows for listed files or lineage rows; ``reading`` are options of :func:`describe.with_headers`."""
     given = [c for c in ("path", "modification_time", "length", "original_path", "local_path") if c in objects.columns]
     rows = with_path_columns(deal_files(objects.select(*given)), base)
     if detect_type:
         rows = with_file_type(rows)
-    return describe.with_headers(rows, statistics=statistics, thumbnail_size=thumbnail_size).withColumn("derived", F.lit(False))
+    return describe.with_headers(rows, **reading).withColumn("derived", F.lit(False))
 
 
 def ingest_folder(
@@ -65,18 +60,21 @@ def ingest_folder(
     detect_type: bool = False,
     statistics: bool = True,
     thumbnail_size: tuple[int, int] | None = (render.THUMBNAIL_WIDTH, render.THUMBNAIL_HEIGHT),
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Catalog a folder tree of images and archives, and return the catalog table as read back.
 
     Archives are extracted into ``storage_folder``. Every object is then opened once for its header,
     image statistics and thumbnail. One that isn't readable DICOM keeps its row, with an ``error``.
+    Compressed pixel data is read only if the caller supplies a ``decoder``.
     """
     require_choice("mode", mode, tables.WRITE_MODES)
     catalog = ImageCatalog(spark, table, storage_folder).create()
     objects = scan_folder(spark, folder, pattern).drop("content")
     if extract_zips:
         objects = expand_archives(objects, catalog.lineage_table, catalog.unzipped_folder, hash_other_files=False)
-    catalog.save(catalog_objects(objects, base_folder(spark, folder), statistics, thumbnail_size, detect_type), mode)
+    reading = {"statistics": statistics, "thumbnail_size": thumbnail_size, "decoder": decoder}
+    catalog.save(catalog_objects(objects, base_folder(spark, folder), detect_type, **reading), mode)
     return catalog.load()
 
 
@@ -147,7 +145,7 @@ def train_segmentation_model(files: DataFrame, results: DataFrame, model_table:
     the saved model learns these series in addition to what it knows, so pass only newly annotated ones.
     """
     spark = files.sparkSession
-    counts = cut_lineage(voxel_model.count_voxels(cut_lineage(voxel_model.read_planes(files)), results))
+    counts = write_through(voxel_model.count_voxels(cut_lineage(voxel_model.read_planes(files)), results))
     held_out = F.md5("series_uid") < "4"
     tables.create_table(spark, model_table, voxel_model.train(counts).schema.toDDL())
     earlier = tables.load_table(spark, model_table) if refine else None

@@ -19,7 +19,7 @@ from carespark.operators.imaging import (
 )
 from carespark.operators.sizing import spread
 from carespark.plans.imaging import jobs
-from carespark.session import cut_lineage, scratch_folder
+from carespark.session import cut_lineage, scratch_folder, write_through
 from carespark.sources import datasets, tables
 from carespark.sources.archives import open_archives
 
@@ -114,14 +114,15 @@ def segmentation_model_training(spark: SparkSession, data_dir: str) -> DataFrame
 def segmentation_next_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series without a mask, in the order in which annotating them would help the model most."""
     planes = cut_lineage(voxel_model.read_planes(open_archives(_files(spark, data_dir))))
-    counts = cut_lineage(voxel_model.count_voxels(planes, datasets.load(spark, data_dir, "segmentation_log")))
+    counts = write_through(voxel_model.count_voxels(planes, datasets.load(spark, data_dir, "segmentation_log")))
     return voxel_model.rank_for_annotation(voxel_model.train(counts), counts)
 
 
 def burned_in_text_findings(spark: SparkSession, data_dir: str, use_header: bool = True) -> DataFrame:
     """Each word burned into an image, and whether the analyzer or the image's header marks it as personal data."""
-    tokens, findings = (datasets.load(spark, data_dir, name) for name in ("ocr_tokens", "pii_findings"))
-    return burned_in.judge_tokens(tokens, findings, _catalog(spark, data_dir) if use_header else None)
+    tokens, findings = (datasets.load_spread(spark, data_dir, name) for name in ("ocr_tokens", "pii_findings"))
+    catalog = datasets.load(spark, data_dir, "catalog_entries") if use_header else None
+    return burned_in.judge_tokens(tokens, findings, catalog)
 
 
 def burned_in_text_by_image(spark: SparkSession, data_dir: str, use_header: bool = True) -> DataFrame:
@@ -140,8 +141,8 @@ def burned_in_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burned_in_pii_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of a held-out quarter of the images, scored by a model learned from the other images."""
-    tokens, findings = (datasets.load(spark, data_dir, name) for name in ("ocr_tokens", "pii_findings"))
-    examples = cut_lineage(word_classifier.labelled_examples(tokens, findings))
+    tokens, findings = (datasets.load_spread(spark, data_dir, name) for name in ("ocr_tokens", "pii_findings"))
+    examples = write_through(word_classifier.labelled_examples(tokens, findings))
     held_out = F.md5("path") < "4"
     return word_classifier.predict(word_classifier.train(examples.where(~held_out)), examples.where(held_out))
 

@@ -18,6 +18,7 @@ from carespark.formats import BadFile
 from carespark.functions import paths
 from carespark.functions.signatures import ZIP_SIGNATURE
 from carespark.operators.rowwise import flat_map_rows
+from carespark.operators.sizing import deal_files
 from carespark.session import task_slots
 from carespark.sources import folders, storage
 from carespark.sources.files import is_below_folder, map_files
@@ -125,7 +126,8 @@ def extract_archives(
             for member in members[len(members) * part // parts : len(members) * (part + 1) // parts]:
                 yield extract_member(archive, member, f"{target}/{identity}")
 
-    planned = flat_map_rows(files, plan, ["path"], "part int, parts int", ["path", "modification_time", "length"])
+    listed = ["path", "modification_time", "length"]
+    planned = flat_map_rows(deal_files(files.select(*listed)), plan, ["path"], "part int, parts int", listed)
     # An archive that is replaced under the same path gets a folder of its own.
     identity = F.expr("sha1(concat_ws(':', path, length, unix_micros(modification_time)))")
     extracted = flat_map_rows(
@@ -133,7 +135,7 @@ def extract_archives(
         extract,
         ["path", "length", identity, "part", "parts"],
         "member string, location string, size bigint, hash string, error string",
-        ["path", "modification_time", "length"],
+        listed,
     )
     return extracted.select(
         F.concat_ws("/", "path", "member").alias("path"),

@@ -8,13 +8,15 @@ per resource type, and :func:`bundle_entries` has a row per resource.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from itertools import chain
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
-from carespark.functions.fhir import MONEY, typed_sql
+from carespark.functions.fhir import MONEY, is_all_text, typed_sql
+from carespark.functions.once import once
 
 Schemas = Mapping[str, StructType]
 
@@ -70,22 +72,19 @@ TABLE_SCHEMAS = extend_schemas({"MedicationRequest": record(medicationCodeableCo
 RESOURCE_TYPES = tuple(TABLE_SCHEMAS)
 
 
-def _parse(files: DataFrame) -> DataFrame:
-    """Add ``valid`` and ``_entries``, the bundle's resources as variants in entry order."""
-    # The parser stops after one value and would miss text that follows it, unless the value is inside a
-    # list. The explode keeps Spark from copying the parse into every filter on its result.
-    parsed = files.selectExpr("*", "explode(array(try_parse_json(concat('[', content, ',null]')))) AS _json")
+def _parse(files: DataFrame, resource_type: str) -> DataFrame:
+    """Add ``_entries``: the bundle's resources in entry order as that SQL type, or null for an invalid file.
+
+    A valid file is one well-formed JSON object whose ``resourceType`` is ``Bundle``.
+    """
+    # The parser stops after one value and would miss text that follows it, unless the value is inside a list.
+    parsed = files.select("*", once("try_parse_json(concat('[', content, ',null]'))", "_json"))
     valid = (
-        "try_variant_get(_json, '$[0].resourceType', 'string') <=> 'Bundle' "
+        "try_variant_get(_json, '$[0].resourceType', 'string') = 'Bundle' "
         "AND is_variant_null(try_variant_get(_json, '$[1]')) AND try_variant_get(_json, '$[2]') IS NULL"
     )
-    entries = "try_variant_get(_json, '$[0].entry', 'array<struct<resource:variant>>').resource"
-    return parsed.selectExpr("*", f"{valid} AS valid", f"if({valid}, {entries}, NULL) AS _entries").drop("_json")
-
-
-def with_validity(files: DataFrame) -> DataFrame:
-    """Add ``valid``: the content is one well-formed JSON object whose ``resourceType`` is ``Bundle``."""
-    return _parse(files).drop("_entries")
+    entries = f"try_variant_get(_json, '$[0].entry', 'array<struct<resource:{resource_type}>>').resource"
+    return parsed.select(*files.columns, once(f"if({valid}, coalesce({entries}, array()), NULL)", "_entries"))
 
 
 def typed_bundles(files: DataFrame, types: Collection[str] | None = None, schemas: Schemas = TABLE_SCHEMAS) -> DataFrame:
@@ -94,18 +93,29 @@ def typed_bundles(files: DataFrame, types: Collection[str] | None = None, schema
     ``bundle_id`` follows from the path and the content, so it is the same in every run and table. An
     invalid file keeps its row, with ``valid`` false, empty lists and its text in ``rejected_content``.
     """
-    lists = [
-        f"transform(filter(coalesce(_entries, array()), r -> try_variant_get(r, '$.resourceType', 'string') = '{kind}'),"
-        f" r -> {typed_sql('r', schemas[kind])}) AS `{kind}`"
-        for kind in (schemas if types is None else types)
-    ]
-    return _parse(files).selectExpr(
+    wanted = {kind: schemas[kind] for kind in (schemas if types is None else types)}
+    # All resources are cast at once, to the union of their fields. A field stays a variant for now if
+    # two types disagree on it or if it holds numbers, which need a stricter cast.
+    shared = {"resourceType": StringType()}
+    for field in chain(*wanted.values()):
+        is_plain = is_all_text(field.dataType) and shared.get(field.name, field.dataType) == field.dataType
+        shared[field.name] = field.dataType if is_plain else VariantType()
+
+    def typed_list(kind: str) -> str:
+        fields = ", ".join(
+            f"'{f.name}', " + (f"r.{f.name}" if shared[f.name] == f.dataType else typed_sql(f"r.{f.name}", f.dataType))
+            for f in wanted[kind]
+        )
+        resources = f"filter(coalesce(_entries, array()), r -> r.resourceType = '{kind}')"
+        return f"transform({resources}, r -> named_struct({fields})) AS `{kind}`"
+
+    return _parse(files, record(**shared).simpleString()).selectExpr(
         "md5(concat(path, ':', xxhash64(content))) AS bundle_id",
         "path AS bundle_path",
         "modification_time",
-        "valid",
-        "if(valid, NULL, content) AS rejected_content",
-        *lists,
+        "_entries IS NOT NULL AS valid",
+        "if(_entries IS NULL, content, NULL) AS rejected_content",
+        *map(typed_list, wanted),
     )
 
 
@@ -115,8 +125,8 @@ def bundle_entries(files: DataFrame, types: Collection[str] | None = None) -> Da
     ``entry_index`` is the position in the bundle's full entry list, from 0.
     """
     entries = (
-        _parse(files)
-        .selectExpr("path", "modification_time", "posexplode(coalesce(_entries, array())) AS (entry_index, resource)")
+        _parse(files, "variant")
+        .selectExpr("path", "modification_time", "posexplode(_entries) AS (entry_index, resource)")
         .selectExpr(
             "path AS bundle_path",
             "modification_time",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespark.operators.sizing import spread
+from carespark.operators.sizing import WORTH_SPREADING_BYTES, spread
 
 _BOX = "box_left int, box_top int, box_width int, box_height int"
 
@@ -40,4 +40,4 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset whose rows are costly to process, over all task slots even if its files are small."""
     df = load(spark, data_dir, name)
-    return spread(df, by=df.columns[0])
+    return spread(df, df.columns[0], WORTH_SPREADING_BYTES)

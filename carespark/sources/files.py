@@ -14,12 +14,14 @@ from carespark.formats import BadFile
 from carespark.functions import paths
 from carespark.functions.signatures import SIGNATURE_BYTES, file_type
 from carespark.operators.rowwise import flat_map_rows
+from carespark.session import task_slots
 from carespark.sources import folders, storage
 from carespark.validation import require_column
 
 FILES_PER_TRIGGER = 1000
 # By default a file stream skips files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,6 +30,15 @@ def base_folder(spark: SparkSession, location: str) -> str:
     return folders.qualify(spark, re.sub(r"[^/]*[*?\[{].*", "", str(location)) or ".") + "/"
 
 
+def _limit_listing_tasks(spark: SparkSession) -> None:
+    """Left alone, Spark lists with a task per folder or arriving file, which costs far more than the listing.
+
+    A stream reads this setting for as long as it runs, so it stays set. A user's own choice is kept.
+    """
+    if spark.conf.get(_LISTING_TASKS, "0") == "0":
+        spark.conf.set(_LISTING_TASKS, 2 * task_slots(spark))
+
+
 def scan_folder(
     spark: SparkSession,
     location: str,
@@ -43,13 +54,9 @@ def scan_folder(
     reader = spark.read
     if files_per_trigger is not None:
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, **NEVER_TOO_OLD)
-    return (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(pathGlobFilter=pattern, recursiveFileLookup=recurse)
-        .load(str(location))
-        .withColumnRenamed("modificationTime", "modification_time")
-    )
+    reader = reader.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter=pattern, recursiveFileLookup=recurse)
+    _limit_listing_tasks(spark)
+    return reader.load(str(location)).withColumnRenamed("modificationTime", "modification_time")
 
 
 def read_text_files(

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carespark.functions.once import once
 from carespark.functions.paths import key_of_file
 from carespark.sources.files import read_text_files
 
@@ -61,7 +62,7 @@ def _with_blocks(structures: DataFrame) -> DataFrame:
     number = f"coalesce(if({_is_record('b[0]', 'MODEL')}, {_field('b[0]', 11, 14, 'int')}, NULL), 1)"
     has_atoms = f"exists(_blocks[i], line -> {_is_record('line', 'ATOM')})"
     return (
-        structures.selectExpr("*", f"explode(array(coalesce({blocks}, array()))) AS _blocks")
+        structures.select("*", once(f"coalesce({blocks}, array())", "_blocks"))
         .selectExpr("*", f"transform(_blocks, b -> {number}) AS _numbers")
         .selectExpr("*", f"sort_array(array_distinct(filter(_numbers, (n, i) -> {has_atoms}))) AS models")
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from carespark.session import temporary_settings
 from carespark.sources import tables
 from carespark.sources.files import FILES_PER_TRIGGER, NEVER_TOO_OLD
 from carespark.validation import require_positive
@@ -43,21 +43,6 @@ class Schedule:
 DRAIN = Schedule()
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def table_stream(spark: SparkSession, table: str, schedule: Schedule = DRAIN) -> DataFrame:
     """The rows appended to a table, however old their files are."""
     return spark.readStream.options(maxFilesPerTrigger=schedule.files_per_trigger, **NEVER_TOO_OLD).table(table)
@@ -82,13 +67,11 @@ def run_batches(
         # The query id is kept in the checkpoint, so it changes exactly when batch numbers start again.
         handle(batch, f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
 
-    settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    if schedule.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = schedule.state_partitions
+    partitions = {"spark.sql.shuffle.partitions": schedule.state_partitions} if schedule.state_partitions else {}
     trigger = {"processingTime": schedule.processing_time} if schedule.processing_time else {"availableNow": True}
     checkpoint = f"{checkpoint_folder}/{table}" + (f"-{writer}" if writer else "")
     # A query copies the session's settings when it starts.
-    with _settings(spark, settings):
+    with temporary_settings(spark, _STATE_ON_DISK), temporary_settings(spark, partitions, override=True):
         query = (
             stream.writeStream.foreachBatch(handle_batch)
             .outputMode("update")

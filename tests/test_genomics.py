@@ -16,7 +16,7 @@ def test_456_bases_make_16_lines_and_440_segments(spark):
 
 
 def test_a_million_bases_take_one_sweep(spark):
-    rows = spark.sql("SELECT 1L AS sequence_id, repeat('ACGT', 250000) AS prompt, 'ACGA' AS sequence, array(0.5D) AS sampled_probs")
+    rows = spark.createDataFrame([(1, "ACGT" * 250_000, "ACGA", [0.5])], datasets.SCHEMAS["dna_sequences"])
     assert sequences.base_confidence(rows).where("base = 'T' AND confidence = 'unscored'").count() == 250_000
     assert sequences.segments(rows).where("pair = 'GA'").count() == 1
     assert sequences.score_continuations(rows).first().scored_bases == 4

@@ -11,7 +11,7 @@ from carespark.operators.imaging import describe, patches, render
 from carespark.plans.imaging import jobs, reports
 from carespark.plans.imaging.sql import HEADERS, tag
 from carespark.sources.catalog import files_by_path
-from tests.dicom_files import Scan, make_dicom, objects_of
+from tests.dicom_files import JPEG, Scan, make_dicom, objects_of
 from tests.png_files import read_png
 from tests.support import assert_rows, dataset, file_rows, put_files, rows_of, run_sql
 
@@ -112,6 +112,17 @@ def test_patches_with_separate_axes_and_an_own_cutter(spark):
         patches.Tiling(stride_x=0)
 
 
+def test_a_callers_decoder_gets_only_what_the_library_cannot_read(spark):
+    plain = np.ones((2, 2), np.uint8)
+    files = file_rows(spark, {"plain": make_dicom({}, plain), "packed": make_dicom({}, plain, JPEG), "hopeless": make_dicom()})
+
+    def decoder(data):
+        return np.frombuffer(data[data.index(b"\1\1\1\1") :], np.uint8).reshape(1, 2, 2, 1) * 9
+
+    assert_rows(describe.pixel_statistics(files, decoder).select("path", "img_max"), [("plain", 1), ("packed", 9), ("hopeless", None)])
+    assert_rows(render.with_thumbnails(files, decoder=decoder).select("thumbnail.width"), [(2,), (2,), (-1,)])
+
+
 def test_png_images(spark, large_dir):
     expected = []
     for identity, data in {row["image_id"]: row["image"] for row in dataset(large_dir, "report_requests")}.items():

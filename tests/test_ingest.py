@@ -6,10 +6,12 @@ import zipfile
 from pathlib import Path
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from carespark.functions import paths
-from carespark.operators.imaging import browse
+from carespark.operators.imaging import browse, describe
+from carespark.operators.stages import Stage
 from carespark.plans.imaging import jobs
 from carespark.sources import files, tables
 from carespark.sources.archives import extract_archives
@@ -115,3 +117,9 @@ def test_any_key_makes_a_safe_file_name_and_comes_back(spark, tmp_path):
     rows = spark.createDataFrame([(key,) for key in keys], "key string")
     files.export_files(rows, str(tmp_path / "out"), F.concat(paths.file_stem("key"), F.lit(".txt")), F.lit("x"), []).collect()
     assert_rows(files.read_text_files(spark, str(tmp_path / "out")).select(paths.key_of_file("path")), [(key,) for key in keys])
+
+
+def test_operators_chain_in_a_spark_ml_pipeline(spark, tmp_path):
+    listed = list_files(spark, put_files(tmp_path, {"a.dcm": SLICE}))
+    stages = [Stage(describe.with_headers, "header"), Stage(browse.with_attributes, header="header")]
+    assert_rows(Pipeline(stages=stages).fit(listed).transform(listed).select("patient_name"), [("Example^Erin",)])
