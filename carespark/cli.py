@@ -99,7 +99,9 @@ def _add_command(commands, name: str, function: Callable) -> None:
     if "key" in signature.parameters:
         command.epilog = "The key and tweak are read, in hex, from the variables {} and {}.".format(*KEY_VARIABLES)
     if signature.return_annotation == "DataFrame":
-        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+        command.add_argument(
+            "--output", help="write the result to this new Parquet folder instead of showing its start"
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -24,7 +24,13 @@ _NUMBER_FORMATS = {"US": "H", "SS": "h", "UL": "I", "SL": "i", "UV": "Q", "SV":
 _BINARY = {"OB", "OD", "OF", "OL", "OV", "OW", "UN"}
 _LONG_LENGTH = _BINARY | {"SQ", "SV", "UC", "UR", "UT", "UV"}
 _SINGLE_TEXT = {"LT", "ST", "UR", "UT"}
-_CODECS = {"ISO_IR 100": "latin-1", "ISO_IR 101": "iso8859-2", "ISO_IR 144": "iso8859-5", "ISO_IR 192": "utf-8", "GB18030": "gb18030"}
+_CODECS = {
+    "ISO_IR 100": "latin-1",
+    "ISO_IR 101": "iso8859-2",
+    "ISO_IR 144": "iso8859-5",
+    "ISO_IR 192": "utf-8",
+    "GB18030": "gb18030",
+}
 
 # From the DICOM data dictionary: the VRs of common tags, which implicit files leave out. Others read as UN.
 _TAGS_BY_VR = {
@@ -127,7 +133,9 @@ def _as_json(elements: dict[str, Element], codec: str) -> dict:
             entry.update({"InlineBinary": base64.b64encode(element.value).decode()} if element.value else {})
         elif values := _values(element, codec):
             if element.vr == "PN":
-                values = [name and dict(zip(("Alphabetic", "Ideographic", "Phonetic"), name.split("="))) for name in values]
+                values = [
+                    name and dict(zip(("Alphabetic", "Ideographic", "Phonetic"), name.split("="))) for name in values
+                ]
             entry["Value"] = values
     return header
 

@@ -47,11 +47,18 @@ def audit_links(entries: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(per_bundle, present, ["wanted", "target"], "left")
-        .select(parent_folder("bundle_path").alias("folder"), F.expr(f"{outcome} AS outcome"), F.expr("explode(uses) AS (field, n)"))
+        .select(
+            parent_folder("bundle_path").alias("folder"),
+            F.expr(f"{outcome} AS outcome"),
+            F.expr("explode(uses) AS (field, n)"),
+        )
         .where("n > 0")
         .groupBy("folder", "field")
         .agg(
             F.sum("n").alias("checked"),
-            *[F.expr(f"sum(if(outcome = '{o}', n, 0)) AS {o}") for o in ("missing", "same_bundle", "other_bundle", "dangling")],
+            *[
+                F.expr(f"sum(if(outcome = '{o}', n, 0)) AS {o}")
+                for o in ("missing", "same_bundle", "other_bundle", "dangling")
+            ],
         )
     )

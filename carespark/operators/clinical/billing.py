@@ -26,7 +26,11 @@ def _claim_amounts(entries: DataFrame) -> DataFrame:
 
 def claims_by_type(entries: DataFrame) -> DataFrame:
     """The number of claim entries and their exact billed total, per claim type."""
-    return _claim_amounts(entries).groupBy("claim_type_cd").agg(F.count("*").alias("claims"), F.sum("amount").alias("billed"))
+    return (
+        _claim_amounts(entries)
+        .groupBy("claim_type_cd")
+        .agg(F.count("*").alias("claims"), F.sum("amount").alias("billed"))
+    )
 
 
 def amount_quantiles(entries: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:

@@ -58,12 +58,19 @@ def condition_prevalence(entries: DataFrame) -> DataFrame:
                 "patient_id": F.col("resource_id"),
                 "cohort": F.struct(resource_text("gender").alias("gender"), decade.alias("birth_decade")),
             },
-            Condition={"patient_id": resource_target("subject"), "condition_code": resource_text("code.coding[0].code")},
+            Condition={
+                "patient_id": resource_target("subject"),
+                "condition_code": resource_text("code.coding[0].code"),
+            },
         )
     )
     patients = current.where("resource_type = 'Patient'").select("patient_id", "cohort")
     diagnoses = current.select("patient_id", "condition_code").dropna().distinct()
-    cases = lookup_join(diagnoses, patients, ["patient_id"]).groupBy("cohort", "condition_code").agg(F.count("*").alias("patients"))
+    cases = (
+        lookup_join(diagnoses, patients, ["patient_id"])
+        .groupBy("cohort", "condition_code")
+        .agg(F.count("*").alias("patients"))
+    )
     populations = patients.groupBy("cohort").agg(F.count("*").alias("population"))
     return lookup_join(cases, populations, ["cohort"]).selectExpr(
         "condition_code", "cohort.*", "patients", "population", "patients / population AS prevalence"
@@ -85,7 +92,9 @@ def active_prescriptions(entries: DataFrame) -> DataFrame:
     )
     homes = current.where("resource_type = 'Patient'").select("patient_id", "city")
     active = current.where("status = 'active'").selectExpr("resource_id AS prescription_id", "patient_id", "medicine")
-    return lookup_join(active, homes, ["patient_id"], "left").select("prescription_id", "patient_id", "city", "medicine")
+    return lookup_join(active, homes, ["patient_id"], "left").select(
+        "prescription_id", "patient_id", "city", "medicine"
+    )
 
 
 def identity_groups(entries: DataFrame) -> DataFrame:
@@ -97,9 +106,15 @@ def identity_groups(entries: DataFrame) -> DataFrame:
     patients = entries.where("resource_type = 'Patient' AND resource_id IS NOT NULL").select(
         F.concat(F.lit("p"), "resource_id").alias("src"), resource_value("identifier", IDENTIFIERS).alias("identifiers")
     )
-    links = "transform(filter(identifiers, i -> i.system != '' AND i.value != ''), i -> to_json(array(i.system, i.value)))"
-    edges = patients.selectExpr("src", f"explode_outer({links}) AS link").selectExpr("src", "coalesce(link, src) AS dst")
-    members = connected_components(edges).where("node LIKE 'p%'").selectExpr("substr(node, 2) AS patient_id", "component")
+    links = (
+        "transform(filter(identifiers, i -> i.system != '' AND i.value != ''), i -> to_json(array(i.system, i.value)))"
+    )
+    edges = patients.selectExpr("src", f"explode_outer({links}) AS link").selectExpr(
+        "src", "coalesce(link, src) AS dst"
+    )
+    members = (
+        connected_components(edges).where("node LIKE 'p%'").selectExpr("substr(node, 2) AS patient_id", "component")
+    )
     persons = members.groupBy("component").agg(F.min("patient_id").alias("person_id"), F.count("*").alias("records"))
     return lookup_join(members, persons, ["component"]).drop("component")
 
@@ -138,7 +153,9 @@ def imaging_links(entries: DataFrame, catalog: DataFrame, record_number_system:
         F.expr("max(if(kind = 'study_date', item, NULL)) AS last_study_date"),
     )
     counted = items.where(F.col("kind").isin(*kinds))
-    shared = lookup_join(counted, counted.groupBy("kind", "item").count().where("count > 1"), ["kind", "item"], "left_semi")
+    shared = lookup_join(
+        counted, counted.groupBy("kind", "item").count().where("count > 1"), ["kind", "item"], "left_semi"
+    )
     counted_twice = (
         pair_join(patients.where("has_several"), cut_lineage(shared), ["number"])
         .groupBy("patient_id", "kind", "item")

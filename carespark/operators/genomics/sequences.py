@@ -17,7 +17,8 @@ CONFIDENT_FROM = 0.4
 
 def _confidence(threshold: float) -> Column:
     return F.expr(
-        f"CASE WHEN probability >= {threshold}D THEN 'confident' WHEN probability IS NULL THEN 'unscored' ELSE 'uncertain' END"
+        f"CASE WHEN probability >= {threshold}D THEN 'confident'"
+        " WHEN probability IS NULL THEN 'unscored' ELSE 'uncertain' END"
     ).alias("confidence")
 
 
@@ -28,12 +29,14 @@ def with_full_sequence(sequences: DataFrame) -> DataFrame:
     """
     scores = "slice(coalesce(sampled_probs, array()), 1, _made)"
     return (
-        sequences.selectExpr("*", "coalesce(length(prompt), 0) AS prompt_length", "coalesce(length(sequence), 0) AS _made")
+        sequences.selectExpr(
+            "*", "coalesce(length(prompt), 0) AS prompt_length", "coalesce(length(sequence), 0) AS _made"
+        )
         .selectExpr(
             "*",
             "concat_ws('', prompt, sequence) AS full_sequence",
-            f"concat(array_repeat(double(NULL), prompt_length), {scores}, array_repeat(double(NULL), _made - size({scores})))"
-            " AS full_probs",
+            f"concat(array_repeat(double(NULL), prompt_length), {scores},"
+            f" array_repeat(double(NULL), _made - size({scores}))) AS full_probs",
         )
         .drop("_made")
     )
@@ -61,8 +64,16 @@ def base_confidence(sequences: DataFrame, threshold: float = CONFIDENT_FROM) ->
     return (
         with_full_sequence(sequences)
         .where("full_sequence != ''")
-        .selectExpr("sequence_id", "prompt_length", "full_probs", "posexplode(split(full_sequence, '')) AS (position, base)")
-        .selectExpr("sequence_id", "position", "base", "position < prompt_length AS in_prompt", "full_probs[position] AS probability")
+        .selectExpr(
+            "sequence_id", "prompt_length", "full_probs", "posexplode(split(full_sequence, '')) AS (position, base)"
+        )
+        .selectExpr(
+            "sequence_id",
+            "position",
+            "base",
+            "position < prompt_length AS in_prompt",
+            "full_probs[position] AS probability",
+        )
         .select("*", _confidence(threshold))
     )
 
@@ -110,7 +121,9 @@ def background_model(sequences: DataFrame, order: int = 3) -> DataFrame:
     every_run = sequences.sparkSession.range(4 ** (order + 1), numPartitions=1).selectExpr(
         f"translate(lpad(conv(id, 10, 4), {order + 1}, '0'), '0123', 'ACGT') AS run"
     )
-    counts = sequences.selectExpr(f"explode({_runs('upper(prompt)', order)}) AS run").union(every_run).groupBy("run").count()
+    counts = (
+        sequences.selectExpr(f"explode({_runs('upper(prompt)', order)}) AS run").union(every_run).groupBy("run").count()
+    )
     return counts.selectExpr("run", f"ln(count / sum(count) OVER (PARTITION BY left(run, {order}))) AS log_probability")
 
 

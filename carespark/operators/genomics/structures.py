@@ -48,7 +48,16 @@ def residue_nodes(atoms: DataFrame, atom_name: str = ALPHA_CARBON) -> DataFrame:
         .where("_repeat = 1")
         .withColumn("node_index", F.row_number().over(in_order.partitionBy("structure_id")) - 1)
         .select(
-            "structure_id", "node_id", "node_index", "chain_id", "residue_name", "residue_number", "x_coord", "y_coord", "z_coord", "b_factor"
+            "structure_id",
+            "node_id",
+            "node_index",
+            "chain_id",
+            "residue_name",
+            "residue_number",
+            "x_coord",
+            "y_coord",
+            "z_coord",
+            "b_factor",
         )
     )
 
@@ -97,7 +106,10 @@ def residue_contacts(nodes: DataFrame, below: float = CONTACT_ANGSTROM) -> DataF
     forward = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
     steps = ", ".join("named_struct('dx', {}, 'dy', {}, 'dz', {})".format(*step) for step in forward)
     visiting = placed.selectExpr("*", f"inline(array({steps}))").selectExpr(
-        "structure_id", *[f"cube_{axis} + d{axis} AS cube_{axis}" for axis in "xyz"], "a AS b", "(dx, dy, dz) = (0, 0, 0) AS at_home"
+        "structure_id",
+        *[f"cube_{axis} + d{axis} AS cube_{axis}" for axis in "xyz"],
+        "a AS b",
+        "(dx, dy, dz) = (0, 0, 0) AS at_home",
     )
     squared = " + ".join(f"pow(a.{axis}_coord - b.{axis}_coord, 2)" for axis in "xyz")
     return (
@@ -119,7 +131,9 @@ def graph_sizes(atoms: DataFrame, nodes: DataFrame, edges: DataFrame, atom_name:
     atom_counts = atoms.groupBy("structure_id").agg(
         F.count("*").alias("atoms"), F.count_if(is_residue_row(atom_name)).alias("residue_rows")
     )
-    node_counts = nodes.groupBy("structure_id").agg(F.count("*").alias("nodes"), F.count_distinct("chain_id").alias("chains"))
+    node_counts = nodes.groupBy("structure_id").agg(
+        F.count("*").alias("nodes"), F.count_distinct("chain_id").alias("chains")
+    )
     edge_counts = edges.groupBy("structure_id").agg(F.count("*").alias("edges"))
     return atom_counts.join(node_counts, "structure_id", "left").join(edge_counts, "structure_id", "left").fillna(0)
 
@@ -144,5 +158,7 @@ def best_structures(structures: DataFrame) -> DataFrame:
             F.count("listed").alias("structures"),
             F.expr("min(if(confidence IS NULL, NULL, struct(-confidence, structure_id, confidence))) AS best"),
         )
-        .selectExpr("sequence_id", "structures", "best.structure_id AS best_structure", "best.confidence AS best_confidence")
+        .selectExpr(
+            "sequence_id", "structures", "best.structure_id AS best_structure", "best.confidence AS best_confidence"
+        )
     )

@@ -69,7 +69,9 @@ def search(catalog: DataFrame, searches: Mapping[str, Column]) -> DataFrame:
         img_max=headers.IMG_MAX,
     )
     # Sorting reads its input twice, the first time for a sample, and the matches are few beside the catalog.
-    numbered = number_within(cut_lineage(found), ["search_mode"], ["patient_name", "path", "meta"], most_groups=len(searches))
+    numbered = number_within(
+        cut_lineage(found), ["search_mode"], ["patient_name", "path", "meta"], most_groups=len(searches)
+    )
     return numbered.select("search_mode", "position", "patient_name", "hash", "img_min", "img_max", "path", "meta")
 
 
@@ -83,7 +85,11 @@ def dim_images(catalog: DataFrame, below: float = 1000, page_size: int = 1000) -
 
 def tag_facets(catalog: DataFrame, count: int = 14) -> DataFrame:
     """The commonest path tags, with their occurrences as a percentage of the number of files."""
-    tags = catalog.select(F.explode(paths.catalog_tags("path")).alias("tag")).groupBy("tag").agg(F.count("*").alias("occurrences"))
+    tags = (
+        catalog.select(F.explode(paths.catalog_tags("path")).alias("tag"))
+        .groupBy("tag")
+        .agg(F.count("*").alias("occurrences"))
+    )
     files = catalog.agg(F.count("*")).scalar()
     return first_rows(tags, [F.desc("occurrences"), "tag"], count).select(
         "tag", "position", "occurrences", (100.0 * F.col("occurrences") / files).alias("percent")

@@ -76,7 +76,9 @@ def tokens_by_image(judged: DataFrame, name: str = "tokens") -> DataFrame:
     return once.groupBy("path").agg(F.sort_array(F.collect_list(F.struct(*fields, "repeats"))).alias(name))
 
 
-def recognise_text(files: DataFrame, load_reader: ModelLoader, padding: int = PADDING, use_header: bool = True) -> DataFrame:
+def recognise_text(
+    files: DataFrame, load_reader: ModelLoader, padding: int = PADDING, use_header: bool = True
+) -> DataFrame:
     """Read the words in every frame of every decodable file, and say which are personal data.
 
     ``reader(picture)`` gets a frame as 8-bit grey rows and columns, with a margin of ``padding`` in its
@@ -163,6 +165,8 @@ def redact_files(files: DataFrame, findings: DataFrame, folder: str, most_boxes:
     folder = folders.qualify(files.sparkSession, folder)
 
     def redact(source, path, boxes, cover):
+        if source == f"{folder}/{path}".removeprefix("file:"):
+            raise ValueError("The output folder must not be the source folder")
         try:
             file = dicom.parse(storage.read_bytes(source))
             edited = bytearray(file.data)

@@ -26,7 +26,7 @@ UID_TAGS = ("0020000D", "0020000E", "00080018")
 PSEUDONYMISED_TAGS = (*UID_TAGS, "00080050", "00100020")
 # Study date, series date and study time.
 KEPT_TAGS = ("00080020", "00080021", "00080030")
-# What a viewer needs to show the image: character set, image type, class, modality, numbering, position and pixel layout.
+# What a viewer needs: character set, image type, class, modality, numbering, position and pixel layout.
 IMAGE_TAGS = frozenset(
     "00080005 00080008 00080016 00080060 00180050 00180088 00200011 00200013 00200032 00200037 00201041 "
     "00280002 00280004 00280006 00280008 00280010 00280011 00280030 00280100 00280101 00280102 00280103 "
@@ -89,10 +89,14 @@ def shareable_headers(catalog: DataFrame, key: PseudonymKey, policy: TagPolicy =
     identifying = {f"tag_{tag}": headers.text(tag) for tag in policy.replaced}
     rows = headers.with_fields(catalog, is_json=headers.IS_JSON, **kept, **identifying).where("is_json")
     hidden = rows.withColumns({f"tag_{tag}": pseudonym(key, f"tag_{tag}", _is_uid(tag)) for tag in policy.replaced})
-    elements = {tag: f"if(try_variant_get(tag_{tag}, '$.vr', 'string') != 'SQ', tag_{tag}, NULL)" for tag in policy.unchanged}
+    elements = {
+        tag: f"if(try_variant_get(tag_{tag}, '$.vr', 'string') != 'SQ', tag_{tag}, NULL)" for tag in policy.unchanged
+    }
     for tag in policy.replaced:
         value = f"if(tag_{tag} = '', NULL, array(tag_{tag}))"
-        elements[tag] = f"nvl2(tag_{tag}, named_struct('vr', '{dicom.KNOWN_VRS.get(tag, 'LO')}', 'Value', {value}), NULL)"
+        elements[tag] = (
+            f"nvl2(tag_{tag}, named_struct('vr', '{dicom.KNOWN_VRS.get(tag, 'LO')}', 'Value', {value}), NULL)"
+        )
     header = ", ".join(f"'{tag}', {elements[tag]}" for tag in sorted(elements))
     return hidden.selectExpr(
         *[f"tag_{tag} AS {name}" for tag, name in zip(UID_TAGS, ("study_uid", "series_uid", "instance_uid"))],
@@ -147,7 +151,9 @@ def write_copies(files: DataFrame, folder: str, key: PseudonymKey, policy: TagPo
 
     def write(source, name):
         file = dicom.parse(storage.read_bytes(source))
-        storage.write_bytes(f"{folder}/{name}", dicom.encode(scrub(file, file.elements), file.syntax, file.pixel_element()))
+        storage.write_bytes(
+            f"{folder}/{name}", dicom.encode(scrub(file, file.elements), file.syntax, file.pixel_element())
+        )
         written = storage.file_info(f"{folder}/{name}")
         yield f"{folder}/{name}", written.mtime, written.size
 

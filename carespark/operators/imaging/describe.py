@@ -56,7 +56,9 @@ def with_headers(
             file = dicom.parse(data)
             samples = render.samples_of(file, decoder) if statistics or thumbnail_size else None
             measured = {**_statistics(samples), "pixel_hash": pixel_hash(samples)} if statistics else {}
-            header = json.dumps({**file.header(), **measured, "hash": digest, "file_size": len(data)}, separators=(",", ":"))
+            header = json.dumps(
+                {**file.header(), **measured, "hash": digest, "file_size": len(data)}, separators=(",", ":")
+            )
         except BadFile as problem:
             error = str(problem)
         pictures = [render.thumbnail_value(samples, error, *thumbnail_size)] if thumbnail_size else []
@@ -104,4 +106,6 @@ def segment_volumes(files: DataFrame) -> DataFrame:
                 volume = voxels * sides[0] * sides[1] * sides[2] / 1000 if is_sized else None
                 yield label, source_series, voxels, frames, volume
 
-    return map_files(files, measure, "label int, source_series_uid string, voxels bigint, frames int, volume_cm3 double")
+    return map_files(
+        files, measure, "label int, source_series_uid string, voxels bigint, frames int, volume_cm3 double"
+    )

@@ -21,7 +21,9 @@ def glyph_reader(font: Mapping[str, np.ndarray]) -> Callable[[np.ndarray], Itera
         totals = np.pad(ink, (1, 0)).cumsum(0).cumsum(1)
 
         def ink_within(rows: int, columns: int) -> np.ndarray:
-            return totals[rows:, columns:] - totals[:-rows, columns:] - totals[rows:, :-columns] + totals[:-rows, :-columns]
+            return totals[rows:, columns:] - totals[:-rows, columns:] - totals[rows:, :-columns] + totals[
+                :-rows, :-columns
+            ]
 
         inside, with_margin = ink_within(height, width)[1:-1, 1:-1], ink_within(height + 2, width + 2)
         cells = sliding_window_view(ink, (height + 2, width + 2))

@@ -32,13 +32,17 @@ def latest_fields(catalog: DataFrame, **fields: headers.Field) -> DataFrame:
             F.expr(f"max(struct(modification_time, length, {values} AS fields)) AS high"),
             F.expr(f"min(struct(~unix_micros(modification_time), ~length, {values} AS fields)) AS low"),
         )
-        .selectExpr("path", "high.modification_time", "high.length", "high.fields.*", "high.fields != low.fields AS tied")
+        .selectExpr(
+            "path", "high.modification_time", "high.length", "high.fields.*", "high.fields != low.fields AS tied"
+        )
     )
     settled, tied = reduced.where("NOT tied").drop("tied"), reduced.where("tied").select("path")
     if tied.isEmpty():
         return settled
     contested = lookup_join(catalog.select("path", *ROW_VERSION), write_through(tied), ["path"], "left_semi")
-    return settled.unionByName(headers.with_fields(latest_per_key(contested, ["path"], ROW_VERSION), **fields).drop("meta"))
+    return settled.unionByName(
+        headers.with_fields(latest_per_key(contested, ["path"], ROW_VERSION), **fields).drop("meta")
+    )
 
 
 def summary(catalog: DataFrame) -> DataFrame:
@@ -50,7 +54,9 @@ def summary(catalog: DataFrame) -> DataFrame:
         f"sum(length) / {1024**3} AS total_size_in_gb",
         "try_divide(sum(length), count(length)) AS avg_size_in_bytes",
     )
-    texts = [f"format_number({name}, {1 if name == 'total_size_in_gb' else 0}) AS {name}_text" for name in figures.columns]
+    texts = [
+        f"format_number({name}, {1 if name == 'total_size_in_gb' else 0}) AS {name}_text" for name in figures.columns
+    ]
     return figures.selectExpr("*", *texts)
 
 
@@ -147,7 +153,10 @@ def tag_profile(catalog: DataFrame, header: str = "meta") -> DataFrame:
         # Inside a list, text that follows the header makes it unreadable, as it should.
         catalog.select(once(f"try_parse_json(concat('[', `{header}`, ']'))", "_json"))
         .where("try_variant_get(_json, '$[1]') IS NULL")
-        .select("_json", once(f"nullif(try_variant_get(_json, '$[0].{headers.MODALITY.key}.Value[0]', 'string'), '')", "modality"))
+        .select(
+            "_json",
+            once(f"nullif(try_variant_get(_json, '$[0].{headers.MODALITY.key}.Value[0]', 'string'), '')", "modality"),
+        )
         .selectExpr("modality", f"inline(array_append(map_entries({elements}), NULL)) AS (tag, element)")
         .groupBy("modality", "tag", "element.vr")
         .agg(F.expr("count(*) AS present"), F.expr("count_if(size(element.Value) > 0) AS filled"))

@@ -82,7 +82,11 @@ def thumbnail_value(samples: np.ndarray | None, error: str | None, width: int, h
 
 
 def with_thumbnails(
-    files: DataFrame, name: str = "thumbnail", width: int = THUMBNAIL_WIDTH, height: int = THUMBNAIL_HEIGHT, decoder: Decoder | None = None
+    files: DataFrame,
+    name: str = "thumbnail",
+    width: int = THUMBNAIL_WIDTH,
+    height: int = THUMBNAIL_HEIGHT,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Add a preview of each file's first frame as a Spark image value, at most ``width`` by ``height``."""
     require_positive(width=width, height=height)

@@ -106,11 +106,13 @@ def segment_on_workers(
         yield reply, error, device
 
     dealt = series.repartition(devices * workers * tasks_per_device)
-    return _as_results(flat_map_rows(dealt, segment, ["series_uid"], "reply string, error string, device int", ["series_uid"], start))
+    return _as_results(
+        flat_map_rows(dealt, segment, ["series_uid"], "reply string, error string, device int", ["series_uid"], start)
+    )
 
 
 def backlog(series: DataFrame, results: DataFrame, files: DataFrame) -> DataFrame:
-    """Each series' ``state``: ``done``, ``mask_lost`` if no reported mask is among ``files``, ``failed`` or ``pending``."""
+    """Each series' ``state``: ``done`` if its mask is in ``files``, else ``mask_lost``, ``failed`` or ``pending``."""
     present = files.selectExpr("path AS result", "path AS mask_path")
     reported = (
         lookup_join(results, present, ["result"], "left")
@@ -136,6 +138,10 @@ def series_outcomes(catalog: DataFrame, results: DataFrame) -> DataFrame:
     """Per series that was sent: its catalogued ``slices``, the model's ``error`` and its mask's instance UID."""
     rows = headers.with_fields(catalog, series_uid=headers.SERIES_UID, instance_uid=headers.INSTANCE_UID)
     slices = rows.where("NOT derived <=> true").groupBy("series_uid").agg(F.count("*").alias("slices"))
-    masks = rows.where("derived").groupBy(F.col("relative_path").alias("result")).agg(F.min("instance_uid").alias("mask_instance_uid"))
+    masks = (
+        rows.where("derived")
+        .groupBy(F.col("relative_path").alias("result"))
+        .agg(F.min("instance_uid").alias("mask_instance_uid"))
+    )
     outcomes = lookup_join(results, masks, ["result"], "left").join(slices, "series_uid", "left")
     return outcomes.selectExpr("series_uid", "coalesce(slices, 0) AS slices", "error", "mask_instance_uid")

@@ -66,7 +66,11 @@ def count_voxels(planes: DataFrame, results: DataFrame) -> DataFrame:
     """
     masks = planes.where("is_mask").selectExpr("path", "number", "height", "width", "plane AS labels")
     named = results.selectExpr("series_uid", "result AS path").distinct()
-    chosen = lookup_join(named, masks.where("number = 1").select("path"), ["path"]).groupBy("series_uid").agg(F.min("path").alias("path"))
+    chosen = (
+        lookup_join(named, masks.where("number = 1").select("path"), ["path"])
+        .groupBy("series_uid")
+        .agg(F.min("path").alias("path"))
+    )
     labels = pair_join(masks, write_through(chosen), ["path"]).drop("path")
 
     slices = latest_per_key(planes.where("NOT is_mask AND series_uid IS NOT NULL"), _SLICE, ["path"])
@@ -77,7 +81,9 @@ def count_voxels(planes: DataFrame, results: DataFrame) -> DataFrame:
 
     def count(plane, labels):
         cells = np.frombuffer(zlib.decompress(plane), np.uint8).astype(np.int32)
-        pairs, counts = np.unique(cells * 256 + (np.frombuffer(zlib.decompress(labels), np.uint8) if labels else 0), return_counts=True)
+        pairs, counts = np.unique(
+            cells * 256 + (np.frombuffer(zlib.decompress(labels), np.uint8) if labels else 0), return_counts=True
+        )
         for pair, voxels in zip(pairs.tolist(), counts.tolist()):
             yield pair // 256, pair % 256 if labels else None, voxels
 
@@ -151,8 +157,8 @@ def rank_for_annotation(model: DataFrame, counts: DataFrame) -> DataFrame:
             F.expr("round(sum(-voxels * (p * log2(p) + (1 - p) * log2(1 - p))) / sum(voxels), 9) AS uncertainty"),
             # Summing decimals keeps the ranking independent of the order in which tasks finish.
             F.expr(
-                "double(sum(cast(share * p * (1 - p) / (strength + 1) * voxels / (strength + voxels) AS decimal(28, 27))))"
-                " AS expected_gain"
+                "double(sum(cast(share * p * (1 - p) / (strength + 1) * voxels / (strength + voxels)"
+                " AS decimal(28, 27)))) AS expected_gain"
             ),
         )
     )

@@ -40,7 +40,9 @@ def labelled_examples(tokens: DataFrame, findings: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> DataFrame:
     """The model: per ``level`` and ``feature``, how much was ``seen`` and how much of that was ``flagged``."""
-    words = examples.groupBy(F.trim("label").alias("word")).agg(F.count("*").alias("n"), F.count_if("actual").alias("k"))
+    words = examples.groupBy(F.trim("label").alias("word")).agg(
+        F.count("*").alias("n"), F.count_if("actual").alias("k")
+    )
     return (
         words.select("n", "k", _features(F.col("word")))
         .groupBy("level", "feature")
@@ -60,5 +62,9 @@ def predict(model: DataFrame, tokens: DataFrame) -> DataFrame:
         flagged, seen = (f"coalesce(max(if(level = '{level}', {name}, NULL)), 0)" for name in ("flagged", "seen"))
         weight = 0 if level == "all" else _PRIOR_WEIGHT
         score = f"({flagged} + {weight} * {score}) / greatest({seen} + {weight}, 1)"
-    scores = lookup_join(features, model, ["level", "feature"], "left").groupBy("word").agg(F.expr(score).alias("score"))
-    return lookup_join(tokens, write_through(scores), ["word"]).drop("word").withColumn("predicted", F.col("score") >= 0.5)
+    scores = (
+        lookup_join(features, model, ["level", "feature"], "left").groupBy("word").agg(F.expr(score).alias("score"))
+    )
+    return (
+        lookup_join(tokens, write_through(scores), ["word"]).drop("word").withColumn("predicted", F.col("score") >= 0.5)
+    )

@@ -17,7 +17,9 @@ from carespark.operators.sizing import fits_broadcast, spread
 from carespark.session import task_slots
 from carespark.validation import require_choice
 
-ROWS_PER_TASK = 500_000
+# A hot key is cut into pieces of about this many input rows, or tiles of about this many output rows.
+ROWS_PER_PIECE = 10_000
+ROWS_PER_TILE = 50_000
 # The list of hot keys is broadcast, at 16 bytes a key. A key that misses the list holds less than
 # 1/50,000 of the work and is joined unsalted, with the same result.
 _HOT_KEYS = 50_000
@@ -50,7 +52,7 @@ def _mark_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``lookup``, which has one or a few rows per key.
 
@@ -64,10 +66,10 @@ def lookup_join(
     hot = (
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
         .count()
-        .where(F.col("count") > rows_per_task)
+        .where(F.col("count") > rows_per_piece)
         .orderBy(F.desc("count"), "_key")
         .limit(_HOT_KEYS)
-        .selectExpr("_key", f"int(least(ceil(count / {rows_per_task}), {_most_pieces(rows)})) AS _pieces")
+        .selectExpr("_key", f"int(least(ceil(count / {rows_per_piece}), {_most_pieces(rows)})) AS _pieces")
     )
     split = _mark_hot(rows, keys, hot).select(*rows.columns, _piece(rows, "_pieces").alias("_piece"))
     copied = _mark_hot(lookup, keys, hot).select(*lookup.columns, _every_piece("_pieces").alias("_piece"))
@@ -75,12 +77,12 @@ def lookup_join(
 
 
 def pair_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both.
 
     A small right side is broadcast. Otherwise the matches of each hot key are cut into a grid of
-    tiles with about ``rows_per_task`` output rows each, and every tile is a join key of its own.
+    tiles with about ``rows_per_tile`` output rows each, and every tile is a join key of its own.
     """
     keys = list(keys)
     if fits_broadcast(right):
@@ -92,10 +94,10 @@ def pair_join(
         .union(right.select(key, F.lit(0.0), F.lit(1.0)))
         .groupBy("_key")
         .agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
-        .where(f"l * r > {rows_per_task}")
+        .where(f"l * r > {rows_per_tile}")
         .orderBy(F.expr("l * r").desc(), "_key")
         .limit(_HOT_KEYS)
-        .selectExpr("*", f"least(ceil(l * r / {rows_per_task}), {_most_pieces(left)}) AS tiles")
+        .selectExpr("*", f"least(ceil(l * r / {rows_per_tile}), {_most_pieces(left)}) AS tiles")
         # Square tiles copy the fewest rows.
         .selectExpr("*", "int(least(tiles, ceil(sqrt(tiles * l / r)))) AS _across")
         .selectExpr("_key", "_across", "int(ceil(tiles / _across)) AS _down")

@@ -57,7 +57,9 @@ def closest_texts(asked: DataFrame, known: DataFrame, max_edits: int = 2) -> Dat
     dose makes no hot key, because a signature covers three quarters of the text or more.
     """
     require_choice("max_edits", max_edits, {1, 2})
-    candidates = _signatures(asked, "asked", max_edits, False).join(_signatures(known, "known", max_edits, True), "signature")
+    candidates = _signatures(asked, "asked", max_edits, False).join(
+        _signatures(known, "known", max_edits, True), "signature"
+    )
     return (
         candidates.selectExpr("asked", "known", f"levenshtein(asked, known, {max_edits}) AS edits")
         .where("edits >= 0")

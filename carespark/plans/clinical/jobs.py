@@ -42,10 +42,15 @@ def publish_flat_tables(spark: SparkSession, files: str, namespace: str) -> Data
     rejected = bundles.where("NOT valid").selectExpr("bundle_path", "modification_time", "rejected_content AS content")
     outputs = {name: make(bundles) for name, (_, make) in FLAT_TABLES.items()} | {"rejected_files": rejected}
     tables.create_namespace(spark, namespace)
-    published = run_together(spark, [partial(tables.publish_table, df, f"{namespace}.{name}") for name, df in outputs.items()])
+    published = run_together(
+        spark, [partial(tables.publish_table, df, f"{namespace}.{name}") for name, df in outputs.items()]
+    )
 
     labels = [label for label, _ in FLAT_TABLES.values()]
-    rows = [table.selectExpr("bundle_path", "true AS valid", f"'{label}' AS label") for label, table in zip(labels, published)]
+    rows = [
+        table.selectExpr("bundle_path", "true AS valid", f"'{label}' AS label")
+        for label, table in zip(labels, published)
+    ]
     return (
         reduce(DataFrame.union, rows, bundles.selectExpr("bundle_path", "valid", "'file' AS label"))
         .groupBy("bundle_path", "valid")
@@ -95,7 +100,9 @@ def publish_resource_tables(
     """
     stored = store_resources(read_text_files(spark, files), namespace, types, mode)
     contents = [
-        table.selectExpr("bundle_path", f"'{kind}' AS resource_type", f"size({kind}) AS resources", f"{kind}.id AS resource_ids")
+        table.selectExpr(
+            "bundle_path", f"'{kind}' AS resource_type", f"size({kind}) AS resources", f"{kind}.id AS resource_ids"
+        )
         for kind, table in stored.items()
     ]
     return reduce(DataFrame.union, contents)
@@ -112,7 +119,11 @@ def flag_duplicates(incoming: DataFrame, namespace: str, resource_type: str) ->
 
 
 def merge_resources(
-    files: DataFrame, table: str, types: Collection[str] = RESOURCE_TYPES, baseline: bool = False, shards: int | None = None
+    files: DataFrame,
+    table: str,
+    types: Collection[str] = RESOURCE_TYPES,
+    baseline: bool = False,
+    shards: int | None = None,
 ) -> DataFrame:
     """Merge bundle files into a table that keeps the current version of every resource, and return it.
 

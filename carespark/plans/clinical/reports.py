@@ -85,7 +85,9 @@ def fhir_custom_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribed medicines and measured values, read by extending the standard resource schemas."""
     extensions = {
         "MedicationRequest": bundles.record(medicationCodeableConcept=bundles.CONCEPT),
-        "Observation": bundles.record("id", code=bundles.CONCEPT, valueQuantity=bundles.record("unit", value=DoubleType())),
+        "Observation": bundles.record(
+            "id", code=bundles.CONCEPT, valueQuantity=bundles.record("unit", value=DoubleType())
+        ),
     }
     entries = bundles.typed_entries(_files(spark, data_dir), extensions, bundles.extend_schemas(extensions))
     concept = "coalesce(MedicationRequest.medicationCodeableConcept, Observation.code)"

@@ -200,7 +200,8 @@ links AS (
     SELECT path, kind || '.' || name AS field, wanted,
            nullif(regexp_extract(r->>('$.' || name || '.reference'), '[^/:|]*$'), '') AS target
     FROM entries JOIN (VALUES
-        ('Condition', 'subject', 'Patient'), ('Claim', 'patient', 'Patient'), ('MedicationRequest', 'subject', 'Patient'),
+        ('Condition', 'subject', 'Patient'), ('Claim', 'patient', 'Patient'),
+        ('MedicationRequest', 'subject', 'Patient'),
         ('Claim', 'provider', 'Practitioner'), ('MedicationRequest', 'requester', 'Practitioner')
     ) fields(kind, name, wanted) USING (kind)
 ),

@@ -60,8 +60,12 @@ def generate_sequences(
 
     keys = ["sequence_id", "prompt"]
     calls = call_model(prompts.select(*keys), load_model, ask, ["prompt"], keys, retries, concurrency)
-    saved = cut_lineage(export_files(calls, reply_folder, _file_name("sequence_id", ".json"), "reply", [*keys, "error"]))
-    replies = with_content(saved).select(*keys, "error", F.from_json(F.col("content").cast("string"), GENERATION_REPLY).alias("reply"))
+    saved = cut_lineage(
+        export_files(calls, reply_folder, _file_name("sequence_id", ".json"), "reply", [*keys, "error"])
+    )
+    replies = with_content(saved).select(
+        *keys, "error", F.from_json(F.col("content").cast("string"), GENERATION_REPLY).alias("reply")
+    )
     return dna.with_full_sequence(replies.select(*keys, "error", "reply.*")).selectExpr(
         "sequence_id",
         "if(sequence IS NULL, NULL, full_sequence) AS full_sequence",
@@ -82,7 +86,9 @@ def _fold(
         return structures[0]
 
     calls = call_model(sequences, load_model, ask, ["full_sequence"], ["sequence_id"], retries, concurrency)
-    return cut_lineage(export_files(calls, pdb_folder, _file_name("sequence_id", ".pdb"), "reply", ["sequence_id", "error"]))
+    return cut_lineage(
+        export_files(calls, pdb_folder, _file_name("sequence_id", ".pdb"), "reply", ["sequence_id", "error"])
+    )
 
 
 def _saved_structures(folded: DataFrame) -> DataFrame:
@@ -118,7 +124,9 @@ def predict_structures(
     )
 
 
-def publish_graphs(structures: DataFrame, namespace: str, model: int = 1, atom_name: str = graphs.ALPHA_CARBON) -> DataFrame:
+def publish_graphs(
+    structures: DataFrame, namespace: str, model: int = 1, atom_name: str = graphs.ALPHA_CARBON
+) -> DataFrame:
     """Replace the ``atoms``, ``nodes`` and ``edges`` tables of a namespace, and return each structure's counts."""
     atoms = tables.publish_table(pdb.read_atoms(structures.select("structure_id", "text"), model), f"{namespace}.atoms")
     nodes = tables.publish_table(graphs.residue_nodes(atoms, atom_name), f"{namespace}.nodes")
@@ -155,13 +163,16 @@ def design_structures(
     Replies go to ``output_folder/replies`` and structures to ``output_folder/structures``. A prompt that
     fails a stage skips the later ones, and its ``status`` says which.
     """
-    generated = cut_lineage(generate_sequences(prompts, load_generator, f"{output_folder}/replies", params, concurrency, retries))
+    generated = cut_lineage(
+        generate_sequences(prompts, load_generator, f"{output_folder}/replies", params, concurrency, retries)
+    )
     folded = _fold(generated.where("error IS NULL"), load_folder, f"{output_folder}/structures", concurrency, retries)
     sizes = publish_graphs(_saved_structures(folded), namespace)
     built = folded.where("error IS NULL").join(sizes, F.expr("string(sequence_id) = structure_id"), "left")
     return generated.join(built.select("sequence_id", "nodes", "edges").fillna(0), "sequence_id", "left").selectExpr(
         "sequence_id",
-        "CASE WHEN error IS NOT NULL THEN 'generation_failed' WHEN nodes IS NULL THEN 'folding_failed' ELSE 'ok' END AS status",
+        "CASE WHEN error IS NOT NULL THEN 'generation_failed'"
+        " WHEN nodes IS NULL THEN 'folding_failed' ELSE 'ok' END AS status",
         "length(full_sequence) AS bases",
         f"array_size(filter(full_probs, p -> p >= {dna.CONFIDENT_FROM}D)) AS confident_bases",
         "nodes",

@@ -50,7 +50,9 @@ bases AS (
     FROM (SELECT *, unnest(full_probs) AS probability, generate_subscripts(full_probs, 1) AS n FROM extended)
 )"""
 
-CONFIDENCE = "CASE WHEN probability IS NULL THEN 'unscored' WHEN probability >= 0.4 THEN 'confident' ELSE 'uncertain' END"
+CONFIDENCE = (
+    "CASE WHEN probability IS NULL THEN 'unscored' WHEN probability >= 0.4 THEN 'confident' ELSE 'uncertain' END"
+)
 
 PDB_ATOMS = f"WITH {STRUCTURES} FROM atoms"
 
@@ -66,15 +68,20 @@ described AS (
            string_agg(nullif(trim(line[11:80]), ''), ' ' ORDER BY line_no) FILTER (record = 'TITLE') AS title
     FROM lines GROUP BY 1
 ),
-numbered AS (SELECT structure_id, list(DISTINCT model ORDER BY model) AS models FROM atoms WHERE record_name = 'ATOM' GROUP BY 1)
-SELECT structure_id, nullif(trim(header[11:50]), '') AS classification, nullif(trim(header[51:59]), '') AS deposition_date,
+numbered AS (
+    SELECT structure_id, list(DISTINCT model ORDER BY model) AS models FROM atoms WHERE record_name = 'ATOM' GROUP BY 1
+)
+SELECT structure_id, nullif(trim(header[11:50]), '') AS classification,
+       nullif(trim(header[51:59]), '') AS deposition_date,
        nullif(trim(header[63:66]), '') AS identifier, title, coalesce(models, []) AS models
 FROM fold_responses LEFT JOIN described USING (structure_id) LEFT JOIN numbered USING (structure_id)"""
 
 BACKBONE_FRAGMENTS = f"""WITH {STRUCTURES},
 starts AS (FROM nodes n ANTI JOIN edges e ON n.structure_id = e.structure_id AND node_id = dst)
-SELECT n.structure_id, s.node_id AS first_node, arg_max(n.node_id, n.node_index) AS last_node, n.chain_id, count(*) AS residues
-FROM nodes n ASOF JOIN starts s ON n.structure_id = s.structure_id AND n.chain_id = s.chain_id AND n.node_index >= s.node_index
+SELECT n.structure_id, s.node_id AS first_node, arg_max(n.node_id, n.node_index) AS last_node, n.chain_id,
+       count(*) AS residues
+FROM nodes n ASOF JOIN starts s
+    ON n.structure_id = s.structure_id AND n.chain_id = s.chain_id AND n.node_index >= s.node_index
 GROUP BY 1, 2, 4"""
 
 RESIDUE_CONTACTS = f"""WITH {STRUCTURES}
@@ -116,8 +123,13 @@ runs AS (
     SELECT sequence_id, in_prompt, upper(lag(base, 3) OVER w || lag(base, 2) OVER w || lag(base) OVER w || base) AS run
     FROM bases WINDOW w AS (PARTITION BY sequence_id ORDER BY position) QUALIFY regexp_full_match(run, '[ACGT]+')
 ),
-learned AS (SELECT run, count(*) FILTER (in_prompt) AS seen, sum(seen) OVER (PARTITION BY run[1:3]) AS total FROM runs GROUP BY 1),
-scored AS (SELECT sequence_id, ln((seen + 1) / (total + 4)) AS score FROM runs JOIN learned USING (run) WHERE NOT in_prompt)
+learned AS (
+    SELECT run, count(*) FILTER (in_prompt) AS seen, sum(seen) OVER (PARTITION BY run[1:3]) AS total
+    FROM runs GROUP BY 1
+),
+scored AS (
+    SELECT sequence_id, ln((seen + 1) / (total + 4)) AS score FROM runs JOIN learned USING (run) WHERE NOT in_prompt
+)
 SELECT sequence_id, count(score)::INT AS scored_bases, avg(score) AS mean_log_probability
 FROM dna_sequences LEFT JOIN scored USING (sequence_id) GROUP BY 1"""
 
@@ -129,7 +141,8 @@ scores AS (
 ),
 best AS (
     SELECT sequence_id, structure_id AS best_structure, avg(b_factor::DECIMAL(11, 5)) AS best_confidence
-    FROM residues JOIN fold_responses USING (structure_id) WHERE record_name = 'ATOM' AND b_factor IS NOT NULL GROUP BY 1, 2
+    FROM residues JOIN fold_responses USING (structure_id)
+    WHERE record_name = 'ATOM' AND b_factor IS NOT NULL GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY sequence_id ORDER BY best_confidence DESC, structure_id) = 1
 )
 SELECT sequence_id, coalesce(scored, 0) AS scored_bases, mean_probability, confident_share,

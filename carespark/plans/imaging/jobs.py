@@ -42,11 +42,12 @@ def expand_archives(files: DataFrame, lineage_table: str, target: str, hash_othe
 
 def catalog_objects(objects: DataFrame, base: str, detect_type: bool = False, **reading) -> DataFrame:
     """Full catalog rows for listed files or lineage rows; ``reading`` are options of :func:`describe.with_headers`."""
-    given = [c for c in ("path", "modification_time", "length", "original_path", "local_path") if c in objects.columns]
-    rows = with_path_columns(deal_files(objects.select(*given)), base)
-    if detect_type:
-        rows = with_file_type(rows)
-    return describe.with_headers(rows, **reading).withColumn("derived", F.lit(False))
+    listed = ("path", "modification_time", "length", "original_path", "local_path")
+    lost = F.col("error") if "error" in objects.columns else F.lit(None).cast("string")
+    rows = objects.select(*[name for name in listed if name in objects.columns], lost.alias("_lost"))
+    rows = with_path_columns(deal_files(rows), base)
+    described = describe.with_headers(with_file_type(rows) if detect_type else rows, **reading)
+    return described.withColumns({"error": F.coalesce("_lost", "error"), "derived": F.lit(False)}).drop("_lost")
 
 
 def ingest_folder(
@@ -102,7 +103,10 @@ def deidentify_files(
     )
     copies = deidentify.write_copies(deal_files(files.join(chosen, "path")), output_folder, key, policy)
     catalog = describe.with_headers(with_path_columns(copies, f"{output_folder}/"), statistics=True)
-    publish = [partial(tables.publish_table, catalog, table), partial(tables.publish_table, skipped, f"{table}_skipped")]
+    publish = [
+        partial(tables.publish_table, catalog, table),
+        partial(tables.publish_table, skipped, f"{table}_skipped"),
+    ]
     return run_together(spark, publish)[0]
 
 

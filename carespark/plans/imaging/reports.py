@@ -67,7 +67,9 @@ def pixel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of every file as a four-channel image value."""
-    return render.with_thumbnails(_files(spark, data_dir)).select("path", "thumbnail.*").selectExpr("path", *_IMAGE_FIELDS)
+    return (
+        render.with_thumbnails(_files(spark, data_dir)).select("path", "thumbnail.*").selectExpr("path", *_IMAGE_FIELDS)
+    )
 
 
 def thumbnails_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +80,21 @@ def thumbnails_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image cut into large adjoining tiles and into small overlapping ones."""
     tilings = [patches.Tiling(), patches.Tiling(size_x=32, size_y=32, stride_x=24, stride_y=24)]
-    return patches.image_patches(_files(spark, data_dir), tilings).withColumnRenamed("size_x", "tile_size").drop("size_y")
+    return (
+        patches.image_patches(_files(spark, data_dir), tilings).withColumnRenamed("size_x", "tile_size").drop("size_y")
+    )
 
 
 def image_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PNG of every report request as a four-channel image value."""
-    pictures = datasets.load(spark, data_dir, "report_requests").select("image_id", "image").dropDuplicates(["image_id"])
-    return render.png_images(spread(pictures), "image").select("image_id", "image.*").selectExpr("image_id", *_IMAGE_FIELDS)
+    pictures = (
+        datasets.load(spark, data_dir, "report_requests").select("image_id", "image").dropDuplicates(["image_id"])
+    )
+    return (
+        render.png_images(spread(pictures), "image")
+        .select("image_id", "image.*")
+        .selectExpr("image_id", *_IMAGE_FIELDS)
+    )
 
 
 def image_gallery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ FROM stated"""
 CATALOG_TAG_FILTER = f"""WITH {HEADERS},
 tagged AS (SELECT *, {PATIENT_NAME} AS patient_name, {pieces("path")}[-5:] AS tags FROM headers)
 SELECT search_mode,
-       row_number() OVER (PARTITION BY search_mode ORDER BY patient_name NULLS FIRST, path, meta NULLS FIRST) AS position,
+       row_number() OVER (PARTITION BY search_mode ORDER BY patient_name NULLS FIRST, path, meta NULLS FIRST)
+           AS position,
        patient_name, h->>'hash' AS hash, (h->>'img_min')::DOUBLE AS img_min, (h->>'img_max')::DOUBLE AS img_max,
        path, meta
 FROM (
@@ -53,7 +54,8 @@ FROM (
 )"""
 
 CATALOG_PIXEL_FILTER = f"""WITH {HEADERS}
-SELECT (row_number() OVER (ORDER BY path, modification_time, img_max))::INT AS position, path, modification_time, img_max
+SELECT (row_number() OVER (ORDER BY path, modification_time, img_max))::INT AS position, path, modification_time,
+       img_max
 FROM (SELECT *, (h->>'img_max')::DOUBLE AS img_max FROM headers)
 WHERE lower(path) LIKE '%.dcm' AND img_max < 1000 ORDER BY position LIMIT 1000"""
 
@@ -114,6 +116,7 @@ words AS (
     SELECT path, {tag("00100020")} AS word FROM headers
     UNION SELECT path, unnest(string_split({PATIENT_NAME}, '^')) FROM headers
 )
-SELECT t.*, EXISTS (FROM words w WHERE w.path = t.path AND word != '' AND lower(word) = lower(trim(label, ' '))) AS is_pii,
+SELECT t.*,
+       EXISTS (FROM words w WHERE w.path = t.path AND word != '' AND lower(word) = lower(trim(label, ' '))) AS is_pii,
        entity_type AS analyzer_entity_type, score AS analyzer_score, coalesce(best.is_pii, false) AS analyzer_is_pii
 FROM ocr_tokens t LEFT JOIN best USING (path, box_left, box_top, box_width, box_height)"""

@@ -11,7 +11,8 @@ KEYED = f"""
 stores AS (SELECT *, {cleaned("cidade")} AS city_key FROM drugstores),
 lines AS (SELECT *, lower({cleaned("medicamento")}) AS medicine_key FROM drug_stock JOIN stores USING (id_drogaria)),
 searches AS (
-    SELECT DISTINCT *, {cleaned("city")} AS city_key, lower({cleaned("medicine")}) AS medicine_key FROM medicine_requests
+    SELECT DISTINCT *, {cleaned("city")} AS city_key, lower({cleaned("medicine")}) AS medicine_key
+    FROM medicine_requests
 ),
 listed AS (
     SELECT city_key, medicine_key, count(DISTINCT id_drogaria) FILTER (qde_estoque > 0) AS stocking,
@@ -30,7 +31,8 @@ SELECT cidade, city_key, count(DISTINCT id_drogaria) AS branches FROM lines WHER
 
 CITY_MEDICINES = f"""WITH {KEYED}
 SELECT cidade, remedio, (row_number() OVER (PARTITION BY cidade ORDER BY remedio))::INT AS position
-FROM (SELECT DISTINCT cidade, lower(medicamento) AS remedio FROM lines) WHERE cidade IS NOT NULL AND remedio IS NOT NULL"""
+FROM (SELECT DISTINCT cidade, lower(medicamento) AS remedio FROM lines)
+WHERE cidade IS NOT NULL AND remedio IS NOT NULL"""
 
 CITY_MATCH = f"""WITH {KEYED}
 SELECT request_id, city_key,
@@ -42,7 +44,8 @@ UNMET_DEMAND = f"""WITH {KEYED}
 SELECT city_key, medicine_key, asked AS searches, coalesce(stocking, 0) AS branches, coalesce(stocked, 0) AS units,
        CASE WHEN '' IN (city_key, medicine_key) THEN 'incomplete'
             WHEN city_key NOT IN (SELECT city_key FROM stores) THEN 'unknown_city'
-            WHEN stocking IS NULL THEN 'not_listed' WHEN stocking = 0 THEN 'out_of_stock' ELSE 'available' END AS outcome
+            WHEN stocking IS NULL THEN 'not_listed' WHEN stocking = 0 THEN 'out_of_stock'
+            ELSE 'available' END AS outcome
 FROM (SELECT city_key, medicine_key, count(*) AS asked FROM searches GROUP BY 1, 2)
 LEFT JOIN listed USING (city_key, medicine_key)"""
 

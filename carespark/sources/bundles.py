@@ -50,7 +50,13 @@ STANDARD_SCHEMAS: Schemas = MappingProxyType(
             total=record("currency", value=MONEY),
         ),
         "MedicationRequest": record(
-            "id", "status", "intent", "authoredOn", subject=REFERENCE, requester=REFERENCE, medicationReference=REFERENCE
+            "id",
+            "status",
+            "intent",
+            "authoredOn",
+            subject=REFERENCE,
+            requester=REFERENCE,
+            medicationReference=REFERENCE,
         ),
         "Practitioner": record(
             "id", "gender", active=BooleanType(), name=_NAMES, telecom=ArrayType(record("system", "value", "use"))
@@ -87,7 +93,9 @@ def _parse(files: DataFrame, resource_type: str) -> DataFrame:
     return parsed.select(*files.columns, once(f"if({valid}, coalesce({entries}, array()), NULL)", "_entries"))
 
 
-def typed_bundles(files: DataFrame, types: Collection[str] | None = None, schemas: Schemas = TABLE_SCHEMAS) -> DataFrame:
+def typed_bundles(
+    files: DataFrame, types: Collection[str] | None = None, schemas: Schemas = TABLE_SCHEMAS
+) -> DataFrame:
     """One row per file, with a list column named after each resource type, in entry order.
 
     ``bundle_id`` follows from the path and the content, so it is the same in every run and table. An
@@ -142,5 +150,7 @@ def bundle_entries(files: DataFrame, types: Collection[str] | None = None) -> Da
 
 def typed_entries(files: DataFrame, types: Collection[str], schemas: Schemas = TABLE_SCHEMAS) -> DataFrame:
     """Like :func:`bundle_entries`, with a struct column per type that is null in the rows of other types."""
-    structs = [f"if(resource_type = '{kind}', {typed_sql('resource', schemas[kind])}, NULL) AS `{kind}`" for kind in types]
+    structs = [
+        f"if(resource_type = '{kind}', {typed_sql('resource', schemas[kind])}, NULL) AS `{kind}`" for kind in types
+    ]
     return bundle_entries(files, types).selectExpr("*", *structs).drop("resource")

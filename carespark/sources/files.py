@@ -54,13 +54,19 @@ def scan_folder(
     reader = spark.read
     if files_per_trigger is not None:
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, **NEVER_TOO_OLD)
-    reader = reader.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter=pattern, recursiveFileLookup=recurse)
+    reader = (
+        reader.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter=pattern, recursiveFileLookup=recurse)
+    )
     _limit_listing_tasks(spark)
     return reader.load(str(location)).withColumnRenamed("modificationTime", "modification_time")
 
 
 def read_text_files(
-    spark: SparkSession, location: str, pattern: str = "*", files_per_trigger: int | None = None, base: str | None = None
+    spark: SparkSession,
+    location: str,
+    pattern: str = "*",
+    files_per_trigger: int | None = None,
+    base: str | None = None,
 ) -> DataFrame:
     """Whole UTF-8 files as ``path``, ``modification_time`` and ``content``, with paths relative to ``base``."""
     return scan_folder(spark, location, pattern, files_per_trigger=files_per_trigger).select(
@@ -129,7 +135,9 @@ def with_fingerprints(df: DataFrame, path: str = "local_path") -> DataFrame:
         except BadFile:
             yield None, None, None, None
 
-    read = flat_map_rows(df, fingerprint, [path], "file_type binary, file_size bigint, sha1 string, md5 string", df.columns)
+    read = flat_map_rows(
+        df, fingerprint, [path], "file_type binary, file_size bigint, sha1 string, md5 string", df.columns
+    )
     return read.withColumn("file_type", file_type("file_type"))
 
 
@@ -148,7 +156,9 @@ def is_below_folder(name: str) -> bool:
     return not name.startswith("/") and ".." not in name.split("/")
 
 
-def export_files(df: DataFrame, folder: str, name: Column | str, content: Column | str, keep: Sequence[str]) -> DataFrame:
+def export_files(
+    df: DataFrame, folder: str, name: Column | str, content: Column | str, keep: Sequence[str]
+) -> DataFrame:
     """Write ``content`` to ``folder/name`` for each row, and return ``keep`` with the file's ``local_path``.
 
     Null content gives no file and a null path. Files are written when the result is computed; doing

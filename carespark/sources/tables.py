@@ -23,6 +23,7 @@ from carespark.validation import require_choice
 LOAD_ID = "load_id"
 WRITE_MODES = ("append", "overwrite")
 WRITE_DEFAULTS = {"compression": "zstd", "maxRecordsPerFile": 1_000_000, "partitionOverwriteMode": "static"}
+_TABLE_FILE = re.compile(r"part-.*\.parquet|\w+=.*|_(SUCCESS|temporary|drafts|merges)|\..*\.crc|\.spark-staging-.*")
 
 
 def quoted(name: str) -> str:
@@ -52,14 +53,19 @@ def scratch_namespace(spark: SparkSession, label: str) -> str:
     return namespace
 
 
-def _new_location(spark: SparkSession, table: str, location: str | None) -> str:
+def _new_location(spark: SparkSession, table: str, location: str | None = None) -> str:
     """Create the table's namespace if absent, and say where the table's files belong."""
     quoted(table)
     namespace, _, name = table.rpartition(".")
     namespace = namespace or spark.catalog.currentDatabase()
     create_namespace(spark, namespace)
     default = f"{unquote(spark.catalog.getDatabase(namespace).locationUri)}/{name.lower()}"
-    return folders.qualify(spark, location or default)
+    location = folders.qualify(spark, location or default)
+    # Overwriting a table clears its folder, so a folder that holds anything else is never made a table.
+    if not (spark.catalog.tableExists(table) and table_location(spark, table) == location):
+        if not all(_TABLE_FILE.fullmatch(entry) for entry in folders.names(spark, location)):
+            raise ValueError(f"{location} holds files that don't belong to a Parquet table")
+    return location
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -90,10 +96,10 @@ def load_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def publish_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
+def publish_table(df: DataFrame, table: str) -> DataFrame:
     """Replace the table, columns and all, by ``df``, and return it as read back."""
     spark = df.sparkSession
-    location = _new_location(spark, table, location)
+    location = _new_location(spark, table)
     df.write.format("parquet").mode("overwrite").options(path=location, **WRITE_DEFAULTS).saveAsTable(table)
     return load_table(spark, table)
 

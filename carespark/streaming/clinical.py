@@ -38,7 +38,9 @@ def _delivered_claims(bundles: DataFrame) -> DataFrame:
         "modification_time",
         "position",
     )
-    return latest_per_key(entries.where("claim_id IS NOT NULL"), ["claim_id", "bundle_path"], ["position"]).drop("position")
+    return latest_per_key(
+        entries.where("claim_id IS NOT NULL"), ["claim_id", "bundle_path"], ["position"]
+    ).drop("position")
 
 
 def _newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -48,7 +50,12 @@ def _newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def ingest_claims(
-    spark: SparkSession, folder: str, table: str, checkpoint_folder: str, shards: int | None = None, schedule: Schedule = DRAIN
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint_folder: str,
+    shards: int | None = None,
+    schedule: Schedule = DRAIN,
 ) -> StreamingQuery:
     """Keep the current version of every claim, and the number of files that delivered it, as bundles arrive.
 
@@ -61,7 +68,9 @@ def ingest_claims(
 
     def upsert(batch: DataFrame, load_id: str) -> None:
         bundles = cut_lineage(batch)
-        rejected = bundles.where("NOT valid").selectExpr("bundle_path", "modification_time", "rejected_content AS content")
+        rejected = bundles.where("NOT valid").selectExpr(
+            "bundle_path", "modification_time", "rejected_content AS content"
+        )
         run_together(
             batch.sparkSession,
             [

@@ -104,9 +104,13 @@ def catalog_masks(
     is_allowed = F.lit(not base) | ~F.array_contains(F.split("result", "/"), "..")
 
     def add(batch: DataFrame, load_id: str) -> None:
-        named = cut_lineage(batch.select(path.alias("path"), F.when(is_allowed, paths.local_path(path)).alias("local_path")))
+        named = cut_lineage(
+            batch.select(path.alias("path"), F.when(is_allowed, paths.local_path(path)).alias("local_path"))
+        )
         files = describe.with_headers(with_file_status(with_path_columns(deal_files(named.distinct()), base)))
-        files = browse.with_content_time(files).withColumns({"modification_time": F.col("content_time"), "derived": F.lit(True)})
+        files = browse.with_content_time(files).withColumns(
+            {"modification_time": F.col("content_time"), "derived": F.lit(True)}
+        )
         rows = lookup_join(named.select("path"), cut_lineage(files.drop("content_time", "from_header")), ["path"])
         unreadable = rows.where("error IS NOT NULL").select("path", "relative_path", "error")
         run_together(
@@ -139,7 +143,12 @@ def segmentation_loop(
 
 
 def keep_current_catalog(
-    spark: SparkSession, table: str, current_table: str, checkpoint_folder: str, shards: int | None = None, schedule: Schedule = DRAIN
+    spark: SparkSession,
+    table: str,
+    current_table: str,
+    checkpoint_folder: str,
+    shards: int | None = None,
+    schedule: Schedule = DRAIN,
 ) -> StreamingQuery:
     """Maintain a table with the latest row of every path of an append-only catalog, whatever the arrival order."""
     rows = table_stream(spark, table, schedule).drop(tables.LOAD_ID)
@@ -159,10 +168,16 @@ def merge_bursts(bursts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> Dat
     in_time = Window.partitionBy("series_uid").orderBy("first_arrival")
     quiet_since = F.max("last_arrival").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        bursts.withColumn("is_new", F.unix_micros("first_arrival") - F.unix_micros(quiet_since) > gap_seconds * 1_000_000)
+        bursts.withColumn(
+            "is_new", F.unix_micros("first_arrival") - F.unix_micros(quiet_since) > gap_seconds * 1_000_000
+        )
         .withColumn("burst", F.count_if("is_new").over(in_time))
         .groupBy("series_uid", "burst")
-        .agg(F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival"), F.sum("arrivals").alias("arrivals"))
+        .agg(
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
+            F.sum("arrivals").alias("arrivals"),
+        )
         .drop("burst")
     )
 
@@ -191,11 +206,14 @@ def track_bursts(
     )
 
     def update(batch: DataFrame, load_id: str) -> None:
-        slots = batch.groupBy("series_uid", F.floor(F.unix_seconds("modification_time") / gap_seconds).alias("slot")).agg(
+        slot = F.floor(F.unix_seconds("modification_time") / gap_seconds)
+        slots = batch.groupBy("series_uid", slot.alias("slot")).agg(
             F.min("modification_time").alias("first_arrival"),
             F.max("modification_time").alias("last_arrival"),
             F.count("*").alias("arrivals"),
         )
-        bursts.merge(slots.drop("slot"), lambda stored, new: merge_bursts(stored.unionByName(new), gap_seconds), load_id)
+        bursts.merge(
+            slots.drop("slot"), lambda stored, new: merge_bursts(stored.unionByName(new), gap_seconds), load_id
+        )
 
     return run_batches(arrivals, burst_table, checkpoint_folder, update, schedule)

@@ -15,7 +15,9 @@ from carespark.validation import require_positive
 
 # No job here drops late rows, so no watermark trims its state, and the state must not live on the heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -93,4 +95,6 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a stream to a table exactly once, creating the table if absent."""
     tables.create_load_table(stream.sparkSession, table, stream.schema.toNullable().toDDL())
-    return run_batches(stream, table, checkpoint_folder, lambda batch, load: tables.append_load(batch, table, load, options), schedule)
+    return run_batches(
+        stream, table, checkpoint_folder, lambda batch, load: tables.append_load(batch, table, load, options), schedule
+    )

@@ -23,7 +23,9 @@ def element(tag: str, vr: str, value, explicit: bool = True, undefined: bool = F
     if vr == "SQ":
         items = [b"".join(element(t, *v, explicit, undefined) for t, v in sorted(item.items())) for item in value]
         ending = struct.pack("<HHI", 0xFFFE, 0xE00D, 0) if undefined else b""
-        value = b"".join(struct.pack("<HHI", 0xFFFE, 0xE000, _UNDEFINED if undefined else len(i)) + i + ending for i in items)
+        value = b"".join(
+            struct.pack("<HHI", 0xFFFE, 0xE000, _UNDEFINED if undefined else len(i)) + i + ending for i in items
+        )
         tail = struct.pack("<HHI", 0xFFFE, 0xE0DD, 0) if undefined else b""
     elif vr == "US":
         value = struct.pack("<H", value)
@@ -33,10 +35,18 @@ def element(tag: str, vr: str, value, explicit: bool = True, undefined: bool = F
     head, length = struct.pack("<HH", int(tag[:4], 16), int(tag[4:], 16)), _UNDEFINED if tail else len(value)
     if not explicit:
         return head + struct.pack("<I", length) + value + tail
-    return head + vr.encode() + (struct.pack("<HI", 0, length) if vr.encode() in _WIDE else struct.pack("<H", length)) + value + tail
-
-
-def make_dicom(tags: dict | None = None, pixels: np.ndarray | None = None, syntax: str = EXPLICIT, undefined: bool = False) -> bytes:
+    return (
+        head
+        + vr.encode()
+        + (struct.pack("<HI", 0, length) if vr.encode() in _WIDE else struct.pack("<H", length))
+        + value
+        + tail
+    )
+
+
+def make_dicom(
+    tags: dict | None = None, pixels: np.ndarray | None = None, syntax: str = EXPLICIT, undefined: bool = False
+) -> bytes:
     """A file with the tags, and with pixels shaped rows x columns, or frames x rows x columns x channels."""
     every = {}
     if pixels is not None:
@@ -55,7 +65,9 @@ def make_dicom(tags: dict | None = None, pixels: np.ndarray | None = None, synta
     return bytes(128) + b"DICM" + element("00020010", "UI", syntax) + body
 
 
-def make_slice(series: str, number: int = 1, image_type: str = "ORIGINAL\\PRIMARY\\AXIAL", pixels=None, **more) -> bytes:
+def make_slice(
+    series: str, number: int = 1, image_type: str = "ORIGINAL\\PRIMARY\\AXIAL", pixels=None, **more
+) -> bytes:
     tags = {
         "00080008": ("CS", image_type),
         "00080018": ("UI", f"{series}.{number}"),
@@ -83,7 +95,11 @@ def objects_of(path: str, content: bytes) -> list[tuple[str, bytes]]:
     if content[:4] != b"PK\3\4" or not zipfile.is_zipfile(io.BytesIO(content)):
         return [(path, content)]
     archive = zipfile.ZipFile(io.BytesIO(content))
-    names = [n for n in archive.namelist() if n[0] != "/" != n[-1] and ".." not in n.split("/") and n.split("/")[-1][0] != "."]
+    names = [
+        n
+        for n in archive.namelist()
+        if n[0] != "/" != n[-1] and ".." not in n.split("/") and n.split("/")[-1][0] != "."
+    ]
     return [(f"{path}/{name}", archive.read(name)) for name in names]
 
 
@@ -128,13 +144,16 @@ class Scan:
 
     def _decode(self, data: bytes, start: int) -> None:
         rows, columns, channels, bits, signed = (
-            int.from_bytes(self.raw.get((tag,), b""), "little") for tag in ("00280010", "00280011", "00280002", "00280100", "00280103")
+            int.from_bytes(self.raw.get((tag,), b""), "little")
+            for tag in ("00280010", "00280011", "00280002", "00280100", "00280103")
         )
         shape = (int(self.text("00280008") or 1), rows, columns, channels)
         stored = data[start : start + int.from_bytes(data[start - 4 : start], "little")]
         size = int(np.prod(shape)) * bits // 8
         if self.text("00020010") in (EXPLICIT, IMPLICIT) and 0 < size <= len(stored):
-            self.samples, self.offset = np.frombuffer(stored[:size], f"<{'ui'[signed]}{bits // 8}").reshape(shape), start
+            self.samples, self.offset = (
+                np.frombuffer(stored[:size], f"<{'ui'[signed]}{bits // 8}").reshape(shape), start
+            )
 
     def texts(self, *tags: str) -> list[str] | None:
         codec = "utf-8" if b"192" in self.raw.get(("00080005",), b"") else "latin-1"

@@ -9,20 +9,42 @@ from tests.support import bundle, moment, resource
 
 
 def atom(number, name="CA", chain="A", residue="GLY", record="ATOM", place="", x="0.0", b="50.00") -> str:
-    return f"{record:<6}{1:>5} {name:^4}{place:1}{residue:>3} {chain:1}{number:>4}    {x:>8}{0:>8}{0:>8}{1:>6}{b:>6}{'C':>12}"
+    identity = f"{record:<6}{1:>5} {name:^4}{place:1}{residue:>3} {chain:1}{number:>4}"
+    return f"{identity}    {x:>8}{0:>8}{0:>8}{1:>6}{b:>6}{'C':>12}"
 
 
 def header(plain: dict | None = None, **tags) -> str:
-    elements = {tag.removeprefix("t"): {"vr": "LO", "Value": v if isinstance(v, list) else [v]} for tag, v in tags.items()}
+    elements = {
+        tag.removeprefix("t"): {"vr": "LO", "Value": v if isinstance(v, list) else [v]} for tag, v in tags.items()
+    }
     return json.dumps({**elements, **(plain or {})})
 
 
 def _catalog():
     def image(series, number, patient="M1", **more):
-        return header(more.pop("plain", None), t0020000E=series, t00200013=number, t00080018=f"{series}.{number}", t00100020=patient, **more)
-
-    named = header({"img_max": 999.5}, t00100010={"Alphabetic": 'Ñu^"Zé"^^'}, t00100020="", t00080008=["A", "TRANSAXIAL"], t0020000E="s3")
-    times = [("20240229", "235959.5"), ("20250229", "101010"), ("20250101", "240000"), ("20250101", "101060"), ("20250101", "1010")]
+        return header(
+            more.pop("plain", None),
+            t0020000E=series,
+            t00200013=number,
+            t00080018=f"{series}.{number}",
+            t00100020=patient,
+            **more,
+        )
+
+    named = header(
+        {"img_max": 999.5},
+        t00100010={"Alphabetic": 'Ñu^"Zé"^^'},
+        t00100020="",
+        t00080008=["A", "TRANSAXIAL"],
+        t0020000E="s3",
+    )
+    times = [
+        ("20240229", "235959.5"),
+        ("20250229", "101010"),
+        ("20250101", "240000"),
+        ("20250101", "101060"),
+        ("20250101", "1010"),
+    ]
     times += [("20250101", "101010."), ("20250101", "101010.1234567"), ("00000101", "101010"), ("2025011", "1101010")]
     rows = [
         ("vault/tied.dcm", 1, 5, image("s1", 9, plain={"hash": "b"})),
@@ -41,7 +63,12 @@ def _catalog():
         ("list.", 3, 2, f"[{named}]"),
         ("", 3, 2, "{}"),
         ("null.d-m", 3, 2, "null"),
-        ("nested", 3, 2, header(t00540220={"00540222": {"Value": [{"00080104": {"Value": ["deep"]}}]}}, t00082218=[], t0008103E="")),
+        (
+            "nested",
+            3,
+            2,
+            header(t00540220={"00540222": {"Value": [{"00080104": {"Value": ["deep"]}}]}}, t00082218=[], t0008103E=""),
+        ),
         *[(f"time{n}", 4, 1, header(t00080023=date, t00080033=time)) for n, (date, time) in enumerate(times)],
     ]
     return [(path, moment(time), length, None, meta) for path, time, length, meta in rows]
@@ -49,10 +76,19 @@ def _catalog():
 
 def _bundles():
     def patient(identity, *numbers, **fields):
-        return resource("Patient", identity, identifier=[{"system": "urn:example:mrn", "value": n} for n in numbers], **fields)
+        return resource(
+            "Patient", identity, identifier=[{"system": "urn:example:mrn", "value": n} for n in numbers], **fields
+        )
 
     def claim(identity, provider, value, **fields):
-        return resource("Claim", identity, provider={"reference": provider}, patient={"reference": "Patient/ef1"}, total={"value": value}, **fields)
+        return resource(
+            "Claim",
+            identity,
+            provider={"reference": provider},
+            patient={"reference": "Patient/ef1"},
+            total={"value": value},
+            **fields,
+        )
 
     coded = {"text": "Água +", "coding": [{"code": "c1"}, {}]}
     subject = {"subject": {"reference": "urn:uuid:ef1"}}
@@ -61,7 +97,14 @@ def _bundles():
         patient("ef1", "M1", "M2", "M2", "M3", "", birthDate="1999", address=[{"city": "Sao  X"}]),
         patient(None, "M1"),
         patient("EF2", "M1", birthDate="19x9", address=[]),
-        claim("k1", "Practitioner?identifier=s|d1", 10.5, item=items, insurance=[], type={"coding": [{}, {"code": "second"}]}),
+        claim(
+            "k1",
+            "Practitioner?identifier=s|d1",
+            10.5,
+            item=items,
+            insurance=[],
+            type={"coding": [{}, {"code": "second"}]},
+        ),
         claim("k1", "d1", -3, status="active"),
         claim("k2", "Practitioner/", "n/a"),
         claim("k3", "Practitioner/d2", -3),
@@ -75,22 +118,60 @@ def _bundles():
         resource("MedicationRequest", "m2", status="active", requester={"display": "someone"}),
         resource("Observation", None, code={"coding": []}, valueQuantity={"value": 2}),
     )
-    later = bundle(resource("Practitioner", "d1", active=False, telecom=[{"use": "work"}, {"value": "x"}]), patient("1a"), None)
-    files = [("top.json", 1, first), ("incoming/a/b.json", 1, first), ("incoming/c", 0, later), ("history/c", 0, later), ("cut", 9, first[:-2])]
+    later = bundle(
+        resource("Practitioner", "d1", active=False, telecom=[{"use": "work"}, {"value": "x"}]), patient("1a"), None
+    )
+    files = [
+        ("top.json", 1, first),
+        ("incoming/a/b.json", 1, first),
+        ("incoming/c", 0, later),
+        ("history/c", 0, later),
+        ("cut", 9, first[:-2]),
+    ]
     return [(path, moment(time), text) for path, time, text in files]
 
 
 def _structures():
-    chain = [atom(3), atom(2), atom(2), atom(2, residue="ALA"), atom(1, x="8.0"), atom(0, x="-7.999"), atom(-1, x="********"), atom("????")]
-    mixed = [atom(5, record="HETATM", chain=""), atom(4, chain="", place="A"), atom(9, place="B"), atom(7, chain="B")[:27], "ATOM", "ATOMS"]
+    chain = [
+        atom(3),
+        atom(2),
+        atom(2),
+        atom(2, residue="ALA"),
+        atom(1, x="8.0"),
+        atom(0, x="-7.999"),
+        atom(-1, x="********"),
+        atom("????"),
+    ]
+    mixed = [
+        atom(5, record="HETATM", chain=""),
+        atom(4, chain="", place="A"),
+        atom(9, place="B"),
+        atom(7, chain="B")[:27],
+        "ATOM",
+        "ATOMS",
+    ]
     texts = [
-        "\r\n".join(["TITLE     ONE", "TITLE", "HEADER    FIRST", "HEADER    SECOND", "TITLE    2 TWO", *chain, *mixed]),
-        "\n".join([atom(1, record="HETATM"), "MODEL        2", atom(1), "MODELS       3", atom(2), "MODEL        1", atom(2, b="50.0"), ""]),
+        "\r\n".join(
+            ["TITLE     ONE", "TITLE", "HEADER    FIRST", "HEADER    SECOND", "TITLE    2 TWO", *chain, *mixed]
+        ),
+        "\n".join(
+            [
+                atom(1, record="HETATM"),
+                "MODEL        2",
+                atom(1),
+                "MODELS       3",
+                atom(2),
+                "MODEL        1",
+                atom(2, b="50.0"),
+                "",
+            ]
+        ),
         "\n".join(["MODEL        1", atom(1, record="HETATM"), "MODEL        4", atom(1)]),
         atom(1, b=""),
     ]
     return [(f"s{n}", min(n // 3 + 1, 2), [text, "END"]) for n, text in enumerate(texts)] + [
-        (f"none{n}", sequence, pdbs) for n, (sequence, pdbs) in enumerate([(None, None), (99, []), (2, [None]), (2, [""])])
+        (f"none{n}", sequence, pdbs)
+        for n, (sequence, pdbs) in enumerate([(None, None), (99, []), (2, [None]), (2, [""])])
     ]
 
 
@@ -105,16 +186,39 @@ ROWS = {
     "fold_responses": _structures(),
     "ocr_tokens": [("a,,é_b@IMG:patient5397..dcm", word, None, *BOX) for word in (" ñU ", "nu", "", None, '"ZÉ"')]
     + [("copy.DCM", "m3", 1.0, *BOX), ("copy.DCM", "m3", 1.0, 9, 9, 9, 9), ("lost", "m3", 1.0, *BOX)],
-    "pii_findings": [("copy.DCM", "Z", 0.5, True, *BOX), ("copy.DCM", "B", 0.5, None, *BOX), ("copy.DCM", "B", 0.5, True, *BOX)]
+    "pii_findings": [
+        ("copy.DCM", "Z", 0.5, True, *BOX),
+        ("copy.DCM", "B", 0.5, None, *BOX),
+        ("copy.DCM", "B", 0.5, True, *BOX),
+    ]
     + [("copy.DCM", "A", None, True, *BOX), ("lost", "A", None, None, *BOX)],
-    "drugstores": [_store(1, "São X"), _store(2, "São X"), _store(3, None), _store(4, "!"), _store(5, "SÃO X", 99.0), _store(6, "Idle")],
-    "drug_stock": [(store, 1, name, None, units) for store in (1, 1, 2, 3, 4, 5, 9) for name, units in (("ÁGUA", 2), ("água", -1), (None, 3), ("?", 3), ("b", None))],
+    "drugstores": [
+        _store(1, "São X"),
+        _store(2, "São X"),
+        _store(3, None),
+        _store(4, "!"),
+        _store(5, "SÃO X", 99.0),
+        _store(6, "Idle"),
+    ],
+    "drug_stock": [
+        (store, 1, name, None, units)
+        for store in (1, 1, 2, 3, 4, 5, 9)
+        for name, units in (("ÁGUA", 2), ("água", -1), (None, 3), ("?", 3), ("b", None))
+    ],
     "medicine_requests": [
         (n, moment(n), city, medicine, 1.0, None)
-        for n, (city, medicine) in enumerate((c, m) for c in ("Sao X", "sao x", None, "!", "Idle") for m in ("Agua", "agxx", "b", "xy", "xyz", None))
+        for n, (city, medicine) in enumerate(
+            (c, m) for c in ("Sao X", "sao x", None, "!", "Idle") for m in ("Agua", "agxx", "b", "xy", "xyz", None)
+        )
     ]
     * 2,
-    "dna_sequences": [(1, "acgtACGTN" * 4, "TAcgN", [0.4, None, 0.39]), (2, None, "ACGTA", [1.0] * 9), (3, "A" * 31, None, [0.5]), (4, "", "", None), (5, "AC", "GT", None)],
+    "dna_sequences": [
+        (1, "acgtACGTN" * 4, "TAcgN", [0.4, None, 0.39]),
+        (2, None, "ACGTA", [1.0] * 9),
+        (3, "A" * 31, None, [0.5]),
+        (4, "", "", None),
+        (5, "AC", "GT", None),
+    ],
 }
 
 

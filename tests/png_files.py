@@ -15,10 +15,17 @@ def make_png(rows: list[bytes], colour: int = 0, bits: int = 8, **chunks: bytes)
     """A PNG of rows of stored bytes, with the five row filters in turn."""
     step, raw = CHANNELS[colour] * bits // 8, b""
     for number, (row, above) in enumerate(zip(rows, [bytes(len(rows[0])), *rows])):
-        raw += bytes([number % 5, *[(v - _prediction(number % 5, row, above, at, step)) % 256 for at, v in enumerate(row)]])
+        raw += bytes(
+            [number % 5, *[(v - _prediction(number % 5, row, above, at, step)) % 256 for at, v in enumerate(row)]]
+        )
     header = struct.pack(">IIBBBBB", len(rows[0]) // step, len(rows), bits, colour, 0, 0, 0)
-    parts = [name.encode() + body for name, body in {"IHDR": header, **chunks, "IDAT": zlib.compress(raw), "IEND": b""}.items()]
-    return b"\x89PNG\r\n\x1a\n" + b"".join(struct.pack(">I", len(p) - 4) + p + struct.pack(">I", zlib.crc32(p)) for p in parts)
+    parts = [
+        name.encode() + body
+        for name, body in {"IHDR": header, **chunks, "IDAT": zlib.compress(raw), "IEND": b""}.items()
+    ]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(p) - 4) + p + struct.pack(">I", zlib.crc32(p)) for p in parts
+    )
 
 
 def read_png(data: bytes | None) -> list[list[tuple]] | None:
@@ -39,7 +46,10 @@ def read_png(data: bytes | None) -> list[list[tuple]] | None:
         for at in range(len(row)):
             row[at] = (row[at] + (above[at] if kind == 2 else _prediction(kind, row, above, at, step))) % 256
         pixels = [row[at : at + step] for at in range(0, len(row), step)]
-        pixels = [list(chunks[b"PLTE"][3 * p[0] : 3 * p[0] + 3]) if colour == 3 else p[:1] * 2 * (step < 3) + p for p in pixels]
+        pixels = [
+            list(chunks[b"PLTE"][3 * p[0] : 3 * p[0] + 3]) if colour == 3 else p[:1] * 2 * (step < 3) + p
+            for p in pixels
+        ]
         picture.append([tuple([*pixel, 255][:4]) for pixel in pixels])
         above = row
     return picture

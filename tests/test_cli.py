@@ -16,11 +16,19 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_a_report_with_a_parameter_is_written(spark, data_dir, tmp_path):
     cli.main(["report", "patient_prefix_filter", data_dir, "--prefixes", "a", "b", "--output", str(tmp_path / "out")])
-    assert_rows(spark.read.parquet(str(tmp_path / "out")).selectExpr("left(patient_id, 1)").distinct(), [("a",), ("b",)])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out")).selectExpr("left(patient_id, 1)").distinct(), [("a",), ("b",)]
+    )
 
 
 def test_jobs_read_folders(spark, tmp_path, namespace, monkeypatch, capsys):
-    cli.main(["fhir-merge", put_files(tmp_path / "fhir", {"1.json": bundle(resource("Patient", "p-1"))}), f"{namespace}.current"])
+    cli.main(
+        [
+            "fhir-merge",
+            put_files(tmp_path / "fhir", {"1.json": bundle(resource("Patient", "p-1"))}),
+            f"{namespace}.current",
+        ]
+    )
     assert "p-1" in capsys.readouterr().out
 
     images = put_files(tmp_path / "images", {"a.dcm": make_slice("1.2.3")})

@@ -20,10 +20,20 @@ def files_of(spark, *files):
 def test_only_one_well_formed_bundle_object_is_valid(spark):
     good = bundle(resource("Patient", "p"))
     valid = [good, f"\n {good}\n", '{"resourceType": "Bundle"}', '{"resourceType": "Bundle", "entry": "none"}']
-    invalid = [good[:-3], f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}]", f"[{good}]", good.replace('"', "'")]
+    invalid = [
+        good[:-3],
+        f"{good} x",
+        f"{good}{good}",
+        f"{good},{good}",
+        f"{good}]",
+        f"[{good}]",
+        good.replace('"', "'"),
+    ]
     invalid += ["", " ", "null", "7", '{"resourceType": "bundle"}', '{"resourceType": "Bundle", "x": NaN}']
     read = bundles.typed_bundles(files_of(spark, *[(str(i), 0, text) for i, text in enumerate(valid + invalid)]))
-    assert_rows(read.select("valid", "rejected_content"), [(True, None)] * len(valid) + [(False, text) for text in invalid])
+    assert_rows(
+        read.select("valid", "rejected_content"), [(True, None)] * len(valid) + [(False, text) for text in invalid]
+    )
 
 
 def test_a_value_of_the_wrong_type_spoils_only_itself(spark):
@@ -35,7 +45,12 @@ def test_a_value_of_the_wrong_type_spoils_only_itself(spark):
     files = files_of(spark, ("f", 0, text))
     assert_rows(
         bundles.typed_bundles(files).selectExpr("inline(Claim)").select("id", "total.value", "total.currency"),
-        [("a", None, "BRL"), ("b", None, None), ("c", Decimal("9999999999999999.99"), None), ("d", Decimal(1000), None)],
+        [
+            ("a", None, "BRL"),
+            ("b", None, None),
+            ("c", Decimal("9999999999999999.99"), None),
+            ("d", Decimal(1000), None),
+        ],
     )
     assert_rows(bundles.bundle_entries(files).select("entry_index"), [(3,), (4,), (5,), (6,)])
 
@@ -43,7 +58,10 @@ def test_a_value_of_the_wrong_type_spoils_only_itself(spark):
 def test_extending_a_schema_leaves_the_defaults_alone(spark):
     schemas = bundles.extend_schemas({"Patient": bundles.record(scores=ArrayType(ArrayType(IntegerType())))})
     files = files_of(spark, ("f", 0, bundle(resource("Patient", "p", scores=[[1, "2"], None]))))
-    assert_rows(bundles.typed_entries(files, ["Patient"], schemas).select("Patient.id", "Patient.scores"), [("p", [[1, None], None])])
+    assert_rows(
+        bundles.typed_entries(files, ["Patient"], schemas).select("Patient.id", "Patient.scores"),
+        [("p", [[1, None], None])],
+    )
     assert "scores" not in bundles.STANDARD_SCHEMAS["Patient"].names
 
 
@@ -52,24 +70,34 @@ def test_bundle_ids_repeat_and_tell_copies_apart(spark, data_dir):
     assert first == second and len({row["bundle_id"] for row in first}) == len(first)
 
 
-RECORD = bundle(resource("Patient", "p"), resource("Patient", "q"), resource("Claim", "c"), resource("Practitioner", None))
+RECORD = bundle(
+    resource("Patient", "p"), resource("Patient", "q"), resource("Claim", "c"), resource("Practitioner", None)
+)
 
 
 def test_flat_tables_account_for_every_file_of_a_glob(spark, tmp_path, namespace):
-    put_files(tmp_path, {"a/1 x%20.json": RECORD, "b/2.json": RECORD[:50], "b/3.json": bundle(), "b/notes.txt": "skipped"})
+    put_files(
+        tmp_path, {"a/1 x%20.json": RECORD, "b/2.json": RECORD[:50], "b/3.json": bundle(), "b/notes.txt": "skipped"}
+    )
     for _ in range(2):
         assert_rows(
             jobs.publish_flat_tables(spark, f"{tmp_path}/*/*.json", namespace),
             [("a/1 x%20.json", True, 0, 2, 0, 1), ("b/2.json", False, 0, 0, 0, 0), ("b/3.json", True, 0, 0, 0, 0)],
         )
-    assert_rows(spark.table(f"{namespace}.rejected_files").select("bundle_path", "content"), [("b/2.json", RECORD[:50])])
+    assert_rows(
+        spark.table(f"{namespace}.rejected_files").select("bundle_path", "content"), [("b/2.json", RECORD[:50])]
+    )
     claims, providers = (spark.table(f"{namespace}.{name}") for name in ("patient_claims", "providers_practitioners"))
     assert claims.join(providers, "bundle_id").count() == 2
 
 
 def test_resource_tables_append_only_new_bundles(spark, tmp_path, namespace):
-    jobs.publish_resource_tables(spark, put_files(tmp_path, {"1.json": RECORD}), namespace, ["Practitioner", "Condition"])
-    held = jobs.publish_resource_tables(spark, put_files(tmp_path, {"2.json": RECORD}), namespace, ["Practitioner"], "append")
+    jobs.publish_resource_tables(
+        spark, put_files(tmp_path, {"1.json": RECORD}), namespace, ["Practitioner", "Condition"]
+    )
+    held = jobs.publish_resource_tables(
+        spark, put_files(tmp_path, {"2.json": RECORD}), namespace, ["Practitioner"], "append"
+    )
     assert_rows(held, [("1.json", "Practitioner", 1, [None]), ("2.json", "Practitioner", 1, [None])])
     assert_rows(spark.table(f"{namespace}.Condition").select("bundle_path", "Condition"), [("1.json", [])])
 
@@ -100,7 +128,9 @@ def assert_quantiles(row, amounts):
 
 
 def test_quantiles_of_the_dataset(spark, odd_dir):
-    sql = f"WITH {ENTRIES} SELECT r->>'$.type.coding[0].code' AS type, list({AMOUNT}) AS amounts FROM entries WHERE {AMOUNT} IS NOT NULL GROUP BY 1"
+    sql = f"""WITH {ENTRIES}
+        SELECT r->>'$.type.coding[0].code' AS type, list({AMOUNT}) AS amounts
+        FROM entries WHERE {AMOUNT} IS NOT NULL GROUP BY 1"""
     groups = {row["type"]: row["amounts"] for row in run_sql(sql, odd_dir).to_pylist()}
     found = rows_of(reports.claim_amount_quantiles(spark, odd_dir))
     assert {row["claim_type_cd"] for row in found} == set(groups)
@@ -110,7 +140,8 @@ def test_quantiles_of_the_dataset(spark, odd_dir):
 
 def test_quantiles_of_many_huge_amounts_are_real_amounts(spark):
     entries = spark.range(100_000).selectExpr(
-        "'Claim' AS resource_type", """parse_json(concat('{"total": {"value": ', 9000000000000000 + id * id, '.37}}')) AS resource"""
+        "'Claim' AS resource_type",
+        """parse_json(concat('{"total": {"value": ', 9000000000000000 + id * id, '.37}}')) AS resource""",
     )
     (row,) = rows_of(billing.amount_quantiles(entries))
     assert_quantiles(row, [Decimal(f"{9000000000000000 + i * i}.37") for i in range(100_000)])
@@ -121,7 +152,12 @@ def test_identities_link_through_steps_but_not_through_blanks_or_systems(spark):
         return resource("Patient", identity, identifier=[{"system": s, "value": v} for s, v in identifiers])
 
     people = [patient("c", ("s", "1")), patient("b", ("s", "1")), patient("b", ("s", "2")), patient("a", ("s", "2"))]
-    people += [patient("d", ("t", "1"), ("s", "")), patient("e", ("s", ""), (None, "1")), patient("", ("", "1")), patient(None, ("t", "1"), ("s", "1"))]
+    people += [
+        patient("d", ("t", "1"), ("s", "")),
+        patient("e", ("s", ""), (None, "1")),
+        patient("", ("", "1")),
+        patient(None, ("t", "1"), ("s", "1")),
+    ]
     found = patients.identity_groups(bundles.bundle_entries(files_of(spark, ("f", 0, bundle(*people)))))
     assert_rows(found, [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1), ("", "", 1)])
 

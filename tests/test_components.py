@@ -26,7 +26,10 @@ def brute_force(edges) -> set[frozenset]:
 def test_chains_hubs_loops_and_repeats(spark, edges_per_chunk):
     chance = random.Random(1)
     edges = [(f"chain{i}", f"chain{i + 1}") for i in range(600)] + [("hub", f"spoke{i}") for i in range(500)]
-    edges += [(f"n{chance.randrange(400)}", f"n{chance.randrange(400)}") for _ in range(220)] + [("alone", "alone"), ("", "é")] * 2
+    edges += (
+        [(f"n{chance.randrange(400)}", f"n{chance.randrange(400)}") for _ in range(220)]
+        + [("alone", "alone"), ("", "é")] * 2
+    )
     with settings(spark, {**LARGE_INPUT, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = connected_components(spark.createDataFrame(edges, "src string, dst string"), edges_per_chunk)
         assert partition_of(found) == brute_force(edges)

@@ -19,7 +19,9 @@ from tests.support import assert_rows, dataset, physical_plan, put_files, rows_o
 KEY, OTHER_KEY = PseudonymKey("ab" * 16, "cd" * 8), PseudonymKey("ab" * 16, "ce" * 8)
 
 
-@pytest.mark.parametrize(("secret", "tweak"), [("ab" * 15, "cd" * 8), ("ab" * 20, "cd" * 8), ("zz" * 16, "cd" * 8), ("ab" * 32, "cd" * 7)])
+@pytest.mark.parametrize(
+    ("secret", "tweak"), [("ab" * 15, "cd" * 8), ("ab" * 20, "cd" * 8), ("zz" * 16, "cd" * 8), ("ab" * 32, "cd" * 7)]
+)
 def test_malformed_keys_are_refused(secret, tweak):
     with pytest.raises(ValueError):
         PseudonymKey(secret, tweak)
@@ -46,20 +48,28 @@ def test_neighbouring_values_get_unrelated_distinct_pseudonyms():
     assert all(1700 < sum(h[place] == "0" for h in hidden) < 2300 for place in range(6))
 
 
-@pytest.mark.parametrize(("value", "is_uid"), [("12345", False), ("AB 123456", False), ("Joãozinho", False), ("1.x.1234567", True)])
+@pytest.mark.parametrize(
+    ("value", "is_uid"), [("12345", False), ("AB 123456", False), ("Joãozinho", False), ("1.x.1234567", True)]
+)
 def test_what_cannot_be_hidden_is_blanked(value, is_uid):
     assert substitute(KEY, value, is_uid) == ""
 
 
 def catalog_headers(data_dir):
-    return [json.loads(row["meta"]) for row in dataset(data_dir, "catalog_entries") if (row["meta"] or "").startswith('{"')]
+    return [
+        json.loads(row["meta"]) for row in dataset(data_dir, "catalog_entries") if (row["meta"] or "").startswith('{"')
+    ]
 
 
 def test_crosswalk(spark, odd_dir):
     crosswalk = deidentify.crosswalk(datasets.load(spark, odd_dir, "catalog_entries"), KEY)
-    values = {(tag, h[tag]["Value"][0]) for h in catalog_headers(odd_dir) for tag in deidentify.PSEUDONYMISED_TAGS if tag in h}
+    values = {
+        (tag, h[tag]["Value"][0]) for h in catalog_headers(odd_dir) for tag in deidentify.PSEUDONYMISED_TAGS if tag in h
+    }
     hidden = {(tag, value): substitute(KEY, value, tag in deidentify.UID_TAGS) for tag, value in values}
-    assert_rows(crosswalk, [(tag, value, new, len(new), value if new else None) for (tag, value), new in hidden.items()])
+    assert_rows(
+        crosswalk, [(tag, value, new, len(new), value if new else None) for (tag, value), new in hidden.items()]
+    )
     assert KEY.secret not in physical_plan(crosswalk) + repr(KEY)
 
 
@@ -86,8 +96,20 @@ def test_copies_keep_the_image_and_lose_the_person(spark, data_dir, tmp_path, na
         uids = [scan.text(tag) for tag in deidentify.UID_TAGS]
         if scan.readable and all(uids):
             chosen.setdefault("/".join(substitute(KEY, uid, True) for uid in uids) + ".dcm", scan)
-            named = ("00100010", "00100020", "00100030", "00080050", "00080080", "00080090", "00104000", "00091001", *deidentify.UID_TAGS)
-            secrets |= {value.rstrip(b"\0 ") for key, value in scan.raw.items() if key[-1] in named} | {row["path"].encode()}
+            named = (
+                "00100010",
+                "00100020",
+                "00100030",
+                "00080050",
+                "00080080",
+                "00080090",
+                "00104000",
+                "00091001",
+                *deidentify.UID_TAGS,
+            )
+            secrets |= (
+                {value.rstrip(b"\0 ") for key, value in scan.raw.items() if key[-1] in named} | {row["path"].encode()}
+            )
     secrets = {secret for secret in secrets if len(secret) > 5}
 
     files = datasets.load(spark, data_dir, "image_files")
@@ -105,7 +127,9 @@ def test_copies_keep_the_image_and_lose_the_person(spark, data_dir, tmp_path, na
     assert not [secret for secret in secrets if secret in everything]
 
     jobs.deidentify_files(files, str(tmp_path), f"{namespace}.shared", KEY)
-    assert written == {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    assert written == {
+        str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()
+    }
 
 
 def test_a_policy_reaches_into_kept_sequences_and_bad_uids_stay_inside(spark, tmp_path, namespace):

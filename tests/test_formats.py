@@ -72,10 +72,15 @@ def test_what_follows_the_pixel_data_is_left_behind():
     fragments = struct.pack("<HH4sI", 0x7FE0, 0x10, b"OB", 0xFFFFFFFF) + struct.pack("<HHI2s", 0xFFFE, 0xE000, 2, b"ab")
     fragments += struct.pack("<HHI", 0xFFFE, 0xE0DD, 0)
     for stored in (fragments, element("7FE00010", "OW", b"abcd")):
-        assert dicom.parse(make_dicom(TAGS, syntax=JPEG) + stored + element("7FE11001", "LO", "note")).pixel_element() == stored
+        assert (
+            dicom.parse(make_dicom(TAGS, syntax=JPEG) + stored + element("7FE11001", "LO", "note")).pixel_element()
+            == stored
+        )
 
 
-@given(st.lists(st.tuples(st.integers(132, 480), st.integers(0, 255)), max_size=4), st.sampled_from([EXPLICIT, IMPLICIT]))
+@given(
+    st.lists(st.tuples(st.integers(132, 480), st.integers(0, 255)), max_size=4), st.sampled_from([EXPLICIT, IMPLICIT])
+)
 def test_damage_gives_bad_file_and_no_other_error(edits, syntax):
     data = bytearray(make_dicom(TAGS, PIXELS, syntax, undefined=True))
     for at, value in edits:
@@ -98,7 +103,9 @@ def test_png_colour_types_and_filters(colour, shape):
 
 
 def test_png_transparency_and_sixteen_bits():
-    assert png.decode(make_png([b"\0\1"], 3, PLTE=b"abcdef", tRNS=b"\7")).tolist() == [[[97, 98, 99, 7], [100, 101, 102, 255]]]
+    assert png.decode(make_png([b"\0\1"], 3, PLTE=b"abcdef", tRNS=b"\7")).tolist() == [
+        [[97, 98, 99, 7], [100, 101, 102, 255]]
+    ]
     assert png.decode(make_png([b"\5\6"], 0, tRNS=b"\0\6"))[0, :, 3].tolist() == [255, 0]
     assert png.decode(make_png([b"\5\6"] * 5, 0, bits=16)).tolist() == [[[5, 5, 5, 255]]] * 5
 

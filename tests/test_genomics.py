@@ -29,8 +29,12 @@ def test_words_are_not_coordinates(spark):
 
 
 def test_model_and_atom_name_can_be_chosen(spark, tmp_path, namespace):
-    text = "\n".join(["MODEL        1", atom(1), "ENDMDL", "MODEL        2", atom(1, "CB"), atom(2, "CB"), atom(2), "ENDMDL"])
-    responses = spark.createDataFrame([("_a/b", 1, [text]), ("one", 1, [atom(1)]), ("none", 1, [])], datasets.SCHEMAS["fold_responses"])
+    text = "\n".join(
+        ["MODEL        1", atom(1), "ENDMDL", "MODEL        2", atom(1, "CB"), atom(2, "CB"), atom(2), "ENDMDL"]
+    )
+    responses = spark.createDataFrame(
+        [("_a/b", 1, [text]), ("one", 1, [atom(1)]), ("none", 1, [])], datasets.SCHEMAS["fold_responses"]
+    )
     assert_rows(
         jobs.build_graphs(responses, str(tmp_path), namespace, model=2, atom_name="CB"),
         [("_a/b", "ok", 3, 2, 2, 1, 1), ("one", "no_model", 0, 0, 0, 0, 0), ("none", "no_text", 0, 0, 0, 0, 0)],
@@ -42,17 +46,27 @@ def test_model_and_atom_name_can_be_chosen(spark, tmp_path, namespace):
 def load_generator():
     def model(request):
         assert (request["num_tokens"], request["top_k"], request["temperature"]) == (2, 4, 0.7)
-        return "not JSON" if request["sequence"] == "?" else json.dumps({"sequence": request["sequence"][0] * 2, "sampled_probs": [0.4, 0.1]})
+        return (
+            "not JSON"
+            if request["sequence"] == "?"
+            else json.dumps({"sequence": request["sequence"][0] * 2, "sampled_probs": [0.4, 0.1]})
+        )
 
     return model
 
 
 def test_replies_are_saved_read_back_and_aligned(spark, tmp_path):
-    prompts, model = spark.createDataFrame([(1, "ac"), (-2, None), (3, "?")], "sequence_id bigint, prompt string"), load_generator()
+    prompts, model = (
+        spark.createDataFrame([(1, "ac"), (-2, None), (3, "?")], "sequence_id bigint, prompt string"), load_generator()
+    )
     for _ in range(2):
         assert_rows(
             jobs.generate_sequences(prompts, lambda: model, str(tmp_path / "new"), jobs.GenerationParams(num_tokens=2)),
-            [(1, "acaa", [None, None, 0.4, 0.1], None), (-2, None, None, "'NoneType' object is not subscriptable"), (3, None, None, "the reply has no sequence")],
+            [
+                (1, "acaa", [None, None, 0.4, 0.1], None),
+                (-2, None, None, "'NoneType' object is not subscriptable"),
+                (3, None, None, "the reply has no sequence"),
+            ],
         )
     assert sorted(path.name for path in (tmp_path / "new").iterdir()) == ["1.json", "3.json"]
 
@@ -66,8 +80,15 @@ def test_a_failed_stage_skips_the_later_ones(spark, tmp_path, namespace):
         return json.dumps({"pdbs": replies[request["sequence"]]})
 
     assert_rows(
-        jobs.design_structures(prompts, lambda: generator, lambda: folder, str(tmp_path), namespace, jobs.GenerationParams(num_tokens=2)),
-        [(1, "ok", 3, 1, 3, 1), (2, "folding_failed", 3, 1, None, None), (3, "ok", 3, 1, 0, 0), (4, "generation_failed", *[None] * 4)],
+        jobs.design_structures(
+            prompts, lambda: generator, lambda: folder, str(tmp_path), namespace, jobs.GenerationParams(num_tokens=2)
+        ),
+        [
+            (1, "ok", 3, 1, 3, 1),
+            (2, "folding_failed", 3, 1, None, None),
+            (3, "ok", 3, 1, 0, 0),
+            (4, "generation_failed", *[None] * 4),
+        ],
     )
     assert sorted(path.name for path in (tmp_path / "structures").iterdir()) == ["1.pdb", "3.pdb"]
     full = prompts.where("prompt != ''").selectExpr("sequence_id", "repeat(prompt, 3) AS full_sequence")

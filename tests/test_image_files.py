@@ -57,7 +57,17 @@ def test_metadata(spark, large_dir, scans):
 def test_pixel_stats(spark, large_dir, scans, images):
     expected = [(path, False, *[None] * 8) for path, scan in scans.items() if scan.readable and path not in images]
     for path, s in images.items():
-        expected.append((path, True, s.min(), s.max(), float(s.mean()), *(s.shape[:2] if len(s) > 1 else s.shape[1:3]), *s.shape[:3]))
+        expected.append(
+            (
+                path,
+                True,
+                s.min(),
+                s.max(),
+                float(s.mean()),
+                *(s.shape[:2] if len(s) > 1 else s.shape[1:3]),
+                *s.shape[:3],
+            )
+        )
     assert_rows(reports.pixel_stats(spark, large_dir), expected)
 
 
@@ -70,7 +80,11 @@ def test_thumbnails(spark, large_dir, scans, images):
             assert (*shape, row["mode"], row["data"]) == (-1, -1, -1, -1, b"") and row["origin"]
             continue
         frame, picture = images[row["path"]][0].astype(float), np.frombuffer(row["data"], np.uint8).reshape(shape)
-        assert row["mode"] == 24 and (picture[..., 3] == 255).all() and hashlib.md5(row["data"]).hexdigest() in row["origin"]
+        assert (
+            row["mode"] == 24
+            and (picture[..., 3] == 255).all()
+            and hashlib.md5(row["data"]).hexdigest() in row["origin"]
+        )
         assert shape[0] <= 480 and shape[1] <= 640 and abs(shape[1] - shape[0] * frame.shape[1] / frame.shape[0]) <= 1
         if shape[:2] == frame.shape[:2]:
             shown = frame[..., ::-1] if frame.shape[2] == 3 else (frame - frame.min()) * 255 / (np.ptp(frame) or 1)
@@ -79,9 +93,15 @@ def test_thumbnails(spark, large_dir, scans, images):
 
 def test_fixed_size_thumbnails(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    frames = {row["path"]: scan.samples[0] for row in dataset(folder, "image_files") if (scan := Scan(row["content"])).samples is not None}
+    frames = {
+        row["path"]: scan.samples[0]
+        for row in dataset(folder, "image_files")
+        if (scan := Scan(row["content"])).samples is not None
+    }
     found = rows_of(reports.thumbnails_fixed(spark, folder))
-    assert {row["path"]: (row["source_rows"], row["source_columns"]) for row in found} == {p: f.shape[:2] for p, f in frames.items()}
+    assert {row["path"]: (row["source_rows"], row["source_columns"]) for row in found} == {
+        p: f.shape[:2] for p, f in frames.items()
+    }
     assert all(np.shape(read_png(row["png"])) == (row["height"], row["width"], 4) == (256, 256, 4) for row in found)
 
 
@@ -105,8 +125,12 @@ def test_patches(spark, large_dir, images):
 def test_patches_with_separate_axes_and_an_own_cutter(spark):
     files = file_rows(spark, {"a": make_dicom({}, np.arange(6, dtype=np.uint8).reshape(2, 3))})
     tilings = [patches.Tiling(size_x=2, size_y=1, stride_x=2, stride_y=1)]
-    assert_rows(patches.image_patches(files, tilings).select("i", "patch"), [(0, b"\0\1"), (1, b"\3\4"), (2, b"\2"), (3, b"\5")])
-    totals = patches.image_patches(files, tilings, lambda samples, tiling: [(int(samples.sum()) * tiling.size_x,)], "total int")
+    assert_rows(
+        patches.image_patches(files, tilings).select("i", "patch"), [(0, b"\0\1"), (1, b"\3\4"), (2, b"\2"), (3, b"\5")]
+    )
+    totals = patches.image_patches(
+        files, tilings, lambda samples, tiling: [(int(samples.sum()) * tiling.size_x,)], "total int"
+    )
     assert_rows(totals, [("a", 30)])
     with pytest.raises(ValueError):
         patches.Tiling(stride_x=0)
@@ -114,12 +138,17 @@ def test_patches_with_separate_axes_and_an_own_cutter(spark):
 
 def test_a_callers_decoder_gets_only_what_the_library_cannot_read(spark):
     plain = np.ones((2, 2), np.uint8)
-    files = file_rows(spark, {"plain": make_dicom({}, plain), "packed": make_dicom({}, plain, JPEG), "hopeless": make_dicom()})
+    files = file_rows(
+        spark, {"plain": make_dicom({}, plain), "packed": make_dicom({}, plain, JPEG), "hopeless": make_dicom()}
+    )
 
     def decoder(data):
         return np.frombuffer(data[data.index(b"\1\1\1\1") :], np.uint8).reshape(1, 2, 2, 1) * 9
 
-    assert_rows(describe.pixel_statistics(files, decoder).select("path", "img_max"), [("plain", 1), ("packed", 9), ("hopeless", None)])
+    assert_rows(
+        describe.pixel_statistics(files, decoder).select("path", "img_max"),
+        [("plain", 1), ("packed", 9), ("hopeless", None)],
+    )
     assert_rows(render.with_thumbnails(files, decoder=decoder).select("thumbnail.width"), [(2,), (2,), (-1,)])
 
 
@@ -128,25 +157,37 @@ def test_png_images(spark, large_dir):
     for identity, data in {row["image_id"]: row["image"] for row in dataset(large_dir, "report_requests")}.items():
         if picture := read_png(data):
             bgra = bytes(value for row in picture for r, g, b, a in row for value in (b, g, r, a))
-            expected.append((identity, f"file-{hashlib.md5(data).hexdigest()}.png", len(picture), len(picture[0]), 4, 24, bgra))
+            expected.append(
+                (identity, f"file-{hashlib.md5(data).hexdigest()}.png", len(picture), len(picture[0]), 4, 24, bgra)
+            )
     assert_rows(reports.image_struct(spark, large_dir), expected)
 
 
 def test_gallery_listing(spark, large_dir, images):
-    dim = {p: hashlib.sha1(s.tobytes()).hexdigest() for p, s in images.items() if p.lower().endswith(".dcm") and s.max() < 1000}
+    dim = {
+        p: hashlib.sha1(s.tobytes()).hexdigest()
+        for p, s in images.items()
+        if p.lower().endswith(".dcm") and s.max() < 1000
+    }
     assert_rows(reports.image_gallery(spark, large_dir).drop("path_tags"), [(p, h, f"{h}.png") for p, h in dim.items()])
 
 
 def test_gallery_renders_each_picture_once(spark, tmp_path):
     dim, bright = np.arange(4, dtype="<u2").reshape(2, 2), np.full((2, 2), 1000, "<u2")
-    sources = {"a_b.dcm": make_dicom({}, dim), "c.DCM": make_dicom({"00080060": ("CS", "CT")}, dim), "d.dcm": make_dicom({}, bright)}
+    sources = {
+        "a_b.dcm": make_dicom({}, dim),
+        "c.DCM": make_dicom({"00080060": ("CS", "CT")}, dim),
+        "d.dcm": make_dicom({}, bright),
+    }
     files = files_by_path(spark, put_files(tmp_path / "in", sources))
     listing = jobs.build_gallery(files, str(tmp_path / "gallery"))
     assert_rows(listing.select("path", "path_tags"), [("a_b.dcm", ["a", "b", "dcm"]), ("c.DCM", ["c", "DCM"])])
     (picture,) = (tmp_path / "gallery").iterdir()
     drawn = picture.stat().st_mtime_ns
     jobs.build_gallery(files, str(tmp_path / "gallery"))
-    assert picture.name == listing.first().plot and picture.stat().st_mtime_ns == drawn and read_png(picture.read_bytes())
+    assert (
+        picture.name == listing.first().plot and picture.stat().st_mtime_ns == drawn and read_png(picture.read_bytes())
+    )
 
 
 def test_segment_volumes(spark, large_dir, scans, images):
@@ -168,7 +209,9 @@ def test_segmentation_backlog(spark, large_dir):
         logs[row["series_uid"]].append(row)
     expected = []
     for series in {Scan(data).axial_series for file in files.items() for _, data in objects_of(*file)} - {None}:
-        results, failures = [row["result"] for row in logs[series] if row["result"]], sum(bool(row["error"]) for row in logs[series])
+        results, failures = (
+            [row["result"] for row in logs[series] if row["result"]], sum(bool(row["error"]) for row in logs[series])
+        )
         mask = min(set(results) & set(files), default=None)
         state = "done" if mask else "mask_lost" if results else "failed" if failures else "pending"
         expected.append((series, len(logs[series]), failures, mask, state))

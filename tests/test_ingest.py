@@ -23,7 +23,9 @@ SLICE = make_slice("1.2.3")
 
 
 def test_listing_reads_no_content(spark, tmp_path):
-    folder = put_files(tmp_path, {"top.dcm": SLICE, "a b/c%20@d,e.DCM": SLICE, "a b/x:1_é.txt": b"%PDF-"}, seconds=1_700_000_000)
+    folder = put_files(
+        tmp_path, {"top.dcm": SLICE, "a b/c%20@d,e.DCM": SLICE, "a b/x:1_é.txt": b"%PDF-"}, seconds=1_700_000_000
+    )
     listed = list_files(spark, folder)
     assert "ReadSchema: struct<path:string,modificationTime:timestamp,length:bigint>" in physical_plan(listed)
     assert_rows(
@@ -34,14 +36,19 @@ def test_listing_reads_no_content(spark, tmp_path):
             ("a b/x:1_é.txt", "txt", ["a b", "x", "1", "é.txt"], 1_700_000_000),
         ],
     )
-    assert_rows(list_files(spark, folder, recurse=False).select("path", "original_path", "local_path"), [(*[f"file:{folder}/top.dcm"] * 2, f"{folder}/top.dcm")])
+    assert_rows(
+        list_files(spark, folder, recurse=False).select("path", "original_path", "local_path"),
+        [(*[f"file:{folder}/top.dcm"] * 2, f"{folder}/top.dcm")],
+    )
     assert_rows(list_files(spark, folder, "*.txt", detect_type=True).select("file_type"), [("PDF document",)])
 
 
 def test_fingerprints_of_present_and_missing_files(spark, tmp_path):
     large = b"\x1f\x8b" + bytes(3 << 20)
     put_files(tmp_path, {"large": large})
-    named = spark.createDataFrame([(f"{tmp_path}/{n}",) for n in ("large", "lost", "", "large/x", "x" * 300)] + [(None,)], "local_path string")
+    named = spark.createDataFrame(
+        [(f"{tmp_path}/{n}",) for n in ("large", "lost", "", "large/x", "x" * 300)] + [(None,)], "local_path string"
+    )
     known = ("gzip compressed data", len(large), hashlib.sha1(large).hexdigest(), hashlib.md5(large).hexdigest())
     assert_rows(files.with_fingerprints(named).drop("local_path"), [known, *[(None,) * 4] * 5])
 
@@ -55,8 +62,22 @@ def test_tags_take_their_columns_and_base_as_parameters(spark):
 
 def test_awkward_archives(spark, tmp_path, namespace):
     inner = make_zip([("deep", b"x")])
-    kept = [("a", b"file"), ("a/b", b"under a file"), (".cache/seen", b""), ("inner.zip", inner), ("x" * 300, b"long"), ("twice", b"2")]
-    skipped = [("twice", b"1"), ("folder/", b""), ("a/.hidden", b"x"), ("../up", b"x"), ("a/../../up", b"x"), (f"{tmp_path}/absolute", b"x")]
+    kept = [
+        ("a", b"file"),
+        ("a/b", b"under a file"),
+        (".cache/seen", b""),
+        ("inner.zip", inner),
+        ("x" * 300, b"long"),
+        ("twice", b"2"),
+    ]
+    skipped = [
+        ("twice", b"1"),
+        ("folder/", b""),
+        ("a/.hidden", b"x"),
+        ("../up", b"x"),
+        ("a/../../up", b"x"),
+        (f"{tmp_path}/absolute", b"x"),
+    ]
     sources = {
         "one/disc.bin": make_zip(skipped + kept),
         "two/disc.bin": make_zip([("a", b"other")]),
@@ -65,11 +86,22 @@ def test_awkward_archives(spark, tmp_path, namespace):
         "fake.zip": SLICE,
     }
     folder = put_files(tmp_path / "in", sources)
-    expected = {f"one/disc.bin/{name}": data for name, data in kept} | {"two/disc.bin/a": b"other", "cut.zip": inner[:-9], "fake.zip": SLICE}
+    expected = {f"one/disc.bin/{name}": data for name, data in kept} | {
+        "two/disc.bin/a": b"other",
+        "cut.zip": inner[:-9],
+        "fake.zip": SLICE,
+    }
     for _ in range(2):
-        rows = rows_of(jobs.expand_archives(files.scan_folder(spark, folder), f"{namespace}.lineage", str(tmp_path / "out")))
-        assert {row["path"].removeprefix(f"file:{folder}/"): Path(row["local_path"]).read_bytes() for row in rows} == expected
-        assert sorted((row["length"], row["hash"]) for row in rows) == sorted((len(d), hashlib.sha1(d).hexdigest()) for d in expected.values())
+        rows = rows_of(
+            jobs.expand_archives(files.scan_folder(spark, folder), f"{namespace}.lineage", str(tmp_path / "out"))
+        )
+        assert (
+            {row["path"].removeprefix(f"file:{folder}/"): Path(row["local_path"]).read_bytes() for row in rows}
+            == expected
+        )
+        assert sorted((row["length"], row["hash"]) for row in rows) == sorted(
+            (len(d), hashlib.sha1(d).hexdigest()) for d in expected.values()
+        )
         assert tables.load_table(spark, f"{namespace}.lineage").count() == len(expected)
     assert {path.name for path in tmp_path.iterdir()} == {"in", "out"}
 
@@ -77,7 +109,9 @@ def test_awkward_archives(spark, tmp_path, namespace):
 def test_a_large_archive_is_shared_out_and_bad_members_keep_their_row(spark, tmp_path):
     members = [(f"m{i}", b"%03d" % i) for i in range(200)] + [("broken", b"MARK"), ("huge", bytes(99))]
     folder = put_files(tmp_path / "in", {"a.zip": make_zip(members, zipfile.ZIP_STORED).replace(b"MARK", b"MURK")})
-    extracted = extract_archives(files.scan_folder(spark, folder), str(tmp_path / "out"), members_per_task=7, largest_member=50)
+    extracted = extract_archives(
+        files.scan_folder(spark, folder), str(tmp_path / "out"), members_per_task=7, largest_member=50
+    )
     rows = rows_of(extracted.withColumn("task", F.spark_partition_id()))
     assert sorted(row["member"] for row in rows) == sorted(name for name, _ in members)
     assert {row["member"] for row in rows if row["error"]} == {"broken", "huge"}
@@ -86,12 +120,16 @@ def test_a_large_archive_is_shared_out_and_bad_members_keep_their_row(spark, tmp
 
 
 def test_ingest_appends_or_overwrites(spark, tmp_path, namespace):
-    folder = put_files(tmp_path / "in", {"p1/a.zip": make_zip([("s/1.dcm", SLICE)]), "p1/2.dcm": SLICE[:-2], "notes": b"text"})
+    folder = put_files(
+        tmp_path / "in", {"p1/a.zip": make_zip([("s/1.dcm", SLICE)]), "p1/2.dcm": SLICE[:-2], "notes": b"text"}
+    )
     table = f"{namespace}.catalog"
     assert [jobs.ingest_folder(spark, folder, table, str(tmp_path / "store")).count() for _ in range(2)] == [3, 6]
     catalog = jobs.ingest_folder(spark, folder, table, str(tmp_path / "store"), "overwrite", detect_type=True)
     assert_rows(
-        catalog.selectExpr("relative_path", "path_tags", "length", "left(file_type, 5)", "thumbnail.width", "error IS NULL"),
+        catalog.selectExpr(
+            "relative_path", "path_tags", "length", "left(file_type, 5)", "thumbnail.width", "error IS NULL"
+        ),
         [
             ("p1/a.zip/s/1.dcm", ["a", "zip", "s", "1", "dcm"], len(SLICE), "DICOM", 4, True),
             ("p1/2.dcm", ["p1", "2", "dcm"], len(SLICE) - 2, "DICOM", -1, True),
@@ -99,8 +137,14 @@ def test_ingest_appends_or_overwrites(spark, tmp_path, namespace):
         ],
     )
     header = json.loads(catalog.where("thumbnail.width > 0").first().meta)
-    assert (header["has_pixel"], header["img_max"], header["img_avg"], header["file_size"]) == (True, 11, 5.5, len(SLICE))
-    assert {t.name for t in spark.catalog.listTables(namespace)} >= {"catalog", "catalog_unzip", "catalog_autoseg_result"}
+    assert (
+        (header["has_pixel"], header["img_max"], header["img_avg"], header["file_size"]) == (True, 11, 5.5, len(SLICE))
+    )
+    assert {t.name for t in spark.catalog.listTables(namespace)} >= {
+        "catalog",
+        "catalog_unzip",
+        "catalog_autoseg_result",
+    }
     closed = jobs.ingest_folder(spark, folder, table, str(tmp_path / "store"), "overwrite", "*.zip", extract_zips=False)
     assert_rows(closed.select("relative_path"), [("p1/a.zip",)])
 
@@ -115,8 +159,12 @@ def test_the_catalog_refuses_rows_without_a_length(spark, tmp_path, namespace):
 def test_any_key_makes_a_safe_file_name_and_comes_back(spark, tmp_path):
     keys = ["plain-1.5", "../up", "a/b c+d%", ".dot", "_low", "", "~", "*", "é:"]
     rows = spark.createDataFrame([(key,) for key in keys], "key string")
-    files.export_files(rows, str(tmp_path / "out"), F.concat(paths.file_stem("key"), F.lit(".txt")), F.lit("x"), []).collect()
-    assert_rows(files.read_text_files(spark, str(tmp_path / "out")).select(paths.key_of_file("path")), [(key,) for key in keys])
+    files.export_files(
+        rows, str(tmp_path / "out"), F.concat(paths.file_stem("key"), F.lit(".txt")), F.lit("x"), []
+    ).collect()
+    assert_rows(
+        files.read_text_files(spark, str(tmp_path / "out")).select(paths.key_of_file("path")), [(key,) for key in keys]
+    )
 
 
 def test_operators_chain_in_a_spark_ml_pipeline(spark, tmp_path):

@@ -13,7 +13,9 @@ UNMERGED = {**LARGE_INPUT, "spark.sql.adaptive.coalescePartitions.enabled": "fal
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(6000, numPartitions=6).selectExpr("CASE WHEN id < 4000 THEN 0 WHEN id < 5000 THEN id % 50 END AS k", "id")
+    return spark.range(6000, numPartitions=6).selectExpr(
+        "CASE WHEN id < 4000 THEN 0 WHEN id < 5000 THEN id % 50 END AS k", "id"
+    )
 
 
 def largest_share(df) -> float:
@@ -25,14 +27,16 @@ def largest_share(df) -> float:
 def test_lookup_join_equals_plain_join(spark, skewed, how):
     lookup = spark.range(60).selectExpr("nullif(id div 2, 29) AS k", "id AS v")
     with settings(spark, LARGE_INPUT):
-        assert_rows(lookup_join(skewed, lookup, ["k"], how, rows_per_task=100), rows_of(skewed.join(lookup, "k", how)))
+        assert_rows(lookup_join(skewed, lookup, ["k"], how, rows_per_piece=100), rows_of(skewed.join(lookup, "k", how)))
 
 
 def test_lookup_join_spreads_a_hot_key(spark, skewed):
     lookup = spark.range(50).selectExpr("id AS k")
     with settings(spark, UNMERGED):
         assert largest_share(skewed.join(lookup, "k")) > 0.75
-        assert largest_share(lookup_join(skewed.withColumn("m", F.expr("map(1, 2)")), lookup, ["k"], rows_per_task=100)) < 0.3
+        assert largest_share(
+            lookup_join(skewed.withColumn("m", F.expr("map(1, 2)")), lookup, ["k"], rows_per_piece=100)
+        ) < 0.3
 
 
 def test_small_lookup_is_broadcast_without_salt(spark, skewed):
@@ -46,7 +50,7 @@ def test_pair_join_is_exact_and_balanced_whichever_side_is_hot(spark, skewed, ho
     other = spark.range(hot_rows + 30).selectExpr(f"nullif(greatest(id - {hot_rows} + 1, 0), 7) AS k", "id AS v")
     left, right = (other, skewed) if swapped else (skewed, other)
     with settings(spark, UNMERGED):
-        joined, plain = pair_join(left, right, ["k"], rows_per_task=100), left.join(right, "k")
+        joined, plain = pair_join(left, right, ["k"], rows_per_tile=100), left.join(right, "k")
         assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
         assert largest_share(joined) < 0.35
 
@@ -58,7 +62,10 @@ def test_numbering_equals_a_window_over_many_ranges(spark, skewed):
         assert_rows(number_rows(rows, [F.desc("v"), "k"]), rows_of(rows.withColumn("position", everywhere)))
         per_key = F.row_number().over(Window.partitionBy("k").orderBy("v"))
         assert_rows(number_within(rows, ["k"], ["v"]), rows_of(rows.withColumn("position", per_key)))
-        assert_rows(rank_descending(rows, "v", "rank"), rows_of(rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("v"))))))
+        assert_rows(
+            rank_descending(rows, "v", "rank"),
+            rows_of(rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("v"))))),
+        )
 
 
 def test_numbering_nothing(spark):
@@ -70,5 +77,7 @@ def test_first_rows(spark):
 
 
 def test_latest_row_is_taken_whole(spark):
-    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, 1, "x")], "k string, t int, v string")
+    rows = spark.createDataFrame(
+        [("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, 1, "x")], "k string, t int, v string"
+    )
     assert_rows(latest_per_key(rows, ["k"], ["t"], F.count("*").alias("n")), [("a", 2, None, 3), (None, 1, "x", 1)])

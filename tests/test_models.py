@@ -35,7 +35,9 @@ def test_retries_stop_at_success_at_the_limit_or_at_a_fatal_error(spark):
         return client
 
     params = segmentation.SegmentationParams(dest_dir="m/")
-    found = segmentation.segment_with_service(series(spark, "0", "3", "4", "memory", "blank"), load, params, "file_path")
+    found = segmentation.segment_with_service(
+        series(spark, "0", "3", "4", "memory", "blank"), load, params, "file_path"
+    )
     assert_rows(
         found,
         [
@@ -64,7 +66,10 @@ def test_a_model_is_loaded_once_per_task_and_tasks_follow_the_settings(spark):
 
 def test_the_header_column_can_have_any_name(spark):
     header = json.dumps({"0020000E": {"Value": ["1.2"]}, "00080008": {"Value": [None, "TRANSAXIAL"]}})
-    assert_rows(segmentation.axial_series(spark.createDataFrame([(header,), (None,)], "`my header` string"), "my header"), [("1.2",)])
+    assert_rows(
+        segmentation.axial_series(spark.createDataFrame([(header,), (None,)], "`my header` string"), "my header"),
+        [("1.2",)],
+    )
 
 
 def test_reports_isolate_bad_images_and_fill_in_texts(spark):
@@ -73,11 +78,22 @@ def test_reports_isolate_bad_images_and_fill_in_texts(spark):
         return [*messages, {"content": f"{said} {max_new_tokens}"}]
 
     image = make_png([b"abc"])
-    requests = [(1, image, None, None), (1, image, None, None), (2, image, "", " hi\n"), (3, image[:-1], "s", "p"), (4, None, "s", "p")]
+    requests = [
+        (1, image, None, None),
+        (1, image, None, None),
+        (2, image, "", " hi\n"),
+        (3, image[:-1], "s", "p"),
+        (4, None, "s", "p"),
+    ]
     assert_rows(
         write_reports(spark.createDataFrame(requests, datasets.SCHEMAS["report_requests"]), lambda: model),
         [
-            (1, True, "[('system', ['You are an expert radiologist.']), ('user', ['Describe this X-ray', 'image'])] 450", None),
+            (
+                1,
+                True,
+                "[('system', ['You are an expert radiologist.']), ('user', ['Describe this X-ray', 'image'])] 450",
+                None,
+            ),
             (2, True, "[('system', ['']), ('user', [' hi\\n', 'image'])] 450", None),
             (3, False, None, "PNG image is cut short"),
             (4, False, None, "not a PNG image"),
@@ -91,7 +107,9 @@ def test_the_voxel_model_learns_a_bright_organ_and_can_be_refined(spark, namespa
     for uid in (f"1.2.{n}" for n in range(24)):
         organ = np.hypot(y - chance.uniform(9, 15), x - chance.uniform(9, 15)) < 6
         for number in (1, 2):
-            files[f"{uid}/{number}"] = make_slice(uid, number, pixels=(organ * 900 + chance.integers(0, 90, organ.shape)).astype("<u2"))
+            files[f"{uid}/{number}"] = make_slice(
+                uid, number, pixels=(organ * 900 + chance.integers(0, 90, organ.shape)).astype("<u2")
+            )
         files[f"masks/{uid}"] = make_dicom({"00080060": ("CS", "SEG")}, np.stack([organ[..., None] * np.uint8(7)] * 2))
         log += [(uid, f"masks/{uid}", ""), (uid, "masks/lost", ""), (uid, None, "failed")]
     files, log = file_rows(spark, files), spark.createDataFrame(log, datasets.SCHEMAS["segmentation_log"])
@@ -108,14 +126,20 @@ def test_the_voxel_model_learns_a_bright_organ_and_can_be_refined(spark, namespa
 def test_the_voxel_model_beats_guessing_on_held_out_series(spark, data_root):
     scores = reports.segmentation_model_training(spark, f"{data_root}/sf0.1").where("held_out")
     dice, guessing = scores.selectExpr(
-        "2 * sum(overlap) / sum(true_foreground + predicted_foreground)", "2 * sum(true_foreground) / sum(true_foreground + voxels)"
+        "2 * sum(overlap) / sum(true_foreground + predicted_foreground)",
+        "2 * sum(true_foreground) / sum(true_foreground + voxels)",
     ).first()
     assert dice > 2 * guessing
 
 
 def test_the_unfamiliar_series_is_annotated_first(spark):
     counts = spark.createDataFrame(
-        [("known", "CT", 0, 1, 0, 500), ("known", "CT", 0, 1, 3, 500), ("same", "CT", 0, 1, None, 100), ("new", "MR", 0, 1, None, 100)],
+        [
+            ("known", "CT", 0, 1, 0, 500),
+            ("known", "CT", 0, 1, 3, 500),
+            ("same", "CT", 0, 1, None, 100),
+            ("new", "MR", 0, 1, None, 100),
+        ],
         "series_uid string, modality string, depth int, cell int, label int, voxels bigint",
     )
     ranked = voxel_model.rank_for_annotation(voxel_model.train(counts), counts)
@@ -124,6 +148,8 @@ def test_the_unfamiliar_series_is_annotated_first(spark):
 
 def test_only_series_without_a_mask_are_ranked(spark, data_dir):
     ranked = rows_of(reports.segmentation_next_sample(spark, data_dir).orderBy("position"))
-    waiting = {row.series_uid for row in reports.segmentation_backlog(spark, data_dir).where("state != 'done'").collect()}
+    waiting = {
+        row.series_uid for row in reports.segmentation_backlog(spark, data_dir).where("state != 'done'").collect()
+    }
     assert ranked and {row["series_uid"] for row in ranked} <= waiting
     assert [row["expected_gain"] for row in ranked] == sorted((row["expected_gain"] for row in ranked), reverse=True)

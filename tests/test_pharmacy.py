@@ -12,7 +12,9 @@ from carespark.operators.pharmacy.stock import stock_grid
 from carespark.operators.similarity import closest_texts
 from carespark.plans.pharmacy import jobs, reports
 from carespark.sources import datasets, pharmacy_csv
-from tests.support import LARGE_INPUT, assert_rows, cleaned, dataset, geodesic_km, is_valid, put_files, rows_of, settings
+from tests.support import (
+    LARGE_INPUT, assert_rows, cleaned, dataset, geodesic_km, is_valid, put_files, rows_of, settings
+)
 
 
 def test_cleaning_follows_unicode_for_every_character(spark):
@@ -20,33 +22,57 @@ def test_cleaning_follows_unicode_for_every_character(spark):
     letters = [chr(code) for code in range(1, 0x3100) if settled.category(chr(code)) != "Cn"]
     texts = [f"a{letter}b" for letter in letters] + [None, "", "  São\tPaulo  ", "São", "d'Água (50%)"]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
-    assert_rows(rows.select("text", clean_text("text"), clean_text(clean_text("text"))), [(t, cleaned(t), cleaned(t)) for t in texts])
+    assert_rows(
+        rows.select("text", clean_text("text"), clean_text(clean_text("text"))),
+        [(t, cleaned(t), cleaned(t)) for t in texts],
+    )
 
 
 def distances(spark, pairs) -> list:
-    rows = spark.createDataFrame([(i, *a, *b) for i, (a, b) in enumerate(pairs)], "i int, a double, b double, c double, d double")
+    rows = spark.createDataFrame(
+        [(i, *a, *b) for i, (a, b) in enumerate(pairs)], "i int, a double, b double, c double, d double"
+    )
     return [row.distance_km for row in geo.with_distance_km(rows, ("a", "b"), ("c", "d")).orderBy("i").collect()]
 
 
 def test_known_distances(spark):
     quarter_meridian, quarter_equator = 10001.965729, 10018.754171
-    pairs = [((0.0, 0.0), (90.0, 0.0)), ((0.0, 135.0), (0.0, -135.0)), ((1.5, 2.5), (1.5, 2.5)), ((91.0, 0.0), (0.0, 0.0))]
+    pairs = [
+        ((0.0, 0.0), (90.0, 0.0)),
+        ((0.0, 135.0), (0.0, -135.0)),
+        ((1.5, 2.5), (1.5, 2.5)),
+        ((91.0, 0.0), (0.0, 0.0)),
+    ]
     pairs += [((None, 0.0), (0.0, 0.0)), ((0.0, 0.0), (float("nan"), 0.0))]
-    assert distances(spark, pairs) == [pytest.approx(quarter_meridian, abs=1e-5), pytest.approx(quarter_equator, abs=1e-5), 0.0, None, None, None]
+    assert distances(spark, pairs) == [
+        pytest.approx(quarter_meridian, abs=1e-5),
+        pytest.approx(quarter_equator, abs=1e-5),
+        0.0,
+        None,
+        None,
+        None,
+    ]
 
 
 def test_distances_near_and_far(spark):
     chance = random.Random(2)
     starts = [(chance.uniform(-40, 40), chance.uniform(-80, 80)) for _ in range(300)]
-    pairs = [(s, (s[0] + chance.uniform(-r, r) / 2, s[1] + chance.uniform(-r, r))) for s, r in zip(starts, [0.01, 1, 100] * 100)]
+    pairs = [
+        (s, (s[0] + chance.uniform(-r, r) / 2, s[1] + chance.uniform(-r, r)))
+        for s, r in zip(starts, [0.01, 1, 100] * 100)
+    ]
     assert distances(spark, pairs) == pytest.approx([geodesic_km(*pair) for pair in pairs], rel=1e-8)
 
 
 def test_links_use_the_shortest_plain_decimals(spark):
     chance = random.Random(3)
     usual = [round(chance.uniform(-90, 90), chance.choice([1, 5, 6, 15])) for _ in range(3000)]
-    expected = {value: repr(value) for value in usual} | {-23.0: "-23.0", 0.0: "0.0", 0.00001: "0.00001", 0.002: "0.002"}
-    rows = spark.createDataFrame([(value, 1.5) for value in [*expected, 91.0, None]], "latitude double, longitude double")
+    expected = (
+        {value: repr(value) for value in usual} | {-23.0: "-23.0", 0.0: "0.0", 0.00001: "0.00001", 0.002: "0.002"}
+    )
+    rows = spark.createDataFrame(
+        [(value, 1.5) for value in [*expected, 91.0, None]], "latitude double, longitude double"
+    )
     links = [(f"https://www.google.com/maps?q={text},1.5",) for text in expected.values()]
     assert_rows(rows.select(geo.map_link(geo.GOOGLE_MAPS_LINK)), [*links, (None,), (None,)])
 
@@ -56,10 +82,14 @@ def test_nearest_sites_equal_brute_force(spark, monkeypatch, radius, count, wind
     chance = random.Random(4)
 
     def place():
-        north, east, spread = chance.choice([(-23.5, -46.6, 0.01), (-23.5, -46.6, 0.3), (0, 180, 0.1), (89.9, 0, 0.1), (10, 10, 60)])
+        north, east, spread = chance.choice(
+            [(-23.5, -46.6, 0.01), (-23.5, -46.6, 0.3), (0, 180, 0.1), (89.9, 0, 0.1), (10, 10, 60)]
+        )
         return north + chance.uniform(-spread, spread), (east + chance.uniform(-spread, spread) + 180) % 360 - 180
 
-    sites = [(i, chance.choice("aaab"), *place()) for i in range(260)] + [(i, "a", -23.5, -46.6) for i in range(300, 340)]
+    sites = (
+        [(i, chance.choice("aaab"), *place()) for i in range(260)] + [(i, "a", -23.5, -46.6) for i in range(300, 340)]
+    )
     points = [(i, chance.choice("aabc"), *place()) for i in range(70)] + [(100, "a", -23.5, -46.6)]
     odd = [(900, "a", None, 1.0), (901, "a", 95.0, 1.0), (902, None, -23.5, -46.6)]
     expected = []
@@ -68,10 +98,12 @@ def test_nearest_sites_equal_brute_force(spark, monkeypatch, radius, count, wind
         within = [(km, site) for km, site in ranked if radius is None or km <= radius][:count]
         expected += [(point, rank, site, km) for rank, (km, site) in enumerate(within, 1)]
 
-    monkeypatch.setattr(nearest, "ROWS_PER_TASK", window_rows)
+    monkeypatch.setattr(nearest, "SITES_PER_TASK", window_rows)
     columns = "int, key string, latitude double, longitude double"
     with settings(spark, LARGE_INPUT):
-        index = nearest.SiteIndex(spark.createDataFrame(sites + odd, f"site {columns}"), ["key"], "site", count, fan_out=4)
+        index = nearest.SiteIndex(
+            spark.createDataFrame(sites + odd, f"site {columns}"), ["key"], "site", count, fan_out=4
+        )
         assert_rows(index.nearest(spark.createDataFrame(points + odd, f"point {columns}"), "point", radius), expected)
 
 
@@ -93,9 +125,19 @@ def test_nearby_stock_equals_brute_force(spark, odd_dir, options):
             if cleaned(offer["cidade"]) == cleaned(search["city"]) != "":
                 there = (offer["latidute"], offer["longitude"])
                 km = geodesic_km(here, there) if is_valid(*here) and is_valid(*there) else None
-                links = [f"https://waze.com/ul?ll={there[0]},{there[1]}&navigate=yes", f"https://www.google.com/maps?q={there[0]},{there[1]}"]
+                links = [
+                    f"https://waze.com/ul?ll={there[0]},{there[1]}&navigate=yes",
+                    f"https://www.google.com/maps?q={there[0]},{there[1]}",
+                ]
                 expected.append(
-                    (search["request_id"], offer["id_drogaria"], offer["logradouro"], offer["qde_estoque"], km, km and round(km, 2))
+                    (
+                        search["request_id"],
+                        offer["id_drogaria"],
+                        offer["logradouro"],
+                        offer["qde_estoque"],
+                        km,
+                        km and round(km, 2),
+                    )
                     + tuple(link if is_valid(*there) else None for link in links)
                 )
     with settings(spark, options):
@@ -108,10 +150,16 @@ def test_nearest_stock_in_radius_equals_brute_force(spark, odd_dir, options):
     for search, here, offers in offers_and_searches(odd_dir):
         units = Counter()
         for offer in offers:
-            if is_valid(*here) and is_valid(offer["latidute"], offer["longitude"]) and abs(offer["latidute"] - here[0]) < 1:
-                units[geodesic_km(here, (offer["latidute"], offer["longitude"])), offer["id_drogaria"]] += offer["qde_estoque"]
+            if is_valid(*here) and is_valid(offer["latidute"], offer["longitude"]) and abs(
+                offer["latidute"] - here[0]
+            ) < 1:
+                units[
+                    geodesic_km(here, (offer["latidute"], offer["longitude"])), offer["id_drogaria"]
+                ] += offer["qde_estoque"]
         ranked = enumerate(sorted(units)[:3], 1)
-        expected += [(search["request_id"], rank, store, km, units[km, store]) for rank, (km, store) in ranked if km <= 10]
+        expected += [
+            (search["request_id"], rank, store, km, units[km, store]) for rank, (km, store) in ranked if km <= 10
+        ]
     with settings(spark, options):
         assert_rows(reports.nearest_stock_in_radius(spark, odd_dir), expected)
 
@@ -130,19 +178,38 @@ def test_no_close_text_is_missed(spark, max_edits):
     asked = spark.createDataFrame([(t,) for t in {mistype(text) for text in sorted(known) * 30}], "asked string")
     known = spark.createDataFrame([(text,) for text in known], "known string")
     close = asked.join(known, F.levenshtein("asked", "known") <= max_edits)
-    best = close.groupBy("asked").agg(F.min(F.struct(F.levenshtein("asked", "known").alias("edits"), "known")).alias("b"))
+    best = close.groupBy("asked").agg(
+        F.min(F.struct(F.levenshtein("asked", "known").alias("edits"), "known")).alias("b")
+    )
     assert_rows(closest_texts(asked, known, max_edits), rows_of(best.select("asked", "b.known", "b.edits")))
 
 
 def test_csv_exports_survive_a_round_trip(spark, tmp_path):
-    streets = [" spaced ", 'say "hi", twice', "two\nlines", "two\r\nlines", "back\\slash\\", "", None, "#1 Avenida São João", "null", '"']
-    stores = [(i, "Chain", street, None, "Town", "ZZ", "00123-000", -1e-05, None, "24:00:00", "", None) for i, street in enumerate(streets)]
-    pharmacy_csv.write_export(spark.createDataFrame(stores, datasets.SCHEMAS["drugstores"]).coalesce(1), tmp_path / "stores")
+    streets = [
+        " spaced ",
+        'say "hi", twice',
+        "two\nlines",
+        "two\r\nlines",
+        "back\\slash\\",
+        "",
+        None,
+        "#1 Avenida São João",
+        "null",
+        '"',
+    ]
+    stores = [
+        (i, "Chain", street, None, "Town", "ZZ", "00123-000", -1e-05, None, "24:00:00", "", None)
+        for i, street in enumerate(streets)
+    ]
+    pharmacy_csv.write_export(
+        spark.createDataFrame(stores, datasets.SCHEMAS["drugstores"]).coalesce(1), tmp_path / "stores"
+    )
     assert_rows(pharmacy_csv.read_stores(spark, tmp_path / "stores"), stores)
 
 
 def test_publishing_the_stock_table_twice(spark, tmp_path, namespace):
-    stores = "id_drogaria,drogaria,logradouro,bairro,cidade,uf,cep,latidute,longitude,horario_fechamento,dias_semana,link_waze\r\n"
+    stores = "id_drogaria,drogaria,logradouro,bairro,cidade,uf,cep,latidute,longitude,"
+    stores += "horario_fechamento,dias_semana,link_waze\r\n"
     stores += '001,A,"Rua 1, 2",,Vila,ZZ,001,1.5,2.5,24:00:00,,\r\n002,B,,,,,,,,,,\r\n'
     stock = "id_drogaria,sku,medicamento,tipo,qde_estoque\n1,1,X,,5\n1,1,X,,5\n1,1,X,,-2\n1,2,x,,\n9,3,Y,,4\n1,4,,,7\n"
     put_files(tmp_path, {"stores.csv": stores, "stock.csv": stock})

@@ -26,7 +26,9 @@ def empty_dir(spark, tmp_path_factory):
 
 
 def large_input_plan(spark, name, folder) -> str:
-    with settings(spark, {**LARGE_INPUT, "spark.sql.debug.maxToStringFields": "1000", "spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(
+        spark, {**LARGE_INPUT, "spark.sql.debug.maxToStringFields": "1000", "spark.sql.maxMetadataStringLength": "1000"}
+    ):
         return physical_plan(REPORTS[name](spark, folder))
 
 
@@ -55,7 +57,16 @@ def test_each_text_is_parsed_once(spark, data_dir, name, parser):
 
 
 @pytest.mark.parametrize(
-    "name", ["fhir_conditions", "fhir_claims", "dicom_attributes", "pdb_atoms", "pdb_headers", "sequence_segments", "backbone_fragments"]
+    "name",
+    [
+        "fhir_conditions",
+        "fhir_claims",
+        "dicom_attributes",
+        "pdb_atoms",
+        "pdb_headers",
+        "sequence_segments",
+        "backbone_fragments",
+    ],
 )
 def test_no_step_forces_a_shuffle(spark, data_dir, name):
     assert "ENSURE_REQUIREMENTS" not in large_input_plan(spark, name, data_dir)

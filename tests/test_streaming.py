@@ -71,7 +71,9 @@ def test_the_loop_survives_restarts_and_replays(spark, tmp_path, catalog):
             raise RuntimeError("no mask")
         return json.dumps({"file_path": "../outside" if uid == "1.4" else uid})
 
-    run = partial(imaging.segmentation_loop, spark, str(tmp_path / "in"), catalog.table, catalog.storage, lambda: client, masks)
+    run = partial(
+        imaging.segmentation_loop, spark, str(tmp_path / "in"), catalog.table, catalog.storage, lambda: client, masks
+    )
     archive = make_zip([("1", make_slice("1.1")), ("2", make_slice("1.2")), ("3", make_slice("1.3", 1, "SCOUT"))])
     put_files(tmp_path / "in", {"a.zip": archive, "junk": b"x"}, NOW)
     run()
@@ -80,10 +82,22 @@ def test_the_loop_survives_restarts_and_replays(spark, tmp_path, catalog):
     run()
     run()
 
-    assert {path.name: path.read_text() for path in Path(calls).iterdir()} == {"1.1": "x", "1.2": "xxxx", "1.3": "x", "1.4": "x", "1.5": "x"}
+    assert {path.name: path.read_text() for path in Path(calls).iterdir()} == {
+        "1.1": "x",
+        "1.2": "xxxx",
+        "1.3": "x",
+        "1.4": "x",
+        "1.5": "x",
+    }
     assert_rows(
         series_outcomes(catalog.load(), tables.load_table(spark, catalog.result_table)),
-        [("1.1", 2, "", "9.1.1"), ("1.2", 2, "no mask", None), ("1.3", 2, "", None), ("1.4", 1, "", None), ("1.5", 1, "", "9.5.1")],
+        [
+            ("1.1", 2, "", "9.1.1"),
+            ("1.2", 2, "no mask", None),
+            ("1.3", 2, "", None),
+            ("1.4", 1, "", None),
+            ("1.5", 1, "", "9.5.1"),
+        ],
     )
     assert catalog.load().count() == 11
     assert_rows(
@@ -96,18 +110,31 @@ def test_the_loop_survives_restarts_and_replays(spark, tmp_path, catalog):
 def test_a_series_is_not_sent_again_even_with_a_new_checkpoint(spark, tmp_path, catalog):
     add_entries(catalog, ("a", 0, header(t0020000E="s", t00080008="AXIAL")))
     for storage in ("first", "second"):
-        imaging.segment_new_series(spark, catalog.table, str(tmp_path / storage), lambda: lambda uid, params: '{"file_path": "m"}')
+        imaging.segment_new_series(
+            spark, catalog.table, str(tmp_path / storage), lambda: lambda uid, params: '{"file_path": "m"}'
+        )
     assert_rows(tables.load_table(spark, catalog.result_table).drop(tables.LOAD_ID), [("s", "m", "", 1)])
 
 
 def test_an_older_row_never_replaces_a_newer_one(spark, catalog):
-    run = partial(imaging.keep_current_catalog, spark, catalog.table, f"{catalog.table}_now", catalog.checkpoint_folder, 2, ONE_BY_ONE)
+    run = partial(
+        imaging.keep_current_catalog,
+        spark,
+        catalog.table,
+        f"{catalog.table}_now",
+        catalog.checkpoint_folder,
+        2,
+        ONE_BY_ONE,
+    )
     add_entries(catalog, ("x/a", 5, None), ("y/b", 5, "first"), ("c", 5, "b"))
     run()
     forget_last_commit(catalog.checkpoint_folder)
     add_entries(catalog, ("x/a", 1, "stale"), ("y/b", 6, "second"), ("c", 5, "a"), ("d", 0, "new"), ("d", 0, "new"))
     run()
-    assert_rows(tables.load_table(spark, f"{catalog.table}_now").select("path", "meta"), [("x/a", None), ("y/b", "second"), ("c", "b"), ("d", "new")])
+    assert_rows(
+        tables.load_table(spark, f"{catalog.table}_now").select("path", "meta"),
+        [("x/a", None), ("y/b", "second"), ("c", "b"), ("d", "new")],
+    )
 
 
 def test_a_late_slice_joins_two_bursts(spark, catalog):
@@ -120,7 +147,9 @@ def test_a_late_slice_joins_two_bursts(spark, catalog):
         return tables.load_table(spark, table).select("first_arrival", "last_arrival", "arrivals")
 
     last = (moment(2400.000001), moment(2400.000001), 1)
-    assert_rows(deliver(0, 0, 600, 1800, 2400.000001), [(moment(0), moment(600), 2), (moment(1800), moment(1800), 1), last])
+    assert_rows(
+        deliver(0, 0, 600, 1800, 2400.000001), [(moment(0), moment(600), 2), (moment(1800), moment(1800), 1), last]
+    )
     assert_rows(deliver(600, 1200), [(moment(0), moment(1800), 4), last])
 
 
@@ -128,25 +157,37 @@ def test_claims_count_each_delivery_once(spark, tmp_path, namespace):
     table = f"{namespace}.claims"
     run = partial(clinical.ingest_claims, spark, str(tmp_path / "in"), table, str(tmp_path / "c"), 2, ONE_BY_ONE)
     put_files(tmp_path / "in", {"bad.json": "{"}, NOW - 1)
-    put_files(tmp_path / "in", {"new.json": bundle(resource("Claim", "k", status="draft"), resource("Claim", "k"))}, NOW)
+    put_files(
+        tmp_path / "in", {"new.json": bundle(resource("Claim", "k", status="draft"), resource("Claim", "k"))}, NOW
+    )
     run()
     forget_last_commit(tmp_path / "c")
-    put_files(tmp_path / "in", {"old.json": bundle(resource("Claim", "k", status="stale"), resource("Claim", "j", status="active"))}, LONG_AGO)
+    put_files(
+        tmp_path / "in",
+        {"old.json": bundle(resource("Claim", "k", status="stale"), resource("Claim", "j", status="active"))},
+        LONG_AGO,
+    )
     run()
     assert_rows(
-        tables.load_table(spark, table).select("claim_id", "bundle_path", "status", "deliveries"), [("k", "new.json", None, 2), ("j", "old.json", "active", 1)]
+        tables.load_table(spark, table).select("claim_id", "bundle_path", "status", "deliveries"),
+        [("k", "new.json", None, 2), ("j", "old.json", "active", 1)],
     )
     assert_rows(tables.load_table(spark, f"{table}_quarantine").select("bundle_path", "content"), [("bad.json", "{")])
 
 
 def test_searches_are_answered_and_counted_once(spark, tmp_path, namespace):
     places = [(1, "São X", 1.02), (2, "Sao X", 1.01), (3, "Sao X", 1.01), (4, "Sao X", None), (5, "Other", 1.0)]
-    stores = spark.createDataFrame([(n, "", "", "", city, "", "", north, 1.0, "", "", "") for n, city, north in places], datasets.SCHEMAS["drugstores"])
+    stores = spark.createDataFrame(
+        [(n, "", "", "", city, "", "", north, 1.0, "", "", "") for n, city, north in places],
+        datasets.SCHEMAS["drugstores"],
+    )
     stock = spark.createDataFrame([(n, 1, "Água", "", 1) for n in (1, 1, 2, 3, 4, 5)], datasets.SCHEMAS["drug_stock"])
     folder, checkpoints = str(tmp_path / "in"), str(tmp_path / "c")
     first = [(1, moment(10), "Sao X", "agua", 1.0, 1.0), (2, moment(9_000_000), None, "agua", 1.0, 1.0)]
     for searches in (first * 2, [first[0], (3, moment(3599), "São  X", "AGUA", 99.0, 1.0)]):
-        spark.createDataFrame(searches, datasets.SCHEMAS["medicine_requests"]).coalesce(1).write.mode("append").parquet(folder)
+        spark.createDataFrame(
+            searches, datasets.SCHEMAS["medicine_requests"]
+        ).coalesce(1).write.mode("append").parquet(folder)
         pharmacy.answer_searches(spark, folder, stores, stock, f"{namespace}.answers", checkpoints, ONE_BY_ONE)
         pharmacy.count_searches(spark, folder, f"{namespace}.hours", checkpoints, 2, ONE_BY_ONE)
         forget_last_commit(checkpoints)

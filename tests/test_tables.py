@@ -41,6 +41,13 @@ def test_bad_names_and_modes_are_refused(spark, namespace):
         tables.save_table(spark.range(1), f"{namespace}.t", "ignore")
 
 
+def test_a_folder_of_other_files_is_never_made_a_table(spark, namespace, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="belong"):
+        tables.save_table(spark.range(1), f"{namespace}.t", "overwrite", str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_load_is_appended_once_and_found_again(spark, namespace):
     table = f"{namespace}.t"
     tables.create_load_table(spark, table, "id bigint")
