@@ -25,7 +25,7 @@ def current_versions(entries: DataFrame, **fields_by_type: Mapping[str, Column])
     for kind, fields in fields_by_type.items():
         is_kind = F.col("resource_type") == kind
         for name, value in fields.items():
-            columns[name] = columns.get(name, F).when(is_kind, value)
+            columns[name] = columns[name].when(is_kind, value) if name in columns else F.when(is_kind, value)
     narrow = entries.where(F.col("resource_type").isin(*fields_by_type) & F.col("resource_id").isNotNull()).select(
         *RESOURCE_KEY, *VERSION, *[value.alias(name) for name, value in columns.items()]
     )

@@ -114,13 +114,18 @@ def _beliefs(model: DataFrame) -> DataFrame:
     )
 
 
+def predict(model: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the label that the model gives the voxels of each row, as ``predicted``. An unseen cell is background."""
+    return lookup_join(counts, _beliefs(model), CELL, "left").selectExpr(
+        *counts.columns, f"if(foreground >= {FOREGROUND_FROM} * seen, likeliest, 0) AS predicted"
+    )
+
+
 def evaluate(model: DataFrame, counts: DataFrame) -> DataFrame:
     """Per labelled series: the Dice overlap of predicted and true foreground, and the share of right labels."""
-    predicted = lookup_join(counts.where("label IS NOT NULL"), _beliefs(model), CELL, "left").withColumn(
-        "predicted", F.expr(f"if(foreground >= {FOREGROUND_FROM} * seen, likeliest, 0)")
-    )
     return (
-        predicted.groupBy("series_uid")
+        predict(model, counts.where("label IS NOT NULL"))
+        .groupBy("series_uid")
         .agg(
             F.expr("min(modality) AS modality"),
             F.expr("sum(voxels) AS voxels"),

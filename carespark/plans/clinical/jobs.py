@@ -65,15 +65,19 @@ def store_resources(
     mode: str = "overwrite",
     schemas: Schemas = TABLE_SCHEMAS,
     prefix: str = "",
+    buckets: int | None = None,
 ) -> dict[str, DataFrame]:
     """Store bundles as one table per resource type, and return the tables as read back, by type.
 
     Each table has a row per valid bundle with the typed list of its resources. ``overwrite`` replaces
     the tables. ``append`` adds the bundles that a table doesn't hold yet, so ``bundle_id`` stays a key.
+    With ``buckets``, one shuffle now lays all replaced tables out so that joining them never needs another.
     """
     require_choice("mode", mode, tables.WRITE_MODES)
     spark = files.sparkSession
     bundles = typed_bundles(files, types, schemas).where("valid")
+    if buckets:
+        bundles = bundles.repartition(buckets, "bundle_id")
     if len(types) > 1:
         bundles = cut_lineage(bundles)
 
@@ -81,7 +85,7 @@ def store_resources(
         table = f"{namespace}.{prefix}{kind}"
         rows = bundles.select("bundle_id", "bundle_path", "modification_time", kind)
         if mode == "overwrite":
-            return tables.publish_table(rows, table)
+            return tables.publish_table(rows, table, (buckets, "bundle_id") if buckets else None)
         tables.create_table(spark, table, rows.schema.toNullable().toDDL())
         stored = tables.load_table(spark, table).select("bundle_id")
         tables.save_table(rows.join(stored, "bundle_id", "left_anti"), table)
@@ -92,13 +96,18 @@ def store_resources(
 
 
 def publish_resource_tables(
-    spark: SparkSession, files: str, namespace: str, types: Collection[str] = RESOURCE_TYPES, mode: str = "overwrite"
+    spark: SparkSession,
+    files: str,
+    namespace: str,
+    types: Collection[str] = RESOURCE_TYPES,
+    mode: str = "overwrite",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Store a folder or glob of bundles as one table per resource type, for later SQL.
 
     Returns what the tables hold: per bundle and type, the number and the ids of its resources.
     """
-    stored = store_resources(read_text_files(spark, files), namespace, types, mode)
+    stored = store_resources(read_text_files(spark, files), namespace, types, mode, buckets=buckets)
     contents = [
         table.selectExpr(
             "bundle_path", f"'{kind}' AS resource_type", f"size({kind}) AS resources", f"{kind}.id AS resource_ids"

@@ -10,19 +10,20 @@ from pyspark.sql.types import DoubleType
 
 from carespark.operators.clinical import audit, billing, flatten, patients
 from carespark.plans.clinical import jobs
-from carespark.session import cut_lineage
+from carespark.session import cut_lineage, task_slots
 from carespark.sources import bundles, datasets, tables
 
 INCOMING_FOLDER = "incoming/"
 RECORD_NUMBER_SYSTEM = "urn:example:mrn"
+_CONTACT_FIELDS = "id active gender telecom"
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.load_spread(spark, data_dir, "bundle_files")
 
 
-def _bundles(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
-    return bundles.typed_bundles(_files(spark, data_dir), types)
+def _bundles(spark: SparkSession, data_dir: str, **fields_by_type: str) -> DataFrame:
+    return bundles.typed_bundles(_files(spark, data_dir), schemas=bundles.only_fields(**fields_by_type))
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,9 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_with_patients(spark: SparkSession, data_dir: str, resource_type: str) -> DataFrame:
     namespace = tables.scratch_namespace(spark, "resources")
-    stored = jobs.store_resources(_files(spark, data_dir), namespace, ["Patient", resource_type])
+    stored = jobs.store_resources(
+        _files(spark, data_dir), namespace, ["Patient", resource_type], buckets=task_slots(spark)
+    )
     return flatten.rejoin_bundles(*stored.values())
 
 
@@ -49,7 +52,7 @@ def _exists_flag(spark: SparkSession, data_dir: str, resource_type: str) -> Data
 
 def fhir_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bundle file with its repeatable id, its validity and its number of resources of each type."""
-    return _bundles(spark, data_dir, *bundles.RESOURCE_TYPES).selectExpr(
+    return _bundles(spark, data_dir, **dict.fromkeys(bundles.RESOURCE_TYPES, "id")).selectExpr(
         "bundle_path",
         "bundle_id",
         "valid",
@@ -63,22 +66,27 @@ def fhir_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhir_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient and condition of a bundle."""
-    return flatten.patient_conditions(_bundles(spark, data_dir, "Patient", "Condition")).drop("bundle_id")
+    records = _bundles(spark, data_dir, Patient="id birthDate", Condition="clinicalStatus code recordedDate")
+    return flatten.patient_conditions(records).drop("bundle_id")
 
 
 def fhir_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient and claim of a bundle, with insurer, amount and procedures."""
-    return flatten.patient_claims(_bundles(spark, data_dir, "Patient", "Claim")).drop("bundle_id")
+    records = _bundles(spark, data_dir, Patient="id birthDate", Claim="id patient type insurance total item")
+    return flatten.patient_claims(records).drop("bundle_id")
 
 
 def fhir_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient and medication request of a bundle."""
-    return flatten.medication_requests(_bundles(spark, data_dir, "Patient", "MedicationRequest")).drop("bundle_id")
+    records = _bundles(
+        spark, data_dir, Patient="id", MedicationRequest="status intent authoredOn medicationCodeableConcept"
+    )
+    return flatten.medication_requests(records).drop("bundle_id")
 
 
 def fhir_practitioners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The practitioners of every bundle with their primary contact."""
-    return flatten.practitioners(_bundles(spark, data_dir, "Practitioner")).drop("bundle_id")
+    return flatten.practitioners(_bundles(spark, data_dir, Practitioner=_CONTACT_FIELDS)).drop("bundle_id")
 
 
 def fhir_custom_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +113,14 @@ def fhir_custom_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_prefix_filter(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = ("ef", "1a")) -> DataFrame:
     """The conditions, claims and medication requests of patients chosen by the start of their id."""
-    records = _bundles(spark, data_dir, "Patient", "Condition", "Claim", "MedicationRequest")
+    records = _bundles(
+        spark,
+        data_dir,
+        Patient="id",
+        Condition="id code recordedDate",
+        Claim="id type created",
+        MedicationRequest="id medicationCodeableConcept authoredOn",
+    )
     return flatten.records_of_patients(records, prefixes).drop("bundle_id")
 
 
@@ -138,7 +153,8 @@ def patient_medication_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def practitioner_claim_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims with the details of the practitioner who provided them, across bundles."""
-    parsed = cut_lineage(_bundles(spark, data_dir, "Practitioner", "Claim").where("valid"))
+    records = _bundles(spark, data_dir, Practitioner=_CONTACT_FIELDS, Claim="id provider type insurance total")
+    parsed = cut_lineage(records.where("valid"))
     return flatten.practitioner_claims(parsed, parsed).drop("bundle_id")
 
 

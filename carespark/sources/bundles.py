@@ -78,6 +78,14 @@ TABLE_SCHEMAS = extend_schemas({"MedicationRequest": record(medicationCodeableCo
 RESOURCE_TYPES = tuple(TABLE_SCHEMAS)
 
 
+def only_fields(**fields_by_type: str) -> Schemas:
+    """Table schemas cut down to what a query uses, such as ``only_fields(Patient="id birthDate")``."""
+    return {
+        kind: StructType([TABLE_SCHEMAS[kind][name] for name in names.split()])
+        for kind, names in fields_by_type.items()
+    }
+
+
 def _parse(files: DataFrame, resource_type: str) -> DataFrame:
     """Add ``_entries``: the bundle's resources in entry order as that SQL type, or null for an invalid file.
 

@@ -14,6 +14,7 @@ from carespark.formats import BadFile
 from carespark.functions import paths
 from carespark.functions.signatures import SIGNATURE_BYTES, file_type
 from carespark.operators.rowwise import flat_map_rows
+from carespark.operators.sizing import estimated_bytes
 from carespark.session import task_slots
 from carespark.sources import folders, storage
 from carespark.validation import require_column
@@ -21,6 +22,7 @@ from carespark.validation import require_column
 FILES_PER_TRIGGER = 1000
 # By default a file stream skips files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+_BYTES_PER_TASK = 128 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -58,7 +60,10 @@ def scan_folder(
         reader.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter=pattern, recursiveFileLookup=recurse)
     )
     _limit_listing_tasks(spark)
-    return reader.load(str(location)).withColumnRenamed("modificationTime", "modification_time")
+    files = reader.load(str(location))
+    # Spark gives a task at most 32 files, however small. That would make countless tasks and output files.
+    full_tasks = 0 if files.isStreaming else estimated_bytes(files) // _BYTES_PER_TASK
+    return files.coalesce(max(task_slots(spark), full_tasks)).withColumnRenamed("modificationTime", "modification_time")
 
 
 def read_text_files(

@@ -96,11 +96,14 @@ def load_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def publish_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace the table, columns and all, by ``df``, and return it as read back."""
+def publish_table(df: DataFrame, table: str, buckets: tuple[int, str] | None = None) -> DataFrame:
+    """Replace the table, columns and all, by ``df``, and return it as read back.
+
+    ``buckets`` is a count and a column. Tables that agree in both are joined on that column without a shuffle.
+    """
     spark = df.sparkSession
-    location = _new_location(spark, table)
-    df.write.format("parquet").mode("overwrite").options(path=location, **WRITE_DEFAULTS).saveAsTable(table)
+    writer = df.write.format("parquet").mode("overwrite").options(path=_new_location(spark, table), **WRITE_DEFAULTS)
+    (writer.bucketBy(*buckets) if buckets else writer).saveAsTable(table)
     return load_table(spark, table)
 
 

@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from carespark.functions.fhir import first_coding, reference_id
 from carespark.operators.ordering import latest_per_key
 from carespark.session import cut_lineage, run_together
 from carespark.sources import tables
-from carespark.sources.bundles import TABLE_SCHEMAS, typed_bundles
+from carespark.sources.bundles import only_fields, typed_bundles
 from carespark.sources.files import read_text_files
 from carespark.sources.merge import KeyedTable
 from carespark.streaming.runner import DRAIN, Schedule, run_batches
@@ -22,7 +21,6 @@ _CLAIM_COLUMNS = (
     "claim_id string, bundle_path string, patient_id string, status string, claim_type_cd string, "
     "claim_billed_amount decimal(18,2), deliveries bigint, modification_time timestamp"
 )
-_READ_FIELDS = ("id", "status", "type", "patient", "total")
 
 
 def _delivered_claims(bundles: DataFrame) -> DataFrame:
@@ -80,5 +78,5 @@ def ingest_claims(
         )
 
     files = read_text_files(spark, folder, files_per_trigger=schedule.files_per_trigger)
-    schema = StructType([TABLE_SCHEMAS["Claim"][name] for name in _READ_FIELDS])
-    return run_batches(typed_bundles(files, schemas={"Claim": schema}), table, checkpoint_folder, upsert, schedule)
+    parsed = typed_bundles(files, schemas=only_fields(Claim="id status type patient total"))
+    return run_batches(parsed, table, checkpoint_folder, upsert, schedule)

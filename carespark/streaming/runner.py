@@ -95,6 +95,9 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a stream to a table exactly once, creating the table if absent."""
     tables.create_load_table(stream.sparkSession, table, stream.schema.toNullable().toDDL())
-    return run_batches(
-        stream, table, checkpoint_folder, lambda batch, load: tables.append_load(batch, table, load, options), schedule
-    )
+
+    def append(batch: DataFrame, load_id: str) -> None:
+        # Many tasks made the batch, but it should become as few files as its size calls for.
+        tables.append_load(batch.hint("rebalance"), table, load_id, options)
+
+    return run_batches(stream, table, checkpoint_folder, append, schedule)

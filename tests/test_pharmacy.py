@@ -164,6 +164,18 @@ def test_nearest_stock_in_radius_equals_brute_force(spark, odd_dir, options):
         assert_rows(reports.nearest_stock_in_radius(spark, odd_dir), expected)
 
 
+def test_city_from_position_equals_brute_force(spark, odd_dir):
+    stores = [s for s in dataset(odd_dir, "drugstores") if s["cidade"] and is_valid(s["latidute"], s["longitude"])]
+    expected = []
+    for search, here, _ in offers_and_searches(odd_dir):
+        close = [s for s in stores if is_valid(*here) and abs(s["latidute"] - here[0]) < 1]
+        ranked = [(geodesic_km(here, (s["latidute"], s["longitude"])), s["id_drogaria"], s["cidade"]) for s in close]
+        km, _, city = min([entry for entry in ranked if entry[0] <= 25], default=(None, None, None))
+        agrees = city and cleaned(city).lower() == cleaned(search["city"]).lower()
+        expected.append((search["request_id"], city, km, agrees))
+    assert_rows(reports.city_from_position(spark, odd_dir), expected)
+
+
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_no_close_text_is_missed(spark, max_edits):
     chance = random.Random(5)

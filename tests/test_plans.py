@@ -61,6 +61,7 @@ def test_each_text_is_parsed_once(spark, data_dir, name, parser):
     [
         "fhir_conditions",
         "fhir_claims",
+        "patient_claim_join",
         "dicom_attributes",
         "pdb_atoms",
         "pdb_headers",
