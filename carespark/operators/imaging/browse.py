@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carespark.functions import headers, paths
 from carespark.operators.ordering import first_rows, number_within
+from carespark.operators.sizing import spread
 from carespark.session import cut_lineage
 from carespark.validation import require_column
 
@@ -62,7 +63,7 @@ def search(catalog: DataFrame, searches: Mapping[str, Column]) -> DataFrame:
     """The rows that meet each named condition, numbered by patient name and path, all in one scan."""
     met = F.array_compact(F.array(*[F.when(condition, name) for name, condition in searches.items()]))
     found = headers.with_fields(
-        catalog.select(F.explode(met).alias("search_mode"), "path", "meta"),
+        spread(catalog.select(F.explode(met).alias("search_mode"), "path", "meta")),
         patient_name=headers.PATIENT_NAME,
         hash=headers.HASH,
         img_min=headers.IMG_MIN,

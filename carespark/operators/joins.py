@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
 judges by input bytes. It misses joins against an aggregate, and keys whose output is far larger
-than their input. These joins count the keys first and salt only the hot ones.
+than their input. So unless one side is small enough to broadcast, these joins count the keys first,
+in a job of their own, and salt the hot ones.
 """
 
 from __future__ import annotations
@@ -17,12 +18,29 @@ from carespark.operators.sizing import fits_broadcast, spread
 from carespark.session import task_slots
 from carespark.validation import require_choice
 
-# A hot key is cut into pieces of about this many input rows, or tiles of about this many output rows.
-ROWS_PER_PIECE = 10_000
-ROWS_PER_TILE = 50_000
-# The list of hot keys is broadcast, at 16 bytes a key. A key that misses the list holds less than
-# 1/50,000 of the work and is joined unsalted, with the same result.
-_HOT_KEYS = 50_000
+# Pieces reach tasks by hash, so it takes several per task to fill them evenly.
+_PIECES_PER_TASK = 8
+_SMALLEST_PIECE_ROWS = 200
+
+
+def _tasks(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_slots(df.sparkSession))
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame | None:
+    """Of rows with a key's hash and its ``work``, those above one piece's share, with their number of ``pieces``.
+
+    There are fewer such keys than pieces in all, however large the input, so they can be collected and
+    broadcast. None means that no key is hot.
+    """
+    total = keys.agg(F.sum("work")).scalar()
+    share = F.greatest(total / (_PIECES_PER_TASK * _tasks(keys)), F.lit(_SMALLEST_PIECE_ROWS))
+    hot = keys.withColumn("pieces", F.ceil(F.col("work") / share).cast("int")).where("pieces > 1").toArrow()
+    return keys.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
+def _mark_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return df.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
 
 
 def _piece(df: DataFrame, pieces: str) -> Column:
@@ -38,22 +56,7 @@ def _every_piece(pieces: str) -> Column:
     return F.expr(f"explode(sequence(0, coalesce({pieces}, 1) - 1))")
 
 
-def _tasks(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_slots(df.sparkSession))
-
-
-def _most_pieces(df: DataFrame) -> int:
-    """Pieces reach tasks by hash, so it takes several per task to fill them evenly."""
-    return 8 * _tasks(df)
-
-
-def _mark_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    return df.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``lookup``, which has one or a few rows per key.
 
     A small lookup is broadcast. Otherwise the rows of each hot key, null included, are split into
@@ -62,59 +65,53 @@ def lookup_join(
     require_choice("how", how, {"inner", "left", "left_semi", "left_anti"})
     keys = list(keys)
     if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = _hot_keys(rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("work")))
+    if hot is None:
         return rows.join(lookup, keys, how)
-    hot = (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"), "_key")
-        .limit(_HOT_KEYS)
-        .selectExpr("_key", f"int(least(ceil(count / {rows_per_piece}), {_most_pieces(rows)})) AS _pieces")
-    )
+    hot = hot.selectExpr("_key", "pieces AS _pieces")
     split = _mark_hot(rows, keys, hot).select(*rows.columns, _piece(rows, "_pieces").alias("_piece"))
     copied = _mark_hot(lookup, keys, hot).select(*lookup.columns, _every_piece("_pieces").alias("_piece"))
     return split.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
-def pair_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
-) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both.
 
     A small right side is broadcast. Otherwise the matches of each hot key are cut into a grid of
-    tiles with about ``rows_per_tile`` output rows each, and every tile is a join key of its own.
+    tiles with an equal share of the output, and every tile is a join key of its own.
     """
     keys = list(keys)
     if fits_broadcast(right):
         return spread(left).join(F.broadcast(right), keys)
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
     key = F.xxhash64(*keys).alias("_key")
-    hot = (
+    hot = _hot_keys(
         left.select(key, F.lit(1.0).alias("l"), F.lit(0.0).alias("r"))
         .union(right.select(key, F.lit(0.0), F.lit(1.0)))
         .groupBy("_key")
         .agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
-        .where(f"l * r > {rows_per_tile}")
-        .orderBy(F.expr("l * r").desc(), "_key")
-        .limit(_HOT_KEYS)
-        .selectExpr("*", f"least(ceil(l * r / {rows_per_tile}), {_most_pieces(left)}) AS tiles")
-        # Square tiles copy the fewest rows.
-        .selectExpr("*", "int(least(tiles, ceil(sqrt(tiles * l / r)))) AS _across")
-        .selectExpr("_key", "_across", "int(ceil(tiles / _across)) AS _down")
-    )
-    left_tiles = (
-        _mark_hot(left, keys, hot)
-        .withColumn("_x", _piece(left, "_across"))
-        .select(*left.columns, "_x", _every_piece("_down").alias("_y"))
-    )
-    right_tiles = (
-        _mark_hot(right, keys, hot)
-        .withColumn("_y", _piece(right, "_down"))
-        .select(*right.columns, "_y", _every_piece("_across").alias("_x"))
+        .withColumn("work", F.expr("l * r + l + r"))
     )
+    tile = keys
+    if hot is not None:
+        # Square tiles copy the fewest rows.
+        hot = hot.selectExpr("*", "int(least(pieces, ceil(sqrt(pieces * (l + 1) / (r + 1))))) AS _across")
+        hot = hot.selectExpr("_key", "_across", "int(ceil(pieces / _across)) AS _down")
+        left = (
+            _mark_hot(left, keys, hot)
+            .withColumn("_x", _piece(left, "_across"))
+            .select(*left.columns, "_x", _every_piece("_down").alias("_y"))
+        )
+        right = (
+            _mark_hot(right, keys, hot)
+            .withColumn("_y", _piece(right, "_down"))
+            .select(*right.columns, "_y", _every_piece("_across").alias("_x"))
+        )
+        tile = [*keys, "_x", "_y"]
     # Adaptive execution sees only the small inputs and would merge the tiles again, unless their number is fixed.
-    tile, tasks = [*keys, "_x", "_y"], _tasks(left)
-    return left_tiles.repartition(tasks, *tile).join(right_tiles.repartition(tasks, *tile), tile).drop("_x", "_y")
+    tasks = _tasks(left)
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop("_x", "_y")
 
 
 def drop_unmatched_early(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame, by: str | None = None, from_bytes: int = 0) -> DataFrame:
-    """Deal a small input out to all task slots.
+    """Deal a small input out to all task slots, in turn or ``by`` a column that no two rows share.
 
     An input that fills them anyway is left as it is, and so is one below ``from_bytes``.
     """

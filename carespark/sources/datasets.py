@@ -39,5 +39,4 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset whose rows are costly to process, over all task slots even if its files are small."""
-    df = load(spark, data_dir, name)
-    return spread(df, df.columns[0], WORTH_SPREADING_BYTES)
+    return spread(load(spark, data_dir, name), from_bytes=WORTH_SPREADING_BYTES)

@@ -22,6 +22,8 @@ from carespark.validation import require_column
 FILES_PER_TRIGGER = 1000
 # By default a file stream skips files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+# On mounted storage Hadoop looks for a checksum file beside each file, which fails for names with a colon.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 _BYTES_PER_TASK = 128 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,7 +62,7 @@ def scan_folder(
         reader.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter=pattern, recursiveFileLookup=recurse)
     )
     _limit_listing_tasks(spark)
-    files = reader.load(str(location))
+    files = reader.options(**_NO_CHECKSUM_FILES).load(str(location))
     # Spark gives a task at most 32 files, however small. That would make countless tasks and output files.
     full_tasks = 0 if files.isStreaming else estimated_bytes(files) // _BYTES_PER_TASK
     return files.coalesce(max(task_slots(spark), full_tasks)).withColumnRenamed("modificationTime", "modification_time")

@@ -1,7 +1,7 @@
 """Named Parquet tables: create, publish, append with schema widening, and append exactly once.
 
 Every table has an explicit folder, by default inside its namespace's folder. A session without a
-lasting metastore therefore finds the rows of earlier runs again when a job creates the table.
+lasting metastore therefore finds the rows of earlier runs again when a job creates or loads the table.
 """
 
 from __future__ import annotations
@@ -73,6 +73,13 @@ def table_location(spark: SparkSession, table: str) -> str:
     return [row.data_type for row in details if row.col_name == "Location"][-1]
 
 
+def _stored_rows(spark: SparkSession, location: str) -> DataFrame | None:
+    """What an earlier session left in a table's folder, with all columns that any of its files has."""
+    if all(name.startswith(("_", ".")) for name in folders.names(spark, location)):
+        return None
+    return spark.read.option("mergeSchema", True).parquet(location)
+
+
 def create_table(
     spark: SparkSession, table: str, columns: str, location: str | None = None, partition_by: str | None = None
 ) -> None:
@@ -80,18 +87,25 @@ def create_table(
     if spark.catalog.tableExists(table):
         return
     location = _new_location(spark, table, location)
-    has_files = folders.exists(spark, location)
+    stored = _stored_rows(spark, location)
     folders.create(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({columns}) USING parquet LOCATION {_literal(location)}"
         + (f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else "")
     )
-    if partition_by and has_files:
-        spark.catalog.recoverPartitions(table)
+    if stored is not None:
+        _fit_to_table(stored, table)
+        if partition_by:
+            spark.catalog.recoverPartitions(table)
 
 
 def load_table(spark: SparkSession, table: str) -> DataFrame:
     """The table as it is now, including what streams and other sessions have written."""
+    if not spark.catalog.tableExists(table):
+        location = _new_location(spark, table)
+        if (stored := _stored_rows(spark, location)) is not None:
+            partitions = [name.partition("=")[0] for name in folders.names(spark, location) if "=" in name]
+            create_table(spark, table, stored.schema.toDDL(), partition_by=next(iter(partitions), None))
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -22,7 +22,7 @@ from carespark.sources.archives import extract_archives
 from carespark.sources.catalog import ImageCatalog, list_files, with_path_columns
 from carespark.sources.files import base_folder, scan_folder, with_file_status
 from carespark.sources.merge import KeyedTable
-from carespark.streaming.runner import DRAIN, Schedule, append_stream, run_batches, table_stream
+from carespark.streaming.runner import DRAIN, Schedule, append_stream, drop_repeats, run_batches, table_stream
 
 LINEAGE_ROWS_PER_FILE = 102_400
 BURST_GAP_SECONDS = 600
@@ -202,7 +202,6 @@ def track_bursts(
         headers.with_fields(table_stream(spark, table, schedule), series_uid=headers.SERIES_UID)
         .where("series_uid IS NOT NULL")
         .select("series_uid", "path", "modification_time")
-        .dropDuplicates()
     )
 
     def update(batch: DataFrame, load_id: str) -> None:
@@ -216,4 +215,4 @@ def track_bursts(
             slots.drop("slot"), lambda stored, new: merge_bursts(stored.unionByName(new), gap_seconds), load_id
         )
 
-    return run_batches(arrivals, burst_table, checkpoint_folder, update, schedule)
+    return run_batches(drop_repeats(arrivals, arrivals.columns), burst_table, checkpoint_folder, update, schedule)

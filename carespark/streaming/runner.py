@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +22,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -47,9 +50,24 @@ DRAIN = Schedule()
 
 def table_stream(spark: SparkSession, table: str, schedule: Schedule = DRAIN) -> DataFrame:
     """The rows appended to a table, however old their files are."""
+    tables.load_table(spark, table)
     return spark.readStream.options(maxFilesPerTrigger=schedule.files_per_trigger, **NEVER_TOO_OLD).table(table)
 
 
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, however much later its copies come.
+
+    Spark's stateful step has no combiner, so all copies of a row would reach one task. Each task
+    therefore first thins out the copies among its own rows.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def run_batches(
     stream: DataFrame,
     table: str,
@@ -73,7 +91,7 @@ def run_batches(
     trigger = {"processingTime": schedule.processing_time} if schedule.processing_time else {"availableNow": True}
     checkpoint = f"{checkpoint_folder}/{table}" + (f"-{writer}" if writer else "")
     # A query copies the session's settings when it starts.
-    with temporary_settings(spark, _STATE_ON_DISK), temporary_settings(spark, partitions, override=True):
+    with _starting, temporary_settings(spark, _STATE_ON_DISK), temporary_settings(spark, partitions, override=True):
         query = (
             stream.writeStream.foreachBatch(handle_batch)
             .outputMode("update")

@@ -7,11 +7,13 @@ import math
 import os
 import re
 import unicodedata
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from carespark.sources.datasets import SCHEMAS
@@ -20,7 +22,14 @@ _QUADRATURE = np.polynomial.legendre.leggauss(12)
 
 
 def rows_of(df) -> list[dict]:
-    return df.toArrow().to_pylist()
+    """The rows of a DataFrame or an Arrow table."""
+    return (df if isinstance(df, pa.Table) else df.toArrow()).to_pylist()
+
+
+def computed_together(function, names) -> dict:
+    """A finished future of ``function(name)`` per name. Small queries leave most cores idle, so several run at once."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(function, name) for name in names}
 
 
 def dataset(data_dir: str, name: str) -> list[dict]:
@@ -64,10 +73,10 @@ def assert_rows(df, expected: list) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(df, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
-    assert df.columns == expected.column_names
-    assert_rows(df, expected.to_pylist())
+    assert result.column_names == expected.column_names
+    assert_rows(result, expected.to_pylist())
 
 
 def physical_plan(df) -> str:

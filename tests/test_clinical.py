@@ -10,6 +10,7 @@ from carespark.operators.clinical import billing, patients
 from carespark.plans.clinical import jobs, reports
 from carespark.plans.clinical.sql import AMOUNT, ENTRIES
 from carespark.sources import bundles, datasets, tables
+from carespark.sources.files import read_text_files
 from tests.support import assert_rows, bundle, moment, put_files, resource, rows_of, run_sql
 
 
@@ -77,12 +78,12 @@ RECORD = bundle(
 
 def test_flat_tables_account_for_every_file_of_a_glob(spark, tmp_path, namespace):
     put_files(
-        tmp_path, {"a/1 x%20.json": RECORD, "b/2.json": RECORD[:50], "b/3.json": bundle(), "b/notes.txt": "skipped"}
+        tmp_path, {"a/1 x%20é.json": RECORD, "b/2.json": RECORD[:50], "b/3.json": bundle(), "b/notes.txt": "skipped"}
     )
     for _ in range(2):
         assert_rows(
             jobs.publish_flat_tables(spark, f"{tmp_path}/*/*.json", namespace),
-            [("a/1 x%20.json", True, 0, 2, 0, 1), ("b/2.json", False, 0, 0, 0, 0), ("b/3.json", True, 0, 0, 0, 0)],
+            [("a/1 x%20é.json", True, 0, 2, 0, 1), ("b/2.json", False, 0, 0, 0, 0), ("b/3.json", True, 0, 0, 0, 0)],
         )
     assert_rows(
         spark.table(f"{namespace}.rejected_files").select("bundle_path", "content"), [("b/2.json", RECORD[:50])]
@@ -91,6 +92,11 @@ def test_flat_tables_account_for_every_file_of_a_glob(spark, tmp_path, namespace
     assert claims.join(providers, "bundle_id").count() == 2
 
 
+def test_a_folder_may_hold_names_with_colons(spark, tmp_path):
+    files = read_text_files(spark, put_files(tmp_path, {"2025-01-01T10:00:00.json": RECORD}))
+    assert_rows(files.select("path", "content"), [("2025-01-01T10:00:00.json", RECORD)])
+
+
 def test_resource_tables_append_only_new_bundles(spark, tmp_path, namespace):
     jobs.publish_resource_tables(
         spark, put_files(tmp_path, {"1.json": RECORD}), namespace, ["Practitioner", "Condition"]

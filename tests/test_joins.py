@@ -27,16 +27,14 @@ def largest_share(df) -> float:
 def test_lookup_join_equals_plain_join(spark, skewed, how):
     lookup = spark.range(60).selectExpr("nullif(id div 2, 29) AS k", "id AS v")
     with settings(spark, LARGE_INPUT):
-        assert_rows(lookup_join(skewed, lookup, ["k"], how, rows_per_piece=100), rows_of(skewed.join(lookup, "k", how)))
+        assert_rows(lookup_join(skewed, lookup, ["k"], how), rows_of(skewed.join(lookup, "k", how)))
 
 
 def test_lookup_join_spreads_a_hot_key(spark, skewed):
     lookup = spark.range(50).selectExpr("id AS k")
     with settings(spark, UNMERGED):
         assert largest_share(skewed.join(lookup, "k")) > 0.75
-        assert largest_share(
-            lookup_join(skewed.withColumn("m", F.expr("map(1, 2)")), lookup, ["k"], rows_per_piece=100)
-        ) < 0.3
+        assert largest_share(lookup_join(skewed.withColumn("m", F.expr("map(1, 2)")), lookup, ["k"])) < 0.3
 
 
 def test_small_lookup_is_broadcast_without_salt(spark, skewed):
@@ -50,7 +48,7 @@ def test_pair_join_is_exact_and_balanced_whichever_side_is_hot(spark, skewed, ho
     other = spark.range(hot_rows + 30).selectExpr(f"nullif(greatest(id - {hot_rows} + 1, 0), 7) AS k", "id AS v")
     left, right = (other, skewed) if swapped else (skewed, other)
     with settings(spark, UNMERGED):
-        joined, plain = pair_join(left, right, ["k"], rows_per_tile=100), left.join(right, "k")
+        joined, plain = pair_join(left, right, ["k"]), left.join(right, "k")
         assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
         assert largest_share(joined) < 0.35
 

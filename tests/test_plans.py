@@ -6,7 +6,7 @@ import pytest
 
 from carespark.cli import REPORTS
 from tests import odd_datasets
-from tests.support import LARGE_INPUT, physical_plan, settings
+from tests.support import LARGE_INPUT, computed_together, physical_plan, settings
 
 READS_FILE_BYTES = {
     "dicom_metadata",
@@ -21,8 +21,14 @@ READS_FILE_BYTES = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return odd_datasets.write(spark, tmp_path_factory.mktemp("empty"), {})
+def on_empty_datasets(spark, tmp_path_factory):
+    folder = odd_datasets.write(spark, tmp_path_factory.mktemp("empty"), {})
+
+    def plan_and_rows(name):
+        report = REPORTS[name](spark, folder)
+        return physical_plan(report), report.collect()
+
+    return computed_together(plan_and_rows, REPORTS)
 
 
 def large_input_plan(spark, name, folder) -> str:
@@ -33,12 +39,11 @@ def large_input_plan(spark, name, folder) -> str:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_empty_datasets_give_empty_reports_without_products_or_needless_python(spark, empty_dir, name):
-    report = REPORTS[name](spark, empty_dir)
-    plan = physical_plan(report)
+def test_empty_datasets_give_empty_reports_without_products_or_needless_python(on_empty_datasets, name):
+    plan, rows = on_empty_datasets[name].result()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert name in READS_FILE_BYTES or not re.search("MapInArrow|ArrowEvalPython", plan)
-    assert len(report.collect()) == (1 if name.startswith("catalog_summary") else 0)
+    assert len(rows) == (1 if name.startswith("catalog_summary") else 0)
 
 
 @pytest.mark.parametrize(

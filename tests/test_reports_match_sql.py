@@ -1,34 +1,36 @@
 """Every report that has a SQL statement returns the same rows as that statement."""
 
-import importlib
-
 import pytest
 
-from tests.support import LARGE_INPUT, assert_matches_sql, settings
-
-
-def _cases():
-    for domain in ("clinical", "imaging", "pharmacy", "genomics"):
-        reports = importlib.import_module(f"carespark.plans.{domain}.reports")
-        for name, sql in vars(importlib.import_module(f"carespark.plans.{domain}.sql")).items():
-            if name.isupper() and callable(getattr(reports, name.lower(), None)):
-                yield pytest.param(getattr(reports, name.lower()), sql, id=name.lower())
-
-
-CASES = list(_cases())
-
-
-@pytest.mark.parametrize(("report", "sql"), CASES)
-def test_report(spark, data_dir, report, sql):
-    assert_matches_sql(report(spark, data_dir), sql, data_dir)
-
-
-@pytest.mark.parametrize(("report", "sql"), CASES)
-def test_report_on_odd_rows_without_broadcasts(spark, odd_dir, report, sql):
-    with settings(spark, LARGE_INPUT):
-        assert_matches_sql(report(spark, odd_dir), sql, odd_dir)
-
-
-@pytest.mark.parametrize(("report", "sql"), CASES)
-def test_report_on_edge_cases(spark, edge_dir, report, sql):
-    assert_matches_sql(report(spark, edge_dir), sql, edge_dir)
+from carespark.cli import REPORTS
+from carespark.plans.clinical import sql as clinical
+from carespark.plans.genomics import sql as genomics
+from carespark.plans.imaging import sql as imaging
+from carespark.plans.pharmacy import sql as pharmacy
+from tests.support import LARGE_INPUT, assert_matches_sql, computed_together, settings
+
+STATEMENTS = {
+    name.lower(): statement
+    for module in (clinical, imaging, pharmacy, genomics)
+    for name, statement in vars(module).items()
+    if name.isupper() and name.lower() in REPORTS
+}
+SETUPS = {
+    "given": ("data_dir", {}),
+    "odd-without-broadcasts": ("odd_dir", LARGE_INPUT),
+    "edge-cases": ("edge_dir", {}),
+}
+
+
+@pytest.fixture(scope="module", params=SETUPS)
+def computed(request, spark):
+    fixture, options = SETUPS[request.param]
+    folder = request.getfixturevalue(fixture)
+    with settings(spark, options):
+        return folder, computed_together(lambda name: REPORTS[name](spark, folder).toArrow(), STATEMENTS)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_report(computed, name):
+    folder, results = computed
+    assert_matches_sql(results[name].result(), STATEMENTS[name], folder)

@@ -58,6 +58,15 @@ def test_a_load_is_appended_once_and_found_again(spark, namespace):
     assert_rows(tables.load_table(spark, table), [(0, "a-0"), (1, "a-0"), (5, "b-0")])
 
 
+def test_a_forgotten_table_is_loaded_with_its_added_columns(spark, namespace):
+    table = f"{namespace}.t"
+    tables.create_load_table(spark, table, "id bigint")
+    tables.append_load(spark.range(1), table, "a-0")
+    tables.append_load(spark.sql("SELECT 'x' AS note"), table, "a-1")
+    spark.sql(f"DROP TABLE {table}")
+    assert_rows(tables.load_table(spark, table), [(0, None, "a-0"), (None, "x", "a-1")])
+
+
 def test_a_half_moved_load_is_finished(spark, namespace, monkeypatch):
     table = f"{namespace}.t"
     tables.create_load_table(spark, table, "id bigint")
