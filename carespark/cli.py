@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
+import json
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -11,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from carespark.functions.pseudonyms import PseudonymKey
-from carespark.operators.imaging.written_reports import write_reports
+from carespark.operators.imaging import burned_in, deidentify, written_reports
 from carespark.plans.clinical import jobs as clinical_jobs
 from carespark.plans.clinical import reports as clinical_reports
 from carespark.plans.genomics import jobs as genomics_jobs
@@ -23,7 +25,8 @@ from carespark.plans.pharmacy import reports as pharmacy_reports
 from carespark.session import build_session
 from carespark.sources import tables
 from carespark.sources.catalog import files_by_path
-from carespark.sources.files import read_text_files
+from carespark.sources.listing import read_text_files
+from carespark.streaming import catalog_views
 from carespark.streaming import clinical as clinical_streams
 from carespark.streaming import imaging as imaging_streams
 from carespark.streaming import pharmacy as pharmacy_streams
@@ -38,18 +41,22 @@ JOBS: dict[str, Callable] = {
     "fhir-merge": clinical_jobs.merge_resources,
     "fhir-stream-claims": clinical_streams.ingest_claims,
     "images-ingest": imaging_jobs.ingest_folder,
+    "images-sql": imaging_jobs.query_catalog,
+    "images-segment": imaging_jobs.segment_catalog,
     "images-deidentify": imaging_jobs.deidentify_files,
+    "images-share-headers": deidentify.shareable_headers,
+    "images-read-text": burned_in.recognise_text,
     "images-redact": imaging_jobs.redact_images,
     "images-gallery": imaging_jobs.build_gallery,
     "images-train": imaging_jobs.train_segmentation_model,
-    "images-describe": write_reports,
+    "images-describe": written_reports.write_reports,
     "images-stream-list": imaging_streams.catalog_arrivals,
     "images-stream-ingest": imaging_streams.ingest_arrivals,
     "images-stream-segment": imaging_streams.segment_new_series,
     "images-stream-masks": imaging_streams.catalog_masks,
     "images-stream-loop": imaging_streams.segmentation_loop,
-    "images-stream-current": imaging_streams.keep_current_catalog,
-    "images-stream-bursts": imaging_streams.track_bursts,
+    "images-stream-current": catalog_views.keep_current_catalog,
+    "images-stream-bursts": catalog_views.track_bursts,
     "stock-publish": pharmacy_jobs.publish_stock_table,
     "searches-stream-answer": pharmacy_streams.answer_searches,
     "searches-stream-count": pharmacy_streams.count_searches,
@@ -80,15 +87,34 @@ _ARGUMENT_FORMS = {
 _FOLDER_ARGUMENTS = ("files", "incoming")
 
 
+def _type_name(parameter: inspect.Parameter) -> str:
+    return parameter.annotation.removesuffix(" | None")
+
+
+def _settings_parser(default: object) -> Callable[[str], object]:
+    def settings(text: str) -> object:
+        return dataclasses.replace(default, **json.loads(text))
+
+    return settings
+
+
+def _argument_form(parameter: inspect.Parameter) -> dict | None:
+    """How a function's parameter is given on the command line, or None if it isn't."""
+    if parameter.name in _FOLDER_ARGUMENTS:
+        return {"help": "a folder or glob of files"}
+    if dataclasses.is_dataclass(parameter.default) and parameter.name != "schedule":
+        defaults = json.dumps(dataclasses.asdict(parameter.default))
+        return {"type": _settings_parser(parameter.default), "metavar": "JSON", "help": f"changes to {defaults}"}
+    return _ARGUMENT_FORMS.get(_type_name(parameter))
+
+
 def _add_command(commands, name: str, function: Callable) -> None:
     manual = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
     command.set_defaults(function=function)
     signature = inspect.signature(function)
     for parameter in signature.parameters.values():
-        form = _ARGUMENT_FORMS.get(parameter.annotation.removesuffix(" | None"))
-        if parameter.name in _FOLDER_ARGUMENTS:
-            form = {"help": "a folder or glob of files"}
+        form = _argument_form(parameter)
         if form is not None and parameter.default is parameter.empty:
             command.add_argument(parameter.name, **form)
         elif form is not None:
@@ -99,13 +125,17 @@ def _add_command(commands, name: str, function: Callable) -> None:
     if "key" in signature.parameters:
         command.epilog = "The key and tweak are read, in hex, from the variables {} and {}.".format(*KEY_VARIABLES)
     if signature.return_annotation == "DataFrame":
-        command.add_argument(
-            "--output", help="write the result to this new Parquet folder instead of showing its start"
-        )
+        command.add_argument("--output", help="write the result to this new Parquet folder, and don't show its start")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("carespark", description="Healthcare data jobs on Apache Spark.")
+    parser.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, function in JOBS.items():
         _add_command(commands, name, function)
@@ -117,8 +147,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _read_input(spark: SparkSession, function: Callable, name: str, location: str) -> DataFrame:
+    """A DataFrame argument: a folder of bundles or of images, Parquet files, or a table."""
     if name in _FOLDER_ARGUMENTS:
-        return (read_text_files if function.__module__ == clinical_jobs.__name__ else files_by_path)(spark, location)
+        takes_bundles = function.__module__ == clinical_jobs.__name__
+        return read_text_files(spark, location) if takes_bundles else files_by_path(spark, location)
     is_path = "/" in location or location.endswith(".parquet")
     return spark.read.parquet(location) if is_path else tables.load_table(spark, location)
 
@@ -137,11 +169,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(given["conf"] or ()))
     for name, parameter in parameters.items():
-        if parameter.annotation == "SparkSession":
+        if _type_name(parameter) == "SparkSession":
             arguments[name] = spark
-        elif parameter.annotation == "DataFrame":
+        elif _type_name(parameter) == "DataFrame" and arguments[name] is not None:
             arguments[name] = _read_input(spark, function, name, arguments[name])
     result = function(**arguments)
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import base64
 import math
 import struct
+from contextlib import suppress
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
-from carespark.formats import BadFile
+from carespark.formats import BadFile, tags
 
 IMPLICIT_SYNTAX, EXPLICIT_SYNTAX = "1.2.840.10008.1.2", "1.2.840.10008.1.2.1"
 _UNSUPPORTED_SYNTAXES = {"1.2.840.10008.1.2.1.99", "1.2.840.10008.1.2.2"}
@@ -18,12 +20,15 @@ _IMPLEMENTATION_UID = "2.25.118523906718353417502264905114386271940"
 _PIXEL_DATA, _ITEM = b"\xe0\x7f\x10\x00", b"\xfe\xff\x00\xe0"
 _ITEM_END, _SEQUENCE_END = b"\xfe\xff\x0d\xe0", b"\xfe\xff\xdd\xe0"
 _UNDEFINED_LENGTH = 0xFFFFFFFF
+# Nearly every header is shorter than this.
+_FIRST_READ_BYTES = 32 << 10
 
 # From the DICOM standard: how value representations (VRs) are laid out, and the codec of each character set.
 _NUMBER_FORMATS = {"US": "H", "SS": "h", "UL": "I", "SL": "i", "UV": "Q", "SV": "q", "FL": "f", "FD": "d"}
 _BINARY = {"OB", "OD", "OF", "OL", "OV", "OW", "UN"}
 _LONG_LENGTH = _BINARY | {"SQ", "SV", "UC", "UR", "UT", "UV"}
 _SINGLE_TEXT = {"LT", "ST", "UR", "UT"}
+_NAME_FORMS = ("Alphabetic", "Ideographic", "Phonetic")
 _CODECS = {
     "ISO_IR 100": "latin-1",
     "ISO_IR 101": "iso8859-2",
@@ -47,7 +52,12 @@ _TAGS_BY_VR = {
     "UI": "00080016 00080018 00081150 00081155 0020000D 0020000E 00200052",
     "US": "00280002 00280006 00280010 00280011 00280100 00280101 00280102 00280103",
 }
-KNOWN_VRS = {tag: vr for vr, tags in _TAGS_BY_VR.items() for tag in tags.split()}
+KNOWN_VRS = {tag: vr for vr, listed in _TAGS_BY_VR.items() for tag in listed.split()}
+
+
+class _CutShort(BadFile):
+    def __init__(self):
+        super().__init__("file ends inside its header")
 
 
 class Element(NamedTuple):
@@ -57,21 +67,30 @@ class Element(NamedTuple):
     value: bytes | list[dict[str, Element]]
 
 
+def _implied_vr(group: int, number: int) -> str:
+    """The VR of a tag outside the dictionary: a group's length, a private block's creator, or unknown."""
+    if number == 0:
+        return "UL"
+    return "LO" if group % 2 and number < 0x100 else "UN"
+
+
 def _read_element(data: bytes, at: int, explicit: bool) -> tuple[str, Element, int]:
+    """The tag and element at a position, and the position after them."""
     group, number, length = struct.unpack_from("<HHI", data, at)
     tag = f"{group:04X}{number:04X}"
     at += 8
     if not explicit or group == 0xFFFE:
-        vr = KNOWN_VRS.get(tag) or ("UL" if number == 0 else "LO" if group & 1 and number < 0x100 else "UN")
+        vr = KNOWN_VRS.get(tag) or _implied_vr(group, number)
     elif (vr := data[at - 4 : at - 2].decode("latin-1")) in _LONG_LENGTH:
         (length,), at = struct.unpack_from("<I", data, at), at + 4
     elif vr.isalpha() and vr.isupper():
+        # The short form has the VR in the first two of the four bytes that were read as the length.
         length >>= 16
     else:
         raise BadFile("header has an invalid value representation")
     end = None if length == _UNDEFINED_LENGTH else at + length
     if end is not None and end > len(data):
-        raise BadFile("file ends inside its header")
+        raise _CutShort
     if vr != "SQ" and end is not None:
         return tag, Element(vr, data[at:end]), end
     items, at = _read_items(data, at, end, explicit and vr == "SQ")
@@ -83,6 +102,7 @@ def _at_end(data: bytes, at: int, end: int | None, delimiter: bytes) -> bool:
 
 
 def _read_items(data: bytes, at: int, end: int | None, explicit: bool) -> tuple[list[dict[str, Element]], int]:
+    """A sequence's items, up to ``end`` or else to its delimiter, and the position after them."""
     items = []
     while not _at_end(data, at, end, _SEQUENCE_END):
         marker, length = struct.unpack_from("<4sI", data, at)
@@ -91,7 +111,8 @@ def _read_items(data: bytes, at: int, end: int | None, explicit: bool) -> tuple[
         item, at = {}, at + 8
         item_end = None if length == _UNDEFINED_LENGTH else at + length
         while not _at_end(data, at, item_end, _ITEM_END):
-            tag, item[tag], at = _read_element(data, at, explicit)
+            tag, element, at = _read_element(data, at, explicit)
+            item[tag] = element
         items.append(item)
         at += 8 if item_end is None else 0
     return items, at + 8 if end is None else end
@@ -124,18 +145,18 @@ def _values(element: Element, codec: str) -> list:
 def _as_json(elements: dict[str, Element], codec: str) -> dict:
     header = {}
     for tag, element in elements.items():
-        if tag == "7FE00010" or (tag.startswith("60") and tag.endswith("3000")):
+        is_overlay = tag.startswith("60") and tag.endswith("3000")
+        if tag == tags.PIXEL_DATA or is_overlay:
             continue
         header[tag] = entry = {"vr": element.vr}
         if element.vr == "SQ":
             entry["Value"] = [_as_json(item, codec) for item in element.value]
         elif element.vr in _BINARY:
-            entry.update({"InlineBinary": base64.b64encode(element.value).decode()} if element.value else {})
+            if element.value:
+                entry["InlineBinary"] = base64.b64encode(element.value).decode()
         elif values := _values(element, codec):
             if element.vr == "PN":
-                values = [
-                    name and dict(zip(("Alphabetic", "Ideographic", "Phonetic"), name.split("="))) for name in values
-                ]
+                values = [name and dict(zip(_NAME_FORMS, name.split("="))) for name in values]
             entry["Value"] = values
     return header
 
@@ -144,14 +165,14 @@ def _as_json(elements: dict[str, Element], codec: str) -> dict:
 class DicomFile:
     """The top-level elements between the file meta group and the pixel data, which starts at ``pixels_at``."""
 
-    data: bytes
+    data: bytes | bytearray
     syntax: str
     elements: dict[str, Element]
     pixels_at: int
 
-    @property
+    @cached_property
     def codec(self) -> str:
-        names = _values(self.elements.get("00080005", Element("CS", b"")), "latin-1")
+        names = _values(self.elements.get(tags.CHARACTER_SET, Element("CS", b"")), "latin-1")
         return _CODECS.get(str(names[0]) if names else "", "latin-1")
 
     def values(self, tag: str, item: dict[str, Element] | None = None) -> list:
@@ -169,16 +190,17 @@ class DicomFile:
         return _as_json(self.elements, self.codec)
 
     def _pixel_value(self) -> tuple[int, int]:
+        """Where the pixel data's value starts, and its stated length."""
         start = self.pixels_at + (8 if self.syntax == IMPLICIT_SYNTAX else 12)
         return start, int.from_bytes(self.data[start - 4 : start], "little")
 
-    def samples(self, buffer: bytearray | None = None) -> np.ndarray | None:
+    def samples(self) -> np.ndarray | None:
         """The stored samples as frames x rows x columns x channels; None if absent, compressed or cut short.
 
-        The array is a view of the file's bytes, or of ``buffer``, a copy of them that is to be edited.
+        The array is a view of ``data``, so it can be edited if that is a bytearray.
         """
-        rows, columns, bits = (self.value(tag, int) or 0 for tag in ("00280010", "00280011", "00280100"))
-        frames, channels = self.value("00280008", int) or 1, self.value("00280002", int) or 1
+        rows, columns, bits = (self.value(tag, int) or 0 for tag in (tags.ROWS, tags.COLUMNS, tags.BITS_ALLOCATED))
+        frames, channels = self.value(tags.FRAME_COUNT, int) or 1, self.value(tags.SAMPLES_PER_PIXEL, int) or 1
         if self.syntax not in (IMPLICIT_SYNTAX, EXPLICIT_SYNTAX) or bits not in (8, 16):
             return None
         count = frames * rows * columns * channels
@@ -187,9 +209,9 @@ class DicomFile:
             return None
         if min(length, len(self.data) - start) < count * bits // 8:
             return None
-        sample_type = f"<{'i' if self.value('00280103', int) else 'u'}{bits // 8}"
-        flat = np.frombuffer(self.data if buffer is None else buffer, sample_type, count, start)
-        if self.value("00280006", int) == 1:
+        sample_type = f"<{'i' if self.value(tags.IS_SIGNED, int) else 'u'}{bits // 8}"
+        flat = np.frombuffer(self.data, sample_type, count, start)
+        if self.value(tags.PLANAR_LAYOUT, int) == 1:
             return flat.reshape(frames, channels, rows, columns).transpose(0, 2, 3, 1)
         return flat.reshape(frames, rows, columns, channels)
 
@@ -211,19 +233,34 @@ def parse(data: bytes) -> DicomFile:
     try:
         while data.startswith(b"\x02\x00", at):
             tag, element, at = _read_element(data, at, explicit=True)
-            if tag == "00020010" and element.vr == "UI":
+            if tag == tags.TRANSFER_SYNTAX and element.vr == "UI":
                 syntax = element.value.decode("latin-1").rstrip(" \0")
         if syntax in _UNSUPPORTED_SYNTAXES:
             raise BadFile("big-endian and deflated files are not supported")
         while at < len(data) and not data.startswith(_PIXEL_DATA, at):
-            tag, elements[tag], at = _read_element(data, at, syntax != IMPLICIT_SYNTAX)
+            tag, element, at = _read_element(data, at, syntax != IMPLICIT_SYNTAX)
+            elements[tag] = element
     except struct.error:
-        raise BadFile("file ends inside its header") from None
+        raise _CutShort from None
     except RecursionError:
         raise BadFile("header has sequences nested too deeply") from None
     return DicomFile(data, syntax, elements, at)
 
 
+def parse_header(file: BinaryIO, first_read: int = _FIRST_READ_BYTES) -> DicomFile:
+    """Like :func:`parse`, but from an open file, which is read only until its pixel data begins."""
+    data, wanted = b"", max(first_read, 132)
+    while True:
+        data += file.read(wanted - len(data))
+        if len(data) < wanted:
+            return parse(data)
+        with suppress(_CutShort):
+            header = parse(data)
+            if header.pixels_at < len(data):
+                return header
+        wanted *= 2
+
+
 def text_element(vr: str, text: str) -> Element:
     raw = text.encode("ascii", "replace")
     return Element(vr, raw + (b"\0" if vr == "UI" else b" ") * (len(raw) % 2))
@@ -235,18 +272,23 @@ def _encode(elements: dict[str, Element], explicit: bool) -> bytes:
         if vr == "SQ":
             items = [_encode(item, explicit) for item in value]
             value = b"".join(_ITEM + struct.pack("<I", len(item)) + item for item in items)
-        layout = "<HH0sI" if not explicit else "<HH4sI" if vr in _LONG_LENGTH else "<HH2sH"
-        parts += [struct.pack(layout, int(tag[:4], 16), int(tag[4:], 16), vr.encode("latin-1"), len(value)), value]
+        parts.append(struct.pack("<HH", int(tag[:4], 16), int(tag[4:], 16)))
+        if explicit:
+            parts.append(struct.pack("<4sI" if vr in _LONG_LENGTH else "<2sH", vr.encode("latin-1"), len(value)))
+        else:
+            parts.append(struct.pack("<I", len(value)))
+        parts.append(value)
     return b"".join(parts)
 
 
 def encode(elements: dict[str, Element], syntax: str, pixel_element: bytes = b"") -> bytes:
     """A whole file with a blank preamble and a file meta group that is made from ``elements`` alone."""
     blank = Element("UI", b"")
+    # The meta group's version, class, instance, transfer syntax and writer; its length comes last.
     meta = {
         "00020001": Element("OB", b"\x00\x01"),
-        "00020002": elements.get("00080016", blank),
-        "00020003": elements.get("00080018", blank),
+        "00020002": elements.get(tags.CLASS_UID, blank),
+        "00020003": elements.get(tags.INSTANCE_UID, blank),
         "00020010": text_element("UI", syntax),
         "00020012": text_element("UI", _IMPLEMENTATION_UID),
     }

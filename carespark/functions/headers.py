@@ -6,110 +6,142 @@ the tags that the wanted fields need, so the rest of the text is skipped rather
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carespark.formats import tags
 from carespark.functions.once import once
 
 # Values are read as text whatever their JSON type, so that one odd value can't spoil the others.
-_ELEMENT = "struct<Value:array<string>>"
+_ELEMENT = "struct<vr:string,Value:array<string>>"
+# A date and a time of day as DICOM writes them, with a group for each part from the year to the second.
+_DATE_AND_TIME = r"^(?!0000)(\d{4})(\d\d)(\d\d) ([01]\d|2[0-3])([0-5]\d)([0-5]\d(?:\.\d{1,6})?)\z"
 
 
 class Field(NamedTuple):
-    """A top-level header key, the type it is parsed as, and the SQL that turns it (``{}``) into the value."""
+    """A top-level header key, the type that it is parsed as, and how the wanted value is read from that."""
 
     key: str
     parsed_as: str
-    sql: str
+    read: Callable[[Column], Column]
+
+
+def _first_value(element: Column) -> Column:
+    return F.nullif(F.get(element["Value"], 0), F.lit(""))
 
 
 def text(tag: str) -> Field:
     """The first value of a tag; null if it is absent or empty."""
-    return Field(tag, _ELEMENT, "nullif(get({}.Value, 0), '')")
+    return Field(tag, _ELEMENT, _first_value)
 
 
 def text_or_blank(tag: str) -> Field:
     """The first value of a tag; ``''`` if the tag is there but empty, and null if it is absent."""
-    return Field(tag, "struct<vr:string,Value:array<string>>", "nvl2({0}.vr, coalesce(get({0}.Value, 0), ''), NULL)")
+
+    def read(element: Column) -> Column:
+        return F.when(element.isNotNull(), F.coalesce(_first_value(element), F.lit("")))
+
+    return Field(tag, _ELEMENT, read)
 
 
 def texts(tag: str) -> Field:
     """All values of a tag."""
-    return Field(tag, _ELEMENT, "{}.Value")
+    return Field(tag, _ELEMENT, lambda element: element["Value"])
+
 
+def mentions(tag: str, word: str) -> Field:
+    """Whether any value of a tag contains ``word``, in exactly that case."""
+    # No value holds a backslash, which is what separates values in a file.
+    return Field(tag, _ELEMENT, lambda element: F.concat_ws("\\", element["Value"]).contains(word))
 
-def element(tag: str) -> Field:
+
+def whole_element(tag: str) -> Field:
     """A tag's whole element, with its VR and values, as a variant."""
-    return Field(tag, "variant", "{}")
+    return Field(tag, "variant", lambda element: element)
 
 
 def whole_number(tag: str) -> Field:
-    return Field(tag, _ELEMENT, "try_cast(try_cast(get({}.Value, 0) AS double) AS int)")
+    """The first value of a tag as an integer, also if it is written like ``3.0``."""
+    return Field(tag, _ELEMENT, lambda element: _first_value(element).try_cast("double").try_cast("int"))
 
 
 def person_name(tag: str) -> Field:
-    return Field(tag, _ELEMENT, "nullif(get_json_object(get({}.Value, 0), '$.Alphabetic'), '')")
+    """The alphabetic form of the first name in a tag, such as ``Family^Given``."""
+
+    def read(element: Column) -> Column:
+        return F.nullif(F.get_json_object(_first_value(element), "$.Alphabetic"), F.lit(""))
+
+    return Field(tag, _ELEMENT, read)
 
 
 def nested_text(sequence: str, tag: str) -> Field:
     """The first value of ``tag`` in the first item of a sequence."""
-    item = f"from_json(get({{}}.Value, 0), '`{tag}` {_ELEMENT}')"
-    return Field(sequence, _ELEMENT, text(tag).sql.format(f"{item}.`{tag}`"))
+
+    def read(element: Column) -> Column:
+        item = F.from_json(_first_value(element), f"`{tag}` {_ELEMENT}")
+        return _first_value(item[tag])
+
+    return Field(sequence, _ELEMENT, read)
 
 
 def plain(key: str, type_name: str = "string") -> Field:
     """A key that the catalog adds beside the tags, such as ``hash`` or ``img_max``."""
-    return Field(key, "string", f"try_cast({{}} AS {type_name})")
-
-
-IMAGE_TYPE = texts("00080008")
-INSTANCE_UID = text("00080018")
-STUDY_DATE = text("00080020")
-SERIES_DATE = text("00080021")
-CONTENT_DATE = text("00080023")
-STUDY_TIME = text("00080030")
-CONTENT_TIME = text("00080033")
-ACCESSION_NUMBER = text("00080050")
-MODALITY = text("00080060")
-STUDY_DESCRIPTION = text("00081030")
-SERIES_DESCRIPTION = text("0008103E")
-ANATOMIC_REGION = nested_text("00082218", "00080104")
-PATIENT_NAME = person_name("00100010")
-PATIENT_ID = text("00100020")
-STUDY_UID = text("0020000D")
-SERIES_UID = text("0020000E")
-INSTANCE_NUMBER = whole_number("00200013")
-PROJECTION = nested_text("00540220", "00080104")
-IS_AXIAL = IMAGE_TYPE._replace(sql="contains(concat_ws(' ', {}.Value), 'AXIAL')")
+    return Field(key, "string", lambda value: value.try_cast(type_name))
+
+
+IMAGE_TYPE = texts(tags.IMAGE_TYPE)
+IS_AXIAL = mentions(tags.IMAGE_TYPE, "AXIAL")
+INSTANCE_UID = text(tags.INSTANCE_UID)
+STUDY_DATE = text(tags.STUDY_DATE)
+SERIES_DATE = text(tags.SERIES_DATE)
+CONTENT_DATE = text(tags.CONTENT_DATE)
+STUDY_TIME = text(tags.STUDY_TIME)
+CONTENT_TIME = text(tags.CONTENT_TIME)
+ACCESSION_NUMBER = text(tags.ACCESSION_NUMBER)
+MODALITY = text(tags.MODALITY)
+STUDY_DESCRIPTION = text(tags.STUDY_DESCRIPTION)
+SERIES_DESCRIPTION = text(tags.SERIES_DESCRIPTION)
+ANATOMIC_REGION = nested_text(tags.ANATOMIC_REGION, tags.CODE_MEANING)
+PATIENT_NAME = person_name(tags.PATIENT_NAME)
+PATIENT_ID = text(tags.PATIENT_ID)
+STUDY_UID = text(tags.STUDY_UID)
+SERIES_UID = text(tags.SERIES_UID)
+INSTANCE_NUMBER = whole_number(tags.INSTANCE_NUMBER)
+PROJECTION = nested_text(tags.PROJECTION, tags.CODE_MEANING)
 HASH = plain("hash")
-IS_JSON = HASH._replace(sql="_header IS NOT NULL")
 IMG_MIN = plain("img_min", "double")
 IMG_MAX = plain("img_max", "double")
 
 
-def with_fields(df: DataFrame, header: str = "meta", /, **fields: Field) -> DataFrame:
-    """Add a column per field of the JSON in column ``header``; all are null where it is null or not JSON."""
+def _with_parsed(df: DataFrame, header: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Add the fields, and ``_header``, which is null unless the text is one well-formed JSON object."""
     keys = ",".join(dict.fromkeys(f"`{field.key}`:{field.parsed_as}" for field in fields.values()))
-    # Spark returns what it could read of a broken text. An end marker behind the header is reached only
-    # if all of it was well formed.
-    parsed = (
-        f"""from_json(concat('[', `{header}`, ',{{"_end":true}}]'), 'array<struct<{keys},_end:boolean>>',"""
-        " map('allowSingleQuotes', 'false'))"
-    )
-    whole = "if(size(_parsed) = 2 AND get(_parsed, 1)._end, get(_parsed, 0), NULL)"
-    values = {name: F.expr(field.sql.format(f"_header.`{field.key}`")) for name, field in fields.items()}
+    # Spark returns what it could read of a broken text. So the header is parsed as the first item of a
+    # list whose second item, an end marker, is reached only if all of the header was well formed.
+    with_marker = F.concat(F.lit("["), F.col(f"`{header}`"), F.lit(',{"_end":true}]'))
+    items = F.from_json(with_marker, f"array<struct<{keys},_end:boolean>>", {"allowSingleQuotes": "false"})
     return (
-        df.select("*", once(parsed, "_parsed"))
-        .selectExpr("*", f"{whole} AS _header")
-        .withColumns(values)
-        .drop("_parsed", "_header")
+        df.select("*", once(items, "_items"))
+        .selectExpr("*", "if(size(_items) = 2 AND get(_items, 1)._end, get(_items, 0), NULL) AS _header")
+        .withColumns({name: field.read(F.col(f"_header.`{field.key}`")) for name, field in fields.items()})
     )
 
 
+def with_fields(df: DataFrame, header: str = "meta", /, **fields: Field) -> DataFrame:
+    """Add a column per field of the JSON in column ``header``; tags are null where it is null or not JSON."""
+    return _with_parsed(df, header, fields).drop("_items", "_header")
+
+
+def readable_with_fields(df: DataFrame, header: str = "meta", /, **fields: Field) -> DataFrame:
+    """Like :func:`with_fields`, but without the rows whose header is null or not JSON."""
+    return _with_parsed(df, header, fields).where("_header IS NOT NULL").drop("_items", "_header")
+
+
 def dicom_timestamp(date: Column | str, time: Column | str) -> Column:
     """A ``yyyyMMdd`` date with an ``HHmmss[.ffffff]`` time as an instant in UTC; null unless both are real."""
     moment = F.concat(date, F.lit(" "), time)
-    shape = r"^(?!0000)(\d{4})(\d\d)(\d\d) ([01]\d|2[0-3])([0-5]\d)([0-5]\d(?:\.\d{1,6})?)\z"
-    return F.when(moment.rlike(shape), F.regexp_replace(moment, shape, "$1-$2-$3T$4:$5:$6Z").try_cast("timestamp"))
+    in_iso_form = F.regexp_replace(moment, _DATE_AND_TIME, "$1-$2-$3T$4:$5:$6Z")
+    return F.when(moment.rlike(_DATE_AND_TIME), in_iso_form.try_cast("timestamp"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.functions.fhir import resource_target
@@ -18,47 +18,46 @@ LINKS = {
     "Claim.provider": "Practitioner",
     "MedicationRequest.requester": "Practitioner",
 }
+OUTCOMES = ("missing", "same_bundle", "other_bundle", "dangling")
 
 
-def audit_links(entries: DataFrame) -> DataFrame:
-    """Per sending folder and field, how many links are missing, resolve in or outside their bundle, or dangle."""
-    kind = F.col("resource_type")
+def _mentions(entries: DataFrame) -> DataFrame:
+    """A row per mention of a ``target`` id of a ``wanted`` type: by a ``field``, or else by the resource itself."""
 
-    def mention(owner: str, field: str | None, wanted: str, target):
-        fields = [F.lit(field).cast("string").alias("field"), F.lit(wanted).alias("wanted"), target.alias("target")]
-        return F.when(kind == owner, F.struct(*fields))
+    def mention(owner: str, field: str | None, wanted: str, target: Column) -> Column:
+        values = [F.lit(field).cast("string").alias("field"), F.lit(wanted).alias("wanted"), target.alias("target")]
+        return F.when(F.col("resource_type") == owner, F.struct(*values))
 
-    # A mention without a field is the resource itself.
     mentions = [mention(wanted, None, wanted, F.col("resource_id")) for wanted in dict.fromkeys(LINKS.values())]
     for field, wanted in LINKS.items():
         owner, name = field.split(".")
         mentions.append(mention(owner, field, wanted, resource_target(name)))
-    uses = ", ".join(f"'{field}', count_if(field = '{field}')" for field in LINKS)
+    return entries.select("bundle_path", F.inline(F.array(*mentions))).where("wanted IS NOT NULL")
+
+
+def audit_links(entries: DataFrame) -> DataFrame:
+    """Per sending folder and field, how many links are missing, resolve in or outside their bundle, or dangle.
+
+    Links are counted per bundle and target first, which also settles those that stay within their bundle.
+    """
+    uses = [F.struct(F.lit(field).alias("field"), F.count_if(F.col("field") == field).alias("n")) for field in LINKS]
     per_bundle = cut_lineage(
-        entries.select("bundle_path", F.inline(F.array(*mentions)))
-        .where("wanted IS NOT NULL")
+        _mentions(entries)
         .groupBy("bundle_path", "wanted", "target")
-        .agg(F.expr("bool_or(field IS NULL) AS here"), F.expr(f"map({uses}) AS uses"))
+        .agg(F.bool_or(F.isnull("field")).alias("here"), F.array(*uses).alias("uses"))
     )
-    present = per_bundle.where("here").selectExpr("wanted", "target", "true AS anywhere").distinct()
+    present = per_bundle.where("here").select("wanted", "target", F.lit(True).alias("anywhere")).distinct()
     outcome = (
-        "CASE WHEN target IS NULL THEN 'missing' WHEN here THEN 'same_bundle'"
-        " WHEN anywhere THEN 'other_bundle' ELSE 'dangling' END"
+        F.when(F.isnull("target"), "missing")
+        .when(F.col("here"), "same_bundle")
+        .when(F.col("anywhere"), "other_bundle")
+        .otherwise("dangling")
     )
+    by_outcome = [F.sum(F.when(F.col("outcome") == name, F.col("n")).otherwise(0)).alias(name) for name in OUTCOMES]
     return (
         lookup_join(per_bundle, present, ["wanted", "target"], "left")
-        .select(
-            parent_folder("bundle_path").alias("folder"),
-            F.expr(f"{outcome} AS outcome"),
-            F.expr("explode(uses) AS (field, n)"),
-        )
+        .select(parent_folder("bundle_path").alias("folder"), outcome.alias("outcome"), F.inline("uses"))
         .where("n > 0")
         .groupBy("folder", "field")
-        .agg(
-            F.sum("n").alias("checked"),
-            *[
-                F.expr(f"sum(if(outcome = '{o}', n, 0)) AS {o}")
-                for o in ("missing", "same_bundle", "other_bundle", "dangling")
-            ],
-        )
+        .agg(F.sum("n").alias("checked"), *by_outcome)
     )

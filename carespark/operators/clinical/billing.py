@@ -72,7 +72,7 @@ def provider_billing(entries: DataFrame) -> DataFrame:
         Practitioner={"provider_id": F.col("resource_id"), "active": resource_value("active", BooleanType())},
     )
     providers = (
-        current.where("provider_id IS NOT NULL AND NOT status <=> 'cancelled'")
+        current.where("provider_id IS NOT NULL AND status IS DISTINCT FROM 'cancelled'")
         .groupBy("provider_id")
         .agg(
             F.expr("bool_or(resource_type = 'Practitioner') AS listed"),

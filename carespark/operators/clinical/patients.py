@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from carespark.functions.fhir import MONEY, resource_target, resource_text, reso
 from carespark.operators.clinical.versions import current_versions
 from carespark.operators.components import connected_components
 from carespark.operators.joins import lookup_join, pair_join
-from carespark.session import cut_lineage, run_together
+from carespark.session import cut_lineage, run_together, write_through
 from carespark.sources.bundles import IDENTIFIERS
 
+_COUNTED_KINDS = ("files", "studies", "series")
+
 
 def patient_overview(entries: DataFrame) -> DataFrame:
     """Each patient's demographics with counts of their current conditions, claims and medication.
@@ -103,20 +107,54 @@ def identity_groups(entries: DataFrame) -> DataFrame:
     Ids are linked to their identifiers and not to each other, so a placeholder value that a million
     records share makes a million edges, not a trillion.
     """
-    patients = entries.where("resource_type = 'Patient' AND resource_id IS NOT NULL").select(
-        F.concat(F.lit("p"), "resource_id").alias("src"), resource_value("identifier", IDENTIFIERS).alias("identifiers")
-    )
-    links = (
-        "transform(filter(identifiers, i -> i.system != '' AND i.value != ''), i -> to_json(array(i.system, i.value)))"
+    patients = entries.where("resource_type = 'Patient' AND resource_id IS NOT NULL")
+    usable = F.filter(
+        resource_value("identifier", IDENTIFIERS), lambda item: (item["system"] != "") & (item["value"] != "")
+    )
+    # A patient's node is its id after a "p", and an identifier's node is a JSON list, so the two never clash.
+    patient_node = F.concat(F.lit("p"), "resource_id")
+    identifier_nodes = F.transform(usable, lambda item: F.to_json(F.array(item["system"], item["value"])))
+    links = patients.select(patient_node.alias("src"), F.explode_outer(identifier_nodes).alias("dst"))
+    components = connected_components(links.withColumn("dst", F.coalesce("dst", "src")))
+    members = components.where("node LIKE 'p%'").selectExpr("substr(node, 2) AS patient_id", "component")
+    persons = members.groupBy("component").agg(F.min("patient_id").alias("person_id"), F.count("*").alias("records"))
+    return lookup_join(members, persons, ["component"]).drop("component")
+
+
+def _record_numbers(entries: DataFrame, system: str) -> DataFrame:
+    """A row per current patient and distinct record ``number``, which is null for a patient without one."""
+    identifiers = F.filter(
+        resource_value("identifier", IDENTIFIERS), lambda item: (item["system"] == system) & (item["value"] != "")
     )
-    edges = patients.selectExpr("src", f"explode_outer({links}) AS link").selectExpr(
-        "src", "coalesce(link, src) AS dst"
+    patients = current_versions(entries, Patient={"numbers": F.array_distinct(identifiers["value"])})
+    return patients.selectExpr(
+        "resource_id AS patient_id", "size(numbers) > 1 AS has_several", "explode_outer(numbers) AS number"
     )
-    members = (
-        connected_components(edges).where("node LIKE 'p%'").selectExpr("substr(node, 2) AS patient_id", "component")
+
+
+def _filed_items(catalog: DataFrame) -> DataFrame:
+    """What is filed under each record ``number``: a row per ``kind`` of thing and distinct ``item``."""
+    fields = {
+        "studies": headers.STUDY_UID,
+        "series": headers.SERIES_UID,
+        "modality": headers.MODALITY,
+        "study_date": headers.STUDY_DATE,
+    }
+    images = headers.with_fields(catalog, number=headers.PATIENT_ID, **fields).withColumnRenamed("path", "files")
+    return images.unpivot("number", ["files", *fields], "kind", "item").dropna().distinct()
+
+
+def _counted_twice(patients: DataFrame, items: DataFrame) -> DataFrame:
+    """Negative counts for each file, study or series that a patient reaches through several of their numbers."""
+    counted = items.where(F.col("kind").isin(*_COUNTED_KINDS))
+    under_several = counted.groupBy("kind", "item").count().where("count > 1")
+    shared = lookup_join(counted, write_through(under_several), ["kind", "item"], "left_semi")
+    return (
+        pair_join(patients.where("has_several"), write_through(shared), ["number"])
+        .groupBy("patient_id", "kind", "item")
+        .count()
+        .selectExpr("patient_id", *[f"if(kind = '{kind}', 1 - count, 0) AS {kind}" for kind in _COUNTED_KINDS])
     )
-    persons = members.groupBy("component").agg(F.min("patient_id").alias("person_id"), F.count("*").alias("records"))
-    return lookup_join(members, persons, ["component"]).drop("component")
 
 
 def imaging_links(entries: DataFrame, catalog: DataFrame, record_number_system: str) -> DataFrame:
@@ -126,49 +164,20 @@ def imaging_links(entries: DataFrame, catalog: DataFrame, record_number_system:
     its images to each of them. Only a file, study or series that is filed under several numbers is
     followed to the patients who hold several, to take off what was counted twice.
     """
-    numbers = F.filter(
-        resource_value("identifier", IDENTIFIERS), lambda i: (i["system"] == record_number_system) & (i["value"] != "")
-    )
-    patients = current_versions(entries, Patient={"numbers": F.array_distinct(numbers["value"])}).selectExpr(
-        "resource_id AS patient_id", "size(numbers) > 1 AS has_several", "explode_outer(numbers) AS number"
-    )
-    images = headers.with_fields(
-        catalog,
-        number=headers.PATIENT_ID,
-        studies=headers.STUDY_UID,
-        series=headers.SERIES_UID,
-        modality=headers.MODALITY,
-        study_date=headers.STUDY_DATE,
-    )
-    kinds = ("files", "studies", "series")
-    listed = ", ".join(f"'{kind}', {kind}" for kind in (*kinds, "modality", "study_date"))
-    items = images.withColumnRenamed("path", "files").selectExpr("number", f"explode(map({listed})) AS (kind, item)")
-    patients, items = run_together(
-        entries.sparkSession, [lambda: cut_lineage(patients), lambda: cut_lineage(items.dropna().distinct())]
-    )
-
+    inputs = (_record_numbers(entries, record_number_system), _filed_items(catalog))
+    patients, items = run_together(entries.sparkSession, [partial(cut_lineage, df) for df in inputs])
     per_number = items.groupBy("number").agg(
-        *[F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds],
-        F.expr("collect_set(if(kind = 'modality', item, NULL)) AS modalities"),
-        F.expr("max(if(kind = 'study_date', item, NULL)) AS last_study_date"),
-    )
-    counted = items.where(F.col("kind").isin(*kinds))
-    shared = lookup_join(
-        counted, counted.groupBy("kind", "item").count().where("count > 1"), ["kind", "item"], "left_semi"
-    )
-    counted_twice = (
-        pair_join(patients.where("has_several"), cut_lineage(shared), ["number"])
-        .groupBy("patient_id", "kind", "item")
-        .count()
-        .selectExpr("patient_id", *[f"if(kind = '{kind}', 1 - count, 0) AS {kind}" for kind in kinds])
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in _COUNTED_KINDS],
+        F.expr("collect_set(item) FILTER (WHERE kind = 'modality') AS modalities"),
+        F.expr("max(item) FILTER (WHERE kind = 'study_date') AS last_study_date"),
     )
     return (
         lookup_join(patients, per_number, ["number"], "left")
-        .unionByName(counted_twice, allowMissingColumns=True)
+        .unionByName(_counted_twice(patients, items), allowMissingColumns=True)
         .groupBy("patient_id")
         .agg(
-            *[F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds],
-            F.expr("array_sort(array_distinct(flatten(collect_set(modalities)))) AS modalities"),
-            F.expr("max(last_study_date) AS last_study_date"),
+            *[F.zeroifnull(F.sum(kind)).alias(kind) for kind in _COUNTED_KINDS],
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("modalities")))).alias("modalities"),
+            F.max("last_study_date").alias("last_study_date"),
         )
     )

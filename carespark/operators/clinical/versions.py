@@ -39,6 +39,5 @@ def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
     merged = latest_per_key(both, RESOURCE_KEY, [*VERSION, "_stored"], F.bool_or("_stored").alias("_known"))
-    return merged.withColumn(
-        "change", F.expr("if(_known AND NOT _stored, 'updated', change)")
-    ).drop("_stored", "_known")
+    change = F.expr("if(_known AND NOT _stored, 'updated', change)")
+    return merged.withColumn("change", change).drop("_stored", "_known")

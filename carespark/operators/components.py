@@ -22,9 +22,11 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     ends = encoded.indices.to_numpy()
     priority = np.empty(len(encoded.dictionary), np.int64)
     priority[ends] = np.concatenate([edges["src_priority"].to_numpy(), edges["dst_priority"].to_numpy()])
+    # Nodes are renumbered by priority, so that the least number in a group is its root.
     by_priority = np.argsort(priority)
     src, dst = np.split(np.argsort(by_priority)[ends], 2)
     root = np.arange(len(priority))
+    # Union-find on all edges at once: hang the greater root under the lesser, then flatten the trees.
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():

@@ -128,14 +128,19 @@ def residue_contacts(nodes: DataFrame, below: float = CONTACT_ANGSTROM) -> DataF
 
 def graph_sizes(atoms: DataFrame, nodes: DataFrame, edges: DataFrame, atom_name: str = ALPHA_CARBON) -> DataFrame:
     """Per structure that has atoms: its ``atoms``, ``residue_rows``, ``nodes``, ``chains`` and ``edges``."""
-    atom_counts = atoms.groupBy("structure_id").agg(
-        F.count("*").alias("atoms"), F.count_if(is_residue_row(atom_name)).alias("residue_rows")
+    counted = (
+        atoms.select("structure_id", is_residue_row(atom_name).alias("is_residue_row"))
+        .unionByName(nodes.select("structure_id", "chain_id"), allowMissingColumns=True)
+        .unionByName(edges.select("structure_id", "kind"), allowMissingColumns=True)
     )
-    node_counts = nodes.groupBy("structure_id").agg(
-        F.count("*").alias("nodes"), F.count_distinct("chain_id").alias("chains")
+    return counted.groupBy("structure_id").agg(
+        F.count("is_residue_row").alias("atoms"),
+        F.count_if("is_residue_row").alias("residue_rows"),
+        F.count("chain_id").alias("nodes"),
+        # A chain is named by one character, so this set stays small.
+        F.size(F.collect_set("chain_id")).cast("bigint").alias("chains"),
+        F.count("kind").alias("edges"),
     )
-    edge_counts = edges.groupBy("structure_id").agg(F.count("*").alias("edges"))
-    return atom_counts.join(node_counts, "structure_id", "left").join(edge_counts, "structure_id", "left").fillna(0)
 
 
 def best_structures(structures: DataFrame) -> DataFrame:

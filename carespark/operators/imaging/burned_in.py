@@ -1,4 +1,4 @@
-"""Personal data that is burned into the picture: reading it, judging it and blanking it."""
+"""Words that are burned into the picture: reading them, and judging which are personal data."""
 
 from __future__ import annotations
 
@@ -6,21 +6,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespark.formats import BadFile, dicom
+from carespark.formats import tags
 from carespark.functions import headers
 from carespark.functions.text import without_accents
-from carespark.operators.imaging.describe import pixel_hash, pixel_statistics
-from carespark.operators.imaging.render import UNDECODABLE, decoded, to_8_bits
+from carespark.operators.imaging.reading import decoded
+from carespark.operators.imaging.render import to_8_bits
 from carespark.operators.joins import drop_unmatched_early, lookup_join
 from carespark.operators.models import ModelLoader
-from carespark.operators.sizing import deal_files
-from carespark.session import write_through
-from carespark.sources import folders, storage
-from carespark.sources.files import is_below_folder, map_files
+from carespark.operators.ordering import number_within
+from carespark.session import cut_lineage, write_through
+from carespark.sources.files import map_files
+from carespark.validation import require_positive
 
 BOX = ("box_left", "box_top", "box_width", "box_height")
 PLACE = ("path", *BOX)
 PADDING = 25
+WORDS_PER_ROW = 50_000
+# The tags whose words are personal data when they appear in the picture.
+ENTITY_TAGS = {
+    "PERSON": (tags.PATIENT_NAME, tags.PHYSICIAN_NAME),
+    "ID": (tags.PATIENT_ID, tags.ACCESSION_NUMBER),
+    "DATE_TIME": (tags.BIRTH_DATE,),
+    "LOCATION": (tags.INSTITUTION,),
+}
 # Words that are personal data by their form alone.
 ENTITY_PATTERNS = {
     "DATE_TIME": r"\d{4}([-/.])\d\d\1\d\d|\d\d?([-/.])\d\d?\2\d{4}|(19|20)\d\d(0[1-9]|1[0-2])[0-3]\d",
@@ -33,47 +41,83 @@ def _word(label: Column | str) -> Column:
     return F.nullif(F.lower(F.trim(label)), F.lit(""))
 
 
+def _best_findings(findings: DataFrame) -> DataFrame:
+    """Per box, the ``finding`` with the highest score, then the least entity type, then a positive verdict."""
+    preference = "score IS NULL, -score, entity_type, is_pii IS NOT TRUE"
+    return findings.groupBy(*PLACE).agg(
+        F.expr(f"min(struct({preference}, score, is_pii IS TRUE AS is_pii)) AS finding")
+    )
+
+
+def _identifying_words(catalog: DataFrame) -> DataFrame:
+    """Each path with every ``word``, in lower case, that is its patient's id or a piece of their name."""
+    name_pieces = F.split(F.coalesce(F.lower("name"), F.lit("")), r"\^")
+    return (
+        headers.with_fields(catalog, id=headers.PATIENT_ID, name=headers.PATIENT_NAME)
+        .select("path", F.explode(F.array_append(name_pieces, F.lower("id"))).alias("word"))
+        .where("word != ''")
+        .distinct()
+    )
+
+
 def judge_tokens(tokens: DataFrame, findings: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Add to each word that a text reader found the analyzer's best finding on exactly its box.
 
     ``is_pii`` says whether the word is the patient's id or a piece of their name in the image's own
     header. Without a ``catalog`` that comparison is switched off, and ``is_pii`` is false.
     """
-    preference = "score IS NULL, -score, entity_type, NOT is_pii <=> true"
-    best = findings.groupBy(*PLACE).agg(
-        F.expr(f"min(struct({preference}, score, is_pii <=> true AS is_pii)) AS finding")
-    )
-    judged = lookup_join(tokens, best, PLACE, "left")
+    judged = lookup_join(tokens, _best_findings(findings), PLACE, "left")
     if catalog is None:
         judged = judged.withColumn("in_header", F.lit(False))
     else:
-        read = drop_unmatched_early(catalog, tokens, ["path"])
-        identifying = (
-            headers.with_fields(read, id=headers.PATIENT_ID, name=headers.PATIENT_NAME)
-            .selectExpr("path", "explode(array_append(split(lower(coalesce(name, '')), '[\\\\^]'), lower(id))) AS word")
-            .where("word != ''")
-            .distinct()
-            .withColumn("in_header", F.lit(True))
-        )
-        judged = lookup_join(judged.withColumn("word", _word("label")), identifying, ["path", "word"], "left")
+        words = _identifying_words(drop_unmatched_early(catalog, tokens, ["path"])).withColumn("in_header", F.lit(True))
+        judged = lookup_join(judged.withColumn("word", _word("label")), words, ["path", "word"], "left")
     return judged.selectExpr(
         *tokens.columns,
-        "in_header <=> true AS is_pii",
+        "in_header IS TRUE AS is_pii",
         "finding.entity_type AS analyzer_entity_type",
         "finding.score AS analyzer_score",
-        "finding.is_pii <=> true AS analyzer_is_pii",
+        "finding.is_pii IS TRUE AS analyzer_is_pii",
     )
 
 
-def tokens_by_image(judged: DataFrame, name: str = "tokens") -> DataFrame:
+def tokens_by_image(judged: DataFrame, name: str = "tokens", words_per_row: int = WORDS_PER_ROW) -> DataFrame:
     """One row per image with its words as a list in reading order: by top, then left.
 
-    A word that was reported several times is listed once with its ``repeats``, so the list grows with
-    what is on the picture and not with how often the picture was read.
+    A word that was reported several times is listed once with its ``repeats``. An image with more than
+    ``words_per_row`` different words goes on in further rows, whose ``part`` counts up from 0.
     """
+    require_positive(words_per_row=words_per_row)
     fields = ["box_top", "box_left", *[c for c in judged.columns if c not in ("path", "box_top", "box_left")]]
-    once = judged.groupBy("path", *fields).agg(F.count("*").alias("repeats"))
-    return once.groupBy("path").agg(F.sort_array(F.collect_list(F.struct(*fields, "repeats"))).alias(name))
+    words = cut_lineage(judged.groupBy("path", *fields).agg(F.count("*").alias("repeats")))
+    parted = words.withColumn("part", F.lit(0))
+    crowded = words.groupBy("path").count().where(F.col("count") > words_per_row)
+    if not crowded.isEmpty():
+        crowded = write_through(crowded)
+        numbered = number_within(lookup_join(words, crowded, ["path"], "left_semi"), ["path"], fields, "part")
+        continued = numbered.withColumn("part", F.expr(f"int((part - 1) div {words_per_row})"))
+        parted = lookup_join(parted, crowded, ["path"], "left_anti").unionByName(continued)
+    return parted.groupBy("path", "part").agg(F.sort_array(F.collect_list(F.struct(*fields, "repeats"))).alias(name))
+
+
+def _padded_grey(frame: np.ndarray, padding: int) -> np.ndarray:
+    grey = to_8_bits(frame).mean(axis=2).astype(np.uint8)
+    background = np.bincount(grey.ravel()).argmax()
+    return np.pad(grey, padding, constant_values=background)
+
+
+def _entity_type(label: Column, header_texts: Column | None) -> Column:
+    """The first kind of personal data that a word is: by its file's header, if given, and then by its form."""
+    tests = []
+    if header_texts is not None:
+        # Overlays and readers often drop accents, so they don't count here.
+        word = _word(without_accents(label))
+        for entity in ENTITY_TAGS:
+            pieces = F.split(F.lower(without_accents(header_texts[entity])), r"[\s^=]+")
+            tests.append(F.when(F.array_contains(pieces, word), entity))
+    for entity, pattern in ENTITY_PATTERNS.items():
+        tests.append(F.when(F.trim(label).rlike(rf"^(?:{pattern})\z"), entity))
+    return F.coalesce(*tests)
 
 
 def recognise_text(
@@ -85,25 +129,17 @@ def recognise_text(
     background shade so that text at the edge is legible. It yields ``(word, confidence, left, top,
     width, height)``; the boxes returned here are in the frame's own coordinates. ``entity_type`` comes
     from the word's form or, with ``use_header``, from the identifiers in the file's own header. A frame
-    that the reader fails on gives one row with an ``error``.
+    that the reader fails on gives one row with an ``error``. The result can serve as findings for redaction.
     """
-    header_tags = {
-        "PERSON": ("00100010", "00080090"),
-        "ID": ("00100020", "00080050"),
-        "DATE_TIME": ("00100030",),
-        "LOCATION": ("00080080",),
-    }
 
     def read(reader, source):
         file, samples = decoded(source)
         if samples is None:
             return
-        known = [(entity, " ".join(file.value(tag) or "" for tag in tags)) for entity, tags in header_tags.items()]
+        known = [(entity, " ".join(file.value(tag) or "" for tag in held)) for entity, held in ENTITY_TAGS.items()]
         for number, frame in enumerate(samples):
-            grey = to_8_bits(frame).mean(axis=2).astype(np.uint8)
-            picture = np.pad(grey, padding, constant_values=np.bincount(grey.ravel()).argmax())
             try:
-                words = list(reader(picture))
+                words = list(reader(_padded_grey(frame, padding)))
             except Exception as error:
                 yield number, *[None] * 7, str(error) or type(error).__name__
                 continue
@@ -112,77 +148,9 @@ def recognise_text(
 
     boxes = ", ".join(f"{side} int" for side in BOX)
     schema = f"frame int, label string, conf double, {boxes}, _known map<string,string>, error string"
-    words = map_files(files, read, schema, setup=load_reader)
-    tests = [(entity, F.trim("label").rlike(rf"^(?:{pattern})\z")) for entity, pattern in ENTITY_PATTERNS.items()]
-    if use_header:
-        # Overlays and readers often drop accents, so they don't count here.
-        word = _word(without_accents("label"))
-        pieces = {e: F.split(F.lower(without_accents(F.col("_known")[e])), r"[\s^=]+") for e in header_tags}
-        tests = [(entity, F.array_contains(known, word)) for entity, known in pieces.items()] + tests
-    entity_type = F.coalesce(*[F.when(test, entity) for entity, test in tests])
-    return words.withColumn("entity_type", entity_type).withColumn("is_pii", F.isnotnull("entity_type")).drop("_known")
-
-
-def _boxes_by_image(files: DataFrame, findings: DataFrame, most_boxes: int) -> DataFrame:
-    """Per path, its number of distinct ``boxes``, and in ``cover`` a list of boxes that covers the same samples.
-
-    The boxes of an image with more than ``most_boxes`` are clipped and cut into strips of one row, and
-    only the longest strip from each position is kept. So no list is longer than its image has positions.
-    """
-    boxes = findings.where("is_pii").select(*PLACE).distinct()
-    crowded = boxes.groupBy("path").count().where(F.col("count") > most_boxes)
-    listed = [F.count("*").alias("boxes"), F.collect_list(F.array(*BOX)).alias("cover")]
-    if crowded.isEmpty():
-        return boxes.groupBy("path").agg(*listed)
-    crowded = write_through(crowded)
-    sizes = write_through(pixel_statistics(files.join(crowded, "path", "left_semi")).where("has_pixel"))
-    strips = (
-        lookup_join(boxes, sizes, ["path"])
-        .selectExpr(
-            "path",
-            "greatest(box_left, 0) AS x",
-            "least(bigint(box_left) + box_width, image_columns) AS x_end",
-            "greatest(box_top, 0) AS top",
-            "least(bigint(box_top) + box_height, image_rows) AS bottom",
-        )
-        .where("x < x_end AND top < bottom")
-        .withColumn("y", F.expr("explode(sequence(top, int(bottom) - 1))"))
-        .groupBy("path", "x", "y")
-        .agg(F.expr("array(x, y, int(max(x_end)) - x, 1) AS strip"))
-        .groupBy("path")
-        .agg(F.collect_list("strip").alias("cover"))
+    return (
+        map_files(files, read, schema, setup=load_reader)
+        .withColumn("entity_type", _entity_type(F.col("label"), F.col("_known") if use_header else None))
+        .withColumn("is_pii", F.isnotnull("entity_type"))
+        .drop("_known")
     )
-    sparse = lookup_join(boxes, crowded, ["path"], "left_anti").groupBy("path").agg(*listed)
-    return sparse.union(crowded.join(strips, "path", "left"))
-
-
-def redact_files(files: DataFrame, findings: DataFrame, folder: str, most_boxes: int = 10_000) -> DataFrame:
-    """Copy each file to ``folder/path`` with the boxes of its personal-data findings blanked in all frames.
-
-    Covered samples get the image's least value, and no other byte changes. A file whose picture can't
-    be decoded might still show personal data, so it is not copied and has the reason in ``withheld``.
-    """
-    folder = folders.qualify(files.sparkSession, folder)
-
-    def redact(source, path, boxes, cover):
-        if source == f"{folder}/{path}".removeprefix("file:"):
-            raise ValueError("The output folder must not be the source folder")
-        try:
-            file = dicom.parse(storage.read_bytes(source))
-            edited = bytearray(file.data)
-            samples = file.samples(edited)
-            if samples is None or not is_below_folder(path):
-                raise BadFile(UNDECODABLE if samples is None else "path leads outside the output folder")
-        except BadFile as problem:
-            yield None, None, None, str(problem)
-            return
-        covered = np.zeros(samples.shape[1:3], bool)
-        for left, top, width, height in cover or ():
-            covered[max(top, 0) : max(top + height, 0), max(left, 0) : max(left + width, 0)] = True
-        samples[:, covered] = samples.min()
-        storage.write_bytes(f"{folder}/{path}", edited)
-        yield boxes or 0, int(covered.sum()), pixel_hash(samples), None
-
-    schema = "boxes bigint, covered bigint, pixel_hash string, withheld string"
-    marked = deal_files(files.join(_boxes_by_image(files, findings, most_boxes), "path", "left"))
-    return map_files(marked, redact, schema, ["path", "boxes", "cover"], keep=["path"])

@@ -1,7 +1,7 @@
 """Removing identifiers from DICOM headers, in stored JSON or in the files themselves.
 
 The policy is an allow-list: listed tags are kept or get pseudonyms, and every other tag is dropped,
-private and nested ones included. Text burned into the picture is a separate job.
+private and nested ones included.
 """
 
 from __future__ import annotations
@@ -10,28 +10,30 @@ import hmac
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespark.formats import BadFile, dicom
+from carespark.formats import BadFile, dicom, tags
 from carespark.functions import headers
 from carespark.functions.pseudonyms import PseudonymKey, pseudonym, restored, substitute
+from carespark.operators.imaging import reading
+from carespark.operators.imaging.redaction import blanked
 from carespark.operators.sizing import spread
 from carespark.sources import storage
 from carespark.sources.files import map_files
 
-# The study, series and instance UIDs, which name a copy's folders and file.
-UID_TAGS = ("0020000D", "0020000E", "00080018")
-# Those, the accession number and the patient id.
-PSEUDONYMISED_TAGS = (*UID_TAGS, "00080050", "00100020")
-# Study date, series date and study time.
-KEPT_TAGS = ("00080020", "00080021", "00080030")
+# The UIDs that name a copy's folders and file, and what is pseudonymised and kept by default.
+UID_TAGS = (tags.STUDY_UID, tags.SERIES_UID, tags.INSTANCE_UID)
+PSEUDONYMISED_TAGS = (*UID_TAGS, tags.ACCESSION_NUMBER, tags.PATIENT_ID)
+KEPT_TAGS = (tags.STUDY_DATE, tags.SERIES_DATE, tags.STUDY_TIME)
 # What a viewer needs: character set, image type, class, modality, numbering, position and pixel layout.
 IMAGE_TAGS = frozenset(
     "00080005 00080008 00080016 00080060 00180050 00180088 00200011 00200013 00200032 00200037 00201041 "
     "00280002 00280004 00280006 00280008 00280010 00280011 00280030 00280100 00280101 00280102 00280103 "
     "00281050 00281051 00281052 00281053".split()
 )
+# File systems allow 255 bytes in a name, and the instance UID gets an extension.
+_LONGEST_UID = 249
 
 
 @dataclass(frozen=True)
@@ -67,11 +69,10 @@ def crosswalk(catalog: DataFrame, key: PseudonymKey, policy: TagPolicy = DEFAULT
 
     The result links pseudonyms to people, so guard it like the key.
     """
-    values = headers.with_fields(catalog, **{f"tag_{tag}": headers.text(tag) for tag in policy.replaced})
-    listed = ", ".join(f"'{tag}', tag_{tag}" for tag in policy.replaced)
+    values = headers.with_fields(catalog, **{tag: headers.text(tag) for tag in policy.replaced})
     is_uid = F.col("tag").isin(*filter(_is_uid, policy.replaced))
     return (
-        values.selectExpr(f"explode(map({listed})) AS (tag, original)")
+        values.unpivot([], list(policy.replaced), "tag", "original")
         .dropna()
         .distinct()
         .transform(spread)
@@ -80,59 +81,68 @@ def crosswalk(catalog: DataFrame, key: PseudonymKey, policy: TagPolicy = DEFAULT
     )
 
 
+def _kept_element(element: Column) -> Column:
+    return F.when(F.try_variant_get(element, "$.vr", "string") != "SQ", element)
+
+
+def _replaced_element(tag: str, value: Column) -> Column:
+    vr, values = F.lit(dicom.KNOWN_VRS.get(tag, "LO")), F.when(value != "", F.array(value))
+    return F.when(value.isNotNull(), F.struct(vr.alias("vr"), values.alias("Value")))
+
+
 def shareable_headers(catalog: DataFrame, key: PseudonymKey, policy: TagPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The catalog's headers under the policy, for sharing without the files; paths and hashes are left out.
+    """De-identify the catalog's headers, for sharing without the files; paths and hashes are left out.
 
     Pseudonyms equal those in de-identified files. Sequences are always dropped, even if listed as kept.
     """
-    kept = {f"tag_{tag}": headers.element(tag) for tag in policy.unchanged}
-    identifying = {f"tag_{tag}": headers.text(tag) for tag in policy.replaced}
-    rows = headers.with_fields(catalog, is_json=headers.IS_JSON, **kept, **identifying).where("is_json")
-    hidden = rows.withColumns({f"tag_{tag}": pseudonym(key, f"tag_{tag}", _is_uid(tag)) for tag in policy.replaced})
-    elements = {
-        tag: f"if(try_variant_get(tag_{tag}, '$.vr', 'string') != 'SQ', tag_{tag}, NULL)" for tag in policy.unchanged
-    }
-    for tag in policy.replaced:
-        value = f"if(tag_{tag} = '', NULL, array(tag_{tag}))"
-        elements[tag] = (
-            f"nvl2(tag_{tag}, named_struct('vr', '{dicom.KNOWN_VRS.get(tag, 'LO')}', 'Value', {value}), NULL)"
-        )
-    header = ", ".join(f"'{tag}', {elements[tag]}" for tag in sorted(elements))
-    return hidden.selectExpr(
-        *[f"tag_{tag} AS {name}" for tag, name in zip(UID_TAGS, ("study_uid", "series_uid", "instance_uid"))],
-        f"to_json(named_struct({header})) AS meta",
-    )
+    kept = {tag: headers.whole_element(tag) for tag in sorted(policy.unchanged)}
+    identifying = {tag: headers.text(tag) for tag in policy.replaced}
+    values = headers.readable_with_fields(catalog, **kept, **identifying)
+    hidden = values.withColumns({tag: pseudonym(key, tag, _is_uid(tag)) for tag in identifying})
+    elements = [
+        (_kept_element(F.col(tag)) if tag in kept else _replaced_element(tag, F.col(tag))).alias(tag)
+        for tag in sorted([*kept, *identifying])
+    ]
+    uids = [F.col(tag).alias(name) for tag, name in zip(UID_TAGS, ("study_uid", "series_uid", "instance_uid"))]
+    return hidden.select(*uids, F.to_json(F.struct(*elements)).alias("meta"))
+
 
+def source_token(key: PseudonymKey, path: str) -> str:
+    """A keyed hash of a path, by which only a holder of the key can trace a file."""
+    return hmac.digest(key.material, path.encode(), "sha256").hex()
 
-def plan_copies(files: DataFrame, key: PseudonymKey) -> DataFrame:
-    """Add each file's pseudonymous ``copy_name``, or else the reason in ``skipped``.
 
-    ``source_token`` is a keyed hash of the path, by which only a holder of the key can trace a file.
+def _copy_name(file: dicom.DicomFile, key: PseudonymKey) -> str:
+    uids = [substitute(key, file.value(tag) or "", is_uid=True) for tag in UID_TAGS]
+    if not all(uid.strip(".") and len(uid) <= _LONGEST_UID for uid in uids):
+        raise BadFile("study, series or instance UID is absent or malformed")
+    return "/".join(uids) + ".dcm"
+
+
+def plan_copies(files: DataFrame, key: PseudonymKey, redact: bool = False) -> DataFrame:
+    """Each ``path`` with its ``source_token`` and its pseudonymous ``copy_name``, or else the reason in ``skipped``.
+
+    Only headers are read, unless ``redact`` asks to skip the files whose picture couldn't be blanked.
     """
 
     def plan(source, path):
-        token = source_token(key, path)
         try:
-            file = dicom.parse(storage.read_bytes(source))
+            file = reading.read_file(source) if redact else reading.read_header(source)
+            if redact and file.samples() is None:
+                raise BadFile(reading.UNDECODABLE)
+            yield source_token(key, path), _copy_name(file, key), None
         except BadFile as problem:
-            yield token, None, str(problem)
-            return
-        uids = [substitute(key, file.value(tag) or "", is_uid=True) for tag in UID_TAGS]
-        if all(uid.strip(".") and len(uid) < 250 for uid in uids):
-            yield token, "/".join(uids) + ".dcm", None
-        else:
-            yield token, None, "study, series or instance UID is absent or malformed"
-
-    return map_files(files, plan, "source_token string, copy_name string, skipped string", ["path"])
+            yield source_token(key, path), None, str(problem)
 
-
-def source_token(key: PseudonymKey, path: str) -> str:
-    return hmac.digest(key.material, path.encode(), "sha256").hex()
+    return map_files(files, plan, "source_token string, copy_name string, skipped string", ["path"], keep=["path"])
 
 
-def write_copies(files: DataFrame, folder: str, key: PseudonymKey, policy: TagPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Write each file under the policy to ``folder/copy_name``, with its pixel data untouched.
+def write_copies(
+    files: DataFrame, folder: str, key: PseudonymKey, policy: TagPolicy = DEFAULT_POLICY, redact: bool = False
+) -> DataFrame:
+    """Write each file under the policy to ``folder/copy_name``.
 
+    The pixel data is untouched, unless ``redact`` asks to blank the boxes in the file's ``cover``.
     Returns only the new ``path``, ``modification_time`` and ``length``, and nothing of the source.
     """
     unchanged, replaced = policy.unchanged, policy.replaced
@@ -149,12 +159,13 @@ def write_copies(files: DataFrame, folder: str, key: PseudonymKey, policy: TagPo
                 result[tag] = element
         return result
 
-    def write(source, name):
-        file = dicom.parse(storage.read_bytes(source))
-        storage.write_bytes(
-            f"{folder}/{name}", dicom.encode(scrub(file, file.elements), file.syntax, file.pixel_element())
-        )
-        written = storage.file_info(f"{folder}/{name}")
-        yield f"{folder}/{name}", written.mtime, written.size
+    def write(source, name, cover=None):
+        file, target = reading.read_file(source), f"{folder}/{name}"
+        if redact:
+            file, _ = blanked(file, cover)
+        storage.write_bytes(target, dicom.encode(scrub(file, file.elements), file.syntax, file.pixel_element()))
+        written = storage.file_info(target)
+        yield target, written.mtime, written.size
 
-    return map_files(files, write, "path string, modification_time timestamp, length bigint", ["copy_name"], keep=[])
+    inputs = ["copy_name", "cover"] if redact else ["copy_name"]
+    return map_files(files, write, "path string, modification_time timestamp, length bigint", inputs, keep=[])

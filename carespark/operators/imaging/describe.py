@@ -1,36 +1,52 @@
-"""What DICOM files contain: headers, intensity statistics and segment volumes. Each file is read once."""
+"""What DICOM files contain: headers, intensity statistics and segment volumes."""
 
 from __future__ import annotations
 
-import hashlib
 import json
+import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from carespark.formats import BadFile, dicom
-from carespark.operators.imaging import render
+from carespark.formats import BadFile, dicom, tags
+from carespark.operators.imaging import reading, render
+from carespark.operators.imaging.reading import Decoder
 from carespark.sources import storage
 from carespark.sources.catalog import IMAGE_TYPE
 from carespark.sources.files import map_files
 
-
-def pixel_hash(samples: np.ndarray | None) -> str | None:
-    return None if samples is None else hashlib.sha1(np.ascontiguousarray(samples)).hexdigest()
+_STATISTICS = {
+    "has_pixel": "boolean",
+    "img_min": "int",
+    "img_max": "int",
+    "img_avg": "double",
+    "img_shape_x": "int",
+    "img_shape_y": "int",
+    "frames": "int",
+    "image_rows": "int",
+    "image_columns": "int",
+    "pixel_hash": "string",
+}
 
 
 def _statistics(samples: np.ndarray | None) -> dict:
     if samples is None:
         return {"has_pixel": False}
+    frames, rows, columns, _ = samples.shape
     # The shape is that of the array a viewer gets, which has a frame axis only for several frames.
-    axes = samples.shape if len(samples) > 1 else samples.shape[1:]
+    shape_x, shape_y = (frames, rows) if frames > 1 else (rows, columns)
     return {
         "has_pixel": True,
         "img_min": int(samples.min()),
         "img_max": int(samples.max()),
         "img_avg": int(samples.sum(dtype=np.int64)) / samples.size,
-        "img_shape_x": axes[0],
-        "img_shape_y": axes[1],
+        "img_shape_x": shape_x,
+        "img_shape_y": shape_y,
+        "frames": frames,
+        "image_rows": rows,
+        "image_columns": columns,
+        "pixel_hash": reading.pixel_hash(samples),
     }
 
 
@@ -39,73 +55,85 @@ def with_headers(
     name: str = "meta",
     statistics: bool = False,
     thumbnail_size: tuple[int, int] | None = None,
-    decoder: render.Decoder | None = None,
+    decoder: Decoder | None = None,
+    hashed: bool = True,
 ) -> DataFrame:
     """Add each file's header as DICOM JSON, its SHA-1 ``hash``, and an ``error`` if it is not readable DICOM.
 
-    The JSON also has the keys ``hash`` and ``file_size``. With ``statistics`` it gains ``has_pixel``,
-    ``pixel_hash`` and the ``img_`` keys of :func:`pixel_statistics`. With a ``thumbnail_size`` of width
-    and height, a ``thumbnail`` column is made in the same pass.
+    The JSON also has the keys ``hash`` and ``file_size``. With ``statistics`` it gains the values of
+    :func:`pixel_statistics` as keys. With a ``thumbnail_size`` of width and height, a ``thumbnail``
+    column is made in the same pass.
+
+    Without those two, no file is held in memory whole. Turning ``hashed`` off as well leaves out the
+    hash and size, and then little more than each header is fetched from storage.
     """
+    needs_pixels = statistics or thumbnail_size is not None
 
     def describe(source):
-        header = digest = error = samples = None
+        meta = error = samples = None
+        added = {}
         try:
-            data = storage.read_bytes(source)
-            digest = hashlib.sha1(data).hexdigest()
-            file = dicom.parse(data)
-            samples = render.samples_of(file, decoder) if statistics or thumbnail_size else None
-            measured = {**_statistics(samples), "pixel_hash": pixel_hash(samples)} if statistics else {}
-            header = json.dumps(
-                {**file.header(), **measured, "hash": digest, "file_size": len(data)}, separators=(",", ":")
-            )
+            if needs_pixels:
+                source = storage.read_bytes(source)
+            if hashed:
+                added["hash"], added["file_size"] = reading.file_hash(source)
+            file = reading.read_file(source) if needs_pixels else reading.read_header(source)
         except BadFile as problem:
             error = str(problem)
+        else:
+            samples = reading.samples_of(file, decoder) if needs_pixels else None
+            added |= _statistics(samples) if statistics else {}
+            meta = json.dumps(file.header() | added, separators=(",", ":"))
         pictures = [render.thumbnail_value(samples, error, *thumbnail_size)] if thumbnail_size else []
-        yield header, digest, error, *pictures
+        yield meta, added.get("hash"), error, *pictures
 
     schema = f"`{name}` string, hash string, error string" + (f", thumbnail {IMAGE_TYPE}" if thumbnail_size else "")
     return map_files(files, describe, schema)
 
 
-def pixel_statistics(files: DataFrame, decoder: render.Decoder | None = None) -> DataFrame:
+def pixel_statistics(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """The intensity range, mean, size and sample hash of each readable file, on the samples as stored.
 
     A file whose pixel data can't be decoded has ``has_pixel`` false and nulls.
     """
 
     def measure(source):
-        file, samples = render.decoded(source, decoder)
-        if samples is not None:
-            yield *_statistics(samples).values(), *samples.shape[:3], pixel_hash(samples)
-        elif file is not None:
-            yield False, *[None] * 9
+        file, samples = reading.decoded(source, decoder)
+        if file is not None:
+            measured = _statistics(samples)
+            yield tuple(measured.get(name) for name in _STATISTICS)
+
+    return map_files(files, measure, ", ".join(f"{name} {kind}" for name, kind in _STATISTICS.items()))
+
 
-    return map_files(
-        files,
-        measure,
-        "has_pixel boolean, img_min int, img_max int, img_avg double, img_shape_x int, img_shape_y int, "
-        "frames int, image_rows int, image_columns int, pixel_hash string",
-    )
+def _voxel_mm3(mask: dicom.DicomFile) -> float | None:
+    sides = [*mask.values(tags.PIXEL_SPACING)[:2], *mask.values(tags.SLICE_THICKNESS)[:1]]
+    return math.prod(sides) if len(sides) == 3 and all(isinstance(side, float) for side in sides) else None
 
 
 def segment_volumes(files: DataFrame) -> DataFrame:
-    """For each label but the background in each segmentation mask: its voxels, frames and volume in cm³."""
+    """For each label but the background in each segmentation mask: its voxels, frames and volume in cm³.
+
+    Of files that aren't masks, only the header is read.
+    """
 
     def measure(source):
-        file, samples = render.decoded(source)
-        if samples is None or file.value("00080060") != "SEG":
+        try:
+            is_mask = reading.read_header(source).value(tags.MODALITY) == "SEG"
+        except BadFile:
+            return
+        mask, labels = reading.decoded(source) if is_mask else (None, None)
+        if labels is None:
             return
-        source_series = file.value("0020000E", item=file.value("00081115", dict) or {})
-        sides = [*file.values("00280030")[:2], *file.values("00180050")[:1]]
-        is_sized = len(sides) == 3 and all(isinstance(side, float) for side in sides)
-        frame_counts = np.unique(np.concatenate([np.unique(frame) for frame in samples]), return_counts=True)[1]
-        labels, voxel_counts = np.unique(samples, return_counts=True)
-        for label, voxels, frames in zip(labels.tolist(), voxel_counts.tolist(), frame_counts.tolist()):
-            if label != 0:
-                volume = voxels * sides[0] * sides[1] * sides[2] / 1000 if is_sized else None
-                yield label, source_series, voxels, frames, volume
-
-    return map_files(
-        files, measure, "label int, source_series_uid string, voxels bigint, frames int, volume_cm3 double"
-    )
+        voxels, frames = Counter(), Counter()
+        for frame in labels:
+            present, counts = np.unique(frame[frame != 0], return_counts=True)
+            voxels.update(dict(zip(present.tolist(), counts.tolist())))
+            frames.update(present.tolist())
+        source_series = mask.value(tags.SERIES_UID, item=mask.value(tags.SOURCE_SERIES, dict) or {})
+        voxel_mm3 = _voxel_mm3(mask)
+        for label, count in voxels.items():
+            yield label, source_series, count, frames[label], None if voxel_mm3 is None else count * voxel_mm3 / 1000
+
+    schema = "label int, source_series_uid string, voxels bigint, frames int, volume_cm3 double"
+    return map_files(files, measure, schema)

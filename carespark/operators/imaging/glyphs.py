@@ -8,31 +8,38 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 
+def _ink_in_windows(ink: np.ndarray, rows: int, columns: int) -> np.ndarray:
+    """The number of inked dots in the window of that size at every position."""
+    totals = np.pad(ink, (1, 0)).cumsum(0).cumsum(1)
+    bands = totals[rows:] - totals[:-rows]
+    return bands[:, columns:] - bands[:, :-columns]
+
+
 def glyph_reader(font: Mapping[str, np.ndarray]) -> Callable[[np.ndarray], Iterator[tuple]]:
     """A reader for :func:`burned_in.recognise_text` from equally sized glyph bitmaps that are set one dot apart.
 
     It finds exact glyphs only. For smoothed or scaled text, supply an OCR engine as the reader instead.
     """
     height, width = next(iter(font.values())).shape
-    letters = {np.pad(glyph.astype(bool), 1).tobytes(): letter for letter, glyph in font.items()}
+    pitch = width + 1
+    letter_by_cell = {np.pad(glyph.astype(bool), 1).tobytes(): letter for letter, glyph in font.items()}
 
-    def read(picture: np.ndarray) -> Iterator[tuple]:
+    def find_letters(picture: np.ndarray) -> dict[tuple[int, int], str]:
         ink = np.pad(picture == picture.max(), ((1, height), (1, width)))
-        totals = np.pad(ink, (1, 0)).cumsum(0).cumsum(1)
-
-        def ink_within(rows: int, columns: int) -> np.ndarray:
-            return totals[rows:, columns:] - totals[:-rows, columns:] - totals[rows:, :-columns] + totals[
-                :-rows, :-columns
-            ]
-
-        inside, with_margin = ink_within(height, width)[1:-1, 1:-1], ink_within(height + 2, width + 2)
+        inside = _ink_in_windows(ink, height, width)[1:-1, 1:-1]
+        has_clear_margin = inside == _ink_in_windows(ink, height + 2, width + 2)
         cells = sliding_window_view(ink, (height + 2, width + 2))
-        places = np.argwhere((inside > 0) & (inside == with_margin)).tolist()
-        found = {(y, x): letter for y, x in places if (letter := letters.get(cells[y, x].tobytes()))}
-        for y, x in [(y, x) for y, x in found if (y, x - width - 1) not in found]:
+        places = np.argwhere((inside > 0) & has_clear_margin).tolist()
+        return {(y, x): letter for y, x in places if (letter := letter_by_cell.get(cells[y, x].tobytes()))}
+
+    def read(picture: np.ndarray) -> Iterator[tuple]:
+        letters = find_letters(picture)
+        for top, left in letters:
+            if (top, left - pitch) in letters:
+                continue
             word = ""
-            while letter := found.get((y, x + len(word) * (width + 1))):
+            while letter := letters.get((top, left + len(word) * pitch)):
                 word += letter
-            yield word, 100.0, x, y, len(word) * (width + 1) - 1, height
+            yield word, 100.0, left, top, len(word) * pitch - 1, height
 
     return read

@@ -26,6 +26,8 @@ def latest_fields(catalog: DataFrame, **fields: headers.Field) -> DataFrame:
     """
     rows = headers.with_fields(catalog.select("path", *ROW_VERSION), **fields)
     values = f"struct({', '.join(fields)})"
+    # Among the rows of the latest time and greatest length, "high" has the greatest fields and "low" the
+    # least; flipping a number's bits reverses its order.
     reduced = cut_lineage(
         rows.groupBy("path")
         .agg(
@@ -123,6 +125,31 @@ def series_inventory(catalog: DataFrame) -> DataFrame:
     )
 
 
+def study_list(catalog: DataFrame) -> DataFrame:
+    """One row per study, from each path's latest row. Where a study's files disagree on a value, the least is shown."""
+    shown = {
+        "patient_id": headers.PATIENT_ID,
+        "patient_name": headers.PATIENT_NAME,
+        "study_date": headers.STUDY_DATE,
+        "accession_number": headers.ACCESSION_NUMBER,
+        "description": headers.STUDY_DESCRIPTION,
+    }
+    files = latest_fields(
+        catalog, study_uid=headers.STUDY_UID, series_uid=headers.SERIES_UID, modality=headers.MODALITY, **shown
+    )
+    return (
+        files.where("study_uid IS NOT NULL")
+        .groupBy("study_uid")
+        .agg(
+            *[F.min(name).alias(name) for name in shown],
+            F.sort_array(F.collect_set("modality")).alias("modalities"),
+            F.count_distinct("series_uid").alias("series"),
+            F.count("*").alias("files"),
+            F.sum("length").alias("total_bytes"),
+        )
+    )
+
+
 def extra_copies(catalog: DataFrame) -> DataFrame:
     """One row per file that has the same hash as an earlier one, with the ``keep_path`` of the earliest."""
     files = latest_fields(catalog, hash=headers.HASH).where("hash IS NOT NULL")
@@ -147,16 +174,14 @@ def duplicate_groups(catalog: DataFrame) -> DataFrame:
 
 def tag_profile(catalog: DataFrame, header: str = "meta") -> DataFrame:
     """Per modality and top-level tag, known or not: in how many headers it is present and has a value."""
+    modality = F.nullif(F.try_variant_get("_json", f"$[0].{headers.MODALITY.key}.Value[0]", "string"), F.lit(""))
     elements = "try_variant_get(_json, '$[0]', 'map<string,struct<vr:string,Value:array<struct<>>>>')"
     # The null tag stands for the header itself, so the same pass counts each modality's headers.
     usage = cut_lineage(
         # Inside a list, text that follows the header makes it unreadable, as it should.
         catalog.select(once(f"try_parse_json(concat('[', `{header}`, ']'))", "_json"))
         .where("try_variant_get(_json, '$[1]') IS NULL")
-        .select(
-            "_json",
-            once(f"nullif(try_variant_get(_json, '$[0].{headers.MODALITY.key}.Value[0]', 'string'), '')", "modality"),
-        )
+        .select("_json", once(modality, "modality"))
         .selectExpr("modality", f"inline(array_append(map_entries({elements}), NULL)) AS (tag, element)")
         .groupBy("modality", "tag", "element.vr")
         .agg(F.expr("count(*) AS present"), F.expr("count_if(size(element.Value) > 0) AS filled"))

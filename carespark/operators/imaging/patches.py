@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import DataFrame
 
-from carespark.operators.imaging.render import Decoder, decoded
+from carespark.operators.imaging.reading import Decoder, decoded
 from carespark.sources.files import map_files
 from carespark.validation import require_positive
 

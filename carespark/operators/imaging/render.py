@@ -3,45 +3,20 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
-from contextlib import suppress
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from carespark.formats import BadFile, dicom, png
+from carespark.formats import BadFile, png
+from carespark.operators.imaging.reading import UNDECODABLE, Decoder, decoded, read_file, samples_of
 from carespark.operators.rowwise import flat_map_rows
-from carespark.sources import storage
 from carespark.sources.catalog import IMAGE_TYPE
 from carespark.sources.files import map_files
 from carespark.validation import require_column, require_positive
 
-# Turns the bytes of a file with compressed pixel data into integers shaped frames x rows x columns x channels.
-# A file on which it raises, or returns None, counts as undecodable.
-Decoder = Callable[[bytes], np.ndarray | None]
-
 THUMBNAIL_WIDTH, THUMBNAIL_HEIGHT = 640, 480
 # The mode of Spark's image value for four 8-bit channels.
 BGRA_MODE = 24
-UNDECODABLE = "pixel data is absent, compressed or cut short"
-
-
-def samples_of(file: dicom.DicomFile, decoder: Decoder | None = None) -> np.ndarray | None:
-    """A file's samples as stored or, for pixel data that the library can't read, as the caller's decoder gives them."""
-    samples = file.samples()
-    if samples is None and decoder is not None:
-        with suppress(Exception):
-            samples = decoder(file.data)
-    return samples
-
-
-def decoded(source: bytes | str, decoder: Decoder | None = None) -> tuple[dicom.DicomFile | None, np.ndarray | None]:
-    """Inside a task: a file and its samples. Both are None if it is unreadable, the samples if undecodable."""
-    try:
-        file = dicom.parse(storage.read_bytes(source))
-    except BadFile:
-        return None, None
-    return file, samples_of(file, decoder)
 
 
 def to_8_bits(frame: np.ndarray) -> np.ndarray:
@@ -54,6 +29,7 @@ def to_8_bits(frame: np.ndarray) -> np.ndarray:
 
 
 def resized(picture: np.ndarray, height: int, width: int) -> np.ndarray:
+    """The picture at another size, each new pixel taken from the old one under its centre."""
     rows = (2 * np.arange(height) + 1) * picture.shape[0] // (2 * height)
     columns = (2 * np.arange(width) + 1) * picture.shape[1] // (2 * width)
     return picture.take(columns, axis=1).take(rows, axis=0)
@@ -93,7 +69,7 @@ def with_thumbnails(
 
     def render(source):
         try:
-            samples, error = samples_of(dicom.parse(storage.read_bytes(source)), decoder), None
+            samples, error = samples_of(read_file(source), decoder), None
         except BadFile as problem:
             samples, error = None, str(problem)
         yield (thumbnail_value(samples, error, width, height),)

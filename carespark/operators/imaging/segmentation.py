@@ -137,7 +137,7 @@ def backlog(series: DataFrame, results: DataFrame, files: DataFrame) -> DataFram
 def series_outcomes(catalog: DataFrame, results: DataFrame) -> DataFrame:
     """Per series that was sent: its catalogued ``slices``, the model's ``error`` and its mask's instance UID."""
     rows = headers.with_fields(catalog, series_uid=headers.SERIES_UID, instance_uid=headers.INSTANCE_UID)
-    slices = rows.where("NOT derived <=> true").groupBy("series_uid").agg(F.count("*").alias("slices"))
+    slices = rows.where("derived IS NOT TRUE").groupBy("series_uid").agg(F.count("*").alias("slices"))
     masks = (
         rows.where("derived")
         .groupBy(F.col("relative_path").alias("result"))

@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespark.operators.imaging.render import decoded
+from carespark.formats import tags
+from carespark.operators.imaging.reading import decoded
 from carespark.operators.joins import lookup_join, pair_join
 from carespark.operators.ordering import latest_per_key, number_rows
 from carespark.operators.rowwise import flat_map_rows
@@ -25,9 +26,12 @@ _SHADES, _RINGS, _DEPTHS = 8, 6, 5
 # Dice is best when a voxel is called foreground from about half the Dice that can be reached.
 FOREGROUND_FROM = 0.3
 _SLICE = ("series_uid", "number", "height", "width")
+_LARGEST_NUMBER = 2**31 - 1
+_LABELS = 256
 
 
 def _cells(frame: np.ndarray) -> np.ndarray:
+    """Each voxel's cell, from its shade after smoothing and the ring around the centre that it lies in."""
     height, width = frame.shape[:2]
     padded = np.pad(frame.mean(axis=2), 1, mode="edge")
     smooth = sum(padded[y : y + height, x : x + width] for y in range(3) for x in range(3))
@@ -41,22 +45,26 @@ def read_planes(files: DataFrame) -> DataFrame:
     """One pass over the files: a row per frame of every mask (its labels) and every axial image (its cells).
 
     ``plane`` holds one compressed byte per voxel, a small fraction of the pixel data. Frame ``number``
-    of a mask belongs to the slice with that instance number.
+    of a mask belongs to the slice with that instance number. The rows are saved, because later steps
+    read them several times and must know their true size.
     """
 
     def read(source):
         file, samples = decoded(source)
         if samples is None:
             return
-        modality, first = file.value("00080060") or "", file.value("00200013", int)
+        series_uid, modality = file.value(tags.SERIES_UID), file.value(tags.MODALITY) or ""
         is_mask = modality == "SEG" and samples.dtype == np.uint8
-        is_axial = first is not None and abs(first) < 1 << 31 and "AXIAL" in str(file.values("00080008"))
-        for index, frame in enumerate(samples if is_mask or is_axial else ()):
-            plane = zlib.compress((frame[..., 0] if is_mask else _cells(frame)).tobytes(), 1)
-            yield is_mask, file.value("0020000E"), modality, index + (1 if is_mask else first), *frame.shape[:2], plane
+        is_axial = any("AXIAL" in str(value) for value in file.values(tags.IMAGE_TYPE))
+        first_number = 1 if is_mask else file.value(tags.INSTANCE_NUMBER, int)
+        if not (is_mask or is_axial) or first_number is None or abs(first_number) > _LARGEST_NUMBER:
+            return
+        for number, frame in enumerate(samples, first_number):
+            plane = frame[..., 0] if is_mask else _cells(frame)
+            yield is_mask, series_uid, modality, number, *plane.shape, zlib.compress(plane.tobytes(), 1)
 
     schema = "is_mask boolean, series_uid string, modality string, number bigint, height int, width int, plane binary"
-    return map_files(files, read, schema, keep=["path"])
+    return write_through(map_files(files, read, schema, keep=["path"]))
 
 
 def count_voxels(planes: DataFrame, results: DataFrame) -> DataFrame:
@@ -73,19 +81,20 @@ def count_voxels(planes: DataFrame, results: DataFrame) -> DataFrame:
     )
     labels = pair_join(masks, write_through(chosen), ["path"]).drop("path")
 
-    slices = latest_per_key(planes.where("NOT is_mask AND series_uid IS NOT NULL"), _SLICE, ["path"])
-    extents = slices.groupBy("series_uid").agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    images = planes.where("NOT is_mask AND series_uid IS NOT NULL")
+    slices = latest_per_key(images, _SLICE, ["path"])
+    extents = images.groupBy("series_uid").agg(F.min("number").alias("first"), F.max("number").alias("last"))
     placed = lookup_join(slices, extents, ["series_uid"]).withColumn(
         "depth", F.expr(f"int((number - first + 0.5D) * {_DEPTHS} / (last - first + 1))")
     )
 
     def count(plane, labels):
         cells = np.frombuffer(zlib.decompress(plane), np.uint8).astype(np.int32)
-        pairs, counts = np.unique(
-            cells * 256 + (np.frombuffer(zlib.decompress(labels), np.uint8) if labels else 0), return_counts=True
-        )
+        labelled = np.frombuffer(zlib.decompress(labels), np.uint8) if labels else 0
+        pairs, counts = np.unique(cells * _LABELS + labelled, return_counts=True)
         for pair, voxels in zip(pairs.tolist(), counts.tolist()):
-            yield pair // 256, pair % 256 if labels else None, voxels
+            cell, label = divmod(pair, _LABELS)
+            yield cell, label if labels else None, voxels
 
     counted = flat_map_rows(
         placed.join(labels, list(_SLICE), "left"),

@@ -35,7 +35,7 @@ def labelled_examples(tokens: DataFrame, findings: DataFrame) -> DataFrame:
     """The distinct non-blank words with their boxes, and in ``actual`` whether the box was flagged."""
     words = tokens.where("trim(label) != ''").select("path", "label", *BOX).distinct()
     flagged = findings.where("is_pii").select(*PLACE, "is_pii").distinct()
-    return lookup_join(words, flagged, PLACE, "left").selectExpr(*words.columns, "is_pii <=> true AS actual")
+    return lookup_join(words, flagged, PLACE, "left").selectExpr(*words.columns, "is_pii IS TRUE AS actual")
 
 
 def train(examples: DataFrame) -> DataFrame:

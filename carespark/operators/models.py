@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from carespark.operators.rowwise import flat_map_rows
 from carespark.operators.sizing import spread
+from carespark.sources import folders, storage
 from carespark.validation import require_positive
 
 ModelLoader = Callable[[], Callable]
@@ -50,6 +51,13 @@ class Retries:
 NO_RETRIES = Retries()
 
 
+def _dealt_out(df: DataFrame, concurrency: int | None) -> DataFrame:
+    if concurrency is None:
+        return spread(df)
+    require_positive(concurrency=concurrency)
+    return df.repartition(concurrency)
+
+
 def call_model(
     df: DataFrame,
     load_model: ModelLoader,
@@ -64,13 +72,41 @@ def call_model(
     A failing row gets a null reply and its last error, and never stops the job. With ``concurrency``,
     the rows are dealt out to that many tasks, so that at most that many calls run at once.
     """
-    if concurrency is None:
-        df = spread(df)
-    else:
-        require_positive(concurrency=concurrency)
-        df = df.repartition(concurrency)
 
     def answer(model, *values):
         yield retries.call(ask, model, *values)
 
-    return flat_map_rows(df, answer, inputs, "reply string, error string, attempts int", keep, load_model)
+    schema = "reply string, error string, attempts int"
+    return flat_map_rows(_dealt_out(df, concurrency), answer, inputs, schema, keep, load_model)
+
+
+def save_replies(
+    df: DataFrame,
+    load_model: ModelLoader,
+    ask: Callable[..., str],
+    inputs: Sequence[Column | str],
+    keep: Sequence[str],
+    folder: str,
+    file_name: Column,
+    retries: Retries = NO_RETRIES,
+    concurrency: int | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Like :func:`call_model`, but each reply is written to a file at once, and ``local_path`` names that file.
+
+    With ``resume``, a row whose file exists is not asked about again, so a stopped job or a lost executor
+    costs no paid call twice. That is right only while the inputs and the model are unchanged.
+    """
+    folder = folders.qualify(df.sparkSession, folder)
+    folders.create(df.sparkSession, folder)
+
+    def answer(model, name, *values):
+        path, error = f"{folder}/{name}", None
+        if not resume or storage.file_info(path) is None:
+            reply, error, _ = retries.call(ask, model, *values)
+            if error is None:
+                storage.write_bytes(path, reply)
+        yield path if error is None else None, error
+
+    schema = "local_path string, error string"
+    return flat_map_rows(_dealt_out(df, concurrency), answer, [file_name, *inputs], schema, keep, load_model)

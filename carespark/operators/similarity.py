@@ -1,11 +1,14 @@
-"""An exact edit-distance join that compares only texts which agree almost everywhere."""
+"""An exact edit-distance join that compares only texts which agree almost everywhere.
 
-from __future__ import annotations
+Cut into eight segments, a text within two edits of another is unchanged outside at most two segments.
+So the two share a signature: a hash of what remains when those segments are masked. An equi-join on
+signatures therefore misses no match. The number of signatures doesn't grow with a text's length, and
+a common ending such as a dose makes no hot key, because a signature covers three quarters of the text.
+"""
 
-import json
-from itertools import accumulate, combinations, product
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.operators.sizing import spread
@@ -14,54 +17,50 @@ from carespark.validation import require_choice
 _SEGMENTS = 8
 
 
-def _masks(max_edits: int, stretchable: bool) -> str:
-    """A literal array with a struct per way to mask ``max_edits`` segments.
+def _each(low: Column | int, high: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(low), F.lit(high)))
 
-    ``m<i>`` is the i-th masked segment, and ``d<i>`` is how much longer the text has become by its end.
-    """
-    changes = range(-max_edits, max_edits + 1) if stretchable else [0]
-    stretches = [list(accumulate(c)) for c in product(changes, repeat=max_edits) if sum(map(abs, c)) <= max_edits]
-    masks = [
-        {f"{kind}{i}": value for kind, values in (("m", masked), ("d", stretch)) for i, value in enumerate(values)}
-        for masked, stretch in product(combinations(range(_SEGMENTS), max_edits), stretches)
-    ]
-    return f"from_json('{json.dumps(masks)}', 'array<struct<{', '.join(f'{name} int' for name in masks[0])}>>')"
 
+def _signatures(texts: DataFrame, column: str, most_growth: int) -> DataFrame:
+    """A row per text, pair of masked segments, and number of characters by which each of those may have grown.
 
-def _signatures(texts: DataFrame, column: str, max_edits: int, stretchable: bool) -> DataFrame:
-    """Per text and mask, a hash of what lies outside the mask. Segments are measured on the unstretched text."""
-    kept, start = [], "0"
-    for i in range(max_edits):
-        shift = f"d{i - 1}" if i else "0"
-        kept.append(f"substr({column}, {start} + {shift} + 1, m{i} * n div {_SEGMENTS} - {start})")
-        start = f"((m{i} + 1) * n div {_SEGMENTS})"
-    last = f"d{max_edits - 1}"
-    kept.append(f"substr({column}, {start} + {last} + 1)")
-    masked = ", ".join(f"m{i}" for i in range(max_edits))
-    return (
+    Segments are measured on the text as it was before it grew, so that both sides of a match cut alike.
+    """
+    first, second = F.col("first"), F.col("second")
+    first_growth, second_growth = F.col("first_growth"), F.col("second_growth")
+    growth_left = most_growth - F.abs(first_growth)
+    masks = (
         spread(texts)
-        .selectExpr(column, f"length({column}) AS size", f"inline({_masks(max_edits, stretchable)})")
-        .selectExpr("*", f"size - {last} AS n")
-        .selectExpr(column, f"xxhash64(n, {masked}, {', '.join(kept)}) AS signature")
+        .withColumn("size", F.length(column))
+        .withColumn("first", _each(0, _SEGMENTS - 2))
+        .withColumn("second", _each(first + 1, _SEGMENTS - 1))
+        .withColumn("first_growth", _each(-most_growth, most_growth))
+        .withColumn("second_growth", _each(-growth_left, growth_left))
     )
+    size_before = F.col("size") - first_growth - second_growth
+
+    def segments(start: Column | int, end: Column | int, shift: Column | int) -> Column:
+        start_at, end_at = (F.floor(size_before * segment / _SEGMENTS).cast("int") for segment in (start, end))
+        return F.substr(column, start_at + shift + 1, end_at - start_at)
+
+    before = segments(0, first, 0)
+    between = segments(first + 1, second, first_growth)
+    after = segments(second + 1, _SEGMENTS, first_growth + second_growth)
+    return masks.select(column, F.xxhash64(size_before, first, second, before, between, after).alias("signature"))
 
 
 def closest_texts(asked: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each ``asked`` text, the closest ``known`` text within ``max_edits``, with its ``edits``.
 
     Each input has one column of that name, with distinct texts. Ties go to the lesser known text.
-
-    Cut into eight segments, a text within k edits of another is unchanged outside at most k segments.
-    So the two share a signature that masks those segments, and an equi-join on signatures misses no
-    match. The number of signatures doesn't grow with a text's length, and a common ending such as a
-    dose makes no hot key, because a signature covers three quarters of the text or more.
     """
     require_choice("max_edits", max_edits, {1, 2})
-    candidates = _signatures(asked, "asked", max_edits, False).join(
-        _signatures(known, "known", max_edits, True), "signature"
-    )
+    # Spark doesn't know that a text makes hundreds of signatures, and would broadcast them as a small table.
+    known_signatures = _signatures(known, "known", max_edits).hint("merge")
     return (
-        candidates.selectExpr("asked", "known", f"levenshtein(asked, known, {max_edits}) AS edits")
+        _signatures(asked, "asked", 0)
+        .join(known_signatures, "signature")
+        .select("asked", "known", F.levenshtein("asked", "known", max_edits).alias("edits"))
         .where("edits >= 0")
         .groupBy("asked")
         .agg(F.min(F.struct("edits", "known")).alias("best"))

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from carespark.functions.fhir import resource_text
 from carespark.operators.clinical import flatten
 from carespark.operators.clinical.versions import RESOURCE_KEY, VERSION, merge_versions
-from carespark.operators.ordering import latest_per_key
 from carespark.session import cut_lineage, run_together
 from carespark.sources import tables
-from carespark.sources.bundles import RESOURCE_TYPES, TABLE_SCHEMAS, Schemas, bundle_entries, typed_bundles
-from carespark.sources.files import read_text_files
+from carespark.sources.bundles import (
+    RESOURCE_TYPES,
+    TABLE_SCHEMAS,
+    Schemas,
+    bundle_entries,
+    rejected_files,
+    typed_bundles,
+)
+from carespark.sources.listing import read_text_files, reading_small_files
 from carespark.sources.merge import KeyedTable
 from carespark.validation import require_choice
 
@@ -32,30 +38,23 @@ _STORE_COLUMNS = (
 )
 
 
-def publish_flat_tables(spark: SparkSession, files: str, namespace: str) -> DataFrame:
+def publish_flat_tables(spark: SparkSession, files: str, namespace: str, walk: bool = False) -> DataFrame:
     """Publish condition, claim, medication and practitioner tables from a folder or glob of bundles.
 
     The tables in ``namespace`` are replaced, and files that aren't bundles go to ``rejected_files``.
     Returns an account of every file: whether it was valid, and its rows in each published table.
+    With ``walk``, for tens of millions of files, the executors list the folder.
     """
-    bundles = cut_lineage(typed_bundles(read_text_files(spark, files)))
-    rejected = bundles.where("NOT valid").selectExpr("bundle_path", "modification_time", "rejected_content AS content")
-    outputs = {name: make(bundles) for name, (_, make) in FLAT_TABLES.items()} | {"rejected_files": rejected}
-    tables.create_namespace(spark, namespace)
-    published = run_together(
-        spark, [partial(tables.publish_table, df, f"{namespace}.{name}") for name, df in outputs.items()]
-    )
+    with reading_small_files(spark, files):
+        bundles = cut_lineage(typed_bundles(read_text_files(spark, files, walk=walk)))
+    outputs = {name: make(bundles) for name, (_, make) in FLAT_TABLES.items()}
+    published = tables.publish_tables(spark, namespace, {**outputs, "rejected_files": rejected_files(bundles)})
 
-    labels = [label for label, _ in FLAT_TABLES.values()]
-    rows = [
-        table.selectExpr("bundle_path", "true AS valid", f"'{label}' AS label")
-        for label, table in zip(labels, published)
-    ]
-    return (
-        reduce(DataFrame.union, rows, bundles.selectExpr("bundle_path", "valid", "'file' AS label"))
-        .groupBy("bundle_path", "valid")
-        .agg(*[F.expr(f"count_if(label = '{label}') AS {label}") for label in labels])
-    )
+    rows = bundles.select("bundle_path", "valid", F.lit("").alias("table"))
+    for name in FLAT_TABLES:
+        rows = rows.union(published[name].select("bundle_path", F.lit(True), F.lit(name)))
+    counts = [F.count_if(F.col("table") == name).alias(label) for name, (label, _) in FLAT_TABLES.items()]
+    return rows.groupBy("bundle_path", "valid").agg(*counts)
 
 
 def store_resources(
@@ -102,12 +101,15 @@ def publish_resource_tables(
     types: Collection[str] = RESOURCE_TYPES,
     mode: str = "overwrite",
     buckets: int | None = None,
+    walk: bool = False,
 ) -> DataFrame:
     """Store a folder or glob of bundles as one table per resource type, for later SQL.
 
     Returns what the tables hold: per bundle and type, the number and the ids of its resources.
+    With ``walk``, for tens of millions of files, the executors list the folder.
     """
-    stored = store_resources(read_text_files(spark, files), namespace, types, mode, buckets=buckets)
+    with reading_small_files(spark, files):
+        stored = store_resources(read_text_files(spark, files, walk=walk), namespace, types, mode, buckets=buckets)
     contents = [
         table.selectExpr(
             "bundle_path", f"'{kind}' AS resource_type", f"size({kind}) AS resources", f"{kind}.id AS resource_ids"
@@ -141,7 +143,7 @@ def merge_resources(
     The delivery is staged in ``<table>_staging``; its entries without an id go to ``<table>_unidentified``.
     """
     spark = files.sparkSession
-    store = KeyedTable(spark, table, _STORE_COLUMNS, RESOURCE_KEY, shards=shards)
+    store = KeyedTable(spark, table, _STORE_COLUMNS, RESOURCE_KEY, merge_versions, shards=shards)
     entries = bundle_entries(files, types).select(
         *RESOURCE_KEY, *VERSION, resource_text("status").alias("status"), F.to_json("resource").alias("content")
     )
@@ -153,9 +155,8 @@ def merge_resources(
         earlier = tables.load_table(spark, f"{table}_unidentified").select(*VERSION)
         tables.save_table(unidentified.join(earlier, list(VERSION), "left_anti"), f"{table}_unidentified")
 
-    winners = latest_per_key(staged.where("resource_id IS NOT NULL"), RESOURCE_KEY, VERSION)
-    winners = winners.withColumn("change", F.lit("kept" if baseline else "inserted"))
-    run_together(spark, [set_aside, partial(store.merge, winners, merge_versions)])
+    changes = staged.where("resource_id IS NOT NULL").withColumn("change", F.lit("kept" if baseline else "inserted"))
+    run_together(spark, [set_aside, partial(store.merge, changes)])
     return store.load()
 
 

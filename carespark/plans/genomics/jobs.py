@@ -2,6 +2,7 @@
 
 Both models are supplied by the caller as loaders. A model takes a request as a dict and returns its
 reply as JSON text. Each job checkpoints the outcome of its calls, so using a result twice calls nothing twice.
+With ``resume``, a job takes up the files of an earlier run and asks only about the other sequences.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from carespark.functions.paths import file_stem
 from carespark.operators.genomics import sequences as dna
 from carespark.operators.genomics import structures as graphs
-from carespark.operators.models import NO_RETRIES, ModelLoader, Retries, call_model
+from carespark.operators.models import NO_RETRIES, ModelLoader, Retries, save_replies
 from carespark.operators.sizing import spread
 from carespark.session import cut_lineage
 from carespark.sources import pdb, tables
 from carespark.sources.files import export_files, with_content
+from carespark.sources.listing import reading_small_files
 
 GENERATION_REPLY = "sequence string, sampled_probs array<double>"
 
@@ -49,6 +51,7 @@ def generate_sequences(
     params: GenerationParams = DEFAULT_PARAMS,
     concurrency: int | None = None,
     retries: Retries = NO_RETRIES,
+    resume: bool = False,
 ) -> DataFrame:
     """Extend each ``prompt``, save each reply as ``<sequence_id>.json``, and return what the saved replies say.
 
@@ -59,10 +62,9 @@ def generate_sequences(
         return model({"sequence": prompt, **asdict(params)})
 
     keys = ["sequence_id", "prompt"]
-    calls = call_model(prompts.select(*keys), load_model, ask, ["prompt"], keys, retries, concurrency)
-    saved = cut_lineage(
-        export_files(calls, reply_folder, _file_name("sequence_id", ".json"), "reply", [*keys, "error"])
-    )
+    name = _file_name("sequence_id", ".json")
+    calling = {"retries": retries, "concurrency": concurrency, "resume": resume}
+    saved = cut_lineage(save_replies(prompts, load_model, ask, ["prompt"], keys, reply_folder, name, **calling))
     replies = with_content(saved).select(
         *keys, "error", F.from_json(F.col("content").cast("string"), GENERATION_REPLY).alias("reply")
     )
@@ -74,9 +76,7 @@ def generate_sequences(
     )
 
 
-def _fold(
-    sequences: DataFrame, load_model: ModelLoader, pdb_folder: str, concurrency: int | None, retries: Retries
-) -> DataFrame:
+def _fold(sequences: DataFrame, load_model: ModelLoader, pdb_folder: str, **calling) -> DataFrame:
     """Fold each ``full_sequence`` into a file, and return ``sequence_id``, ``error`` and the file's ``local_path``."""
 
     def ask(model, sequence):
@@ -85,10 +85,9 @@ def _fold(
             raise ValueError("the reply has no structure")
         return structures[0]
 
-    calls = call_model(sequences, load_model, ask, ["full_sequence"], ["sequence_id"], retries, concurrency)
-    return cut_lineage(
-        export_files(calls, pdb_folder, _file_name("sequence_id", ".pdb"), "reply", ["sequence_id", "error"])
-    )
+    name = _file_name("sequence_id", ".pdb")
+    saved = save_replies(sequences, load_model, ask, ["full_sequence"], ["sequence_id"], pdb_folder, name, **calling)
+    return cut_lineage(saved)
 
 
 def _saved_structures(folded: DataFrame) -> DataFrame:
@@ -102,13 +101,14 @@ def predict_structures(
     pdb_folder: str,
     concurrency: int | None = None,
     retries: Retries = NO_RETRIES,
+    resume: bool = False,
 ) -> DataFrame:
     """Fold each ``full_sequence`` and save the first predicted structure as ``<sequence_id>.pdb``.
 
     The letters are sent as they are, so translate them first if the model expects amino acids. Returns
     each sequence's ``file_name`` with the ``atoms`` and ``last_residue`` read from the file, or its ``error``.
     """
-    folded = _fold(sequences.select("sequence_id", "full_sequence"), load_model, pdb_folder, concurrency, retries)
+    folded = _fold(sequences, load_model, pdb_folder, retries=retries, concurrency=concurrency, resume=resume)
     sizes = (
         pdb.read_atoms(_saved_structures(folded))
         .where("record_name = 'ATOM'")
@@ -143,7 +143,8 @@ def build_graphs(
     """
     texts = spread(pdb.first_texts(responses).select("structure_id", "text"))
     saved = cut_lineage(export_files(texts, pdb_folder, _file_name("structure_id", ".pdb"), "text", ["structure_id"]))
-    sizes = publish_graphs(pdb.read_folder(responses.sparkSession, pdb_folder), namespace, model, atom_name)
+    with reading_small_files(responses.sparkSession, pdb_folder):
+        sizes = publish_graphs(pdb.read_folder(responses.sparkSession, pdb_folder), namespace, model, atom_name)
     status = "CASE WHEN local_path IS NULL THEN 'no_text' WHEN atoms IS NULL THEN 'no_model' ELSE 'ok' END AS status"
     return saved.join(sizes, "structure_id", "left").selectExpr("structure_id", status, *sizes.columns[1:]).fillna(0)
 
@@ -151,22 +152,22 @@ def build_graphs(
 def design_structures(
     prompts: DataFrame,
     load_generator: ModelLoader,
-    load_folder: ModelLoader,
+    load_folding_model: ModelLoader,
     output_folder: str,
     namespace: str,
     params: GenerationParams = DEFAULT_PARAMS,
     concurrency: int | None = None,
     retries: Retries = NO_RETRIES,
+    resume: bool = False,
 ) -> DataFrame:
     """Extend, score and fold every prompt, and publish the backbone graphs of the structures.
 
     Replies go to ``output_folder/replies`` and structures to ``output_folder/structures``. A prompt that
     fails a stage skips the later ones, and its ``status`` says which.
     """
-    generated = cut_lineage(
-        generate_sequences(prompts, load_generator, f"{output_folder}/replies", params, concurrency, retries)
-    )
-    folded = _fold(generated.where("error IS NULL"), load_folder, f"{output_folder}/structures", concurrency, retries)
+    calling = {"retries": retries, "concurrency": concurrency, "resume": resume}
+    generated = cut_lineage(generate_sequences(prompts, load_generator, f"{output_folder}/replies", params, **calling))
+    folded = _fold(generated.where("error IS NULL"), load_folding_model, f"{output_folder}/structures", **calling)
     sizes = publish_graphs(_saved_structures(folded), namespace)
     built = folded.where("error IS NULL").join(sizes, F.expr("string(sequence_id) = structure_id"), "left")
     return generated.join(built.select("sequence_id", "nodes", "edges").fillna(0), "sequence_id", "left").selectExpr(

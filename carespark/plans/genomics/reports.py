@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carespark.operators.genomics import sequences, structures
 from carespark.operators.genomics.structures import ALPHA_CARBON
 from carespark.plans.genomics import jobs
-from carespark.session import scratch_folder
+from carespark.session import cut_lineage, scratch_folder
 from carespark.sources import datasets, pdb, tables
 
 
@@ -19,8 +19,13 @@ def _structures(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdb.first_texts(datasets.load_spread(spark, data_dir, "fold_responses"))
 
 
-def pdb_atoms(spark: SparkSession, data_dir: str, model: int | None = None) -> DataFrame:
-    """All atoms of all structures as one typed table, of every model unless one is chosen."""
+def pdb_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All atoms of all structures as one typed table, of both record kinds and every model."""
+    return pdb.read_atoms(_structures(spark, data_dir).drop("sequence_id"))
+
+
+def pdb_model(spark: SparkSession, data_dir: str, model: int = 1) -> DataFrame:
+    """The atoms of one model, of the structures in which that model has an ATOM record."""
     return pdb.read_atoms(_structures(spark, data_dir).drop("sequence_id"), model)
 
 
@@ -31,12 +36,12 @@ def pdb_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pdb_residues(spark: SparkSession, data_dir: str, model: int = 1, atom_name: str = ALPHA_CARBON) -> DataFrame:
     """The atom table of one model, reduced to the atoms that stand for their residues."""
-    return structures.residue_rows(pdb_atoms(spark, data_dir, model), atom_name)
+    return structures.residue_rows(pdb_model(spark, data_dir, model), atom_name)
 
 
 def residue_nodes(spark: SparkSession, data_dir: str, model: int = 1, atom_name: str = ALPHA_CARBON) -> DataFrame:
     """One labelled graph node per residue of each structure."""
-    return structures.residue_nodes(pdb_atoms(spark, data_dir, model), atom_name)
+    return structures.residue_nodes(pdb_model(spark, data_dir, model), atom_name)
 
 
 def backbone_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +59,13 @@ def residue_contacts(spark: SparkSession, data_dir: str, below: float = structur
     return structures.residue_contacts(residue_nodes(spark, data_dir), below)
 
 
+def structure_summary(spark: SparkSession, data_dir: str, model: int = 1, atom_name: str = ALPHA_CARBON) -> DataFrame:
+    """The size of each structure's atom table and graph, without writing any file or table."""
+    atoms = pdb_model(spark, data_dir, model)
+    nodes = cut_lineage(structures.residue_nodes(atoms, atom_name))
+    return structures.graph_sizes(atoms, nodes, structures.backbone_edges(nodes), atom_name)
+
+
 def protein_graph_build(spark: SparkSession, data_dir: str, model: int = 1, atom_name: str = ALPHA_CARBON) -> DataFrame:
     """The size of each structure's graph, after exporting the PDB files and building atom, node and edge tables."""
     responses = datasets.load(spark, data_dir, "fold_responses")

@@ -56,6 +56,8 @@ CONFIDENCE = (
 
 PDB_ATOMS = f"WITH {STRUCTURES} FROM atoms"
 
+PDB_MODEL = f"WITH {STRUCTURES} FROM first_model"
+
 PDB_RESIDUES = f"WITH {STRUCTURES} SELECT * REPLACE ('A' AS alt_loc) FROM residues"
 
 RESIDUE_NODES = f"WITH {STRUCTURES} FROM nodes"
@@ -101,6 +103,8 @@ SELECT structure_id,
        (SELECT count(*) FROM edges t WHERE t.structure_id = f.structure_id) AS edges
 FROM fold_responses f"""
 
+STRUCTURE_SUMMARY = f"SELECT * EXCLUDE (status) FROM ({PROTEIN_GRAPH_BUILD}) WHERE status = 'ok'"
+
 SEQUENCE_EXTEND = f"WITH {BASES} FROM extended"
 
 SEQUENCE_LINES = f"""WITH {BASES}

@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from carespark.formats import png
 from carespark.functions import paths
+from carespark.functions.holdout import is_held_out
 from carespark.functions.pseudonyms import PseudonymKey
-from carespark.operators.imaging import burned_in, deidentify, describe, render, voxel_model
-from carespark.operators.imaging.render import Decoder
+from carespark.operators.imaging import deidentify, describe, redaction, render, segmentation, voxel_model
+from carespark.operators.imaging.reading import Decoder, decoded
 from carespark.operators.joins import lookup_join
+from carespark.operators.models import ModelLoader
 from carespark.operators.sizing import deal_files
-from carespark.session import cut_lineage, run_together, write_through
+from carespark.session import cut_lineage, run_for_effects, run_together, write_through
 from carespark.sources import folders, storage, tables
 from carespark.sources.archives import LINEAGE_COLUMNS, extract_archives
 from carespark.sources.catalog import ImageCatalog, with_path_columns
-from carespark.sources.files import base_folder, map_files, scan_folder, with_file_type
+from carespark.sources.files import map_files, with_file_type
+from carespark.sources.listing import base_folder, walk_folder
 from carespark.validation import require_choice
 
-DEIDENTIFY_MODES = ("METADATA",)
+DEIDENTIFY_MODES = ("METADATA", "COMPLETE")
 _SOURCE_FILE = ["original_path", "modification_time", "source_length"]
 
 
@@ -32,7 +35,7 @@ def expand_archives(files: DataFrame, lineage_table: str, target: str, hash_othe
     """
     spark = files.sparkSession
     tables.create_load_table(spark, lineage_table, LINEAGE_COLUMNS)
-    sources = cut_lineage(files.selectExpr("path AS original_path", "modification_time", "length AS source_length"))
+    sources = files.select("path", "modification_time", "length").toDF(*_SOURCE_FILE)
     known = tables.load_table(spark, lineage_table).select(*_SOURCE_FILE).distinct()
     new = sources.join(known, _SOURCE_FILE, "left_anti").toDF("path", "modification_time", "length")
     tables.append_load(extract_archives(new, target, hash_other_files), lineage_table, tables.new_load_id())
@@ -71,7 +74,7 @@ def ingest_folder(
     """
     require_choice("mode", mode, tables.WRITE_MODES)
     catalog = ImageCatalog(spark, table, storage_folder).create()
-    objects = scan_folder(spark, folder, pattern).drop("content")
+    objects = walk_folder(spark, folder, pattern)
     if extract_zips:
         objects = expand_archives(objects, catalog.lineage_table, catalog.unzipped_folder, hash_other_files=False)
     reading = {"statistics": statistics, "thumbnail_size": thumbnail_size, "decoder": decoder}
@@ -79,6 +82,30 @@ def ingest_folder(
     return catalog.load()
 
 
+def query_catalog(catalog: DataFrame, query: str) -> DataFrame:
+    """Run SQL on a catalog, which the query knows as ``catalog``, with its headers open to path expressions.
+
+    For example: ``SELECT path, meta:['00100010'].Value[0].Alphabetic::string FROM catalog``.
+    """
+    catalog.withColumn("meta", F.try_parse_json("meta")).createOrReplaceTempView("catalog")
+    return catalog.sparkSession.sql(query)
+
+
+def segment_catalog(
+    catalog: DataFrame,
+    load_client: ModelLoader,
+    params: segmentation.SegmentationParams = segmentation.DEFAULT_PARAMS,
+    reply_field: str | None = None,
+    concurrency: int | None = None,
+) -> DataFrame:
+    """Send every axial series of a catalog to a segmentation service, with retries, and return the outcomes.
+
+    The outcomes are checkpointed, so using them twice calls nothing twice.
+    """
+    series = segmentation.axial_series(catalog)
+    return cut_lineage(segmentation.segment_with_service(series, load_client, params, reply_field, concurrency))
+
+
 def deidentify_files(
     files: DataFrame,
     output_folder: str,
@@ -86,22 +113,32 @@ def deidentify_files(
     key: PseudonymKey,
     policy: deidentify.TagPolicy = deidentify.DEFAULT_POLICY,
     mode: str = "METADATA",
+    findings: DataFrame | None = None,
 ) -> DataFrame:
     """Write de-identified copies to ``<study>/<series>/<instance>.dcm``, and publish and return their catalog.
 
     Of files with the same three UIDs, the one with the least path is copied. The catalog is made from
     the written copies alone. ``<table>_skipped`` gives the reason for every other file under a keyed
-    token of its path. Only headers are de-identified; :func:`redact_images` blanks burned-in text.
+    token of its path.
+
+    Mode ``METADATA`` changes headers only. ``COMPLETE`` also blanks the boxes of an analyzer's
+    ``findings``, which name files by their relative ``path``, and skips files that it can't decode.
     """
     require_choice("mode", mode, DEIDENTIFY_MODES)
+    redact = mode == "COMPLETE"
+    if redact != (findings is not None):
+        raise ValueError("The mode COMPLETE needs findings, and no other mode uses them")
     spark = files.sparkSession
     output_folder = folders.qualify(spark, output_folder)
-    planned = cut_lineage(deidentify.plan_copies(files, key).select("path", "source_token", "copy_name", "skipped"))
-    chosen = cut_lineage(planned.where("skipped IS NULL").groupBy("copy_name").agg(F.min("path").alias("path")))
+    planned = write_through(deidentify.plan_copies(files, key, redact))
+    chosen = planned.where("skipped IS NULL").groupBy("copy_name").agg(F.min("path").alias("path"))
     skipped = planned.join(chosen, "path", "left_anti").selectExpr(
         "source_token", "coalesce(skipped, 'another file has the same UIDs') AS reason"
     )
-    copies = deidentify.write_copies(deal_files(files.join(chosen, "path")), output_folder, key, policy)
+    sources = files.join(chosen, "path")
+    if redact:
+        sources = sources.join(redaction.boxes_by_image(files, findings), "path", "left")
+    copies = deidentify.write_copies(deal_files(sources), output_folder, key, policy, redact)
     catalog = describe.with_headers(with_path_columns(copies, f"{output_folder}/"), statistics=True)
     publish = [
         partial(tables.publish_table, catalog, table),
@@ -115,7 +152,7 @@ def redact_images(files: DataFrame, findings: DataFrame, output_folder: str, tab
 
     ``path`` must be relative, as in the findings. Rows with a ``withheld`` reason were not copied.
     """
-    return tables.publish_table(burned_in.redact_files(files, findings, output_folder), table)
+    return tables.publish_table(redaction.redact_files(files, findings, output_folder), table)
 
 
 def build_gallery(files: DataFrame, gallery_folder: str, below: int = 1000) -> DataFrame:
@@ -126,7 +163,7 @@ def build_gallery(files: DataFrame, gallery_folder: str, below: int = 1000) -> D
     """
     folder = folders.qualify(files.sparkSession, gallery_folder)
     candidates = files.where("path ILIKE '%.dcm'")
-    shown = cut_lineage(
+    shown = write_through(
         describe.pixel_statistics(candidates)
         .where(F.col("img_max") < below)
         .selectExpr("path", "pixel_hash", "concat(pixel_hash, '.png') AS plot")
@@ -134,11 +171,12 @@ def build_gallery(files: DataFrame, gallery_folder: str, below: int = 1000) -> D
 
     def draw(source, plot):
         if storage.file_info(f"{folder}/{plot}") is None:
-            storage.write_bytes(f"{folder}/{plot}", png.encode(render.preview(render.decoded(source)[1][0])))
+            _, samples = decoded(source)
+            storage.write_bytes(f"{folder}/{plot}", png.encode(render.preview(samples[0])))
             yield (plot,)
 
-    models = candidates.join(shown.groupBy("plot").agg(F.min("path").alias("path")), "path")
-    map_files(deal_files(models), draw, "plot string", ["plot"], keep=[]).write.format("noop").mode("append").save()
+    one_per_plot = candidates.join(shown.groupBy("plot").agg(F.min("path").alias("path")), "path")
+    run_for_effects(map_files(deal_files(one_per_plot), draw, "plot string", ["plot"], keep=[]))
     return shown.withColumn("path_tags", paths.catalog_tags("path"))
 
 
@@ -149,8 +187,8 @@ def train_segmentation_model(files: DataFrame, results: DataFrame, model_table:
     the saved model learns these series in addition to what it knows, so pass only newly annotated ones.
     """
     spark = files.sparkSession
-    counts = write_through(voxel_model.count_voxels(cut_lineage(voxel_model.read_planes(files)), results))
-    held_out = F.md5("series_uid") < "4"
+    counts = write_through(voxel_model.count_voxels(voxel_model.read_planes(files), results))
+    held_out = is_held_out("series_uid")
     tables.create_table(spark, model_table, voxel_model.train(counts).schema.toDDL())
     earlier = tables.load_table(spark, model_table) if refine else None
     tables.save_table(voxel_model.train(counts.where(~held_out), earlier), model_table, "overwrite")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.functions import headers
+from carespark.functions.holdout import is_held_out
 from carespark.operators.imaging import (
     browse,
     burned_in,
@@ -19,12 +20,10 @@ from carespark.operators.imaging import (
 )
 from carespark.operators.sizing import spread
 from carespark.plans.imaging import jobs
-from carespark.session import cut_lineage, scratch_folder, write_through
+from carespark.session import scratch_folder, write_through
 from carespark.sources import datasets, tables
 from carespark.sources.archives import open_archives
 
-_IMAGE_FIELDS = ("origin", "height", "width", "nChannels AS n_channels", "mode", "data")
-
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.load_spread(spark, data_dir, "catalog_entries")
@@ -67,9 +66,8 @@ def pixel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of every file as a four-channel image value."""
-    return (
-        render.with_thumbnails(_files(spark, data_dir)).select("path", "thumbnail.*").selectExpr("path", *_IMAGE_FIELDS)
-    )
+    previews = render.with_thumbnails(_files(spark, data_dir))
+    return previews.select("path", "thumbnail.*").withColumnRenamed("nChannels", "n_channels")
 
 
 def thumbnails_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,21 +78,16 @@ def thumbnails_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image cut into large adjoining tiles and into small overlapping ones."""
     tilings = [patches.Tiling(), patches.Tiling(size_x=32, size_y=32, stride_x=24, stride_y=24)]
-    return (
-        patches.image_patches(_files(spark, data_dir), tilings).withColumnRenamed("size_x", "tile_size").drop("size_y")
-    )
+    tiles = patches.image_patches(_files(spark, data_dir), tilings)
+    return tiles.withColumnRenamed("size_x", "tile_size").drop("size_y")
 
 
 def image_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PNG of every report request as a four-channel image value."""
-    pictures = (
-        datasets.load(spark, data_dir, "report_requests").select("image_id", "image").dropDuplicates(["image_id"])
-    )
-    return (
-        render.png_images(spread(pictures), "image")
-        .select("image_id", "image.*")
-        .selectExpr("image_id", *_IMAGE_FIELDS)
-    )
+    requests = datasets.load(spark, data_dir, "report_requests")
+    pictures = spread(requests.select("image_id", "image").distinct())
+    decoded = render.png_images(pictures, "image")
+    return decoded.select("image_id", "image.*").withColumnRenamed("nChannels", "n_channels")
 
 
 def image_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +102,7 @@ def segmentation_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which axial series are segmented, lost their mask, failed or were never sent."""
-    series = segmentation.axial_series(describe.with_headers(open_archives(_files(spark, data_dir))))
+    series = segmentation.axial_series(describe.with_headers(open_archives(_files(spark, data_dir)), hashed=False))
     log, listing = (datasets.load(spark, data_dir, name) for name in ("segmentation_log", "image_files"))
     return segmentation.backlog(series, log, listing)
 
@@ -123,7 +116,7 @@ def segmentation_model_training(spark: SparkSession, data_dir: str) -> DataFrame
 
 def segmentation_next_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series without a mask, in the order in which annotating them would help the model most."""
-    planes = cut_lineage(voxel_model.read_planes(open_archives(_files(spark, data_dir))))
+    planes = voxel_model.read_planes(open_archives(_files(spark, data_dir)))
     counts = write_through(voxel_model.count_voxels(planes, datasets.load(spark, data_dir, "segmentation_log")))
     return voxel_model.rank_for_annotation(voxel_model.train(counts), counts)
 
@@ -138,7 +131,8 @@ def burned_in_text_findings(spark: SparkSession, data_dir: str, use_header: bool
 def burned_in_text_by_image(spark: SparkSession, data_dir: str, use_header: bool = True) -> DataFrame:
     """One row per image with its judged words in reading order, and whether any is personal data."""
     images = burned_in.tokens_by_image(burned_in_text_findings(spark, data_dir, use_header))
-    return images.selectExpr("path", "exists(tokens, t -> t.is_pii OR t.analyzer_is_pii) AS has_pii", "tokens")
+    has_pii = F.exists("tokens", lambda token: token["is_pii"] | token["analyzer_is_pii"])
+    return images.select("path", "part", has_pii.alias("has_pii"), "tokens")
 
 
 def burned_in_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +147,7 @@ def burned_in_pii_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of a held-out quarter of the images, scored by a model learned from the other images."""
     tokens, findings = (datasets.load_spread(spark, data_dir, name) for name in ("ocr_tokens", "pii_findings"))
     examples = write_through(word_classifier.labelled_examples(tokens, findings))
-    held_out = F.md5("path") < "4"
+    held_out = is_held_out("path")
     return word_classifier.predict(word_classifier.train(examples.where(~held_out)), examples.where(held_out))
 
 
@@ -209,6 +203,11 @@ def series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.series_inventory(_catalog(spark, data_dir))
 
 
+def study_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An image viewer's work list: every study with its patient, date, modalities and size."""
+    return inventory.study_list(_catalog(spark, data_dir))
+
+
 def duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of files with the same content, and the storage they waste."""
     return inventory.duplicate_groups(_catalog(spark, data_dir))

@@ -84,6 +84,13 @@ SELECT {tag("0020000D")} AS study_uid, {tag("0020000E")} AS series_uid, min({tag
        coalesce(first_number = 1 AND missing_numbers = 0 AND count(DISTINCT number) = instances, false) AS complete
 FROM (SELECT *, {tag("00200013")}::INT AS number FROM latest) WHERE series_uid IS NOT NULL GROUP BY 1, 2"""
 
+STUDY_LIST = f"""WITH {HEADERS}
+SELECT {tag("0020000D")} AS study_uid, min({tag("00100020")}) AS patient_id, min({PATIENT_NAME}) AS patient_name,
+       min({tag("00080020")}) AS study_date, min({tag("00080050")}) AS accession_number,
+       min({tag("00081030")}) AS description, list_sort(list_distinct(list({tag("00080060")}))) AS modalities,
+       count(DISTINCT {tag("0020000E")}) AS series, count(*) AS files, sum(length)::BIGINT AS total_bytes
+FROM latest WHERE study_uid IS NOT NULL GROUP BY 1"""
+
 DUPLICATE_COPIES = f"""WITH {HEADERS}
 SELECT path, hash, length, first_value(path) OVER (PARTITION BY hash ORDER BY modification_time, path) AS keep_path,
        count(*) OVER (PARTITION BY hash) AS copies

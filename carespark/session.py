@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Query plans show paths and filter values, which may name patients, so no web page serves them unasked.
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than running a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -54,21 +56,22 @@ def task_slots(spark: SparkSession) -> int:
 @contextmanager
 def temporary_settings(spark: SparkSession, values: Mapping[str, object], override: bool = False) -> Iterator[None]:
     """Apply settings for a moment. Unless ``override`` is on, those that the user has set stay as they are."""
-    before = spark.conf.getAll
-    changed = [key for key in values if override or key not in before]
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key in values if override or before[key] is None]
     for key in changed:
         spark.conf.set(key, values[key])
     try:
         yield
     finally:
         for key in changed:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
+            if before[key] is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session that names none gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
@@ -98,6 +101,11 @@ def write_through(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def run_for_effects(df: DataFrame) -> None:
+    """Compute every row of ``df`` for what its tasks do on the way, such as writing files."""
+    df.write.format("noop").mode("append").save()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the Python workers, once per application."""
     context = spark.sparkContext

@@ -58,7 +58,7 @@ def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
 
 def _copy_and_hash(source, target=None) -> str:
     digest = hashlib.sha1()
-    while block := source.read(storage.BLOCK_BYTES):
+    for block in storage.blocks(source):
         digest.update(block)
         if target is not None:
             target.write(block)

@@ -135,6 +135,12 @@ def typed_bundles(
     )
 
 
+def rejected_files(bundles: DataFrame) -> DataFrame:
+    """The path, time and text of those typed bundles that weren't valid, gathered into few partitions for writing."""
+    invalid = bundles.where("NOT valid").selectExpr("bundle_path", "modification_time", "rejected_content AS content")
+    return invalid.hint("rebalance")
+
+
 def bundle_entries(files: DataFrame, types: Collection[str] | None = None) -> DataFrame:
     """One row per resource of the valid bundles, with the whole ``resource`` as a variant.
 

@@ -11,7 +11,8 @@ from carespark.functions import paths
 from carespark.operators.sizing import deal_files
 from carespark.sources import folders, tables
 from carespark.sources.archives import LINEAGE_COLUMNS
-from carespark.sources.files import base_folder, scan_folder, with_file_type
+from carespark.sources.files import with_file_type
+from carespark.sources.listing import base_folder, walk_folder
 from carespark.validation import require_column
 
 IMAGE_TYPE = "struct<origin:string,height:int,width:int,nChannels:int,mode:int,data:binary>"
@@ -41,20 +42,14 @@ def with_path_columns(files: DataFrame, base: str = "") -> DataFrame:
 
 
 def list_files(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = "*",
-    recurse: bool = True,
-    detect_type: bool = False,
-    files_per_trigger: int | None = None,
+    spark: SparkSession, folder: str, pattern: str = "*", recurse: bool = True, detect_type: bool = False
 ) -> DataFrame:
-    """A catalog row for every file whose name fits ``pattern``, as a stream if ``files_per_trigger`` is given.
+    """A catalog row for every file of a folder or glob whose name fits ``pattern``.
 
     No file is opened unless ``detect_type`` is on, and then only its first bytes are read.
     """
-    listed = scan_folder(spark, folder, pattern, recurse, files_per_trigger).drop("content")
-    files = with_path_columns(listed, base_folder(spark, folder))
-    return with_file_type(files) if detect_type else files
+    files = with_path_columns(walk_folder(spark, folder, pattern, recurse), base_folder(spark, folder))
+    return with_file_type(deal_files(files)) if detect_type else files
 
 
 def files_by_path(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

@@ -1,87 +1,20 @@
-"""Folders of files as DataFrames: listing them, reading them by path, and writing one file per row."""
+"""Working on the files that a table's rows name: opening them inside tasks, and writing one file per row."""
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carespark.formats import BadFile
-from carespark.functions import paths
 from carespark.functions.signatures import SIGNATURE_BYTES, file_type
 from carespark.operators.rowwise import flat_map_rows
-from carespark.operators.sizing import estimated_bytes
-from carespark.session import task_slots
 from carespark.sources import folders, storage
 from carespark.validation import require_column
 
-FILES_PER_TRIGGER = 1000
-# By default a file stream skips files that are a week older than the newest one it has seen.
-NEVER_TOO_OLD = {"maxFileAge": "36500d"}
-# On mounted storage Hadoop looks for a checksum file beside each file, which fails for names with a colon.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-_BYTES_PER_TASK = 128 << 20
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def base_folder(spark: SparkSession, location: str) -> str:
-    """The full name, with a closing slash, of a folder or of the part of a glob before its first wildcard."""
-    return folders.qualify(spark, re.sub(r"[^/]*[*?\[{].*", "", str(location)) or ".") + "/"
-
-
-def _limit_listing_tasks(spark: SparkSession) -> None:
-    """Left alone, Spark lists with a task per folder or arriving file, which costs far more than the listing.
-
-    A stream reads this setting for as long as it runs, so it stays set. A user's own choice is kept.
-    """
-    if spark.conf.get(_LISTING_TASKS, "0") == "0":
-        spark.conf.set(_LISTING_TASKS, 2 * task_slots(spark))
-
-
-def scan_folder(
-    spark: SparkSession,
-    location: str,
-    pattern: str = "*",
-    recurse: bool = True,
-    files_per_trigger: int | None = None,
-) -> DataFrame:
-    """One row per file of a folder or glob: ``path``, ``modification_time``, ``length`` and ``content``.
-
-    With ``files_per_trigger`` the result is a stream of arriving files. Files are opened only if
-    ``content`` is used. Spark leaves out empty files and names that start with ``.`` or ``_``.
-    """
-    reader = spark.read
-    if files_per_trigger is not None:
-        reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, **NEVER_TOO_OLD)
-    reader = (
-        reader.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter=pattern, recursiveFileLookup=recurse)
-    )
-    _limit_listing_tasks(spark)
-    files = reader.options(**_NO_CHECKSUM_FILES).load(str(location))
-    # Spark gives a task at most 32 files, however small. That would make countless tasks and output files.
-    full_tasks = 0 if files.isStreaming else estimated_bytes(files) // _BYTES_PER_TASK
-    return files.coalesce(max(task_slots(spark), full_tasks)).withColumnRenamed("modificationTime", "modification_time")
-
-
-def read_text_files(
-    spark: SparkSession,
-    location: str,
-    pattern: str = "*",
-    files_per_trigger: int | None = None,
-    base: str | None = None,
-) -> DataFrame:
-    """Whole UTF-8 files as ``path``, ``modification_time`` and ``content``, with paths relative to ``base``."""
-    return scan_folder(spark, location, pattern, files_per_trigger=files_per_trigger).select(
-        paths.relative_path("path", base_folder(spark, base or location)).alias("path"),
-        "modification_time",
-        F.col("content").cast("string"),
-    )
-
 
 def map_files(
     files: DataFrame,
@@ -132,19 +65,17 @@ def with_fingerprints(df: DataFrame, path: str = "local_path") -> DataFrame:
     def fingerprint(location):
         try:
             with storage.open_file(location) as file:
-                block = start = file.read(SIGNATURE_BYTES)
-                sha1, md5 = hashlib.sha1(), hashlib.md5()
-                while block:
+                start = file.read(SIGNATURE_BYTES)
+                sha1, md5 = hashlib.sha1(start), hashlib.md5(start)
+                for block in storage.blocks(file):
                     sha1.update(block)
                     md5.update(block)
-                    block = file.read(storage.BLOCK_BYTES)
                 yield start, file.tell(), sha1.hexdigest(), md5.hexdigest()
         except BadFile:
             yield None, None, None, None
 
-    read = flat_map_rows(
-        df, fingerprint, [path], "file_type binary, file_size bigint, sha1 string, md5 string", df.columns
-    )
+    schema = "file_type binary, file_size bigint, sha1 string, md5 string"
+    read = flat_map_rows(df, fingerprint, [path], schema, df.columns)
     return read.withColumn("file_type", file_type("file_type"))
 
 

@@ -23,6 +23,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a local or network disk, as opposed to HDFS or an object store."""
+    return qualify(spark, path).startswith("file:")
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

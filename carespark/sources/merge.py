@@ -1,4 +1,4 @@
-"""Upserts into a Parquet table, rewriting only the shards that a change touches."""
+"""Upserts into a Parquet table: changes are staged, and a merge rewrites only the shards that they touch."""
 
 from __future__ import annotations
 
@@ -6,21 +6,34 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carespark.session import cut_lineage, task_slots
+from carespark.operators.sizing import fits_broadcast
+from carespark.session import run_for_effects, task_slots
 from carespark.sources import folders, tables
 
+# Takes stored rows and changes, several per key at times, and returns the rows to store for all their keys.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 SHARD = "shard"
+# Merging only when the changes reach this share of the table keeps the total work linear in the data.
+_WORTHWHILE_SHARE = 0.25
 # Up to this many changed rows, their keys are broadcast as 8-byte hashes.
 _BROADCAST_KEYS = 2_000_000
 
 
 class KeyedTable:
-    """A table that is updated by key, by one writer at a time.
+    """A table that is updated by key, by one writer at a time. Each load of changes counts exactly once.
 
     Rows are partitioned into shards by a hash of ``shard_by``, which must depend only on the keys.
     Choosing something that rows arriving together share, such as their folder or hour, keeps a merge to
     a few shards. The number of shards is fixed when the table is first created.
+
+    What must survive a stop lies in the table's own folder, below ``_merges``:
+
+    - ``staged`` has the loads that wait for a merge,
+    - ``drafts`` has the new content of the touched shards, written before the table is changed,
+    - ``applied`` has an empty file for every load that the table contains.
     """
 
     def __init__(
@@ -29,58 +42,110 @@ class KeyedTable:
         name: str,
         columns: str,
         keys: Sequence[str],
+        combine: Combine,
         shard_by: Column | None = None,
         shards: int | None = None,
     ):
         tables.create_table(spark, name, f"{columns}, {SHARD} int", partition_by=SHARD)
-        self._spark, self.name, self._keys = spark, name, list(keys)
-        self._journal = f"{tables.table_location(spark, name)}/_merges"
-        # The shard count lies with the files, because it must outlive the session's catalog.
-        if not folders.names(spark, f"{self._journal}/shards"):
-            folders.write_file(spark, f"{self._journal}/shards/{shards or task_slots(spark)}")
-        shards = int(folders.names(spark, f"{self._journal}/shards")[0])
-        self._shard = F.pmod(F.xxhash64(*self._keys) if shard_by is None else F.xxhash64(shard_by), F.lit(shards))
+        tables.widen_table(spark, name, StructType.fromDDL(columns))
+        self.name = name
+        self._spark, self._keys, self._combine = spark, list(keys), combine
+        self._schema = spark.table(name).drop(SHARD).schema
+        self._location = tables.table_location(spark, name)
+        self._journal = f"{self._location}/_merges"
+        sharded_on = F.xxhash64(*self._keys) if shard_by is None else F.xxhash64(shard_by)
+        self._shard = F.pmod(sharded_on, F.lit(self._shard_count(shards or task_slots(spark)))).cast("int")
+
+        self._staged = self._left_staged()
+        self._own_folders: list[folders.OwnFolder] = []
+        self._staged_bytes = 0
+        self._stored_bytes = folders.size_in_bytes(spark, self._location)
 
     def load(self) -> DataFrame:
         return tables.load_table(self._spark, self.name).drop(SHARD)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str | None = None
-    ) -> None:
-        """Replace the stored rows of the changed keys by ``combine(stored, changes)``, once per ``load_id``.
+    def merge(self, changes: DataFrame, load_id: str | None = None, may_wait: bool = False) -> None:
+        """Upsert ``changes``, unless a load of that id was taken before.
 
-        ``combine`` must keep stored rows that no change refers to. The new content of the touched shards
-        is written aside before the table is touched, and the next merge finishes an interrupted one.
+        With ``may_wait``, changes that are small beside the table are only staged, to share a rewrite
+        with the loads that follow. Call :meth:`merge_staged` after the last of those.
         """
-        spark, load_id = changes.sparkSession, load_id or tables.new_load_id()
-        for name in folders.names(spark, f"{self._journal}/pending"):
-            earlier, folder = name.partition(".")[0], f"{self._journal}/pending/{name}"
-            if folders.exists(spark, f"{folder}/_SUCCESS") and not self._is_applied(earlier):
-                self._apply(spark, folder, earlier)
-        # Even a replayed batch must be computed, because that is what saves a stream's state.
-        changes = cut_lineage(changes)
-        rows_by_shard = dict(changes.groupBy(self._shard).count().collect())
-        if not rows_by_shard or self._is_applied(load_id):
-            return
-        stored = tables.load_table(spark, self.name).where(F.col(SHARD).isin(*rows_by_shard)).drop(SHARD)
-        if sum(rows_by_shard.values()) <= _BROADCAST_KEYS:
-            changed = F.broadcast(changes.select(F.xxhash64(*self._keys).alias("_changed")))
-            is_changed = F.xxhash64(*self._keys) == F.col("_changed")
-            merged = combine(stored.join(changed, is_changed, "left_semi"), changes)
-            merged = stored.join(changed, is_changed, "left_anti").unionByName(merged)
-        else:
-            merged = combine(stored, changes)
-
-        pending = folders.OwnFolder(spark, f"{self._journal}/pending", load_id)
-        merged.to(stored.schema).write.parquet(pending.path)
-        self._apply(spark, pending.path, load_id)
-        pending.discard()
+        self._stage(changes, load_id or tables.new_load_id())
+        if not may_wait or self._staged_bytes >= _WORTHWHILE_SHARE * self._stored_bytes:
+            self.merge_staged()
+
+    def merge_staged(self) -> None:
+        """Merge all staged loads into the table, after finishing any merge that was interrupted."""
+        spark = self._spark
+        self._finish_drafts()
+        waiting = {load_id: folder for load_id, folder in self._staged.items() if not self._is_applied(load_id)}
+        if waiting:
+            draft = folders.OwnFolder(spark, f"{self._journal}/drafts", "merge")
+            for load_id in waiting:
+                folders.write_file(spark, f"{draft.path}/loads/{load_id}")
+            self._merged_shards(self._read(*waiting.values())).write.parquet(f"{draft.path}/rows")
+            self._apply(draft.path)
+            draft.discard()
+        for folder in self._own_folders:
+            folder.discard()
+        self._staged, self._own_folders, self._staged_bytes = {}, [], 0
+        self._stored_bytes = folders.size_in_bytes(spark, self._location)
+
+    def _shard_count(self, wanted: int) -> int:
+        """The count lies with the files, because it must outlive the session's catalog."""
+        recorded = folders.names(self._spark, f"{self._journal}/shards")
+        if recorded:
+            return int(recorded[0])
+        folders.write_file(self._spark, f"{self._journal}/shards/{wanted}")
+        return wanted
+
+    def _read(self, *locations: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*locations)
 
     def _is_applied(self, load_id: str) -> bool:
         return folders.exists(self._spark, f"{self._journal}/applied/{load_id}")
 
-    def _apply(self, spark: SparkSession, folder: str, load_id: str) -> None:
-        rows = spark.read.schema(spark.table(self.name).drop(SHARD).schema).parquet(folder)
-        rows = rows.withColumn(SHARD, self._shard.cast("int")).hint("rebalance", SHARD)
+    def _is_written(self, folder: str) -> bool:
+        return folders.exists(self._spark, f"{folder}/_SUCCESS")
+
+    def _left_staged(self) -> dict[str, str]:
+        """The folder of each load that an earlier run staged completely."""
+        parent = f"{self._journal}/staged"
+        names = [name for name in folders.names(self._spark, parent) if self._is_written(f"{parent}/{name}")]
+        return {name.rpartition(".")[0]: f"{parent}/{name}" for name in names}
+
+    def _stage(self, changes: DataFrame, load_id: str) -> None:
+        if load_id in self._staged or self._is_applied(load_id):
+            # Even a replayed micro-batch must be computed, because that is what saves its stream's state.
+            run_for_effects(changes)
+            return
+        folder = folders.OwnFolder(self._spark, f"{self._journal}/staged", load_id)
+        changes.to(self._schema).write.parquet(folder.path)
+        self._staged[load_id] = folder.path
+        self._own_folders.append(folder)
+        self._staged_bytes += folders.size_in_bytes(self._spark, folder.path)
+
+    def _merged_shards(self, changes: DataFrame) -> DataFrame:
+        """All rows of the shards that the changes touch. Where it pays, unchanged rows bypass ``combine``."""
+        rows_by_shard = dict(changes.groupBy(self._shard).count().collect())
+        stored = tables.load_table(self._spark, self.name).where(F.col(SHARD).isin(list(rows_by_shard))).drop(SHARD)
+        if fits_broadcast(stored) or sum(rows_by_shard.values()) > _BROADCAST_KEYS:
+            return self._combine(stored, changes).to(self._schema)
+        changed_keys = F.broadcast(changes.select(F.xxhash64(*self._keys).alias("_changed")))
+        is_changed = F.xxhash64(*self._keys) == F.col("_changed")
+        merged = self._combine(stored.join(changed_keys, is_changed, "left_semi"), changes)
+        return stored.join(changed_keys, is_changed, "left_anti").unionByName(merged).to(self._schema)
+
+    def _apply(self, draft: str) -> None:
+        """Replace the shards that a draft holds. Doing so again, before any other merge, changes nothing."""
+        rows = self._read(f"{draft}/rows").withColumn(SHARD, self._shard).hint("rebalance", SHARD)
         tables.insert_rows(rows, self.name, "overwrite", {"partitionOverwriteMode": "dynamic"})
-        folders.write_file(spark, f"{self._journal}/applied/{load_id}")
+        for load_id in folders.names(self._spark, f"{draft}/loads"):
+            folders.write_file(self._spark, f"{self._journal}/applied/{load_id}")
+
+    def _finish_drafts(self) -> None:
+        for name in folders.names(self._spark, f"{self._journal}/drafts"):
+            draft = f"{self._journal}/drafts/{name}"
+            load_ids = folders.names(self._spark, f"{draft}/loads")
+            if self._is_written(f"{draft}/rows") and not all(map(self._is_applied, load_ids)):
+                self._apply(draft)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carespark.functions.once import once
 from carespark.functions.paths import key_of_file
-from carespark.sources.files import read_text_files
+from carespark.sources.listing import read_text_files
 
 # From the PDB format: the first and last column and the type of each field of an atom line.
 ATOM_FIELDS = {
@@ -33,9 +33,11 @@ HEADER_FIELDS = {"classification": (11, 50), "deposition_date": (51, 59), "ident
 
 
 def _field(line: str, first: int, last: int, type_name: str = "string") -> str:
+    """SQL for the trimmed columns ``first`` to ``last`` of a line; a number is null if it is unreadable."""
     text = f"trim(substr({line}, {first}, {last - first + 1}))"
     if type_name == "double":
-        # A suffix makes the words unreadable that Java would take for numbers, such as "NaN" or "1d".
+        # A plain cast takes "NaN", "Infinity" and "1d" for numbers. With "E0" appended only real decimals
+        # are read, and with "D" those that have an exponent already. That is far faster than a pattern.
         plain, scientific = (f"try_cast(concat({text}, '{suffix}') AS double)" for suffix in ("E0", "D"))
         return f"coalesce({plain}, if({text} ILIKE '%e%', {scientific}, NULL))"
     return text if type_name == "string" else f"try_cast({text} AS {type_name})"
@@ -58,12 +60,14 @@ def first_texts(responses: DataFrame) -> DataFrame:
 
 def _with_blocks(structures: DataFrame) -> DataFrame:
     """Add ``_blocks``, the lines cut before each MODEL line; their ``_numbers``; and the ``models`` that have atoms."""
-    blocks = r"transform(split(replace(text, '\r\n', '\n'), '\n(?=MODEL(?![^ \n])| MODEL)'), b -> split(b, '\n'))"
-    number = f"coalesce(if({_is_record('b[0]', 'MODEL')}, {_field('b[0]', 11, 14, 'int')}, NULL), 1)"
+    before_model_line = r"\n(?=MODEL(?![^ \n])| MODEL)"
+    texts = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), before_model_line)
+    blocks = F.transform(texts, lambda text: F.split(text, "\n"))
+    number = f"coalesce(if({_is_record('lines[0]', 'MODEL')}, {_field('lines[0]', 11, 14, 'int')}, NULL), 1)"
     has_atoms = f"exists(_blocks[i], line -> {_is_record('line', 'ATOM')})"
     return (
-        structures.select("*", once(f"coalesce({blocks}, array())", "_blocks"))
-        .selectExpr("*", f"transform(_blocks, b -> {number}) AS _numbers")
+        structures.select("*", once(F.coalesce(blocks, F.array()), "_blocks"))
+        .selectExpr("*", f"transform(_blocks, lines -> {number}) AS _numbers")
         .selectExpr("*", f"sort_array(array_distinct(filter(_numbers, (n, i) -> {has_atoms}))) AS models")
     )
 
@@ -75,6 +79,7 @@ def read_atoms(structures: DataFrame, model: int | None = None) -> DataFrame:
     only that model's lines are read, and only of structures in which it has an ATOM record.
     """
     carried = [name for name in structures.columns if name != "text"]
+    # The number of each block's first line.
     starts = "aggregate(_blocks, array(1), (starts, b) -> array_append(starts, element_at(starts, -1) + size(b)))"
     blocks = (
         _with_blocks(structures)

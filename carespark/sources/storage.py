@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -51,6 +52,16 @@ def file_info(path: str | None) -> fs.FileInfo | None:
     return info if info.is_file else None
 
 
+def list_folder(path: str) -> list[fs.FileInfo]:
+    """What lies directly inside a folder; nothing if the folder has gone."""
+    system, inner = _locate(f"{path}/")
+    return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+
+
+def is_folder(entry: fs.FileInfo) -> bool:
+    return entry.type == fs.FileType.Directory
+
+
 def open_file(source: bytes | str | None) -> pa.NativeFile:
     """A seekable reader on a file that is given either by its bytes or by its path."""
     if source is None:
@@ -74,6 +85,12 @@ def read_bytes(source: bytes | str | None) -> bytes:
         return file.read()
 
 
+def blocks(file: BinaryIO | pa.NativeFile) -> Iterator[bytes]:
+    """The rest of an open file in pieces of bounded size."""
+    while block := file.read(BLOCK_BYTES):
+        yield block
+
+
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """A writer whose file appears only once it is whole, so lost and repeated tasks leave no torn file."""

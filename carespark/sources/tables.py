@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.errors import SparkRuntimeException
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carespark.session import cut_lineage, scratch_folder
+from carespark.session import cut_lineage, run_together, scratch_folder
 from carespark.sources import folders
 from carespark.validation import require_choice
 
@@ -94,7 +95,7 @@ def create_table(
         + (f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else "")
     )
     if stored is not None:
-        _fit_to_table(stored, table)
+        widen_table(spark, table, stored.schema)
         if partition_by:
             spark.catalog.recoverPartitions(table)
 
@@ -121,6 +122,13 @@ def publish_table(df: DataFrame, table: str, buckets: tuple[int, str] | None = N
     return load_table(spark, table)
 
 
+def publish_tables(spark: SparkSession, namespace: str, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several tables of a namespace side by side, and return them as read back, by name."""
+    create_namespace(spark, namespace)
+    writes = [partial(publish_table, df, f"{namespace}.{name}") for name, df in outputs.items()]
+    return dict(zip(outputs, run_together(spark, writes)))
+
+
 def insert_rows(df: DataFrame, table: str, mode: str, options: Mapping[str, object] | None = None) -> None:
     """Insert by column name. This goes through SQL because ``insertInto`` ignores write options."""
     chosen = {key.lower(): value for key, value in [*WRITE_DEFAULTS.items(), *(options or {}).items()]}
@@ -129,19 +137,32 @@ def insert_rows(df: DataFrame, table: str, mode: str, options: Mapping[str, obje
     df.sparkSession.sql(target + " BY NAME SELECT * FROM {rows}", rows=df)
 
 
+def _fields_not_in(schema: StructType, other: StructType) -> StructType:
+    known = {name.lower() for name in other.names}
+    return StructType([field for field in schema if field.name.lower() not in known]).toNullable()
+
+
+def widen_table(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Add to the table those columns of ``schema`` that it lacks; they are null in the stored rows."""
+    new = _fields_not_in(schema, spark.table(table).schema)
+    if new.fields:
+        spark.sql(f"ALTER TABLE {quoted(table)} ADD COLUMNS ({new.toDDL()})")
+
+
 def _fit_to_table(df: DataFrame, table: str, widen: bool = True) -> DataFrame:
     """Add the columns that are new in ``df`` to the table, and those that ``df`` lacks to it as nulls."""
     stored = df.sparkSession.table(table).schema
-    known, given = {name.lower() for name in stored.names}, {name.lower() for name in df.columns}
-    new = StructType([field for field in df.schema if field.name.lower() not in known]).toNullable()
+    new = _fields_not_in(df.schema, stored)
     if new.fields and not widen:
         raise ValueError(f"Table {table} has no columns {new.names}")
     if new.fields:
-        df.sparkSession.sql(f"ALTER TABLE {quoted(table)} ADD COLUMNS ({new.toDDL()})")
-    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in stored if f.name.lower() not in given])
+        widen_table(df.sparkSession, table, new)
+    absent = [F.lit(None).cast(field.dataType).alias(field.name) for field in _fields_not_in(stored, df.schema)]
+    return df.select("*", *absent)
 
 
 def _refusing_nulls(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """``df`` with checks that fail the task which meets a null, because Parquet tables enforce no constraints."""
     missing = [name for name in required if name not in df.columns]
     if missing:
         raise ValueError(f"Required columns are missing: {missing}")

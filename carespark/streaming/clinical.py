@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carespark.functions.fhir import first_coding, reference_id
 from carespark.operators.ordering import latest_per_key
-from carespark.session import cut_lineage, run_together
+from carespark.session import cut_lineage
 from carespark.sources import tables
-from carespark.sources.bundles import only_fields, typed_bundles
-from carespark.sources.files import read_text_files
+from carespark.sources.bundles import only_fields, rejected_files, typed_bundles
+from carespark.sources.listing import read_text_files, reading_small_files
 from carespark.sources.merge import KeyedTable
-from carespark.streaming.runner import DRAIN, Schedule, run_batches
+from carespark.streaming.runner import DRAIN, Schedule, upsert_stream
 
 _CLAIM_COLUMNS = (
     "claim_id string, bundle_path string, patient_id string, status string, claim_type_cd string, "
@@ -36,12 +34,12 @@ def _delivered_claims(bundles: DataFrame) -> DataFrame:
         "modification_time",
         "position",
     )
-    return latest_per_key(
-        entries.where("claim_id IS NOT NULL"), ["claim_id", "bundle_path"], ["position"]
-    ).drop("position")
+    identified = entries.where("claim_id IS NOT NULL")
+    return latest_per_key(identified, ["claim_id", "bundle_path"], ["position"]).drop("position")
 
 
 def _newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each claim as its latest file has it, with the deliveries added up."""
     total = F.sum("deliveries").alias("total")
     merged = latest_per_key(stored.unionByName(delivered), ["claim_id"], ["modification_time", "bundle_path"], total)
     return merged.withColumn("deliveries", F.col("total")).drop("total")
@@ -60,23 +58,16 @@ def ingest_claims(
     The latest file wins whatever the arrival order. Files that aren't bundles go to ``<table>_quarantine``.
     Deliveries are counted up batch by batch, so the table and its checkpoint belong together.
     """
-    claims = KeyedTable(spark, table, _CLAIM_COLUMNS, ["claim_id"], shards=shards)
+    claims = KeyedTable(spark, table, _CLAIM_COLUMNS, ["claim_id"], _newest, shards=shards)
     quarantine = f"{table}_quarantine"
     tables.create_load_table(spark, quarantine, "bundle_path string, modification_time timestamp, content string")
 
-    def upsert(batch: DataFrame, load_id: str) -> None:
+    def sort_out(batch: DataFrame, load_id: str) -> DataFrame:
         bundles = cut_lineage(batch)
-        rejected = bundles.where("NOT valid").selectExpr(
-            "bundle_path", "modification_time", "rejected_content AS content"
-        )
-        run_together(
-            batch.sparkSession,
-            [
-                partial(tables.append_load, rejected, quarantine, load_id),
-                partial(claims.merge, _delivered_claims(bundles), _newest, load_id),
-            ],
-        )
+        tables.append_load(rejected_files(bundles), quarantine, load_id)
+        return _delivered_claims(bundles)
 
-    files = read_text_files(spark, folder, files_per_trigger=schedule.files_per_trigger)
-    parsed = typed_bundles(files, schemas=only_fields(Claim="id status type patient total"))
-    return run_batches(parsed, table, checkpoint_folder, upsert, schedule)
+    with reading_small_files(spark, folder):
+        files = read_text_files(spark, folder, files_per_trigger=schedule.files_per_trigger)
+        parsed = typed_bundles(files, schemas=only_fields(Claim="id status type patient total"))
+        return upsert_stream(parsed, claims, checkpoint_folder, schedule, sort_out)

@@ -4,37 +4,38 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carespark.functions import headers, paths
+from carespark.functions import paths
 from carespark.operators.imaging import browse, describe, segmentation
-from carespark.operators.imaging.inventory import ROW_VERSION
 from carespark.operators.joins import lookup_join
 from carespark.operators.models import ModelLoader
-from carespark.operators.ordering import latest_per_key
 from carespark.operators.sizing import deal_files
 from carespark.plans.imaging.jobs import catalog_objects
 from carespark.session import cut_lineage, run_together
 from carespark.sources import tables
 from carespark.sources.archives import extract_archives
-from carespark.sources.catalog import ImageCatalog, list_files, with_path_columns
-from carespark.sources.files import base_folder, scan_folder, with_file_status
-from carespark.sources.merge import KeyedTable
-from carespark.streaming.runner import DRAIN, Schedule, append_stream, drop_repeats, run_batches, table_stream
+from carespark.sources.catalog import ImageCatalog, with_path_columns
+from carespark.sources.files import with_file_status
+from carespark.sources.listing import base_folder, reading_small_files, scan_folder
+from carespark.streaming.runner import DRAIN, Schedule, append_stream, run_batches, table_stream
 
 LINEAGE_ROWS_PER_FILE = 102_400
-BURST_GAP_SECONDS = 600
-_BURST_COLUMNS = "series_uid string, first_arrival timestamp, last_arrival timestamp, arrivals bigint"
+
+
+def _arriving_files(spark: SparkSession, folder: str, pattern: str, schedule: Schedule) -> DataFrame:
+    return scan_folder(spark, folder, pattern, files_per_trigger=schedule.files_per_trigger).drop("content")
 
 
 def catalog_arrivals(
     spark: SparkSession, folder: str, table: str, checkpoint_folder: str, pattern: str = "*", schedule: Schedule = DRAIN
 ) -> StreamingQuery:
     """Append a row for each arriving file whose name fits ``pattern`` to a table, without opening the file."""
-    files = list_files(spark, folder, pattern, files_per_trigger=schedule.files_per_trigger)
-    return append_stream(files, table, checkpoint_folder, schedule)
+    with reading_small_files(spark, folder):
+        files = with_path_columns(_arriving_files(spark, folder, pattern, schedule), base_folder(spark, folder))
+        return append_stream(files, table, checkpoint_folder, schedule)
 
 
 def expand_arrivals(
@@ -42,10 +43,11 @@ def expand_arrivals(
 ) -> StreamingQuery:
     """Extract arriving archives into the storage folder, and record every object in the catalog's lineage table."""
     catalog = ImageCatalog(spark, table, storage_folder).create()
-    files = scan_folder(spark, folder, pattern, files_per_trigger=schedule.files_per_trigger).drop("content")
-    objects = extract_archives(files, catalog.unzipped_folder, hash_other_files=False)
     options = {"maxRecordsPerFile": LINEAGE_ROWS_PER_FILE}
-    return append_stream(objects, catalog.lineage_table, catalog.checkpoint_folder, schedule, options)
+    with reading_small_files(spark, folder):
+        files = _arriving_files(spark, folder, pattern, schedule)
+        objects = extract_archives(files, catalog.unzipped_folder, hash_other_files=False)
+        return append_stream(objects, catalog.lineage_table, catalog.checkpoint_folder, schedule, options)
 
 
 def ingest_arrivals(
@@ -77,7 +79,7 @@ def segment_new_series(
     error, a restart or even the loss of the checkpoint. Catalogued masks are never sent.
     """
     catalog = ImageCatalog(spark, table, storage_folder).create()
-    images = table_stream(spark, table, schedule).where("NOT derived <=> true")
+    images = table_stream(spark, table, schedule).where("derived IS NOT TRUE")
 
     def send(batch: DataFrame, load_id: str) -> None:
         recorded = tables.load_table(batch.sparkSession, catalog.result_table).select("series_uid")
@@ -89,6 +91,21 @@ def segment_new_series(
     return run_batches(slices, catalog.result_table, catalog.checkpoint_folder, send, schedule)
 
 
+def _mask_rows(results: DataFrame, base: str) -> DataFrame:
+    """A catalog row, with any ``error``, for each result. A file that several results name is opened once."""
+    path = F.concat(F.lit(base), "result")
+    leaves_base = F.lit(bool(base)) & F.array_contains(F.split("result", "/"), "..")
+    local_path = F.when(~leaves_base, paths.local_path(path))
+    named = cut_lineage(results.select(path.alias("path"), local_path.alias("local_path")))
+    files = describe.with_headers(with_file_status(with_path_columns(deal_files(named.distinct()), base)))
+    dated = (
+        browse.with_content_time(files)
+        .withColumns({"modification_time": F.col("content_time"), "derived": F.lit(True)})
+        .drop("content_time", "from_header")
+    )
+    return lookup_join(named.select("path"), cut_lineage(dated), ["path"])
+
+
 def catalog_masks(
     spark: SparkSession, table: str, storage_folder: str, mask_folder: str | None = None, schedule: Schedule = DRAIN
 ) -> StreamingQuery:
@@ -100,18 +117,9 @@ def catalog_masks(
     catalog = ImageCatalog(spark, table, storage_folder).create()
     tables.create_load_table(spark, catalog.quarantine_table, "path string, relative_path string, error string")
     base = base_folder(spark, mask_folder) if mask_folder else ""
-    path = F.concat(F.lit(base), "result")
-    is_allowed = F.lit(not base) | ~F.array_contains(F.split("result", "/"), "..")
 
     def add(batch: DataFrame, load_id: str) -> None:
-        named = cut_lineage(
-            batch.select(path.alias("path"), F.when(is_allowed, paths.local_path(path)).alias("local_path"))
-        )
-        files = describe.with_headers(with_file_status(with_path_columns(deal_files(named.distinct()), base)))
-        files = browse.with_content_time(files).withColumns(
-            {"modification_time": F.col("content_time"), "derived": F.lit(True)}
-        )
-        rows = lookup_join(named.select("path"), cut_lineage(files.drop("content_time", "from_header")), ["path"])
+        rows = _mask_rows(batch, base)
         unreadable = rows.where("error IS NOT NULL").select("path", "relative_path", "error")
         run_together(
             batch.sparkSession,
@@ -140,79 +148,3 @@ def segmentation_loop(
         segment_new_series(spark, table, storage_folder, load_client, schedule=schedule),
         catalog_masks(spark, table, storage_folder, mask_folder, schedule),
     ]
-
-
-def keep_current_catalog(
-    spark: SparkSession,
-    table: str,
-    current_table: str,
-    checkpoint_folder: str,
-    shards: int | None = None,
-    schedule: Schedule = DRAIN,
-) -> StreamingQuery:
-    """Maintain a table with the latest row of every path of an append-only catalog, whatever the arrival order."""
-    rows = table_stream(spark, table, schedule).drop(tables.LOAD_ID)
-    current = KeyedTable(spark, current_table, rows.schema.toDDL(), ["path"], paths.parent_folder("path"), shards)
-
-    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(arrived), ["path"], ROW_VERSION)
-
-    def upsert(batch: DataFrame, load_id: str) -> None:
-        current.merge(batch, newest, load_id)
-
-    return run_batches(rows, current_table, checkpoint_folder, upsert, schedule)
-
-
-def merge_bursts(bursts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Join the bursts of a series that overlap or lie at most ``gap_seconds`` apart, adding up their arrivals."""
-    in_time = Window.partitionBy("series_uid").orderBy("first_arrival")
-    quiet_since = F.max("last_arrival").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        bursts.withColumn(
-            "is_new", F.unix_micros("first_arrival") - F.unix_micros(quiet_since) > gap_seconds * 1_000_000
-        )
-        .withColumn("burst", F.count_if("is_new").over(in_time))
-        .groupBy("series_uid", "burst")
-        .agg(
-            F.min("first_arrival").alias("first_arrival"),
-            F.max("last_arrival").alias("last_arrival"),
-            F.sum("arrivals").alias("arrivals"),
-        )
-        .drop("burst")
-    )
-
-
-def track_bursts(
-    spark: SparkSession,
-    table: str,
-    burst_table: str,
-    checkpoint_folder: str,
-    gap_seconds: int = BURST_GAP_SECONDS,
-    shards: int | None = None,
-    schedule: Schedule = DRAIN,
-) -> StreamingQuery:
-    """Maintain a table of each series' transfer bursts: runs of slices with no gap above ``gap_seconds``.
-
-    No row is too late, and a late row may join two stored bursts. Arrivals are first summed per slot of
-    one gap's length, which no burst ends inside. So the window over a series sees at most one row per
-    slot of time, however many slices the series has.
-    """
-    bursts = KeyedTable(spark, burst_table, _BURST_COLUMNS, ["series_uid"], shards=shards)
-    arrivals = (
-        headers.with_fields(table_stream(spark, table, schedule), series_uid=headers.SERIES_UID)
-        .where("series_uid IS NOT NULL")
-        .select("series_uid", "path", "modification_time")
-    )
-
-    def update(batch: DataFrame, load_id: str) -> None:
-        slot = F.floor(F.unix_seconds("modification_time") / gap_seconds)
-        slots = batch.groupBy("series_uid", slot.alias("slot")).agg(
-            F.min("modification_time").alias("first_arrival"),
-            F.max("modification_time").alias("last_arrival"),
-            F.count("*").alias("arrivals"),
-        )
-        bursts.merge(
-            slots.drop("slot"), lambda stored, new: merge_bursts(stored.unionByName(new), gap_seconds), load_id
-        )
-
-    return run_batches(drop_repeats(arrivals, arrivals.columns), burst_table, checkpoint_folder, update, schedule)

@@ -11,17 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carespark.session import temporary_settings
-from carespark.sources import tables
-from carespark.sources.files import FILES_PER_TRIGGER, NEVER_TOO_OLD
+from carespark.sources import folders, tables
+from carespark.sources.listing import FILES_PER_TRIGGER, NEVER_TOO_OLD
+from carespark.sources.merge import KeyedTable
 from carespark.validation import require_positive
 
-# No job here drops late rows, so no watermark trims its state, and the state must not live on the heap.
+# Unless a job is given a limit for late rows, no watermark trims its state, so the state stays off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A rename on mounted storage is atomic as it is. Spark's default way starts several processes for each.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 _starting = Lock()
 
 
@@ -41,9 +48,14 @@ class Schedule:
 
     def __post_init__(self):
         require_positive(files_per_trigger=self.files_per_trigger)
-        if self.available_now is not None and self.available_now == bool(self.processing_time):
+        if self.available_now is not None and self.available_now != self.drains:
             raise ValueError("Choose exactly one trigger: processing_time or available_now")
 
+    @property
+    def drains(self) -> bool:
+        """Whether the job ends once it has processed what is available."""
+        return not self.processing_time
+
 
 DRAIN = Schedule()
 
@@ -54,9 +66,12 @@ def table_stream(spark: SparkSession, table: str, schedule: Schedule = DRAIN) ->
     return spark.readStream.options(maxFilesPerTrigger=schedule.files_per_trigger, **NEVER_TOO_OLD).table(table)
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_repeats(stream: DataFrame, keys: Sequence[str], event_time: str, late_limit: str | None = None) -> DataFrame:
     """Each key's first row, however much later its copies come.
 
+    That means remembering every key. A ``late_limit`` such as ``"7 days"`` bounds the state instead, and
+    in exchange drops rows whose ``event_time`` is that far behind the latest.
+
     Spark's stateful step has no combiner, so all copies of a row would reach one task. Each task
     therefore first thins out the copies among its own rows.
     """
@@ -65,7 +80,10 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if late_limit is None:
+        return thinned.dropDuplicates(list(keys))
+    return thinned.withWatermark(event_time, late_limit).dropDuplicatesWithinWatermark(list(keys))
 
 
 def run_batches(
@@ -85,13 +103,15 @@ def run_batches(
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         # The query id is kept in the checkpoint, so it changes exactly when batch numbers start again.
-        handle(batch, f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{number}")
 
+    defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if folders.is_mounted(spark, checkpoint_folder) else {})
     partitions = {"spark.sql.shuffle.partitions": schedule.state_partitions} if schedule.state_partitions else {}
-    trigger = {"processingTime": schedule.processing_time} if schedule.processing_time else {"availableNow": True}
-    checkpoint = f"{checkpoint_folder}/{table}" + (f"-{writer}" if writer else "")
+    trigger = {"availableNow": True} if schedule.drains else {"processingTime": schedule.processing_time}
+    checkpoint = f"{checkpoint_folder}/{table}-{writer}" if writer else f"{checkpoint_folder}/{table}"
     # A query copies the session's settings when it starts.
-    with _starting, temporary_settings(spark, _STATE_ON_DISK), temporary_settings(spark, partitions, override=True):
+    with _starting, temporary_settings(spark, defaults), temporary_settings(spark, partitions, override=True):
         query = (
             stream.writeStream.foreachBatch(handle_batch)
             .outputMode("update")
@@ -99,7 +119,7 @@ def run_batches(
             .trigger(**trigger)
             .start()
         )
-    if not schedule.processing_time:
+    if schedule.drains:
         query.awaitTermination()
     return query
 
@@ -119,3 +139,26 @@ def append_stream(
         tables.append_load(batch.hint("rebalance"), table, load_id, options)
 
     return run_batches(stream, table, checkpoint_folder, append, schedule)
+
+
+def upsert_stream(
+    stream: DataFrame,
+    table: KeyedTable,
+    checkpoint_folder: str,
+    schedule: Schedule = DRAIN,
+    changes_of: Callable[[DataFrame, str], DataFrame] = lambda batch, load_id: batch,
+) -> StreamingQuery:
+    """Upsert each micro-batch, or ``changes_of(batch, load_id)``, into a keyed table exactly once.
+
+    While a backlog is drained, batches that are small beside the table share one rewrite of it. The table
+    is up to date when a drain returns, and after every batch of a timed stream.
+    """
+
+    def upsert(batch: DataFrame, load_id: str) -> None:
+        table.merge(changes_of(batch, load_id), load_id, may_wait=schedule.drains)
+
+    table.merge_staged()
+    query = run_batches(stream, table.name, checkpoint_folder, upsert, schedule)
+    if schedule.drains:
+        table.merge_staged()
+    return query

@@ -41,4 +41,7 @@ def test_jobs_read_folders(spark, tmp_path, namespace, monkeypatch, capsys):
     monkeypatch.setenv("CARESPARK_KEY", "ab" * 16)
     monkeypatch.setenv("CARESPARK_TWEAK", "cd" * 8)
     cli.main(deidentify)
-    assert len(list((tmp_path / "shared").rglob("*.dcm"))) == 1
+    (copy,) = (tmp_path / "shared").rglob("*.dcm")
+    assert b"Example^Erin" not in copy.read_bytes()
+    cli.main([*deidentify, "--policy", '{"kept": ["00100010"]}'])
+    assert b"Example^Erin" in copy.read_bytes()

@@ -10,7 +10,7 @@ from carespark.operators.clinical import billing, patients
 from carespark.plans.clinical import jobs, reports
 from carespark.plans.clinical.sql import AMOUNT, ENTRIES
 from carespark.sources import bundles, datasets, tables
-from carespark.sources.files import read_text_files
+from carespark.sources.listing import read_text_files
 from tests.support import assert_rows, bundle, moment, put_files, resource, rows_of, run_sql
 
 

@@ -143,6 +143,18 @@ def test_a_policy_reaches_into_kept_sequences_and_bad_uids_stay_inside(spark, tm
     assert b"Erin" not in data and b"3456789" not in data
 
 
+def test_the_complete_mode_also_blanks_flagged_boxes(spark, tmp_path, namespace):
+    sources = {"flagged": make_slice("1.2.3456789"), "cut": make_slice("1.2.3456789", 2)[:-2]}
+    files = files_by_path(spark, put_files(tmp_path / "in", sources))
+    boxes = [("flagged", "PERSON", 0.9, True, 2, 1, 9, 1), ("flagged", "OTHER", 0.1, False, 0, 2, 4, 1)]
+    findings = spark.createDataFrame(boxes, datasets.SCHEMAS["pii_findings"])
+    folder, table = str(tmp_path / "out"), f"{namespace}.shared"
+    (row,) = rows_of(jobs.deidentify_files(files, folder, table, KEY, mode="COMPLETE", findings=findings))
+    data = Path(row["local_path"]).read_bytes()
+    assert Scan(data).samples.ravel().tolist() == [0, 1, 2, 3, 4, 5, 0, 0, 8, 9, 10, 11] and b"Erin" not in data
+    assert_rows(spark.table(f"{table}_skipped").select("source_token"), [(deidentify.source_token(KEY, "cut"),)])
+
+
 @pytest.mark.parametrize("mode", ["IMAGE", "COMPLETE"])
 def test_modes_that_are_not_carried_out_are_refused(spark, mode):
     with pytest.raises(ValueError, match="mode"):

@@ -1,5 +1,6 @@
 """The per-file helpers on hand-built bytes. All names and damaged files here are made up."""
 
+import io
 import json
 import struct
 
@@ -58,6 +59,19 @@ def test_a_cut_file_is_readable_only_between_elements_or_in_its_pixels(undefined
                 dicom.parse((data + pixel_element)[:length])
 
 
+@pytest.mark.parametrize("undefined", [False, True])
+def test_a_header_is_the_same_wherever_its_reads_end(undefined):
+    header = make_dicom(TAGS, undefined=undefined)
+    data = header + element("7FE00010", "OW", bytes(100_000))
+    for first_read in range(1, len(header) + 20):
+        file = io.BytesIO(data)
+        assert dicom.parse_header(file, first_read).elements == dicom.parse(data).elements
+        assert file.tell() <= 2 * (len(header) + 4)
+        assert dicom.parse_header(io.BytesIO(header), first_read).elements == dicom.parse(data).elements
+        with pytest.raises(BadFile, match="ends inside"):
+            dicom.parse_header(io.BytesIO(header[:-3]), first_read)
+
+
 def test_samples():
     assert dicom.parse(make_dicom({}, PIXELS, IMPLICIT)).samples()[0, :, :, 0].tolist() == PIXELS.tolist()
     assert dicom.parse(make_dicom({}, PIXELS)[:-1]).samples() is None

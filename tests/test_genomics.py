@@ -71,6 +71,18 @@ def test_replies_are_saved_read_back_and_aligned(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "new").iterdir()) == ["1.json", "3.json"]
 
 
+def test_a_resumed_job_asks_only_about_sequences_without_a_reply(spark, tmp_path):
+    def generate(count, letter, **options):
+        prompts = spark.range(count).selectExpr("id AS sequence_id", "'A' AS prompt")
+        reply = json.dumps({"sequence": letter})
+        extended = jobs.generate_sequences(prompts, lambda: lambda request: reply, str(tmp_path), **options)
+        return extended.select("sequence_id", "full_sequence")
+
+    generate(1, "C")
+    assert_rows(generate(2, "G", resume=True), [(0, "AC"), (1, "AG")])
+    assert_rows(generate(2, "T"), [(0, "AT"), (1, "AT")])
+
+
 def test_a_failed_stage_skips_the_later_ones(spark, tmp_path, namespace):
     replies = {"AAA": ["\n".join([atom(1), atom(2), atom(9)]), "END"], "CCC": [], "GGG": ["END"]}
     prompts = spark.createDataFrame([(1, "A"), (2, "C"), (3, "G"), (4, "")], "sequence_id bigint, prompt string")

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import zipfile
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from carespark.functions import paths
 from carespark.operators.imaging import browse, describe
 from carespark.operators.stages import Stage
 from carespark.plans.imaging import jobs
-from carespark.sources import files, tables
+from carespark.sources import files, listing, tables
 from carespark.sources.archives import extract_archives
 from carespark.sources.catalog import ImageCatalog, list_files
 from tests.dicom_files import make_slice, make_zip
@@ -26,8 +27,8 @@ def test_listing_reads_no_content(spark, tmp_path):
     folder = put_files(
         tmp_path, {"top.dcm": SLICE, "a b/c%20@d,e.DCM": SLICE, "a b/x:1_é.txt": b"%PDF-"}, seconds=1_700_000_000
     )
-    listed = list_files(spark, folder)
-    assert "ReadSchema: struct<path:string,modificationTime:timestamp,length:bigint>" in physical_plan(listed)
+    listed, globbed = list_files(spark, folder), list_files(spark, f"{folder}/*.dcm")
+    assert "ReadSchema: struct<path:string,modificationTime:timestamp,length:bigint>" in physical_plan(globbed)
     assert_rows(
         listed.selectExpr("relative_path", "extension", "path_tags", "unix_seconds(modification_time)"),
         [
@@ -93,7 +94,7 @@ def test_awkward_archives(spark, tmp_path, namespace):
     }
     for _ in range(2):
         rows = rows_of(
-            jobs.expand_archives(files.scan_folder(spark, folder), f"{namespace}.lineage", str(tmp_path / "out"))
+            jobs.expand_archives(listing.scan_folder(spark, folder), f"{namespace}.lineage", str(tmp_path / "out"))
         )
         assert (
             {row["path"].removeprefix(f"file:{folder}/"): Path(row["local_path"]).read_bytes() for row in rows}
@@ -110,7 +111,7 @@ def test_a_large_archive_is_shared_out_and_bad_members_keep_their_row(spark, tmp
     members = [(f"m{i}", b"%03d" % i) for i in range(200)] + [("broken", b"MARK"), ("huge", bytes(99))]
     folder = put_files(tmp_path / "in", {"a.zip": make_zip(members, zipfile.ZIP_STORED).replace(b"MARK", b"MURK")})
     extracted = extract_archives(
-        files.scan_folder(spark, folder), str(tmp_path / "out"), members_per_task=7, largest_member=50
+        listing.scan_folder(spark, folder), str(tmp_path / "out"), members_per_task=7, largest_member=50
     )
     rows = rows_of(extracted.withColumn("task", F.spark_partition_id()))
     assert sorted(row["member"] for row in rows) == sorted(name for name, _ in members)
@@ -137,9 +138,7 @@ def test_ingest_appends_or_overwrites(spark, tmp_path, namespace):
         ],
     )
     header = json.loads(catalog.where("thumbnail.width > 0").first().meta)
-    assert (
-        (header["has_pixel"], header["img_max"], header["img_avg"], header["file_size"]) == (True, 11, 5.5, len(SLICE))
-    )
+    assert [header[key] for key in ("has_pixel", "img_max", "img_avg", "file_size")] == [True, 11, 5.5, len(SLICE)]
     assert {t.name for t in spark.catalog.listTables(namespace)} >= {
         "catalog",
         "catalog_unzip",
@@ -162,12 +161,20 @@ def test_any_key_makes_a_safe_file_name_and_comes_back(spark, tmp_path):
     files.export_files(
         rows, str(tmp_path / "out"), F.concat(paths.file_stem("key"), F.lit(".txt")), F.lit("x"), []
     ).collect()
-    assert_rows(
-        files.read_text_files(spark, str(tmp_path / "out")).select(paths.key_of_file("path")), [(key,) for key in keys]
-    )
+    written = listing.read_text_files(spark, str(tmp_path / "out"))
+    assert_rows(written.select(paths.key_of_file("path")), [(key,) for key in keys])
 
 
 def test_operators_chain_in_a_spark_ml_pipeline(spark, tmp_path):
     listed = list_files(spark, put_files(tmp_path, {"a.dcm": SLICE}))
     stages = [Stage(describe.with_headers, "header"), Stage(browse.with_attributes, header="header")]
     assert_rows(Pipeline(stages=stages).fit(listed).transform(listed).select("patient_name"), [("Example^Erin",)])
+
+
+def test_a_huge_file_is_listed_and_its_header_read_without_its_pixels(spark, tmp_path):
+    folder = put_files(tmp_path, {"slide.dcm": SLICE})
+    # The file takes no room on disk, but it is larger than any value that Spark can hold.
+    os.truncate(tmp_path / "slide.dcm", 3 << 30)
+    described = describe.with_headers(list_files(spark, folder), hashed=False)
+    named = jobs.query_catalog(described, "SELECT length, meta:['00100010'].Value[0].Alphabetic::string FROM catalog")
+    assert_rows(named, [(3 << 30, "Example^Erin")])

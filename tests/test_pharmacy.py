@@ -64,6 +64,13 @@ def test_distances_near_and_far(spark):
     assert distances(spark, pairs) == pytest.approx([geodesic_km(*pair) for pair in pairs], rel=1e-8)
 
 
+def test_distances_stay_close_near_the_antipode(spark):
+    # Between opposite points the way leads over a pole. The last pair is from Karney, "Algorithms for geodesics".
+    pairs = [((0.0, 0.0), (0.0, 180.0)), ((90.0, 0.0), (-90.0, 0.0)), ((-23.5, -46.6), (23.5, 133.4))]
+    pairs += [((-30.0, 0.0), (29.9, 179.8))]
+    assert distances(spark, pairs) == pytest.approx([20003.931] * 3 + [19989.833], rel=0.002)
+
+
 def test_links_use_the_shortest_plain_decimals(spark):
     chance = random.Random(3)
     usual = [round(chance.uniform(-90, 90), chance.choice([1, 5, 6, 15])) for _ in range(3000)]

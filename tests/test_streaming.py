@@ -9,7 +9,7 @@ import pytest
 from carespark.operators.imaging.segmentation import series_outcomes
 from carespark.sources import datasets, tables
 from carespark.sources.catalog import ImageCatalog
-from carespark.streaming import clinical, imaging, pharmacy
+from carespark.streaming import catalog_views, clinical, imaging, pharmacy
 from carespark.streaming.runner import Schedule
 from tests.dicom_files import make_slice, make_zip
 from tests.odd_datasets import header
@@ -118,7 +118,7 @@ def test_a_series_is_not_sent_again_even_with_a_new_checkpoint(spark, tmp_path,
 
 def test_an_older_row_never_replaces_a_newer_one(spark, catalog):
     run = partial(
-        imaging.keep_current_catalog,
+        catalog_views.keep_current_catalog,
         spark,
         catalog.table,
         f"{catalog.table}_now",
@@ -138,12 +138,12 @@ def test_an_older_row_never_replaces_a_newer_one(spark, catalog):
 
 
 def test_a_late_slice_joins_two_bursts(spark, catalog):
-    table = f"{catalog.table}_bursts"
+    table, checkpoints = f"{catalog.table}_bursts", catalog.checkpoint_folder
 
     def deliver(*times):
         add_entries(catalog, *[("slice", time, header(t0020000E="s")) for time in times], ("other", 0, None))
-        imaging.track_bursts(spark, catalog.table, table, catalog.checkpoint_folder, shards=2, schedule=ONE_BY_ONE)
-        forget_last_commit(catalog.checkpoint_folder)
+        catalog_views.track_bursts(spark, catalog.table, table, checkpoints, shards=2, schedule=ONE_BY_ONE)
+        forget_last_commit(checkpoints)
         return tables.load_table(spark, table).select("first_arrival", "last_arrival", "arrivals")
 
     last = (moment(2400.000001), moment(2400.000001), 1)
@@ -175,6 +175,11 @@ def test_claims_count_each_delivery_once(spark, tmp_path, namespace):
     assert_rows(tables.load_table(spark, f"{table}_quarantine").select("bundle_path", "content"), [("bad.json", "{")])
 
 
+def add_searches(spark, folder, searches):
+    rows = spark.createDataFrame(searches, datasets.SCHEMAS["medicine_requests"])
+    rows.coalesce(1).write.mode("append").parquet(folder)
+
+
 def test_searches_are_answered_and_counted_once(spark, tmp_path, namespace):
     places = [(1, "São X", 1.02), (2, "Sao X", 1.01), (3, "Sao X", 1.01), (4, "Sao X", None), (5, "Other", 1.0)]
     stores = spark.createDataFrame(
@@ -185,9 +190,7 @@ def test_searches_are_answered_and_counted_once(spark, tmp_path, namespace):
     folder, checkpoints = str(tmp_path / "in"), str(tmp_path / "c")
     first = [(1, moment(10), "Sao X", "agua", 1.0, 1.0), (2, moment(9_000_000), None, "agua", 1.0, 1.0)]
     for searches in (first * 2, [first[0], (3, moment(3599), "São  X", "AGUA", 99.0, 1.0)]):
-        spark.createDataFrame(
-            searches, datasets.SCHEMAS["medicine_requests"]
-        ).coalesce(1).write.mode("append").parquet(folder)
+        add_searches(spark, folder, searches)
         pharmacy.answer_searches(spark, folder, stores, stock, f"{namespace}.answers", checkpoints, ONE_BY_ONE)
         pharmacy.count_searches(spark, folder, f"{namespace}.hours", checkpoints, 2, ONE_BY_ONE)
         forget_last_commit(checkpoints)
@@ -200,3 +203,19 @@ def test_searches_are_answered_and_counted_once(spark, tmp_path, namespace):
         [(moment(0), "Sao X", 2, 1, moment(3599)), (moment(9_000_000), "", 1, 1, moment(9_000_000))],
     )
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_late_limit_bounds_the_state_and_drops_only_what_is_later(spark, tmp_path, namespace):
+    folder, table, day = str(tmp_path / "in"), f"{namespace}.hours", 86_400
+
+    def deliver(seconds_by_id):
+        add_searches(spark, folder, [(n, moment(t), "X", "", None, None) for n, t in seconds_by_id.items()])
+        return pharmacy.count_searches(spark, folder, table, str(tmp_path / "c"), 2, ONE_BY_ONE, late_limit="1 day")
+
+    deliver({1: 0, 2: 10 * day})
+    query = deliver({2: 10 * day, 3: 10 * day - 1, 4: 5})
+    assert_rows(
+        tables.load_table(spark, table).select("hour_start", "searches"),
+        [(moment(0), 1), (moment(10 * day - 3600), 1), (moment(10 * day), 1)],
+    )
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]

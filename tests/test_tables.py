@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from carespark.sources import folders, tables
 from carespark.sources.merge import KeyedTable
-from tests.support import assert_rows
+from tests.support import LARGE_INPUT, assert_rows, settings
 
 
 def test_append_matches_by_name_and_widens(spark, namespace):
@@ -93,20 +93,27 @@ def ones(spark, count):
     return spark.range(count).selectExpr("id", "1L AS n")
 
 
-def test_a_merge_counts_once_and_rewrites_only_touched_shards(spark, namespace):
-    table = KeyedTable(spark, f"{namespace}.t", "id bigint, n bigint", ["id"], shards=4)
-    table.merge(ones(spark, 40), add_up, "a-0")
+def counter(spark, namespace, shards, columns="id bigint, n bigint"):
+    return KeyedTable(spark, f"{namespace}.t", columns, ["id"], add_up, shards=shards)
+
+
+@pytest.mark.parametrize("options", [{}, LARGE_INPUT])
+def test_a_merge_counts_once_and_rewrites_only_touched_shards(spark, namespace, options):
+    table = counter(spark, namespace, shards=4)
+    table.merge(ones(spark, 40), "a-0")
     before = set(table.load().inputFiles())
-    table = KeyedTable(spark, f"{namespace}.t", "id bigint, n bigint", ["id"], shards=9)
-    for load, count in (("a-1", 1), ("a-1", 1), ("a-2", 0)):
-        table.merge(ones(spark, count), add_up, load)
+    table = counter(spark, namespace, shards=9)
+    with settings(spark, options):
+        for load, count in (("a-1", 1), ("a-1", 1), ("a-2", 0)):
+            table.merge(ones(spark, count), load)
     assert_rows(table.load(), [(i, 2 if i == 0 else 1) for i in range(40)])
     assert len(before - set(table.load().inputFiles())) == 1
 
 
-def test_a_merge_that_broke_off_while_replacing_shards_loses_nothing(spark, namespace, monkeypatch):
-    table = KeyedTable(spark, f"{namespace}.t", "id bigint, n bigint", ["id"], shards=1)
-    table.merge(ones(spark, 5), add_up, "a-0")
+@pytest.mark.parametrize("restart", [False, True])
+def test_a_merge_that_broke_off_while_replacing_shards_loses_nothing(spark, namespace, monkeypatch, restart):
+    table = counter(spark, namespace, shards=1)
+    table.merge(ones(spark, 5), "a-0")
 
     def clear_and_fail(*_):
         spark.sql(f"INSERT OVERWRITE {table.name} PARTITION (shard = 0) SELECT 0, 0 WHERE false")
@@ -114,7 +121,30 @@ def test_a_merge_that_broke_off_while_replacing_shards_loses_nothing(spark, name
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(tables, "insert_rows", clear_and_fail)
-        table.merge(ones(spark, 2), add_up, "a-1")
-    table.merge(ones(spark, 2), add_up, "a-1")
-    table.merge(ones(spark, 1), add_up, "a-2")
+        table.merge(ones(spark, 2), "a-1")
+    if restart:
+        table = counter(spark, namespace, shards=1)
+    table.merge(ones(spark, 2), "a-1")
+    table.merge(ones(spark, 1), "a-2")
     assert_rows(table.load(), [(0, 3), (1, 2), (2, 1), (3, 1), (4, 1)])
+
+
+def test_small_loads_wait_and_share_one_rewrite_even_after_a_stop(spark, namespace):
+    table = counter(spark, namespace, shards=2)
+    table.merge(ones(spark, 100_000), "a-0", may_wait=True)
+    before = table.load().inputFiles()
+    for load in ("a-1", "a-2"):
+        table.merge(ones(spark, 3), load, may_wait=True)
+    assert before and table.load().inputFiles() == before
+
+    table = counter(spark, namespace, shards=2)
+    for load in ("a-2", "a-3"):
+        table.merge(ones(spark, 3), load, may_wait=True)
+    table.merge_staged()
+    counter(spark, namespace, shards=2).merge_staged()
+    assert_rows(table.load().groupBy("n").count(), [(4, 3), (1, 99_997)])
+
+
+def test_a_keyed_table_takes_up_new_columns(spark, namespace):
+    counter(spark, namespace, shards=1).merge(ones(spark, 1))
+    assert_rows(counter(spark, namespace, 1, "id bigint, n bigint, note string").load(), [(0, 1, None)])
