@@ -132,16 +132,3 @@ def backlog(series: DataFrame, results: DataFrame, files: DataFrame) -> DataFram
         "CASE WHEN mask_path IS NOT NULL THEN 'done' WHEN has_result THEN 'mask_lost'"
         " WHEN failures > 0 THEN 'failed' ELSE 'pending' END AS state",
     )
-
-
-def series_outcomes(catalog: DataFrame, results: DataFrame) -> DataFrame:
-    """Per series that was sent: its catalogued ``slices``, the model's ``error`` and its mask's instance UID."""
-    rows = headers.with_fields(catalog, series_uid=headers.SERIES_UID, instance_uid=headers.INSTANCE_UID)
-    slices = rows.where("derived IS NOT TRUE").groupBy("series_uid").agg(F.count("*").alias("slices"))
-    masks = (
-        rows.where("derived")
-        .groupBy(F.col("relative_path").alias("result"))
-        .agg(F.min("instance_uid").alias("mask_instance_uid"))
-    )
-    outcomes = lookup_join(results, masks, ["result"], "left").join(slices, "series_uid", "left")
-    return outcomes.selectExpr("series_uid", "coalesce(slices, 0) AS slices", "error", "mask_instance_uid")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from carespark.operators.sizing import fits_broadcast, spread
+from carespark.operators.sizing import fits_broadcast, reads_little, spread
 from carespark.session import task_slots
 from carespark.validation import require_choice
 
@@ -66,6 +66,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if reads_little(rows) and reads_little(lookup):
+        return rows.join(lookup, keys, how)
     hot = _hot_keys(rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("work")))
     if hot is None:
         return rows.join(lookup, keys, how)
@@ -75,6 +77,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return split.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
+def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """For each hot key, into how many pieces its left rows (``_across``) and its right rows (``_down``) are cut."""
+    key = F.xxhash64(*keys).alias("_key")
+    hot = _hot_keys(
+        left.select(key, F.lit(1.0).alias("left_rows"), F.lit(0.0).alias("right_rows"))
+        .union(right.select(key, F.lit(0.0), F.lit(1.0)))
+        .groupBy("_key")
+        .agg(F.sum("left_rows").alias("left_rows"), F.sum("right_rows").alias("right_rows"))
+        .withColumn("work", F.expr("left_rows * right_rows + left_rows + right_rows"))
+    )
+    if hot is None:
+        return None
+    # Square tiles copy the fewest rows.
+    across = "int(least(pieces, ceil(sqrt(pieces * (left_rows + 1) / (right_rows + 1)))))"
+    return hot.selectExpr("_key", f"{across} AS _across", f"int(ceil(pieces / {across})) AS _down")
+
+
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both.
 
@@ -85,26 +104,15 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     if fits_broadcast(right):
         return spread(left).join(F.broadcast(right), keys)
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
-    key = F.xxhash64(*keys).alias("_key")
-    hot = _hot_keys(
-        left.select(key, F.lit(1.0).alias("l"), F.lit(0.0).alias("r"))
-        .union(right.select(key, F.lit(0.0), F.lit(1.0)))
-        .groupBy("_key")
-        .agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
-        .withColumn("work", F.expr("l * r + l + r"))
-    )
-    tile = keys
-    if hot is not None:
-        # Square tiles copy the fewest rows.
-        hot = hot.selectExpr("*", "int(least(pieces, ceil(sqrt(pieces * (l + 1) / (r + 1))))) AS _across")
-        hot = hot.selectExpr("_key", "_across", "int(ceil(pieces / _across)) AS _down")
+    grids, tile = _tile_grids(left, right, keys), keys
+    if grids is not None:
         left = (
-            _mark_hot(left, keys, hot)
+            _mark_hot(left, keys, grids)
             .withColumn("_x", _piece(left, "_across"))
             .select(*left.columns, "_x", _every_piece("_down").alias("_y"))
         )
         right = (
-            _mark_hot(right, keys, hot)
+            _mark_hot(right, keys, grids)
             .withColumn("_y", _piece(right, "_down"))
             .select(*right.columns, "_y", _every_piece("_across").alias("_x"))
         )

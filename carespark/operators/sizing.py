@@ -12,17 +12,31 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 WORTH_SPREADING_BYTES = 256 << 10
 
 
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of ``df``; no data is read."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size(df._jdf.queryExecution().optimizedPlan())
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(df)
     return limit > 0 and estimated_bytes(df) <= limit
 
 
+def reads_little(df: DataFrame) -> bool:
+    """Whether all inputs of ``df`` together are within that threshold. Unlike an estimate, no join inflates this."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(inputs.apply(i)) for i in range(inputs.size())) <= _broadcast_limit(df)
+
+
 def spread(df: DataFrame, by: str | None = None, from_bytes: int = 0) -> DataFrame:
     """Deal a small input out to all task slots, in turn or ``by`` a column that no two rows share.
 

@@ -156,7 +156,7 @@ def merge_resources(
         tables.save_table(unidentified.join(earlier, list(VERSION), "left_anti"), f"{table}_unidentified")
 
     changes = staged.where("resource_id IS NOT NULL").withColumn("change", F.lit("kept" if baseline else "inserted"))
-    run_together(spark, [set_aside, partial(store.merge, changes)])
+    run_together(spark, [set_aside, partial(store.merge_saved, changes)])
     return store.load()
 
 

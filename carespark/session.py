@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same few hundred generated classes in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Query plans show paths and filter values, which may name patients, so no web page serves them unasked.
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than running a small query.

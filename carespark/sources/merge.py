@@ -76,20 +76,26 @@ class KeyedTable:
 
     def merge_staged(self) -> None:
         """Merge all staged loads into the table, after finishing any merge that was interrupted."""
-        spark = self._spark
         self._finish_drafts()
         waiting = {load_id: folder for load_id, folder in self._staged.items() if not self._is_applied(load_id)}
         if waiting:
-            draft = folders.OwnFolder(spark, f"{self._journal}/drafts", "merge")
-            for load_id in waiting:
-                folders.write_file(spark, f"{draft.path}/loads/{load_id}")
-            self._merged_shards(self._read(*waiting.values())).write.parquet(f"{draft.path}/rows")
-            self._apply(draft.path)
-            draft.discard()
+            self._merge(self._read(*waiting.values()), list(waiting))
         for folder in self._own_folders:
             folder.discard()
         self._staged, self._own_folders, self._staged_bytes = {}, [], 0
-        self._stored_bytes = folders.size_in_bytes(spark, self._location)
+        self._stored_bytes = folders.size_in_bytes(self._spark, self._location)
+
+    def merge_saved(self, changes: DataFrame) -> None:
+        """Upsert changes that are saved already, and that do no harm if they are merged twice.
+
+        They aren't staged again, and into an empty table, which has nothing to lose, they are written directly.
+        """
+        self.merge_staged()
+        changes, stored = changes.to(self._schema), self.load()
+        if stored.isEmpty():
+            self._replace_shards(self._combine(stored.limit(0), changes))
+        else:
+            self._merge(changes, [tables.new_load_id()])
 
     def _shard_count(self, wanted: int) -> int:
         """The count lies with the files, because it must outlive the session's catalog."""
@@ -136,10 +142,21 @@ class KeyedTable:
         merged = self._combine(stored.join(changed_keys, is_changed, "left_semi"), changes)
         return stored.join(changed_keys, is_changed, "left_anti").unionByName(merged).to(self._schema)
 
+    def _merge(self, changes: DataFrame, load_ids: Sequence[str]) -> None:
+        draft = folders.OwnFolder(self._spark, f"{self._journal}/drafts", "merge")
+        for load_id in load_ids:
+            folders.write_file(self._spark, f"{draft.path}/loads/{load_id}")
+        self._merged_shards(changes).write.parquet(f"{draft.path}/rows")
+        self._apply(draft.path)
+        draft.discard()
+
+    def _replace_shards(self, rows: DataFrame) -> None:
+        sharded = rows.withColumn(SHARD, self._shard).hint("rebalance", SHARD)
+        tables.insert_rows(sharded, self.name, "overwrite", {"partitionOverwriteMode": "dynamic"})
+
     def _apply(self, draft: str) -> None:
         """Replace the shards that a draft holds. Doing so again, before any other merge, changes nothing."""
-        rows = self._read(f"{draft}/rows").withColumn(SHARD, self._shard).hint("rebalance", SHARD)
-        tables.insert_rows(rows, self.name, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        self._replace_shards(self._read(f"{draft}/rows"))
         for load_id in folders.names(self._spark, f"{draft}/loads"):
             folders.write_file(self._spark, f"{self._journal}/applied/{load_id}")
 

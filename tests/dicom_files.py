@@ -151,9 +151,8 @@ class Scan:
         stored = data[start : start + int.from_bytes(data[start - 4 : start], "little")]
         size = int(np.prod(shape)) * bits // 8
         if self.text("00020010") in (EXPLICIT, IMPLICIT) and 0 < size <= len(stored):
-            self.samples, self.offset = (
-                np.frombuffer(stored[:size], f"<{'ui'[signed]}{bits // 8}").reshape(shape), start
-            )
+            self.samples = np.frombuffer(stored[:size], f"<{'ui'[signed]}{bits // 8}").reshape(shape)
+            self.offset = start
 
     def texts(self, *tags: str) -> list[str] | None:
         codec = "utf-8" if b"192" in self.raw.get(("00080005",), b"") else "latin-1"

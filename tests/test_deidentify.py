@@ -17,6 +17,8 @@ from tests.dicom_files import Scan, make_slice
 from tests.support import assert_rows, dataset, physical_plan, put_files, rows_of
 
 KEY, OTHER_KEY = PseudonymKey("ab" * 16, "cd" * 8), PseudonymKey("ab" * 16, "ce" * 8)
+IDENTIFYING_TAGS = {"00100010", "00100020", "00100030", "00080050", "00080080", "00080090", "00104000", "00091001"}
+IDENTIFYING_TAGS |= set(deidentify.UID_TAGS)
 
 
 @pytest.mark.parametrize(
@@ -96,20 +98,8 @@ def test_copies_keep_the_image_and_lose_the_person(spark, data_dir, tmp_path, na
         uids = [scan.text(tag) for tag in deidentify.UID_TAGS]
         if scan.readable and all(uids):
             chosen.setdefault("/".join(substitute(KEY, uid, True) for uid in uids) + ".dcm", scan)
-            named = (
-                "00100010",
-                "00100020",
-                "00100030",
-                "00080050",
-                "00080080",
-                "00080090",
-                "00104000",
-                "00091001",
-                *deidentify.UID_TAGS,
-            )
-            secrets |= (
-                {value.rstrip(b"\0 ") for key, value in scan.raw.items() if key[-1] in named} | {row["path"].encode()}
-            )
+            secrets |= {value.rstrip(b"\0 ") for key, value in scan.raw.items() if key[-1] in IDENTIFYING_TAGS}
+            secrets.add(row["path"].encode())
     secrets = {secret for secret in secrets if len(secret) > 5}
 
     files = datasets.load(spark, data_dir, "image_files")

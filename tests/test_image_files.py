@@ -185,9 +185,8 @@ def test_gallery_renders_each_picture_once(spark, tmp_path):
     (picture,) = (tmp_path / "gallery").iterdir()
     drawn = picture.stat().st_mtime_ns
     jobs.build_gallery(files, str(tmp_path / "gallery"))
-    assert (
-        picture.name == listing.first().plot and picture.stat().st_mtime_ns == drawn and read_png(picture.read_bytes())
-    )
+    assert picture.name == listing.first().plot
+    assert picture.stat().st_mtime_ns == drawn and read_png(picture.read_bytes())
 
 
 def test_segment_volumes(spark, large_dir, scans, images):
@@ -209,9 +208,8 @@ def test_segmentation_backlog(spark, large_dir):
         logs[row["series_uid"]].append(row)
     expected = []
     for series in {Scan(data).axial_series for file in files.items() for _, data in objects_of(*file)} - {None}:
-        results, failures = (
-            [row["result"] for row in logs[series] if row["result"]], sum(bool(row["error"]) for row in logs[series])
-        )
+        results = [row["result"] for row in logs[series] if row["result"]]
+        failures = sum(bool(row["error"]) for row in logs[series])
         mask = min(set(results) & set(files), default=None)
         state = "done" if mask else "mask_lost" if results else "failed" if failures else "pending"
         expected.append((series, len(logs[series]), failures, mask, state))

@@ -96,10 +96,8 @@ def test_awkward_archives(spark, tmp_path, namespace):
         rows = rows_of(
             jobs.expand_archives(listing.scan_folder(spark, folder), f"{namespace}.lineage", str(tmp_path / "out"))
         )
-        assert (
-            {row["path"].removeprefix(f"file:{folder}/"): Path(row["local_path"]).read_bytes() for row in rows}
-            == expected
-        )
+        stored = {row["path"].removeprefix(f"file:{folder}/"): Path(row["local_path"]).read_bytes() for row in rows}
+        assert stored == expected
         assert sorted((row["length"], row["hash"]) for row in rows) == sorted(
             (len(d), hashlib.sha1(d).hexdigest()) for d in expected.values()
         )

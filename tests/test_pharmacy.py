@@ -13,7 +13,15 @@ from carespark.operators.similarity import closest_texts
 from carespark.plans.pharmacy import jobs, reports
 from carespark.sources import datasets, pharmacy_csv
 from tests.support import (
-    LARGE_INPUT, assert_rows, cleaned, dataset, geodesic_km, is_valid, put_files, rows_of, settings
+    LARGE_INPUT,
+    assert_rows,
+    cleaned,
+    dataset,
+    geodesic_km,
+    is_valid,
+    put_files,
+    rows_of,
+    settings,
 )
 
 
@@ -74,9 +82,8 @@ def test_distances_stay_close_near_the_antipode(spark):
 def test_links_use_the_shortest_plain_decimals(spark):
     chance = random.Random(3)
     usual = [round(chance.uniform(-90, 90), chance.choice([1, 5, 6, 15])) for _ in range(3000)]
-    expected = (
-        {value: repr(value) for value in usual} | {-23.0: "-23.0", 0.0: "0.0", 0.00001: "0.00001", 0.002: "0.002"}
-    )
+    expected = {value: repr(value) for value in usual}
+    expected |= {-23.0: "-23.0", 0.0: "0.0", 0.00001: "0.00001", 0.002: "0.002"}
     rows = spark.createDataFrame(
         [(value, 1.5) for value in [*expected, 91.0, None]], "latitude double, longitude double"
     )
@@ -94,9 +101,8 @@ def test_nearest_sites_equal_brute_force(spark, monkeypatch, radius, count, wind
         )
         return north + chance.uniform(-spread, spread), (east + chance.uniform(-spread, spread) + 180) % 360 - 180
 
-    sites = (
-        [(i, chance.choice("aaab"), *place()) for i in range(260)] + [(i, "a", -23.5, -46.6) for i in range(300, 340)]
-    )
+    sites = [(i, chance.choice("aaab"), *place()) for i in range(260)]
+    sites += [(i, "a", -23.5, -46.6) for i in range(300, 340)]
     points = [(i, chance.choice("aabc"), *place()) for i in range(70)] + [(100, "a", -23.5, -46.6)]
     odd = [(900, "a", None, 1.0), (901, "a", 95.0, 1.0), (902, None, -23.5, -46.6)]
     expected = []
@@ -136,17 +142,9 @@ def test_nearby_stock_equals_brute_force(spark, odd_dir, options):
                     f"https://waze.com/ul?ll={there[0]},{there[1]}&navigate=yes",
                     f"https://www.google.com/maps?q={there[0]},{there[1]}",
                 ]
-                expected.append(
-                    (
-                        search["request_id"],
-                        offer["id_drogaria"],
-                        offer["logradouro"],
-                        offer["qde_estoque"],
-                        km,
-                        km and round(km, 2),
-                    )
-                    + tuple(link if is_valid(*there) else None for link in links)
-                )
+                branch = (offer["id_drogaria"], offer["logradouro"], offer["qde_estoque"])
+                shown = links if is_valid(*there) else (None, None)
+                expected.append((search["request_id"], *branch, km, km and round(km, 2), *shown))
     with settings(spark, options):
         assert_rows(reports.nearby_stock(spark, odd_dir), expected)
 
@@ -157,12 +155,9 @@ def test_nearest_stock_in_radius_equals_brute_force(spark, odd_dir, options):
     for search, here, offers in offers_and_searches(odd_dir):
         units = Counter()
         for offer in offers:
-            if is_valid(*here) and is_valid(offer["latidute"], offer["longitude"]) and abs(
-                offer["latidute"] - here[0]
-            ) < 1:
-                units[
-                    geodesic_km(here, (offer["latidute"], offer["longitude"])), offer["id_drogaria"]
-                ] += offer["qde_estoque"]
+            there = (offer["latidute"], offer["longitude"])
+            if is_valid(*here) and is_valid(*there) and abs(there[0] - here[0]) < 1:
+                units[geodesic_km(here, there), offer["id_drogaria"]] += offer["qde_estoque"]
         ranked = enumerate(sorted(units)[:3], 1)
         expected += [
             (search["request_id"], rank, store, km, units[km, store]) for rank, (km, store) in ranked if km <= 10

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from carespark.operators.imaging.segmentation import series_outcomes
+from carespark.operators.imaging.accounts import series_outcomes
 from carespark.sources import datasets, tables
 from carespark.sources.catalog import ImageCatalog
 from carespark.streaming import catalog_views, clinical, imaging, pharmacy
