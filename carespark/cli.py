@@ -78,6 +78,7 @@ _ARGUMENT_FORMS = {
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
+    "tuple[int, int]": {"type": int, "nargs": 2},
     "Sequence[str]": {"nargs": "+"},
     "Collection[str]": {"nargs": "+"},
     "ModelLoader": {"type": pkgutil.resolve_name, "help": "the function that loads the model, as module:name"},

@@ -10,6 +10,7 @@ MONEY = DecimalType(18, 2)
 
 
 def is_all_text(kind: DataType) -> bool:
+    """Whether a type has no number or boolean at any depth."""
     if isinstance(kind, StructType):
         return all(is_all_text(field.dataType) for field in kind)
     if isinstance(kind, ArrayType):

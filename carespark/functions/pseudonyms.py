@@ -45,17 +45,34 @@ class PseudonymKey:
         return bytes([len(self.secret)]) + bytes.fromhex(self.secret + self.tweak)
 
 
+def _to_number(text: str, alphabet: str) -> int:
+    """The text as a number whose digits are the alphabet, least significant first."""
+    number = 0
+    for character in reversed(text):
+        number = number * len(alphabet) + alphabet.index(character)
+    return number
+
+
+def _to_text(number: int, width: int, alphabet: str) -> str:
+    characters = []
+    for _ in range(width):
+        number, digit = divmod(number, len(alphabet))
+        characters.append(alphabet[digit])
+    return "".join(characters)
+
+
 @lru_cache(maxsize=1 << 14)
 def _permute(material: bytes, text: str, alphabet: str, backwards: bool) -> str:
+    """Encipher or decipher a text. Each step adds to one half a keyed hash of the other half."""
     radix, middle = len(alphabet), len(text) // 2
     widths = (middle, len(text) - middle)
-    halves = [sum(alphabet.index(c) * radix**i for i, c in enumerate(half)) for half in (text[:middle], text[middle:])]
+    halves = [_to_number(text[:middle], alphabet), _to_number(text[middle:], alphabet)]
     for step in reversed(range(_STEPS)) if backwards else range(_STEPS):
         side = step % 2
         message = material + b"%d:%d:%d:%x" % (radix, len(text), step, halves[1 - side])
         noise = int.from_bytes(hashlib.shake_256(message).digest(widths[side] + 16), "big")
         halves[side] = (halves[side] + (-noise if backwards else noise)) % radix ** widths[side]
-    return "".join(alphabet[half // radix**i % radix] for half, width in zip(halves, widths) for i in range(width))
+    return _to_text(halves[0], widths[0], alphabet) + _to_text(halves[1], widths[1], alphabet)
 
 
 def substitute(key: PseudonymKey, value: str, is_uid: bool, backwards: bool = False) -> str:

@@ -15,6 +15,12 @@ from carespark.functions.fhir import first_coding, reference_id, reference_label
 from carespark.operators.joins import lookup_join, pair_join
 
 BUNDLE = ("bundle_id", "bundle_path")
+# The resource fields that the four flat tables need. Typing fewer fields makes reading bundles faster.
+PATIENT_FIELDS = "id birthDate"
+CONDITION_FIELDS = "clinicalStatus code recordedDate"
+CLAIM_FIELDS = "id patient type insurance total item"
+MEDICATION_FIELDS = "status intent authoredOn medicationCodeableConcept"
+PRACTITIONER_FIELDS = "id active gender telecom"
 
 
 def _beside_patients(bundles: DataFrame, resources: str) -> DataFrame:

@@ -53,18 +53,20 @@ def train(examples: DataFrame) -> DataFrame:
     )
 
 
+def _smoothed_score() -> Column:
+    """An aggregate over a word's rows, one per level: each level's rate, pulled towards that of the level above."""
+    score = F.lit(0.0)
+    for level in _levels(F.col("word")):
+        flagged, seen = (F.zeroifnull(F.max(F.when(F.col("level") == level, F.col(n)))) for n in ("flagged", "seen"))
+        weight = 0 if level == "all" else _PRIOR_WEIGHT
+        score = (flagged + weight * score) / F.greatest(seen + weight, F.lit(1))
+    return score
+
+
 def predict(model: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add a ``score`` from 0 to 1 and ``predicted`` to each token. Each distinct word is scored once."""
     tokens = tokens.withColumn("word", F.expr("coalesce(trim(label), '')"))
     features = tokens.select("word").distinct().select("word", _features(F.col("word")))
-    score = "0D"
-    for level in _levels(F.col("word")):
-        flagged, seen = (f"coalesce(max(if(level = '{level}', {name}, NULL)), 0)" for name in ("flagged", "seen"))
-        weight = 0 if level == "all" else _PRIOR_WEIGHT
-        score = f"({flagged} + {weight} * {score}) / greatest({seen} + {weight}, 1)"
-    scores = (
-        lookup_join(features, model, ["level", "feature"], "left").groupBy("word").agg(F.expr(score).alias("score"))
-    )
-    return (
-        lookup_join(tokens, write_through(scores), ["word"]).drop("word").withColumn("predicted", F.col("score") >= 0.5)
-    )
+    counts = lookup_join(features, model, ["level", "feature"], "left")
+    scores = write_through(counts.groupBy("word").agg(_smoothed_score().alias("score")))
+    return lookup_join(tokens, scores, ["word"]).drop("word").withColumn("predicted", F.col("score") >= 0.5)

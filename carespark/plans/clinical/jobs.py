@@ -18,6 +18,7 @@ from carespark.sources.bundles import (
     TABLE_SCHEMAS,
     Schemas,
     bundle_entries,
+    only_fields,
     rejected_files,
     typed_bundles,
 )
@@ -32,6 +33,13 @@ FLAT_TABLES = {
     "medication_requests": ("medications", flatten.medication_requests),
     "providers_practitioners": ("practitioners", flatten.practitioners),
 }
+_FLAT_SCHEMAS = only_fields(
+    Patient=flatten.PATIENT_FIELDS,
+    Condition=flatten.CONDITION_FIELDS,
+    Claim=flatten.CLAIM_FIELDS,
+    MedicationRequest=flatten.MEDICATION_FIELDS,
+    Practitioner=flatten.PRACTITIONER_FIELDS,
+)
 _STORE_COLUMNS = (
     "resource_type string, resource_id string, bundle_path string, modification_time timestamp, "
     "entry_index int, status string, change string, content string"
@@ -46,7 +54,7 @@ def publish_flat_tables(spark: SparkSession, files: str, namespace: str, walk: b
     With ``walk``, for tens of millions of files, the executors list the folder.
     """
     with reading_small_files(spark, files):
-        bundles = cut_lineage(typed_bundles(read_text_files(spark, files, walk=walk)))
+        bundles = cut_lineage(typed_bundles(read_text_files(spark, files, walk=walk), schemas=_FLAT_SCHEMAS))
     outputs = {name: make(bundles) for name, (_, make) in FLAT_TABLES.items()}
     published = tables.publish_tables(spark, namespace, {**outputs, "rejected_files": rejected_files(bundles)})
 

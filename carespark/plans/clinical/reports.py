@@ -15,7 +15,6 @@ from carespark.sources import bundles, datasets, tables
 
 INCOMING_FOLDER = "incoming/"
 RECORD_NUMBER_SYSTEM = "urn:example:mrn"
-_CONTACT_FIELDS = "id active gender telecom"
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,27 +65,26 @@ def fhir_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhir_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient and condition of a bundle."""
-    records = _bundles(spark, data_dir, Patient="id birthDate", Condition="clinicalStatus code recordedDate")
+    records = _bundles(spark, data_dir, Patient=flatten.PATIENT_FIELDS, Condition=flatten.CONDITION_FIELDS)
     return flatten.patient_conditions(records).drop("bundle_id")
 
 
 def fhir_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient and claim of a bundle, with insurer, amount and procedures."""
-    records = _bundles(spark, data_dir, Patient="id birthDate", Claim="id patient type insurance total item")
+    records = _bundles(spark, data_dir, Patient=flatten.PATIENT_FIELDS, Claim=flatten.CLAIM_FIELDS)
     return flatten.patient_claims(records).drop("bundle_id")
 
 
 def fhir_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient and medication request of a bundle."""
-    records = _bundles(
-        spark, data_dir, Patient="id", MedicationRequest="status intent authoredOn medicationCodeableConcept"
-    )
+    records = _bundles(spark, data_dir, Patient="id", MedicationRequest=flatten.MEDICATION_FIELDS)
     return flatten.medication_requests(records).drop("bundle_id")
 
 
 def fhir_practitioners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The practitioners of every bundle with their primary contact."""
-    return flatten.practitioners(_bundles(spark, data_dir, Practitioner=_CONTACT_FIELDS)).drop("bundle_id")
+    records = _bundles(spark, data_dir, Practitioner=flatten.PRACTITIONER_FIELDS)
+    return flatten.practitioners(records).drop("bundle_id")
 
 
 def fhir_custom_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +151,8 @@ def patient_medication_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def practitioner_claim_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims with the details of the practitioner who provided them, across bundles."""
-    records = _bundles(spark, data_dir, Practitioner=_CONTACT_FIELDS, Claim="id provider type insurance total")
-    parsed = cut_lineage(records.where("valid"))
+    fields = {"Practitioner": flatten.PRACTITIONER_FIELDS, "Claim": "id provider type insurance total"}
+    parsed = cut_lineage(_bundles(spark, data_dir, **fields).where("valid"))
     return flatten.practitioner_claims(parsed, parsed).drop("bundle_id")
 
 

@@ -24,6 +24,8 @@ from carespark.sources.files import map_files, with_file_type
 from carespark.sources.listing import base_folder, walk_folder
 from carespark.validation import require_choice
 
+# A thumbnail takes four bytes per pixel, so at full size the catalog would outgrow the images.
+CATALOG_THUMBNAIL = (128, 128)
 DEIDENTIFY_MODES = ("METADATA", "COMPLETE")
 _SOURCE_FILE = ["original_path", "modification_time", "source_length"]
 
@@ -37,7 +39,7 @@ def expand_archives(files: DataFrame, lineage_table: str, target: str, hash_othe
     tables.create_load_table(spark, lineage_table, LINEAGE_COLUMNS)
     sources = files.select("path", "modification_time", "length").toDF(*_SOURCE_FILE)
     known = tables.load_table(spark, lineage_table).select(*_SOURCE_FILE).distinct()
-    new = sources.join(known, _SOURCE_FILE, "left_anti").toDF("path", "modification_time", "length")
+    new = deal_files(sources.join(known, _SOURCE_FILE, "left_anti").toDF("path", "modification_time", "length"))
     tables.append_load(extract_archives(new, target, hash_other_files), lineage_table, tables.new_load_id())
     lineage = tables.load_table(spark, lineage_table).drop(tables.LOAD_ID)
     return lookup_join(lineage, sources, _SOURCE_FILE, "left_semi").select(*lineage.columns)
@@ -63,7 +65,7 @@ def ingest_folder(
     extract_zips: bool = True,
     detect_type: bool = False,
     statistics: bool = True,
-    thumbnail_size: tuple[int, int] | None = (render.THUMBNAIL_WIDTH, render.THUMBNAIL_HEIGHT),
+    thumbnail_size: tuple[int, int] | None = CATALOG_THUMBNAIL,
     decoder: Decoder | None = None,
 ) -> DataFrame:
     """Catalog a folder tree of images and archives, and return the catalog table as read back.

@@ -74,20 +74,21 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, object], overri
 
 def _shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session that names none gets a temporary folder."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if root is None:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="carespark-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+    root = folders.qualify(spark, root)
+    if not f"{in_use}/".startswith(f"{root}/"):
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder inside the cluster's shared checkpoint folder."""
-    return folders.qualify(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
+    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from carespark.formats import BadFile
 from carespark.functions import paths
 from carespark.functions.signatures import ZIP_SIGNATURE
 from carespark.operators.rowwise import flat_map_rows
-from carespark.operators.sizing import deal_files
 from carespark.session import task_slots
 from carespark.sources import folders, storage
 from carespark.sources.files import is_below_folder, map_files
@@ -31,6 +32,7 @@ LINEAGE_COLUMNS = (
 MEMBERS_PER_TASK = 2000
 BYTES_PER_TASK = 256 << 20
 LARGEST_MEMBER_BYTES = 16 << 30
+# What the zip reader raises for a broken, encrypted or unusually compressed archive.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, NotImplementedError, RuntimeError)
 
 
@@ -50,10 +52,15 @@ def _open_archive(source: bytes | str) -> Iterator[zipfile.ZipFile | None]:
         yield archive
 
 
+def _is_wanted(name: str) -> bool:
+    """Whether a member is worth extracting: it is no folder or dot-file, and its name doesn't point outside."""
+    last_segment = name.rpartition("/")[2]
+    return is_below_folder(name) and last_segment != "" and not last_segment.startswith(".")
+
+
 def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    """The files worth extracting: no folders, dot-files or names that point outside. Of equal names, the last."""
-    by_name = {member.filename: member for member in archive.infolist()}
-    return [m for name, m in by_name.items() if is_below_folder(name) and name.rpartition("/")[2][:1] not in ("", ".")]
+    """The wanted members; of several with one name, the last."""
+    return list({member.filename: member for member in archive.infolist() if _is_wanted(member.filename)}.values())
 
 
 def _copy_and_hash(source, target=None) -> str:
@@ -71,6 +78,48 @@ def _stored_name(member: str) -> str:
     return f"{hashlib.sha1(member.encode()).hexdigest()[:20]}-{readable}"
 
 
+def _plan_parts(members_per_task: int, path: str) -> Iterator[tuple[int, int]]:
+    """A ``(part, parts)`` for each task's share of an archive, or ``(0, 0)`` for a file that is no archive."""
+    with _open_archive(path) as archive:
+        if archive is None:
+            yield 0, 0
+            return
+        members = _members(archive)
+    wanted = max(len(members) / members_per_task, sum(member.file_size for member in members) / BYTES_PER_TASK)
+    parts = min(math.ceil(wanted), len(members))
+    for part in range(parts):
+        yield part, parts
+
+
+class _Object(NamedTuple):
+    """An archive's member, or a file that passes through, and where its bytes are."""
+
+    member: str | None
+    location: str | None
+    size: int
+    hash: str | None = None
+    error: str | None = None
+
+
+def _hashed_file(path: str, length: int) -> _Object:
+    try:
+        with storage.open_file(path) as file:
+            return _Object(None, path, length, _copy_and_hash(file))
+    except BadFile as error:
+        return _Object(None, path, length, error=str(error))
+
+
+def _extracted(archive: zipfile.ZipFile, member: zipfile.ZipInfo, folder: str, largest: int) -> _Object:
+    if member.file_size > largest:
+        return _Object(member.filename, None, member.file_size, error="archive member is too large")
+    location = f"{folder}/{_stored_name(member.filename)}"
+    try:
+        with archive.open(member) as source, storage.create_file(location) as copy:
+            return _Object(member.filename, location, member.file_size, _copy_and_hash(source, copy))
+    except _DAMAGE:
+        return _Object(member.filename, None, member.file_size, error="archive member is damaged or encrypted")
+
+
 def extract_archives(
     files: DataFrame,
     target: str,
@@ -90,44 +139,17 @@ def extract_archives(
     require_column(files, "path", "string")
     target = folders.qualify(files.sparkSession, target)
 
-    def plan(path):
-        with _open_archive(path) as archive:
-            if archive is None:
-                yield 0, 0
-                return
-            members = _members(archive)
-        wanted = max(len(members) / members_per_task, sum(m.file_size for m in members) / BYTES_PER_TASK)
-        parts = min(math.ceil(wanted), len(members))
-        yield from ((part, parts) for part in range(parts))
-
-    def pass_through(path, length):
-        try:
-            with storage.open_file(path) as file:
-                return None, path, length, _copy_and_hash(file), None
-        except BadFile as error:
-            return None, path, length, None, str(error)
-
-    def extract_member(archive, member, folder):
-        if member.file_size > largest_member:
-            return member.filename, None, member.file_size, None, "archive member is too large"
-        location = f"{folder}/{_stored_name(member.filename)}"
-        try:
-            with archive.open(member) as source, storage.create_file(location) as copy:
-                return member.filename, location, member.file_size, _copy_and_hash(source, copy), None
-        except _DAMAGE:
-            return member.filename, None, member.file_size, None, "archive member is damaged or encrypted"
-
     def extract(path, length, identity, part, parts):
         if not parts:
-            yield pass_through(path, length) if hash_other_files else (None, path, length, None, None)
+            yield _hashed_file(path, length) if hash_other_files else _Object(None, path, length)
             return
         with _open_archive(path) as archive:
             members = _members(archive)
             for member in members[len(members) * part // parts : len(members) * (part + 1) // parts]:
-                yield extract_member(archive, member, f"{target}/{identity}")
+                yield _extracted(archive, member, f"{target}/{identity}", largest_member)
 
     listed = ["path", "modification_time", "length"]
-    planned = flat_map_rows(deal_files(files.select(*listed)), plan, ["path"], "part int, parts int", listed)
+    planned = flat_map_rows(files, partial(_plan_parts, members_per_task), ["path"], "part int, parts int", listed)
     # An archive that is replaced under the same path gets a folder of its own.
     identity = F.expr("sha1(concat_ws(':', path, length, unix_micros(modification_time)))")
     extracted = flat_map_rows(

@@ -101,6 +101,29 @@ def _parse(files: DataFrame, resource_type: str) -> DataFrame:
     return parsed.select(*files.columns, once(f"if({valid}, coalesce({entries}, array()), NULL)", "_entries"))
 
 
+def _shared_schema(schemas: Schemas) -> StructType:
+    """One struct with the fields of all resource types, so that a bundle's entries are cast in one go.
+
+    A field stays a variant if two types disagree on it, or if it holds numbers, which need a stricter cast.
+    """
+    shared = {"resourceType": StringType()}
+    for field in chain(*schemas.values()):
+        is_plain = is_all_text(field.dataType) and shared.get(field.name, field.dataType) == field.dataType
+        shared[field.name] = field.dataType if is_plain else VariantType()
+    return record(**shared)
+
+
+def _typed_list(kind: str, schema: StructType, shared: StructType) -> str:
+    """SQL that picks the resources of one type from ``_entries`` and gives them that type's own schema."""
+    fields = []
+    for field in schema:
+        value = f"r.{field.name}"
+        is_typed = shared[field.name].dataType == field.dataType
+        fields.append(f"'{field.name}', {value if is_typed else typed_sql(value, field.dataType)}")
+    resources = f"filter(coalesce(_entries, array()), r -> r.resourceType = '{kind}')"
+    return f"transform({resources}, r -> named_struct({', '.join(fields)})) AS `{kind}`"
+
+
 def typed_bundles(
     files: DataFrame, types: Collection[str] | None = None, schemas: Schemas = TABLE_SCHEMAS
 ) -> DataFrame:
@@ -110,28 +133,14 @@ def typed_bundles(
     invalid file keeps its row, with ``valid`` false, empty lists and its text in ``rejected_content``.
     """
     wanted = {kind: schemas[kind] for kind in (schemas if types is None else types)}
-    # All resources are cast at once, to the union of their fields. A field stays a variant for now if
-    # two types disagree on it or if it holds numbers, which need a stricter cast.
-    shared = {"resourceType": StringType()}
-    for field in chain(*wanted.values()):
-        is_plain = is_all_text(field.dataType) and shared.get(field.name, field.dataType) == field.dataType
-        shared[field.name] = field.dataType if is_plain else VariantType()
-
-    def typed_list(kind: str) -> str:
-        fields = ", ".join(
-            f"'{f.name}', " + (f"r.{f.name}" if shared[f.name] == f.dataType else typed_sql(f"r.{f.name}", f.dataType))
-            for f in wanted[kind]
-        )
-        resources = f"filter(coalesce(_entries, array()), r -> r.resourceType = '{kind}')"
-        return f"transform({resources}, r -> named_struct({fields})) AS `{kind}`"
-
-    return _parse(files, record(**shared).simpleString()).selectExpr(
+    shared = _shared_schema(wanted)
+    return _parse(files, shared.simpleString()).selectExpr(
         "md5(concat(path, ':', xxhash64(content))) AS bundle_id",
         "path AS bundle_path",
         "modification_time",
         "_entries IS NOT NULL AS valid",
         "if(_entries IS NULL, content, NULL) AS rejected_content",
-        *map(typed_list, wanted),
+        *[_typed_list(kind, schema, shared) for kind, schema in wanted.items()],
     )
 
 

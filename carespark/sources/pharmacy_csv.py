@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from carespark.sources.datasets import SCHEMAS
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# An unquoted empty field is null anyway. Naming a non-character as the null marker keeps a quoted one as ''.
+_NO_TEXT = "\uffff"
 
 
 def _read(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    # An unquoted empty field is null anyway. Naming another null marker keeps a quoted empty field as ''.
-    options = {"multiLine": True, "nullValue": "￿", "enforceSchema": False, "mode": "FAILFAST"}
+    options = {"multiLine": True, "nullValue": _NO_TEXT, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(str(location))
 
 
@@ -21,6 +22,7 @@ def read_stores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_stock(spark: SparkSession, location: str) -> DataFrame:
+    """The stock reports. A value may span lines, so one task reads each file; deliver large exports in parts."""
     return _read(spark, location, SCHEMAS["drug_stock"])
 
 

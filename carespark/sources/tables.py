@@ -24,6 +24,7 @@ from carespark.validation import require_choice
 LOAD_ID = "load_id"
 WRITE_MODES = ("append", "overwrite")
 WRITE_DEFAULTS = {"compression": "zstd", "maxRecordsPerFile": 1_000_000, "partitionOverwriteMode": "static"}
+# The names that Spark or this library puts directly into a table's folder.
 _TABLE_FILE = re.compile(r"part-.*\.parquet|\w+=.*|_(SUCCESS|temporary|drafts|merges)|\..*\.crc|\.spark-staging-.*")
 
 

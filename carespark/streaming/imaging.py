@@ -85,7 +85,7 @@ def segment_new_series(
         recorded = tables.load_table(batch.sparkSession, catalog.result_table).select("series_uid")
         new = batch.distinct().join(recorded, "series_uid", "left_anti")
         results = segmentation.segment_with_service(new, load_client, params, "file_path", concurrency)
-        tables.append_load(results, catalog.result_table, load_id)
+        tables.append_load(results.hint("rebalance"), catalog.result_table, load_id)
 
     slices = segmentation.axial_slices(images).select("series_uid")
     return run_batches(slices, catalog.result_table, catalog.checkpoint_folder, send, schedule)

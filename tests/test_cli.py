@@ -1,5 +1,7 @@
 """The command line. The key and the patient here are made up for the test."""
 
+from pathlib import Path
+
 import pytest
 
 from carespark import cli
@@ -14,6 +16,12 @@ def test_every_command_explains_itself(command, capsys):
     assert "usage" in capsys.readouterr().out
 
 
+def test_every_command_is_documented():
+    top = Path(__file__).parents[1]
+    assert not [name for name in cli.JOBS if f"`{name}`" not in (top / "README.md").read_text()]
+    assert not [name for name in cli.REPORTS if f"`{name}`" not in (top / "docs" / "reports.md").read_text()]
+
+
 def test_a_report_with_a_parameter_is_written(spark, data_dir, tmp_path):
     cli.main(["report", "patient_prefix_filter", data_dir, "--prefixes", "a", "b", "--output", str(tmp_path / "out")])
     assert_rows(
