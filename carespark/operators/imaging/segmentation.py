@@ -111,6 +111,12 @@ def segment_on_workers(
     )
 
 
+def chosen_masks(results: DataFrame, masks: DataFrame) -> DataFrame:
+    """Per series, the least ``path`` among the usable ``masks`` that its results name."""
+    named = results.selectExpr("series_uid", "result AS path").distinct()
+    return lookup_join(named, masks.select("path"), ["path"]).groupBy("series_uid").agg(F.min("path").alias("path"))
+
+
 def backlog(series: DataFrame, results: DataFrame, files: DataFrame) -> DataFrame:
     """Each series' ``state``: ``done`` if its mask is in ``files``, else ``mask_lost``, ``failed`` or ``pending``."""
     present = files.selectExpr("path AS result", "path AS mask_path")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carespark.formats import tags
 from carespark.operators.imaging.reading import decoded
+from carespark.operators.imaging.segmentation import chosen_masks
 from carespark.operators.joins import lookup_join, pair_join
 from carespark.operators.ordering import latest_per_key, number_rows
 from carespark.operators.rowwise import flat_map_rows
@@ -73,12 +74,7 @@ def count_voxels(planes: DataFrame, results: DataFrame) -> DataFrame:
     ``results`` names the masks of each series; of those that can be read, the least path is used.
     """
     masks = planes.where("is_mask").selectExpr("path", "number", "height", "width", "plane AS labels")
-    named = results.selectExpr("series_uid", "result AS path").distinct()
-    chosen = (
-        lookup_join(named, masks.where("number = 1").select("path"), ["path"])
-        .groupBy("series_uid")
-        .agg(F.min("path").alias("path"))
-    )
+    chosen = chosen_masks(results, masks.where("number = 1"))
     labels = pair_join(masks, write_through(chosen), ["path"]).drop("path")
 
     images = planes.where("NOT is_mask AND series_uid IS NOT NULL")

@@ -12,6 +12,7 @@ from carespark.operators.imaging import (
     burned_in,
     describe,
     inventory,
+    overlays,
     patches,
     render,
     segmentation,
@@ -100,6 +101,12 @@ def segmentation_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.segment_volumes(_files(spark, data_dir))
 
 
+def segmentation_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A picture of each series' most segmented slice with its mask drawn over it, for checking the model by eye."""
+    log = datasets.load(spark, data_dir, "segmentation_log")
+    return overlays.draw_overlays(open_archives(_files(spark, data_dir)), log)
+
+
 def segmentation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which axial series are segmented, lost their mask, failed or were never sent."""
     series = segmentation.axial_series(describe.with_headers(open_archives(_files(spark, data_dir)), hashed=False))

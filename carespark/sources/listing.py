@@ -88,7 +88,8 @@ def _walk(wanted: re.Pattern, recurse: bool, most_folders: int, start: str) -> I
     waiting = deque([start])
     for _ in range(most_folders):
         folder = waiting.popleft()
-        for entry in storage.list_folder(folder):
+        # A worker that can't reach the storage must fail, and not report an empty folder.
+        for entry in storage.list_folder(folder, may_be_gone=folder != start):
             name = entry.base_name
             if name.startswith((".", "_")):
                 continue

@@ -52,10 +52,10 @@ def file_info(path: str | None) -> fs.FileInfo | None:
     return info if info.is_file else None
 
 
-def list_folder(path: str) -> list[fs.FileInfo]:
-    """What lies directly inside a folder; nothing if the folder has gone."""
+def list_folder(path: str, may_be_gone: bool = False) -> list[fs.FileInfo]:
+    """What lies directly inside a folder."""
     system, inner = _locate(f"{path}/")
-    return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+    return system.get_file_info(fs.FileSelector(inner, allow_not_found=may_be_gone))
 
 
 def is_folder(entry: fs.FileInfo) -> bool:

@@ -1,9 +1,9 @@
 """A folder walked by the executors lists the same files as Spark's own file source."""
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
-from carespark.sources import listing
+from carespark.sources import folders, listing
 from tests.support import assert_rows, put_files, rows_of
 
 
@@ -45,3 +45,9 @@ def test_files_that_arrive_later_leave_a_walk_unchanged(spark, tmp_path):
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         listing.walk_folder(spark, str(tmp_path / "missing"))
+
+
+def test_a_folder_that_the_workers_cannot_see_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "is_folder", lambda *_: True)
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        listing.walk_folder(spark, str(tmp_path / "not mounted"))
