@@ -104,21 +104,28 @@ def active_prescriptions(entries: DataFrame) -> DataFrame:
 def identity_groups(entries: DataFrame) -> DataFrame:
     """Group patient ids that share an identifier, directly or through other ids, into persons.
 
-    Ids are linked to their identifiers and not to each other, so a placeholder value that a million
-    records share makes a million edges, not a trillion.
+    Each holder of an identifier is linked only to its least holder, so a placeholder value that a million
+    records share makes a million edges, not a trillion. Most ids share nothing and never enter the graph.
     """
-    patients = entries.where("resource_type = 'Patient' AND resource_id IS NOT NULL")
     usable = F.filter(
         resource_value("identifier", IDENTIFIERS), lambda item: (item["system"] != "") & (item["value"] != "")
     )
-    # A patient's node is its id after a "p", and an identifier's node is a JSON list, so the two never clash.
-    patient_node = F.concat(F.lit("p"), "resource_id")
-    identifier_nodes = F.transform(usable, lambda item: F.to_json(F.array(item["system"], item["value"])))
-    links = patients.select(patient_node.alias("src"), F.explode_outer(identifier_nodes).alias("dst"))
-    components = connected_components(links.withColumn("dst", F.coalesce("dst", "src")))
-    members = components.where("node LIKE 'p%'").selectExpr("substr(node, 2) AS patient_id", "component")
+    carried = cut_lineage(
+        entries.where("resource_type = 'Patient' AND resource_id IS NOT NULL")
+        .select(F.col("resource_id").alias("patient_id"), F.inline_outer(usable))
+        .drop("use")
+        .distinct()
+    )
+    held = carried.dropna()
+    shared = held.groupBy("system", "value").agg(F.min("patient_id").alias("dst"), F.count("*").alias("holders"))
+    links = lookup_join(held, shared.where("holders > 1"), ["system", "value"]).selectExpr("patient_id AS src", "dst")
+
+    members = connected_components(links.where("src != dst")).withColumnRenamed("node", "patient_id")
     persons = members.groupBy("component").agg(F.min("patient_id").alias("person_id"), F.count("*").alias("records"))
-    return lookup_join(members, persons, ["component"]).drop("component")
+    everyone = carried.select("patient_id").distinct()
+    return everyone.join(lookup_join(members, persons, ["component"]), "patient_id", "left").selectExpr(
+        "patient_id", "coalesce(person_id, patient_id) AS person_id", "coalesce(records, 1) AS records"
+    )
 
 
 def _record_numbers(entries: DataFrame, system: str) -> DataFrame:

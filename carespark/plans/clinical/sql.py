@@ -2,13 +2,13 @@
 
 ENTRIES = r"""
 valid_bundles AS (
-    SELECT path, modification_time, content::JSON AS bundle FROM bundle_files
+    SELECT path, modification_time, json_extract(content, '$.entry[*]') AS items FROM bundle_files
     WHERE CASE WHEN json_valid(content) THEN content->>'resourceType' END = 'Bundle'
 ),
 entries AS (
     SELECT path, modification_time, (n - 1)::INT AS entry_index, e->'resource' AS r,
            e->>'$.resource.resourceType' AS kind, e->>'$.resource.id' AS id
-    FROM valid_bundles, unnest(json_extract(bundle, '$.entry[*]')) WITH ORDINALITY AS items(e, n)
+    FROM (SELECT path, modification_time, unnest(items) AS e, generate_subscripts(items, 1) AS n FROM valid_bundles)
 ),
 current AS (
     SELECT * FROM entries WHERE id IS NOT NULL

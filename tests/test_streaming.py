@@ -3,6 +3,7 @@
 import json
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -137,12 +138,15 @@ def test_an_older_row_never_replaces_a_newer_one(spark, catalog):
     )
 
 
-def test_a_late_slice_joins_two_bursts(spark, catalog):
+@pytest.mark.parametrize("late_limit", [None, "1 day"])
+def test_a_late_slice_joins_two_bursts(spark, catalog, late_limit):
     table, checkpoints = f"{catalog.table}_bursts", catalog.checkpoint_folder
 
     def deliver(*times):
         add_entries(catalog, *[("slice", time, header(t0020000E="s")) for time in times], ("other", 0, None))
-        catalog_views.track_bursts(spark, catalog.table, table, checkpoints, shards=2, schedule=ONE_BY_ONE)
+        catalog_views.track_bursts(
+            spark, catalog.table, table, checkpoints, shards=2, schedule=ONE_BY_ONE, late_limit=late_limit
+        )
         forget_last_commit(checkpoints)
         return tables.load_table(spark, table).select("first_arrival", "last_arrival", "arrivals")
 
@@ -153,6 +157,21 @@ def test_a_late_slice_joins_two_bursts(spark, catalog):
     assert_rows(deliver(600, 1200), [(moment(0), moment(1800), 4), last])
 
 
+def test_a_drained_backlog_is_in_the_table_although_its_batches_waited(spark, catalog, monkeypatch):
+    current = f"{catalog.table}_now"
+    run = partial(catalog_views.keep_current_catalog, spark, catalog.table, current, catalog.checkpoint_folder, 2)
+    catalog.save(spark.range(50_000).selectExpr("md5(string(id)) AS path", "now() AS modification_time", "1 AS length"))
+    run()
+    for number in range(3):
+        add_entries(catalog, ("revised", number, f"version {number}"))
+
+    insert_rows = Mock(wraps=tables.insert_rows)
+    monkeypatch.setattr(tables, "insert_rows", insert_rows)
+    run(ONE_BY_ONE)
+    assert insert_rows.call_count == 1
+    assert_rows(tables.load_table(spark, current).groupBy("meta").count(), [(None, 50_000), ("version 2", 1)])
+
+
 def test_claims_count_each_delivery_once(spark, tmp_path, namespace):
     table = f"{namespace}.claims"
     run = partial(clinical.ingest_claims, spark, str(tmp_path / "in"), table, str(tmp_path / "c"), 2, ONE_BY_ONE)
