@@ -46,15 +46,16 @@ def list_files(
 ) -> DataFrame:
     """A catalog row for every file of a folder or glob whose name fits ``pattern``.
 
-    No file is opened unless ``detect_type`` is on, and then only its first bytes are read.
+    No file is opened unless ``detect_type`` is on, and then only its first bytes are read. The rows are
+    dealt out to all tasks, ready for operators that open the files.
     """
-    files = with_path_columns(walk_folder(spark, folder, pattern, recurse), base_folder(spark, folder))
-    return with_file_type(deal_files(files)) if detect_type else files
+    files = with_path_columns(deal_files(walk_folder(spark, folder, pattern, recurse)), base_folder(spark, folder))
+    return with_file_type(files) if detect_type else files
 
 
 def files_by_path(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """A folder's files as the image operators take them: a relative ``path`` and a ``local_path`` to open."""
-    return deal_files(list_files(spark, folder, pattern).selectExpr("relative_path AS path", "local_path"))
+    return list_files(spark, folder, pattern).selectExpr("relative_path AS path", "local_path")
 
 
 class ImageCatalog:

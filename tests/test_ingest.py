@@ -44,6 +44,12 @@ def test_listing_reads_no_content(spark, tmp_path):
     assert_rows(list_files(spark, folder, "*.txt", detect_type=True).select("file_type"), [("PDF document",)])
 
 
+def test_listed_files_are_opened_by_all_tasks(spark, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    listed = list_files(spark, put_files(tmp_path, {f"{n}.dcm": SLICE for n in range(30 * slots)}))
+    assert describe.with_headers(listed).select(F.spark_partition_id()).distinct().count() == slots
+
+
 def test_fingerprints_of_present_and_missing_files(spark, tmp_path):
     large = b"\x1f\x8b" + bytes(3 << 20)
     put_files(tmp_path, {"large": large})

@@ -108,6 +108,27 @@ def test_the_loop_survives_restarts_and_replays(spark, tmp_path, catalog):
     assert_rows(tables.load_table(spark, catalog.quarantine_table).select("relative_path"), [("1.3",), ("../outside",)])
 
 
+def test_a_timed_loop_that_starts_on_empty_tables_takes_up_later_files(spark, tmp_path, catalog):
+    folder, masks = put_files(tmp_path / "in", {}), put_files(tmp_path / "masks", {"m": make_slice("9.1")})
+
+    def client(uid, params):
+        return json.dumps({"file_path": "m"})
+
+    timed = Schedule("200 milliseconds")
+    queries = imaging.segmentation_loop(spark, folder, catalog.table, catalog.storage, lambda: client, masks, timed)
+    try:
+        Path(put_files(tmp_path / "later", {"1.dcm": make_slice("1.1")})).rename(tmp_path / "in" / "study")
+        for query in queries:
+            # A trigger that began before the data arrived can end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    results = tables.load_table(spark, catalog.result_table)
+    assert_rows(series_outcomes(catalog.load(), results), [("1.1", 1, "", "9.1.1")])
+
+
 def test_a_series_is_not_sent_again_even_with_a_new_checkpoint(spark, tmp_path, catalog):
     add_entries(catalog, ("a", 0, header(t0020000E="s", t00080008="AXIAL")))
     for storage in ("first", "second"):
