@@ -21,6 +21,8 @@ BUCKETS = 1 << 15
 MAX_DOMAINS = 128
 MAX_EXAMPLES = 8000
 _SMOOTHING = 0.5
+# All of a domain's supply would take every document with any chance of being in it, leaving no freedom to fit.
+_USABLE_SUPPLY = 0.98
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,7 @@ def fit_rates(
 
     ``weights`` are relative, and a domain that they omit gets none; by default each domain weighs the
     root of its tokens, which lifts the small ones. ``total_tokens`` defaults to the size of the corpus,
-    or to the most that ``max_rate`` lets every domain supply. Fitting ends when every domain is within
+    or nearly to the most that ``max_rate`` lets every domain supply. Fitting ends when every domain is within
     ``tolerance`` of the total from its target, or after ``max_steps``; the result says which.
     """
     if weights is not None and (set(weights) - set(model.domains) or min(weights.values(), default=-1) < 0):
@@ -152,7 +154,7 @@ def fit_rates(
     wanted = [weights.get(name, 0) for name in model.domains] if weights else [math.sqrt(tokens) for tokens in supply]
     shares = [weight / (sum(wanted) or 1) for weight in wanted]
     if total_tokens is None:
-        limits = [max_rate * tokens / share for tokens, share in zip(supply, shares) if tokens and share]
+        limits = [_USABLE_SUPPLY * max_rate * has / share for has, share in zip(supply, shares) if has and share]
         total_tokens = min([sum(supply), *limits])
     targets = [share * total_tokens for share in shares]
 

@@ -12,17 +12,20 @@ from tokenizers import Tokenizer
 
 from carespark.llm.arrays import from_utf8, offsets_of, ranges, utf8_bytes
 
-_CACHE_BYTES = 192 << 20
+_CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 140
 # The bytes with which the UTF-8 form of a white-space or control character can start.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(256)])
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes a recurring word only once.
 
-    A byte-level tokenizer never merges across the space that leads a word, so texts are cut there and
-    the pieces are cached. Any other tokenizer gets the texts whole.
+    A byte-level tokenizer never merges across the space that leads a word, from a letter to a full stop
+    or comma, or from a lone line break to the next word. Texts are cut there and the pieces are cached.
+    Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -38,7 +41,7 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not config.get("normalizer")
-            and not any(" " in token["content"] or token["rstrip"] for token in added)
+            and not any(set(" \n.,") & set(token["content"]) or token["rstrip"] for token in added)
         )
         self._starts_word = np.full(256, bool(can_cut))
         self._starts_word[_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
@@ -60,6 +63,10 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == 0x20)
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_cut[stops] = _IS_LETTER[data[stops - 1]]
+        breaks = np.flatnonzero(data[1:-1] == 0x0A) + 1
+        is_cut[breaks + 1] |= _IS_VISIBLE[data[breaks - 1]] & self._starts_word[data[breaks + 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = from_utf8(data, cuts).dictionary_encode()
