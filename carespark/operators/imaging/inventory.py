@@ -174,15 +174,20 @@ def duplicate_groups(catalog: DataFrame) -> DataFrame:
 
 def tag_profile(catalog: DataFrame, header: str = "meta") -> DataFrame:
     """Per modality and top-level tag, known or not: in how many headers it is present and has a value."""
-    modality = F.nullif(F.try_variant_get("_json", f"$[0].{headers.MODALITY.key}.Value[0]", "string"), F.lit(""))
-    elements = "try_variant_get(_json, '$[0]', 'map<string,struct<vr:string,Value:array<struct<>>>>')"
+    # Text values aren't needed and may be longer than the JSON parser allows, so they are emptied first.
+    body = r'(?:[^"\\]++|\\.)*+'
+    outline = F.regexp_replace("meta", rf'("vr"\s*:\s*"{body}"|"{body}"\s*:)|("){body}(")', "$1$2$3")
+    # The end marker after the header is reached only if all of the header is well formed.
+    marked = F.concat(F.lit("["), outline, F.lit(',{"_end":""}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = "from_json(_header[key], 'vr string, Value array<string>')"
+    elements = f"transform(array_distinct(map_keys(_header)), key -> struct(key, {element}))"
     # The null tag stands for the header itself, so the same pass counts each modality's headers.
     usage = cut_lineage(
-        # Inside a list, text that follows the header makes it unreadable, as it should.
-        catalog.select(once(f"try_parse_json(concat('[', `{header}`, ']'))", "_json"))
-        .where("try_variant_get(_json, '$[1]') IS NULL")
-        .select("_json", once(modality, "modality"))
-        .selectExpr("modality", f"inline(array_append(map_entries({elements}), NULL)) AS (tag, element)")
+        headers.with_fields(catalog.select(F.col(f"`{header}`").alias("meta")), modality=headers.MODALITY)
+        .select("modality", once(F.from_json(marked, "array<map<string,string>>", strict), "_items"))
+        .select("modality", once("if(size(_items) = 2 AND get(_items, 1)['_end'] = '', _items[0], NULL)", "_header"))
+        .selectExpr("modality", f"inline(array_append({elements}, NULL)) AS (tag, element)")
         .groupBy("modality", "tag", "element.vr")
         .agg(F.expr("count(*) AS present"), F.expr("count_if(size(element.Value) > 0) AS filled"))
     )

@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping
 from itertools import chain
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
@@ -86,10 +86,12 @@ def only_fields(**fields_by_type: str) -> Schemas:
     }
 
 
-def _parse(files: DataFrame, resource_type: str) -> DataFrame:
+def _parse(files: DataFrame, resource_type: str, known_fields: StructType) -> DataFrame:
     """Add ``_entries``: the bundle's resources in entry order as that SQL type, or null for an invalid file.
 
-    A valid file is one well-formed JSON object whose ``resourceType`` is ``Bundle``.
+    A valid file is one well-formed JSON object whose ``resourceType`` is ``Bundle``. A variant can hold
+    neither a repeated key nor a huge attachment. A resource with the first, and a bundle with the second,
+    is therefore narrowed to the ``known_fields`` by a parser that skips all others.
     """
     # The parser stops after one value and would miss text that follows it, unless the value is inside a list.
     parsed = files.select("*", once("try_parse_json(concat('[', content, ',null]'))", "_json"))
@@ -98,7 +100,25 @@ def _parse(files: DataFrame, resource_type: str) -> DataFrame:
         "AND is_variant_null(try_variant_get(_json, '$[1]')) AND try_variant_get(_json, '$[2]') IS NULL"
     )
     entries = f"try_variant_get(_json, '$[0].entry', 'array<struct<resource:{resource_type}>>').resource"
-    return parsed.select(*files.columns, once(f"if({valid}, coalesce({entries}, array()), NULL)", "_entries"))
+
+    def as_list(text: Column, resource: str) -> Column:
+        schema = f"array<struct<resourceType:string,entry:array<struct<resource:{resource}>>,_end:boolean>>"
+        return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    # The end marker is reached only if all of the bundle could be read.
+    marked = F.concat(F.lit("["), "content", F.lit(',{"_end":true}]'))
+    whole = F.when(F.col("_json").isNull(), as_list(marked, "string"))
+    skimmed = as_list(F.to_json(as_list(marked, known_fields.simpleString())), "string")
+    texts = F.when(F.expr("_json IS NOT NULL OR get(_whole, 1)._end"), F.col("_whole")).otherwise(skimmed)
+    parsed = parsed.select("*", once(whole, "_whole")).select("*", once(texts, "_texts"))
+    valid_as_texts = "size(_texts) = 2 AND get(_texts, 1)._end AND get(_texts, 0).resourceType = 'Bundle'"
+    narrowed = f"try_parse_json(to_json(from_json(r, '{known_fields.simpleString()}')))"
+    resource = f"try_variant_get(coalesce(try_parse_json(r), {narrowed}), '$', '{resource_type}')"
+    one_by_one = f"transform(get(_texts, 0).entry.resource, r -> {resource})"
+
+    either = f"CASE WHEN {valid} THEN coalesce({entries}, array()) "
+    either += f"WHEN {valid_as_texts} THEN coalesce({one_by_one}, array()) END"
+    return parsed.select(*files.columns, once(either, "_entries"))
 
 
 def _shared_schema(schemas: Schemas) -> StructType:
@@ -134,7 +154,7 @@ def typed_bundles(
     """
     wanted = {kind: schemas[kind] for kind in (schemas if types is None else types)}
     shared = _shared_schema(wanted)
-    return _parse(files, shared.simpleString()).selectExpr(
+    return _parse(files, shared.simpleString(), shared).selectExpr(
         "md5(concat(path, ':', xxhash64(content))) AS bundle_id",
         "path AS bundle_path",
         "modification_time",
@@ -150,13 +170,15 @@ def rejected_files(bundles: DataFrame) -> DataFrame:
     return invalid.hint("rebalance")
 
 
-def bundle_entries(files: DataFrame, types: Collection[str] | None = None) -> DataFrame:
+def bundle_entries(
+    files: DataFrame, types: Collection[str] | None = None, schemas: Schemas = TABLE_SCHEMAS
+) -> DataFrame:
     """One row per resource of the valid bundles, with the whole ``resource`` as a variant.
 
     ``entry_index`` is the position in the bundle's full entry list, from 0.
     """
     entries = (
-        _parse(files, "variant")
+        _parse(files, "variant", _shared_schema(schemas))
         .selectExpr("path", "modification_time", "posexplode(_entries) AS (entry_index, resource)")
         .selectExpr(
             "path AS bundle_path",
@@ -176,4 +198,4 @@ def typed_entries(files: DataFrame, types: Collection[str], schemas: Schemas = T
     structs = [
         f"if(resource_type = '{kind}', {typed_sql('resource', schemas[kind])}, NULL) AS `{kind}`" for kind in types
     ]
-    return bundle_entries(files, types).selectExpr("*", *structs).drop("resource")
+    return bundle_entries(files, types, schemas).selectExpr("*", *structs).drop("resource")
