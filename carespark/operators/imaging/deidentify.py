@@ -114,8 +114,10 @@ def source_token(key: PseudonymKey, path: str) -> str:
 
 def _copy_name(file: dicom.DicomFile, key: PseudonymKey) -> str:
     uids = [substitute(key, file.value(tag) or "", is_uid=True) for tag in UID_TAGS]
-    if not all(uid.strip(".") and len(uid) <= _LONGEST_UID for uid in uids):
+    if not all(uid.strip(".") for uid in uids):
         raise BadFile("study, series or instance UID is absent or malformed")
+    if max(map(len, uids)) > _LONGEST_UID:
+        raise BadFile("study, series or instance UID is too long for a file name")
     return "/".join(uids) + ".dcm"
 
 

@@ -31,7 +31,6 @@ LINEAGE_COLUMNS = (
 )
 MEMBERS_PER_TASK = 2000
 BYTES_PER_TASK = 256 << 20
-LARGEST_MEMBER_BYTES = 16 << 30
 # What the zip reader raises for a broken, encrypted or unusually compressed archive.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, NotImplementedError, RuntimeError)
 
@@ -109,9 +108,7 @@ def _hashed_file(path: str, length: int) -> _Object:
         return _Object(None, path, length, error=str(error))
 
 
-def _extracted(archive: zipfile.ZipFile, member: zipfile.ZipInfo, folder: str, largest: int) -> _Object:
-    if member.file_size > largest:
-        return _Object(member.filename, None, member.file_size, error="archive member is too large")
+def _extracted(archive: zipfile.ZipFile, member: zipfile.ZipInfo, folder: str) -> _Object:
     location = f"{folder}/{_stored_name(member.filename)}"
     try:
         with archive.open(member) as source, storage.create_file(location) as copy:
@@ -125,13 +122,12 @@ def extract_archives(
     target: str,
     hash_other_files: bool = True,
     members_per_task: int = MEMBERS_PER_TASK,
-    largest_member: int = LARGEST_MEMBER_BYTES,
 ) -> DataFrame:
     """Write the members of the listed archives into ``target``, and return the lineage of every object.
 
     ``files`` has ``path``, ``modification_time`` and ``length``, and may be a stream. A member's ``path``
     is the archive's path, a slash and its name; ``local_path`` is where its bytes are. Other files pass
-    through. A member that is damaged or above ``largest_member`` bytes keeps its row, with an ``error``.
+    through. A member that is damaged keeps its row, with an ``error``.
 
     A first pass reads only each archive's directory and cuts it into parts, so that a huge archive is
     extracted by many tasks. Only paths are shuffled, and members are copied in small blocks.
@@ -146,7 +142,7 @@ def extract_archives(
         with _open_archive(path) as archive:
             members = _members(archive)
             for member in members[len(members) * part // parts : len(members) * (part + 1) // parts]:
-                yield _extracted(archive, member, f"{target}/{identity}", largest_member)
+                yield _extracted(archive, member, f"{target}/{identity}")
 
     listed = ["path", "modification_time", "length"]
     planned = flat_map_rows(files, partial(_plan_parts, members_per_task), ["path"], "part int, parts int", listed)

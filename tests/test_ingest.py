@@ -114,13 +114,11 @@ def test_awkward_archives(spark, tmp_path, namespace):
 def test_a_large_archive_is_shared_out_and_bad_members_keep_their_row(spark, tmp_path):
     members = [(f"m{i}", b"%03d" % i) for i in range(200)] + [("broken", b"MARK"), ("huge", bytes(99))]
     folder = put_files(tmp_path / "in", {"a.zip": make_zip(members, zipfile.ZIP_STORED).replace(b"MARK", b"MURK")})
-    extracted = extract_archives(
-        listing.scan_folder(spark, folder), str(tmp_path / "out"), members_per_task=7, largest_member=50
-    )
+    extracted = extract_archives(listing.scan_folder(spark, folder), str(tmp_path / "out"), members_per_task=7)
     rows = rows_of(extracted.withColumn("task", F.spark_partition_id()))
     assert sorted(row["member"] for row in rows) == sorted(name for name, _ in members)
-    assert {row["member"] for row in rows if row["error"]} == {"broken", "huge"}
-    assert len([path for path in (tmp_path / "out").rglob("*") if path.is_file()]) == 200
+    assert {row["member"] for row in rows if row["error"]} == {"broken"}
+    assert len([path for path in (tmp_path / "out").rglob("*") if path.is_file()]) == 201
     assert len({row["task"] for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
 
 
