@@ -44,12 +44,11 @@ def track_bursts(
     gap_seconds: int = bursts.GAP_SECONDS,
     shards: int | None = None,
     schedule: Schedule = DRAIN,
-    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Maintain a table of each series' transfer bursts: runs of slices with no gap above ``gap_seconds``.
 
     It tells when a series has settled and which slices came late. A late row may join two stored
-    bursts. No row is too late, unless a ``late_limit`` such as ``"30 days"`` is given to bound the state.
+    bursts. No row is too late.
     """
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -64,5 +63,5 @@ def track_bursts(
         .where("series_uid IS NOT NULL")
         .select("series_uid", "path", "modification_time")
     )
-    new_arrivals = drop_repeats(arrivals, arrivals.columns, "modification_time", late_limit)
+    new_arrivals = drop_repeats(arrivals, arrivals.columns)
     return upsert_stream(new_arrivals, stored_bursts, checkpoint_folder, schedule, summed)

@@ -66,11 +66,10 @@ def table_stream(spark: SparkSession, table: str, schedule: Schedule = DRAIN) ->
     return spark.readStream.options(maxFilesPerTrigger=schedule.files_per_trigger, **NEVER_TOO_OLD).table(table)
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str], event_time: str, late_limit: str | None = None) -> DataFrame:
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first row, however much later its copies come.
 
-    That means remembering every key. A ``late_limit`` such as ``"7 days"`` bounds the state instead, and
-    in exchange drops rows whose ``event_time`` is that far behind the latest.
+    That means remembering every key.
 
     Spark's stateful step has no combiner, so all copies of a row would reach one task. Each task
     therefore first thins out the copies among its own rows.
@@ -80,10 +79,7 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str], event_time: str, late_l
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if late_limit is None:
-        return thinned.dropDuplicates(list(keys))
-    return thinned.withWatermark(event_time, late_limit).dropDuplicatesWithinWatermark(list(keys))
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
 def run_batches(
