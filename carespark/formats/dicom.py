@@ -19,6 +19,7 @@ _UNSUPPORTED_SYNTAXES = {"1.2.840.10008.1.2.1.99", "1.2.840.10008.1.2.2"}
 _IMPLEMENTATION_UID = "2.25.118523906718353417502264905114386271940"
 _PIXEL_DATA, _ITEM = b"\xe0\x7f\x10\x00", b"\xfe\xff\x00\xe0"
 _ITEM_END, _SEQUENCE_END = b"\xfe\xff\x0d\xe0", b"\xfe\xff\xdd\xe0"
+_PADDING = "FFFCFFFC"
 _UNDEFINED_LENGTH = 0xFFFFFFFF
 # Nearly every header is shorter than this.
 _FIRST_READ_BYTES = 32 << 10
@@ -169,6 +170,8 @@ class DicomFile:
     syntax: str
     elements: dict[str, Element]
     pixels_at: int
+    # What follows the pixel data, where ``data`` doesn't reach that far.
+    trailer: bytes | None = None
 
     @cached_property
     def codec(self) -> str:
@@ -186,8 +189,34 @@ class DicomFile:
         return values[0] if values and isinstance(values[0], kind) else None
 
     def header(self) -> dict:
-        """The header in the DICOM JSON model, without pixel and overlay data."""
-        return _as_json(self.elements, self.codec)
+        """All whole elements in the DICOM JSON model, also those after the image, without pixel and overlay data."""
+        trailer, after, at = self.trailer, {}, 0
+        if trailer is None:
+            trailer = self.data[self.pixels_at + len(self.pixel_element()) :]
+        with suppress(BadFile, struct.error, RecursionError):
+            while at < len(trailer):
+                tag, element, at = _read_element(trailer, at, self.syntax != IMPLICIT_SYNTAX)
+                if not tags.PIXEL_DATA < tag < _PADDING:
+                    break
+                after[tag] = element
+        return _as_json(self.elements | after, self.codec)
+
+    def read_trailer(self, file: BinaryIO) -> None:
+        """Fetch what follows the pixel data from the open file, seeking past the image or its fragments."""
+        size = file.seek(0, 2)
+
+        def read(at: int, count: int) -> bytes:
+            held = self.data[at : at + count]
+            file.seek(min(at + len(held), size))
+            return held + file.read(count - len(held))
+
+        end, _ = self._pixel_value()
+        length = int.from_bytes(read(end - 4, 4), "little")
+        if length == _UNDEFINED_LENGTH:
+            while (item := read(end, 8)).startswith(_ITEM):
+                end += 8 + int.from_bytes(item[4:], "little")
+            length = 8
+        self.trailer = read(end + length, max(size - end - length, 0))
 
     def _pixel_value(self) -> tuple[int, int]:
         """Where the pixel data's value starts, and its stated length."""
@@ -257,6 +286,7 @@ def parse_header(file: BinaryIO, first_read: int = _FIRST_READ_BYTES) -> DicomFi
         with suppress(_CutShort):
             header = parse(data)
             if header.pixels_at < len(data):
+                header.read_trailer(file)
                 return header
         wanted *= 2
 

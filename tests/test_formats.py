@@ -59,14 +59,23 @@ def test_a_cut_file_is_readable_only_between_elements_or_in_its_pixels(undefined
                 dicom.parse((data + pixel_element)[:length])
 
 
+class CountingFile(io.BytesIO):
+    fetched = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.fetched += len(data)
+        return data
+
+
 @pytest.mark.parametrize("undefined", [False, True])
 def test_a_header_is_the_same_wherever_its_reads_end(undefined):
     header = make_dicom(TAGS, undefined=undefined)
     data = header + element("7FE00010", "OW", bytes(100_000))
     for first_read in range(1, len(header) + 20):
-        file = io.BytesIO(data)
+        file = CountingFile(data)
         assert dicom.parse_header(file, first_read).elements == dicom.parse(data).elements
-        assert file.tell() <= 2 * (len(header) + 4)
+        assert file.fetched <= 2 * (len(header) + 4)
         assert dicom.parse_header(io.BytesIO(header), first_read).elements == dicom.parse(data).elements
         with pytest.raises(BadFile, match="ends inside"):
             dicom.parse_header(io.BytesIO(header[:-3]), first_read)
