@@ -147,13 +147,23 @@ def best_structures(structures: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its number of ``structures``, and the one whose model 1 has the highest confidence.
 
     A folding model stores its confidence as the B-factor. The mean over the alpha carbons is summed in
-    decimals, so that equal means tie exactly and the least id wins.
+    decimals, so that equal means tie exactly and the least id wins. B-factors too large for that are
+    averaged as doubles, in ascending order.
     """
     confidences = (
         residue_rows(read_atoms(structures.select("sequence_id", "structure_id", "text"), model=1))
         .where("record_name = 'ATOM' AND b_factor IS NOT NULL")
         .groupBy("sequence_id", "structure_id")
-        .agg(F.expr("double(sum(cast(b_factor AS decimal(11, 5))) / count(*)) AS confidence"))
+        .agg(
+            F.expr("double(sum(try_cast(b_factor AS decimal(11, 5))) / count(*)) AS exact"),
+            F.expr("max(abs(b_factor)) < 1e6 AS fits"),
+            F.expr("sort_array(collect_list(b_factor)) AS factors"),
+        )
+        .selectExpr(
+            "sequence_id",
+            "structure_id",
+            "if(fits, exact, aggregate(factors, 0D, (mean, x) -> mean + x / size(factors))) AS confidence",
+        )
     )
     listed = structures.selectExpr("sequence_id", "true AS listed")
     return (

@@ -21,7 +21,6 @@ from carespark.operators.sizing import spread
 from carespark.session import cut_lineage
 from carespark.sources import pdb, tables
 from carespark.sources.files import export_files, with_content
-from carespark.sources.listing import reading_small_files
 
 GENERATION_REPLY = "sequence string, sampled_probs array<double>"
 
@@ -137,14 +136,14 @@ def publish_graphs(
 def build_graphs(
     responses: DataFrame, pdb_folder: str, namespace: str, model: int = 1, atom_name: str = graphs.ALPHA_CARBON
 ) -> DataFrame:
-    """Save folding replies as PDB files, publish the graphs of all files in that folder, and report on each reply.
+    """Save folding replies as PDB files, publish the graphs of those files, and report on each reply.
 
     ``status`` is ``no_text``, ``no_model`` if the chosen model has no ATOM record, or ``ok``.
     """
     texts = spread(pdb.first_texts(responses).select("structure_id", "text"))
     saved = cut_lineage(export_files(texts, pdb_folder, _file_name("structure_id", ".pdb"), "text", ["structure_id"]))
-    with reading_small_files(responses.sparkSession, pdb_folder):
-        sizes = publish_graphs(pdb.read_folder(responses.sparkSession, pdb_folder), namespace, model, atom_name)
+    written = with_content(spread(saved.dropna(subset="local_path").distinct()))
+    sizes = publish_graphs(written.selectExpr("structure_id", "string(content) AS text"), namespace, model, atom_name)
     status = "CASE WHEN local_path IS NULL THEN 'no_text' WHEN atoms IS NULL THEN 'no_model' ELSE 'ok' END AS status"
     return saved.join(sizes, "structure_id", "left").selectExpr("structure_id", status, *sizes.columns[1:]).fillna(0)
 
