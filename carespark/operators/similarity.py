@@ -2,19 +2,27 @@
 
 Cut into eight segments, a text within two edits of another is unchanged outside at most two segments.
 So the two share a signature: a hash of what remains when those segments are masked. An equi-join on
-signatures therefore misses no match. The number of signatures doesn't grow with a text's length, and
-a common ending such as a dose makes no hot key, because a signature covers three quarters of the text.
+signatures therefore misses no match, and their number doesn't grow with a text's length.
+
+Texts with a long common part, such as a dose, crowd into the signature that masks all the rest. Their
+masked parts are again within two edits, so a crowded signature is refined by the signatures of those.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.operators.sizing import spread
+from carespark.session import write_through
 from carespark.validation import require_choice
 
 _SEGMENTS = 8
+_REFINEMENTS = 3
+# Refining multiplies rows, so it pays only where each text would meet this many others.
+_CROWD = 100
 
 
 def _each(low: Column | int, high: Column | int) -> Column:
@@ -31,7 +39,7 @@ def _signatures(texts: DataFrame, column: str, most_growth: int) -> DataFrame:
     growth_left = most_growth - F.abs(first_growth)
     masks = (
         spread(texts)
-        .withColumn("size", F.length(column))
+        .withColumn("size", F.length("part"))
         .withColumn("first", _each(0, _SEGMENTS - 2))
         .withColumn("second", _each(first + 1, _SEGMENTS - 1))
         .withColumn("first_growth", _each(-most_growth, most_growth))
@@ -39,14 +47,37 @@ def _signatures(texts: DataFrame, column: str, most_growth: int) -> DataFrame:
     )
     size_before = F.col("size") - first_growth - second_growth
 
-    def segments(start: Column | int, end: Column | int, shift: Column | int) -> Column:
+    def segments(start: Column | int, end: Column | int, shift: Column | int, growth: Column | int = 0) -> Column:
         start_at, end_at = (F.floor(size_before * segment / _SEGMENTS).cast("int") for segment in (start, end))
-        return F.substr(column, start_at + shift + 1, end_at - start_at)
+        return F.substr("part", start_at + shift + 1, end_at - start_at + growth)
 
     before = segments(0, first, 0)
     between = segments(first + 1, second, first_growth)
     after = segments(second + 1, _SEGMENTS, first_growth + second_growth)
-    return masks.select(column, F.xxhash64(size_before, first, second, before, between, after).alias("signature"))
+    masked = [segments(first, first + 1, 0, first_growth), segments(second, second + 1, first_growth, second_growth)]
+    signature = F.xxhash64("signature", size_before, first, second, before, between, after)
+    return masks.select(column, F.concat(*masked).alias("part"), signature.alias("signature"))
+
+
+def candidate_pairs(asked: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of an ``asked`` and a ``known`` text, with repeats, among which are all within ``max_edits``."""
+    growth = {"asked": 0, "known": max_edits}
+    sides = {"asked": asked, "known": known}
+    sides = {name: side.selectExpr(name, f"{name} AS part", "0L AS signature") for name, side in sides.items()}
+    settled = {name: [] for name in sides}
+    for _ in range(_REFINEMENTS):
+        sides = {name: _signatures(side, name, growth[name]) for name, side in sides.items()}
+        both = sides["asked"].unionByName(sides["known"], allowMissingColumns=True)
+        counts = both.groupBy("signature").agg(F.expr("count(asked) / count(*) * count(known) AS partners"))
+        crowded = write_through(counts.where(F.col("partners") > _CROWD))
+        if crowded.isEmpty():
+            break
+        for name, side in sides.items():
+            settled[name].append(side.join(crowded, "signature", "left_anti"))
+        sides = {name: side.join(crowded, "signature", "left_semi").distinct() for name, side in sides.items()}
+    asked, known = (reduce(DataFrame.unionByName, settled[name], side).drop("part") for name, side in sides.items())
+    # Spark doesn't know that a text makes hundreds of signatures, and would broadcast them as a small table.
+    return asked.join(known.hint("merge"), "signature")
 
 
 def closest_texts(asked: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -55,11 +86,8 @@ def closest_texts(asked: DataFrame, known: DataFrame, max_edits: int = 2) -> Dat
     Each input has one column of that name, with distinct texts. Ties go to the lesser known text.
     """
     require_choice("max_edits", max_edits, {1, 2})
-    # Spark doesn't know that a text makes hundreds of signatures, and would broadcast them as a small table.
-    known_signatures = _signatures(known, "known", max_edits).hint("merge")
     return (
-        _signatures(asked, "asked", 0)
-        .join(known_signatures, "signature")
+        candidate_pairs(asked, known, max_edits)
         .select("asked", "known", F.levenshtein("asked", "known", max_edits).alias("edits"))
         .where("edits >= 0")
         .groupBy("asked")
