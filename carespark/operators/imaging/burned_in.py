@@ -13,15 +13,11 @@ from carespark.operators.imaging.reading import decoded
 from carespark.operators.imaging.render import to_8_bits
 from carespark.operators.joins import drop_unmatched_early, lookup_join
 from carespark.operators.models import ModelLoader
-from carespark.operators.ordering import number_within
-from carespark.session import cut_lineage, write_through
 from carespark.sources.files import map_files
-from carespark.validation import require_positive
 
 BOX = ("box_left", "box_top", "box_width", "box_height")
 PLACE = ("path", *BOX)
 PADDING = 25
-WORDS_PER_ROW = 50_000
 # The tags whose words are personal data when they appear in the picture.
 ENTITY_TAGS = {
     "PERSON": (tags.PATIENT_NAME, tags.PHYSICIAN_NAME),
@@ -81,23 +77,10 @@ def judge_tokens(tokens: DataFrame, findings: DataFrame, catalog: DataFrame | No
     )
 
 
-def tokens_by_image(judged: DataFrame, name: str = "tokens", words_per_row: int = WORDS_PER_ROW) -> DataFrame:
-    """One row per image with its words as a list in reading order: by top, then left.
-
-    A word that was reported several times is listed once with its ``repeats``. An image with more than
-    ``words_per_row`` different words goes on in further rows, whose ``part`` counts up from 0.
-    """
-    require_positive(words_per_row=words_per_row)
+def tokens_by_image(judged: DataFrame, name: str = "tokens") -> DataFrame:
+    """One row per image with all its words, repeats included, as a list in reading order: by top, then left."""
     fields = ["box_top", "box_left", *[c for c in judged.columns if c not in ("path", "box_top", "box_left")]]
-    words = cut_lineage(judged.groupBy("path", *fields).agg(F.count("*").alias("repeats")))
-    parted = words.withColumn("part", F.lit(0))
-    crowded = words.groupBy("path").count().where(F.col("count") > words_per_row)
-    if not crowded.isEmpty():
-        crowded = write_through(crowded)
-        numbered = number_within(lookup_join(words, crowded, ["path"], "left_semi"), ["path"], fields, "part")
-        continued = numbered.withColumn("part", F.expr(f"int((part - 1) div {words_per_row})"))
-        parted = lookup_join(parted, crowded, ["path"], "left_anti").unionByName(continued)
-    return parted.groupBy("path", "part").agg(F.sort_array(F.collect_list(F.struct(*fields, "repeats"))).alias(name))
+    return judged.groupBy("path").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
 def _padded_grey(frame: np.ndarray, padding: int) -> np.ndarray:

@@ -139,7 +139,7 @@ def burned_in_text_by_image(spark: SparkSession, data_dir: str, use_header: bool
     """One row per image with its judged words in reading order, and whether any is personal data."""
     images = burned_in.tokens_by_image(burned_in_text_findings(spark, data_dir, use_header))
     has_pii = F.exists("tokens", lambda token: token["is_pii"] | token["analyzer_is_pii"])
-    return images.select("path", "part", has_pii.alias("has_pii"), "tokens")
+    return images.select("path", has_pii.alias("has_pii"), "tokens")
 
 
 def burned_in_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
