@@ -33,6 +33,7 @@ THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 TOLERANCE = 1e-4
 BLOCK_ROWS = 1024
+EDGES_PER_TASK = 1_000_000
 _BLOCK_SHINGLES = 1 << 20
 _PAIRS_AT_ONCE = 1 << 18
 
@@ -149,9 +150,28 @@ def _verified_forest(batches: Iterator[pa.RecordBatch], threshold: float, tolera
             yield _verify(rows[offsets[part.start] : offsets[part.stop]], threshold, tolerance, shingle_words)
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace all edges of a task by one edge from each node to its root."""
+    if held := list(filter(len, batches)):
+        edges = pa.Table.from_batches(held)
+        ends = pa.concat_arrays(edges["node"].chunks + edges["root"].chunks).dictionary_encode()
+        roots = np.arange(len(ends.dictionary))
+        _unite(roots, *np.split(ends.indices.to_numpy(), 2))
+        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(roots)})
+
+
 def _components(forest: DataFrame) -> DataFrame:
-    edges = forest.where("node != root").selectExpr("hex(node) AS src", "hex(root) AS dst").distinct()
-    return connected_components(edges).selectExpr("unhex(node) AS node", "unhex(component) AS component")
+    """Each ``node`` of a stored forest with its ``component``.
+
+    Tasks contract about ``EDGES_PER_TASK`` edges each. Where that takes several tasks, their results are
+    then connected by repeated distributed contraction.
+    """
+    tasks = forest.count() // EDGES_PER_TASK + 1
+    stars = forest.select("node", "root").repartition(tasks).mapInArrow(_contract, "node binary, component binary")
+    if tasks > 1:
+        connected = connected_components(stars.selectExpr("hex(node) AS src", "hex(component) AS dst"))
+        stars = connected.selectExpr("unhex(node) AS node", "unhex(component) AS component")
+    return write_through(stars)
 
 
 def _with_blocks(members: DataFrame, blocks: Column) -> DataFrame:
@@ -178,7 +198,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, tolerance: f
     candidates = _tiled(buckets.join(nodes.select("node", "signature"), "node"))
     plausible = candidates.mapInArrow(partial(_plausible_forest, **rules), "node binary, root binary")
 
-    members = nodes.join(_components(plausible), "node").selectExpr(
+    members = nodes.join(_components(write_through(plausible)), "node").selectExpr(
         "first.doc_id", "first.text_key", "node", "copies", "shingles", "signature", "xxhash64(component) AS group"
     )
     by_size = F.least(F.sum("shingles") / _BLOCK_SHINGLES, F.count("*"))

@@ -38,7 +38,8 @@ def brute_force_classes(rows):
     return [(row[0], least, len(partners) - 1) for row, least, partners in zip(rows, classes, near)]
 
 
-def test_tiled_join_equals_brute_force(spark):
+def test_tiled_join_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "EDGES_PER_TASK", 150)
     rows = drifting_copies()
     with settings(spark, SMALL_BATCHES):
         assert_rows(near_duplicates.similarity_classes(documents(spark, rows), block_rows=5), brute_force_classes(rows))
