@@ -50,9 +50,9 @@ def test_empty_datasets_give_empty_reports_without_products_or_needless_python(o
 @pytest.mark.parametrize(
     ("name", "parser"),
     [
-        ("fhir_claims", "parseJson"),
-        ("patient_prefix_filter", "parseJson"),
-        ("patient_overview", "parseJson"),
+        ("fhir_claims", "parseJson(concat"),
+        ("patient_prefix_filter", "parseJson(concat"),
+        ("patient_overview", "parseJson(concat"),
         ("axial_series", "from_json"),
         ("catalog_pixel_filter", "from_json"),
         ("backbone_edges", "split(replace("),
