@@ -36,26 +36,35 @@ def size(data: bytes | None) -> tuple[int, int]:
     return struct.unpack_from(">II", _chunks(data)[b"IHDR"])
 
 
-def _unfilter(kind: int, line: np.ndarray, above: np.ndarray, depth: int) -> np.ndarray:
-    """Undo a row's filter, which stored each byte as its difference from a guess based on its neighbours."""
-    if kind == 0:
-        return line
-    if kind == 1:
-        return line.reshape(-1, depth).cumsum(axis=0, dtype=np.uint8).ravel()
-    if kind == 2:
-        return line + above
-    if kind > 4:
+def _unfilter_rows(kinds: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    """For filters that look only to the left or only up, a whole row at a time."""
+    pixels = pixels.copy()
+    pixels[kinds == 1] = pixels[kinds == 1].cumsum(axis=1, dtype=np.uint8)
+    for row in np.flatnonzero(kinds[1:] == 2) + 1:
+        pixels[row] += pixels[row - 1]
+    return pixels
+
+
+def _unfilter_diagonals(kinds: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    """For any filters, an anti-diagonal at a time: its pixels depend only on the two diagonals before it."""
+    height, width, depth = pixels.shape
+    padded = np.pad(pixels, ((1, 0), (1, 0), (0, 0)))
+    flat = padded.reshape(-1, depth)
+    for diagonal in range(height + width - 1):
+        rows = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        at = (rows + 1) * (width + 1) + diagonal - rows + 1
+        left, up, corner = (flat.take(at - back, axis=0).astype(np.int16) for back in (1, width + 1, width + 2))
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        flat[at] += np.choose(kinds[rows, None], [0, left, up, (left + up) >> 1, nearest]).astype(np.uint8)
+    return padded[1:, 1:]
+
+
+def _unfilter(kinds: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    """Undo each row's filter, which stored a byte as its difference from a guess based on its neighbours."""
+    if kinds.max() > 4:
         raise ValueError("unknown filter")
-    row, ups = [0] * depth, above.tolist()
-    # The row is read as it grows, one pixel behind, to get each byte's left neighbour.
-    for value, left, up, corner in zip(line.tolist(), row, ups, [0] * depth + ups):
-        if kind == 3:
-            guess = (left + up) >> 1
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_up >= to_left <= to_corner else up if to_up <= to_corner else corner
-        row.append((value + guess) & 255)
-    return np.array(row[depth:], np.uint8)
+    return _unfilter_diagonals(kinds, pixels) if kinds.max() > 2 else _unfilter_rows(kinds, pixels)
 
 
 def decode(data: bytes | None) -> np.ndarray:
@@ -69,10 +78,7 @@ def decode(data: bytes | None) -> np.ndarray:
     try:
         raw = zlib.decompressobj().decompress(chunks.get(b"IDAT", b""), height * (1 + width * depth))
         lines = np.frombuffer(raw, np.uint8).reshape(height, 1 + width * depth)
-        rows = [np.zeros(width * depth, np.uint8)]
-        for line in lines:
-            rows.append(_unfilter(int(line[0]), line[1:], rows[-1], depth))
-        stored = np.stack(rows[1:]).reshape(height, width, depth)
+        stored = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, depth))
         values = stored[..., :: bits // 8]
         picture = np.full((height, width, 4), 255, np.uint8)
         if colour == 3:
