@@ -113,9 +113,12 @@ def source_token(key: PseudonymKey, path: str) -> str:
 
 
 def _copy_name(file: dicom.DicomFile, key: PseudonymKey) -> str:
-    uids = [substitute(key, file.value(tag) or "", is_uid=True) for tag in UID_TAGS]
+    originals = [file.value(tag) or "" for tag in UID_TAGS]
+    uids = [substitute(key, uid, is_uid=True) for uid in originals]
     if not all(uid.strip(".") for uid in uids):
         raise BadFile("study, series or instance UID is absent or malformed")
+    if any(uid == original for uid, original in zip(uids, originals)):
+        raise BadFile("study, series or instance UID would be its own pseudonym")
     if max(map(len, uids)) > _LONGEST_UID:
         raise BadFile("study, series or instance UID is too long for a file name")
     return "/".join(uids) + ".dcm"

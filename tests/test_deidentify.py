@@ -133,6 +133,13 @@ def test_a_policy_reaches_into_kept_sequences_and_bad_uids_stay_inside(spark, tm
     assert b"Erin" not in data and b"3456789" not in data
 
 
+def test_a_file_whose_uid_would_survive_is_withheld(spark, tmp_path, namespace):
+    files = files_by_path(spark, put_files(tmp_path / "in", {"short": make_slice("1.2.345")}))
+    assert jobs.deidentify_files(files, str(tmp_path / "out"), f"{namespace}.shared", KEY).isEmpty()
+    reason = "study, series or instance UID would be its own pseudonym"
+    assert_rows(spark.table(f"{namespace}.shared_skipped"), [(deidentify.source_token(KEY, "short"), reason)])
+
+
 def test_the_complete_mode_also_blanks_flagged_boxes(spark, tmp_path, namespace):
     sources = {"flagged": make_slice("1.2.3456789"), "cut": make_slice("1.2.3456789", 2)[:-2]}
     files = files_by_path(spark, put_files(tmp_path / "in", sources))
