@@ -97,6 +97,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a moment, leaving no file behind. What an executor loses is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def write_through(df: DataFrame) -> DataFrame:
     """Like :func:`cut_lineage`, but as Parquet, so that later steps know the true size and read single columns."""
     folder = scratch_folder(df.sparkSession, "stage")

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carespark.functions.fhir import first_coding, reference_id
 from carespark.operators.ordering import latest_per_key
-from carespark.session import cut_lineage
 from carespark.sources import tables
 from carespark.sources.bundles import only_fields, rejected_files, typed_bundles
 from carespark.sources.listing import read_text_files, reading_small_files
@@ -62,12 +61,11 @@ def ingest_claims(
     quarantine = f"{table}_quarantine"
     tables.create_load_table(spark, quarantine, "bundle_path string, modification_time timestamp, content string")
 
-    def sort_out(batch: DataFrame, load_id: str) -> DataFrame:
-        bundles = cut_lineage(batch)
+    def sort_out(bundles: DataFrame, load_id: str) -> DataFrame:
         tables.append_load(rejected_files(bundles), quarantine, load_id)
         return _delivered_claims(bundles)
 
     with reading_small_files(spark, folder):
         files = read_text_files(spark, folder, files_per_trigger=schedule.files_per_trigger)
         parsed = typed_bundles(files, schemas=only_fields(Claim="id status type patient total"))
-        return upsert_stream(parsed, claims, checkpoint_folder, schedule, sort_out)
+        return upsert_stream(parsed, claims, checkpoint_folder, schedule, sort_out, reads_twice=True)

@@ -14,7 +14,7 @@ from carespark.operators.joins import lookup_join
 from carespark.operators.models import ModelLoader
 from carespark.operators.sizing import deal_files
 from carespark.plans.imaging.jobs import catalog_objects
-from carespark.session import cut_lineage, run_together
+from carespark.session import cached, run_together
 from carespark.sources import tables
 from carespark.sources.archives import extract_archives
 from carespark.sources.catalog import ImageCatalog, with_path_columns
@@ -23,10 +23,13 @@ from carespark.sources.listing import base_folder, reading_small_files, scan_fol
 from carespark.streaming.runner import DRAIN, Schedule, append_stream, run_batches, table_stream
 
 LINEAGE_ROWS_PER_FILE = 102_400
+_BROADCAST_UID_BYTES = 32 << 20
 
 
-def _arriving_files(spark: SparkSession, folder: str, pattern: str, schedule: Schedule) -> DataFrame:
-    return scan_folder(spark, folder, pattern, files_per_trigger=schedule.files_per_trigger).drop("content")
+def _arriving_files(
+    spark: SparkSession, folder: str, pattern: str, schedule: Schedule, recurse: bool = True
+) -> DataFrame:
+    return scan_folder(spark, folder, pattern, recurse, schedule.files_per_trigger).drop("content")
 
 
 def catalog_arrivals(
@@ -39,28 +42,47 @@ def catalog_arrivals(
 
 
 def expand_arrivals(
-    spark: SparkSession, folder: str, table: str, storage_folder: str, pattern: str = "*", schedule: Schedule = DRAIN
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    storage_folder: str,
+    pattern: str = "*",
+    schedule: Schedule = DRAIN,
+    recurse: bool = True,
 ) -> StreamingQuery:
     """Extract arriving archives into the storage folder, and record every object in the catalog's lineage table."""
     catalog = ImageCatalog(spark, table, storage_folder).create()
     options = {"maxRecordsPerFile": LINEAGE_ROWS_PER_FILE}
     with reading_small_files(spark, folder):
-        files = _arriving_files(spark, folder, pattern, schedule)
+        files = _arriving_files(spark, folder, pattern, schedule, recurse)
         objects = extract_archives(files, catalog.unzipped_folder, hash_other_files=False)
         return append_stream(objects, catalog.lineage_table, catalog.checkpoint_folder, schedule, options)
 
 
 def ingest_arrivals(
-    spark: SparkSession, folder: str, table: str, storage_folder: str, pattern: str = "*", schedule: Schedule = DRAIN
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    storage_folder: str,
+    pattern: str = "*",
+    schedule: Schedule = DRAIN,
+    recurse: bool = True,
+    detect_type: bool = False,
+    extract_zips: bool = True,
 ) -> list[StreamingQuery]:
-    """Catalog arriving images and archives with their headers.
+    """Catalog arriving images and archives with their headers and, with ``detect_type``, their true file types.
 
     One stream expands files into the lineage table and a second reads that table into the catalog, so
-    the members of a large archive are spread over the cluster like any other files.
+    the members of a large archive are spread over the cluster like any other files. Without
+    ``extract_zips`` a single stream catalogs the files as they are. Keep that choice across restarts.
     """
-    expansion = expand_arrivals(spark, folder, table, storage_folder, pattern, schedule)
-    catalog = ImageCatalog(spark, table, storage_folder)
-    rows = catalog_objects(table_stream(spark, catalog.lineage_table, schedule), base_folder(spark, folder))
+    catalog, base = ImageCatalog(spark, table, storage_folder), base_folder(spark, folder)
+    if not extract_zips:
+        with reading_small_files(spark, folder):
+            rows = catalog_objects(_arriving_files(spark, folder, pattern, schedule, recurse), base, detect_type)
+            return [append_stream(rows, table, catalog.create().checkpoint_folder, schedule)]
+    expansion = expand_arrivals(spark, folder, table, storage_folder, pattern, schedule, recurse)
+    rows = catalog_objects(table_stream(spark, catalog.lineage_table, schedule), base, detect_type)
     return [expansion, append_stream(rows, table, catalog.checkpoint_folder, schedule)]
 
 
@@ -82,28 +104,37 @@ def segment_new_series(
     images = table_stream(spark, table, schedule).where("derived IS NOT TRUE")
 
     def send(batch: DataFrame, load_id: str) -> None:
-        recorded = tables.load_table(batch.sparkSession, catalog.result_table).select("series_uid")
-        new = batch.distinct().join(recorded, "series_uid", "left_anti")
-        results = segmentation.segment_with_service(new, load_client, params, "file_path", concurrency)
-        tables.append_load(results.hint("rebalance"), catalog.result_table, load_id)
+        with cached(batch.distinct()) as series:
+            uid_bytes = series.agg(F.sum(F.octet_length("series_uid"))).first()[0]
+            if uid_bytes is None:
+                return
+            recorded = tables.load_table(batch.sparkSession, catalog.result_table).select("series_uid")
+            if uid_bytes <= _BROADCAST_UID_BYTES:
+                # Only the results of this batch's series are shuffled, however long the history is.
+                recorded = recorded.join(F.broadcast(series), "series_uid", "left_semi")
+            new = series.join(recorded, "series_uid", "left_anti")
+            results = segmentation.segment_with_service(new, load_client, params, "file_path", concurrency)
+            tables.append_load(results.hint("rebalance"), catalog.result_table, load_id)
 
     slices = segmentation.axial_slices(images).select("series_uid")
     return run_batches(slices, catalog.result_table, catalog.checkpoint_folder, send, schedule)
 
 
-def _mask_rows(results: DataFrame, base: str) -> DataFrame:
-    """A catalog row, with any ``error``, for each result. A file that several results name is opened once."""
+def _named_files(results: DataFrame, base: str) -> DataFrame:
+    """The file that each result names. One that points outside the base folder gets no ``local_path``."""
     path = F.concat(F.lit(base), "result")
     leaves_base = F.lit(bool(base)) & F.array_contains(F.split("result", "/"), "..")
-    local_path = F.when(~leaves_base, paths.local_path(path))
-    named = cut_lineage(results.select(path.alias("path"), local_path.alias("local_path")))
+    return results.select(path.alias("path"), F.when(~leaves_base, paths.local_path(path)).alias("local_path"))
+
+
+def _mask_rows(named: DataFrame, base: str) -> DataFrame:
+    """A catalog row, with any ``error``, for each file. A file that several results name is opened once."""
     files = describe.with_headers(with_file_status(with_path_columns(deal_files(named.distinct()), base)))
-    dated = (
+    return (
         browse.with_content_time(files)
         .withColumns({"modification_time": F.col("content_time"), "derived": F.lit(True)})
         .drop("content_time", "from_header")
     )
-    return lookup_join(named.select("path"), cut_lineage(dated), ["path"])
 
 
 def catalog_masks(
@@ -119,15 +150,17 @@ def catalog_masks(
     base = base_folder(spark, mask_folder) if mask_folder else ""
 
     def add(batch: DataFrame, load_id: str) -> None:
-        rows = _mask_rows(batch, base)
-        unreadable = rows.where("error IS NOT NULL").select("path", "relative_path", "error")
-        run_together(
-            batch.sparkSession,
-            [
-                partial(tables.append_load, rows.where("error IS NULL"), table, load_id),
-                partial(tables.append_load, unreadable, catalog.quarantine_table, load_id),
-            ],
-        )
+        named = _named_files(batch, base)
+        with cached(_mask_rows(named, base)) as files:
+            rows = lookup_join(named.select("path"), files, ["path"])
+            unreadable = rows.where("error IS NOT NULL").select("path", "relative_path", "error")
+            run_together(
+                batch.sparkSession,
+                [
+                    partial(tables.append_load, rows.where("error IS NULL"), table, load_id),
+                    partial(tables.append_load, unreadable, catalog.quarantine_table, load_id),
+                ],
+            )
 
     results = table_stream(spark, catalog.result_table, schedule).where("result != ''").select("result")
     return run_batches(results, table, catalog.checkpoint_folder, add, schedule, writer="masks")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from threading import Lock
 
@@ -10,13 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carespark.session import temporary_settings
+from carespark.session import cached, temporary_settings
 from carespark.sources import folders, tables
 from carespark.sources.listing import FILES_PER_TRIGGER, NEVER_TOO_OLD
 from carespark.sources.merge import KeyedTable
 from carespark.validation import require_positive
 
-# Unless a job is given a limit for late rows, no watermark trims its state, so the state stays off the heap.
+# No watermark trims a job's state, so the state stays off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -143,15 +144,18 @@ def upsert_stream(
     checkpoint_folder: str,
     schedule: Schedule = DRAIN,
     changes_of: Callable[[DataFrame, str], DataFrame] = lambda batch, load_id: batch,
+    reads_twice: bool = False,
 ) -> StreamingQuery:
     """Upsert each micro-batch, or ``changes_of(batch, load_id)``, into a keyed table exactly once.
 
     While a backlog is drained, batches that are small beside the table share one rewrite of it. The table
-    is up to date when a drain returns, and after every batch of a timed stream.
+    is up to date when a drain returns, and after every batch of a timed stream. If ``changes_of``
+    ``reads_twice``, each batch is cached until it is merged.
     """
 
     def upsert(batch: DataFrame, load_id: str) -> None:
-        table.merge(changes_of(batch, load_id), load_id, may_wait=schedule.drains)
+        with cached(batch) if reads_twice else nullcontext(batch) as rows:
+            table.merge(changes_of(rows, load_id), load_id, may_wait=schedule.drains)
 
     table.merge_staged()
     query = run_batches(stream, table.name, checkpoint_folder, upsert, schedule)
