@@ -20,6 +20,7 @@ from carespark.plans.genomics import jobs as genomics_jobs
 from carespark.plans.genomics import reports as genomics_reports
 from carespark.plans.imaging import jobs as imaging_jobs
 from carespark.plans.imaging import reports as imaging_reports
+from carespark.plans.imaging import volume_jobs
 from carespark.plans.pharmacy import jobs as pharmacy_jobs
 from carespark.plans.pharmacy import reports as pharmacy_reports
 from carespark.session import build_session
@@ -43,12 +44,16 @@ JOBS: dict[str, Callable] = {
     "images-ingest": imaging_jobs.ingest_folder,
     "images-sql": imaging_jobs.query_catalog,
     "images-segment": imaging_jobs.segment_catalog,
+    "images-retry": imaging_jobs.retry_backlog,
     "images-deidentify": imaging_jobs.deidentify_files,
     "images-share-headers": deidentify.shareable_headers,
     "images-read-text": burned_in.recognise_text,
     "images-redact": imaging_jobs.redact_images,
     "images-gallery": imaging_jobs.build_gallery,
-    "images-train": imaging_jobs.train_segmentation_model,
+    "images-stack": volume_jobs.export_volumes,
+    "images-train": volume_jobs.train_segmentation_model,
+    "images-predict": volume_jobs.segment_with_model,
+    "images-rank": volume_jobs.rank_unlabelled_series,
     "images-describe": written_reports.write_reports,
     "images-stream-list": imaging_streams.catalog_arrivals,
     "images-stream-ingest": imaging_streams.ingest_arrivals,

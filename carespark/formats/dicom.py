@@ -296,6 +296,11 @@ def text_element(vr: str, text: str) -> Element:
     return Element(vr, raw + (b"\0" if vr == "UI" else b" ") * (len(raw) % 2))
 
 
+def byte_pixels_start(length: int) -> bytes:
+    """What precedes that many bytes of 8-bit samples in an explicit file."""
+    return _PIXEL_DATA + struct.pack("<4sI", b"OB", length)
+
+
 def _encode(elements: dict[str, Element], explicit: bool) -> bytes:
     parts = []
     for tag, (vr, value) in sorted(elements.items()):

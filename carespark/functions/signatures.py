@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DICOM_TYPE, ZIP_TYPE = "DICOM medical imaging data", "Zip archive data"
 ZIP_SIGNATURE = b"PK\x03\x04"
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Description, offset and magic bytes of each known type. The first that fits wins.
 SIGNATURES = (
-    ("DICOM medical imaging data", 128, b"DICM"),
-    ("Zip archive data", 0, ZIP_SIGNATURE),
+    (DICOM_TYPE, 128, b"DICM"),
+    (ZIP_TYPE, 0, ZIP_SIGNATURE),
     ("PNG image data", 0, PNG_SIGNATURE),
     ("JPEG image data", 0, b"\xff\xd8\xff"),
     ("gzip compressed data", 0, b"\x1f\x8b"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carespark.formats import tags
 from carespark.functions import headers
+from carespark.functions.signatures import DICOM_TYPE, ZIP_TYPE
 from carespark.operators.joins import lookup_join
 
 
@@ -31,6 +32,25 @@ def catalogued_objects(catalog: DataFrame) -> DataFrame:
     return rows.withColumns(flags).drop("meta", "thumbnail")
 
 
+def intake_by_sender(catalog: DataFrame) -> DataFrame:
+    """What each sender delivered, by true file type, from a catalog that was made with type detection.
+
+    A sender is the first two folders of a file's relative path. A file is ``misnamed`` if its type and
+    its ending, in either case, disagree on whether it is DICOM or on whether it is a zip.
+    """
+    names = F.split("relative_path", "/")
+    sender = F.array_join(F.slice(names, 1, F.least(F.size(names) - 1, F.lit(2))), "/")
+    is_dicom, is_zip = F.col("file_type") == DICOM_TYPE, F.col("file_type") == ZIP_TYPE
+    path = F.lower("relative_path")
+    return catalog.groupBy(sender.alias("sender"), "file_type").agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("total_bytes"),
+        F.count_if((is_dicom != path.endswith(".dcm")) | (is_zip != path.endswith(".zip"))).alias("misnamed"),
+        F.count_if(is_dicom & F.col("error").isNotNull()).alias("unreadable"),
+        F.max("modification_time").alias("last_arrival"),
+    )
+
+
 def catalogued_masks(catalog: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row per mask that a segmentation result named: its catalog values, or nulls if it was quarantined."""
     path = F.col("relative_path").alias("path")

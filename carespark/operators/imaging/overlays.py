@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from carespark.formats import png, tags
 from carespark.functions import headers
 from carespark.operators.imaging.describe import with_headers
-from carespark.operators.imaging.reading import decoded
+from carespark.operators.imaging.reading import Decoder, decoded
 from carespark.operators.imaging.render import to_8_bits
 from carespark.operators.imaging.segmentation import chosen_masks
 from carespark.operators.joins import lookup_join
 from carespark.operators.sizing import deal_files
 from carespark.session import write_through
-from carespark.sources.files import map_files
+from carespark.sources.files import map_files, stored_by_path
 
 OPACITY = 0.4
 _SLICE = ["series_uid", "number", "height", "width"]
@@ -30,11 +30,11 @@ _SLICE = ["series_uid", "number", "height", "width"]
 _COLOURS = 255 * np.array([colorsys.hsv_to_rgb((label - 1) * 0.618034 % 1, 1, 1) for label in range(256)])
 
 
-def _key_frames(masks: DataFrame) -> DataFrame:
+def _key_frames(masks: DataFrame, decoder: Decoder | None) -> DataFrame:
     """Per decodable mask: the ``number`` and ``labels`` of its first frame with the most ``segmented`` voxels."""
 
     def pick(source):
-        _, samples = decoded(source)
+        _, samples = decoded(source, decoder)
         if samples is not None and samples.dtype == np.uint8:
             frames = samples[..., 0]
             areas = np.count_nonzero(frames, axis=(1, 2))
@@ -49,7 +49,9 @@ def _tinted(frame: np.ndarray, labels: np.ndarray, opacity: float) -> np.ndarray
     return np.rint(to_8_bits(frame) * (1 - weight) + _COLOURS[labels] * weight).astype(np.uint8)
 
 
-def draw_overlays(files: DataFrame, results: DataFrame, opacity: float = OPACITY) -> DataFrame:
+def draw_overlays(
+    files: DataFrame, results: DataFrame, opacity: float = OPACITY, decoder: Decoder | None = None
+) -> DataFrame:
     """One row per series for which ``results`` names a decodable mask among ``files``, with a ``png``.
 
     ``slice_path`` is null if the series has no slice of the frame's number and size, and ``png`` is null
@@ -57,11 +59,12 @@ def draw_overlays(files: DataFrame, results: DataFrame, opacity: float = OPACITY
     """
 
     def draw(source, labels):
-        _, samples = decoded(source)
+        _, samples = decoded(source, decoder)
         if samples is not None:
             labels = np.frombuffer(zlib.decompress(labels), np.uint8).reshape(samples.shape[1:3])
             yield (png.encode(_tinted(samples[0], labels, opacity)),)
 
+    files = stored_by_path(files)
     described = headers.with_fields(
         with_headers(files, hashed=False),
         modality=headers.MODALITY,
@@ -72,7 +75,7 @@ def draw_overlays(files: DataFrame, results: DataFrame, opacity: float = OPACITY
     )
     index = write_through(described.select("path", "modality", *_SLICE))
     masks = deal_files(files.join(index.where("modality = 'SEG'"), "path", "left_semi"))
-    frames = write_through(_key_frames(masks))
+    frames = write_through(_key_frames(masks, decoder))
     slices = index.where("modality IS DISTINCT FROM 'SEG'").groupBy(*_SLICE).agg(F.min("path").alias("path"))
     wanted = write_through(
         lookup_join(chosen_masks(results, frames), frames, ["path"])

@@ -8,7 +8,7 @@ from contextlib import suppress
 
 import numpy as np
 
-from carespark.formats import BadFile, dicom
+from carespark.formats import BadFile, dicom, tags
 from carespark.sources import storage
 
 # Turns the bytes of a file with compressed pixel data into integers shaped frames x rows x columns x channels.
@@ -29,6 +29,10 @@ def read_file(source: bytes | str) -> dicom.DicomFile:
     return dicom.parse(storage.read_bytes(source))
 
 
+def is_axial(file: dicom.DicomFile) -> bool:
+    return any("AXIAL" in str(value) for value in file.values(tags.IMAGE_TYPE))
+
+
 def samples_of(file: dicom.DicomFile, decoder: Decoder | None = None) -> np.ndarray | None:
     """A file's samples as stored or, for pixel data that the library can't read, as the caller's decoder gives them."""
     samples = file.samples()

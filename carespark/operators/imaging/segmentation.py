@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carespark.formats import BadFile, tags
 from carespark.functions import headers
+from carespark.operators.imaging.reading import is_axial, read_header
 from carespark.operators.joins import lookup_join
 from carespark.operators.models import NO_RETRIES, ModelLoader, Retries, call_model
 from carespark.operators.rowwise import flat_map_rows
 from carespark.session import task_slots
+from carespark.sources.archives import objects_in
+from carespark.sources.files import map_files
 from carespark.validation import require_column, require_positive
 
+CALL_SECONDS = 300.0
 # A service is asked four times, except when the series doesn't fit into its device's memory.
-SERVICE_RETRIES = Retries(attempts=4, fatal=("CUDA out of memory",))
+SERVICE_RETRIES = Retries(attempts=4, fatal=("CUDA out of memory",), time_limit=CALL_SECONDS)
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,20 @@ def axial_series(catalog: DataFrame, header: str = "meta") -> DataFrame:
     return axial_slices(catalog, header).select("series_uid").distinct()
 
 
+def axial_series_in_files(files: DataFrame) -> DataFrame:
+    """Like :func:`axial_series`, but straight from files and archives. Only the UIDs leave the task that opens them."""
+
+    def read(source):
+        found = set()
+        for _, inner in objects_in(source):
+            with suppress(BadFile):
+                if is_axial(file := read_header(inner)):
+                    found.add(file.value(tags.SERIES_UID))
+        return [(series_uid,) for series_uid in found - {None}]
+
+    return map_files(files, read, "series_uid string", keep=[]).distinct()
+
+
 def _as_results(calls: DataFrame) -> DataFrame:
     return calls.withColumnRenamed("reply", "result").fillna("", ["result", "error"])
 

@@ -1,34 +1,35 @@
 """A baseline segmentation model that Spark can train on any number of series, and active learning with it.
 
 Each voxel falls into a cell by its smoothed brightness, its place in the slice and the slice's depth in
-the series. The model is a table that counts the labels seen in each cell for each modality. Counts add
-up, so training is one aggregation, and refining is adding the counts of new masks to the old ones.
+the series. The model is a table that counts the labels seen in each cell for each modality, apart for
+each series. Training is one aggregation, and refining replaces the counts of the series that it is given.
 """
 
 from __future__ import annotations
 
-import zlib
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespark.formats import tags
-from carespark.operators.imaging.reading import decoded
-from carespark.operators.imaging.segmentation import chosen_masks
-from carespark.operators.joins import lookup_join, pair_join
-from carespark.operators.ordering import latest_per_key, number_rows
+from carespark.operators.imaging.masks import write_mask
+from carespark.operators.imaging.reading import Decoder, decoded
+from carespark.operators.imaging.stacks import read_frames
+from carespark.operators.joins import lookup_join
+from carespark.operators.ordering import number_rows
 from carespark.operators.rowwise import flat_map_rows
-from carespark.session import write_through
-from carespark.sources.files import map_files
+from carespark.session import task_slots, write_through
+from carespark.sources import folders
+from carespark.sources.files import hashed_name
 
 CELL = ("modality", "depth", "cell")
 _SHADES, _RINGS, _DEPTHS = 8, 6, 5
+_CELLS = _SHADES * _RINGS
 # Dice is best when a voxel is called foreground from about half the Dice that can be reached.
 FOREGROUND_FROM = 0.3
-_SLICE = ("series_uid", "number", "height", "width")
-_LARGEST_NUMBER = 2**31 - 1
-_LABELS = 256
+MODEL_COLUMNS = "series_uid string, modality string, depth int, cell int, label int, voxels bigint"
 
 
 def _cells(frame: np.ndarray) -> np.ndarray:
@@ -42,77 +43,55 @@ def _cells(frame: np.ndarray) -> np.ndarray:
     return (shade * _RINGS + ring).astype(np.uint8)
 
 
-def read_planes(files: DataFrame) -> DataFrame:
-    """One pass over the files: a row per frame of every mask (its labels) and every axial image (its cells).
+def _planes(volume_path: str, frames: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The depth and the cells of each frame of a volume."""
+    for number, frame in enumerate(read_frames(volume_path)):
+        yield int((number + 0.5) * _DEPTHS / frames), _cells(frame)
 
-    ``plane`` holds one compressed byte per voxel, a small fraction of the pixel data. Frame ``number``
-    of a mask belongs to the slice with that instance number. The rows are saved, because later steps
-    read them several times and must know their true size.
-    """
 
-    def read(source):
-        file, samples = decoded(source)
-        if samples is None:
-            return
-        series_uid, modality = file.value(tags.SERIES_UID), file.value(tags.MODALITY) or ""
-        is_mask = modality == "SEG" and samples.dtype == np.uint8
-        is_axial = any("AXIAL" in str(value) for value in file.values(tags.IMAGE_TYPE))
-        first_number = 1 if is_mask else file.value(tags.INSTANCE_NUMBER, int)
-        if not (is_mask or is_axial) or first_number is None or abs(first_number) > _LARGEST_NUMBER:
-            return
-        for number, frame in enumerate(samples, first_number):
-            plane = frame[..., 0] if is_mask else _cells(frame)
-            yield is_mask, series_uid, modality, number, *plane.shape, zlib.compress(plane.tobytes(), 1)
+def _with_modality(series: DataFrame) -> DataFrame:
+    return series.fillna("", ["modality"])
 
-    schema = "is_mask boolean, series_uid string, modality string, number bigint, height int, width int, plane binary"
-    return write_through(map_files(files, read, schema, keep=["path"]))
 
+def _dealt_out(series: DataFrame) -> DataFrame:
+    return series.repartition(task_slots(series.sparkSession), "series_uid")
 
-def count_voxels(planes: DataFrame, results: DataFrame) -> DataFrame:
-    """Per series, cell and label: the number of ``voxels``. ``label`` is null in slices without a mask.
 
-    ``results`` names the masks of each series; of those that can be read, the least path is used.
+def count_voxels(series: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """Per stacked series, cell and label: the number of ``voxels``. ``label`` is null without a ``labels_path``.
+
+    ``series`` comes from :func:`masks.with_given_masks`. Each task opens its volumes and masks by path.
     """
-    masks = planes.where("is_mask").selectExpr("path", "number", "height", "width", "plane AS labels")
-    chosen = chosen_masks(results, masks.where("number = 1"))
-    labels = pair_join(masks, write_through(chosen), ["path"]).drop("path")
-
-    images = planes.where("NOT is_mask AND series_uid IS NOT NULL")
-    slices = latest_per_key(images, _SLICE, ["path"])
-    extents = images.groupBy("series_uid").agg(F.min("number").alias("first"), F.max("number").alias("last"))
-    placed = lookup_join(slices, extents, ["series_uid"]).withColumn(
-        "depth", F.expr(f"int((number - first + 0.5D) * {_DEPTHS} / (last - first + 1))")
-    )
 
-    def count(plane, labels):
-        cells = np.frombuffer(zlib.decompress(plane), np.uint8).astype(np.int32)
-        labelled = np.frombuffer(zlib.decompress(labels), np.uint8) if labels else 0
-        pairs, counts = np.unique(cells * _LABELS + labelled, return_counts=True)
-        for pair, voxels in zip(pairs.tolist(), counts.tolist()):
-            cell, label = divmod(pair, _LABELS)
-            yield cell, label if labels else None, voxels
-
-    counted = flat_map_rows(
-        placed.join(labels, list(_SLICE), "left"),
-        count,
-        ["plane", "labels"],
-        "cell int, label int, voxels bigint",
-        ["series_uid", "modality", "depth"],
-    )
-    return counted.groupBy("series_uid", *CELL, "label").agg(F.sum("voxels").alias("voxels"))
+    def count(volume_path, frames, labels_path):
+        (_, labels), counts = decoded(labels_path, decoder), Counter()
+        for number, (depth, cells) in enumerate(_planes(volume_path, frames)):
+            labelled = 0 if labels is None else np.abs(labels[number, ..., 0].astype(np.int64))
+            pairs, sizes = np.unique(labelled * _CELLS + cells, return_counts=True)
+            counts.update({(depth, pair): size for pair, size in zip(pairs.tolist(), sizes.tolist())})
+        for (depth, pair), voxels in counts.items():
+            yield depth, pair % _CELLS, None if labels is None else pair // _CELLS, voxels
+
+    stacked = _dealt_out(_with_modality(series).where("volume_path IS NOT NULL"))
+    inputs, schema = ["volume_path", "frames", "labels_path"], "depth int, cell int, label int, voxels bigint"
+    return flat_map_rows(stacked, count, inputs, schema, ["series_uid", "modality"])
 
 
 def train(counts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The model from the labelled voxel counts; with an ``earlier`` model, that model refined by them."""
-    evidence = counts.where("label IS NOT NULL").select(*CELL, "label", "voxels")
-    if earlier is not None:
-        evidence = evidence.unionByName(earlier)
-    return evidence.groupBy(*CELL, "label").agg(F.sum("voxels").alias("voxels"))
+    """The model from the labelled voxel counts; with an ``earlier`` model, that model refined by them.
+
+    A series that the earlier model knows is learned anew, never twice.
+    """
+    model = counts.where("label IS NOT NULL").select("series_uid", *CELL, "label", "voxels")
+    if earlier is None:
+        return model
+    return model.unionByName(earlier.join(model.select("series_uid").distinct(), "series_uid", "left_anti"))
 
 
 def _beliefs(model: DataFrame) -> DataFrame:
     """Per cell: the voxels ``seen``, those that were ``foreground``, and the commonest foreground label."""
-    return model.groupBy(*CELL).agg(
+    by_label = model.groupBy(*CELL, "label").agg(F.sum("voxels").alias("voxels"))
+    return by_label.groupBy(*CELL).agg(
         F.expr("sum(voxels) AS seen"),
         F.expr("sum(if(label > 0, voxels, 0)) AS foreground"),
         F.expr("max_by(label, struct(label > 0, voxels, -label)) AS likeliest"),
@@ -126,6 +105,36 @@ def predict(model: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def _foreground_cells(model: DataFrame) -> DataFrame:
+    """Per modality, the ``cells`` that are foreground, numbered through all depths. There are a few hundred at most."""
+    chosen = f"if(foreground >= {FOREGROUND_FROM} * seen, depth * {_CELLS} + cell, NULL)"
+    return _beliefs(model).groupBy("modality").agg(F.expr(f"collect_list({chosen}) AS cells"))
+
+
+def write_masks(model: DataFrame, series: DataFrame, folder: str) -> DataFrame:
+    """Write a DICOM mask of the predicted foreground for each stacked series, and add its ``predicted_path``.
+
+    A modality that the model never saw is judged by all modalities together. An empty model finds nothing.
+    """
+    folder = folders.qualify(series.sparkSession, folder)
+
+    def segment(series_uid, volume_path, frames, rows, columns, spacing, thickness, foreground):
+        if volume_path is None:
+            yield (None,)
+            return
+        verdicts = np.isin(np.arange(_DEPTHS * _CELLS), foreground or []).reshape(_DEPTHS, _CELLS)
+        predicted = (verdicts[depth][cells] for depth, cells in _planes(volume_path, frames))
+        path = f"{folder}/{hashed_name(series_uid)}.dcm"
+        write_mask(path, series_uid, (frames, rows, columns), spacing, thickness, predicted)
+        yield (path,)
+
+    pooled = _foreground_cells(model.withColumn("modality", F.lit(""))).select("cells").scalar()
+    informed = lookup_join(_with_modality(series), write_through(_foreground_cells(model)), ["modality"], "left")
+    inputs = ["series_uid", "volume_path", "frames", "image_rows", "image_columns", "spacing", "thickness"]
+    inputs.append(F.coalesce("cells", pooled))
+    return flat_map_rows(_dealt_out(informed), segment, inputs, "predicted_path string", series.columns)
+
+
 def evaluate(model: DataFrame, counts: DataFrame) -> DataFrame:
     """Per labelled series: the Dice overlap of predicted and true foreground, and the share of right labels."""
     return (

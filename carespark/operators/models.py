@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
 from itertools import count
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame
 
@@ -22,22 +24,47 @@ from carespark.validation import require_positive
 ModelLoader = Callable[[], Callable]
 
 
+def _call_within(seconds: float | None, function: Callable, *arguments):
+    """The function's result, or a TimeoutError. A late call is left behind in its thread and never heard."""
+    if seconds is None:
+        return function(*arguments)
+    outcome = Future()
+
+    def run():
+        try:
+            outcome.set_result(function(*arguments))
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    Thread(target=run, daemon=True).start()
+    if not wait([outcome], seconds).done:
+        raise TimeoutError("timed out")
+    return outcome.result()
+
+
 @dataclass(frozen=True)
 class Retries:
-    """How often a call is tried, which error texts end the trying, and the first pause, which then doubles."""
+    """How often a call is tried, which error texts end the trying, and the first pause, which then doubles.
+
+    An attempt that outlasts ``time_limit`` seconds fails with ``timed out``. Nothing waits for it, so the
+    model must bear being called again while that attempt still runs.
+    """
 
     attempts: int = 1
     fatal: tuple[str, ...] = ()
     pause_seconds: float = 0.0
+    time_limit: float | None = None
 
     def __post_init__(self):
         require_positive(attempts=self.attempts)
+        if self.time_limit is not None:
+            require_positive(time_limit=self.time_limit)
 
     def call(self, function: Callable[..., str], *arguments) -> tuple[bytes | None, bytes | None, int]:
         """The reply or else the last error, as UTF-8, and the number of attempts made."""
         for attempt in count(1):
             try:
-                reply = function(*arguments)
+                reply = _call_within(self.time_limit, function, *arguments)
                 if not isinstance(reply, str):
                     raise TypeError(f"the model answered with {type(reply).__name__} instead of text")
                 return reply.encode(errors="replace"), None, attempt

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carespark.session import ship_package
+from carespark.session import ship_package, task_slots
 
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
@@ -69,3 +71,23 @@ def flat_map_rows(
                 yield assemble(batch, origins, rows)
 
     return narrow.mapInArrow(run, StructType(narrow.schema.fields[: len(keep)] + added.fields))
+
+
+def map_sorted_groups(
+    df: DataFrame, key: str, order: Sequence[Column | str], function: Callable[..., tuple], schema: str
+) -> DataFrame:
+    """One row of ``key`` plus ``schema`` per group, from ``function(key value, rows)``.
+
+    The rows are dicts that stream past in ``order``, so a group is never held in memory.
+    """
+    ship_package(df.sparkSession)
+    result = StructType([df.schema[key], *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(key))
+        made = (dict(zip(arrow_schema.names, (value, *function(value, rows)))) for value, rows in groups)
+        while part := list(islice(made, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(part, arrow_schema)
+
+    return df.repartition(task_slots(df.sparkSession), key).sortWithinPartitions(key, *order).mapInArrow(run, result)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 
 from carespark.formats import png
 from carespark.functions import paths
-from carespark.functions.holdout import is_held_out
 from carespark.functions.pseudonyms import PseudonymKey
-from carespark.operators.imaging import deidentify, describe, redaction, render, segmentation, voxel_model
+from carespark.operators.imaging import deidentify, describe, redaction, render, segmentation
 from carespark.operators.imaging.reading import Decoder, decoded
 from carespark.operators.joins import lookup_join
 from carespark.operators.models import ModelLoader
@@ -19,8 +19,8 @@ from carespark.operators.sizing import deal_files
 from carespark.session import cut_lineage, run_for_effects, run_together, write_through
 from carespark.sources import folders, storage, tables
 from carespark.sources.archives import LINEAGE_COLUMNS, extract_archives
-from carespark.sources.catalog import ImageCatalog, with_path_columns
-from carespark.sources.files import map_files, with_file_type
+from carespark.sources.catalog import RESULT_COLUMNS, ImageCatalog, with_path_columns
+from carespark.sources.files import map_files, stored_by_path, with_file_type
 from carespark.sources.listing import base_folder, walk_folder
 from carespark.validation import require_choice
 
@@ -108,6 +108,33 @@ def segment_catalog(
     return cut_lineage(segmentation.segment_with_service(series, load_client, params, reply_field, concurrency))
 
 
+def retry_backlog(
+    files: DataFrame,
+    result_table: str,
+    load_client: ModelLoader,
+    time_limit: float = segmentation.CALL_SECONDS,
+    concurrency: int | None = None,
+    params: segmentation.SegmentationParams = segmentation.DEFAULT_PARAMS,
+    reply_field: str | None = None,
+) -> DataFrame:
+    """Send the series that failed, lost their mask or were never sent, and append the outcomes to the result table.
+
+    A series is done, and isn't sent, if one of its results is the ``path`` of one of the files. An
+    attempt that takes over ``time_limit`` seconds fails. Returns the new outcomes as read back, each
+    with the ``previous_state`` of its series.
+    """
+    spark, load_id = files.sparkSession, tables.new_load_id()
+    retries = replace(segmentation.SERVICE_RETRIES, time_limit=time_limit)
+    tables.create_load_table(spark, result_table, RESULT_COLUMNS)
+    series = segmentation.axial_series_in_files(files)
+    states = segmentation.backlog(series, tables.load_table(spark, result_table), files)
+    waiting = write_through(states.where("state != 'done'").selectExpr("series_uid", "state AS previous_state"))
+    outcomes = segmentation.segment_with_service(waiting, load_client, params, reply_field, concurrency, retries)
+    tables.append_load(outcomes, result_table, load_id)
+    added = tables.load_table(spark, result_table).where(F.col(tables.LOAD_ID) == load_id)
+    return waiting.join(added.select(*outcomes.columns), "series_uid")
+
+
 def deidentify_files(
     files: DataFrame,
     output_folder: str,
@@ -130,7 +157,7 @@ def deidentify_files(
     redact = mode == "COMPLETE"
     if redact != (findings is not None):
         raise ValueError("The mode COMPLETE needs findings, and no other mode uses them")
-    spark = files.sparkSession
+    spark, files = files.sparkSession, stored_by_path(files)
     output_folder = folders.qualify(spark, output_folder)
     planned = write_through(deidentify.plan_copies(files, key, redact))
     chosen = planned.where("skipped IS NULL").groupBy("copy_name").agg(F.min("path").alias("path"))
@@ -154,44 +181,31 @@ def redact_images(files: DataFrame, findings: DataFrame, output_folder: str, tab
 
     ``path`` must be relative, as in the findings. Rows with a ``withheld`` reason were not copied.
     """
-    return tables.publish_table(redaction.redact_files(files, findings, output_folder), table)
+    return tables.publish_table(redaction.redact_files(stored_by_path(files), findings, output_folder), table)
 
 
-def build_gallery(files: DataFrame, gallery_folder: str, below: int = 1000) -> DataFrame:
+def build_gallery(
+    files: DataFrame, gallery_folder: str, below: int = 1000, decoder: Decoder | None = None
+) -> DataFrame:
     """Render the ``.dcm`` images whose samples are all below a limit, and list each file with its ``plot``.
 
     A picture is named after the hash of its samples, so equal images are rendered once, and a picture
     that the folder already has is not rendered again.
     """
     folder = folders.qualify(files.sparkSession, gallery_folder)
-    candidates = files.where("path ILIKE '%.dcm'")
+    candidates = stored_by_path(files.where("path ILIKE '%.dcm'"))
     shown = write_through(
-        describe.pixel_statistics(candidates)
+        describe.pixel_statistics(candidates, decoder)
         .where(F.col("img_max") < below)
         .selectExpr("path", "pixel_hash", "concat(pixel_hash, '.png') AS plot")
     )
 
     def draw(source, plot):
         if storage.file_info(f"{folder}/{plot}") is None:
-            _, samples = decoded(source)
+            _, samples = decoded(source, decoder)
             storage.write_bytes(f"{folder}/{plot}", png.encode(render.preview(samples[0])))
             yield (plot,)
 
     one_per_plot = candidates.join(shown.groupBy("plot").agg(F.min("path").alias("path")), "path")
     run_for_effects(map_files(deal_files(one_per_plot), draw, "plot string", ["plot"], keep=[]))
     return shown.withColumn("path_tags", paths.catalog_tags("path"))
-
-
-def train_segmentation_model(files: DataFrame, results: DataFrame, model_table: str, refine: bool = False) -> DataFrame:
-    """Train the voxel model on the series that have masks, save it, and return its scores on each of them.
-
-    A quarter of the series, chosen by a hash of their UID, is ``held_out`` of training. With ``refine``,
-    the saved model learns these series in addition to what it knows, so pass only newly annotated ones.
-    """
-    spark = files.sparkSession
-    counts = write_through(voxel_model.count_voxels(voxel_model.read_planes(files), results))
-    held_out = is_held_out("series_uid")
-    tables.create_table(spark, model_table, voxel_model.train(counts).schema.toDDL())
-    earlier = tables.load_table(spark, model_table) if refine else None
-    tables.save_table(voxel_model.train(counts.where(~held_out), earlier), model_table, "overwrite")
-    return voxel_model.evaluate(tables.load_table(spark, model_table), counts).withColumn("held_out", held_out)

@@ -12,18 +12,18 @@ from carespark.operators.imaging import (
     burned_in,
     describe,
     inventory,
+    masks,
     overlays,
     patches,
     render,
     segmentation,
-    voxel_model,
     word_classifier,
 )
 from carespark.operators.sizing import spread
-from carespark.plans.imaging import jobs
+from carespark.plans.imaging import jobs, volume_jobs
 from carespark.session import scratch_folder, write_through
 from carespark.sources import datasets, tables
-from carespark.sources.archives import open_archives
+from carespark.sources.archives import unpack
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,12 @@ def segmentation_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmentation_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     """A picture of each series' most segmented slice with its mask drawn over it, for checking the model by eye."""
     log = datasets.load(spark, data_dir, "segmentation_log")
-    return overlays.draw_overlays(open_archives(_files(spark, data_dir)), log)
+    return overlays.draw_overlays(unpack(_files(spark, data_dir)), log)
 
 
 def segmentation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which axial series are segmented, lost their mask, failed or were never sent."""
-    series = segmentation.axial_series(describe.with_headers(open_archives(_files(spark, data_dir)), hashed=False))
+    series = segmentation.axial_series_in_files(_files(spark, data_dir))
     log, listing = (datasets.load(spark, data_dir, name) for name in ("segmentation_log", "image_files"))
     return segmentation.backlog(series, log, listing)
 
@@ -118,14 +118,29 @@ def segmentation_model_training(spark: SparkSession, data_dir: str) -> DataFrame
     """How well a voxel model, newly trained on the masks, segments each training and held-out series."""
     table = f"{tables.scratch_namespace(spark, 'models')}.voxel_model"
     log = datasets.load(spark, data_dir, "segmentation_log")
-    return jobs.train_segmentation_model(open_archives(_files(spark, data_dir)), log, table)
+    return volume_jobs.train_segmentation_model(_files(spark, data_dir), log, table)
 
 
 def segmentation_next_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series without a mask, in the order in which annotating them would help the model most."""
-    planes = voxel_model.read_planes(open_archives(_files(spark, data_dir)))
-    counts = write_through(voxel_model.count_voxels(planes, datasets.load(spark, data_dir, "segmentation_log")))
-    return voxel_model.rank_for_annotation(voxel_model.train(counts), counts)
+    table = f"{tables.scratch_namespace(spark, 'models')}.ranking"
+    log = datasets.load(spark, data_dir, "segmentation_log")
+    return volume_jobs.rank_unlabelled_series(_files(spark, data_dir), log, table)
+
+
+def segmentation_model_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mask that a newly trained voxel model writes for each other series, and its Dice on held-out ones."""
+    namespace, folder = tables.scratch_namespace(spark, "models"), scratch_folder(spark, "masks")
+    files, log = _files(spark, data_dir), datasets.load(spark, data_dir, "segmentation_log")
+    segmented = volume_jobs.segment_with_model(files, log, f"{namespace}.voxel_model", folder, f"{namespace}.masks")
+    return masks.with_mask_bytes(segmented).select("series_uid", "state", "mask", "voxels", "dice")
+
+
+def series_stack_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each axial series with the shape and hash of its newly written volume, or why it can't be stacked."""
+    table = f"{tables.scratch_namespace(spark, 'volumes')}.series"
+    volumes = volume_jobs.export_volumes(_files(spark, data_dir), scratch_folder(spark, "volumes"), table)
+    return volumes.select("series_uid", "slices", "state", "frames", "image_rows", "image_columns", "stack_hash")
 
 
 def burned_in_text_findings(spark: SparkSession, data_dir: str, use_header: bool = True) -> DataFrame:

@@ -20,15 +20,17 @@ from carespark.formats import BadFile
 from carespark.functions import paths
 from carespark.functions.signatures import ZIP_SIGNATURE
 from carespark.operators.rowwise import flat_map_rows
-from carespark.session import task_slots
+from carespark.operators.sizing import deal_files
+from carespark.session import scratch_folder, task_slots, write_through
 from carespark.sources import folders, storage
-from carespark.sources.files import is_below_folder, map_files
+from carespark.sources.files import hashed_name, is_below_folder, map_files, stored_by_path
 from carespark.validation import require_column
 
 LINEAGE_COLUMNS = (
     "path string, original_path string, member string, local_path string, length bigint, hash string, "
     "source_length bigint, modification_time timestamp, error string"
 )
+_OBJECT_COLUMNS = "member string, location string, size bigint, hash string, error string"
 MEMBERS_PER_TASK = 2000
 BYTES_PER_TASK = 256 << 20
 # What the zip reader raises for a broken, encrypted or unusually compressed archive.
@@ -117,6 +119,13 @@ def _extracted(archive: zipfile.ZipFile, member: zipfile.ZipInfo, folder: str) -
         return _Object(member.filename, None, member.file_size, error="archive member is damaged or encrypted")
 
 
+def _extracted_part(path: str, part: int, parts: int, folder: str) -> Iterator[_Object]:
+    with _open_archive(path) as archive:
+        members = _members(archive)
+        for member in members[len(members) * part // parts : len(members) * (part + 1) // parts]:
+            yield _extracted(archive, member, folder)
+
+
 def extract_archives(
     files: DataFrame,
     target: str,
@@ -136,13 +145,10 @@ def extract_archives(
     target = folders.qualify(files.sparkSession, target)
 
     def extract(path, length, identity, part, parts):
-        if not parts:
+        if parts:
+            yield from _extracted_part(path, part, parts, f"{target}/{identity}")
+        else:
             yield _hashed_file(path, length) if hash_other_files else _Object(None, path, length)
-            return
-        with _open_archive(path) as archive:
-            members = _members(archive)
-            for member in members[len(members) * part // parts : len(members) * (part + 1) // parts]:
-                yield _extracted(archive, member, f"{target}/{identity}")
 
     listed = ["path", "modification_time", "length"]
     planned = flat_map_rows(files, partial(_plan_parts, members_per_task), ["path"], "part int, parts int", listed)
@@ -152,7 +158,7 @@ def extract_archives(
         planned.repartition(task_slots(files.sparkSession), "path", "part"),
         extract,
         ["path", "length", identity, "part", "parts"],
-        "member string, location string, size bigint, hash string, error string",
+        _OBJECT_COLUMNS,
         listed,
     )
     return extracted.select(
@@ -168,18 +174,44 @@ def extract_archives(
     )
 
 
-def objects_in(source: bytes | str) -> Iterator[tuple[str | None, bytes]]:
-    """Inside a task: the name and bytes of each intact member of an archive, or None and the bytes of another file."""
+def unpack(files: DataFrame) -> DataFrame:
+    """``path``, ``local_path`` and ``error`` of every object, for analyses that open objects more than once.
+
+    Archives are extracted once, into the shared scratch space, and large ones by many tasks. A damaged
+    member has an ``error`` and no ``local_path``.
+    """
+    spark = files.sparkSession
+    target = scratch_folder(spark, "members")
+
+    def extract(source, path, part, parts):
+        if parts:
+            yield from _extracted_part(source, part, parts, f"{target}/{hashed_name(path)}")
+        else:
+            yield _Object(None, source, 0)
+
+    planned = map_files(stored_by_path(files), partial(_plan_parts, MEMBERS_PER_TASK), "part int, parts int")
+    dealt = planned.repartition(task_slots(spark), "path", "part")
+    objects = map_files(dealt, extract, _OBJECT_COLUMNS, ["path", "part", "parts"], keep=["path"])
+    named = objects.selectExpr("concat_ws('/', path, member) AS path", "location AS local_path", "error")
+    return deal_files(write_through(named))
+
+
+def objects_in(source: bytes | str) -> Iterator[tuple[str | None, bytes | str]]:
+    """Inside a task: the name and bytes of each intact member of an archive, or None and any other source itself."""
     with _open_archive(source) as archive:
         for member in [None] if archive is None else _members(archive):
             try:
-                content = archive.read(member) if member else storage.read_bytes(source)
+                content = archive.read(member) if member else source
             except _DAMAGE:
                 continue
             yield member and member.filename, content
 
 
 def open_archives(files: DataFrame) -> DataFrame:
-    """``path`` and ``content`` of every object, for one-pass analyses that don't need members on disk."""
-    opened = map_files(files, objects_in, "member string, content binary", keep=["path"])
+    """``path`` and ``content`` of every intact object, for one-pass analyses that don't need members on disk."""
+
+    def read(source):
+        return ((member, storage.read_bytes(inner)) for member, inner in objects_in(source))
+
+    opened = map_files(files, read, "member string, content binary", keep=["path"])
     return opened.select(F.concat_ws("/", "path", "member").alias("path"), "content")

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from carespark.formats import BadFile
 from carespark.functions.signatures import SIGNATURE_BYTES, file_type
 from carespark.operators.rowwise import flat_map_rows
+from carespark.operators.sizing import deal_files
+from carespark.session import scratch_folder, write_through
 from carespark.sources import folders, storage
 from carespark.validation import require_column
 
@@ -35,6 +37,31 @@ def map_files(
     return flat_map_rows(files, function, [source, *inputs], schema, keep, setup)
 
 
+def hashed_name(key: str) -> str:
+    """A safe relative file name for any text. The names spread over 256 folders."""
+    digest = hashlib.sha1(key.encode()).hexdigest()
+    return f"{digest[:2]}/{digest}"
+
+
+def stored_by_path(files: DataFrame) -> DataFrame:
+    """Swap each row's ``content`` for the ``local_path`` of a copy in the shared scratch space.
+
+    Jobs that join their files do this first, so that no shuffle carries file bytes. Rows that are
+    files on storage already are returned as they are.
+    """
+    if "content" not in files.columns:
+        return files
+    folder = scratch_folder(files.sparkSession, "files")
+
+    def store(content, path):
+        location = None if content is None else f"{folder}/{hashed_name(path)}"
+        if location:
+            storage.write_bytes(location, content)
+        yield (location,)
+
+    return deal_files(write_through(map_files(files, store, "local_path string", ["path"])))
+
+
 def with_content(df: DataFrame, path: str = "local_path", name: str = "content", size: int | None = None) -> DataFrame:
     """Add the bytes behind a column of paths, or only the first ``size``; null where there is no such file."""
     require_column(df, path, "string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carespark.operators.imaging import segmentation, voxel_model
 from carespark.operators.imaging.written_reports import write_reports
-from carespark.plans.imaging import jobs, reports
+from carespark.plans.imaging import reports, volume_jobs
 from carespark.sources import datasets, tables
 from tests.dicom_files import make_dicom, make_slice
 from tests.png_files import make_png
@@ -115,12 +115,12 @@ def test_the_voxel_model_learns_a_bright_organ_and_can_be_refined(spark, namespa
     files, log = file_rows(spark, files), spark.createDataFrame(log, datasets.SCHEMAS["segmentation_log"])
     table = f"{namespace}.model"
     with settings(spark, LARGE_INPUT):
-        held_out = rows_of(jobs.train_segmentation_model(files, log, table).where("held_out"))
+        held_out = rows_of(volume_jobs.train_segmentation_model(files, log, table).where("held_out"))
     assert held_out and all(row["dice"] > 0.9 and row["accuracy"] > 0.95 and row["voxels"] == 1152 for row in held_out)
     learned = tables.load_table(spark, table).agg(F.sum("voxels")).first()[0]
     assert learned == (24 - len(held_out)) * 1152
-    jobs.train_segmentation_model(files, log, table, refine=True)
-    assert tables.load_table(spark, table).agg(F.sum("voxels")).first()[0] == 2 * learned
+    volume_jobs.train_segmentation_model(files, log, table, refine=True)
+    assert tables.load_table(spark, table).agg(F.sum("voxels")).first()[0] == learned
 
 
 def test_the_voxel_model_beats_guessing_on_held_out_series(spark, data_root):
