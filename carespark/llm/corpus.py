@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from carespark.llm.arrays import weighted_slices
+from carespark.llm.arrays import release_memory, weighted_slices
 from carespark.session import ship_package, task_slots
 from carespark.sources import folders
 
@@ -49,6 +49,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in weighted_slices(pc.binary_length(batch.columns[-1]).to_numpy(), limit):
             yield batch[rows]
+        release_memory()
 
 
 def map_texts(

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm import minhash
-from carespark.llm.arrays import ranges, run_starts, weighted_slices
+from carespark.llm.arrays import ranges, release_memory, run_starts, weighted_slices
 from carespark.llm.corpus import SLICE_BYTES, ids_and_texts, keyed_texts, map_texts, unused_name, with_decisions
 from carespark.operators.components import connected_components
 from carespark.session import write_through
@@ -80,6 +80,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held = rows[last:].to_batches()
     if held:
         yield pa.Table.from_batches(held)
+        release_memory()
 
 
 class _Tiles:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespark.llm.arrays import Words, mix, offsets_of, ranges, sigmoid, string_hashes, weighted_slices
+from carespark.llm.arrays import Words, mix, offsets_of, ranges, release_memory, sigmoid, string_hashes, weighted_slices
 from carespark.llm.corpus import SLICE_BYTES, map_texts, unused_name
 from carespark.llm.training import MAX_EXAMPLES, MAX_SAMPLE_BYTES, labelled_sample
 
@@ -48,7 +48,7 @@ def _repeats(words: Words) -> np.ndarray:
 
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its distinct buckets and each one's share of all its features."""
+    """Per text, its distinct buckets and how many of its features fall into each."""
     for rows in weighted_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         words = Words.of(texts[rows])
         owners, buckets = _subwords(words.vocabulary)
@@ -57,7 +57,8 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for codes, repeats in zip(np.split(words.codes, words.offsets[1:-1]), _repeats(words)):
             features = np.append(buckets[ranges(starts[codes], sizes[codes])], np.full(repeats, _REPEAT, np.int32))
             distinct, counts = np.unique(features, return_counts=True)
-            yield distinct, (counts / max(len(features), 1)).astype(np.float32)
+            yield distinct, counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        release_memory()
 
 
 @dataclass
@@ -107,7 +108,8 @@ def train(
     visits = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, example in enumerate(visits):
         rate = learning_rate * (1 - step / len(visits))
-        buckets, shares = bags[example]
+        buckets, counts = bags[example]
+        shares = (counts / max(counts.sum(), 1)).astype(np.float32)
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         logits = hidden @ output + bias
@@ -119,6 +121,8 @@ def train(
         # Left free, the noisy steps would shrink the output layer to nothing and learning would stop.
         output *= 2**0.5 / np.linalg.norm(output[:, 1] - output[:, 0])
         bias -= _OUTPUT_PACE * error
+    del bags
+    release_memory()
     return QualityModel(embeddings, output, bias)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carespark.llm.arrays import offsets_of, weighted_slices
+from carespark.llm.arrays import offsets_of, release_memory, weighted_slices
 from carespark.llm.corpus import ids_and_texts, text_slices
 from carespark.llm.tokenizing import shared_encoder
 from carespark.session import ship_package, task_slots
@@ -107,6 +107,7 @@ def write_tokens(
     folder = folders.qualify(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     bits = max(1, end_id, *Tokenizer.from_file(str(tokenizer_file)).get_vocab().values()).bit_length()
+    release_memory()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         encoder, held = shared_encoder(definition.value), []

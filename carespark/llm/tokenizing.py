@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
-from array import array
+import os
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from carespark.llm.arrays import from_utf8, offsets_of, ranges, utf8_bytes
+from carespark.llm.arrays import from_utf8, offsets_of, ranges, utf8_bytes, weighted_slices
 
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 140
+CACHE_BYTES = 16 << 20
+# The tokenizer's answers take about a hundred times the room of the text, so it is asked about little at a time.
+_CALL_BYTES = 32 << 10
+_ID_LISTS = pa.list_(pa.uint32())
 # The bytes with which the UTF-8 form of a white-space or control character can start.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -28,12 +31,12 @@ class Encoder:
     Any other tokenizer gets the texts whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._cache_bytes = cache_bytes
         config = json.loads(definition)
         splitter, added = config.get("pre_tokenizer") or {}, config.get("added_tokens") or []
         can_cut = (
@@ -46,16 +49,24 @@ class Encoder:
         self._starts_word = np.full(256, bool(can_cut))
         self._starts_word[_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
 
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        known = list(map(self._cache.get, pieces))
-        new = [number for number, ids in enumerate(known) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([pieces[number] for number in new], add_special_tokens=False)
-        for number, encoding in zip(new, encodings):
-            known[number] = self._cache[pieces[number]] = array("I", encoding.ids).tobytes()
-            self._cached_bytes += _ENTRY_BYTES + len(pieces[number]) + len(known[number])
-        return known
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """A list of ids for each of some distinct pieces."""
+        if self._pieces.nbytes + self._ids.nbytes > self._cache_bytes:
+            # The commonest words come early, so the older half is the one to keep.
+            self._pieces, self._ids = self._pieces[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        calls = weighted_slices(pc.binary_length(new).to_numpy(), _CALL_BYTES)
+        self._ids, self._pieces = (
+            pa.concat_arrays([self._ids, *(self._encoded(new[part]) for part in calls)]),
+            pa.concat_arrays([self._pieces, new]),
+        )
+        return self._ids.take(places)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many of them belong to each text."""
@@ -70,9 +81,9 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = from_utf8(data, cuts).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes, codes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4, pieces.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(offsets_of(sizes)[codes], sizes[codes])]
+        encoded = self._ids_of(pieces.dictionary)
+        sizes, codes = encoded.value_lengths().to_numpy(), pieces.indices.to_numpy()
+        ids = encoded.flatten().to_numpy()[ranges(offsets_of(sizes)[codes], sizes[codes])]
         bounds = offsets_of(sizes[codes])[np.searchsorted(cuts, offsets)]
         return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
@@ -80,4 +91,6 @@ class Encoder:
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """One encoder per worker process, so that its cache serves task after task."""
+    # A task has one core, and each further thread would hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

@@ -44,6 +44,13 @@ def test_cached_pieces_equal_whole_texts(tokenizer, encoder, texts):
     assert ids.tolist() == sum(expected, []) and lengths.tolist() == list(map(len, expected))
 
 
+def test_a_full_cache_changes_no_id(tokenizer):
+    encoder = tokenizing.Encoder(tokenizer.to_str(), cache_bytes=500)
+    for text in [" ".join(prose(seed % 3, 200)) for seed in range(8)]:
+        ids, _ = encoder.encode(pa.array([text]), 0)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_round_trip_in_id_order_with_random_access(spark, tmp_path, tokenizer, tokenizer_file):
     rows = ODD_ROWS + [(n * 37 % 101 - 50, " ".join(prose(n, n))) for n in range(101)]
     token_files.write_tokens(documents(spark, rows), str(tmp_path), tokenizer_file, shard_ids=2000)
