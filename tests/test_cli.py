@@ -39,7 +39,7 @@ def test_jobs_read_folders(spark, tmp_path, namespace, monkeypatch, capsys):
     )
     assert "p-1" in capsys.readouterr().out
 
-    images = put_files(tmp_path / "images", {"a.dcm": make_slice("1.2.3")})
+    images = put_files(tmp_path / "images", {"a.dcm": make_slice("1.2.3456789")})
     cli.main(["images-stream-list", images, f"{namespace}.files", str(tmp_path / "checkpoints")])
     assert spark.table(f"{namespace}.files").count() == 1
 

@@ -14,6 +14,7 @@ READS_FILE_BYTES = {
     "image_struct",
     "pixel_stats",
     "segmentation_backlog",
+    "segmentation_model_apply",
     "segmentation_overlays",
     "segmentation_volumes",
     "thumbnails",
