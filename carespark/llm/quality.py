@@ -23,6 +23,8 @@ THRESHOLD = 0.3
 _REPEAT = BUCKETS
 # Every example moves the output layer, so it takes smaller steps than the vectors.
 _OUTPUT_PACE = 0.01
+# A character becomes over a hundred bytes of n-gram hashes, so few words are spelt out at a time.
+_SPELLING_BYTES = 32 << 10
 
 
 def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,14 +76,21 @@ class QualityModel:
         # Averaging is linear, so the output layer can be applied to each vector beforehand.
         return self.embeddings @ (self.output[:, 1] - self.output[:, 0])
 
+    def _word_sums(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per word, the summed margins of its features and their number."""
+        margins, features = np.zeros((2, len(vocabulary)))
+        for part in weighted_slices(pc.binary_length(vocabulary).to_numpy(), _SPELLING_BYTES):
+            owners, buckets = _subwords(vocabulary[part])
+            margins[part], features[part] = np.bincount(owners, self._bucket_margins[buckets]), np.bincount(owners)
+        return margins, features
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The softmax probability of the class good. A text without words gets that of the bias alone."""
         words = Words.of(texts)
-        owners, buckets = _subwords(words.vocabulary)
-        rows, repeats, margins = words.rows, _repeats(words), self._bucket_margins
-        total = np.bincount(rows, np.bincount(owners, margins[buckets])[words.codes], len(texts))
-        features = np.bincount(rows, np.bincount(owners)[words.codes], len(texts))
-        mean = (total + repeats * margins[_REPEAT]) / np.maximum(features + repeats, 1)
+        rows, repeats = words.rows, _repeats(words)
+        by_word = self._word_sums(words.vocabulary)
+        total, features = (np.bincount(rows, sums[words.codes], len(texts)) for sums in by_word)
+        mean = (total + repeats * self._bucket_margins[_REPEAT]) / np.maximum(features + repeats, 1)
         return sigmoid(mean + self.bias[1] - self.bias[0])
 
 
