@@ -113,16 +113,32 @@ def posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     )
 
 
-def _rate(start: float, gradients: list[list[float]], ceiling: float) -> Column:
-    """A document's rate after the given steps. Replaying them spares rewriting a table in every step."""
-    if not gradients:
-        return F.lit(start)
+def _share_out(total: float, shares: list[float], limits: list[float]) -> tuple[list[float], list[int]]:
+    """Each domain's tokens, and the domains that give all they can. What those lack is shared among the others."""
+    targets, whole = [0.0] * len(shares), []
+    scarcest_first = sorted((k for k, share in enumerate(shares) if share), key=lambda k: limits[k] / shares[k])
+    for place, k in enumerate(scarcest_first):
+        due = total * shares[k] / sum(shares[other] for other in scarcest_first[place:])
+        if limits[k] <= due:
+            whole.append(k)
+        targets[k] = min(due, limits[k])
+        total -= targets[k]
+    return targets, whole
+
+
+def _rate(start: float, gradients: list[list[float]], ceiling: float, whole: list[int]) -> Column:
+    """A document's rate after the given steps. Replaying them spares rewriting a table in every step.
+
+    A document whose likeliest domain is kept ``whole`` stays at the ceiling.
+    """
 
     def step(rate: Column, gradient: Column) -> Column:
         slope = F.aggregate(F.zip_with("posterior", gradient, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
         return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(ceiling))
 
-    return F.aggregate(F.array(*map(F.lit, gradients)), F.lit(start), step)
+    fitted = F.aggregate(F.array(*map(F.lit, gradients)), F.lit(start), step) if gradients else F.lit(start)
+    likeliest = F.expr("array_position(posterior, array_max(posterior)) - 1")
+    return F.when(likeliest.isin(whole), float(ceiling)).otherwise(fitted) if whole else fitted
 
 
 def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> list[float]:
@@ -139,27 +155,38 @@ def fit_rates(
     max_rate: float = math.inf,
     tolerance: float = 1e-3,
     max_steps: int = 50,
+    token_share: float | None = None,
 ) -> Mixture:
     """Fit each document's ``rate`` and draw its whole number of ``copies``, whose expectation is the rate.
 
     ``weights`` are relative, and a domain that they omit gets none; by default each domain weighs the
-    root of its tokens, which lifts the small ones. ``total_tokens`` defaults to the size of the corpus,
-    or nearly to the most that ``max_rate`` lets every domain supply. Fitting ends when every domain is within
-    ``tolerance`` of the total from its target, or after ``max_steps``; the result says which.
+    root of its tokens, which lifts the small ones. The budget is ``total_tokens``, or ``token_share`` times
+    the tokens of the corpus. A domain that can't fill its part at ``max_rate`` is kept whole, and the others
+    share its shortfall. The default budget is the size of the corpus; only stated ``weights`` lower it, to
+    nearly the most for which ``max_rate`` lets them hold.
+
+    Fitting ends when every domain is within ``tolerance`` of the total from its target, or after
+    ``max_steps``; the result says which.
     """
     if weights is not None and (set(weights) - set(model.domains) or min(weights.values(), default=-1) < 0):
         raise ValueError(f"weights must give non-negative numbers for some of {model.domains}")
+    if token_share is not None and (total_tokens is not None or token_share <= 0):
+        raise ValueError("token_share must be positive, and can't be given together with total_tokens")
     members = write_through(posteriors(docs, model))
     supply = _expected_tokens(members, F.lit(1.0), len(model.domains))
     wanted = [weights.get(name, 0) for name in model.domains] if weights else [math.sqrt(tokens) for tokens in supply]
     shares = [weight / (sum(wanted) or 1) for weight in wanted]
-    if total_tokens is None:
-        limits = [_USABLE_SUPPLY * max_rate * has / share for has, share in zip(supply, shares) if has and share]
-        total_tokens = min([sum(supply), *limits])
-    targets = [share * total_tokens for share in shares]
+    limits = [max_rate * tokens if tokens else 0.0 for tokens in supply]
+    if token_share is not None:
+        total_tokens = token_share * sum(supply)
+    elif total_tokens is None:
+        fitting = [_USABLE_SUPPLY * limit / share for limit, share in zip(limits, shares) if limit and share]
+        total_tokens = min([sum(supply), *fitting]) if weights else sum(supply)
+    targets, whole = _share_out(total_tokens, shares, limits)
+    whole = [k for k in whole if supply[k]]
 
     start, gradients = float(min(total_tokens / (sum(supply) or 1), max_rate)), []
-    expected = [start * tokens for tokens in supply]
+    expected = _expected_tokens(members, _rate(start, gradients, max_rate, whole), len(supply))
     while True:
         misses = [reached - target for reached, target in zip(expected, targets)]
         converged = max(map(abs, misses)) <= tolerance * total_tokens
@@ -167,9 +194,9 @@ def fit_rates(
             break
         # With each domain's squared miss divided by its supply, a step of length 1 never overshoots.
         gradients.append([miss / (tokens or 1) for miss, tokens in zip(misses, supply)])
-        expected = _expected_tokens(members, _rate(start, gradients, max_rate), len(supply))
+        expected = _expected_tokens(members, _rate(start, gradients, max_rate, whole), len(supply))
 
-    rates = members.withColumn("rate", _rate(start, gradients, max_rate))
+    rates = members.withColumn("rate", _rate(start, gradients, max_rate, whole))
     rates = rates.withColumn("copies", F.floor(F.col("rate") + _draw("copies")))
     return Mixture(rates, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)), converged)
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carespark.llm import corpus, decontamination, mixing, near_duplicates, quality, reports
 from carespark.session import write_through
 
+# The mix's budget, as a share of the tokens that reach it.
+MIX_TOKEN_SHARE = 0.75
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the quality labels rejects."""
@@ -24,9 +27,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large domains until each has its target share. No document is repeated."""
+    """Thin out the large domains to fit the budget, and keep the rare ones whole. No document is repeated."""
     model = mixing.train(docs, reports.DOMAIN_COLUMN)
-    return mixing.resample(docs, mixing.fit_rates(docs, model, max_rate=1.0))
+    return mixing.resample(docs, mixing.fit_rates(docs, model, max_rate=1.0, token_share=MIX_TOKEN_SHARE))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
