@@ -8,6 +8,7 @@ close to its target as they can, by least squares. Tokens are runs of characters
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ MAX_EXAMPLES = 8000
 _SMOOTHING = 0.5
 # All of a domain's supply would take every document with any chance of being in it, leaving no freedom to fit.
 _USABLE_SUPPLY = 0.98
+# The loss has stopped falling when a whole series of ever longer steps takes less than this share off it.
+_LEAST_GAIN = 1e-4
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,12 @@ class Mixture:
     expected: dict[str, float]
     converged: bool
 
+    def warn_of_misses(self) -> None:
+        """Name each domain's expected and target tokens in a warning, unless the targets were met."""
+        if not self.converged:
+            reached = [f"{name} {self.expected[name]:.0f} for {target:.0f}" for name, target in self.targets.items()]
+            warnings.warn(f"The mix misses its token targets: {', '.join(reached)}", RuntimeWarning, stacklevel=2)
+
 
 def _tokens() -> Column:
     return F.regexp_extract_all("text", F.lit(r"\S+"), 0)
@@ -154,7 +163,6 @@ def fit_rates(
     total_tokens: float | None = None,
     max_rate: float = math.inf,
     tolerance: float = 1e-3,
-    max_steps: int = 50,
     token_share: float | None = None,
 ) -> Mixture:
     """Fit each document's ``rate`` and draw its whole number of ``copies``, whose expectation is the rate.
@@ -165,8 +173,8 @@ def fit_rates(
     share its shortfall. The default budget is the size of the corpus; only stated ``weights`` lower it, to
     nearly the most for which ``max_rate`` lets them hold.
 
-    Fitting ends when every domain is within ``tolerance`` of the total from its target, or after
-    ``max_steps``; the result says which.
+    Fitting ends when every domain is within ``tolerance`` of the total from its target, or when the loss
+    stops falling; the result says which.
     """
     if weights is not None and (set(weights) - set(model.domains) or min(weights.values(), default=-1) < 0):
         raise ValueError(f"weights must give non-negative numbers for some of {model.domains}")
@@ -185,16 +193,26 @@ def fit_rates(
     targets, whole = _share_out(total_tokens, shares, limits)
     whole = [k for k in whole if supply[k]]
 
+    def loss(reached: list[float]) -> float:
+        return sum((has - target) ** 2 / (tokens or 1) for has, target, tokens in zip(reached, targets, supply))
+
     start, gradients = float(min(total_tokens / (sum(supply) or 1), max_rate)), []
     expected = _expected_tokens(members, _rate(start, gradients, max_rate, whole), len(supply))
+    length, series_loss = 1.0, loss(expected)
     while True:
         misses = [reached - target for reached, target in zip(expected, targets)]
         converged = max(map(abs, misses)) <= tolerance * total_tokens
-        if converged or len(gradients) >= max_steps:
+        if converged:
+            break
+        # A step of length 1 never overshoots, but crawls where domains overlap, so the length doubles while that helps.
+        tried = [*gradients, [length * miss / (tokens or 1) for miss, tokens in zip(misses, supply)]]
+        outcome = _expected_tokens(members, _rate(start, tried, max_rate, whole), len(supply))
+        if loss(outcome) < loss(expected):
+            gradients, expected, length = tried, outcome, 2 * length
+        elif loss(expected) < (1 - _LEAST_GAIN) * series_loss:
+            length, series_loss = 1.0, loss(expected)
+        else:
             break
-        # With each domain's squared miss divided by its supply, a step of length 1 never overshoots.
-        gradients.append([miss / (tokens or 1) for miss, tokens in zip(misses, supply)])
-        expected = _expected_tokens(members, _rate(start, gradients, max_rate, whole), len(supply))
 
     rates = members.withColumn("rate", _rate(start, gradients, max_rate, whole))
     rates = rates.withColumn("copies", F.floor(F.col("rate") + _draw("copies")))

@@ -109,7 +109,9 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, and its rate and copies in a mix of equal size that lifts rare ones."""
     docs = load_documents(spark, data_dir)
     model = mixing.train(docs, DOMAIN_COLUMN)
-    rows = mixing.fit_rates(docs, model).rates.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
+    mixture = mixing.fit_rates(docs, model)
+    mixture.warn_of_misses()
+    rows = mixture.rates.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
     likeliest = F.element_at(F.lit(model.domains), F.expr("int(array_position(posterior, array_max(posterior)))"))
     membership = F.array_max("posterior").alias("membership")
     return rows.select("doc_id", "n_tokens", likeliest.alias("domain"), membership, "posterior", "rate", "copies")

@@ -29,7 +29,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the large domains to fit the budget, and keep the rare ones whole. No document is repeated."""
     model = mixing.train(docs, reports.DOMAIN_COLUMN)
-    return mixing.resample(docs, mixing.fit_rates(docs, model, max_rate=1.0, token_share=MIX_TOKEN_SHARE))
+    mixture = mixing.fit_rates(docs, model, max_rate=1.0, token_share=MIX_TOKEN_SHARE)
+    mixture.warn_of_misses()
+    return mixing.resample(docs, mixture)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
