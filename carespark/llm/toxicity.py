@@ -21,8 +21,8 @@ BUCKETS = 1 << 22
 FACTOR_BUCKETS = 1 << 17
 STEM_LENGTHS = (4, 5, 6, 7)
 THRESHOLD = 0.3
-_SELECTION_PASSES = 25
-_TERMS_PER_PASS = 16
+_LEAST_TERMS_PER_PASS = 16
+_PAIR_BLOCK = 512
 _RIDGE = 0.02
 _FACTOR_DECAY = 0.002
 
@@ -46,45 +46,97 @@ class ToxicityModel:
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    paired: np.ndarray
+
+    def strengths(self, terms: np.ndarray) -> np.ndarray:
+        """What each term's factors are multiplied by: ``paired`` terms count in full, others fade in a long text."""
+        return np.where(self.paired[terms], np.float32(1), np.float32(max(len(terms), 1) ** -0.5))[:, None]
 
     def margin(self, terms: np.ndarray) -> float:
-        """The log odds. The sum over pairs takes linear time, and is divided by the number of terms."""
-        vectors = self.factors.take(terms % FACTOR_BUCKETS, axis=0)
+        """The log odds. The sum over pairs takes linear time."""
+        vectors = self.factors.take(terms % FACTOR_BUCKETS, axis=0) * self.strengths(terms)
         total = np.einsum("ij->j", vectors)
         pairs = (total @ total - np.vdot(vectors, vectors)) / 2
-        return float(self.bias + self.weights[terms].sum() + pairs / max(len(terms), 1))
+        return float(self.bias + self.weights[terms].sum() + pairs)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(np.array([self.margin(terms) for terms in _terms(texts)]))
 
 
-def _fit_weights(model: ToxicityModel, examples: list[np.ndarray], targets: np.ndarray, sparsity: float) -> None:
-    """Fit the bias and the weights by coordinate descent under an L1 penalty, so that harmless terms stay at 0."""
-    terms = np.concatenate(examples)
-    rows = np.repeat(np.arange(len(examples), dtype=np.int32), [len(example) for example in examples])
-    margins, rows_with = np.zeros(len(examples)), {}
-    for _ in range(_SELECTION_PASSES):
+class _Postings:
+    """The distinct ``terms`` of the examples, and for each, by its place, the examples that hold it."""
+
+    def __init__(self, examples: list[np.ndarray]):
+        terms = np.concatenate(examples)
+        order = np.argsort(terms, kind="stable")
+        self.terms, self._starts = np.unique(terms[order], return_index=True)
+        self._ends = np.append(self._starts[1:], len(terms))
+        self._rows = np.repeat(np.arange(len(examples), dtype=np.int32), list(map(len, examples)))[order]
+        self._examples = len(examples)
+
+    def holders(self, place: int) -> np.ndarray:
+        return self._rows[self._starts[place] : self._ends[place]]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per term, the sum of the values of its examples."""
+        return np.add.reduceat(values[self._rows], self._starts)
+
+    def matrix(self, places: np.ndarray) -> np.ndarray:
+        """A row per given term, with 1 for each example that holds it."""
+        held = np.zeros((len(places), self._examples), np.float32)
+        for row, place in zip(held, places):
+            row[self.holders(place)] = 1
+        return held
+
+
+def _fit_weights(
+    model: ToxicityModel, postings: _Postings, targets: np.ndarray, margins: np.ndarray, sparsity: float
+) -> np.ndarray:
+    """Fit the bias and the weights by coordinate descent under an L1 penalty, and return the new margins.
+
+    Terms are admitted, the most useful first, until no other's slope exceeds the penalty; harmless ones stay at 0.
+    """
+    margins, admitted = margins.copy(), []
+    while True:
         for _ in range(3):
             chances = sigmoid(margins)
             step = np.clip((targets - chances).sum() / ((chances * (1 - chances)).sum() + 1), -1, 1)
             model.bias += step
             margins += step
-            for term, holders in rows_with.items():
+            for place in admitted:
+                term, holders = postings.terms[place], postings.holders(place)
                 chances, old = sigmoid(margins[holders]), model.weights[term]
                 curvature = (chances * (1 - chances)).sum()
                 pull = curvature * old + (targets[holders] - chances).sum()
                 step = np.clip(np.sign(pull) * max(abs(pull) - sparsity, 0) / (curvature + _RIDGE) - old, -2, 2)
                 model.weights[term] += step
                 margins[holders] += step
-        slopes, curvatures = np.zeros(BUCKETS, np.float32), np.ones(BUCKETS, np.float32)
-        for example, chance, target in zip(examples, sigmoid(margins).tolist(), targets.tolist()):
-            slopes[example] += target - chance
-            curvatures[example] += chance * (1 - chance)
-        slopes[list(rows_with)] = 0
+        chances = sigmoid(margins)
+        slopes, curvatures = postings.sums(targets - chances), postings.sums(chances * (1 - chances)) + 1
+        slopes[admitted] = 0
         wanted = np.flatnonzero(np.abs(slopes) > sparsity)
+        if not len(wanted):
+            return margins
         gains = (np.abs(slopes[wanted]) - sparsity) ** 2 / curvatures[wanted]
-        for term in wanted[np.argsort(-gains, kind="stable")[:_TERMS_PER_PASS]].tolist():
-            rows_with[term] = rows[terms == term]
+        admitted += wanted[np.argsort(-gains, kind="stable")[: max(_LEAST_TERMS_PER_PASS, len(admitted) // 8)]].tolist()
+
+
+def _interacting_terms(postings: _Postings, errors: np.ndarray) -> np.ndarray:
+    """The terms of all pairs whose examples err to one side by more than chance explains among so many pairs."""
+    bar = 4 * np.log(len(postings.terms) + 1)
+    # No pair's errors sum to more than the errors of one sign of either term, which rules out most terms unseen.
+    most = np.maximum(postings.sums(np.maximum(errors, 0)), postings.sums(np.maximum(-errors, 0)))
+    places, errors = np.flatnonzero(most**2 > bar), errors.astype(np.float32)
+    blocks = [places[at : at + _PAIR_BLOCK] for at in range(0, len(places), _PAIR_BLOCK)]
+    found = np.zeros(len(postings.terms), bool)
+    for number, first in enumerate(blocks):
+        weighted = postings.matrix(first) * errors
+        for second in blocks[number:]:
+            held = postings.matrix(second).T
+            passing = ((weighted @ held) ** 2 > bar * (weighted**2 @ held + 1)) & (first[:, None] != second)
+            found[first] |= passing.any(axis=1)
+            found[second] |= passing.any(axis=0)
+    return postings.terms[found]
 
 
 def _fit_jointly(
@@ -93,13 +145,15 @@ def _fit_jointly(
     """Stochastic gradient descent on the factors, the bias and the weights that are in use."""
     for step, example in enumerate(visits):
         terms, rate = examples[example], learning_rate * (1 - step / len(visits))
-        error = float(sigmoid(model.margin(terms)) - targets[example]) / max(len(terms), 1)
-        buckets = terms % FACTOR_BUCKETS
+        error = float(sigmoid(model.margin(terms)) - targets[example])
+        buckets, strengths = terms % FACTOR_BUCKETS, model.strengths(terms)
         vectors = model.factors.take(buckets, axis=0)
-        others = np.einsum("ij->j", vectors) - vectors
-        model.factors[buckets] = vectors - rate * (error * others + _FACTOR_DECAY * vectors)
-        model.weights[terms[model.weights[terms] != 0]] -= rate * error
-        model.bias -= rate * error
+        scaled = vectors * strengths
+        # Dividing by the total strength keeps a text with many paired terms from overshooting.
+        slopes = strengths * (np.einsum("ij->j", scaled) - scaled) / max(np.vdot(strengths, strengths), 1)
+        model.factors[buckets] = vectors - rate * (error * slopes + _FACTOR_DECAY * vectors)
+        model.weights[terms[model.weights[terms] != 0]] -= rate * error / max(len(terms), 1)
+        model.bias -= rate * error / max(len(terms), 1)
 
 
 def train(
@@ -118,12 +172,20 @@ def train(
     The same rows give the same model, however they are partitioned. Without labels every score is 0.5.
     """
     texts, targets = labelled_sample(docs, labels, label, max_examples, max_bytes)
-    model = ToxicityModel(0.0, np.zeros(BUCKETS, np.float32), np.zeros((FACTOR_BUCKETS, rank), np.float32))
+    factors = np.zeros((FACTOR_BUCKETS, rank), np.float32)
+    model = ToxicityModel(0.0, np.zeros(BUCKETS, np.float32), factors, np.zeros(BUCKETS, bool))
     if examples := _terms(texts):
         random = np.random.default_rng(0)
         model.factors[:] = random.normal(0, 0.03, model.factors.shape)
-        _fit_weights(model, examples, targets, sparsity)
         visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
+        postings = _Postings(examples)
+        margins = _fit_weights(model, postings, targets, np.zeros(len(examples)), sparsity)
+        model.paired[_interacting_terms(postings, targets - sigmoid(margins))] = True
+        if model.paired.any():
+            # The weights have memorized what the pairs explain, so they start again once the factors know it.
+            model.bias, model.weights[:] = 0.0, 0
+            _fit_jointly(model, examples, targets, visits, learning_rate)
+            _fit_weights(model, postings, targets, np.array([model.margin(terms) for terms in examples]), sparsity)
         _fit_jointly(model, examples, targets, visits, learning_rate)
     return model
 

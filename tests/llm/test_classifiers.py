@@ -1,5 +1,6 @@
 """Held-out accuracy of the classifiers. The insults in these tests are made up."""
 
+import pyarrow as pa
 import pytest
 
 from carespark.llm import corpus, quality, reports, toxicity, training
@@ -27,6 +28,24 @@ def test_factors_learn_what_no_single_term_shows(spark):
     assert_rows(scored.selectExpr("doc_id", "int(score >= 0.5)"), marks[2000:])
 
 
+def test_a_pair_is_learned_inside_long_texts(spark):
+    words = [("zorp", "blips"), ("zorp", "rocks"), ("kind", "blips"), ("kind", "rocks")]
+    rows = [(n, " ".join([*prose(n, 200), *words[n % 4], *prose(n + 5000, 200, "v")])) for n in range(2400)]
+    marks = [(n, int(n % 4 in (0, 3))) for n in range(2400)]
+    docs = documents(spark, rows)
+    model = toxicity.train(docs, labels(spark, marks[:2000], "toxic"))
+    scored = toxicity.with_scores(docs.where("doc_id >= 2000"), model)
+    assert_rows(scored.selectExpr("doc_id", "int(score >= 0.5)"), marks[2000:])
+
+
+def test_every_insult_of_a_wide_vocabulary_gets_a_weight(spark):
+    insults = [f"z{n:03}" for n in range(600)]
+    rows = list(enumerate(insults * 6 + [f"{n:04}" for n in range(3600)]))
+    model = toxicity.train(documents(spark, rows), labels(spark, [(n, int(n < 3600)) for n, _ in rows], "toxic"))
+    *scores, unknown = model.predict(pa.array([*insults, "new"]))
+    assert min(scores) > max(unknown, toxicity.THRESHOLD)
+
+
 @pytest.mark.parametrize(("module", "label"), [(quality, "quality"), (toxicity, "toxic")])
 def test_odd_rows_and_missing_labels(spark, no_documents, module, label):
     docs = documents(spark, ODD_ROWS)
