@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-FRACTION = 0.125
+# A text of n distinct shingles retains none with probability (1 - FRACTION) ** n: 1.6 % at 10 words, 0.1 % at 14.
+FRACTION = 0.5
 _HASH_BITS = 51
 
 

@@ -93,6 +93,14 @@ def test_a_short_text_is_found_inside_a_long_one(spark):
     assert tuple(estimates.first()) == (1, 1, pytest.approx(0.5, abs=0.1), pytest.approx(0.05, abs=0.02))
 
 
+def test_short_texts_are_found_inside_longer_ones(spark):
+    rows = [(size, " ".join(prose(n, 60)[20 : 20 + size]), " ".join(prose(n, 60))) for size in (10, 20) for n in range(300)]
+    inside = fingerprints.containment(fingerprints.sketch(F.col("part")), fingerprints.sketch(F.col("whole")))
+    pairs = spark.createDataFrame(rows, "size int, part string, whole string")
+    found = dict(pairs.groupBy("size").agg(F.avg(inside)).collect())
+    assert found[10] >= 0.96 and found[20] == 1
+
+
 def test_fingerprints_of_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
     pairs = {(row.text or "", row.fingerprint) for row in fingerprints.with_fingerprints(docs).collect()}
