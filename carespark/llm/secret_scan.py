@@ -18,7 +18,9 @@ SHAPES = {
     "hex": ("[0-9a-f]{16,}", "true"),
 }
 KINDS = (*SHAPES, "random")
-CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
+# A run with the signs of both kinds of base 64 fits no alphabet, so either kind's signs, or all, separate pieces.
+_PIECES = ("[A-Za-z0-9+/]{16,}", "[A-Za-z0-9_-]{16,}", "[A-Za-z0-9]{16,}")
 # The alphabets of hex in both cases, base 32, 36, 62, 64 and URL-safe base 64; a token gets the first that fits.
 ALPHABETS = (
     digits + "abcdef",
@@ -30,6 +32,8 @@ ALPHABETS = (
     ascii_uppercase + ascii_lowercase + digits + "+/",
     ascii_uppercase + ascii_lowercase + digits + "-_",
 )
+# The more frequent half of the letters in prose.
+_COMMON_LETTER = "(?i)[etaoinshrdlcu]"
 # P-values are counted on a logarithmic grid: level k holds those up to exp(-k / _LEVELS_PER_UNIT).
 _LEVELS_PER_UNIT = 8
 _LAST_LEVEL = 400
@@ -46,7 +50,7 @@ def _sum(items: str, term: str = "x") -> str:
     return f"aggregate({items}, 0D, (total, x) -> total + {term})"
 
 
-def _matches(pattern: str) -> str:
+def _matches(pattern: str, text: str = "text") -> str:
     """SQL for the leftmost non-overlapping matches in ``text``, each with ``token``, ``start`` and ``end``.
 
     Ends are running sums of the lengths of gaps and matches, taken in blocks so that a text with very
@@ -57,12 +61,22 @@ def _matches(pattern: str) -> str:
     span = _let("named_struct('token', token, 'start', stop - length(token), 'end', stop)", stop=end)
     located = _let(
         f"transform(found, (token, i) -> {span})",
-        gaps=f"split(text, r'{pattern}')",
+        gaps=f"split({text}, r'{pattern}')",
         steps="transform(found, (token, i) -> length(gaps[i]) + length(token))",
         bases=f"aggregate(sequence(1, size(steps), {block}), array(0D), (sums, head) -> "
         f"array_append(sums, element_at(sums, -1) + {_sum(f'slice(steps, head, {block})')}))",
     )
-    return _let(f"if(size(found) = 0, array(), {located})", found=f"regexp_extract_all(text, r'{pattern}', 0)")
+    return _let(f"if(size(found) = 0, array(), {located})", found=f"regexp_extract_all({text}, r'{pattern}', 0)")
+
+
+def _candidates() -> str:
+    """SQL for the tokens to test, each with ``token``, ``start``, ``end`` and whether it is a ``piece`` of a run."""
+    placed = "named_struct('token', p.token, 'start', run.start + p.start, 'end', run.start + p.end, 'piece', true)"
+    pieces = ", ".join(_matches(pattern, "run.token") for pattern in _PIECES)
+    whole = "named_struct('token', run.token, 'start', run.start, 'end', run.end, 'piece', false)"
+    mixed = "run.token RLIKE '[+/]' AND run.token RLIKE '[_-]'"
+    tokens = f"if({mixed}, transform(array_distinct(concat({pieces})), p -> {placed}), array({whole}))"
+    return f"flatten(transform({_matches(CANDIDATE)}, run -> {tokens}))"
 
 
 def _normal_tail(z: str) -> str:
@@ -79,8 +93,9 @@ def _chi_squared_tail(statistic: str, freedom: str) -> str:
 def randomness(token: str) -> str:
     """SQL for the p-value of a token being drawn uniformly from its alphabet; 0 if it fits no encoding.
 
-    Fisher's method combines four tests: chi-squared uniformity of the symbols and of their classes
-    (digit, upper case, other), runs below and above the alphabet's middle, and serial correlation.
+    Fisher's method combines five tests: chi-squared uniformity of the symbols and of their classes
+    (digit, upper case, other), runs below and above the alphabet's middle, serial correlation, and a
+    surplus of the commonest letters, which gives away long words.
     """
     alphabets = ", ".join(f"'{alphabet}'" for alphabet in ALPHABETS)
     squares = _sum("split(alphabet, '')", f"pow(n - length(replace({token}, x)), 2)")
@@ -94,11 +109,13 @@ def randomness(token: str) -> str:
         _chi_squared_tail(f"k / n * {class_squares} - n", "size(classes) - 1"),
         "2 * " + _normal_tail(f"abs(2 * {turns} - (n - 1)) / sqrt(n - 1)"),
         "2 * " + _normal_tail(f"abs({products}) * 12 / (k * k - 1) / sqrt(n - 1)"),
+        _normal_tail(f"(regexp_count({token}, '{_COMMON_LETTER}') - 0.5 - n * q) / sqrt(n * q * (1 - q))"),
     )
     combined = _let(
-        "exp(-s) * (1 + s + s * s / 2 + s * s * s / 6)",
+        "exp(-s) * (1 + s + s * s / 2 + s * s * s / 6 + s * s * s * s / 24)",
         n=f"double(length({token}))",
         k="double(length(alphabet))",
+        q=f"regexp_count(alphabet, '{_COMMON_LETTER}') / k",
         classes=classes,
         centred=f"transform(split({token}, ''), c -> instr(alphabet, c) - (k + 1) / 2)",
         s="-(" + " + ".join(f"ln({test})" for test in tests) + ")",
@@ -119,9 +136,9 @@ def _dismissal_levels(scanned: DataFrame, rate: float) -> dict[int, int]:
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """Per row, ``doc_id`` and its ``spans`` of ``(kind, start, end)`` in code points, by start and then kind.
 
-    Matches of the known ``SHAPES`` are always reported. Any token of 20 or more characters that mixes
-    letters and digits is reported as ``random`` unless the tests discover a pattern in it, or a known
-    shape already covers it. Those discoveries are controlled over the whole corpus, apart for each
+    Matches of the known ``SHAPES`` are always reported. Any token of 16 or more characters, or such a
+    piece of a run that fits no alphabet, is reported as ``random`` unless the tests discover a pattern in it, or
+    another span already covers it. Those discoveries are controlled over the whole corpus, apart for each
     doubling of length because the tests' power grows with it: about ``false_discovery_rate`` of the
     dismissed tokens at most are really random.
 
@@ -134,8 +151,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     )
     level = f"least(floor(-{_LEVELS_PER_UNIT} * ln(greatest({randomness('m.token')}, 1e-300))), {_LAST_LEVEL})"
     candidates = (
-        f"transform(filter({_matches(CANDIDATE)}, m -> m.token RLIKE '[0-9]' AND m.token RLIKE '[A-Za-z]'), m -> "
-        f"named_struct('start', m.start, 'end', m.end, 'length_class', int(log2(m.end - m.start)), 'level', {level}))"
+        f"transform({_candidates()}, m -> named_struct('start', m.start, 'end', m.end, 'piece', m.piece, "
+        f"'length_class', int(log2(m.end - m.start)), 'level', {level}))"
     )
     scanned = write_through(
         ids_and_texts(docs).selectExpr("doc_id", f"concat({known}) AS known", f"{candidates} AS candidates")
@@ -144,6 +161,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     limits = ", ".join(str(levels.get(length_class, _LAST_LEVEL)) for length_class in range(32))
     covered = "exists(known, s -> s.start <= m.start AND m.end <= s.end)"
     random = f"filter(candidates, m -> m.level < array({limits})[m.length_class] AND NOT {covered})"
+    inner = "m.piece AND exists(passed, s -> s.start <= m.start AND m.end <= s.end AND s != m)"
+    random = _let(f"filter(passed, m -> NOT ({inner}))", passed=random)
     ordered = f"sort_array(concat(known, transform({random}, m -> {span(len(SHAPES))})))"
     named = f"named_struct('kind', array{KINDS}[s.rank], 'start', s.start, 'end', s.end)"
     return scanned.selectExpr("doc_id", f"transform({ordered}, s -> {named}) AS spans")

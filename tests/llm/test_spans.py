@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+from string import ascii_letters, ascii_uppercase, digits
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +55,26 @@ def test_the_battery_tells_random_tokens_from_patterned_ones(spark):
     assert len(flagged) >= 190 and max(flagged) < len(keys)
 
 
+def test_short_digit_free_and_embedded_keys_are_tested(spark):
+    # The keys are made up for this test.
+    chooser = random.Random(2)
+    forms = [
+        ("seed ", ascii_uppercase + "234567", 16),
+        ("id ", digits + "ABCDEF", 18),
+        ("see ", ascii_letters, 20),
+        ("https://example.org/my-team/", ascii_letters + digits, 24),
+        ("https://example.org/my-team/", ascii_letters + digits + "-_", 40),
+        ("https://example.org/my-team/", ascii_letters + digits + "+/", 40),
+    ]
+    cases = [(lead, "".join(chooser.choices(alphabet, k=size))) for lead, alphabet, size in forms for _ in range(100)]
+    words = "internationalization responsibilities misunderstanding getElementsByTagName /my-team/documentation/overview"
+    docs = documents(spark, [*enumerate(f"{lead}{key} here" for lead, key in cases), (-1, words)])
+    spans = dict(secret_scan.find_secrets(docs).collect())
+    found = [any(s.start <= len(lead) and s.end == len(lead + key) for s in spans[n]) for n, (lead, key) in enumerate(cases)]
+    assert min(sum(found[at : at + 100]) for at in range(0, len(found), 100)) >= 95
+    assert spans[-1] == []
+
+
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from([*"aZ@.+- ()İ1", "25", "256", "1.2", ".3", "b.c", "+1 555", "4111 1111 1111 1111"])))
 def test_anchor_expansion_equals_regular_expressions(pieces):
