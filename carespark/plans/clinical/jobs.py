@@ -21,6 +21,7 @@ from carespark.sources.bundles import (
     only_fields,
     rejected_files,
     typed_bundles,
+    with_placeholders,
 )
 from carespark.sources.listing import read_text_files, reading_small_files
 from carespark.sources.merge import KeyedTable
@@ -152,8 +153,8 @@ def merge_resources(
     """
     spark = files.sparkSession
     store = KeyedTable(spark, table, _STORE_COLUMNS, RESOURCE_KEY, merge_versions, shards=shards)
-    entries = bundle_entries(files, types).select(
-        *RESOURCE_KEY, *VERSION, resource_text("status").alias("status"), F.to_json("resource").alias("content")
+    entries = bundle_entries(files, types, with_content=True).select(
+        *RESOURCE_KEY, *VERSION, resource_text("status").alias("status"), "content"
     )
     staged = tables.publish_table(entries, f"{table}_staging")
 
@@ -170,4 +171,5 @@ def merge_resources(
 
 def stored_entries(spark: SparkSession, table: str) -> DataFrame:
     """A table kept by :func:`merge_resources` as bundle entries, for the patient and billing operators."""
-    return tables.load_table(spark, table).select(*VERSION, *RESOURCE_KEY, F.parse_json("content").alias("resource"))
+    resource = F.parse_json(with_placeholders(F.col("content"))).alias("resource")
+    return tables.load_table(spark, table).select(*VERSION, *RESOURCE_KEY, resource)

@@ -20,6 +20,12 @@ from carespark.functions.once import once
 
 Schemas = Mapping[str, StructType]
 
+# Spark's JSON parsers refuse any longer string.
+_MAX_STRING = 20_000_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# All text from the last match on, then the next string that is too long. Nothing in it backtracks.
+_LONG_STRING = rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_MAX_STRING}}}+")*+)("{_CHARACTER}*+")'
+
 
 def record(*texts: str, **typed: DataType) -> StructType:
     """A struct of text fields followed by typed fields, for writing resource schemas briefly."""
@@ -86,13 +92,39 @@ def only_fields(**fields_by_type: str) -> Schemas:
     }
 
 
+def _placeholder(number: Column) -> Column:
+    return F.format_string('"carespark:long-string:%d"', number)
+
+
+def with_placeholders(text: Column) -> Column:
+    """JSON text in which each string too long to parse reads ``carespark:long-string:<number>``, counted from 1."""
+    # No valid JSON holds this character, so it can mark the places.
+    mark = "\x01"
+    pieces = F.split(F.regexp_replace(text, _LONG_STRING, f"$1{mark}"), mark)
+    numbered = F.transform(pieces, lambda piece, n: F.when(n > 0, F.concat(_placeholder(n), piece)).otherwise(piece))
+    is_long = (F.octet_length(text) > _MAX_STRING) & ~text.contains(mark)
+    return F.when(is_long, F.array_join(numbered, "")).otherwise(text)
+
+
+def _long_strings(text: Column) -> Column:
+    """Each ``literal`` that :func:`with_placeholders` takes out, with its ``placeholder``."""
+    found = F.when(F.octet_length(text) > _MAX_STRING, F.regexp_extract_all(text, F.lit(_LONG_STRING), 2))
+    return F.transform(
+        F.coalesce(found, F.array()),
+        lambda literal, n: F.struct(_placeholder(n + 1).alias("placeholder"), literal.alias("literal")),
+    )
+
+
 def _parse(files: DataFrame, resource_type: str, known_fields: StructType) -> DataFrame:
     """Add ``_entries``: the bundle's resources in entry order as that SQL type, or null for an invalid file.
 
     A valid file is one well-formed JSON object whose ``resourceType`` is ``Bundle``. A variant can hold
-    neither a repeated key nor a huge attachment. A resource with the first, and a bundle with the second,
-    is therefore narrowed to the ``known_fields`` by a parser that skips all others.
+    neither a repeated key nor a huge attachment. The second gives way to a placeholder. What still can't be
+    held is narrowed to the ``known_fields`` by a parser that skips all others.
     """
+    columns = [F.col("_original").alias(name) if name == "content" else name for name in files.columns]
+    files = files.withColumnRenamed("content", "_original")
+    files = files.select("*", once(with_placeholders(F.col("_original")), "content"))
     # The parser stops after one value and would miss text that follows it, unless the value is inside a list.
     parsed = files.select("*", once("try_parse_json(concat('[', content, ',null]'))", "_json"))
     valid = (
@@ -118,7 +150,7 @@ def _parse(files: DataFrame, resource_type: str, known_fields: StructType) -> Da
 
     either = f"CASE WHEN {valid} THEN coalesce({entries}, array()) "
     either += f"WHEN {valid_as_texts} THEN coalesce({one_by_one}, array()) END"
-    return parsed.select(*files.columns, once(either, "_entries"))
+    return parsed.select(*columns, once(either, "_entries"))
 
 
 def _shared_schema(schemas: Schemas) -> StructType:
@@ -171,15 +203,21 @@ def rejected_files(bundles: DataFrame) -> DataFrame:
 
 
 def bundle_entries(
-    files: DataFrame, types: Collection[str] | None = None, schemas: Schemas = TABLE_SCHEMAS
+    files: DataFrame, types: Collection[str] | None = None, schemas: Schemas = TABLE_SCHEMAS, with_content: bool = False
 ) -> DataFrame:
     """One row per resource of the valid bundles, with the whole ``resource`` as a variant.
 
-    ``entry_index`` is the position in the bundle's full entry list, from 0.
+    ``entry_index`` is the position in the bundle's full entry list, from 0. ``with_content`` adds each
+    resource's JSON as ``content``, including the strings for which the variant has only a placeholder.
     """
+    parsed, fields = _parse(files, "variant", _shared_schema(schemas)), "'resource', r"
+    if with_content:
+        parsed = parsed.select("*", once(_long_strings(F.col("content")), "_long"))
+        fields += ", 'content', aggregate(_long, to_json(r), (text, s) -> replace(text, s.placeholder, s.literal))"
+    listed = f"posexplode(transform(_entries, r -> named_struct({fields}))) AS (entry_index, entry)"
     entries = (
-        _parse(files, "variant", _shared_schema(schemas))
-        .selectExpr("path", "modification_time", "posexplode(_entries) AS (entry_index, resource)")
+        parsed.selectExpr("path", "modification_time", listed)
+        .select("path", "modification_time", "entry_index", "entry.*")
         .selectExpr(
             "path AS bundle_path",
             "modification_time",
@@ -187,6 +225,7 @@ def bundle_entries(
             "try_variant_get(resource, '$.resourceType', 'string') AS resource_type",
             "try_variant_get(resource, '$.id', 'string') AS resource_id",
             "resource",
+            *(["content"] if with_content else []),
         )
     )
     kind = F.col("resource_type")

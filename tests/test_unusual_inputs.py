@@ -13,6 +13,7 @@ from carespark.formats import dicom
 from carespark.operators import similarity
 from carespark.operators.genomics import structures
 from carespark.operators.imaging import inventory
+from carespark.plans.clinical.jobs import merge_resources, stored_entries
 from carespark.plans.genomics import jobs
 from carespark.sources import bundles
 from tests.dicom_files import element, make_dicom
@@ -37,6 +38,22 @@ def test_a_huge_attachment_or_a_repeated_key_leaves_a_bundle_valid(spark):
     assert_rows(bundles.bundle_entries(files).select("resource_id"), [("c",), ("p",)] * 2)
 
 
+def test_a_bundle_with_a_huge_attachment_is_stored_whole(spark, namespace):
+    dosage = [{"text": 'one "daily" \\'}]
+    text = bundle(
+        resource("MedicationRequest", "m", dosageInstruction=dosage),
+        resource("Claim", "c", attachment='"DATA\n', use="claim"),
+        resource("Patient", "p", photo="DATA!"),
+    )
+    files = spark.createDataFrame([("huge", moment(0), text)], "path string, modification_time timestamp, content string")
+    files = files.selectExpr("path", "modification_time", "replace(content, 'DATA', repeat(path, 5000001)) AS content")
+    stored = merge_resources(files, f"{namespace}.current", shards=1)
+    contents = dict(stored.selectExpr("resource_id", "replace(content, repeat(bundle_path, 5000001), 'DATA')").collect())
+    assert [json.loads(contents[key]) for key in "mcp"] == [entry["resource"] for entry in json.loads(text)["entry"]]
+    uses = stored_entries(spark, f"{namespace}.current").selectExpr("variant_get(resource, '$.use', 'string')")
+    assert_rows(uses, [(None,), ("claim",), (None,)])
+
+
 def test_a_huge_header_is_profiled(spark):
     meta = json.dumps({"00080060": {"vr": "CS", "Value": ["CT"]}, "00091001": {"vr": "UT", "Value": ["DATA"]}})
     catalog = spark.createDataFrame([(meta, "x")], "meta string, filler string")
