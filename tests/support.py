@@ -10,14 +10,13 @@ import unicodedata
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from carespark.sources.datasets import SCHEMAS
-
 _QUADRATURE = np.polynomial.legendre.leggauss(12)
 
 
@@ -38,8 +37,8 @@ def dataset(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(sql: str, data_dir: str):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
