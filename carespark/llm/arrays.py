@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+FOLD_BYTES = 24 << 20
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 
@@ -48,6 +49,27 @@ def weighted_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def summed(parts: Sequence[pa.Table], keys: Sequence[str]) -> pa.Table:
+    """One row per key of the tables, with all other columns added up."""
+    rows = pa.concat_tables(parts)
+    others = [name for name in rows.column_names if name not in keys]
+    totals = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in others])
+    return totals.rename_columns([*keys, *others])
+
+
+def folded(parts: Iterable[pa.Table], keys: Sequence[str], limit: int = FOLD_BYTES) -> Iterator[pa.Table]:
+    """Add up tables by key as they come, and hand the sums on whenever they have grown to half of ``limit`` bytes."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(table.nbytes for table in held) >= limit:
+            held = [summed(held, keys)]
+            if 2 * held[0].nbytes >= limit:
+                yield held.pop()
+    if held:
+        yield summed(held, keys)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers with the SplitMix64 finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

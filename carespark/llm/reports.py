@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.llm import (
+    context_mixing,
     decontamination,
+    divergence,
     line_dedup,
     mixing,
     near_duplicates,
@@ -18,6 +20,7 @@ from carespark.llm import (
     secret_scan,
     token_files,
     toxicity,
+    unigrams,
 )
 from carespark.llm.corpus import ids_and_texts, load, load_documents
 from carespark.llm.training import in_fold
@@ -127,3 +130,24 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by context mixing and by unigrams, both learned without the ``held_out`` seventh."""
+    docs, held_out = _texts(spark, data_dir), in_fold(7, 2)
+    model, vocabulary = context_mixing.train(docs.where(~held_out)), unigrams.train(docs.where(~held_out))
+    return unigrams.with_scores(context_mixing.with_scores(docs, model), vocabulary).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, how far its words are from each other source of its language, and which it overuses most."""
+    return divergence.source_divergences(load_documents(spark, data_dir))
