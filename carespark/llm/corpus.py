@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from carespark.llm.arrays import release_memory, weighted_slices
-from carespark.session import ship_package, task_slots
+from carespark.session import ship_package, task_slots, temporary_settings
 from carespark.sources import folders
 
 SLICE_BYTES = 2 << 20
@@ -20,6 +22,18 @@ BROADCAST_BYTES = 32 << 20
 _SINGLE_TASK_BYTES = 24 << 20
 
 
+class Measure(NamedTuple):
+    """What :func:`map_texts` takes: a function of a slice of texts, and the columns that it returns."""
+
+    function: Callable[[pa.Array], Sequence]
+    columns: str
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For a moment, send texts to Python in batches that reuse their buffers, unless the user has chosen a size."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES * 7 // 8})
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -136,7 +136,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability by context mixing and by unigrams, both learned without the ``held_out`` seventh."""
     docs, held_out = _texts(spark, data_dir), in_fold(7, 2)
     model, vocabulary = context_mixing.train(docs.where(~held_out)), unigrams.train(docs.where(~held_out))
-    return unigrams.with_scores(context_mixing.with_scores(docs, model), vocabulary).select(
+    return unigrams.with_scores(docs, vocabulary, beside=[context_mixing.scoring(spark, model)]).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -8,7 +8,7 @@ without a shuffle; the other tokens are looked up by a join.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm.arrays import Words, folded, offsets_of
-from carespark.llm.corpus import map_texts, text_slices, unused_name, whole_text
-from carespark.operators.joins import lookup_join
+from carespark.llm.corpus import Measure, map_texts, small_batches, text_slices, unused_name, whole_text
 from carespark.session import ship_package, write_through
 
 COMMON_TOKENS = 250_000
@@ -51,7 +50,8 @@ def train(docs: DataFrame) -> Vocabulary:
     """Count every token of every text. Repeated rows count each time, and a null or empty text has only its end."""
     ship_package(docs.sparkSession)
     partial_counts = docs.select(whole_text().alias("text")).mapInArrow(_count_task, "token string, count long")
-    counts = write_through(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        counts = write_through(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     ends = F.sum(F.when(F.col("token") == _END, F.col("count")))
     return Vocabulary(counts, *(total or 0 for total in counts.agg(F.sum("count"), F.count("*"), ends).first()))
 
@@ -67,12 +67,17 @@ def _common(vocabulary: Vocabulary, most: int) -> pa.Table:
 
 
 def with_scores(
-    docs: DataFrame, vocabulary: Vocabulary, name: str = "base_score", common_tokens: int = COMMON_TOKENS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    name: str = "base_score",
+    common_tokens: int = COMMON_TOKENS,
+    beside: Sequence[Measure] = (),
 ) -> DataFrame:
     """Replace each ``text`` by its ``n_tokens``, its ``n_known`` tokens, and the decimal logarithm of its probability.
 
     A token counted ``c`` times has the probability ``(c + 1) / (tokens + distinct + 1)``. ``common_tokens`` bounds
     the broadcast and changes no result. Every row stays, whatever its id and however often it repeats.
+    Models to compare with can be scored ``beside`` this one, in the same pass over the texts.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common(vocabulary, common_tokens))
     rare, row, ends = unused_name(docs, "rare"), unused_name(docs, "row"), vocabulary.texts
@@ -89,12 +94,15 @@ def with_scores(
             words.counts - np.diff(rare_offsets) + (ends > 0),
             np.bincount(words.rows, np.log10(counts + 1)[words.codes], len(texts)) + math.log10(ends + 1),
             pa.ListArray.from_arrays(rare_offsets, words.vocabulary.take(words.codes[is_rare])),
+            *(column for measure in beside for column in measure.function(texts)),
         ]
 
-    columns = f"n_tokens long, n_known long, {name} double, {rare} array<string>"
-    settled = map_texts(docs, settle_common, columns, keep_text=False)
-    settled = write_through(settled.withColumn(row, F.monotonically_increasing_id()))
-    found = lookup_join(settled.select(row, F.explode(rare).alias("token")), vocabulary.counts, ["token"])
+    columns = [f"n_tokens long, n_known long, {name} double, {rare} array<string>", *(m.columns for m in beside)]
+    settled = map_texts(docs, settle_common, ", ".join(columns), keep_text=False)
+    with small_batches(docs.sparkSession):
+        settled = write_through(settled.withColumn(row, F.monotonically_increasing_id()))
+    # Only an unknown or very long token can still be hot, and this plain join is one that adaptive execution splits.
+    found = settled.select(row, F.explode(rare).alias("token")).join(vocabulary.counts, "token")
     rest = found.groupBy(row).agg(F.expr("struct(count(*) AS known, sum(log10(count + 1)) AS logs)").alias(rare))
     normaliser = F.col("n_tokens") * math.log10(vocabulary.tokens + vocabulary.distinct + 1)
     totals = {
