@@ -10,13 +10,15 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from pathlib import Path
 from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from carespark.sources import folders
+from carespark.sources import folders, storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -86,13 +88,67 @@ def _shared_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder inside the cluster's shared checkpoint folder."""
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder inside the cluster's shared checkpoint folder, which no workspace removes."""
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class Workspace:
+    """Scratch space that one job owns; see :func:`workspace`. Its folder is made when it is first needed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._outside = spark, copy_context()
+        self._folder: folders.OwnFolder | None = None
+        self._opening = Lock()
+
+    @property
+    def path(self) -> str:
+        with self._opening:
+            if self._folder is None:
+                self._folder = folders.OwnFolder(self._spark, _shared_root(self._spark), storage.WORKSPACE_LABEL)
+                folders.write_file(self._spark, f"{self._folder.path}/{storage.OPEN_MARK}")
+        return self._folder.path
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Store a result outside this workspace, so that it can still be read after the release."""
+        return self._outside.copy().run(write_through, result)
+
+    def release(self) -> None:
+        if self._folder is not None:
+            # Tasks of a failed job may still be running. Once the mark is gone, they take back what they write.
+            self._folder.discard(storage.OPEN_MARK)
+            self._folder.discard()
+
+
+_workspace: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Put all scratch data of a block into one new folder, and remove that folder when the block ends or fails.
+
+    That covers :func:`scratch_folder`, :func:`write_through` and :func:`cut_lineage`, and so every working copy
+    that an operator makes. A DataFrame built on them is unreadable afterwards, so publish or ``keep`` results.
+    """
+    space = Workspace(spark)
+    before = _workspace.set(space)
+    try:
+        yield space
+    finally:
+        _workspace.reset(before)
+        space.release()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder inside the open workspace, or else inside the cluster's shared checkpoint folder."""
+    space = _workspace.get()
+    return f"{space.path}/{label}-{uuid.uuid4().hex}" if space else lasting_folder(spark, label)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, where it outlives any executor."""
+    if _workspace.get():
+        return write_through(df)
     _shared_root(df.sparkSession)
     return df.checkpoint()
 
@@ -130,7 +186,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(buffer, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        target = scratch_folder(spark, package.name) + ".zip"
+        target = lasting_folder(spark, package.name) + ".zip"
         folders.write_file(spark, target, buffer.getvalue())
         context.addPyFile(target.removeprefix("file:"))
         _contexts_with_package.add(context)
@@ -138,6 +194,6 @@ def ship_package(spark: SparkSession) -> None:
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
-    actions = [inheritable_thread_target(spark)(action) for action in actions]
+    actions = [inheritable_thread_target(spark)(partial(copy_context().run, action)) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         return [future.result() for future in [pool.submit(action) for action in actions]]

@@ -47,7 +47,7 @@ def stored_by_path(files: DataFrame) -> DataFrame:
     """Swap each row's ``content`` for the ``local_path`` of a copy in the shared scratch space.
 
     Jobs that join their files do this first, so that no shuffle carries file bytes. Rows that are
-    files on storage already are returned as they are.
+    files on storage already are returned as they are. Call it inside a ``workspace``, which removes the copies.
     """
     if "content" not in files.columns:
         return files

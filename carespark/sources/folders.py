@@ -74,6 +74,7 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{label}.{uuid.uuid4().hex}"
 
-    def discard(self) -> None:
-        system, location = _locate(self._spark, self.path)
+    def discard(self, name: str = "") -> None:
+        """Remove the folder, or only the file of that name in it."""
+        system, location = _locate(self._spark, f"{self.path}/{name}")
         system.delete(location, True)

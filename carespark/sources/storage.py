@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import errno
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import lru_cache
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,6 +19,10 @@ from pyarrow import fs
 from carespark.formats import BadFile
 
 BLOCK_BYTES = 1 << 20
+# How a job's workspace is named, and the file that it holds until it is released.
+WORKSPACE_LABEL, OPEN_MARK = "workspace", "_open"
+_WORKSPACE = re.compile(rf".*/{WORKSPACE_LABEL}\.[0-9a-f]{{32}}/", re.DOTALL)
+_LISTED_AT_ONCE = 1000
 _REMOTE = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)/(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Failures that say the path names no file. Any other failure may pass, so it fails the task for a retry.
@@ -52,10 +58,21 @@ def file_info(path: str | None) -> fs.FileInfo | None:
     return info if info.is_file else None
 
 
-def list_folder(path: str, may_be_gone: bool = False) -> list[fs.FileInfo]:
-    """What lies directly inside a folder."""
+def list_folder(path: str, may_be_gone: bool = False) -> Iterator[fs.FileInfo]:
+    """What lies directly inside a folder. On mounted storage, even a huge folder is never held in memory."""
     system, inner = _locate(f"{path}/")
-    return system.get_file_info(fs.FileSelector(inner, allow_not_found=may_be_gone))
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(inner, allow_not_found=may_be_gone))
+        return
+    with suppress(*[FileNotFoundError] * may_be_gone), os.scandir(inner) as entries:
+        while paths := [entry.path for entry in islice(entries, _LISTED_AT_ONCE)]:
+            yield from system.get_file_info(paths)
+
+
+def look_up(folder: str, names: Iterable[str]) -> list[fs.FileInfo]:
+    """What a folder has under these names, without listing it. An absent name is neither a file nor a folder."""
+    system, inner = _locate(f"{folder}/")
+    return system.get_file_info([inner + name for name in names])
 
 
 def is_folder(entry: fs.FileInfo) -> bool:
@@ -85,20 +102,38 @@ def read_bytes(source: bytes | str | None) -> bytes:
         return file.read()
 
 
+def fetched_if_small(source: bytes | str | None, limit: int = 16 * BLOCK_BYTES) -> bytes | str:
+    """For a file that is about to be read twice: its bytes if there are at most ``limit``, else the source itself."""
+    if isinstance(source, bytes):
+        return source
+    with open_file(source) as file:
+        return file.read() if file.size() <= limit else source
+
+
 def blocks(file: BinaryIO | pa.NativeFile) -> Iterator[bytes]:
     """The rest of an open file in pieces of bounded size."""
     while block := file.read(BLOCK_BYTES):
         yield block
 
 
+def _is_released(path: str) -> bool:
+    space = _WORKSPACE.match(path)
+    return space is not None and file_info(space[0] + OPEN_MARK) is None
+
+
 @contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """A writer whose file appears only once it is whole, so lost and repeated tasks leave no torn file."""
+def create_file(path: str, buffered: bool = False) -> Iterator[pa.NativeFile]:
+    """A writer whose file appears only once it is whole, so lost and repeated tasks leave no torn file.
+
+    A task that outlives its failed job leaves nothing in the job's released workspace.
+    """
+    if _is_released(path):
+        raise OSError("The job's workspace has been released")
     system, inner = _locate(path)
     folder = posixpath.dirname(inner)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.part"
-    stream = system.open_output_stream(draft, compression=None)
+    stream = system.open_output_stream(draft, compression=None, buffer_size=BLOCK_BYTES if buffered else None)
     try:
         with stream:
             yield stream
@@ -106,6 +141,9 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
         system.delete_file(draft)
         raise
     system.move(draft, inner)
+    if _is_released(path):
+        with suppress(FileNotFoundError):
+            system.delete_file(inner)
 
 
 def write_bytes(path: str, content: bytes) -> None:

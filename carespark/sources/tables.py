@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carespark.session import cut_lineage, run_together, scratch_folder
+from carespark.session import run_together, scratch_folder, workspace, write_through
 from carespark.sources import folders
 from carespark.validation import require_choice
 
@@ -25,7 +25,7 @@ LOAD_ID = "load_id"
 WRITE_MODES = ("append", "overwrite")
 WRITE_DEFAULTS = {"compression": "zstd", "maxRecordsPerFile": 1_000_000, "partitionOverwriteMode": "static"}
 # The names that Spark or this library puts directly into a table's folder.
-_TABLE_FILE = re.compile(r"part-.*\.parquet|\w+=.*|_(SUCCESS|temporary|drafts|merges)|\..*\.crc|\.spark-staging-.*")
+_TABLE_FILE = re.compile(r"part-.*\.parquet|\w+=.*|_(SUCCESS|temporary|drafts)|\..*\.crc|\.spark-staging-.*")
 
 
 def quoted(name: str) -> str:
@@ -190,8 +190,9 @@ def save_table(
     create_table(df.sparkSession, table, df.schema.toNullable().toDDL(), location)
     try:
         # An overwrite clears the table first, so its rows must be complete and accepted before it starts.
-        rows = cut_lineage(checked) if mode == "overwrite" else checked
-        insert_rows(_fit_to_table(rows, table, widen), table, mode, options)
+        with workspace(df.sparkSession):
+            rows = write_through(checked) if mode == "overwrite" else checked
+            insert_rows(_fit_to_table(rows, table, widen), table, mode, options)
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise

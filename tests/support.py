@@ -110,6 +110,12 @@ def put_files(folder, files: dict, seconds: int | None = None) -> str:
     return str(folder)
 
 
+def scratch_files(spark) -> set[Path]:
+    """The files in the session's shared folder, apart from the library's own code."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {Path(folder, name) for folder, _, names in os.walk(shared) for name in names if "carespark-" not in name}
+
+
 def file_rows(spark, files: dict):
     return spark.createDataFrame(list(files.items()), "path string, content binary")
 
