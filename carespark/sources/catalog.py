@@ -42,14 +42,22 @@ def with_path_columns(files: DataFrame, base: str = "") -> DataFrame:
 
 
 def list_files(
-    spark: SparkSession, folder: str, pattern: str = "*", recurse: bool = True, detect_type: bool = False
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    recurse: bool = True,
+    detect_type: bool = False,
+    hidden: bool = False,
+    empty: bool = False,
 ) -> DataFrame:
     """A catalog row for every file of a folder or glob whose name fits ``pattern``.
 
     No file is opened unless ``detect_type`` is on, and then only its first bytes are read. The rows are
-    dealt out to all tasks, ready for operators that open the files.
+    dealt out to all tasks, ready for operators that open the files. ``hidden`` includes names that start with
+    ``.`` or ``_``, and ``empty`` includes files without bytes.
     """
-    files = with_path_columns(deal_files(walk_folder(spark, folder, pattern, recurse)), base_folder(spark, folder))
+    listed = walk_folder(spark, folder, pattern, recurse, hidden=hidden, empty=empty)
+    files = with_path_columns(deal_files(listed), base_folder(spark, folder))
     return with_file_type(files) if detect_type else files
 
 
@@ -62,7 +70,8 @@ class ImageCatalog:
     """The names of a catalog table, its side tables and the folder that holds their working files.
 
     ``<table>_unzip`` says which archive each object came from, ``<table>_autoseg_result`` holds what the
-    segmentation model answered, and ``<table>_quarantine`` lists masks that could not be read.
+    segmentation model answered, ``<table>_quarantine`` lists masks that could not be read, and
+    ``<table>_reports`` has the written reports on X-rays.
     """
 
     def __init__(self, spark: SparkSession, table: str, storage: str):
@@ -70,6 +79,7 @@ class ImageCatalog:
         self.lineage_table = f"{table}_unzip"
         self.result_table = f"{table}_autoseg_result"
         self.quarantine_table = f"{table}_quarantine"
+        self.report_table = f"{table}_reports"
         self.storage = folders.qualify(spark, storage)
         self.unzipped_folder = f"{self.storage}/unzipped"
         self.checkpoint_folder = f"{self.storage}/checkpoints"

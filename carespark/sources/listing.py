@@ -1,29 +1,27 @@
 """Finding the files of a folder tree.
 
 Spark's file source, behind :func:`scan_folder`, can read contents and follow new arrivals, but it keeps
-the whole listing in one process. :func:`walk_folder` leaves the listing on the cluster, for image
-archives with more files than one process can hold. Both leave out empty files and names that start
-with ``.`` or ``_``, and both give ``path``, ``modification_time`` and ``length`` in the same form.
+the whole listing in one process, and never sees empty files or names that start with ``.`` or ``_``.
+:func:`walk_folder` lists folders and globs on the executors, and can include those files. Both give
+``path``, ``modification_time`` and ``length`` in the same form.
 """
 
 from __future__ import annotations
 
-import fnmatch
-import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.functions import paths
 from carespark.operators.rowwise import flat_map_rows
 from carespark.operators.sizing import deal_files
 from carespark.session import task_slots, temporary_settings, write_through
-from carespark.sources import folders, storage
+from carespark.sources import folders, globs, storage
 from carespark.sources.files import with_content
 from carespark.validation import require_positive
 
@@ -36,9 +34,15 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _base_and_routes(spark: SparkSession, location: str) -> tuple[str, list[globs.Route]]:
+    """A folder is taken by its name, whatever signs that holds. A single file has no routes."""
+    base, routes = (location, [()]) if folders.is_folder(spark, location) else globs.split(str(location))
+    return folders.qualify(spark, base), routes
+
+
 def base_folder(spark: SparkSession, location: str) -> str:
     """The full name, with a closing slash, of a folder or of the part of a glob before its first wildcard."""
-    return folders.qualify(spark, re.sub(r"[^/]*[*?\[{].*", "", str(location)) or ".") + "/"
+    return _base_and_routes(spark, location)[0] + "/"
 
 
 def reading_small_files(spark: SparkSession, location: str) -> AbstractContextManager:
@@ -76,31 +80,50 @@ def scan_folder(
     return files.withColumnRenamed("modificationTime", "modification_time")
 
 
-def _name_matcher(pattern: str) -> re.Pattern:
-    """A name pattern as Spark reads it, with ``*``, ``?``, ``[a-z]``, ``[^a]`` and ``{one,other}``."""
-    pieces = re.split(r"\{([^{}]*)\}", pattern.replace("[^", "[!"))
-    choices = [piece.split(",") if index % 2 else [piece] for index, piece in enumerate(pieces)]
-    return re.compile("|".join(fnmatch.translate("".join(choice)) for choice in product(*choices)))
+@dataclass(frozen=True)
+class _Choice:
+    """Which files a walk reports."""
 
+    pattern: str
+    recurse: bool
+    hidden: bool
+    empty: bool
 
-def _walk(wanted: re.Pattern, recurse: bool, most_folders: int, start: str) -> Iterator[tuple]:
-    """Inside a task: the files of the first folders below ``start``, then the folders that weren't reached."""
-    waiting = deque([start])
-    for _ in range(most_folders):
-        folder = waiting.popleft()
-        # A worker that can't reach the storage must fail, and not report an empty folder.
-        for entry in storage.list_folder(folder, may_be_gone=folder != start):
+    def entries(self, folder: str, routes: Sequence[globs.Route], may_be_gone: bool) -> Iterator[tuple]:
+        """A folder's chosen files, and the subfolders worth entering with the routes that lead on from them.
+
+        An empty route means that the glob has matched the folder, so that all of its files count.
+        """
+        is_matched, wanted = not all(routes), globs.matcher(self.pattern)
+        if not is_matched and all(globs.is_literal(route[0]) for route in routes):
+            entries = storage.look_up(folder, {route[0] for route in routes})
+        else:
+            entries = storage.list_folder(folder, may_be_gone)
+        for entry in entries:
             name = entry.base_name
-            if name.startswith((".", "_")):
-                continue
-            if entry.is_file and entry.size and wanted.match(name):
-                yield f"{folder}/{name}", entry.mtime_ns // 1_000_000, entry.size, False
-            elif recurse and storage.is_folder(entry):
-                waiting.append(f"{folder}/{name}")
-        if not waiting:
-            break
-    for folder in waiting:
-        yield folder, None, None, True
+            is_shown = self.hidden or not name.startswith((".", "_"))
+            fitting = (route for route in routes if route and globs.matcher(route[0]).match(name))
+            onward = {tuple(route[1:]) for route in fitting if is_shown or route[0][0] == name[0]}
+            if is_matched and is_shown and (entry.is_file or self.recurse):
+                onward.add(())
+            if entry.is_file and () in onward and (entry.size or self.empty) and wanted.match(name):
+                yield f"{folder}/{name}", entry.mtime_ns // 1_000_000, entry.size, None
+            elif onward and storage.is_folder(entry):
+                yield f"{folder}/{name}", None, None, sorted(onward)
+
+
+def _walk(choice: _Choice, most_folders: int, start: str, routes: Sequence[globs.Route]) -> Iterator[tuple]:
+    """Inside a task: the files of the first folders below ``start``, and the further folders with their routes."""
+    waiting, room = deque([(start, routes)]), most_folders - 1
+    while waiting:
+        folder, routes = waiting.popleft()
+        # A worker that can't reach the storage must fail, and not report an empty folder.
+        for path, millis, length, onward in choice.entries(folder, routes, may_be_gone=folder != start):
+            if onward and room:
+                waiting.append((path, onward))
+                room -= 1
+            else:
+                yield path, millis, length, onward
 
 
 def walk_folder(
@@ -109,29 +132,38 @@ def walk_folder(
     pattern: str = "*",
     recurse: bool = True,
     folders_per_walk: int = FOLDERS_PER_WALK,
+    hidden: bool = False,
+    empty: bool = False,
+    may_match_nothing: bool = False,
 ) -> DataFrame:
-    """One row per file below a folder whose name fits ``pattern``, listed by the executors. No file is opened.
+    """One row per file of a folder or glob whose name fits ``pattern``, listed by the executors. No file is opened.
 
     A task walks breadth first and stops after ``folders_per_walk`` folders. Those it didn't reach are
     dealt out again, so even a lopsided tree is shared by all tasks after a few passes. Each pass is
-    saved, so files that arrive later never change the result. A glob is left to Spark's own listing.
+    saved, so files that arrive later never change the result. Folders that a glob rules out are never entered.
+
+    ``hidden`` includes names that start with ``.`` or ``_``, which a glob otherwise has to spell out, and
+    ``empty`` includes files without bytes. A glob without any file is most likely mistyped, so it raises
+    FileNotFoundError unless it ``may_match_nothing``.
     """
     require_positive(folders_per_walk=folders_per_walk)
-    if not folders.is_folder(spark, location):
+    base, routes = _base_and_routes(spark, location)
+    if not routes:
         return scan_folder(spark, location, pattern, recurse).drop("content")
 
-    walk = partial(_walk, _name_matcher(pattern), recurse, folders_per_walk)
-    schema = "path string, millis bigint, length bigint, is_unlisted boolean"
-    starts = spark.range(1, numPartitions=1).select(F.lit(folders.qualify(spark, location)).alias("path"))
+    walk = partial(_walk, _Choice(pattern, recurse, hidden, empty), folders_per_walk)
+    schema = "path string, millis bigint, length bigint, routes array<array<string>>"
+    listing = flat_map_rows(spark.range(1, numPartitions=1), lambda _: walk(base, routes), ["id"], schema, keep=[])
     passes = []
     while True:
-        entries = write_through(flat_map_rows(starts, walk, ["path"], schema, keep=[]))
-        passes.append(entries.where("NOT is_unlisted"))
-        unlisted = entries.where("is_unlisted").select("path")
-        if unlisted.isEmpty():
+        seen = Observation()
+        passes.append(write_through(listing.observe(seen, F.count("routes").alias("unlisted"))))
+        if not seen.get["unlisted"]:
             break
-        starts = deal_files(unlisted)
-    files = reduce(DataFrame.union, passes)
+        listing = flat_map_rows(deal_files(passes[-1].dropna(subset="routes")), walk, ["path", "routes"], schema, [])
+    files = reduce(DataFrame.union, passes).where("routes IS NULL")
+    if routes != [()] and not may_match_nothing and files.isEmpty():
+        raise FileNotFoundError(f"No file matches {location}")
     return files.select("path", F.timestamp_millis("millis").alias("modification_time"), "length")
 
 
@@ -140,16 +172,14 @@ def read_text_files(
     location: str,
     pattern: str = "*",
     files_per_trigger: int | None = None,
-    walk: bool = False,
+    walk: bool = True,
 ) -> DataFrame:
     """Whole UTF-8 files as a relative ``path``, a ``modification_time`` and their ``content``.
 
-    With ``files_per_trigger`` the result is a stream. With ``walk``, for a folder with too many files
-    for one process to list, the executors list the files and open them by path.
+    The executors list the files and open them by path. Spark's file source does it instead without ``walk``,
+    for storage that only Spark can reach, and with ``files_per_trigger``, which makes the result a stream.
     """
-    if walk and files_per_trigger is not None:
-        raise ValueError("A walk lists a folder once and can't be a stream")
-    if walk:
+    if walk and files_per_trigger is None:
         files = with_content(deal_files(walk_folder(spark, location, pattern)), "path")
     else:
         files = scan_folder(spark, location, pattern, files_per_trigger=files_per_trigger)

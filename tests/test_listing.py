@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from carespark.sources import folders, listing
+from carespark.sources import folders, globs, listing, storage
 from tests.support import assert_rows, put_files, rows_of
 
 
@@ -32,8 +32,55 @@ def test_a_walk_in_many_passes_loses_and_doubles_nothing(spark, tree):
     assert_rows(listing.walk_folder(spark, tree, folders_per_walk=2), scanned)
 
 
+@pytest.mark.parametrize(
+    ("glob", "recurse", "count"),
+    [
+        ("*.dcm", True, 2),
+        ("big/site/p1?/*.dcm", True, 10),
+        ("b*/*/p[^12]", True, 8),
+        ("{1/2/3,big/site/p{3,4}}/*", True, 3),
+        ("{1/2/3,big/site/p{3,4}}/*", False, 2),
+    ],
+)
+def test_a_glob_finds_what_spark_finds_without_its_listing(spark, tree, monkeypatch, glob, recurse, count):
+    scanned = rows_of(listing.scan_folder(spark, f"{tree}/{glob}", recurse=recurse).drop("content"))
+    assert len(scanned) == count
+    monkeypatch.delattr(listing, "scan_folder")
+    assert_rows(listing.walk_folder(spark, f"{tree}/{glob}", recurse=recurse, folders_per_walk=4), scanned)
+
+
+def test_a_glob_lists_only_the_folders_that_its_wildcards_need(tree, monkeypatch):
+    listed, list_folder = [], storage.list_folder
+    monkeypatch.setattr(storage, "list_folder", lambda folder, _: listed.append(folder) or list_folder(folder))
+    base, routes = globs.split(f"{tree}/b*/site/p2?/2[05].dcm")
+    found = list(listing._walk(listing._Choice("*", True, False, False), 99, base.rstrip("/"), routes))
+    assert len(found) == 2
+    assert sorted(listed) == [tree, f"{tree}/big/site", *[f"{tree}/big/site/p{n}" for n in range(20, 30)]]
+
+
+@pytest.mark.parametrize(
+    ("location", "options", "names"),
+    [
+        ("", {"hidden": True, "pattern": "*e[nm]*"}, [".hidden.dcm", "_staging/seen.dcm", "a b/.cache/seen.dcm"]),
+        ("", {"empty": True, "pattern": "*e[nm]*"}, ["empty.dcm"]),
+        ("/_st*/*", {}, ["_staging/seen.dcm"]),
+        ("/a*/x:*", {}, ["a b/x:1_é.txt"]),
+    ],
+)
+def test_files_that_spark_skips_can_be_listed(spark, tree, location, options, names):
+    found = listing.walk_folder(spark, tree + location, **options)
+    assert_rows(found.select("path"), [(f"file:{tree}/{name}",) for name in names])
+
+
+def test_a_folder_is_taken_by_its_name_and_a_glob_must_match(spark, tmp_path):
+    folder = put_files(tmp_path / "scans [2025]", {"a.json": "{}"})
+    assert_rows(listing.read_text_files(spark, folder).select("path", "content"), [("a.json", "{}")])
+    with pytest.raises(FileNotFoundError):
+        listing.walk_folder(spark, f"{tmp_path}/*/*.jsno")
+
+
 def test_texts_are_the_same_either_way(spark, tree):
-    assert_rows(listing.read_text_files(spark, tree, walk=True), rows_of(listing.read_text_files(spark, tree)))
+    assert_rows(listing.read_text_files(spark, tree), rows_of(listing.read_text_files(spark, tree, walk=False)))
 
 
 def test_files_that_arrive_later_leave_a_walk_unchanged(spark, tmp_path):
