@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.operators.ordering import latest_per_key
+from carespark.sources.tables import LOAD_ID
 
 RESOURCE_KEY = ("resource_type", "resource_id")
 # The latest file wins, then the greatest path, then the last entry.
@@ -32,12 +33,12 @@ def current_versions(entries: DataFrame, **fields_by_type: Mapping[str, Column])
     return latest_per_key(narrow, RESOURCE_KEY, VERSION).drop(*VERSION)
 
 
-def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keep the newer of a stored and an incoming version, and set ``change`` to ``updated`` on a replacement.
+def merge_versions(loads: DataFrame) -> DataFrame:
+    """The newest version of each resource in numbered loads, with ``change`` set to ``updated`` if it replaced one.
 
-    A stored row that is as new as the incoming one stays as it is, so merging twice changes nothing.
+    Of equal versions the one that was loaded first stays, so merging twice changes nothing.
     """
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
-    merged = latest_per_key(both, RESOURCE_KEY, [*VERSION, "_stored"], F.bool_or("_stored").alias("_known"))
-    change = F.expr("if(_known AND NOT _stored, 'updated', change)")
-    return merged.withColumn("change", change).drop("_stored", "_known")
+    numbered = loads.withColumn("_earlier", -F.substring_index(LOAD_ID, "-", 1).cast("long")).drop(LOAD_ID)
+    merged = latest_per_key(numbered, RESOURCE_KEY, [*VERSION, "_earlier"], F.max("_earlier").alias("_earliest"))
+    change = F.expr("if(_earlier = _earliest, change, 'updated')")
+    return merged.withColumn("change", change).drop("_earlier", "_earliest")

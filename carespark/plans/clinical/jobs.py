@@ -8,11 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carespark.functions.exact_json import with_parsed
 from carespark.functions.fhir import resource_text
-from carespark.operators.clinical import flatten
+from carespark.operators.clinical import bulk, flatten
 from carespark.operators.clinical.versions import RESOURCE_KEY, VERSION, merge_versions
-from carespark.session import cut_lineage, run_together
-from carespark.sources import tables
+from carespark.session import run_together, workspace, write_through
+from carespark.sources import bulk_files, tables
 from carespark.sources.bundles import (
     RESOURCE_TYPES,
     TABLE_SCHEMAS,
@@ -21,7 +22,6 @@ from carespark.sources.bundles import (
     only_fields,
     rejected_files,
     typed_bundles,
-    with_placeholders,
 )
 from carespark.sources.listing import read_text_files, reading_small_files
 from carespark.sources.merge import KeyedTable
@@ -47,19 +47,20 @@ _STORE_COLUMNS = (
 )
 
 
-def publish_flat_tables(spark: SparkSession, files: str, namespace: str, walk: bool = False) -> DataFrame:
+def publish_flat_tables(spark: SparkSession, files: str, namespace: str, walk: bool = True) -> DataFrame:
     """Publish condition, claim, medication and practitioner tables from a folder or glob of bundles.
 
     The tables in ``namespace`` are replaced, and files that aren't bundles go to ``rejected_files``.
     Returns an account of every file: whether it was valid, and its rows in each published table.
-    With ``walk``, for tens of millions of files, the executors list the folder.
+    The executors list and open the files; without ``walk``, Spark's file source does.
     """
-    with reading_small_files(spark, files):
-        bundles = cut_lineage(typed_bundles(read_text_files(spark, files, walk=walk), schemas=_FLAT_SCHEMAS))
-    outputs = {name: make(bundles) for name, (_, make) in FLAT_TABLES.items()}
-    published = tables.publish_tables(spark, namespace, {**outputs, "rejected_files": rejected_files(bundles)})
+    with workspace(spark) as space, reading_small_files(spark, files):
+        bundles = write_through(typed_bundles(read_text_files(spark, files, walk=walk), schemas=_FLAT_SCHEMAS))
+        outputs = {name: make(bundles) for name, (_, make) in FLAT_TABLES.items()}
+        publish = partial(tables.publish_tables, spark, namespace, {**outputs, "rejected_files": rejected_files(bundles)})
+        published, listed = run_together(spark, [publish, partial(space.keep, bundles.select("bundle_path", "valid"))])
 
-    rows = bundles.select("bundle_path", "valid", F.lit("").alias("table"))
+    rows = listed.withColumn("table", F.lit(""))
     for name in FLAT_TABLES:
         rows = rows.union(published[name].select("bundle_path", F.lit(True), F.lit(name)))
     counts = [F.count_if(F.col("table") == name).alias(label) for name, (label, _) in FLAT_TABLES.items()]
@@ -84,23 +85,23 @@ def store_resources(
     require_choice("mode", mode, tables.WRITE_MODES)
     spark = files.sparkSession
     bundles = typed_bundles(files, types, schemas).where("valid")
-    if buckets:
-        bundles = bundles.repartition(buckets, "bundle_id")
-    if len(types) > 1:
-        bundles = cut_lineage(bundles)
 
-    def store(kind: str) -> DataFrame:
+    def store(parsed: DataFrame, kind: str) -> DataFrame:
         table = f"{namespace}.{prefix}{kind}"
-        rows = bundles.select("bundle_id", "bundle_path", "modification_time", kind)
+        rows = parsed.select("bundle_id", "bundle_path", "modification_time", kind)
+        if mode == "overwrite" and buckets:
+            return tables.publish_table(rows.repartition(buckets, "bundle_id"), table, (buckets, "bundle_id"))
         if mode == "overwrite":
-            return tables.publish_table(rows, table, (buckets, "bundle_id") if buckets else None)
+            return tables.publish_table(rows, table)
         tables.create_table(spark, table, rows.schema.toNullable().toDDL())
         stored = tables.load_table(spark, table).select("bundle_id")
         tables.save_table(rows.join(stored, "bundle_id", "left_anti"), table)
         return tables.load_table(spark, table)
 
     tables.create_namespace(spark, namespace)
-    return dict(zip(types, run_together(spark, [partial(store, kind) for kind in types])))
+    with workspace(spark):
+        parsed = write_through(bundles) if len(types) > 1 else bundles
+        return dict(zip(types, run_together(spark, [partial(store, parsed, kind) for kind in types])))
 
 
 def publish_resource_tables(
@@ -110,14 +111,14 @@ def publish_resource_tables(
     types: Collection[str] = RESOURCE_TYPES,
     mode: str = "overwrite",
     buckets: int | None = None,
-    walk: bool = False,
+    walk: bool = True,
 ) -> DataFrame:
     """Store a folder or glob of bundles as one table per resource type, for later SQL.
 
     Returns what the tables hold: per bundle and type, the number and the ids of its resources.
-    With ``walk``, for tens of millions of files, the executors list the folder.
+    The executors list and open the files; without ``walk``, Spark's file source does.
     """
-    with reading_small_files(spark, files):
+    with workspace(spark), reading_small_files(spark, files):
         stored = store_resources(read_text_files(spark, files, walk=walk), namespace, types, mode, buckets=buckets)
     contents = [
         table.selectExpr(
@@ -138,12 +139,13 @@ def flag_duplicates(incoming: DataFrame, namespace: str, resource_type: str) ->
     return flatten.flag_existing(staged, stored, resource_type, f"{resource_type.lower()}_id")
 
 
+def resource_store(spark: SparkSession, table: str) -> KeyedTable:
+    """The table that :func:`merge_resources` keeps, for loading or compacting it."""
+    return KeyedTable(spark, table, merge_versions)
+
+
 def merge_resources(
-    files: DataFrame,
-    table: str,
-    types: Collection[str] = RESOURCE_TYPES,
-    baseline: bool = False,
-    shards: int | None = None,
+    files: DataFrame, table: str, types: Collection[str] = RESOURCE_TYPES, baseline: bool = False
 ) -> DataFrame:
     """Merge bundle files into a table that keeps the current version of every resource, and return it.
 
@@ -152,7 +154,7 @@ def merge_resources(
     The delivery is staged in ``<table>_staging``; its entries without an id go to ``<table>_unidentified``.
     """
     spark = files.sparkSession
-    store = KeyedTable(spark, table, _STORE_COLUMNS, RESOURCE_KEY, merge_versions, shards=shards)
+    store = resource_store(spark, table).create(_STORE_COLUMNS)
     entries = bundle_entries(files, types, with_content=True).select(
         *RESOURCE_KEY, *VERSION, resource_text("status").alias("status"), "content"
     )
@@ -165,11 +167,25 @@ def merge_resources(
         tables.save_table(unidentified.join(earlier, list(VERSION), "left_anti"), f"{table}_unidentified")
 
     changes = staged.where("resource_id IS NOT NULL").withColumn("change", F.lit("kept" if baseline else "inserted"))
-    run_together(spark, [set_aside, partial(store.merge_saved, changes)])
+    run_together(spark, [set_aside, partial(store.merge, changes)])
     return store.load()
 
 
 def stored_entries(spark: SparkSession, table: str) -> DataFrame:
     """A table kept by :func:`merge_resources` as bundle entries, for the patient and billing operators."""
-    resource = F.parse_json(with_placeholders(F.col("content"))).alias("resource")
-    return tables.load_table(spark, table).select(*VERSION, *RESOURCE_KEY, resource)
+    current = resource_store(spark, table).load().select(*VERSION, *RESOURCE_KEY, "content")
+    return with_parsed(current, "content", "resource").drop("content")
+
+
+def export_bulk(
+    spark: SparkSession, files: str, target_folder: str, file_bytes: int = bulk_files.FILE_BYTES, walk: bool = True
+) -> DataFrame:
+    """Export the current version of every resource in a folder or glob of bundles as newline-delimited JSON.
+
+    Resources stay whole, and ``urn:uuid:`` references become ``Type/ID``, so that they work outside their
+    bundle. Each file holds one type. Invalid files, entries left out and references left unchanged are
+    reported in ``issues.*.jsonl``. Returns the files that ``manifest.json`` lists, with their numbers of lines.
+    """
+    with workspace(spark), reading_small_files(spark, files):
+        bulk_files.write_export(*bulk.bulk_lines(read_text_files(spark, files, walk=walk)), target_folder, file_bytes)
+    return bulk_files.read_manifest(spark, target_folder)

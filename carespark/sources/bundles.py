@@ -2,7 +2,8 @@
 
 The input is one row per file, with ``path``, ``modification_time`` and the JSON ``content``. Each file
 is parsed once, into either of two shapes: :func:`typed_bundles` has a row per file with a typed list
-per resource type, and :func:`bundle_entries` has a row per resource.
+per resource type, and :func:`bundle_entries` has a row per resource. Strings may have any length, and of a
+key that an object repeats, the last counts.
 """
 
 from __future__ import annotations
@@ -11,21 +12,16 @@ from collections.abc import Collection, Mapping
 from itertools import chain
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
+from carespark.functions import exact_json
 from carespark.functions.fhir import MONEY, is_all_text, typed_sql
 from carespark.functions.once import once
 
 Schemas = Mapping[str, StructType]
 
-# Spark's JSON parsers refuse any longer string.
-_MAX_STRING = 20_000_000
-_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
-# All text from the last match on, then the next string that is too long. Nothing in it backtracks.
-_LONG_STRING = rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_MAX_STRING}}}+")*+)("{_CHARACTER}*+")'
-
 
 def record(*texts: str, **typed: DataType) -> StructType:
     """A struct of text fields followed by typed fields, for writing resource schemas briefly."""
@@ -92,65 +88,32 @@ def only_fields(**fields_by_type: str) -> Schemas:
     }
 
 
-def _placeholder(number: Column) -> Column:
-    return F.format_string('"carespark:long-string:%d"', number)
-
-
-def with_placeholders(text: Column) -> Column:
-    """JSON text in which each string too long to parse reads ``carespark:long-string:<number>``, counted from 1."""
-    # No valid JSON holds this character, so it can mark the places.
-    mark = "\x01"
-    pieces = F.split(F.regexp_replace(text, _LONG_STRING, f"$1{mark}"), mark)
-    numbered = F.transform(pieces, lambda piece, n: F.when(n > 0, F.concat(_placeholder(n), piece)).otherwise(piece))
-    is_long = (F.octet_length(text) > _MAX_STRING) & ~text.contains(mark)
-    return F.when(is_long, F.array_join(numbered, "")).otherwise(text)
-
-
-def _long_strings(text: Column) -> Column:
-    """Each ``literal`` that :func:`with_placeholders` takes out, with its ``placeholder``."""
-    found = F.when(F.octet_length(text) > _MAX_STRING, F.regexp_extract_all(text, F.lit(_LONG_STRING), 2))
-    return F.transform(
-        F.coalesce(found, F.array()),
-        lambda literal, n: F.struct(_placeholder(n + 1).alias("placeholder"), literal.alias("literal")),
-    )
-
-
-def _parse(files: DataFrame, resource_type: str, known_fields: StructType) -> DataFrame:
-    """Add ``_entries``: the bundle's resources in entry order as that SQL type, or null for an invalid file.
+def _parse(files: DataFrame, resource_type: str, text: str = "_skeleton") -> DataFrame:
+    """Add ``_entries``: the skeletons of a bundle's resources, in entry order and as that SQL type.
 
-    A valid file is one well-formed JSON object whose ``resourceType`` is ``Bundle``. A variant can hold
-    neither a repeated key nor a huge attachment. The second gives way to a placeholder. What still can't be
-    held is narrowed to the ``known_fields`` by a parser that skips all others.
+    It is null unless the file is one well-formed JSON object whose ``resourceType`` is ``Bundle``.
     """
-    columns = [F.col("_original").alias(name) if name == "content" else name for name in files.columns]
-    files = files.withColumnRenamed("content", "_original")
-    files = files.select("*", once(with_placeholders(F.col("_original")), "content"))
-    # The parser stops after one value and would miss text that follows it, unless the value is inside a list.
-    parsed = files.select("*", once("try_parse_json(concat('[', content, ',null]'))", "_json"))
+    # The parsers stop after one value and would miss text that follows it, unless the value is inside a list.
+    whole = once(f"try_parse_json(concat('[', {text}, ',null]'))", "_json")
     valid = (
         "try_variant_get(_json, '$[0].resourceType', 'string') = 'Bundle' "
         "AND is_variant_null(try_variant_get(_json, '$[1]')) AND try_variant_get(_json, '$[2]') IS NULL"
     )
     entries = f"try_variant_get(_json, '$[0].entry', 'array<struct<resource:{resource_type}>>').resource"
 
-    def as_list(text: Column, resource: str) -> Column:
-        schema = f"array<struct<resourceType:string,entry:array<struct<resource:{resource}>>,_end:boolean>>"
-        return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-
-    # The end marker is reached only if all of the bundle could be read.
-    marked = F.concat(F.lit("["), "content", F.lit(',{"_end":true}]'))
-    whole = F.when(F.col("_json").isNull(), as_list(marked, "string"))
-    skimmed = as_list(F.to_json(as_list(marked, known_fields.simpleString())), "string")
-    texts = F.when(F.expr("_json IS NOT NULL OR get(_whole, 1)._end"), F.col("_whole")).otherwise(skimmed)
-    parsed = parsed.select("*", once(whole, "_whole")).select("*", once(texts, "_texts"))
-    valid_as_texts = "size(_texts) = 2 AND get(_texts, 1)._end AND get(_texts, 0).resourceType = 'Bundle'"
-    narrowed = f"try_parse_json(to_json(from_json(r, '{known_fields.simpleString()}')))"
-    resource = f"try_variant_get(coalesce(try_parse_json(r), {narrowed}), '$', '{resource_type}')"
-    one_by_one = f"transform(get(_texts, 0).entry.resource, r -> {resource})"
+    # A bundle with more entries than one variant can hold gets a variant for each.
+    listed = (
+        f"""from_json(concat('[', {text}, ',{{"_end":true}}]'), """
+        "'array<struct<resourceType:string,entry:array<variant>,_end:boolean>>', "
+        "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
+    )
+    valid_list = "size(found) = 2 AND found[1]._end AND found[0].resourceType = 'Bundle'"
+    each = f"transform(found[0].entry, entry -> try_variant_get(entry, '$.resource', '{resource_type}'))"
+    one_by_one = f"transform(array({listed}), found -> if({valid_list}, coalesce({each}, array()), NULL))[0]"
 
-    either = f"CASE WHEN {valid} THEN coalesce({entries}, array()) "
-    either += f"WHEN {valid_as_texts} THEN coalesce({one_by_one}, array()) END"
-    return parsed.select(*columns, once(either, "_entries"))
+    either = f"CASE WHEN {valid} THEN coalesce({entries}, array()) WHEN _long IS NOT NULL THEN {one_by_one} END"
+    parsed = exact_json.with_skeleton(files, "content").select("*", whole)
+    return parsed.select(*files.columns, "_long", once(either, "_entries"))
 
 
 def _shared_schema(schemas: Schemas) -> StructType:
@@ -186,7 +149,8 @@ def typed_bundles(
     """
     wanted = {kind: schemas[kind] for kind in (schemas if types is None else types)}
     shared = _shared_schema(wanted)
-    return _parse(files, shared.simpleString(), shared).selectExpr(
+    whole = f"if(size(_long) > 0, {exact_json.whole_value('_entries', ArrayType(shared))}, _entries)"
+    return _parse(files, shared.simpleString()).select(*files.columns, once(whole, "_entries")).selectExpr(
         "md5(concat(path, ':', xxhash64(content))) AS bundle_id",
         "path AS bundle_path",
         "modification_time",
@@ -202,31 +166,38 @@ def rejected_files(bundles: DataFrame) -> DataFrame:
     return invalid.hint("rebalance")
 
 
-def bundle_entries(
-    files: DataFrame, types: Collection[str] | None = None, schemas: Schemas = TABLE_SCHEMAS, with_content: bool = False
-) -> DataFrame:
+def entry_texts(files: DataFrame) -> DataFrame:
+    """One row per entry, whose ``content`` is its resource as JSON without spacing, every number as it was written.
+
+    A file that isn't ``valid`` has one row, without an ``entry_index``.
+    """
+    parsed = _parse(files, "variant", exact_json.quoted_numbers("_skeleton"))
+    entries = f"transform(_entries, (r, n) -> named_struct('col1', true, 'col2', n, 'col3', {exact_json.whole_text('r')}))"
+    rows = f"inline(coalesce({entries}, array(struct(false, NULL, NULL)))) AS (valid, entry_index, content)"
+    return parsed.selectExpr("path AS bundle_path", "modification_time", rows)
+
+
+def bundle_entries(files: DataFrame, types: Collection[str] | None = None, with_content: bool = False) -> DataFrame:
     """One row per resource of the valid bundles, with the whole ``resource`` as a variant.
 
-    ``entry_index`` is the position in the bundle's full entry list, from 0. ``with_content`` adds each
-    resource's JSON as ``content``, including the strings for which the variant has only a placeholder.
+    ``entry_index`` is the position in the bundle's full entry list, from 0. ``with_content`` adds the
+    ``content`` of :func:`entry_texts`. A variant has room for 120 MiB; in a larger resource the longest
+    strings are null there, while ``content`` and :func:`typed_bundles` still have them.
     """
-    parsed, fields = _parse(files, "variant", _shared_schema(schemas)), "'resource', r"
     if with_content:
-        parsed = parsed.select("*", once(_long_strings(F.col("content")), "_long"))
-        fields += ", 'content', aggregate(_long, to_json(r), (text, s) -> replace(text, s.placeholder, s.literal))"
-    listed = f"posexplode(transform(_entries, r -> named_struct({fields}))) AS (entry_index, entry)"
-    entries = (
-        parsed.selectExpr("path", "modification_time", listed)
-        .select("path", "modification_time", "entry_index", "entry.*")
-        .selectExpr(
-            "path AS bundle_path",
-            "modification_time",
-            "entry_index",
-            "try_variant_get(resource, '$.resourceType', 'string') AS resource_type",
-            "try_variant_get(resource, '$.id', 'string') AS resource_id",
-            "resource",
-            *(["content"] if with_content else []),
-        )
+        resources = exact_json.with_parsed(entry_texts(files), "content", "resource")
+    else:
+        whole = f"if(size(_long) > 0, transform(_entries, r -> {exact_json.whole_variant('r')}), _entries)"
+        listed = f"posexplode({whole}) AS (entry_index, resource)"
+        resources = _parse(files, "variant").selectExpr("path AS bundle_path", "modification_time", listed)
+    entries = resources.selectExpr(
+        "bundle_path",
+        "modification_time",
+        "entry_index",
+        "try_variant_get(resource, '$.resourceType', 'string') AS resource_type",
+        "try_variant_get(resource, '$.id', 'string') AS resource_id",
+        "resource",
+        *(["content"] if with_content else []),
     )
     kind = F.col("resource_type")
     return entries.where(kind.isNotNull() if types is None else kind.isin(*types))
@@ -237,4 +208,4 @@ def typed_entries(files: DataFrame, types: Collection[str], schemas: Schemas = T
     structs = [
         f"if(resource_type = '{kind}', {typed_sql('resource', schemas[kind])}, NULL) AS `{kind}`" for kind in types
     ]
-    return bundle_entries(files, types, schemas).selectExpr("*", *structs).drop("resource")
+    return bundle_entries(files, types).selectExpr("*", *structs).drop("resource")

@@ -1,168 +1,71 @@
-"""Upserts into a Parquet table: changes are staged, and a merge rewrites only the shards that they touch."""
+"""Upserts on plain Parquet: changes are appended, and the rows of each key are combined when the table is read."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from carespark.operators.sizing import fits_broadcast
-from carespark.session import run_for_effects, task_slots
-from carespark.sources import folders, tables
+from carespark.session import run_for_effects
+from carespark.sources import tables
 
-# Takes stored rows and changes, several per key at times, and returns the rows to store for all their keys.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Takes rows with their ``load_id``, several per key at times, and returns the current rows without that column.
+# Combining its own result with later rows must give what combining all rows gives.
+Combine = Callable[[DataFrame], DataFrame]
 
-SHARD = "shard"
-# Merging only when the changes reach this share of the table keeps the total work linear in the data.
-_WORTHWHILE_SHARE = 0.25
-# Up to this many changed rows, their keys are broadcast as 8-byte hashes.
-_BROADCAST_KEYS = 2_000_000
+_SNAPSHOT, _COMPACTED = "snapshot", "compacted"
 
 
-class KeyedTable:
-    """A table that is updated by key, by one writer at a time. Each load of changes counts exactly once.
+def _numbered(number: int, load_id: str) -> str:
+    return f"{number:010d}-{load_id}"
 
-    Rows are partitioned into shards by a hash of ``shard_by``, which must depend only on the keys.
-    Choosing something that rows arriving together share, such as their folder or hour, keeps a merge to
-    a few shards. The number of shards is fixed when the table is first created.
 
-    What must survive a stop lies in the table's own folder, below ``_merges``:
+class KeyedTable:
+    """A table that is updated by key, by one writer at a time.
 
-    - ``staged`` has the loads that wait for a merge,
-    - ``drafts`` has the new content of the touched shards, written before the table is changed,
-    - ``applied`` has an empty file for every load that the table contains.
+    Every merge is one load, which is visible as soon as it is written and costs only its own size. Loads are
+    numbered, so their ids sort in the order of writing. :meth:`compact` keeps reading cheap.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        columns: str,
-        keys: Sequence[str],
-        combine: Combine,
-        shard_by: Column | None = None,
-        shards: int | None = None,
-    ):
-        tables.create_table(spark, name, f"{columns}, {SHARD} int", partition_by=SHARD)
-        tables.widen_table(spark, name, StructType.fromDDL(columns))
+    def __init__(self, spark: SparkSession, name: str, combine: Combine):
         self.name = name
-        self._spark, self._keys, self._combine = spark, list(keys), combine
-        self._schema = spark.table(name).drop(SHARD).schema
-        self._location = tables.table_location(spark, name)
-        self._journal = f"{self._location}/_merges"
-        sharded_on = F.xxhash64(*self._keys) if shard_by is None else F.xxhash64(shard_by)
-        self._shard = F.pmod(sharded_on, F.lit(self._shard_count(shards or task_slots(spark)))).cast("int")
-
-        self._staged = self._left_staged()
-        self._own_folders: list[folders.OwnFolder] = []
-        self._staged_bytes = 0
-        self._stored_bytes = folders.size_in_bytes(spark, self._location)
+        self._spark, self._combine = spark, combine
+
+    def create(self, columns: str) -> KeyedTable:
+        tables.create_load_table(self._spark, self.name, columns)
+        return self
 
     def load(self) -> DataFrame:
-        return tables.load_table(self._spark, self.name).drop(SHARD)
+        """The current rows. Loads from before the last compaction aren't read."""
+        rows = tables.load_table(self._spark, self.name)
+        ends = [load for load in self._loads() if load.endswith(f"-{_COMPACTED}")]
+        start = _numbered(int(max(ends).partition("-")[0]) - 1, "") if ends else ""
+        load_id = F.col(tables.LOAD_ID)
+        is_abandoned = load_id.endswith(f"-{_SNAPSHOT}") & (load_id > max(ends, default=""))
+        return self._combine(rows.where((load_id >= start) & ~is_abandoned))
+
+    def merge(self, changes: DataFrame, load_id: str | None = None) -> None:
+        """Upsert ``changes``, unless a load of that id was taken before. New columns widen the table."""
+        taken = [load for load in self._loads() if load.partition("-")[2] == load_id]
+        if taken:
+            # Even a replayed micro-batch must be computed, because that is what saves its stream's state.
+            run_for_effects(changes)
+        numbered = taken[0] if taken else self._next(load_id or tables.new_load_id())
+        tables.append_load(changes.hint("rebalance"), self.name, numbered)
 
-    def merge(self, changes: DataFrame, load_id: str | None = None, may_wait: bool = False) -> None:
-        """Upsert ``changes``, unless a load of that id was taken before.
+    def compact(self) -> None:
+        """Store the current rows as a load that stands for all earlier ones. Stopping this at any point is safe.
 
-        With ``may_wait``, changes that are small beside the table are only staged, to share a rewrite
-        with the loads that follow. Call :meth:`merge_staged` after the last of those.
+        That load counts only once an empty one follows it, so no reader ever relies on half of it.
         """
-        self._stage(changes, load_id or tables.new_load_id())
-        if not may_wait or self._staged_bytes >= _WORTHWHILE_SHARE * self._stored_bytes:
-            self.merge_staged()
-
-    def merge_staged(self) -> None:
-        """Merge all staged loads into the table, after finishing any merge that was interrupted."""
-        self._finish_drafts()
-        waiting = {load_id: folder for load_id, folder in self._staged.items() if not self._is_applied(load_id)}
-        if waiting:
-            self._merge(self._read(*waiting.values()), list(waiting))
-        for folder in self._own_folders:
-            folder.discard()
-        self._staged, self._own_folders, self._staged_bytes = {}, [], 0
-        self._stored_bytes = folders.size_in_bytes(self._spark, self._location)
-
-    def merge_saved(self, changes: DataFrame) -> None:
-        """Upsert changes that are saved already, and that do no harm if they are merged twice.
-
-        They aren't staged again, and into an empty table, which has nothing to lose, they are written directly.
-        """
-        self.merge_staged()
-        changes, stored = changes.to(self._schema), self.load()
-        if stored.isEmpty():
-            self._replace_shards(self._combine(stored.limit(0), changes))
-        else:
-            self._merge(changes, [tables.new_load_id()])
-
-    def _shard_count(self, wanted: int) -> int:
-        """The count lies with the files, because it must outlive the session's catalog."""
-        recorded = folders.names(self._spark, f"{self._journal}/shards")
-        if recorded:
-            return int(recorded[0])
-        folders.write_file(self._spark, f"{self._journal}/shards/{wanted}")
-        return wanted
-
-    def _read(self, *locations: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*locations)
-
-    def _is_applied(self, load_id: str) -> bool:
-        return folders.exists(self._spark, f"{self._journal}/applied/{load_id}")
-
-    def _is_written(self, folder: str) -> bool:
-        return folders.exists(self._spark, f"{folder}/_SUCCESS")
-
-    def _left_staged(self) -> dict[str, str]:
-        """The folder of each load that an earlier run staged completely."""
-        parent = f"{self._journal}/staged"
-        names = [name for name in folders.names(self._spark, parent) if self._is_written(f"{parent}/{name}")]
-        return {name.rpartition(".")[0]: f"{parent}/{name}" for name in names}
-
-    def _stage(self, changes: DataFrame, load_id: str) -> None:
-        if load_id in self._staged or self._is_applied(load_id):
-            # Even a replayed micro-batch must be computed, because that is what saves its stream's state.
-            run_for_effects(changes)
-            return
-        folder = folders.OwnFolder(self._spark, f"{self._journal}/staged", load_id)
-        changes.to(self._schema).write.parquet(folder.path)
-        self._staged[load_id] = folder.path
-        self._own_folders.append(folder)
-        self._staged_bytes += folders.size_in_bytes(self._spark, folder.path)
-
-    def _merged_shards(self, changes: DataFrame) -> DataFrame:
-        """All rows of the shards that the changes touch. Where it pays, unchanged rows bypass ``combine``."""
-        rows_by_shard = dict(changes.groupBy(self._shard).count().collect())
-        stored = tables.load_table(self._spark, self.name).where(F.col(SHARD).isin(list(rows_by_shard))).drop(SHARD)
-        if fits_broadcast(stored) or sum(rows_by_shard.values()) > _BROADCAST_KEYS:
-            return self._combine(stored, changes).to(self._schema)
-        changed_keys = F.broadcast(changes.select(F.xxhash64(*self._keys).alias("_changed")))
-        is_changed = F.xxhash64(*self._keys) == F.col("_changed")
-        merged = self._combine(stored.join(changed_keys, is_changed, "left_semi"), changes)
-        return stored.join(changed_keys, is_changed, "left_anti").unionByName(merged).to(self._schema)
-
-    def _merge(self, changes: DataFrame, load_ids: Sequence[str]) -> None:
-        draft = folders.OwnFolder(self._spark, f"{self._journal}/drafts", "merge")
-        for load_id in load_ids:
-            folders.write_file(self._spark, f"{draft.path}/loads/{load_id}")
-        self._merged_shards(changes).write.parquet(f"{draft.path}/rows")
-        self._apply(draft.path)
-        draft.discard()
-
-    def _replace_shards(self, rows: DataFrame) -> None:
-        sharded = rows.withColumn(SHARD, self._shard).hint("rebalance", SHARD)
-        tables.insert_rows(sharded, self.name, "overwrite", {"partitionOverwriteMode": "dynamic"})
-
-    def _apply(self, draft: str) -> None:
-        """Replace the shards that a draft holds. Doing so again, before any other merge, changes nothing."""
-        self._replace_shards(self._read(f"{draft}/rows"))
-        for load_id in folders.names(self._spark, f"{draft}/loads"):
-            folders.write_file(self._spark, f"{self._journal}/applied/{load_id}")
-
-    def _finish_drafts(self) -> None:
-        for name in folders.names(self._spark, f"{self._journal}/drafts"):
-            draft = f"{self._journal}/drafts/{name}"
-            load_ids = folders.names(self._spark, f"{draft}/loads")
-            if self._is_written(f"{draft}/rows") and not all(map(self._is_applied, load_ids)):
-                self._apply(draft)
+        rows = self.load()
+        tables.append_load(rows, self.name, self._next(f"{tables.new_load_id()}-{_SNAPSHOT}"))
+        tables.append_load(rows.limit(0), self.name, self._next(_COMPACTED))
+
+    def _loads(self) -> list[str]:
+        partitions = self._spark.sql(f"SHOW PARTITIONS {tables.quoted(self.name)}").collect()
+        return [row[0].partition("=")[2] for row in partitions]
+
+    def _next(self, load_id: str) -> str:
+        return _numbered(max((int(load.partition("-")[0]) + 1 for load in self._loads()), default=0), load_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carespark.functions import headers, paths
+from carespark.functions import headers
 from carespark.operators.imaging import bursts
 from carespark.operators.imaging.inventory import ROW_VERSION
 from carespark.operators.ordering import latest_per_key
@@ -14,35 +14,31 @@ from carespark.sources.merge import KeyedTable
 from carespark.streaming.runner import DRAIN, Schedule, drop_repeats, table_stream, upsert_stream
 
 
-def _latest_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(arrived), ["path"], ROW_VERSION)
+def current_catalog(spark: SparkSession, table: str) -> KeyedTable:
+    """The table that :func:`keep_current_catalog` keeps, for loading or compacting it."""
+    return KeyedTable(spark, table, lambda rows: latest_per_key(rows.drop(tables.LOAD_ID), ["path"], ROW_VERSION))
 
 
 def keep_current_catalog(
-    spark: SparkSession,
-    table: str,
-    current_table: str,
-    checkpoint_folder: str,
-    shards: int | None = None,
-    schedule: Schedule = DRAIN,
+    spark: SparkSession, table: str, current_table: str, checkpoint_folder: str, schedule: Schedule = DRAIN
 ) -> StreamingQuery:
-    """Maintain a table with the latest row of every path of an append-only catalog, whatever the arrival order.
-
-    A study's files arrive together and share a folder, so the table is sharded by folder.
-    """
+    """Maintain a table with the latest row of every path of an append-only catalog, whatever the arrival order."""
     rows = table_stream(spark, table, schedule).drop(tables.LOAD_ID)
-    by_folder = paths.parent_folder("path")
-    current = KeyedTable(spark, current_table, rows.schema.toDDL(), ["path"], _latest_rows, by_folder, shards)
+    current = current_catalog(spark, current_table).create(rows.schema.toDDL())
     return upsert_stream(rows, current, checkpoint_folder, schedule)
 
 
+def series_bursts(spark: SparkSession, table: str, gap_seconds: int = bursts.GAP_SECONDS) -> KeyedTable:
+    """The table that :func:`track_bursts` keeps with that gap, for loading or compacting it."""
+    return KeyedTable(spark, table, lambda rows: bursts.merge_bursts(rows, gap_seconds))
+
+
 def track_bursts(
     spark: SparkSession,
     table: str,
     burst_table: str,
     checkpoint_folder: str,
     gap_seconds: int = bursts.GAP_SECONDS,
-    shards: int | None = None,
     schedule: Schedule = DRAIN,
 ) -> StreamingQuery:
     """Maintain a table of each series' transfer bursts: runs of slices with no gap above ``gap_seconds``.
@@ -51,13 +47,10 @@ def track_bursts(
     bursts. No row is too late.
     """
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return bursts.merge_bursts(stored.unionByName(new), gap_seconds)
-
     def summed(batch: DataFrame, load_id: str) -> DataFrame:
         return bursts.partial_bursts(batch, gap_seconds)
 
-    stored_bursts = KeyedTable(spark, burst_table, bursts.BURST_COLUMNS, ["series_uid"], combine, shards=shards)
+    stored_bursts = series_bursts(spark, burst_table, gap_seconds).create(bursts.BURST_COLUMNS)
     arrivals = (
         headers.with_fields(table_stream(spark, table, schedule), series_uid=headers.SERIES_UID)
         .where("series_uid IS NOT NULL")

@@ -37,27 +37,27 @@ def _delivered_claims(bundles: DataFrame) -> DataFrame:
     return latest_per_key(identified, ["claim_id", "bundle_path"], ["position"]).drop("position")
 
 
-def _newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _newest(delivered: DataFrame) -> DataFrame:
     """Each claim as its latest file has it, with the deliveries added up."""
     total = F.sum("deliveries").alias("total")
-    merged = latest_per_key(stored.unionByName(delivered), ["claim_id"], ["modification_time", "bundle_path"], total)
+    merged = latest_per_key(delivered.drop(tables.LOAD_ID), ["claim_id"], ["modification_time", "bundle_path"], total)
     return merged.withColumn("deliveries", F.col("total")).drop("total")
 
 
+def current_claims(spark: SparkSession, table: str) -> KeyedTable:
+    """The table that :func:`ingest_claims` keeps, for loading or compacting it."""
+    return KeyedTable(spark, table, _newest)
+
+
 def ingest_claims(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    checkpoint_folder: str,
-    shards: int | None = None,
-    schedule: Schedule = DRAIN,
+    spark: SparkSession, folder: str, table: str, checkpoint_folder: str, schedule: Schedule = DRAIN
 ) -> StreamingQuery:
     """Keep the current version of every claim, and the number of files that delivered it, as bundles arrive.
 
     The latest file wins whatever the arrival order. Files that aren't bundles go to ``<table>_quarantine``.
     Deliveries are counted up batch by batch, so the table and its checkpoint belong together.
     """
-    claims = KeyedTable(spark, table, _CLAIM_COLUMNS, ["claim_id"], _newest, shards=shards)
+    claims = current_claims(spark, table).create(_CLAIM_COLUMNS)
     quarantine = f"{table}_quarantine"
     tables.create_load_table(spark, quarantine, "bundle_path string, modification_time timestamp, content string")
 

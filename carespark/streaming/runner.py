@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carespark.session import cached, temporary_settings
-from carespark.sources import folders, tables
+from carespark.session import cached, temporary_settings, workspace
+from carespark.sources import folders, scopes, tables
 from carespark.sources.listing import FILES_PER_TRIGGER, NEVER_TOO_OLD
 from carespark.sources.merge import KeyedTable
 from carespark.validation import require_positive
@@ -61,10 +61,11 @@ class Schedule:
 DRAIN = Schedule()
 
 
-def table_stream(spark: SparkSession, table: str, schedule: Schedule = DRAIN) -> DataFrame:
-    """The rows appended to a table, however old their files are."""
+def table_stream(spark: SparkSession, table: str, schedule: Schedule | None = DRAIN) -> DataFrame:
+    """The rows appended to a table, however old their files are. Without a schedule, a batch takes all new files."""
     tables.load_table(spark, table)
-    return spark.readStream.options(maxFilesPerTrigger=schedule.files_per_trigger, **NEVER_TOO_OLD).table(table)
+    limit = {"maxFilesPerTrigger": schedule.files_per_trigger} if schedule else {}
+    return spark.readStream.options(**limit, **NEVER_TOO_OLD).table(table)
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,14 +95,16 @@ def run_batches(
     """Call ``handle(batch, load_id)`` per micro-batch, with the checkpoint at ``<checkpoint_folder>/<table>``.
 
     A replayed batch comes with the same load id, and no other batch of any stream does. A second stream
-    that writes to the same table names itself in ``writer``, to get a checkpoint of its own.
+    that writes to the same table names itself in ``writer``, to get a checkpoint of its own. Each batch has a
+    workspace, so its scratch data is gone when it ends.
     """
     spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         # The query id is kept in the checkpoint, so it changes exactly when batch numbers start again.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{number}")
+        with workspace(batch.sparkSession):
+            handle(batch, f"{query_id}-{number}")
 
     defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if folders.is_mounted(spark, checkpoint_folder) else {})
     partitions = {"spark.sql.shuffle.partitions": schedule.state_partitions} if schedule.state_partitions else {}
@@ -127,13 +130,17 @@ def append_stream(
     checkpoint_folder: str,
     schedule: Schedule = DRAIN,
     options: Mapping[str, object] | None = None,
+    scope: str = "",
 ) -> StreamingQuery:
-    """Append a stream to a table exactly once, creating the table if absent."""
+    """Append a stream to a table exactly once, creating the table if absent.
+
+    ``scope`` is a folder that all the rows' files lie below, so that lookups for other folders skip them.
+    """
     tables.create_load_table(stream.sparkSession, table, stream.schema.toNullable().toDDL())
 
     def append(batch: DataFrame, load_id: str) -> None:
         # Many tasks made the batch, but it should become as few files as its size calls for.
-        tables.append_load(batch.hint("rebalance"), table, load_id, options)
+        tables.append_load(batch.hint("rebalance"), table, scopes.scoped(scope, load_id), options)
 
     return run_batches(stream, table, checkpoint_folder, append, schedule)
 
@@ -148,17 +155,12 @@ def upsert_stream(
 ) -> StreamingQuery:
     """Upsert each micro-batch, or ``changes_of(batch, load_id)``, into a keyed table exactly once.
 
-    While a backlog is drained, batches that are small beside the table share one rewrite of it. The table
-    is up to date when a drain returns, and after every batch of a timed stream. If ``changes_of``
-    ``reads_twice``, each batch is cached until it is merged.
+    A batch is in the table before it is committed. If ``changes_of`` ``reads_twice``, each batch is cached
+    until it is merged.
     """
 
     def upsert(batch: DataFrame, load_id: str) -> None:
         with cached(batch) if reads_twice else nullcontext(batch) as rows:
-            table.merge(changes_of(rows, load_id), load_id, may_wait=schedule.drains)
+            table.merge(changes_of(rows, load_id), load_id)
 
-    table.merge_staged()
-    query = run_batches(stream, table.name, checkpoint_folder, upsert, schedule)
-    if schedule.drains:
-        table.merge_staged()
-    return query
+    return run_batches(stream, table.name, checkpoint_folder, upsert, schedule)

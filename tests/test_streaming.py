@@ -3,11 +3,12 @@
 import json
 from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from carespark.operators.imaging.accounts import series_outcomes
+from carespark.plans import maintenance
 from carespark.sources import datasets, tables
 from carespark.sources.catalog import ImageCatalog
 from carespark.streaming import catalog_views, clinical, imaging, pharmacy
@@ -145,7 +146,6 @@ def test_an_older_row_never_replaces_a_newer_one(spark, catalog):
         catalog.table,
         f"{catalog.table}_now",
         catalog.checkpoint_folder,
-        2,
         ONE_BY_ONE,
     )
     add_entries(catalog, ("x/a", 5, None), ("y/b", 5, "first"), ("c", 5, "b"))
@@ -154,7 +154,7 @@ def test_an_older_row_never_replaces_a_newer_one(spark, catalog):
     add_entries(catalog, ("x/a", 1, "stale"), ("y/b", 6, "second"), ("c", 5, "a"), ("d", 0, "new"), ("d", 0, "new"))
     run()
     assert_rows(
-        tables.load_table(spark, f"{catalog.table}_now").select("path", "meta"),
+        catalog_views.current_catalog(spark, f"{catalog.table}_now").load().select("path", "meta"),
         [("x/a", None), ("y/b", "second"), ("c", "b"), ("d", "new")],
     )
 
@@ -164,9 +164,10 @@ def test_a_late_slice_joins_two_bursts(spark, catalog):
 
     def deliver(*times):
         add_entries(catalog, *[("slice", time, header(t0020000E="s")) for time in times], ("other", 0, None))
-        catalog_views.track_bursts(spark, catalog.table, table, checkpoints, shards=2, schedule=ONE_BY_ONE)
+        catalog_views.track_bursts(spark, catalog.table, table, checkpoints, schedule=ONE_BY_ONE)
         forget_last_commit(checkpoints)
-        return tables.load_table(spark, table).select("first_arrival", "last_arrival", "arrivals")
+        maintenance.compact_table(spark, "bursts", table)
+        return maintenance.current_rows(spark, "bursts", table).select("first_arrival", "last_arrival", "arrivals")
 
     last = (moment(2400.000001), moment(2400.000001), 1)
     assert_rows(
@@ -175,24 +176,31 @@ def test_a_late_slice_joins_two_bursts(spark, catalog):
     assert_rows(deliver(600, 1200), [(moment(0), moment(1800), 4), last])
 
 
-def test_a_drained_backlog_is_in_the_table_although_its_batches_waited(spark, catalog, monkeypatch):
-    current = f"{catalog.table}_now"
-    run = partial(catalog_views.keep_current_catalog, spark, catalog.table, current, catalog.checkpoint_folder, 2)
+def test_every_committed_batch_is_in_the_table_when_a_drain_dies(spark, catalog, monkeypatch):
+    current, append_load = f"{catalog.table}_now", tables.append_load
+    run = partial(catalog_views.keep_current_catalog, spark, catalog.table, current, catalog.checkpoint_folder)
     catalog.save(spark.range(50_000).selectExpr("md5(string(id)) AS path", "now() AS modification_time", "1 AS length"))
     run()
     for number in range(3):
         add_entries(catalog, ("revised", number, f"version {number}"))
 
-    insert_rows = Mock(wraps=tables.insert_rows)
-    monkeypatch.setattr(tables, "insert_rows", insert_rows)
+    def die_in_the_last_batch(rows, table, load_id):
+        if load_id.endswith("-3"):
+            raise OSError("killed")
+        append_load(rows, table, load_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(tables, "append_load", die_in_the_last_batch)
+        run(ONE_BY_ONE)
+    stored = catalog_views.current_catalog(spark, current)
+    assert_rows(stored.load().groupBy("meta").count(), [(None, 50_000), ("version 1", 1)])
     run(ONE_BY_ONE)
-    assert insert_rows.call_count == 1
-    assert_rows(tables.load_table(spark, current).groupBy("meta").count(), [(None, 50_000), ("version 2", 1)])
+    assert_rows(stored.load().groupBy("meta").count(), [(None, 50_000), ("version 2", 1)])
 
 
 def test_claims_count_each_delivery_once(spark, tmp_path, namespace):
     table = f"{namespace}.claims"
-    run = partial(clinical.ingest_claims, spark, str(tmp_path / "in"), table, str(tmp_path / "c"), 2, ONE_BY_ONE)
+    run = partial(clinical.ingest_claims, spark, str(tmp_path / "in"), table, str(tmp_path / "c"), ONE_BY_ONE)
     put_files(tmp_path / "in", {"bad.json": "{"}, NOW - 1)
     put_files(
         tmp_path / "in", {"new.json": bundle(resource("Claim", "k", status="draft"), resource("Claim", "k"))}, NOW
@@ -206,7 +214,7 @@ def test_claims_count_each_delivery_once(spark, tmp_path, namespace):
     )
     run()
     assert_rows(
-        tables.load_table(spark, table).select("claim_id", "bundle_path", "status", "deliveries"),
+        clinical.current_claims(spark, table).load().select("claim_id", "bundle_path", "status", "deliveries"),
         [("k", "new.json", None, 2), ("j", "old.json", "active", 1)],
     )
     assert_rows(tables.load_table(spark, f"{table}_quarantine").select("bundle_path", "content"), [("bad.json", "{")])
@@ -229,14 +237,14 @@ def test_searches_are_answered_and_counted_once(spark, tmp_path, namespace):
     for searches in (first * 2, [first[0], (3, moment(3599), "São  X", "AGUA", 99.0, 1.0)]):
         add_searches(spark, folder, searches)
         pharmacy.answer_searches(spark, folder, stores, stock, f"{namespace}.answers", checkpoints, ONE_BY_ONE)
-        pharmacy.count_searches(spark, folder, f"{namespace}.hours", checkpoints, 2, ONE_BY_ONE)
+        pharmacy.count_searches(spark, folder, f"{namespace}.hours", checkpoints, ONE_BY_ONE)
         forget_last_commit(checkpoints)
     assert_rows(
         tables.load_table(spark, f"{namespace}.answers").drop(tables.LOAD_ID),
         [(1, 4, 2, geodesic_km((1, 1), (1.01, 1))), (2, 0, None, None), (3, 4, None, None)],
     )
     assert_rows(
-        tables.load_table(spark, f"{namespace}.hours").drop("shard"),
+        pharmacy.hourly_counts(spark, f"{namespace}.hours").load(),
         [(moment(0), "Sao X", 2, 1, moment(3599)), (moment(9_000_000), "", 1, 1, moment(9_000_000))],
     )
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from carespark.sources import folders, tables
 from carespark.sources.merge import KeyedTable
-from tests.support import LARGE_INPUT, assert_rows, settings
+from tests.support import assert_rows
 
 
 def test_append_matches_by_name_and_widens(spark, namespace):
@@ -85,66 +85,70 @@ def test_a_half_moved_load_is_finished(spark, namespace, monkeypatch):
     assert_rows(tables.load_table(spark, table).select("id"), [(0,), (1,), (2,), (3,)])
 
 
-def add_up(stored, changes):
-    return stored.unionByName(changes).groupBy("id").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def ones(spark, count):
     return spark.range(count).selectExpr("id", "1L AS n")
 
 
-def counter(spark, namespace, shards, columns="id bigint, n bigint"):
-    return KeyedTable(spark, f"{namespace}.t", columns, ["id"], add_up, shards=shards)
+def counter(spark, namespace, combine=add_up):
+    return KeyedTable(spark, f"{namespace}.t", combine).create("id bigint, n bigint")
 
 
-@pytest.mark.parametrize("options", [{}, LARGE_INPUT])
-def test_a_merge_counts_once_and_rewrites_only_touched_shards(spark, namespace, options):
-    table = counter(spark, namespace, shards=4)
-    table.merge(ones(spark, 40), "a-0")
-    before = set(table.load().inputFiles())
-    table = counter(spark, namespace, shards=9)
-    with settings(spark, options):
-        for load, count in (("a-1", 1), ("a-1", 1), ("a-2", 0)):
-            table.merge(ones(spark, count), load)
+def test_a_merge_counts_once_even_after_a_restart(spark, namespace):
+    counter(spark, namespace).merge(ones(spark, 40), "a-0")
+    spark.sql(f"DROP TABLE {namespace}.t")
+    table = counter(spark, namespace)
+    for load, count in (("a-0", 40), ("a-1", 1), ("a-1", 1), ("a-2", 0)):
+        table.merge(ones(spark, count), load)
     assert_rows(table.load(), [(i, 2 if i == 0 else 1) for i in range(40)])
-    assert len(before - set(table.load().inputFiles())) == 1
 
 
-@pytest.mark.parametrize("restart", [False, True])
-def test_a_merge_that_broke_off_while_replacing_shards_loses_nothing(spark, namespace, monkeypatch, restart):
-    table = counter(spark, namespace, shards=1)
+def test_every_merge_is_visible_at_once_and_writes_only_its_own_bytes(spark, namespace):
+    table = counter(spark, namespace)
+    location, sizes = tables.table_location(spark, table.name), []
+    for number, count in enumerate((3, 500_000, 3), 1):
+        before = folders.size_in_bytes(spark, location)
+        table.merge(ones(spark, count))
+        sizes.append(folders.size_in_bytes(spark, location) - before)
+        assert_rows(table.load().where("id = 0"), [(0, number)])
+    assert sizes[0] == sizes[2] < sizes[1] / 100
+
+
+def test_compaction_keeps_the_rows_and_still_knows_a_replay(spark, namespace):
+    table = counter(spark, namespace)
+    for load in ("a-0", "a-1"):
+        table.merge(ones(spark, 3), load)
+    table.compact()
+    for load in ("a-1", "a-2"):
+        table.merge(ones(spark, 1), load)
+    assert_rows(table.load(), [(0, 3), (1, 2), (2, 2)])
+    assert counter(spark, namespace, lambda rows: rows).load().count() == 4
+
+
+@pytest.mark.parametrize("step", ["merge", "compact"])
+def test_a_step_that_broke_off_loses_and_doubles_nothing(spark, namespace, monkeypatch, step):
+    table = counter(spark, namespace)
     table.merge(ones(spark, 5), "a-0")
 
-    def clear_and_fail(*_):
-        spark.sql(f"INSERT OVERWRITE {table.name} PARTITION (shard = 0) SELECT 0, 0 WHERE false")
+    def begin_and_fail(session, source, target):
+        folders.create(session, target)
         raise OSError("interrupted")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(tables, "insert_rows", clear_and_fail)
-        table.merge(ones(spark, 2), "a-1")
-    if restart:
-        table = counter(spark, namespace, shards=1)
+        patch.setattr(folders, "rename", begin_and_fail)
+        table.compact() if step == "compact" else table.merge(ones(spark, 2), "a-1")
+    spark.sql(f"DROP TABLE {table.name}")
+    table = counter(spark, namespace)
     table.merge(ones(spark, 2), "a-1")
     table.merge(ones(spark, 1), "a-2")
     assert_rows(table.load(), [(0, 3), (1, 2), (2, 1), (3, 1), (4, 1)])
 
 
-def test_small_loads_wait_and_share_one_rewrite_even_after_a_stop(spark, namespace):
-    table = counter(spark, namespace, shards=2)
-    table.merge(ones(spark, 100_000), "a-0", may_wait=True)
-    before = table.load().inputFiles()
-    for load in ("a-1", "a-2"):
-        table.merge(ones(spark, 3), load, may_wait=True)
-    assert before and table.load().inputFiles() == before
-
-    table = counter(spark, namespace, shards=2)
-    for load in ("a-2", "a-3"):
-        table.merge(ones(spark, 3), load, may_wait=True)
-    table.merge_staged()
-    counter(spark, namespace, shards=2).merge_staged()
-    assert_rows(table.load().groupBy("n").count(), [(4, 3), (1, 99_997)])
-
-
 def test_a_keyed_table_takes_up_new_columns(spark, namespace):
-    counter(spark, namespace, shards=1).merge(ones(spark, 1))
-    assert_rows(counter(spark, namespace, 1, "id bigint, n bigint, note string").load(), [(0, 1, None)])
+    table = counter(spark, namespace, lambda rows: rows.drop(tables.LOAD_ID))
+    table.merge(ones(spark, 1))
+    table.merge(spark.sql("SELECT 1L AS id, 'x' AS note"))
+    assert_rows(table.load(), [(0, 1, None), (1, None, "x")])

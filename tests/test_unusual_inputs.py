@@ -47,7 +47,7 @@ def test_a_bundle_with_a_huge_attachment_is_stored_whole(spark, namespace):
     )
     files = spark.createDataFrame([("huge", moment(0), text)], "path string, modification_time timestamp, content string")
     files = files.selectExpr("path", "modification_time", "replace(content, 'DATA', repeat(path, 5000001)) AS content")
-    stored = merge_resources(files, f"{namespace}.current", shards=1)
+    stored = merge_resources(files, f"{namespace}.current")
     contents = dict(stored.selectExpr("resource_id", "replace(content, repeat(bundle_path, 5000001), 'DATA')").collect())
     assert [json.loads(contents[key]) for key in "mcp"] == [entry["resource"] for entry in json.loads(text)["entry"]]
     uses = stored_entries(spark, f"{namespace}.current").selectExpr("variant_get(resource, '$.use', 'string')")
