@@ -68,6 +68,26 @@ class Element(NamedTuple):
     value: bytes | list[dict[str, Element]]
 
 
+class Layout(NamedTuple):
+    """Where uncompressed samples start in a file, and their shape as frames x rows x columns x channels."""
+
+    start: int
+    shape: tuple[int, int, int, int]
+    sample_type: np.dtype
+    is_planar: bool
+
+    @property
+    def frame_bytes(self) -> int:
+        return math.prod(self.shape[1:]) * self.sample_type.itemsize
+
+    def frames_in(self, data: bytes | memoryview) -> np.ndarray:
+        """A view of the bytes of some whole frames."""
+        flat, (_, rows, columns, channels) = np.frombuffer(data, self.sample_type), self.shape
+        if self.is_planar:
+            return flat.reshape(-1, channels, rows, columns).transpose(0, 2, 3, 1)
+        return flat.reshape(-1, rows, columns, channels)
+
+
 def _implied_vr(group: int, number: int) -> str:
     """The VR of a tag outside the dictionary: a group's length, a private block's creator, or unknown."""
     if number == 0:
@@ -223,11 +243,8 @@ class DicomFile:
         start = self.pixels_at + (8 if self.syntax == IMPLICIT_SYNTAX else 12)
         return start, int.from_bytes(self.data[start - 4 : start], "little")
 
-    def samples(self) -> np.ndarray | None:
-        """The stored samples as frames x rows x columns x channels; None if absent, compressed or cut short.
-
-        The array is a view of ``data``, so it can be edited if that is a bytearray.
-        """
+    def layout(self, file_size: int) -> Layout | None:
+        """How the samples are stored; None if they are absent, compressed or cut short in a file of that size."""
         rows, columns, bits = (self.value(tag, int) or 0 for tag in (tags.ROWS, tags.COLUMNS, tags.BITS_ALLOCATED))
         frames, channels = self.value(tags.FRAME_COUNT, int) or 1, self.value(tags.SAMPLES_PER_PIXEL, int) or 1
         if self.syntax not in (IMPLICIT_SYNTAX, EXPLICIT_SYNTAX) or bits not in (8, 16):
@@ -236,13 +253,15 @@ class DicomFile:
         start, length = self._pixel_value()
         if min(frames, rows, columns, channels) < 1 or length == _UNDEFINED_LENGTH:
             return None
-        if min(length, len(self.data) - start) < count * bits // 8:
+        if min(length, file_size - start) < count * bits // 8:
             return None
-        sample_type = f"<{'i' if self.value(tags.IS_SIGNED, int) else 'u'}{bits // 8}"
-        flat = np.frombuffer(self.data, sample_type, count, start)
-        if self.value(tags.PLANAR_LAYOUT, int) == 1:
-            return flat.reshape(frames, channels, rows, columns).transpose(0, 2, 3, 1)
-        return flat.reshape(frames, rows, columns, channels)
+        sample_type = np.dtype(f"<{'i' if self.value(tags.IS_SIGNED, int) else 'u'}{bits // 8}")
+        return Layout(start, (frames, rows, columns, channels), sample_type, self.value(tags.PLANAR_LAYOUT, int) == 1)
+
+    def samples(self) -> np.ndarray | None:
+        """All samples, if there is a :meth:`layout`. They are a view of ``data``, and editable in a bytearray."""
+        layout = self.layout(len(self.data))
+        return layout and layout.frames_in(memoryview(self.data)[layout.start :][: layout.shape[0] * layout.frame_bytes])
 
     def pixel_element(self) -> bytes:
         """The pixel data element exactly as stored, without whatever follows it."""
@@ -286,6 +305,7 @@ def parse_header(file: BinaryIO, first_read: int = _FIRST_READ_BYTES) -> DicomFi
         with suppress(_CutShort):
             header = parse(data)
             if header.pixels_at < len(data):
+                header.data += file.read(max(header.pixels_at + 12 - len(data), 0))
                 header.read_trailer(file)
                 return header
         wanted *= 2

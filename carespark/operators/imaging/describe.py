@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 from collections import Counter
+from contextlib import suppress
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from carespark.formats import BadFile, dicom, tags
 from carespark.operators.imaging import reading, render
-from carespark.operators.imaging.reading import Decoder
+from carespark.operators.imaging.reading import Decoder, Image, open_image
 from carespark.sources import storage
 from carespark.sources.catalog import IMAGE_TYPE
 from carespark.sources.files import map_files
@@ -30,23 +33,46 @@ _STATISTICS = {
 }
 
 
-def _statistics(samples: np.ndarray | None) -> dict:
-    if samples is None:
+@dataclass(frozen=True)
+class Intensities:
+    """The range, sum and number of some samples. Adding two gives those of all their samples."""
+
+    least: float = math.inf
+    greatest: float = -math.inf
+    total: int = 0
+    count: int = 0
+
+    @classmethod
+    def of(cls, samples: np.ndarray) -> Intensities:
+        return cls(int(samples.min()), int(samples.max()), int(samples.sum(dtype=np.int64)), samples.size)
+
+    def __add__(self, other: Intensities) -> Intensities:
+        least, greatest = min(self.least, other.least), max(self.greatest, other.greatest)
+        return Intensities(least, greatest, self.total + other.total, self.count + other.count)
+
+
+def image_statistics(image: Image) -> dict:
+    """Inside a task: the values of :func:`pixel_statistics`, gathered frame by frame."""
+    if image.shape is None:
         return {"has_pixel": False}
-    frames, rows, columns, _ = samples.shape
+    seen, digest = Intensities(), hashlib.sha1()
+    for frame in image.frames():
+        seen += Intensities.of(frame)
+        digest.update(np.ascontiguousarray(frame))
+    frames, rows, columns, _ = image.shape
     # The shape is that of the array a viewer gets, which has a frame axis only for several frames.
     shape_x, shape_y = (frames, rows) if frames > 1 else (rows, columns)
     return {
         "has_pixel": True,
-        "img_min": int(samples.min()),
-        "img_max": int(samples.max()),
-        "img_avg": int(samples.sum(dtype=np.int64)) / samples.size,
+        "img_min": seen.least,
+        "img_max": seen.greatest,
+        "img_avg": seen.total / seen.count,
         "img_shape_x": shape_x,
         "img_shape_y": shape_y,
         "frames": frames,
         "image_rows": rows,
         "image_columns": columns,
-        "pixel_hash": reading.pixel_hash(samples),
+        "pixel_hash": digest.hexdigest(),
     }
 
 
@@ -64,27 +90,26 @@ def with_headers(
     :func:`pixel_statistics` as keys. With a ``thumbnail_size`` of width and height, a ``thumbnail``
     column is made in the same pass.
 
-    Without those two, no file is held in memory whole. Turning ``hashed`` off as well leaves out the
-    hash and size, and then little more than each header is fetched from storage.
+    A large file is read in blocks and frames, unless it needs the ``decoder``. Without those two options and
+    without ``hashed``, which adds the hash and size, little more than each header is fetched from storage.
     """
     needs_pixels = statistics or thumbnail_size is not None
 
     def describe(source):
-        meta = error = samples = None
+        meta = error = first = None
         added = {}
         try:
             if needs_pixels:
-                source = storage.read_bytes(source)
+                source = storage.fetched_if_small(source)
             if hashed:
                 added["hash"], added["file_size"] = reading.file_hash(source)
-            file = reading.read_file(source) if needs_pixels else reading.read_header(source)
+            with open_image(source, decoder if needs_pixels else None) as image:
+                added |= image_statistics(image) if statistics else {}
+                first = next(image.frames(), None) if thumbnail_size else None
+                meta = json.dumps(image.header.header() | added, separators=(",", ":"))
         except BadFile as problem:
             error = str(problem)
-        else:
-            samples = reading.samples_of(file, decoder) if needs_pixels else None
-            added |= _statistics(samples) if statistics else {}
-            meta = json.dumps(file.header() | added, separators=(",", ":"))
-        pictures = [render.thumbnail_value(samples, error, *thumbnail_size)] if thumbnail_size else []
+        pictures = [render.thumbnail_value(first, error, *thumbnail_size)] if thumbnail_size else []
         yield meta, added.get("hash"), error, *pictures
 
     schema = f"`{name}` string, hash string, error string" + (f", thumbnail {IMAGE_TYPE}" if thumbnail_size else "")
@@ -94,13 +119,13 @@ def with_headers(
 def pixel_statistics(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """The intensity range, mean, size and sample hash of each readable file, on the samples as stored.
 
-    A file whose pixel data can't be decoded has ``has_pixel`` false and nulls.
+    A file whose pixel data can't be decoded has ``has_pixel`` false and nulls. A task holds one frame at a
+    time, however many a file has.
     """
 
     def measure(source):
-        file, samples = reading.decoded(source, decoder)
-        if file is not None:
-            measured = _statistics(samples)
+        with suppress(BadFile), open_image(source, decoder) as image:
+            measured = image_statistics(image)
             yield tuple(measured.get(name) for name in _STATISTICS)
 
     return map_files(files, measure, ", ".join(f"{name} {kind}" for name, kind in _STATISTICS.items()))
@@ -111,10 +136,10 @@ def _voxel_mm3(mask: dicom.DicomFile) -> float | None:
     return math.prod(sides) if len(sides) == 3 and all(isinstance(side, float) for side in sides) else None
 
 
-def segment_volumes(files: DataFrame) -> DataFrame:
+def segment_volumes(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """For each label but the background in each segmentation mask: its voxels, frames and volume in cm³.
 
-    Of files that aren't masks, only the header is read.
+    Of files that aren't masks, only the header is read. Compressed masks need a ``decoder``.
     """
 
     def measure(source):
@@ -122,14 +147,15 @@ def segment_volumes(files: DataFrame) -> DataFrame:
             is_mask = reading.read_header(source).value(tags.MODALITY) == "SEG"
         except BadFile:
             return
-        mask, labels = reading.decoded(source) if is_mask else (None, None)
-        if labels is None:
+        if not is_mask:
             return
         voxels, frames = Counter(), Counter()
-        for frame in labels:
-            present, counts = np.unique(frame[frame != 0], return_counts=True)
-            voxels.update(dict(zip(present.tolist(), counts.tolist())))
-            frames.update(present.tolist())
+        with open_image(source, decoder) as image:
+            for frame in image.frames():
+                present, counts = np.unique(frame[frame != 0], return_counts=True)
+                voxels.update(dict(zip(present.tolist(), counts.tolist())))
+                frames.update(present.tolist())
+        mask = image.header
         source_series = mask.value(tags.SERIES_UID, item=mask.value(tags.SOURCE_SERIES, dict) or {})
         voxel_mm3 = _voxel_mm3(mask)
         for label, count in voxels.items():

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from typing import NamedTuple
 
 import numpy as np
 
@@ -51,6 +52,40 @@ def decoded(source: bytes | str, decoder: Decoder | None = None) -> tuple[dicom.
     return file, samples_of(file, decoder)
 
 
+class Image(NamedTuple):
+    """An open file. ``shape`` is frames x rows x columns x channels, or None if the file is undecodable."""
+
+    header: dicom.DicomFile
+    shape: tuple[int, ...] | None = None
+    sample_type: np.dtype | None = None
+    frame: Callable[[int], np.ndarray] | None = None
+
+    def frames(self, start: int = 0, stop: int | None = None) -> Iterator[np.ndarray]:
+        """Those of the frames from ``start`` up to ``stop`` that the file has."""
+        return map(self.frame, range(self.shape[0] if self.shape else 0)[start:stop])
+
+
+@contextmanager
+def open_image(source: bytes | str, decoder: Decoder | None = None) -> Iterator[Image]:
+    """Read a file's header, and fetch each frame from its offset when it is asked for, so that only one is held.
+
+    Only a file that needs the ``decoder`` is read whole. Raises BadFile if the file isn't readable DICOM.
+    """
+    with storage.open_file(source) as file:
+        header = dicom.parse_header(file)
+        layout = header.layout(file.size())
+
+        def fetch(number: int) -> np.ndarray:
+            return layout.frames_in(file.read_at(layout.frame_bytes, layout.start + number * layout.frame_bytes))[0]
+
+        if layout:
+            yield Image(header, layout.shape, layout.sample_type, fetch)
+        elif decoder and (samples := samples_of(read_file(source), decoder)) is not None:
+            yield Image(header, samples.shape, samples.dtype, samples.__getitem__)
+        else:
+            yield Image(header)
+
+
 def file_hash(source: bytes | str) -> tuple[str, int]:
     """The SHA-1 and the size of a file, read in blocks."""
     digest = hashlib.sha1()

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from carespark.formats import BadFile, png
-from carespark.operators.imaging.reading import UNDECODABLE, Decoder, decoded, read_file, samples_of
+from carespark.operators.imaging.reading import UNDECODABLE, Decoder, open_image
 from carespark.operators.rowwise import flat_map_rows
 from carespark.sources.catalog import IMAGE_TYPE
 from carespark.sources.files import map_files
@@ -46,11 +46,20 @@ def preview(frame: np.ndarray, width: int = THUMBNAIL_WIDTH, height: int = THUMB
     return resized(to_8_bits(frame), min(height, round(rows * scale)), min(width, round(columns * scale)))
 
 
-def thumbnail_value(samples: np.ndarray | None, error: str | None, width: int, height: int) -> tuple:
-    """The image value of the first frame or, without samples, a blank value whose origin is the error."""
-    if samples is None:
+def first_frame(source: bytes | str, decoder: Decoder | None = None) -> tuple[np.ndarray | None, str | None]:
+    """Inside a task: a file's first frame if it is decodable, and the error if it isn't even readable."""
+    try:
+        with open_image(source, decoder) as image:
+            return next(image.frames(), None), None
+    except BadFile as problem:
+        return None, str(problem)
+
+
+def thumbnail_value(frame: np.ndarray | None, error: str | None, width: int, height: int) -> tuple:
+    """The image value of a frame or, without one, a blank value whose origin is the error."""
+    if frame is None:
         return error or UNDECODABLE, -1, -1, -1, -1, b""
-    picture = preview(samples[0], width, height)
+    picture = preview(frame, width, height)
     bgra = np.full((*picture.shape[:2], 4), 255, np.uint8)
     bgra[..., :3] = picture[..., ::-1]
     data = bgra.tobytes()
@@ -68,11 +77,7 @@ def with_thumbnails(
     require_positive(width=width, height=height)
 
     def render(source):
-        try:
-            samples, error = samples_of(read_file(source), decoder), None
-        except BadFile as problem:
-            samples, error = None, str(problem)
-        yield (thumbnail_value(samples, error, width, height),)
+        yield (thumbnail_value(*first_frame(source, decoder), width, height),)
 
     return map_files(files, render, f"`{name}` {IMAGE_TYPE}")
 
@@ -82,9 +87,9 @@ def fixed_size_pngs(files: DataFrame, width: int = 256, height: int = 256, decod
     require_positive(width=width, height=height)
 
     def render(source):
-        _, samples = decoded(source, decoder)
-        if samples is not None:
-            yield *samples.shape[1:3], width, height, png.encode(resized(to_8_bits(samples[0]), height, width))
+        frame, _ = first_frame(source, decoder)
+        if frame is not None:
+            yield *frame.shape[:2], width, height, png.encode(resized(to_8_bits(frame), height, width))
 
     return map_files(files, render, "source_rows int, source_columns int, width int, height int, png binary")
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -15,10 +17,10 @@ from carespark.formats import BadFile, tags
 from carespark.functions import headers
 from carespark.operators.imaging.reading import is_axial, read_header
 from carespark.operators.joins import lookup_join
-from carespark.operators.models import NO_RETRIES, ModelLoader, Retries, call_model
+from carespark.operators.models import Caller, ModelLoader, Retries, call_model
 from carespark.operators.rowwise import flat_map_rows
 from carespark.session import task_slots
-from carespark.sources.archives import objects_in
+from carespark.sources.archives import DAMAGED, objects_in
 from carespark.sources.files import map_files
 from carespark.validation import require_column, require_positive
 
@@ -54,18 +56,28 @@ def axial_series(catalog: DataFrame, header: str = "meta") -> DataFrame:
     return axial_slices(catalog, header).select("series_uid").distinct()
 
 
-def axial_series_in_files(files: DataFrame) -> DataFrame:
-    """Like :func:`axial_series`, but straight from files and archives. Only the UIDs leave the task that opens them."""
+def search_files(files: DataFrame) -> DataFrame:
+    """A row with the ``series_uid`` of each axial series in files and archives.
+
+    Each damaged member gets a row too, with its ``path`` and a ``reason``. Nothing else leaves the task that opens a file.
+    """
 
-    def read(source):
+    def read(source, path):
         found = set()
-        for _, inner in objects_in(source):
+        for member, inner in objects_in(source):
+            if member and inner is None:
+                yield None, f"{path}/{member}", DAMAGED
             with suppress(BadFile):
                 if is_axial(file := read_header(inner)):
                     found.add(file.value(tags.SERIES_UID))
-        return [(series_uid,) for series_uid in found - {None}]
+        yield from ((series_uid, None, None) for series_uid in found - {None})
 
-    return map_files(files, read, "series_uid string", keep=[]).distinct()
+    return map_files(files, read, "series_uid string, path string, reason string", ["path"], keep=[]).distinct()
+
+
+def axial_series_in_files(files: DataFrame) -> DataFrame:
+    """Like :func:`axial_series`, but straight from files and archives."""
+    return search_files(files).select("series_uid").dropna()
 
 
 def _as_results(calls: DataFrame) -> DataFrame:
@@ -83,7 +95,7 @@ def segment_with_service(
     """Ask ``client(series_uid, params)`` about each series: ``series_uid``, ``result``, ``error``, ``attempts``.
 
     ``result`` is the reply as it came or, with ``reply_field``, that field of a JSON reply. Of ``result``
-    and ``error``, the unused one is ``''``. At most ``concurrency`` calls run at once.
+    and ``error``, the unused one is ``''``. At most ``concurrency`` calls run at once, as one that times out is ended.
     """
 
     def ask(client, series_uid):
@@ -118,11 +130,11 @@ def segment_on_workers(
 
     def start():
         device = _task_device(devices)
-        return device, load_model(device)
+        return device, Caller(partial(load_model, device), operator.call)
 
     def segment(loaded, series_uid):
-        device, model = loaded
-        reply, error, _ = NO_RETRIES.call(model, series_uid, asdict(params))
+        device, caller = loaded
+        reply, error, _ = caller.call(series_uid, asdict(params))
         yield reply, error, device
 
     dealt = series.repartition(devices * workers * tasks_per_device)

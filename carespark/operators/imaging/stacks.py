@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import chain
 
 import numpy as np
@@ -16,8 +17,8 @@ from numpy.lib import format as npy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespark.formats import dicom, tags
-from carespark.operators.imaging.reading import UNDECODABLE, Decoder, decoded, is_axial
+from carespark.formats import BadFile, dicom, tags
+from carespark.operators.imaging.reading import UNDECODABLE, Decoder, is_axial, open_image
 from carespark.operators.joins import lookup_join
 from carespark.operators.rowwise import map_sorted_groups
 from carespark.session import write_through
@@ -39,8 +40,7 @@ def describe_images(objects: DataFrame, decoder: Decoder | None = None) -> DataF
     """A stored row per readable object, with its place in its series. ``layout`` is null unless it is decodable."""
 
     def describe(source):
-        file, samples = decoded(source, decoder)
-        if file is not None:
+        with suppress(BadFile), open_image(source, decoder) as (file, shape, sample_type, _):
             number = file.value(tags.INSTANCE_NUMBER, int)
             yield (
                 is_axial(file),
@@ -50,8 +50,8 @@ def describe_images(objects: DataFrame, decoder: Decoder | None = None) -> DataF
                 file.value(tags.MODALITY),
                 _as_written(file, tags.PIXEL_SPACING),
                 _as_written(file, tags.SLICE_THICKNESS),
-                None if samples is None else len(samples),
-                None if samples is None else (*samples.shape[1:], samples.dtype.str),
+                shape and shape[0],
+                shape and (*shape[1:], sample_type.str),
             )
 
     return write_through(map_files(objects, describe, _IMAGE_COLUMNS, keep=["path", "local_path"]))
@@ -84,6 +84,12 @@ def _series(slices: DataFrame) -> DataFrame:
     )
 
 
+def plan_stacks(images: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of the slices that count, and of their series with the ``state``, ``frames`` and ``layout``."""
+    slices = write_through(_distinct_slices(images))
+    return slices, write_through(_series(slices))
+
+
 def read_frames(volume_path: str) -> Iterator[np.ndarray]:
     """Inside a task: the frames of a volume file, each shaped rows x columns x channels."""
     with storage.open_file(volume_path) as file:
@@ -93,32 +99,33 @@ def read_frames(volume_path: str) -> Iterator[np.ndarray]:
             yield np.frombuffer(file.read(math.prod(shape) * sample_type.itemsize), sample_type).reshape(shape)
 
 
-def write_volumes(images: DataFrame, folder: str, decoder: Decoder | None = None) -> DataFrame:
+def write_volumes(images: DataFrame, folder: str, decoder: Decoder | None = None, hashed: bool = True) -> DataFrame:
     """One row per axial series of :func:`describe_images`, with its ``state`` and, if that is ``ok``, its volume.
 
     A series is ``undecodable`` if any of its slices is, and ``mixed`` if they differ in size or sample
     type. Slices are stacked by instance number, those without one last, and then by path; gaps stay
-    unfilled. ``stack_hash`` is the SHA-1 of the samples as read back from ``volume_path``. File names
-    follow from the series UID, so a rerun writes the same files.
+    unfilled. If ``hashed``, ``stack_hash`` is the SHA-1 of the samples as read back from ``volume_path``.
+    File names follow from the series UID, so a rerun writes the same files.
     """
     folder = folders.qualify(images.sparkSession, folder)
 
-    def write(series_uid: str, rows: Iterator[dict]) -> tuple[str, str]:
+    def write(series_uid: str, rows: Iterator[dict]) -> tuple[str, str | None]:
         first, path = next(rows), f"{folder}/{hashed_name(series_uid)}.npy"
         *shape, sample_type = first["layout"].values()
         with storage.create_file(path) as file:
             header = {"descr": sample_type, "fortran_order": False, "shape": (first["frames"], *shape)}
             npy.write_array_header_1_0(file, header)
             for row in chain([first], rows):
-                _, samples = decoded(row["local_path"], decoder)
-                file.write(samples.tobytes())
+                with open_image(row["local_path"], decoder) as image:
+                    file.writelines(frame.tobytes() for frame in image.frames())
+        if not hashed:
+            return path, None
         digest = hashlib.sha1()
         for frame in read_frames(path):
             digest.update(frame)
         return path, digest.hexdigest()
 
-    slices = write_through(_distinct_slices(images))
-    series = write_through(_series(slices))
+    slices, series = plan_stacks(images)
     whole = series.where("state = 'ok'")
     stacked = lookup_join(slices.select("series_uid", "number", "path", "local_path"), whole, ["series_uid"])
     order = [F.asc_nulls_last("number"), "path"]

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from carespark.formats import png
-from carespark.operators.models import NO_RETRIES, ModelLoader, Retries, call_model
+from carespark.operators.imaging import render
+from carespark.operators.imaging.reading import Decoder
+from carespark.operators.models import NO_RETRIES, Caller, ModelLoader, Retries, call_model
+from carespark.operators.rowwise import flat_map_rows
+from carespark.session import task_slots
 
 # What a request that leaves them out tells the model.
 DEFAULT_SYSTEM_TEXT = "You are an expert radiologist."
@@ -13,6 +19,14 @@ DEFAULT_PROMPT = "Describe this X-ray"
 MAX_NEW_TOKENS = 450
 
 
+def _report(model, system_text: str, prompt: str, picture: dict, max_new_tokens: int) -> str:
+    messages = [
+        {"role": "system", "content": [{"type": "text", "text": system_text}]},
+        {"role": "user", "content": [{"type": "text", "text": prompt}, {"type": "image", **picture}]},
+    ]
+    return model(messages, max_new_tokens=max_new_tokens)[-1]["content"]
+
+
 def write_reports(
     requests: DataFrame,
     load_model: ModelLoader,
@@ -29,12 +43,37 @@ def write_reports(
 
     def ask(model, image, system_text, prompt):
         png.size(image)
-        messages = [
-            {"role": "system", "content": [{"type": "text", "text": system_text}]},
-            {"role": "user", "content": [{"type": "text", "text": prompt}, {"type": "image", "image": image}]},
-        ]
-        return model(messages, max_new_tokens=max_new_tokens)[-1]["content"]
+        return _report(model, system_text, prompt, {"image": image}, max_new_tokens)
 
     once = requests.dropDuplicates(["image_id"]).fillna({"system_text": DEFAULT_SYSTEM_TEXT, "prompt": DEFAULT_PROMPT})
     calls = call_model(once, load_model, ask, ["image", "system_text", "prompt"], ["image_id"], retries, concurrency)
     return calls.selectExpr("image_id", "error IS NULL AS ok", "reply AS report", "error")
+
+
+def report_on_files(
+    files: DataFrame,
+    load_model: ModelLoader,
+    retries: Retries = NO_RETRIES,
+    concurrency: int | None = None,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Add a ``report`` or the last ``error``, and the ``attempts``, to DICOM files with a ``local_path`` and ``hash``.
+
+    The model gets the default texts and the first frame as a full-size PNG, with the file's hash as ``sha1``
+    beside it. The task that calls the model draws the picture, so only paths are shuffled. A file that can't
+    be decoded is never sent.
+    """
+
+    def ask(model, image, sha1):
+        return _report(model, DEFAULT_SYSTEM_TEXT, DEFAULT_PROMPT, {"image": image, "sha1": sha1}, MAX_NEW_TOKENS)
+
+    def report(caller, source, sha1):
+        frame, error = render.first_frame(source, decoder)
+        if frame is None:
+            yield None, error or "undecodable", 0
+        else:
+            yield caller.call(png.encode(render.to_8_bits(frame)), sha1)
+
+    dealt = files.repartition(task_slots(files.sparkSession) if concurrency is None else concurrency)
+    schema, start = "report string, error string, attempts int", partial(Caller, load_model, ask, retries)
+    return flat_map_rows(dealt, report, ["local_path", "hash"], schema, files.columns, start, Caller.close)

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
-from concurrent.futures import Future, wait
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
-from threading import Thread
 
 from pyspark.sql import Column, DataFrame
 
+from carespark.operators.isolation import Isolated, error_text
 from carespark.operators.rowwise import flat_map_rows
 from carespark.operators.sizing import spread
 from carespark.sources import folders, storage
@@ -24,30 +24,12 @@ from carespark.validation import require_positive
 ModelLoader = Callable[[], Callable]
 
 
-def _call_within(seconds: float | None, function: Callable, *arguments):
-    """The function's result, or a TimeoutError. A late call is left behind in its thread and never heard."""
-    if seconds is None:
-        return function(*arguments)
-    outcome = Future()
-
-    def run():
-        try:
-            outcome.set_result(function(*arguments))
-        except BaseException as error:
-            outcome.set_exception(error)
-
-    Thread(target=run, daemon=True).start()
-    if not wait([outcome], seconds).done:
-        raise TimeoutError("timed out")
-    return outcome.result()
-
-
 @dataclass(frozen=True)
 class Retries:
     """How often a call is tried, which error texts end the trying, and the first pause, which then doubles.
 
-    An attempt that outlasts ``time_limit`` seconds fails with ``timed out``. Nothing waits for it, so the
-    model must bear being called again while that attempt still runs.
+    An attempt that outlasts ``time_limit`` seconds fails with ``timed out``. With a limit, the model
+    runs in a child process of its task, which is ended at such a timeout. The model is then loaded again.
     """
 
     attempts: int = 1
@@ -60,22 +42,45 @@ class Retries:
         if self.time_limit is not None:
             require_positive(time_limit=self.time_limit)
 
-    def call(self, function: Callable[..., str], *arguments) -> tuple[bytes | None, bytes | None, int]:
+
+NO_RETRIES = Retries()
+
+
+def _text_reply(ask: Callable[..., str], model: Callable, *arguments) -> bytes:
+    reply = ask(model, *arguments)
+    if not isinstance(reply, str):
+        raise TypeError(f"the model answered with {type(reply).__name__} instead of text")
+    return reply.encode(errors="replace")
+
+
+class Caller:
+    """Inside a task: a loaded model that is asked as ``ask(model, *arguments)``, one call at a time."""
+
+    def __init__(self, load_model: ModelLoader, ask: Callable[..., str], retries: Retries = NO_RETRIES):
+        def load() -> Callable[..., bytes]:
+            return partial(_text_reply, ask, load_model())
+
+        self._retries = retries
+        self._process = None if retries.time_limit is None else Isolated(load, retries.time_limit)
+        self._ask = self._process or load()
+
+    def call(self, *arguments) -> tuple[bytes | None, bytes | None, int]:
         """The reply or else the last error, as UTF-8, and the number of attempts made."""
         for attempt in count(1):
+            # A model that can't be loaded fails the task, as that is no fault of this row.
+            if self._process:
+                self._process.start()
             try:
-                reply = _call_within(self.time_limit, function, *arguments)
-                if not isinstance(reply, str):
-                    raise TypeError(f"the model answered with {type(reply).__name__} instead of text")
-                return reply.encode(errors="replace"), None, attempt
+                return self._ask(*arguments), None, attempt
             except Exception as error:
-                message = str(error) or type(error).__name__
-                if attempt == self.attempts or any(text in message for text in self.fatal):
+                message = error_text(error)
+                if attempt == self._retries.attempts or any(text in message for text in self._retries.fatal):
                     return None, message.encode(errors="replace"), attempt
-            time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-
+            time.sleep(self._retries.pause_seconds * 2 ** (attempt - 1))
 
-NO_RETRIES = Retries()
+    def close(self) -> None:
+        if self._process:
+            self._process.stop()
 
 
 def _dealt_out(df: DataFrame, concurrency: int | None) -> DataFrame:
@@ -100,11 +105,11 @@ def call_model(
     the rows are dealt out to that many tasks, so that at most that many calls run at once.
     """
 
-    def answer(model, *values):
-        yield retries.call(ask, model, *values)
+    def answer(caller, *values):
+        yield caller.call(*values)
 
-    schema = "reply string, error string, attempts int"
-    return flat_map_rows(_dealt_out(df, concurrency), answer, inputs, schema, keep, load_model)
+    schema, start = "reply string, error string, attempts int", partial(Caller, load_model, ask, retries)
+    return flat_map_rows(_dealt_out(df, concurrency), answer, inputs, schema, keep, start, Caller.close)
 
 
 def save_replies(
@@ -127,13 +132,13 @@ def save_replies(
     folder = folders.qualify(df.sparkSession, folder)
     folders.create(df.sparkSession, folder)
 
-    def answer(model, name, *values):
+    def answer(caller, name, *values):
         path, error = f"{folder}/{name}", None
         if not resume or storage.file_info(path) is None:
-            reply, error, _ = retries.call(ask, model, *values)
+            reply, error, _ = caller.call(*values)
             if error is None:
                 storage.write_bytes(path, reply)
         yield path if error is None else None, error
 
-    schema = "local_path string, error string"
-    return flat_map_rows(_dealt_out(df, concurrency), answer, [file_name, *inputs], schema, keep, load_model)
+    schema, start = "local_path string, error string", partial(Caller, load_model, ask, retries)
+    return flat_map_rows(_dealt_out(df, concurrency), answer, [file_name, *inputs], schema, keep, start, Caller.close)

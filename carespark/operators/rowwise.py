@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -18,12 +19,10 @@ _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
 
 
-def _payload_bytes(row: tuple) -> int:
-    return sum(
-        _payload_bytes(value) if isinstance(value, tuple) else len(value)
-        for value in row
-        if isinstance(value, (bytes, str, tuple))
-    )
+def _payload_bytes(value: object) -> int:
+    if isinstance(value, tuple):
+        return sum(map(_payload_bytes, value))
+    return len(value) if isinstance(value, (bytes, str)) else getattr(value, "nbytes", 0)
 
 
 def flat_map_rows(
@@ -33,12 +32,13 @@ def flat_map_rows(
     schema: StructType | str,
     keep: Sequence[str],
     setup: Callable[[], object] | None = None,
+    teardown: Callable[[object], None] | None = None,
 ) -> DataFrame:
     """Call ``function(*inputs)`` per row, and make a row of ``keep`` plus ``schema`` from each tuple it yields.
 
     Only ``inputs`` become Python values; the kept columns stay in Arrow. Output leaves in batches of
     bounded size, however much one row yields. If ``setup`` is given, it runs once in each task that
-    has rows, and its result is passed as the first argument.
+    has rows, and its result is passed as the first argument. ``teardown`` gets that result when the task ends.
     """
     ship_package(df.sparkSession)
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -53,22 +53,28 @@ def flat_map_rows(
         made = [pa.array(values, kind) for values, kind in zip(zip(*rows), arrow_types, strict=True)]
         return pa.RecordBatch.from_arrays(kept + made, names)
 
+    def convert(batch: pa.RecordBatch, context: tuple) -> Iterator[pa.RecordBatch]:
+        origins, rows, size = [], [], 0
+        for index, values in enumerate(zip(*(c.to_pylist() for c in batch.columns[len(keep) :]))):
+            for row in function(*context, *values):
+                origins.append(index)
+                rows.append(row)
+                size += _payload_bytes(row)
+                if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                    yield assemble(batch, origins, rows)
+                    origins, rows, size = [], [], 0
+        if rows:
+            yield assemble(batch, origins, rows)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = None
-        for batch in batches:
-            if context is None:
-                context = (setup(),) if setup else ()
-            origins, rows, size = [], [], 0
-            for index, values in enumerate(zip(*(c.to_pylist() for c in batch.columns[len(keep) :]))):
-                for row in function(*context, *values):
-                    origins.append(index)
-                    rows.append(row)
-                    size += _payload_bytes(row)
-                    if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                        yield assemble(batch, origins, rows)
-                        origins, rows, size = [], [], 0
-            if rows:
-                yield assemble(batch, origins, rows)
+        with ExitStack() as ending:
+            for batch in batches:
+                if context is None:
+                    context = (setup(),) if setup else ()
+                    if teardown:
+                        ending.callback(teardown, *context)
+                yield from convert(batch, context)
 
     return narrow.mapInArrow(run, StructType(narrow.schema.fields[: len(keep)] + added.fields))
 

@@ -12,12 +12,12 @@ from carespark.formats import png
 from carespark.functions import paths
 from carespark.functions.pseudonyms import PseudonymKey
 from carespark.operators.imaging import deidentify, describe, redaction, render, segmentation
-from carespark.operators.imaging.reading import Decoder, decoded
+from carespark.operators.imaging.reading import Decoder
 from carespark.operators.joins import lookup_join
 from carespark.operators.models import ModelLoader
 from carespark.operators.sizing import deal_files
-from carespark.session import cut_lineage, run_for_effects, run_together, write_through
-from carespark.sources import folders, storage, tables
+from carespark.session import cut_lineage, run_for_effects, run_together, workspace, write_through
+from carespark.sources import folders, scopes, storage, tables
 from carespark.sources.archives import LINEAGE_COLUMNS, extract_archives
 from carespark.sources.catalog import RESULT_COLUMNS, ImageCatalog, with_path_columns
 from carespark.sources.files import map_files, stored_by_path, with_file_type
@@ -33,15 +33,22 @@ _SOURCE_FILE = ["original_path", "modification_time", "source_length"]
 def expand_archives(files: DataFrame, lineage_table: str, target: str, hash_other_files: bool = True) -> DataFrame:
     """Extract the listed archives into ``target``, record every object in the lineage table, and return their rows.
 
-    A file that the table already has with the same time and size is not opened again.
+    A file that the table already has with the same time and size is not opened again. Of the table, only the
+    loads that can hold files of the input's folder are read.
     """
-    spark = files.sparkSession
+    spark, folder = files.sparkSession, scopes.common_folder(files)
     tables.create_load_table(spark, lineage_table, LINEAGE_COLUMNS)
     sources = files.select("path", "modification_time", "length").toDF(*_SOURCE_FILE)
-    known = tables.load_table(spark, lineage_table).select(*_SOURCE_FILE).distinct()
+
+    def recorded() -> DataFrame:
+        return scopes.rows_below(tables.load_table(spark, lineage_table), folder, "original_path").drop(tables.LOAD_ID)
+
+    known = recorded().select(*_SOURCE_FILE).distinct()
     new = deal_files(sources.join(known, _SOURCE_FILE, "left_anti").toDF("path", "modification_time", "length"))
-    tables.append_load(extract_archives(new, target, hash_other_files), lineage_table, tables.new_load_id())
-    lineage = tables.load_table(spark, lineage_table).drop(tables.LOAD_ID)
+    # In sorted files, a later lookup for a subfolder skips most pages of this load too.
+    objects = extract_archives(new, target, hash_other_files).sortWithinPartitions("original_path")
+    tables.append_load(objects, lineage_table, scopes.scoped(folder, tables.new_load_id()))
+    lineage = recorded()
     return lookup_join(lineage, sources, _SOURCE_FILE, "left_semi").select(*lineage.columns)
 
 
@@ -67,20 +74,24 @@ def ingest_folder(
     statistics: bool = True,
     thumbnail_size: tuple[int, int] | None = CATALOG_THUMBNAIL,
     decoder: Decoder | None = None,
+    hidden: bool = False,
+    empty: bool = False,
 ) -> DataFrame:
-    """Catalog a folder tree of images and archives, and return the catalog table as read back.
+    """Catalog a folder tree or glob of images and archives, and return the catalog table as read back.
 
     Archives are extracted into ``storage_folder``. Every object is then opened once for its header,
     image statistics and thumbnail. One that isn't readable DICOM keeps its row, with an ``error``.
-    Compressed pixel data is read only if the caller supplies a ``decoder``.
+    Compressed pixel data is read only if the caller supplies a ``decoder``. ``hidden`` and ``empty``
+    include the files whose names start with ``.`` or ``_``, and those without bytes.
     """
     require_choice("mode", mode, tables.WRITE_MODES)
     catalog = ImageCatalog(spark, table, storage_folder).create()
-    objects = walk_folder(spark, folder, pattern)
-    if extract_zips:
-        objects = expand_archives(objects, catalog.lineage_table, catalog.unzipped_folder, hash_other_files=False)
     reading = {"statistics": statistics, "thumbnail_size": thumbnail_size, "decoder": decoder}
-    catalog.save(catalog_objects(objects, base_folder(spark, folder), detect_type, **reading), mode)
+    with workspace(spark):
+        objects = walk_folder(spark, folder, pattern, hidden=hidden, empty=empty)
+        if extract_zips:
+            objects = expand_archives(objects, catalog.lineage_table, catalog.unzipped_folder, hash_other_files=False)
+        catalog.save(catalog_objects(objects, base_folder(spark, folder), detect_type, **reading), mode)
     return catalog.load()
 
 
@@ -120,15 +131,17 @@ def retry_backlog(
     """Send the series that failed, lost their mask or were never sent, and append the outcomes to the result table.
 
     A series is done, and isn't sent, if one of its results is the ``path`` of one of the files. An
-    attempt that takes over ``time_limit`` seconds fails. Returns the new outcomes as read back, each
-    with the ``previous_state`` of its series.
+    attempt that takes over ``time_limit`` seconds is ended. Returns the new outcomes as read back, each
+    with the ``previous_state`` of its series. ``<result_table>_left_out`` lists the damaged archive members.
     """
     spark, load_id = files.sparkSession, tables.new_load_id()
     retries = replace(segmentation.SERVICE_RETRIES, time_limit=time_limit)
     tables.create_load_table(spark, result_table, RESULT_COLUMNS)
-    series = segmentation.axial_series_in_files(files)
-    states = segmentation.backlog(series, tables.load_table(spark, result_table), files)
-    waiting = write_through(states.where("state != 'done'").selectExpr("series_uid", "state AS previous_state"))
+    with workspace(spark) as space:
+        found = write_through(segmentation.search_files(files))
+        tables.publish_table(found.dropna(subset="reason"), f"{result_table}_left_out")
+        states = segmentation.backlog(found.select("series_uid").dropna(), tables.load_table(spark, result_table), files)
+        waiting = space.keep(states.where("state != 'done'").selectExpr("series_uid", "state AS previous_state"))
     outcomes = segmentation.segment_with_service(waiting, load_client, params, reply_field, concurrency, retries)
     tables.append_load(outcomes, result_table, load_id)
     added = tables.load_table(spark, result_table).where(F.col(tables.LOAD_ID) == load_id)
@@ -148,7 +161,7 @@ def deidentify_files(
 
     Of files with the same three UIDs, the one with the least path is copied. The catalog is made from
     the written copies alone. ``<table>_skipped`` gives the reason for every other file under a keyed
-    token of its path.
+    token of its path. No working copy of a source file remains, whether the job succeeds or fails.
 
     Mode ``METADATA`` changes headers only. ``COMPLETE`` also blanks the boxes of an analyzer's
     ``findings``, which name files by their relative ``path``, and skips files that it can't decode.
@@ -157,23 +170,25 @@ def deidentify_files(
     redact = mode == "COMPLETE"
     if redact != (findings is not None):
         raise ValueError("The mode COMPLETE needs findings, and no other mode uses them")
-    spark, files = files.sparkSession, stored_by_path(files)
+    spark = files.sparkSession
     output_folder = folders.qualify(spark, output_folder)
-    planned = write_through(deidentify.plan_copies(files, key, redact))
-    chosen = planned.where("skipped IS NULL").groupBy("copy_name").agg(F.min("path").alias("path"))
-    skipped = planned.join(chosen, "path", "left_anti").selectExpr(
-        "source_token", "coalesce(skipped, 'another file has the same UIDs') AS reason"
-    )
-    sources = files.join(chosen, "path")
-    if redact:
-        sources = sources.join(redaction.boxes_by_image(files, findings), "path", "left")
-    copies = deidentify.write_copies(deal_files(sources), output_folder, key, policy, redact)
-    catalog = describe.with_headers(with_path_columns(copies, f"{output_folder}/"), statistics=True)
-    publish = [
-        partial(tables.publish_table, catalog, table),
-        partial(tables.publish_table, skipped, f"{table}_skipped"),
-    ]
-    return run_together(spark, publish)[0]
+    with workspace(spark):
+        files = stored_by_path(files)
+        planned = write_through(deidentify.plan_copies(files, key, redact))
+        chosen = planned.where("skipped IS NULL").groupBy("copy_name").agg(F.min("path").alias("path"))
+        skipped = planned.join(chosen, "path", "left_anti").selectExpr(
+            "source_token", "coalesce(skipped, 'another file has the same UIDs') AS reason"
+        )
+        sources = files.join(chosen, "path")
+        if redact:
+            sources = sources.join(redaction.boxes_by_image(files, findings), "path", "left")
+        copies = deidentify.write_copies(deal_files(sources), output_folder, key, policy, redact)
+        catalog = describe.with_headers(with_path_columns(copies, f"{output_folder}/"), statistics=True)
+        publish = [
+            partial(tables.publish_table, catalog, table),
+            partial(tables.publish_table, skipped, f"{table}_skipped"),
+        ]
+        return run_together(spark, publish)[0]
 
 
 def redact_images(files: DataFrame, findings: DataFrame, output_folder: str, table: str) -> DataFrame:
@@ -181,7 +196,8 @@ def redact_images(files: DataFrame, findings: DataFrame, output_folder: str, tab
 
     ``path`` must be relative, as in the findings. Rows with a ``withheld`` reason were not copied.
     """
-    return tables.publish_table(redaction.redact_files(stored_by_path(files), findings, output_folder), table)
+    with workspace(files.sparkSession):
+        return tables.publish_table(redaction.redact_files(stored_by_path(files), findings, output_folder), table)
 
 
 def build_gallery(
@@ -193,19 +209,20 @@ def build_gallery(
     that the folder already has is not rendered again.
     """
     folder = folders.qualify(files.sparkSession, gallery_folder)
-    candidates = stored_by_path(files.where("path ILIKE '%.dcm'"))
-    shown = write_through(
-        describe.pixel_statistics(candidates, decoder)
-        .where(F.col("img_max") < below)
-        .selectExpr("path", "pixel_hash", "concat(pixel_hash, '.png') AS plot")
-    )
 
     def draw(source, plot):
         if storage.file_info(f"{folder}/{plot}") is None:
-            _, samples = decoded(source, decoder)
-            storage.write_bytes(f"{folder}/{plot}", png.encode(render.preview(samples[0])))
+            frame, _ = render.first_frame(source, decoder)
+            storage.write_bytes(f"{folder}/{plot}", png.encode(render.preview(frame)))
             yield (plot,)
 
-    one_per_plot = candidates.join(shown.groupBy("plot").agg(F.min("path").alias("path")), "path")
-    run_for_effects(map_files(deal_files(one_per_plot), draw, "plot string", ["plot"], keep=[]))
+    with workspace(files.sparkSession) as space:
+        candidates = stored_by_path(files.where("path ILIKE '%.dcm'"))
+        shown = space.keep(
+            describe.pixel_statistics(candidates, decoder)
+            .where(F.col("img_max") < below)
+            .selectExpr("path", "pixel_hash", "concat(pixel_hash, '.png') AS plot")
+        )
+        one_per_plot = candidates.join(shown.groupBy("plot").agg(F.min("path").alias("path")), "path")
+        run_for_effects(map_files(deal_files(one_per_plot), draw, "plot string", ["plot"], keep=[]))
     return shown.withColumn("path_tags", paths.catalog_tags("path"))

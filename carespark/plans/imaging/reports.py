@@ -21,9 +21,9 @@ from carespark.operators.imaging import (
 )
 from carespark.operators.sizing import spread
 from carespark.plans.imaging import jobs, volume_jobs
-from carespark.session import scratch_folder, write_through
+from carespark.session import scratch_folder, workspace, write_through
 from carespark.sources import datasets, tables
-from carespark.sources.archives import unpack
+from carespark.sources.archives import left_out_members, unpack
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,19 @@ def segmentation_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmentation_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     """A picture of each series' most segmented slice with its mask drawn over it, for checking the model by eye."""
     log = datasets.load(spark, data_dir, "segmentation_log")
-    return overlays.draw_overlays(unpack(_files(spark, data_dir)), log)
+    with workspace(spark) as space:
+        return space.keep(overlays.draw_overlays(unpack(_files(spark, data_dir)), log))
+
+
+def segment_intensities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range, mean, spread and median of the source image under each segment of each series' mask."""
+    table = f"{tables.scratch_namespace(spark, 'segments')}.intensities"
+    return volume_jobs.measure_segments(_files(spark, data_dir), datasets.load(spark, data_dir, "segmentation_log"), table)
+
+
+def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of an archive that the jobs leave out, because it is damaged, unsafe, hidden or no file."""
+    return left_out_members(_files(spark, data_dir))
 
 
 def segmentation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Batch jobs on whole series: exporting volumes, training the voxel model, and segmenting with it.
+"""Batch jobs on whole series: exporting volumes, measuring segments, and training and applying the voxel model.
 
 Each takes image files and zip archives. Beside its table it publishes ``<table>_left_out``, which gives the
-``series_uid``, the ``path`` and the ``reason`` of everything that the job could not use.
+``series_uid``, the ``path`` and the ``reason`` of everything that the job could not use. Its working
+copies lie in a workspace of its own, so none remains when it ends or fails.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.functions.holdout import is_held_out
-from carespark.operators.imaging import masks, stacks, voxel_model
+from carespark.operators.imaging import intensities, masks, stacks, voxel_model
 from carespark.operators.imaging.reading import Decoder
-from carespark.session import run_together, scratch_folder, write_through
+from carespark.session import run_together, scratch_folder, workspace, write_through
 from carespark.sources import tables
 from carespark.sources.archives import unpack
 
@@ -32,17 +33,37 @@ def _publish(rows: DataFrame, left_out: DataFrame, table: str) -> DataFrame:
 
 def export_volumes(files: DataFrame, output_folder: str, table: str, decoder: Decoder | None = None) -> DataFrame:
     """Stack each axial series into a ``.npy`` volume, and publish and return a row per series with its state."""
-    objects = unpack(files)
-    images = stacks.describe_images(objects, decoder)
-    volumes = stacks.write_volumes(images, output_folder, decoder)
-    return _publish(volumes, stacks.unusable_objects(objects, images), table)
+    with workspace(files.sparkSession):
+        objects = unpack(files)
+        images = stacks.describe_images(objects, decoder)
+        volumes = stacks.write_volumes(images, output_folder, decoder)
+        return _publish(volumes, stacks.unusable_objects(objects, images), table)
+
+
+def measure_segments(files: DataFrame, results: DataFrame, table: str, decoder: Decoder | None = None) -> DataFrame:
+    """Publish and return the intensities of the source image under every segment of each axial series' mask.
+
+    They tell tissues apart, and show a mask that misses its organ. A series is measured if it can be stacked
+    and the least of its ``results`` among the files is a one-channel mask of the same shape.
+    """
+    with workspace(files.sparkSession):
+        objects = unpack(files)
+        images = stacks.describe_images(objects, decoder)
+        slices, series = stacks.plan_stacks(images)
+        series = write_through(masks.with_given_masks(series.select("*", "layout.*"), results, files, images))
+        measured = tables.publish_table(intensities.segment_intensities(slices, series, decoder), table)
+        unmeasured = series.join(measured, "series_uid", "left_anti").selectExpr(
+            "series_uid", "mask_path AS path", "coalesce(unlabelled, 'mask has only background') AS reason"
+        )
+        tables.publish_table(unmeasured.unionByName(stacks.unusable_objects(objects, images)), f"{table}_left_out")
+    return measured
 
 
 def _prepare(files: DataFrame, results: DataFrame, decoder: Decoder | None) -> _Prepared:
     """Every axial series with its volume, its mask and whether it ``trains`` the model."""
     objects = unpack(files)
     images = stacks.describe_images(objects, decoder)
-    volumes = stacks.write_volumes(images, scratch_folder(files.sparkSession, "volumes"), decoder)
+    volumes = stacks.write_volumes(images, scratch_folder(files.sparkSession, "volumes"), decoder, hashed=False)
     trains = F.isnull("unlabelled") & ~is_held_out("series_uid")
     series = write_through(masks.with_given_masks(volumes, results, files, images).withColumn("trains", trains))
     unused = series.where("NOT trains").selectExpr(
@@ -68,12 +89,13 @@ def train_segmentation_model(
     A quarter of the series, chosen by a hash of their UID, is ``held_out`` of training. With ``refine``,
     the saved model keeps what it learned from other series; refining on the same series changes nothing.
     """
-    series, left_out = _prepare(files, results, decoder)
-    counts = write_through(voxel_model.count_voxels(series.where("unlabelled IS NULL"), decoder))
-    held_out = is_held_out("series_uid")
-    model = _save_model(counts.where(~held_out), model_table, refine)
-    tables.publish_table(left_out, f"{model_table}_left_out")
-    return voxel_model.evaluate(model, counts).withColumn("held_out", held_out)
+    with workspace(files.sparkSession) as space:
+        series, left_out = _prepare(files, results, decoder)
+        counts = write_through(voxel_model.count_voxels(series.where("unlabelled IS NULL"), decoder))
+        held_out = is_held_out("series_uid")
+        model = _save_model(counts.where(~held_out), model_table, refine)
+        tables.publish_table(left_out, f"{model_table}_left_out")
+        return space.keep(voxel_model.evaluate(model, counts).withColumn("held_out", held_out))
 
 
 def segment_with_model(
@@ -89,19 +111,21 @@ def segment_with_model(
     Publishes and returns a row per series that didn't train the model, with its ``predicted_path`` and
     foreground ``voxels`` if it could be stacked. Labelled series that are held out get a ``dice`` too.
     """
-    series, left_out = _prepare(files, results, decoder)
-    counts = write_through(voxel_model.count_voxels(series.where("trains"), decoder))
-    model = _save_model(counts, model_table, refine=True)
-    scored = masks.with_overlap(voxel_model.write_masks(model, series.where("NOT trains"), mask_folder), decoder)
-    return _publish(scored.select("series_uid", "state", "predicted_path", "voxels", "dice"), left_out, table)
+    with workspace(files.sparkSession):
+        series, left_out = _prepare(files, results, decoder)
+        counts = write_through(voxel_model.count_voxels(series.where("trains"), decoder))
+        model = _save_model(counts, model_table, refine=True)
+        scored = masks.with_overlap(voxel_model.write_masks(model, series.where("NOT trains"), mask_folder), decoder)
+        return _publish(scored.select("series_uid", "state", "predicted_path", "voxels", "dice"), left_out, table)
 
 
 def rank_unlabelled_series(
     files: DataFrame, results: DataFrame, table: str, decoder: Decoder | None = None
 ) -> DataFrame:
     """Publish and return the series without a mask, first those whose annotation would teach the model most."""
-    series, left_out = _prepare(files, results, decoder)
-    usable = series.where("state = 'ok' AND (unlabelled IS NULL OR mask_path IS NULL)")
-    counts = write_through(voxel_model.count_voxels(usable, decoder))
-    ranked = voxel_model.rank_for_annotation(voxel_model.train(counts), counts)
-    return _publish(ranked, left_out.join(usable, "series_uid", "left_anti"), table)
+    with workspace(files.sparkSession):
+        series, left_out = _prepare(files, results, decoder)
+        usable = series.where("state = 'ok' AND (unlabelled IS NULL OR mask_path IS NULL)")
+        counts = write_through(voxel_model.count_voxels(usable, decoder))
+        ranked = voxel_model.rank_for_annotation(voxel_model.train(counts), counts)
+        return _publish(ranked, left_out.join(usable, "series_uid", "left_anti"), table)

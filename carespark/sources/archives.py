@@ -31,6 +31,7 @@ LINEAGE_COLUMNS = (
     "source_length bigint, modification_time timestamp, error string"
 )
 _OBJECT_COLUMNS = "member string, location string, size bigint, hash string, error string"
+DAMAGED = "archive member is damaged or encrypted"
 MEMBERS_PER_TASK = 2000
 BYTES_PER_TASK = 256 << 20
 # What the zip reader raises for a broken, encrypted or unusually compressed archive.
@@ -116,7 +117,7 @@ def _extracted(archive: zipfile.ZipFile, member: zipfile.ZipInfo, folder: str) -
         with archive.open(member) as source, storage.create_file(location) as copy:
             return _Object(member.filename, location, member.file_size, _copy_and_hash(source, copy))
     except _DAMAGE:
-        return _Object(member.filename, None, member.file_size, error="archive member is damaged or encrypted")
+        return _Object(member.filename, None, member.file_size, error=DAMAGED)
 
 
 def _extracted_part(path: str, part: int, parts: int, folder: str) -> Iterator[_Object]:
@@ -178,7 +179,7 @@ def unpack(files: DataFrame) -> DataFrame:
     """``path``, ``local_path`` and ``error`` of every object, for analyses that open objects more than once.
 
     Archives are extracted once, into the shared scratch space, and large ones by many tasks. A damaged
-    member has an ``error`` and no ``local_path``.
+    member has an ``error`` and no ``local_path``. Call it inside a ``workspace``, which removes the copies.
     """
     spark = files.sparkSession
     target = scratch_folder(spark, "members")
@@ -196,22 +197,39 @@ def unpack(files: DataFrame) -> DataFrame:
     return deal_files(write_through(named))
 
 
-def objects_in(source: bytes | str) -> Iterator[tuple[str | None, bytes | str]]:
-    """Inside a task: the name and bytes of each intact member of an archive, or None and any other source itself."""
+def objects_in(source: bytes | str) -> Iterator[tuple[str | None, bytes | str | None]]:
+    """Inside a task: the name and bytes of each member of an archive, or None and any other source itself.
+
+    A damaged member has None for its bytes.
+    """
     with _open_archive(source) as archive:
         for member in [None] if archive is None else _members(archive):
             try:
                 content = archive.read(member) if member else source
             except _DAMAGE:
-                continue
+                content = None
             yield member and member.filename, content
 
 
-def open_archives(files: DataFrame) -> DataFrame:
-    """``path`` and ``content`` of every intact object, for one-pass analyses that don't need members on disk."""
-
-    def read(source):
-        return ((member, storage.read_bytes(inner)) for member, inner in objects_in(source))
-
-    opened = map_files(files, read, "member string, content binary", keep=["path"])
-    return opened.select(F.concat_ws("/", "path", "member").alias("path"), "content")
+def _omissions(source: bytes | str) -> Iterator[tuple[str, int, str]]:
+    with _open_archive(source) as archive:
+        wanted = set(_members(archive)) if archive else ()
+        for member in archive.infolist() if archive else ():
+            name, size = member.filename, member.file_size
+            if not is_below_folder(name):
+                yield name, size, "name leads outside the archive"
+            elif not _is_wanted(name):
+                yield name, size, "entry is a folder" if name.endswith("/") else "name is hidden"
+            elif member not in wanted:
+                yield name, size, "a later member has the same name"
+            else:
+                try:
+                    with archive.open(member) as content:
+                        _copy_and_hash(content)
+                except _DAMAGE:
+                    yield name, size, DAMAGED
+
+
+def left_out_members(files: DataFrame) -> DataFrame:
+    """Every entry of the archives that no job gets to see: its archive's ``path``, its ``member`` name and the reason."""
+    return map_files(files, _omissions, "member string, length bigint, reason string", keep=["path"])

@@ -9,6 +9,7 @@ from tests import odd_datasets
 from tests.support import LARGE_INPUT, computed_together, physical_plan, settings
 
 READS_FILE_BYTES = {
+    "archive_audit",
     "dicom_metadata",
     "image_patches",
     "image_struct",

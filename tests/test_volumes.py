@@ -7,7 +7,6 @@ import hashlib
 import threading
 import time
 import zipfile
-from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -135,17 +134,15 @@ def test_a_time_limit_must_be_positive():
         Retries(time_limit=0)
 
 
-def test_the_backlog_is_retried_without_waiting_for_hung_calls(spark, namespace):
+def test_the_backlog_is_retried_without_waiting_for_hung_calls(spark, namespace, tmp_path):
     def load_client():
-        calls = Counter()
-
         def client(uid, params):
-            calls[uid] += 1
             if uid == "hung":
                 threading.Event().wait()
             if uid == "large":
                 raise RuntimeError("CUDA out of memory")
-            if uid == "slow" and calls[uid] == 1:
+            if uid == "slow" and not (tmp_path / "stalled").exists():
+                (tmp_path / "stalled").touch()
                 time.sleep(1)
                 return "late"
             return f"masks/{uid}"
@@ -157,6 +154,7 @@ def test_the_backlog_is_retried_without_waiting_for_hung_calls(spark, namespace)
     tables.append_load(spark.createDataFrame(log, RESULT_COLUMNS), table, "first")
     files = {uid: make_slice(uid) for uid in ("done", "slow", "large", "hung")}
     files |= {"mask": b"x", "more.zip": make_zip([("a", make_slice("new")), ("b", make_slice("new", 2))])}
+    files["z.zip"] = make_zip([("bad", b"payload")], zipfile.ZIP_STORED).replace(b"payload", b"damaged")
     assert_rows(
         jobs.retry_backlog(file_rows(spark, files), table, load_client, time_limit=0.5, concurrency=2),
         [
@@ -167,6 +165,7 @@ def test_the_backlog_is_retried_without_waiting_for_hung_calls(spark, namespace)
         ],
     )
     assert tables.load_table(spark, table).count() == 7
+    assert_rows(tables.load_table(spark, f"{table}_left_out").select("path"), [("z.zip/bad",)])
 
 
 def test_the_intake_is_audited_with_zips_closed(spark, namespace, tmp_path):
