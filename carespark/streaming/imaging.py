@@ -1,44 +1,68 @@
-"""Streams that keep the image catalog up to date, segment new series and catalog the resulting masks."""
+"""Streams that keep the image catalog up to date, send new series and X-rays to models, and catalog masks."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carespark.functions import paths
-from carespark.operators.imaging import browse, describe, segmentation
+from carespark.functions import headers, paths
+from carespark.operators.imaging import browse, describe, segmentation, written_reports
+from carespark.operators.imaging.reading import Decoder
 from carespark.operators.joins import lookup_join
-from carespark.operators.models import ModelLoader
+from carespark.operators.models import ModelLoader, Retries
 from carespark.operators.sizing import deal_files
 from carespark.plans.imaging.jobs import catalog_objects
 from carespark.session import cached, run_together
 from carespark.sources import tables
 from carespark.sources.archives import extract_archives
 from carespark.sources.catalog import ImageCatalog, with_path_columns
-from carespark.sources.files import with_file_status
+from carespark.sources.files import with_file_status, with_file_type
 from carespark.sources.listing import base_folder, reading_small_files, scan_folder
+from carespark.streaming.arrivals import recorded_arrivals
 from carespark.streaming.runner import DRAIN, Schedule, append_stream, run_batches, table_stream
+from carespark.streaming.sending import send_once
 
 LINEAGE_ROWS_PER_FILE = 102_400
-_BROADCAST_UID_BYTES = 32 << 20
+# From the DICOM standard: computed and digital radiography.
+XRAY_MODALITIES = ("CR", "DX")
+_REPORT_COLUMNS = "path string, relative_path string, study_uid string, report string, error string, attempts int"
 
 
 def _arriving_files(
-    spark: SparkSession, folder: str, pattern: str, schedule: Schedule, recurse: bool = True
+    spark: SparkSession, folder: str, pattern: str, schedule: Schedule, recurse: bool, manifest: str | None
 ) -> DataFrame:
-    return scan_folder(spark, folder, pattern, recurse, schedule.files_per_trigger).drop("content")
+    if manifest is None:
+        return scan_folder(spark, folder, pattern, recurse, schedule.files_per_trigger).drop("content")
+    if pattern != "*" or not recurse:
+        raise ValueError("With a manifest, the job that keeps it chooses the pattern and the recursion")
+    is_inside = F.col("path").startswith(base_folder(spark, folder))
+    return deal_files(recorded_arrivals(spark, manifest, schedule).where(is_inside))
 
 
 def catalog_arrivals(
-    spark: SparkSession, folder: str, table: str, checkpoint_folder: str, pattern: str = "*", schedule: Schedule = DRAIN
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint_folder: str,
+    pattern: str = "*",
+    schedule: Schedule = DRAIN,
+    recurse: bool = True,
+    detect_type: bool = False,
+    manifest: str | None = None,
 ) -> StreamingQuery:
-    """Append a row for each arriving file whose name fits ``pattern`` to a table, without opening the file."""
+    """Append a row for each arriving file whose name fits ``pattern`` to a table.
+
+    No file is opened unless ``detect_type`` is on. With a ``manifest`` table, the folder's arrivals are taken
+    from there, and the stream lists no image itself. Keep that choice across restarts.
+    """
+    base = base_folder(spark, folder)
     with reading_small_files(spark, folder):
-        files = with_path_columns(_arriving_files(spark, folder, pattern, schedule), base_folder(spark, folder))
-        return append_stream(files, table, checkpoint_folder, schedule)
+        files = with_path_columns(_arriving_files(spark, folder, pattern, schedule, recurse, manifest), base)
+        return append_stream(with_file_type(files) if detect_type else files, table, checkpoint_folder, schedule)
 
 
 def expand_arrivals(
@@ -49,14 +73,15 @@ def expand_arrivals(
     pattern: str = "*",
     schedule: Schedule = DRAIN,
     recurse: bool = True,
+    manifest: str | None = None,
 ) -> StreamingQuery:
     """Extract arriving archives into the storage folder, and record every object in the catalog's lineage table."""
     catalog = ImageCatalog(spark, table, storage_folder).create()
-    options = {"maxRecordsPerFile": LINEAGE_ROWS_PER_FILE}
+    options, base = {"maxRecordsPerFile": LINEAGE_ROWS_PER_FILE}, base_folder(spark, folder)
     with reading_small_files(spark, folder):
-        files = _arriving_files(spark, folder, pattern, schedule, recurse)
+        files = _arriving_files(spark, folder, pattern, schedule, recurse, manifest)
         objects = extract_archives(files, catalog.unzipped_folder, hash_other_files=False)
-        return append_stream(objects, catalog.lineage_table, catalog.checkpoint_folder, schedule, options)
+        return append_stream(objects, catalog.lineage_table, catalog.checkpoint_folder, schedule, options, base)
 
 
 def ingest_arrivals(
@@ -69,19 +94,22 @@ def ingest_arrivals(
     recurse: bool = True,
     detect_type: bool = False,
     extract_zips: bool = True,
+    manifest: str | None = None,
 ) -> list[StreamingQuery]:
     """Catalog arriving images and archives with their headers and, with ``detect_type``, their true file types.
 
     One stream expands files into the lineage table and a second reads that table into the catalog, so
     the members of a large archive are spread over the cluster like any other files. Without
-    ``extract_zips`` a single stream catalogs the files as they are. Keep that choice across restarts.
+    ``extract_zips`` a single stream catalogs the files as they are. With a ``manifest`` table, the folder's
+    arrivals are taken from there. Keep both choices across restarts.
     """
     catalog, base = ImageCatalog(spark, table, storage_folder), base_folder(spark, folder)
     if not extract_zips:
         with reading_small_files(spark, folder):
-            rows = catalog_objects(_arriving_files(spark, folder, pattern, schedule, recurse), base, detect_type)
+            files = _arriving_files(spark, folder, pattern, schedule, recurse, manifest)
+            rows = catalog_objects(files, base, detect_type)
             return [append_stream(rows, table, catalog.create().checkpoint_folder, schedule)]
-    expansion = expand_arrivals(spark, folder, table, storage_folder, pattern, schedule, recurse)
+    expansion = expand_arrivals(spark, folder, table, storage_folder, pattern, schedule, recurse, manifest)
     rows = catalog_objects(table_stream(spark, catalog.lineage_table, schedule), base, detect_type)
     return [expansion, append_stream(rows, table, catalog.checkpoint_folder, schedule)]
 
@@ -94,30 +122,62 @@ def segment_new_series(
     params: segmentation.SegmentationParams = segmentation.DEFAULT_PARAMS,
     concurrency: int | None = None,
     schedule: Schedule = DRAIN,
+    retries: int = segmentation.SERVICE_RETRIES.attempts - 1,
+    time_limit: float = segmentation.CALL_SECONDS,
 ) -> StreamingQuery:
     """Send each new axial series of the catalog to a model once, and record its ``file_path`` or its error.
 
-    The result table is the memory of what was sent, so a series isn't sent again after a late slice, an
-    error, a restart or even the loss of the checkpoint. Catalogued masks are never sent.
+    An attempt that fails or outlasts ``time_limit`` seconds is followed by up to ``retries`` more. A recorded
+    series isn't sent again after a late slice, an error, a restart or even the loss of the checkpoint.
+    Catalogued masks are never sent.
     """
+    calling = replace(segmentation.SERVICE_RETRIES, attempts=retries + 1, time_limit=time_limit)
     catalog = ImageCatalog(spark, table, storage_folder).create()
-    images = table_stream(spark, table, schedule).where("derived IS NOT TRUE")
-
-    def send(batch: DataFrame, load_id: str) -> None:
-        with cached(batch.distinct()) as series:
-            uid_bytes = series.agg(F.sum(F.octet_length("series_uid"))).first()[0]
-            if uid_bytes is None:
-                return
-            recorded = tables.load_table(batch.sparkSession, catalog.result_table).select("series_uid")
-            if uid_bytes <= _BROADCAST_UID_BYTES:
-                # Only the results of this batch's series are shuffled, however long the history is.
-                recorded = recorded.join(F.broadcast(series), "series_uid", "left_semi")
-            new = series.join(recorded, "series_uid", "left_anti")
-            results = segmentation.segment_with_service(new, load_client, params, "file_path", concurrency)
-            tables.append_load(results.hint("rebalance"), catalog.result_table, load_id)
-
-    slices = segmentation.axial_slices(images).select("series_uid")
-    return run_batches(slices, catalog.result_table, catalog.checkpoint_folder, send, schedule)
+    slices = segmentation.axial_slices(table_stream(spark, table, schedule).where("derived IS NOT TRUE"))
+
+    def send(series: DataFrame) -> DataFrame:
+        return segmentation.segment_with_service(series, load_client, params, "file_path", concurrency, calling)
+
+    wanted = slices.select("series_uid")
+    return send_once(wanted, "series_uid", catalog.result_table, catalog.checkpoint_folder, send, schedule)
+
+
+def report_on_xrays(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    storage_folder: str,
+    load_model: ModelLoader,
+    retries: int = 3,
+    time_limit: float = segmentation.CALL_SECONDS,
+    concurrency: int | None = None,
+    recurse: bool = True,
+    detect_type: bool = False,
+    manifest: str | None = None,
+    decoder: Decoder | None = None,
+    schedule: Schedule = DRAIN,
+) -> list[StreamingQuery]:
+    """Catalog arriving files, and save a model's written report on each X-ray among them in ``<table>_reports``.
+
+    An X-ray is known by its modality, whatever its name; zips stay closed. An attempt that fails, or that is
+    ended after ``time_limit`` seconds, is followed by up to ``retries`` more. At most ``concurrency`` calls run at
+    once. A recorded file is never sent again, even if the checkpoint is lost.
+    """
+    calling = Retries(attempts=retries + 1, time_limit=time_limit)
+    catalog = ImageCatalog(spark, table, storage_folder)
+    tables.create_load_table(spark, catalog.report_table, _REPORT_COLUMNS)
+    listing = {"recurse": recurse, "detect_type": detect_type, "extract_zips": False, "manifest": manifest}
+    ingestion = ingest_arrivals(spark, folder, table, storage_folder, schedule=schedule, **listing)
+
+    def send(files: DataFrame) -> DataFrame:
+        return written_reports.report_on_files(files, load_model, calling, concurrency, decoder).drop("local_path", "hash")
+
+    xrays = (
+        headers.with_fields(table_stream(spark, table, schedule), modality=headers.MODALITY, study_uid=headers.STUDY_UID)
+        .where(F.col("modality").isin(*XRAY_MODALITIES))
+        .select("path", "relative_path", "study_uid", "local_path", "hash")
+    )
+    return [*ingestion, send_once(xrays, "path", catalog.report_table, catalog.checkpoint_folder, send, schedule)]
 
 
 def _named_files(results: DataFrame, base: str) -> DataFrame:
