@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from carespark.functions.paths import file_stem
 from carespark.operators.genomics import sequences as dna
 from carespark.operators.genomics import structures as graphs
+from carespark.operators.genomics import translation
+from carespark.operators.joins import lookup_join
 from carespark.operators.models import NO_RETRIES, ModelLoader, Retries, save_replies
 from carespark.operators.sizing import spread
-from carespark.session import cut_lineage
+from carespark.session import cut_lineage, write_through
 from carespark.sources import pdb, tables
 from carespark.sources.files import export_files, with_content
 
@@ -104,7 +106,7 @@ def predict_structures(
 ) -> DataFrame:
     """Fold each ``full_sequence`` and save the first predicted structure as ``<sequence_id>.pdb``.
 
-    The letters are sent as they are, so translate them first if the model expects amino acids. Returns
+    The letters are sent as they are, so for a model of proteins use :func:`fold_candidates`. Returns
     each sequence's ``file_name`` with the ``atoms`` and ``last_residue`` read from the file, or its ``error``.
     """
     folded = _fold(sequences, load_model, pdb_folder, retries=retries, concurrency=concurrency, resume=resume)
@@ -178,3 +180,26 @@ def design_structures(
         "nodes",
         "edges",
     )
+
+
+def publish_candidates(sequences: DataFrame, table: str, min_length: int = 0) -> DataFrame:
+    """Translate the open reading frames of each extended DNA sequence, and publish and return the proteins.
+
+    Both strands are read in all three frames. Proteins shorter than ``min_length`` are left out.
+    """
+    return tables.publish_table(translation.protein_candidates(sequences, min_length), table)
+
+
+def fold_candidates(
+    candidates: DataFrame,
+    load_model: ModelLoader,
+    pdb_folder: str,
+    concurrency: int | None = None,
+    retries: Retries = NO_RETRIES,
+    resume: bool = False,
+) -> DataFrame:
+    """Fold each distinct ``protein`` of a table of candidates once, and add the outcome to all candidates with it."""
+    requests = translation.folding_requests(candidates)
+    folded = predict_structures(requests, load_model, pdb_folder, concurrency, retries, resume)
+    outcomes = write_through(folded.withColumnRenamed("sequence_id", "protein_id"))
+    return lookup_join(candidates.withColumn("protein_id", F.sha1("protein")), outcomes, ["protein_id"])

@@ -104,3 +104,9 @@ def design_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = sequences.generation_scores(datasets.load(spark, data_dir, "dna_sequences"))
     best = structures.best_structures(_structures(spark, data_dir))
     return scores.join(best, "sequence_id", "left").fillna(0, ["structures"])
+
+
+def dna_protein_candidates(spark: SparkSession, data_dir: str, min_length: int = 0) -> DataFrame:
+    """The open reading frames of every extended DNA sequence, as the amino acids that a folding model expects."""
+    table = f"{tables.scratch_namespace(spark, 'proteins')}.candidates"
+    return jobs.publish_candidates(_sequences(spark, data_dir), table, min_length)

@@ -1,5 +1,7 @@
 """The genomics reports stated as plain DuckDB SQL over the datasets, as a specification to test against."""
 
+from carespark.operators.genomics.translation import BASES, GENETIC_CODE
+
 STRUCTURES = r"""
 lines AS (
     SELECT structure_id, n::INT AS line_no, line, trim(line[1:6]) AS record
@@ -153,3 +155,31 @@ SELECT sequence_id, coalesce(scored, 0) AS scored_bases, mean_probability, confi
        (SELECT count(*) FROM fold_responses f WHERE f.sequence_id = s.sequence_id) AS structures,
        best_structure, best_confidence
 FROM dna_sequences s LEFT JOIN scores USING (sequence_id) LEFT JOIN best USING (sequence_id)"""
+
+DNA_PROTEIN_CANDIDATES = f"""
+WITH forward AS (
+    SELECT sequence_id, coalesce(length(prompt), 0) AS given,
+        upper(regexp_replace(concat(prompt, sequence), '[^ACGTacgt]', 'N', 'g')) AS bases
+    FROM dna_sequences
+), strands AS (
+    SELECT *, '+' AS strand FROM forward
+    UNION ALL SELECT sequence_id, given, reverse(translate(bases, 'ACGT', 'TGCA')), '-' FROM forward
+), codons AS (
+    SELECT sequence_id, strand, given, length(bases) AS size, place,
+        [instr('{BASES}', bases[place + n]) - 1 FOR n IN range(3)] AS digits,
+        if(-1 IN digits, 'X', '{GENETIC_CODE}'[16 * digits[1] + 4 * digits[2] + digits[3] + 1]) AS residue
+    FROM (SELECT *, unnest(range(1, length(bases) - 1)) AS place FROM strands)
+), stretches AS (
+    SELECT *, min(place + 2) FILTER (residue = '*') OVER (
+        PARTITION BY sequence_id, strand, place % 3 ORDER BY place DESC) AS stop
+    FROM codons
+), opened AS (
+    SELECT *, min(place) FILTER (residue = 'M') OVER (PARTITION BY sequence_id, strand, stop) AS start
+    FROM stretches WHERE stop IS NOT NULL AND residue != '*'
+), found AS (
+    SELECT sequence_id, strand, given, if(strand = '+', start, size + 1 - stop)::INT AS first_base,
+        if(strand = '+', stop, size + 1 - start)::INT AS last_base, string_agg(residue, '' ORDER BY place) AS protein
+    FROM opened WHERE place >= start GROUP BY ALL
+)
+SELECT * EXCLUDE given, len([n FOR n IN range(first_base, last_base + 1) IF n > given])::INT AS generated_bases FROM found
+"""

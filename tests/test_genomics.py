@@ -108,3 +108,16 @@ def test_a_failed_stage_skips_the_later_ones(spark, tmp_path, namespace):
         jobs.predict_structures(full, lambda: folder, str(tmp_path / "again")),
         [(1, "1.pdb", 3, 9, None), (2, None, None, None, "the reply has no structure"), (3, "3.pdb", 0, None, None)],
     )
+
+
+def test_open_reading_frames_are_translated_and_each_protein_is_folded_once(spark, namespace, tmp_path):
+    rows = [(1, "cATGatgG", "ß?TGGtaaTAGATGCC", None), (2, None, "TTACATTTACAT", None), (3, None, None, None)]
+    dna = spark.createDataFrame(rows, datasets.SCHEMAS["dna_sequences"])
+    expected = [(1, "+", 2, 16, "MMXW", 8), (2, "-", 1, 6, "M", 6), (2, "-", 7, 12, "M", 6)]
+    assert_rows(jobs.publish_candidates(dna, f"{namespace}.long", min_length=2), expected[:1])
+    candidates = jobs.publish_candidates(dna, f"{namespace}.all")
+    assert_rows(candidates, expected)
+
+    folded = jobs.fold_candidates(candidates, lambda: lambda r: json.dumps({"pdbs": [r["sequence"]]}), str(tmp_path))
+    assert sorted((tmp_path / row.file_name).read_text() for row in folded.collect()) == ["M", "M", "MMXW"]
+    assert len(list(tmp_path.iterdir())) == 2
