@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carespark.functions.pseudonyms import PseudonymKey
 from carespark.operators.imaging import burned_in, deidentify, written_reports
+from carespark.plans import maintenance
 from carespark.plans.clinical import jobs as clinical_jobs
 from carespark.plans.clinical import reports as clinical_reports
 from carespark.plans.genomics import jobs as genomics_jobs
@@ -27,7 +28,7 @@ from carespark.session import build_session
 from carespark.sources import tables
 from carespark.sources.catalog import files_by_path
 from carespark.sources.listing import read_text_files
-from carespark.streaming import catalog_views
+from carespark.streaming import arrivals, catalog_views
 from carespark.streaming import clinical as clinical_streams
 from carespark.streaming import imaging as imaging_streams
 from carespark.streaming import pharmacy as pharmacy_streams
@@ -40,6 +41,7 @@ JOBS: dict[str, Callable] = {
     "fhir-store": clinical_jobs.publish_resource_tables,
     "fhir-flag-duplicates": clinical_jobs.flag_duplicates,
     "fhir-merge": clinical_jobs.merge_resources,
+    "fhir-export": clinical_jobs.export_bulk,
     "fhir-stream-claims": clinical_streams.ingest_claims,
     "images-ingest": imaging_jobs.ingest_folder,
     "images-sql": imaging_jobs.query_catalog,
@@ -51,15 +53,18 @@ JOBS: dict[str, Callable] = {
     "images-redact": imaging_jobs.redact_images,
     "images-gallery": imaging_jobs.build_gallery,
     "images-stack": volume_jobs.export_volumes,
+    "images-measure": volume_jobs.measure_segments,
     "images-train": volume_jobs.train_segmentation_model,
     "images-predict": volume_jobs.segment_with_model,
     "images-rank": volume_jobs.rank_unlabelled_series,
     "images-describe": written_reports.write_reports,
+    "images-stream-watch": arrivals.watch_folder,
     "images-stream-list": imaging_streams.catalog_arrivals,
     "images-stream-ingest": imaging_streams.ingest_arrivals,
     "images-stream-segment": imaging_streams.segment_new_series,
     "images-stream-masks": imaging_streams.catalog_masks,
     "images-stream-loop": imaging_streams.segmentation_loop,
+    "images-stream-xrays": imaging_streams.report_on_xrays,
     "images-stream-current": catalog_views.keep_current_catalog,
     "images-stream-bursts": catalog_views.track_bursts,
     "stock-publish": pharmacy_jobs.publish_stock_table,
@@ -67,8 +72,12 @@ JOBS: dict[str, Callable] = {
     "searches-stream-count": pharmacy_streams.count_searches,
     "dna-generate": genomics_jobs.generate_sequences,
     "dna-fold": genomics_jobs.predict_structures,
+    "dna-translate": genomics_jobs.publish_candidates,
+    "dna-fold-proteins": genomics_jobs.fold_candidates,
     "dna-graphs": genomics_jobs.build_graphs,
     "dna-design": genomics_jobs.design_structures,
+    "table-current": maintenance.current_rows,
+    "table-compact": maintenance.compact_table,
 }
 REPORTS: dict[str, Callable] = {
     name: function
