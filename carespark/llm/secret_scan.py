@@ -37,6 +37,7 @@ _COMMON_LETTER = "(?i)[etaoinshrdlcu]"
 # P-values are counted on a logarithmic grid: level k holds those up to exp(-k / _LEVELS_PER_UNIT).
 _LEVELS_PER_UNIT = 8
 _LAST_LEVEL = 400
+_BLOCK = 128
 
 
 def _let(body: str, **values: str) -> str:
@@ -56,26 +57,24 @@ def _matches(pattern: str, text: str = "text") -> str:
     Ends are running sums of the lengths of gaps and matches, taken in blocks so that a text with very
     many matches doesn't copy an ever longer list for each.
     """
-    block = 128
-    end = f"int(bases[i div {block}] + {_sum(f'slice(steps, i - i % {block} + 1, i % {block} + 1)')})"
+    end = f"int(bases[i div {_BLOCK}] + {_sum(f'slice(steps, i - i % {_BLOCK} + 1, i % {_BLOCK} + 1)')})"
     span = _let("named_struct('token', token, 'start', stop - length(token), 'end', stop)", stop=end)
     located = _let(
         f"transform(found, (token, i) -> {span})",
         gaps=f"split({text}, r'{pattern}')",
         steps="transform(found, (token, i) -> length(gaps[i]) + length(token))",
-        bases=f"aggregate(sequence(1, size(steps), {block}), array(0D), (sums, head) -> "
-        f"array_append(sums, element_at(sums, -1) + {_sum(f'slice(steps, head, {block})')}))",
+        bases=f"aggregate(sequence(1, size(steps), {_BLOCK}), array(0D), (sums, head) -> "
+        f"array_append(sums, element_at(sums, -1) + {_sum(f'slice(steps, head, {_BLOCK})')}))",
     )
     return _let(f"if(size(found) = 0, array(), {located})", found=f"regexp_extract_all({text}, r'{pattern}', 0)")
 
 
 def _candidates() -> str:
-    """SQL for the tokens to test, each with ``token``, ``start``, ``end`` and whether it is a ``piece`` of a run."""
-    placed = "named_struct('token', p.token, 'start', run.start + p.start, 'end', run.start + p.end, 'piece', true)"
+    """SQL for the tokens to test, each with ``token``, ``start`` and ``end``."""
+    placed = "named_struct('token', p.token, 'start', run.start + p.start, 'end', run.start + p.end)"
     pieces = ", ".join(_matches(pattern, "run.token") for pattern in _PIECES)
-    whole = "named_struct('token', run.token, 'start', run.start, 'end', run.end, 'piece', false)"
     mixed = "run.token RLIKE '[+/]' AND run.token RLIKE '[_-]'"
-    tokens = f"if({mixed}, transform(array_distinct(concat({pieces})), p -> {placed}), array({whole}))"
+    tokens = f"if({mixed}, transform(array_distinct(concat({pieces})), p -> {placed}), array(run))"
     return f"flatten(transform({_matches(CANDIDATE)}, run -> {tokens}))"
 
 
@@ -133,6 +132,22 @@ def _dismissal_levels(scanned: DataFrame, rate: float) -> dict[int, int]:
     return dict(passing.groupBy("length_class").agg(F.min("level")).collect())
 
 
+def _uncovered(known: str, random: str) -> str:
+    """SQL for all ``known`` spans, and those of the ``random`` ones that lie inside no other span.
+
+    In the order of rising start and falling end, a span lies inside another if an earlier one reaches as far.
+    """
+    furthest = "aggregate(slice(ends, {}, {}), {}, (most, x) -> greatest(most, x))".format
+    earlier = furthest(f"i - i % {_BLOCK} + 1", f"i % {_BLOCK}", f"reached[i div {_BLOCK}]")
+    return _let(
+        f"filter(swept, (s, i) -> s.rank < {len(SHAPES)} OR s.end > {earlier})",
+        swept=f"sort_array(transform(concat({known}, {random}), s -> struct(s.start, -s.end, s AS span))).span",
+        ends="swept.end",
+        reached=f"aggregate(sequence(1, size(ends) + 1, {_BLOCK}), array(0), (sofar, head) -> "
+        f"array_append(sofar, {furthest('head', _BLOCK, 'element_at(sofar, -1)')}))",
+    )
+
+
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """Per row, ``doc_id`` and its ``spans`` of ``(kind, start, end)`` in code points, by start and then kind.
 
@@ -151,7 +166,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     )
     level = f"least(floor(-{_LEVELS_PER_UNIT} * ln(greatest({randomness('m.token')}, 1e-300))), {_LAST_LEVEL})"
     candidates = (
-        f"transform({_candidates()}, m -> named_struct('start', m.start, 'end', m.end, 'piece', m.piece, "
+        f"transform({_candidates()}, m -> named_struct('start', m.start, 'end', m.end, "
         f"'length_class', int(log2(m.end - m.start)), 'level', {level}))"
     )
     scanned = write_through(
@@ -159,10 +174,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     )
     levels = _dismissal_levels(scanned, false_discovery_rate)
     limits = ", ".join(str(levels.get(length_class, _LAST_LEVEL)) for length_class in range(32))
-    covered = "exists(known, s -> s.start <= m.start AND m.end <= s.end)"
-    random = f"filter(candidates, m -> m.level < array({limits})[m.length_class] AND NOT {covered})"
-    inner = "m.piece AND exists(passed, s -> s.start <= m.start AND m.end <= s.end AND s != m)"
-    random = _let(f"filter(passed, m -> NOT ({inner}))", passed=random)
-    ordered = f"sort_array(concat(known, transform({random}, m -> {span(len(SHAPES))})))"
+    random = f"filter(candidates, m -> m.level < array({limits})[m.length_class])"
+    ordered = "sort_array({})".format(_uncovered("known", f"transform({random}, m -> {span(len(SHAPES))})"))
     named = f"named_struct('kind', array{KINDS}[s.rank], 'start', s.start, 'end', s.end)"
     return scanned.selectExpr("doc_id", f"transform({ordered}, s -> {named}) AS spans")

@@ -110,3 +110,10 @@ def test_empty_tables(no_documents):
     secrets = secret_scan.find_secrets(no_documents)
     assert secrets.collect() == personal_data.with_spans(no_documents).collect() == []
     assert not re.search("Python|Arrow", physical_plan(secrets))
+
+
+def test_a_text_with_very_many_ids_is_scanned_whole(spark):
+    chooser = random.Random(0)
+    text = " ".join(f"{chooser.getrandbits(64):016x}" for _ in range(30_000)) + " Zk3Qp9XvT2mB7wRj5LnH8c"
+    kinds = secret_scan.find_secrets(documents(spark, [(1, text)])).selectExpr("explode(spans.kind) AS kind")
+    assert_rows(kinds.groupBy("kind").count(), [("hex", 30_000), ("random", 1)])
