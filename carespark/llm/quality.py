@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm.arrays import Words, mix, offsets_of, ranges, release_memory, sigmoid, string_hashes, weighted_slices
-from carespark.llm.corpus import SLICE_BYTES, map_texts, unused_name
+from carespark.llm.corpus import map_texts, unused_name
 from carespark.llm.training import MAX_EXAMPLES, MAX_SAMPLE_BYTES, labelled_sample
 
 BUCKETS = 1 << 18
@@ -23,24 +23,32 @@ THRESHOLD = 0.3
 _REPEAT = BUCKETS
 # Every example moves the output layer, so it takes smaller steps than the vectors.
 _OUTPUT_PACE = 0.01
-# A character becomes over a hundred bytes of n-gram hashes, so few words are spelt out at a time.
+# A character becomes over a hundred bytes of n-gram hashes, so few are spelt out at a time, also of one long word.
 _SPELLING_BYTES = 32 << 10
+_BAGGING_BYTES = 256 << 10
 
 
-def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's number and a bucket: one for the word, and one per character n-gram of ``<word>``."""
-    marked = "".join(f"<{word}>" for word in vocabulary.to_numpy(zero_copy_only=False))
-    characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-    word_at = np.repeat(np.arange(len(vocabulary)), pc.utf8_length(vocabulary).to_numpy() + 2)
-    owners, hashes = [np.arange(len(vocabulary))], [string_hashes(vocabulary)]
-    grams = mix(characters)
-    for size in range(2, max(NGRAM_SIZES) + 1):
-        grams = mix(grams[:-1] + characters[size - 1 :])
-        if size in NGRAM_SIZES:
-            inside = np.flatnonzero(word_at[: len(grams)] == word_at[size - 1 :])
-            owners.append(word_at[inside])
-            hashes.append(grams[inside])
-    return np.concatenate(owners), (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int32)
+def _as_buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(BUCKETS)).astype(np.int32)
+
+
+def _subwords(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ascending word numbers with a bucket each: one for the word, and one per character n-gram of ``<word>``."""
+    for part in weighted_slices(pc.binary_length(vocabulary).to_numpy(), _SPELLING_BYTES):
+        yield np.arange(part.start, part.stop), _as_buckets(string_hashes(vocabulary[part]))
+        marked = "".join(f"<{word}>" for word in vocabulary[part].to_numpy(zero_copy_only=False))
+        bounds = offsets_of(pc.utf8_length(vocabulary[part]).to_numpy() + 2)
+        for at in range(0, len(marked), _SPELLING_BYTES):
+            # A stretch reaches into the next, and yields the n-grams that start inside it.
+            stretch = marked[at : at + _SPELLING_BYTES + max(NGRAM_SIZES) - 1]
+            characters = np.frombuffer(stretch.encode("utf-32-le"), "<u4").astype(np.uint64)
+            word_at = np.repeat(np.arange(part.start, part.stop), np.diff(bounds.clip(at, at + len(stretch))))
+            grams = mix(characters)
+            for size in range(2, max(NGRAM_SIZES) + 1):
+                grams = mix(grams[:-1] + characters[size - 1 :])
+                inside = np.flatnonzero((word_at[: len(grams)] == word_at[size - 1 :])[:_SPELLING_BYTES])
+                if size in NGRAM_SIZES and len(inside):
+                    yield word_at[inside], _as_buckets(grams[inside])
 
 
 def _repeats(words: Words) -> np.ndarray:
@@ -49,18 +57,33 @@ def _repeats(words: Words) -> np.ndarray:
     return np.bincount(rows[1:][repeated], minlength=len(words.counts))
 
 
+def _listed_bags(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    nothing = np.zeros(0, np.int32)
+    owners, buckets = map(np.concatenate, zip((nothing, nothing), *_subwords(words.vocabulary)))
+    buckets, sizes = buckets[np.argsort(owners, kind="stable")], np.bincount(owners)
+    starts = offsets_of(sizes)
+    for codes, repeats in zip(np.split(words.codes, words.offsets[1:-1]), _repeats(words)):
+        features = np.append(buckets[ranges(starts[codes], sizes[codes])], np.full(repeats, _REPEAT, np.int32))
+        yield np.unique(features, return_counts=True)
+
+
+def _tallied_bag(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The bag of one text that is too long for its features to be listed."""
+    uses, counts = np.bincount(words.codes), np.zeros(BUCKETS + 1, np.int64)
+    counts[_REPEAT] = _repeats(words)[0]
+    for owners, buckets in _subwords(words.vocabulary):
+        np.add.at(counts, buckets, uses[owners])
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text, its distinct buckets and how many of its features fall into each."""
-    for rows in weighted_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+    lengths = pc.binary_length(texts).to_numpy()
+    for rows in weighted_slices(lengths, _BAGGING_BYTES):
         words = Words.of(texts[rows])
-        owners, buckets = _subwords(words.vocabulary)
-        buckets, sizes = buckets[np.argsort(owners, kind="stable")], np.bincount(owners)
-        starts = offsets_of(sizes)
-        for codes, repeats in zip(np.split(words.codes, words.offsets[1:-1]), _repeats(words)):
-            features = np.append(buckets[ranges(starts[codes], sizes[codes])], np.full(repeats, _REPEAT, np.int32))
-            distinct, counts = np.unique(features, return_counts=True)
+        for distinct, counts in [_tallied_bag(words)] if lengths[rows.start] > _BAGGING_BYTES else _listed_bags(words):
             yield distinct, counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        release_memory()
+    release_memory()
 
 
 @dataclass
@@ -79,9 +102,9 @@ class QualityModel:
     def _word_sums(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word, the summed margins of its features and their number."""
         margins, features = np.zeros((2, len(vocabulary)))
-        for part in weighted_slices(pc.binary_length(vocabulary).to_numpy(), _SPELLING_BYTES):
-            owners, buckets = _subwords(vocabulary[part])
-            margins[part], features[part] = np.bincount(owners, self._bucket_margins[buckets]), np.bincount(owners)
+        for owners, buckets in _subwords(vocabulary):
+            margins[owners[0] : owners[-1] + 1] += np.bincount(owners - owners[0], self._bucket_margins[buckets])
+            features[owners[0] : owners[-1] + 1] += np.bincount(owners - owners[0])
         return margins, features
 
     def predict(self, texts: pa.Array) -> np.ndarray:

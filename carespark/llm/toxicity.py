@@ -2,29 +2,44 @@
 
 The margin is a bias, plus a weight per term, plus the dot product of two factor vectors per pair of
 terms. The pairs catch what no single term shows, such as an insult together with a group's name.
+A pair counts in full however long its text is. That is safe because the factors are sparse: a text has
+hundreds of thousands of pairs, and nearly all of them involve a term whose vector is zero.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from carespark.llm.arrays import Words, fold_ascii, run_starts, sigmoid, string_hashes, weighted_slices
+from carespark.llm.arrays import (
+    Words,
+    fold_ascii,
+    offsets_of,
+    ranges,
+    run_starts,
+    sigmoid,
+    string_hashes,
+    weighted_slices,
+)
 from carespark.llm.corpus import SLICE_BYTES, map_texts
 from carespark.llm.training import MAX_EXAMPLES, MAX_SAMPLE_BYTES, labelled_sample
 
 BUCKETS = 1 << 22
-FACTOR_BUCKETS = 1 << 17
+FACTOR_TERMS = 512
 STEM_LENGTHS = (4, 5, 6, 7)
 THRESHOLD = 0.3
 _LEAST_TERMS_PER_PASS = 16
-_PAIR_BLOCK = 512
 _RIDGE = 0.02
-_FACTOR_DECAY = 0.002
+_FACTOR_PENALTY = 0.05
+_POWER_STEPS, _FIRST_FACTOR_SIZE = 40, 0.03
+_FACTOR_STEPS_PER_PASS, _FORGETTING = 10, 0.1
+# The penalty on weights falls by this factor in each of the first passes.
+_EASING, _EASING_PASSES, _LEAST_PASSES = 1.2, 15, 20
 
 
 def _terms(texts: pa.Array) -> list[np.ndarray]:
@@ -41,23 +56,24 @@ def _terms(texts: pa.Array) -> list[np.ndarray]:
     return terms
 
 
+def _pair_sums(held: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Per row, the dot products of all pairs of factors, each times how much both are held, summed in linear time."""
+    return (((held @ factors) ** 2).sum(axis=-1) - held**2 @ (factors**2).sum(axis=1)) / 2
+
+
 @dataclass
 class ToxicityModel:
+    """``weights`` has a number per bucket, and ``factors`` a vector for each of the ``factor_terms``."""
+
     bias: float
     weights: np.ndarray
+    factor_terms: np.ndarray
     factors: np.ndarray
-    paired: np.ndarray
-
-    def strengths(self, terms: np.ndarray) -> np.ndarray:
-        """What each term's factors are multiplied by: ``paired`` terms count in full, others fade in a long text."""
-        return np.where(self.paired[terms], np.float32(1), np.float32(max(len(terms), 1) ** -0.5))[:, None]
 
     def margin(self, terms: np.ndarray) -> float:
-        """The log odds. The sum over pairs takes linear time."""
-        vectors = self.factors.take(terms % FACTOR_BUCKETS, axis=0) * self.strengths(terms)
-        total = np.einsum("ij->j", vectors)
-        pairs = (total @ total - np.vdot(vectors, vectors)) / 2
-        return float(self.bias + self.weights[terms].sum() + pairs)
+        """The log odds of a text, from its sorted terms."""
+        held = np.searchsorted(terms, self.factor_terms, "right") - np.searchsorted(terms, self.factor_terms)
+        return float(self.bias + self.weights[terms].sum() + _pair_sums(held.astype(np.float32), self.factors))
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(np.array([self.margin(terms) for terms in _terms(texts)]))
@@ -69,91 +85,119 @@ class _Postings:
     def __init__(self, examples: list[np.ndarray]):
         terms = np.concatenate(examples)
         order = np.argsort(terms, kind="stable")
-        self.terms, self._starts = np.unique(terms[order], return_index=True)
-        self._ends = np.append(self._starts[1:], len(terms))
+        self.terms, self._starts, self.sizes = np.unique(terms[order], return_index=True, return_counts=True)
         self._rows = np.repeat(np.arange(len(examples), dtype=np.int32), list(map(len, examples)))[order]
         self._examples = len(examples)
 
     def holders(self, place: int) -> np.ndarray:
-        return self._rows[self._starts[place] : self._ends[place]]
+        return self._rows[self._starts[place] :][: self.sizes[place]]
+
+    def all_holders(self, places: np.ndarray) -> np.ndarray:
+        return self._rows[ranges(self._starts[places], self.sizes[places])]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per term, the sum of the values of its examples."""
         return np.add.reduceat(values[self._rows], self._starts)
 
     def matrix(self, places: np.ndarray) -> np.ndarray:
-        """A row per given term, with 1 for each example that holds it."""
-        held = np.zeros((len(places), self._examples), np.float32)
-        for row, place in zip(held, places):
-            row[self.holders(place)] = 1
+        """A row per example, with 1 for each of the given terms that it holds."""
+        held = np.zeros((self._examples, len(places)), np.float32)
+        held[self.all_holders(places), np.repeat(np.arange(len(places)), self.sizes[places])] = 1
         return held
 
 
-def _fit_weights(
-    model: ToxicityModel, postings: _Postings, targets: np.ndarray, margins: np.ndarray, sparsity: float
-) -> np.ndarray:
-    """Fit the bias and the weights by coordinate descent under an L1 penalty, and return the new margins.
+def _first_factors(postings: _Postings, errors: np.ndarray, rank: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of at most ``most`` terms, and vectors for their factors to start from.
 
-    Terms are admitted, the most useful first, until no other's slope exceeds the penalty; harmless ones stay at 0.
+    Half are the terms that tell most on their own, with small random vectors. The others lead the sparse
+    eigenvectors of the terms' co-occurrence weighted by the errors, along which factors lower the loss fastest.
+    Truncated power iteration (Yuan and Zhang, 2013) finds those in linear time, without listing any pair.
     """
-    margins, admitted = margins.copy(), []
-    while True:
-        for _ in range(3):
-            chances = sigmoid(margins)
-            step = np.clip((targets - chances).sum() / ((chances * (1 - chances)).sum() + 1), -1, 1)
-            model.bias += step
-            margins += step
-            for place in admitted:
-                term, holders = postings.terms[place], postings.holders(place)
-                chances, old = sigmoid(margins[holders]), model.weights[term]
-                curvature = (chances * (1 - chances)).sum()
-                pull = curvature * old + (targets[holders] - chances).sum()
-                step = np.clip(np.sign(pull) * max(abs(pull) - sparsity, 0) / (curvature + _RIDGE) - old, -2, 2)
-                model.weights[term] += step
-                margins[holders] += step
+    random, scales = np.random.default_rng(0), np.sqrt(postings.sums(errors**2) + 1)
+    places = np.flatnonzero(postings.sizes > 1)
+    vectors = random.normal(size=(rank, len(places)))
+    for _ in range(_POWER_STEPS if len(places) else 0):
+        rows, sizes = postings.all_holders(places), postings.sizes[places]
+        starts = offsets_of(sizes)[:-1]
+        with_itself = np.add.reduceat(errors[rows], starts)
+        for vector in vectors:
+            vector /= scales[places]
+            totals = np.bincount(rows, np.repeat(vector, sizes), len(errors))
+            pulls = np.add.reduceat((errors * (totals - totals.mean()))[rows], starts) - with_itself * vector
+            vector[:] = pulls / scales[places] / (np.linalg.norm(pulls / scales[places]) or 1)
+        lengths = np.linalg.norm(vectors, axis=0)
+        strongest = np.argsort(-lengths, kind="stable")[: max(len(places) * 4 // 5, most // 2)]
+        places, vectors = places[strongest], vectors[:, strongest]
+
+    leading = places[: most // 2]
+    chosen = np.union1d(leading, np.argsort(-np.abs(postings.sums(errors)) / scales, kind="stable")[: most // 2])
+    factors = random.normal(0, _FIRST_FACTOR_SIZE, (len(chosen), rank))
+    factors[np.searchsorted(chosen, leading)] += vectors.T[: len(leading)] / 4
+    return chosen, factors.astype(np.float32)
+
+
+class _Fit:
+    """Minimises the logistic loss over all parameters, with penalties on the size of each weight and vector."""
+
+    def __init__(self, examples: list[np.ndarray], targets: np.ndarray, rank: int, factor_terms: int):
+        self._postings, self._targets = _Postings(examples), targets
+        places, factors = _first_factors(self._postings, targets - targets.mean(), rank, factor_terms)
+        self.model = ToxicityModel(0.0, np.zeros(BUCKETS, np.float32), self._postings.terms[places], factors)
+        # Fitting on centred terms keeps the many common ones from all pulling in the direction of the bias.
+        self._means = (self._postings.sizes[places] / len(examples)).astype(np.float32)
+        self._held = self._postings.matrix(places) - self._means
+        self._margins = _pair_sums(self._held, self.model.factors).astype(float)
+        self._admitted: list[int] = []
+        self._squared_slopes = np.ones((len(places), 1), np.float32)
+        # A common term is in many pairs, so its vector costs more.
+        self._costs = _FACTOR_PENALTY * np.sqrt(self._postings.sizes[places, None], dtype=np.float32)
+
+    def step_factors(self, learning_rate: float) -> None:
+        """One step of RMSProp on all factors, after which each vector is shortened by its cost, down to zero."""
+        factors, held = self.model.factors, self._held
+        errors = (self._targets - sigmoid(self._margins)).astype(np.float32)
+        slopes = held.T @ (errors[:, None] * (held @ factors)) - (errors @ held**2)[:, None] * factors
+        self._squared_slopes += _FORGETTING * ((slopes**2).sum(axis=1, keepdims=True) - self._squared_slopes)
+        rates = learning_rate / np.sqrt(self._squared_slopes + self._costs**2)
+        moved = factors + rates * slopes
+        lengths = np.linalg.norm(moved, axis=1, keepdims=True)
+        self.model.factors = moved * (1 - rates * self._costs / np.maximum(lengths, rates * self._costs))
+        self._margins += _pair_sums(held, self.model.factors) - _pair_sums(held, factors)
+
+    def step_weights(self, sparsity: float) -> None:
+        """One sweep of coordinate descent over the bias and the admitted weights."""
+        model, margins, targets = self.model, self._margins, self._targets
         chances = sigmoid(margins)
-        slopes, curvatures = postings.sums(targets - chances), postings.sums(chances * (1 - chances)) + 1
-        slopes[admitted] = 0
+        step = np.clip((targets - chances).sum() / ((chances * (1 - chances)).sum() + 1), -1, 1)
+        model.bias += step
+        margins += step
+        for place in self._admitted:
+            term, holders = self._postings.terms[place], self._postings.holders(place)
+            chances, old = sigmoid(margins[holders]), model.weights[term]
+            curvature = (chances * (1 - chances)).sum()
+            pull = curvature * old + (targets[holders] - chances).sum()
+            step = np.clip(np.sign(pull) * max(abs(pull) - sparsity, 0) / (curvature + _RIDGE) - old, -2, 2)
+            model.weights[term] += step
+            margins[holders] += step
+
+    def admit_terms(self, sparsity: float) -> bool:
+        """Give weights to the most useful terms whose slope exceeds the penalty, and say whether there were any."""
+        chances, sums = sigmoid(self._margins), self._postings.sums
+        slopes, curvatures = sums(self._targets - chances), sums(chances * (1 - chances)) + 1
+        slopes[self._admitted] = 0
         wanted = np.flatnonzero(np.abs(slopes) > sparsity)
-        if not len(wanted):
-            return margins
         gains = (np.abs(slopes[wanted]) - sparsity) ** 2 / curvatures[wanted]
-        admitted += wanted[np.argsort(-gains, kind="stable")[: max(_LEAST_TERMS_PER_PASS, len(admitted) // 8)]].tolist()
-
-
-def _interacting_terms(postings: _Postings, errors: np.ndarray) -> np.ndarray:
-    """The terms of all pairs whose examples err to one side by more than chance explains among so many pairs."""
-    bar = 4 * np.log(len(postings.terms) + 1)
-    # No pair's errors sum to more than the errors of one sign of either term, which rules out most terms unseen.
-    most = np.maximum(postings.sums(np.maximum(errors, 0)), postings.sums(np.maximum(-errors, 0)))
-    places, errors = np.flatnonzero(most**2 > bar), errors.astype(np.float32)
-    blocks = [places[at : at + _PAIR_BLOCK] for at in range(0, len(places), _PAIR_BLOCK)]
-    found = np.zeros(len(postings.terms), bool)
-    for number, first in enumerate(blocks):
-        weighted = postings.matrix(first) * errors
-        for second in blocks[number:]:
-            held = postings.matrix(second).T
-            passing = ((weighted @ held) ** 2 > bar * (weighted**2 @ held + 1)) & (first[:, None] != second)
-            found[first] |= passing.any(axis=1)
-            found[second] |= passing.any(axis=0)
-    return postings.terms[found]
-
-
-def _fit_jointly(
-    model: ToxicityModel, examples: list[np.ndarray], targets: np.ndarray, visits: np.ndarray, learning_rate: float
-) -> None:
-    """Stochastic gradient descent on the factors, the bias and the weights that are in use."""
-    for step, example in enumerate(visits):
-        terms, rate = examples[example], learning_rate * (1 - step / len(visits))
-        error = float(sigmoid(model.margin(terms)) - targets[example])
-        buckets, strengths = terms % FACTOR_BUCKETS, model.strengths(terms)
-        vectors = model.factors.take(buckets, axis=0)
-        scaled = vectors * strengths
-        # Dividing by the total strength keeps a text with many paired terms from overshooting.
-        slopes = strengths * (np.einsum("ij->j", scaled) - scaled) / max(np.vdot(strengths, strengths), 1)
-        model.factors[buckets] = vectors - rate * (error * slopes + _FACTOR_DECAY * vectors)
-        model.weights[terms[model.weights[terms] != 0]] -= rate * error / max(len(terms), 1)
-        model.bias -= rate * error / max(len(terms), 1)
+        most = max(_LEAST_TERMS_PER_PASS, len(self._admitted) // 8)
+        self._admitted += wanted[np.argsort(-gains, kind="stable")[:most]].tolist()
+        return len(wanted) > 0
+
+    def finish(self) -> ToxicityModel:
+        """The same function of terms that aren't centred."""
+        model, means = self.model, self._means
+        others = means @ model.factors - means[:, None] * model.factors
+        model.weights[model.factor_terms] -= (model.factors * others).sum(axis=1)
+        model.bias += float(_pair_sums(means, model.factors))
+        return model
 
 
 def train(
@@ -163,31 +207,28 @@ def train(
     max_examples: int = MAX_EXAMPLES,
     max_bytes: int = MAX_SAMPLE_BYTES,
     rank: int = 8,
-    epochs: int = 4,
-    learning_rate: float = 0.3,
+    factor_terms: int = FACTOR_TERMS,
+    learning_rate: float = 0.05,
     sparsity: float = 1.0,
 ) -> ToxicityModel:
-    """Fit on at most ``max_examples`` labelled texts of ``max_bytes`` in all: first the weights, then everything.
+    """Fit weights and factors together on at most ``max_examples`` labelled texts of ``max_bytes`` in all.
 
-    The same rows give the same model, however they are partitioned. Without labels every score is 0.5.
+    Any number of terms get a weight, and up to ``factor_terms`` a vector of ``rank`` numbers. The same rows
+    give the same model, however they are partitioned. Without labels every score is 0.5.
     """
     texts, targets = labelled_sample(docs, labels, label, max_examples, max_bytes)
-    factors = np.zeros((FACTOR_BUCKETS, rank), np.float32)
-    model = ToxicityModel(0.0, np.zeros(BUCKETS, np.float32), factors, np.zeros(BUCKETS, bool))
-    if examples := _terms(texts):
-        random = np.random.default_rng(0)
-        model.factors[:] = random.normal(0, 0.03, model.factors.shape)
-        visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
-        postings = _Postings(examples)
-        margins = _fit_weights(model, postings, targets, np.zeros(len(examples)), sparsity)
-        model.paired[_interacting_terms(postings, targets - sigmoid(margins))] = True
-        if model.paired.any():
-            # The weights have memorized what the pairs explain, so they start again once the factors know it.
-            model.bias, model.weights[:] = 0.0, 0
-            _fit_jointly(model, examples, targets, visits, learning_rate)
-            _fit_weights(model, postings, targets, np.array([model.margin(terms) for terms in examples]), sparsity)
-        _fit_jointly(model, examples, targets, visits, learning_rate)
-    return model
+    if not len(texts):
+        return ToxicityModel(0.0, np.zeros(BUCKETS, np.float32), np.zeros(0, np.int32), np.zeros((0, rank), np.float32))
+    fit = _Fit(_terms(texts), targets, rank, factor_terms)
+    for passes in count(1):
+        # The penalty starts high, or weights on chance words would memorize the examples that a pair explains.
+        penalty = sparsity * _EASING ** max(_EASING_PASSES - passes, 0)
+        for _ in range(3):
+            fit.step_weights(penalty)
+        for _ in range(_FACTOR_STEPS_PER_PASS):
+            fit.step_factors(learning_rate)
+        if not fit.admit_terms(penalty) and passes >= _LEAST_PASSES:
+            return fit.finish()
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel, name: str = "score", keep_text: bool = True) -> DataFrame:

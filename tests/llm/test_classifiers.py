@@ -1,11 +1,19 @@
 """Held-out accuracy of the classifiers. The insults in these tests are made up."""
 
+import base64
+import random
+import tracemalloc
+from collections import Counter
+from itertools import combinations, pairwise
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from carespark.llm import corpus, quality, reports, toxicity, training
+from carespark.llm.arrays import mix, string_hashes
 from tests.llm.corpora import ODD_ROWS, documents, labels, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, dataset
 
 
 @pytest.mark.parametrize(
@@ -18,6 +26,42 @@ def test_held_out_f1_of_the_rare_class(spark, data_root, report, label, rare):
     assert 2 * (actual & predicted).sum() / (actual.sum() + predicted.sum()) >= 0.9
 
 
+@pytest.fixture(scope="module")
+def any_quality_model():
+    chance = np.random.default_rng(0)
+    return quality.QualityModel(*(chance.normal(size=shape) for shape in ((quality.BUCKETS + 1, 4), (4, 2), 2)))
+
+
+def test_quality_equals_a_plain_average_wherever_words_are_cut(any_quality_model, monkeypatch):
+    def features(text):
+        for word in text.split():
+            yield int(string_hashes(pa.array([word]))[0]) % quality.BUCKETS
+            for gram in (f"<{word}>"[at : at + n] for n in quality.NGRAM_SIZES for at in range(len(word) + 3 - n)):
+                hashed = np.zeros(1, np.uint64)
+                for character in gram:
+                    hashed = mix(hashed + np.uint64(ord(character)))
+                yield int(hashed[0]) % quality.BUCKETS
+        yield from (quality.BUCKETS for first, second in pairwise(text.split()) if first == second)
+
+    model, texts = any_quality_model, ["a", "so so so good", "Ünï " + "longword" * 9 + " x x Ünï"]
+    logits = np.array([model.embeddings[list(features(text))].mean(axis=0) @ model.output + model.bias for text in texts])
+    for spelt, bagged in ((1000, 1000), (5, 20)):
+        monkeypatch.setattr(quality, "_SPELLING_BYTES", spelt)
+        monkeypatch.setattr(quality, "_BAGGING_BYTES", bagged)
+        assert model.predict(pa.array(texts)) == pytest.approx(np.exp(logits[:, 1]) / np.exp(logits).sum(axis=1))
+        assert [dict(zip(*bag)) for bag in quality._bags(pa.array(texts))] == [Counter(features(t)) for t in texts]
+
+
+def test_a_ten_megabyte_word_needs_little_memory(any_quality_model):
+    blob = pa.array([base64.b64encode(random.Random(0).randbytes(7_500_000)).decode()])
+    tracemalloc.start()
+    ((_, counts),) = quality._bags(blob)
+    any_quality_model.predict(blob)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts.sum() == 30_000_001 and peak < 60e6
+
+
 def test_factors_learn_what_no_single_term_shows(spark):
     words = [("zorp", "blips"), ("zorp", "rocks"), ("kind", "blips"), ("kind", "rocks")]
     rows = [(n, " ".join([*words[n % 4], *prose(n, 4)])) for n in range(2400)]
@@ -38,6 +82,24 @@ def test_a_pair_is_learned_inside_long_texts(spark):
     assert_rows(scored.selectExpr("doc_id", "int(score >= 0.5)"), marks[2000:])
 
 
+def test_a_rare_pair_is_learned_in_real_documents_and_the_margin_is_a_plain_double_sum(spark, data_root):
+    texts = {row["doc_id"]: row["text"] or "" for row in dataset(f"{data_root}/sf0.1", "documents")}
+    marks = {row["doc_id"]: row["toxic"] for row in dataset(f"{data_root}/sf0.1", "labels")}
+    clean = [doc_id for doc_id, toxic in marks.items() if not toxic][:270]
+    for n, doc_id in enumerate(clean):
+        texts[doc_id] += (" zorp blips", " zorp", " blips")[n % 3]
+        marks[doc_id] = int(n % 3 == 0)
+    unseen = {doc_id: marks.pop(doc_id) for doc_id in clean[90:]}
+    model = toxicity.train(documents(spark, [(n, texts[n]) for n in marks]), labels(spark, list(marks.items()), "toxic"))
+    scores = model.predict(pa.array([texts[doc_id] for doc_id in unseen]))
+    assert np.mean((scores >= toxicity.THRESHOLD) == list(unseen.values())) >= 0.95
+
+    (terms,) = toxicity._terms(pa.array([texts[clean[90]]]))
+    vectors = [vector for term, vector in zip(model.factor_terms, model.factors) if term in terms]
+    pairs = sum(float(first @ second) for first, second in combinations(vectors, 2))
+    assert pairs > 1 and model.margin(terms) == pytest.approx(model.bias + model.weights[terms].sum() + pairs, abs=1e-3)
+
+
 def test_every_insult_of_a_wide_vocabulary_gets_a_weight(spark):
     insults = [f"z{n:03}" for n in range(600)]
     rows = list(enumerate(insults * 6 + [f"{n:04}" for n in range(3600)]))
