@@ -80,8 +80,11 @@ def prune(
     return left, right
 
 
-def jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of pairs of sets, by multiplying the incidence matrix of the shared shingles."""
+def jaccard(sets: list[np.ndarray], shingle_counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact similarity of pairs of texts, by multiplying the incidence matrix of the shared shingles.
+
+    ``sets`` are their shingles, or else their symmetric differences from any one set, which differ just as much.
+    """
     sizes = np.array([len(one) for one in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
@@ -94,4 +97,5 @@ def jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.n
         incidence = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, width - first)), np.float32)
         incidence[rows[cells], columns[cells] - first] = 1
         common += (incidence @ incidence.T)[left, right]
-    return common / (sizes[left] + sizes[right] - common)
+    differing, total = sizes[left] + sizes[right] - 2 * common, shingle_counts[left] + shingle_counts[right]
+    return (total - differing) / (total + differing)

@@ -6,14 +6,18 @@
 3. Only the texts of those neighbourhoods are shuffled. Their pairs are pruned, and the rest verified.
 
 Large buckets and neighbourhoods are cut into tiles of bounded size. Pairs never leave a task: it returns
-link counts and a spanning forest. The work for a group of different but similar texts still grows with
-the square of its size, because every link is counted.
+link counts and a spanning forest.
+
+A large group is mostly near copies of one text, whose pairs need no look. So each member is first compared with
+the group's centre alone. Those close to it are the *core*: in a bucket they are connected through the centre,
+and in a neighbourhood the triangle inequality proves that all of them are linked. Only the other members are
+tiled, against each other and the core, and in place of texts the tiles carry differences from the centre.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,7 @@ from carespark.llm import minhash
 from carespark.llm.arrays import ranges, release_memory, run_starts, weighted_slices
 from carespark.llm.corpus import SLICE_BYTES, ids_and_texts, keyed_texts, map_texts, unused_name, with_decisions
 from carespark.operators.components import connected_components
+from carespark.operators.joins import lookup_join
 from carespark.session import write_through
 from carespark.validation import require_positive
 
@@ -53,12 +58,29 @@ def _sketches(docs: DataFrame, shingle_words: int, band_width: int) -> DataFrame
     return map_texts(keyed_texts(docs), sketch, columns, keep_text=False)
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Deal each ``group`` into its ``blocks``, and sort together a tile for every two blocks and every one."""
+def _in_one_block(members: DataFrame) -> DataFrame:
+    return members.drop("blocks").withColumns({"block": F.lit(0), "other": F.lit(0)})
+
+
+def _in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
+    """Deal each group's core and its rest into ``blocks``, and repeat a row for each ``other`` block that it must meet.
+
+    The blocks of the core are numbered last and don't meet each other.
+    """
+    sides = members.groupBy("group", "is_core").agg(F.ceil(blocks).alias("blocks"))
+    counts = sides.groupBy("group").agg(F.expr("sum(if(is_core, 0, blocks)) AS rest"), F.sum("blocks").alias("blocks"))
+    return lookup_join(members, write_through(counts.where("rest > 0")), ["group"]).selectExpr(
+        *members.drop("is_core").columns,
+        "if(is_core, rest + pmod(xxhash64(node), blocks - rest), pmod(xxhash64(node), rest)) AS block",
+        "explode(sequence(0, if(is_core, rest, blocks) - 1)) AS other",
+    )
+
+
+def _tiled(dealt: DataFrame) -> DataFrame:
+    """Sort together a tile for every ``block`` and ``other`` block of a ``group``."""
     return (
-        members.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other")
         .repartition("group", "low", "high")
         .sortWithinPartitions("group", "low", "high", "block", "node")
     )
@@ -126,15 +148,81 @@ def _plausible_forest(batches: Iterator[pa.RecordBatch], threshold: float, toler
         yield pa.record_batch({"node": tiles.nodes, "root": tiles.nodes.take(roots)}).filter(roots != tiles.numbers)
 
 
+def _mark_plausible(batches: Iterator[pa.RecordBatch], threshold: float, tolerance: float):
+    """Add ``is_core`` to the rows whose ``signature`` may reach the threshold with that of their ``centre``."""
+    for batch in filter(len, batches):
+        both = b"".join(batch["signature"].to_pylist() + batch["centre"].field("signature").to_pylist())
+        signatures, rows = np.frombuffer(both, np.uint8).reshape(2 * len(batch), -1), np.arange(len(batch))
+        close, _ = minhash.prune(signatures, rows, rows + len(batch), threshold, tolerance)
+        yield batch.append_column("is_core", pa.array(np.isin(rows, close)))
+
+
+def _plausible_edges(nodes: DataFrame, blocks: Column, rules: dict) -> DataFrame:
+    """A stored forest that connects the nodes of all plausible pairs."""
+    buckets = write_through(_with_blocks(nodes.select("node", F.explode("bands").alias("group")), blocks))
+    signatures = nodes.select("node", "signature")
+    dealt, cores = _in_one_block(buckets.where("blocks = 1").join(signatures, "node")), []
+    if not buckets.where("blocks > 1").isEmpty():
+        large = write_through(buckets.where("blocks > 1").drop("blocks").join(signatures, "node"))
+        centres = write_through(large.groupBy("group").agg(F.min(F.struct("node", "signature")).alias("centre")))
+        compared = lookup_join(large, centres, ["group"])
+        columns = f"{compared.schema.toDDL()}, is_core boolean"
+        marked = write_through(compared.mapInArrow(partial(_mark_plausible, **rules), columns))
+        dealt = dealt.unionByName(_in_blocks(marked.drop("centre"), blocks))
+        cores = [marked.where("is_core").select("node", "centre.node")]
+    forest = _tiled(dealt).mapInArrow(partial(_plausible_forest, **rules), "node binary, root binary")
+    return write_through(reduce(DataFrame.union, cores, forest))
+
+
+def _differences(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Replace each ``text`` of large neighbourhoods by its shingles' symmetric ``difference`` from their centre.
+
+    The centre is the shingles that most texts of one block have. Two texts of ``a`` and ``b`` shingles are linked if
+    they differ in at most ``(a + b) * (1 - threshold) / (1 + threshold)``. A text ``is_core`` if its difference
+    stays below its own share of that.
+    """
+
+    def centre(block: pa.Table) -> pa.Table:
+        sets = minhash.shingle_sets(block["text"].combine_chunks(), shingle_words)
+        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+        common = shingles[2 * holders > len(sets)].tobytes()
+        return block.select(["group", "blocks"])[:1].append_column("centre", pa.array([common], pa.binary()))
+
+    def subtract(block: pa.Table, centres: pa.Table) -> pa.Table:
+        common = np.frombuffer(b"".join(centres["centre"].to_pylist()), np.uint64)
+        sets = minhash.shingle_sets(block["text"].combine_chunks(), shingle_words)
+        differences = [np.setxor1d(shingles, common, assume_unique=True).tobytes() for shingles in sets]
+        return block.select(kept.names).append_column("difference", pa.array(differences, pa.binary()))
+
+    kept = texts.drop("text", "blocks").schema.toNullable()
+    texts = write_through(texts.withColumn("block", F.expr("pmod(xxhash64(node), blocks)")))
+    centres = texts.where("block = 0").groupBy("group").applyInArrow(centre, "group long, blocks long, centre binary")
+    copied = write_through(centres).selectExpr("group", "centre", "explode(sequence(0, blocks - 1)) AS block")
+    by_block = texts.groupBy("group", "block").cogroup(copied.groupBy("group", "block"))
+    is_core = F.length("difference") / 8 * (1 + threshold) < F.col("shingles") * (1 - threshold) - 1e-6
+    subtracted = by_block.applyInArrow(subtract, f"{kept.toDDL()}, difference binary")
+    return write_through(subtracted.withColumn("is_core", is_core))
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """Each member of a core with the core's least node as ``root``, and its ``links`` to all others."""
+    cores = members.where("is_core").select("group", "node", "copies")
+    totals = write_through(cores.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("rows")))
+    return lookup_join(cores, totals, ["group"]).selectExpr("node", "root", "rows - copies AS links")
+
+
 def _verify(rows: pa.Table, threshold: float, tolerance: float, shingle_words: int) -> pa.RecordBatch:
-    tiles, copies = _Tiles(rows), rows["copies"].to_numpy()
-    sets = minhash.shingle_sets(rows["text"].combine_chunks(), shingle_words)
+    tiles, copies, sizes = _Tiles(rows), rows["copies"].to_numpy(), rows["shingles"].to_numpy()
+    if "text" in rows.column_names:
+        sets = minhash.shingle_sets(rows["text"].combine_chunks(), shingle_words)
+    else:
+        sets = [np.frombuffer(difference, np.uint64) for difference in rows["difference"].to_pylist()]
     roots, links = tiles.numbers - tiles.head, np.zeros(len(rows), np.int64)
     for start, stop in zip(tiles.offsets, tiles.offsets[1:]):
         pruned = [minhash.prune(tiles.signatures, *pairs, threshold, tolerance) for pairs in tiles.pairs(start, stop)]
         left, right = map(np.concatenate, zip(*pruned))
         if len(left):
-            similar = minhash.jaccard(sets[start:stop], left - start, right - start) >= threshold
+            similar = minhash.jaccard(sets[start:stop], sizes[start:stop], left - start, right - start) >= threshold
             left, right = left[similar], right[similar]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
@@ -145,8 +233,8 @@ def _verify(rows: pa.Table, threshold: float, tolerance: float, shingle_words: i
 
 def _verified_forest(batches: Iterator[pa.RecordBatch], threshold: float, tolerance: float, shingle_words: int):
     for rows in _whole_tiles(batches):
-        offsets = _tile_offsets(rows)
-        sizes = np.add.reduceat(pc.binary_length(rows["text"]).to_numpy().astype(np.int64), offsets[:-1])
+        offsets, payload = _tile_offsets(rows), rows["text" if "text" in rows.column_names else "difference"]
+        sizes = np.add.reduceat(pc.binary_length(payload).to_numpy().astype(np.int64), offsets[:-1])
         for part in weighted_slices(sizes, SLICE_BYTES):
             yield _verify(rows[offsets[part.start] : offsets[part.stop]], threshold, tolerance, shingle_words)
 
@@ -195,18 +283,27 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, tolerance: f
     )
 
     by_rows = F.count("*") / block_rows
-    buckets = _with_blocks(nodes.select("node", F.explode("bands").alias("group")), by_rows)
-    candidates = _tiled(buckets.join(nodes.select("node", "signature"), "node"))
-    plausible = candidates.mapInArrow(partial(_plausible_forest, **rules), "node binary, root binary")
-
-    members = nodes.join(_components(write_through(plausible)), "node").selectExpr(
+    members = nodes.join(_components(_plausible_edges(nodes, by_rows, rules)), "node").selectExpr(
         "first.doc_id", "first.text_key", "node", "copies", "shingles", "signature", "xxhash64(component) AS group"
     )
-    by_size = F.least(F.sum("shingles") / _BLOCK_SHINGLES, F.count("*"))
-    members = write_through(_with_blocks(members, F.greatest(by_rows, by_size)))
-    texts = with_decisions(ids_and_texts(docs), members, "member").select("member.*", "text").dropDuplicates(["node"])
-    verify = partial(_verified_forest, **rules, shingle_words=shingle_words)
-    verified = write_through(_tiled(texts).mapInArrow(verify, "node binary, root binary, links long"))
+
+    def by_size(shingles: Column) -> Column:
+        return F.greatest(by_rows, F.least(F.sum(shingles) / _BLOCK_SHINGLES, F.count("*")))
+
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        return with_decisions(ids_and_texts(docs), chosen, "member").select("member.*", "text").dropDuplicates(["node"])
+
+    def verify(dealt: DataFrame) -> DataFrame:
+        forest = partial(_verified_forest, **rules, shingle_words=shingle_words)
+        return _tiled(dealt).mapInArrow(forest, "node binary, root binary, links long")
+
+    members = write_through(_with_blocks(members, by_size(F.col("shingles"))))
+    verified = verify(_in_one_block(texts_of(members.where("blocks = 1"))))
+    if not members.where("blocks > 1").isEmpty():
+        large = _differences(texts_of(members.where("blocks > 1")), threshold, shingle_words)
+        dealt = _in_blocks(large, by_size(F.length("difference") / 8))
+        verified = verified.union(verify(dealt)).union(_core_links(large))
+    verified = write_through(verified)
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = write_through(

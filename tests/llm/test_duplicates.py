@@ -45,6 +45,16 @@ def test_tiled_join_equals_brute_force(spark, monkeypatch):
         assert_rows(near_duplicates.similarity_classes(documents(spark, rows), block_rows=5), brute_force_classes(rows))
 
 
+def test_near_copies_of_one_text_are_linked_without_being_tiled(spark, monkeypatch):
+    words, tiled, tile = prose(0, 300), [], near_duplicates._tiled
+    rows = [(n, " ".join([*words[: n % 300], f"edit{n}", *words[n % 300 + 1 :]])) for n in range(600)]
+    monkeypatch.setattr(near_duplicates, "_tiled", lambda dealt: tiled.append(dealt) or tile(dealt))
+    classes = near_duplicates.similarity_classes(documents(spark, rows), block_rows=20)
+    assert_rows(classes, [(n, 0, 599) for n in range(600)])
+    signatures, texts, differences = (dealt.count() for dealt in tiled)
+    assert signatures < 4 * len(rows) and texts == differences == 0
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = drifting_copies()
     docs = documents(spark, rows)
