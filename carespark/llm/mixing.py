@@ -11,30 +11,31 @@ import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carespark.functions.once import once
 from carespark.llm.corpus import keyed_texts, unused_name, whole_text, with_decisions
 from carespark.session import write_through
 
 BUCKETS = 1 << 15
-MAX_DOMAINS = 128
+# The texts are read once for every so many domains, whose weights then take at most 8 MiB to broadcast.
+DOMAINS_PER_PASS = 32
 MAX_EXAMPLES = 8000
 _SMOOTHING = 0.5
-# All of a domain's supply would take every document with any chance of being in it, leaving no freedom to fit.
-_USABLE_SUPPLY = 0.98
 # The loss has stopped falling when a whole series of ever longer steps takes less than this share off it.
 _LEAST_GAIN = 1e-4
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """``weights`` has at most ``BUCKETS`` rows: a ``bucket`` and its log likelihoods ``w0``, ``w1``, ..."""
+    """Each table of ``weights`` has at most ``BUCKETS`` rows: a ``bucket`` and its log likelihood in some domains."""
 
     domains: list[str]
     log_priors: list[float]
-    weights: DataFrame
+    weights: list[DataFrame]
 
 
 @dataclass(frozen=True)
@@ -68,23 +69,21 @@ def train(labelled: DataFrame, domain: str, max_examples: int = MAX_EXAMPLES) ->
     without a domain teach nothing; if there are no others, the only domain is ``unknown``.
     """
     rows = labelled.select("doc_id", whole_text().alias("text"), F.col(domain).cast("string").alias("domain"))
-    sizes = dict(rows.dropna(subset="domain").groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"Column {domain!r} has more than {MAX_DOMAINS} domains")
-    sizes = sizes or {"unknown": 1}
-    numbers = range(len(sizes))
+    sizes = dict(sorted(rows.dropna(subset="domain").groupBy("domain").count().collect())) or {"unknown": 1}
     shares = F.lit([max_examples / len(sizes) / size for size in sizes.values()])
     numbered = rows.withColumn("number", F.array_position(F.lit(list(sizes)), F.col("domain")).cast("int") - 1)
     sample = numbered.where(_draw("train") < F.get(shares, "number"))
-    counts = write_through(
-        sample.select("number", F.explode(_tokens()).alias("token"))
-        .groupBy(_bucket())
-        .agg(*[F.count_if(F.col("number") == k).alias(f"w{k}") for k in numbers])
-    )
-    totals = counts.agg(*[F.sum(F.col(f"w{k}") + _SMOOTHING) for k in numbers]).first()
-    weights = [F.log((F.col(f"w{k}") + _SMOOTHING) / (totals[k] or 1)).alias(f"w{k}") for k in numbers]
+    tokens = sample.select("number", F.explode(_tokens()).alias("token"))
+    passes = [range(len(sizes))[at : at + DOMAINS_PER_PASS] for at in range(0, len(sizes), DOMAINS_PER_PASS)]
     priors = [math.log(size / sum(sizes.values())) for size in sizes.values()]
-    return DomainModel(list(sizes), priors, counts.select("bucket", *weights))
+    return DomainModel(list(sizes), priors, [_log_likelihoods(tokens, numbers) for numbers in passes])
+
+
+def _log_likelihoods(tokens: DataFrame, numbers: range) -> DataFrame:
+    by_domain = [F.expr(f"count_if(number = {k}) + {_SMOOTHING}D AS w{k}") for k in numbers]
+    counts = write_through(tokens.groupBy(_bucket()).agg(*by_domain))
+    totals = counts.selectExpr(*[f"sum(w{k})" for k in numbers]).first()
+    return counts.selectExpr("bucket", *[f"ln(w{k} / {total or 1}D) AS w{k}" for k, total in zip(numbers, totals)])
 
 
 def _draw(purpose: str) -> Column:
@@ -92,46 +91,59 @@ def _draw(purpose: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "doc_id"), 11) / float(1 << 53)
 
 
-def posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """Per distinct id and text: its ``repeats``, ``n_tokens``, and ``posterior`` in the order of the domains.
-
-    Words aren't independent, so the log likelihood is damped by the root of the number of tokens. A text
-    without tokens gets the priors.
-    """
-    numbers = range(len(model.domains))
-    summed = (
+def _evidence(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per distinct id and text: its ``repeats``, and their ``tokens`` and ``sums`` of log likelihoods together."""
+    return (
         keyed_texts(docs)
         .select("doc_id", "text_key", F.posexplode_outer(_tokens()).alias("position", "token"))
         .select("doc_id", "text_key", "position", _bucket())
-        .join(F.broadcast(model.weights), "bucket", "left")
+        .join(F.broadcast(weights), "bucket", "left")
         .groupBy("doc_id", "text_key")
         .agg(
             F.expr("count_if(coalesce(position, 0) = 0) AS repeats"),
             F.count("position").alias("tokens"),
-            *[F.sum(F.coalesce(f"w{k}", F.lit(0.0))).alias(f"w{k}") for k in numbers],
+            F.array(*[F.expr(f"sum(coalesce({name}, 0D))") for name in weights.columns[1:]]).alias("sums"),
         )
-        .withColumn("n_tokens", F.expr("tokens div repeats"))
     )
+
+
+def likeliest() -> Column:
+    """The number of the domain with the greatest ``posterior``; of tied ones, the first in sorted order."""
+    return F.expr("int(array_position(posterior, array_max(posterior))) - 1")
+
+
+def posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
+    """Per distinct id and text: its ``repeats``, ``n_tokens``, and ``posterior`` in the order of the domains.
+
+    Words aren't independent, so the log likelihood is damped by the root of the number of tokens. A text
+    without tokens gets the priors.
+    """
+    passes = [_evidence(docs, weights).withColumn("pass", F.lit(n)) for n, weights in enumerate(model.weights)]
     damping = F.expr("repeats * sqrt(greatest(n_tokens, 1))")
-    logits = F.array(*[F.col(f"w{k}") / damping + model.log_priors[k] for k in numbers])
     return (
-        summed.withColumn("logits", logits)
-        .withColumn("odds", F.expr("transform(logits, x -> exp(x - array_max(logits)))"))
-        .withColumn("posterior", F.expr("transform(odds, x -> x / aggregate(odds, 0D, (total, y) -> total + y))"))
-        .select("doc_id", "text_key", "repeats", "n_tokens", "posterior")
+        reduce(DataFrame.union, passes)
+        .groupBy("doc_id", "text_key", "repeats", F.expr("tokens div repeats AS n_tokens"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(pass, sums))).sums) AS sums"))
+        .select("*", once(F.zip_with("sums", F.lit(model.log_priors), lambda s, prior: s / damping + prior), "logits"))
+        .select("*", once("array_max(logits)", "greatest"))
+        .select("*", once("transform(logits, x -> exp(x - greatest))", "odds"))
+        .select("*", once("aggregate(odds, 0D, (total, x) -> total + x)", "total"))
+        .selectExpr("doc_id", "text_key", "repeats", "n_tokens", "transform(odds, x -> x / total) AS posterior")
     )
 
 
-def _share_out(total: float, shares: list[float], limits: list[float]) -> tuple[list[float], list[int]]:
-    """Each domain's tokens, and the domains that give all they can. What those lack is shared among the others."""
+def _share_out(
+    total: float, shares: list[float], limits: list[float], share_shortfall: bool
+) -> tuple[list[float], list[int]]:
+    """Each domain's tokens, and the domains that give all they can."""
     targets, whole = [0.0] * len(shares), []
     scarcest_first = sorted((k for k, share in enumerate(shares) if share), key=lambda k: limits[k] / shares[k])
     for place, k in enumerate(scarcest_first):
         due = total * shares[k] / sum(shares[other] for other in scarcest_first[place:])
-        if limits[k] <= due:
+        if limits[k] <= due or math.isclose(limits[k], due):
             whole.append(k)
         targets[k] = min(due, limits[k])
-        total -= targets[k]
+        total -= targets[k] if share_shortfall else due
     return targets, whole
 
 
@@ -146,8 +158,7 @@ def _rate(start: float, gradients: list[list[float]], ceiling: float, whole: lis
         return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(ceiling))
 
     fitted = F.aggregate(F.array(*map(F.lit, gradients)), F.lit(start), step) if gradients else F.lit(start)
-    likeliest = F.expr("array_position(posterior, array_max(posterior)) - 1")
-    return F.when(likeliest.isin(whole), float(ceiling)).otherwise(fitted) if whole else fitted
+    return F.when(likeliest().isin(whole), float(ceiling)).otherwise(fitted) if whole else fitted
 
 
 def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> list[float]:
@@ -164,14 +175,15 @@ def fit_rates(
     max_rate: float = math.inf,
     tolerance: float = 1e-3,
     token_share: float | None = None,
+    share_shortfall: bool = True,
 ) -> Mixture:
     """Fit each document's ``rate`` and draw its whole number of ``copies``, whose expectation is the rate.
 
     ``weights`` are relative, and a domain that they omit gets none; by default each domain weighs the
     root of its tokens, which lifts the small ones. The budget is ``total_tokens``, or ``token_share`` times
-    the tokens of the corpus. A domain that can't fill its part at ``max_rate`` is kept whole, and the others
-    share its shortfall. The default budget is the size of the corpus; only stated ``weights`` lower it, to
-    nearly the most for which ``max_rate`` lets them hold.
+    the tokens of the corpus. A domain that can't fill its part at ``max_rate`` is kept whole, and with
+    ``share_shortfall`` the others make up for it. The default budget is the size of the corpus; only stated
+    ``weights`` lower it, to the most for which ``max_rate`` lets them hold.
 
     Fitting ends when every domain is within ``tolerance`` of the total from its target, or when the loss
     stops falling; the result says which.
@@ -188,9 +200,9 @@ def fit_rates(
     if token_share is not None:
         total_tokens = token_share * sum(supply)
     elif total_tokens is None:
-        fitting = [_USABLE_SUPPLY * limit / share for limit, share in zip(limits, shares) if limit and share]
+        fitting = [limit / share for limit, share in zip(limits, shares) if limit and share]
         total_tokens = min([sum(supply), *fitting]) if weights else sum(supply)
-    targets, whole = _share_out(total_tokens, shares, limits)
+    targets, whole = _share_out(total_tokens, shares, limits, share_shortfall)
     whole = [k for k in whole if supply[k]]
 
     def loss(reached: list[float]) -> float:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,12 @@ from carespark.llm import (
 )
 from carespark.llm.corpus import ids_and_texts, load, load_documents
 from carespark.llm.training import in_fold
-from carespark.session import scratch_folder
+from carespark.session import lasting_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 DOMAIN_COLUMN = "lang"
+# The relative weights that the languages are mixed to: English counts twice as much as each other one.
+LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT = {"en": 2.0}, 1.0
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +96,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token shards, and return each document's place and checksum as read back from them.
 
-    The shards go to a new folder in the shared scratch space unless one is given. The tokenizer's folder
+    The shards go to a new folder in the shared folder unless one is given. The tokenizer's folder
     defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    folder = folder or scratch_folder(docs.sparkSession, "tokens")
+    folder = folder or lasting_folder(docs.sparkSession, "tokens")
     token_files.write_tokens(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     written = token_files.read_tokens(docs.sparkSession, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -108,16 +110,30 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_tokens(load(spark, data_dir, "documents"))
 
 
-def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeliest language, and its rate and copies in a mix of equal size that lifts rare ones."""
+def mixture_rates(spark: SparkSession, data_dir: str, weights: Mapping[str, float] = LANGUAGE_WEIGHTS) -> DataFrame:
+    """Each document's rate and copies in a mix of the corpus' size whose languages have the relative ``weights``.
+
+    ``domain`` is its likeliest language, which should have ``target_tokens`` and gets ``expected_tokens``.
+    """
     docs = load_documents(spark, data_dir)
     model = mixing.train(docs, DOMAIN_COLUMN)
-    mixture = mixing.fit_rates(docs, model)
+    mixture = mixing.fit_rates(docs, model, {name: weights.get(name, OTHER_LANGUAGE_WEIGHT) for name in model.domains})
     mixture.warn_of_misses()
-    rows = mixture.rates.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
-    likeliest = F.element_at(F.lit(model.domains), F.expr("int(array_position(posterior, array_max(posterior)))"))
-    membership = F.array_max("posterior").alias("membership")
-    return rows.select("doc_id", "n_tokens", likeliest.alias("domain"), membership, "posterior", "rate", "copies")
+    domain, target, expected = (
+        F.get(F.lit(list(values)), mixing.likeliest())
+        for values in (model.domains, mixture.targets.values(), mixture.expected.values())
+    )
+    return mixture.rates.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).select(
+        "doc_id",
+        "n_tokens",
+        domain.alias("domain"),
+        F.array_max("posterior").alias("membership"),
+        "posterior",
+        "rate",
+        "copies",
+        target.alias("target_tokens"),
+        expected.alias("expected_tokens"),
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

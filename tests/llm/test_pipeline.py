@@ -1,8 +1,12 @@
 """Each stage works on what the one before it kept."""
 
+import pytest
+
 import corpus_pipeline
 from carespark.llm import corpus
 from carespark.session import write_through
+from tests.llm.corpora import ODD_ROWS, documents, labels
+from tests.support import assert_rows, scratch_files
 
 
 def test_every_stage_takes_effect(spark, odd_dir):
@@ -17,3 +21,17 @@ def test_every_stage_takes_effect(spark, odd_dir):
     exported = export(spark, docs, odd_dir).orderBy("doc_id").collect()
     assert [row.doc_id for row in exported] == sorted(row.doc_id for row in after)
     assert [row.start for row in exported] == [0] + [row.start + row.n_tokens for row in exported[:-1]]
+
+
+@pytest.mark.parametrize(("rows", "kept"), [(ODD_ROWS, [None, 9001, 9004, 9004, 9005]), ([], [])])
+def test_odd_and_empty_tables_pass_all_stages_and_leave_only_the_result(spark, tmp_path, monkeypatch, rows, kept):
+    # Decisions then reach the documents through a shuffle, as they do in a large corpus.
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
+    docs = documents(spark, rows).selectExpr("*", "if(doc_id > 9002, 'en', NULL) AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels(spark, [], "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.sql("SELECT 'q' AS item_id, 'no such passage' AS text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    before = scratch_files(spark)
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id"), list(zip(kept)))
+    left = {path.relative_to(spark.conf.get("spark.checkpoint.dir")).parts[0] for path in scratch_files(spark) - before}
+    assert sorted(name.partition("-")[0] for name in left) == ["stage", "tokens"]
