@@ -4,53 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespark.llm import corpus, decontamination, mixing, near_duplicates, quality, reports
-from carespark.session import write_through
-
-# The mix's budget, as a share of the tokens that reach it.
-MIX_TOKEN_SHARE = 0.75
-
-
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the quality labels rejects."""
-    return quality.keep_good(docs, quality.train(docs, corpus.load(spark, sf_dir, "labels")))
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies."""
-    return near_duplicates.keep_one_per_class(docs)
-
-
-def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is copied from the benchmark."""
-    return decontamination.remove_contaminated(docs, corpus.load(spark, sf_dir, "benchmark"))
-
-
-def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large domains to fit the budget, and keep the rare ones whole. No document is repeated."""
-    model = mixing.train(docs, reports.DOMAIN_COLUMN)
-    mixture = mixing.fit_rates(docs, model, max_rate=1.0, token_share=MIX_TOKEN_SHARE)
-    mixture.warn_of_misses()
-    return mixing.resample(docs, mixture)
-
-
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token shards to the shared folder, and return each document's place in them."""
-    return reports.export_tokens(docs)
-
+from carespark.llm import pipeline
 
 STAGES = [
-    ("quality", filter_quality),
-    ("near_duplicates", drop_near_duplicates),
-    ("decontamination", decontaminate),
-    ("mixing", mix_domains),
-    ("token_ids", pack_tokens),
+    ("quality", pipeline.filter_quality),
+    ("near_duplicates", pipeline.drop_near_duplicates),
+    ("decontamination", pipeline.decontaminate),
+    ("mixing", pipeline.mix_domains),
+    ("token_ids", pipeline.pack_tokens),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
-    docs = corpus.load_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = write_through(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``, and return each kept document's place in the token shards."""
+    return pipeline.run_stages(spark, sf_dir, STAGES)
