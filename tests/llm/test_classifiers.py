@@ -44,7 +44,7 @@ def test_quality_equals_a_plain_average_wherever_words_are_cut(any_quality_model
         yield from (quality.BUCKETS for first, second in pairwise(text.split()) if first == second)
 
     model, texts = any_quality_model, ["a", "so so so good", "Ünï " + "longword" * 9 + " x x Ünï"]
-    logits = np.array([model.embeddings[list(features(text))].mean(axis=0) @ model.output + model.bias for text in texts])
+    logits = np.array([model.embeddings[list(features(t))].mean(axis=0) for t in texts]) @ model.output + model.bias
     for spelt, bagged in ((1000, 1000), (5, 20)):
         monkeypatch.setattr(quality, "_SPELLING_BYTES", spelt)
         monkeypatch.setattr(quality, "_BAGGING_BYTES", bagged)
@@ -90,7 +90,8 @@ def test_a_rare_pair_is_learned_in_real_documents_and_the_margin_is_a_plain_doub
         texts[doc_id] += (" zorp blips", " zorp", " blips")[n % 3]
         marks[doc_id] = int(n % 3 == 0)
     unseen = {doc_id: marks.pop(doc_id) for doc_id in clean[90:]}
-    model = toxicity.train(documents(spark, [(n, texts[n]) for n in marks]), labels(spark, list(marks.items()), "toxic"))
+    docs = documents(spark, [(n, texts[n]) for n in marks])
+    model = toxicity.train(docs, labels(spark, list(marks.items()), "toxic"))
     scores = model.predict(pa.array([texts[doc_id] for doc_id in unseen]))
     assert np.mean((scores >= toxicity.THRESHOLD) == list(unseen.values())) >= 0.95
 

@@ -53,7 +53,8 @@ def test_nodes_do_not_depend_on_where_runs_are_cut(spark, run_length):
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "é" * 3_000_000
     rows = [(1, 0, "a", long), (1, None, None, None), (2, 5, "", ""), (2, 6, "a", long), (None, 0, "a", "lost")]
-    rows += [(3, 0, "b", "x"), (3, 0, "a", "y"), (3, 0, "a", "y"), (4, 0, "ay", ""), (5, 0, "", ""), (5, 1, "a", long[1:])]
+    rows += [(3, 0, "b", "x"), (3, 0, "a", "y"), (3, 0, "a", "y"), (4, 0, "ay", "")]
+    rows += [(5, 0, "", ""), (5, 1, "a", long[1:])]
     conversations = {
         1: [("", ""), ("a", long)],
         2: [("", ""), ("a", long)],
