@@ -9,6 +9,7 @@ import json
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ from carespark.plans.imaging import reports as imaging_reports
 from carespark.plans.imaging import volume_jobs
 from carespark.plans.pharmacy import jobs as pharmacy_jobs
 from carespark.plans.pharmacy import reports as pharmacy_reports
-from carespark.session import build_session
+from carespark.session import build_session, workspace
 from carespark.sources import tables
 from carespark.sources.catalog import files_by_path
 from carespark.sources.listing import read_text_files
@@ -170,6 +171,22 @@ def _read_input(spark: SparkSession, function: Callable, name: str, location: st
     return spark.read.parquet(location) if is_path else tables.load_table(spark, location)
 
 
+def _run(spark: SparkSession, function: Callable, arguments: dict, given: dict) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        if _type_name(parameter) == "SparkSession":
+            arguments[name] = spark
+        elif _type_name(parameter) == "DataFrame" and arguments[name] is not None:
+            arguments[name] = _read_input(spark, function, name, arguments[name])
+    result = function(**arguments)
+
+    if given.get("every"):
+        spark.streams.awaitAnyTermination()
+    elif given.get("output"):
+        result.write.parquet(given["output"])
+    elif isinstance(result, DataFrame):
+        result.show()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     given = vars(parser.parse_args(argv))
@@ -185,16 +202,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     spark = SparkSession.getActiveSession() or build_session(settings=dict(given["conf"] or ()))
-    for name, parameter in parameters.items():
-        if _type_name(parameter) == "SparkSession":
-            arguments[name] = spark
-        elif _type_name(parameter) == "DataFrame" and arguments[name] is not None:
-            arguments[name] = _read_input(spark, function, name, arguments[name])
-    result = function(**arguments)
-
-    if given.get("every"):
-        spark.streams.awaitAnyTermination()
-    elif given.get("output"):
-        result.write.parquet(given["output"])
-    elif isinstance(result, DataFrame):
-        result.show()
+    # A report may name files that it made in the shared folder, so only a job's scratch data is removed.
+    with workspace(spark) if function in JOBS.values() else nullcontext():
+        _run(spark, function, arguments, given)

@@ -260,8 +260,9 @@ class DicomFile:
 
     def samples(self) -> np.ndarray | None:
         """All samples, if there is a :meth:`layout`. They are a view of ``data``, and editable in a bytearray."""
-        layout = self.layout(len(self.data))
-        return layout and layout.frames_in(memoryview(self.data)[layout.start :][: layout.shape[0] * layout.frame_bytes])
+        if (layout := self.layout(len(self.data))) is None:
+            return None
+        return layout.frames_in(memoryview(self.data)[layout.start :][: layout.shape[0] * layout.frame_bytes])
 
     def pixel_element(self) -> bytes:
         """The pixel data element exactly as stored, without whatever follows it."""

@@ -55,7 +55,8 @@ def with_skeleton(df: DataFrame, text: str) -> DataFrame:
     is_large = f"octet_length({text}) > {LARGE_TEXT_BYTES}"
     pieces = f"""split(regexp_replace({text}, r'{_NEXT_LONG}', '$1{_MARK}"'), '{_MARK}')"""
     numbered = f"array_join(transform({pieces}, (piece, n) -> if(n = 0, piece, concat('{_MARK}s', n, ';', piece))), '')"
-    described = f"named_struct('placeholder', concat('{_MARK}s', n + 1, ';'), 'body', body, 'value', {unescaped('body')})"
+    placeholder = f"concat('{_MARK}s', n + 1, ';')"
+    described = f"named_struct('placeholder', {placeholder}, 'body', body, 'value', {unescaped('body')})"
     strings = f"transform(regexp_extract_all({text}, r'{_NEXT_LONG}', 2), (body, n) -> {described})"
     both = f"named_struct('_skeleton', if({is_large}, {numbered}, {text}), '_long', if({is_large}, {strings}, NULL))"
     return df.selectExpr("*", f"inline(array({both}))")
@@ -67,7 +68,7 @@ def quoted_numbers(text: str) -> str:
 
 
 def whole_text(variant: str) -> str:
-    """A part of a parsed skeleton as JSON on one line, with its long strings and quoted numbers as they were written."""
+    """A part of a parsed skeleton as JSON on one line, with long strings and quoted numbers as they were written."""
     text = f"""regexp_replace(to_json({variant}), '"{_MARK}n([^"]+)"', '$1')"""
     return f"aggregate(coalesce(_long, array()), {text}, (text, s) -> {_PUT_BACK})"
 
@@ -103,7 +104,7 @@ def whole_variant(variant: str) -> str:
     own = f"filter(_long, s -> contains(to_json({variant}), s.placeholder))"
     with_shorter = (
         f"aggregate({own}, bigint(octet_length(to_json({variant}))), "
-        "(total, other) -> total + if(octet_length(other.value) <= octet_length(s.value), octet_length(other.value), 0))"
+        "(total, o) -> total + if(octet_length(o.value) <= octet_length(s.value), octet_length(o.value), 0))"
     )
     leaf = f"get(filter(_long, s -> s.placeholder = string(node) AND {with_shorter} <= {VARIANT_BYTES}), 0).value"
     child = f"coalesce(below[{first('c')}], c)"

@@ -31,10 +31,11 @@ def protein_candidates(sequences: DataFrame, min_length: int = 0) -> DataFrame:
     residue = f"if(contains(codon, 'N'), 'X', substr('{GENETIC_CODE}', int(conv(codon, 4, 10)) + 1, 1))"
     stops = "array_compact(transform(residues, (residue, n) -> if(residue = '*', frame + 3 * n + 3, NULL)))"
     proteins = "transform(split(array_join(residues, ''), '[*]'), stretch -> regexp_substr(stretch, 'M.*'))"
+    stretches = f"inline(arrays_zip({stops}, {proteins})) AS (stop, protein)"
     found = (
         strands.withColumn("frame", F.explode(F.lit([0, 1, 2])))
         .withColumn("residues", F.expr(f"transform({codons}, codon -> {residue})"))
-        .selectExpr("sequence_id", "strand", "given", "size", f"inline(arrays_zip({stops}, {proteins})) AS (stop, protein)")
+        .selectExpr("sequence_id", "strand", "given", "size", stretches)
         .where(F.isnotnull("stop") & (F.octet_length("protein") >= min_length))
     )
     return found.selectExpr(
@@ -49,4 +50,4 @@ def protein_candidates(sequences: DataFrame, min_length: int = 0) -> DataFrame:
 
 def folding_requests(candidates: DataFrame) -> DataFrame:
     """Each distinct protein as a sequence to fold, with its SHA-1 as ``sequence_id``, so that none is folded twice."""
-    return candidates.select("protein").distinct().selectExpr("sha1(protein) AS sequence_id", "protein AS full_sequence")
+    return candidates.selectExpr("sha1(protein) AS sequence_id", "protein AS full_sequence").distinct()

@@ -59,7 +59,7 @@ def axial_series(catalog: DataFrame, header: str = "meta") -> DataFrame:
 def search_files(files: DataFrame) -> DataFrame:
     """A row with the ``series_uid`` of each axial series in files and archives.
 
-    Each damaged member gets a row too, with its ``path`` and a ``reason``. Nothing else leaves the task that opens a file.
+    Each damaged member gets a row too, with its ``path`` and a ``reason``. No file content is shuffled.
     """
 
     def read(source, path):

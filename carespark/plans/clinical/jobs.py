@@ -57,7 +57,8 @@ def publish_flat_tables(spark: SparkSession, files: str, namespace: str, walk: b
     with workspace(spark) as space, reading_small_files(spark, files):
         bundles = write_through(typed_bundles(read_text_files(spark, files, walk=walk), schemas=_FLAT_SCHEMAS))
         outputs = {name: make(bundles) for name, (_, make) in FLAT_TABLES.items()}
-        publish = partial(tables.publish_tables, spark, namespace, {**outputs, "rejected_files": rejected_files(bundles)})
+        outputs["rejected_files"] = rejected_files(bundles)
+        publish = partial(tables.publish_tables, spark, namespace, outputs)
         published, listed = run_together(spark, [publish, partial(space.keep, bundles.select("bundle_path", "valid"))])
 
     rows = listed.withColumn("table", F.lit(""))

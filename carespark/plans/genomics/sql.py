@@ -181,5 +181,6 @@ WITH forward AS (
         if(strand = '+', stop, size + 1 - start)::INT AS last_base, string_agg(residue, '' ORDER BY place) AS protein
     FROM opened WHERE place >= start GROUP BY ALL
 )
-SELECT * EXCLUDE given, len([n FOR n IN range(first_base, last_base + 1) IF n > given])::INT AS generated_bases FROM found
+SELECT * EXCLUDE given, len([n FOR n IN range(first_base, last_base + 1) IF n > given])::INT AS generated_bases
+FROM found
 """

@@ -140,7 +140,8 @@ def retry_backlog(
     with workspace(spark) as space:
         found = write_through(segmentation.search_files(files))
         tables.publish_table(found.dropna(subset="reason"), f"{result_table}_left_out")
-        states = segmentation.backlog(found.select("series_uid").dropna(), tables.load_table(spark, result_table), files)
+        series = found.select("series_uid").dropna()
+        states = segmentation.backlog(series, tables.load_table(spark, result_table), files)
         waiting = space.keep(states.where("state != 'done'").selectExpr("series_uid", "state AS previous_state"))
     outcomes = segmentation.segment_with_service(waiting, load_client, params, reply_field, concurrency, retries)
     tables.append_load(outcomes, result_table, load_id)

@@ -111,7 +111,8 @@ def segmentation_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_intensities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, mean, spread and median of the source image under each segment of each series' mask."""
     table = f"{tables.scratch_namespace(spark, 'segments')}.intensities"
-    return volume_jobs.measure_segments(_files(spark, data_dir), datasets.load(spark, data_dir, "segmentation_log"), table)
+    log = datasets.load(spark, data_dir, "segmentation_log")
+    return volume_jobs.measure_segments(_files(spark, data_dir), log, table)
 
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:

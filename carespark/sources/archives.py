@@ -231,5 +231,5 @@ def _omissions(source: bytes | str) -> Iterator[tuple[str, int, str]]:
 
 
 def left_out_members(files: DataFrame) -> DataFrame:
-    """Every entry of the archives that no job gets to see: its archive's ``path``, its ``member`` name and the reason."""
+    """Every entry of the archives that no job gets to see: the archive's ``path``, the ``member`` and the reason."""
     return map_files(files, _omissions, "member string, length bigint, reason string", keep=["path"])

@@ -57,8 +57,8 @@ def write_export(lines: DataFrame, issues: DataFrame, folder: str, file_bytes: i
     folder = folders.qualify(spark, folder)
     folders.create(spark, folder)
     reports = issues.selectExpr("to_json(struct(*)) AS line").selectExpr("NULL", "line AS id", "binary(line)")
-    rows = write_through(lines.selectExpr("resource_type", "resource_id AS id", "binary(content) AS line").union(reports))
-    rows = rows.selectExpr(
+    resources = lines.selectExpr("resource_type", "resource_id AS id", "binary(content) AS line")
+    rows = write_through(resources.union(reports)).selectExpr(
         "*",
         r"CASE WHEN resource_type IS NULL THEN 'issues.%d.jsonl' WHEN resource_type RLIKE r'\A[A-Z][A-Za-z]{0,63}\z'"
         " THEN resource_type || '.%d.ndjson' ELSE 'type-' || sha1(resource_type) || '.%d.ndjson' END AS naming",

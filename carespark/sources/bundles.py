@@ -172,8 +172,9 @@ def entry_texts(files: DataFrame) -> DataFrame:
     A file that isn't ``valid`` has one row, without an ``entry_index``.
     """
     parsed = _parse(files, "variant", exact_json.quoted_numbers("_skeleton"))
-    entries = f"transform(_entries, (r, n) -> named_struct('col1', true, 'col2', n, 'col3', {exact_json.whole_text('r')}))"
-    rows = f"inline(coalesce({entries}, array(struct(false, NULL, NULL)))) AS (valid, entry_index, content)"
+    row = "named_struct('valid', {}, 'entry_index', {}, 'content', {})".format
+    entries = f"transform(_entries, (r, n) -> {row('true', 'n', exact_json.whole_text('r'))})"
+    rows = f"inline(coalesce({entries}, array({row('false', 'NULL', 'NULL')})))"
     return parsed.selectExpr("path AS bundle_path", "modification_time", rows)
 
 

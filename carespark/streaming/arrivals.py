@@ -31,7 +31,8 @@ def record_arrivals(spark: SparkSession, folder: str, manifest: str, pattern: st
     base = base_folder(spark, folder)
     with workspace(spark):
         listed = walk_folder(spark, folder, pattern, may_match_nothing=True, **listing)
-        new = write_through(listed.join(scopes.rows_below(tables.load_table(spark, manifest), base), "path", "left_anti"))
+        known = scopes.rows_below(tables.load_table(spark, manifest), base)
+        new = write_through(listed.join(known, "path", "left_anti"))
         if found := new.count():
             load_id, options = scopes.scoped(base, tables.new_load_id()), {"maxRecordsPerFile": ARRIVALS_PER_FILE}
             tables.append_load(new.hint("rebalance"), manifest, load_id, options)

@@ -170,10 +170,12 @@ def report_on_xrays(
     ingestion = ingest_arrivals(spark, folder, table, storage_folder, schedule=schedule, **listing)
 
     def send(files: DataFrame) -> DataFrame:
-        return written_reports.report_on_files(files, load_model, calling, concurrency, decoder).drop("local_path", "hash")
+        reported = written_reports.report_on_files(files, load_model, calling, concurrency, decoder)
+        return reported.drop("local_path", "hash")
 
+    catalogued = table_stream(spark, table, schedule)
     xrays = (
-        headers.with_fields(table_stream(spark, table, schedule), modality=headers.MODALITY, study_uid=headers.STUDY_UID)
+        headers.with_fields(catalogued, modality=headers.MODALITY, study_uid=headers.STUDY_UID)
         .where(F.col("modality").isin(*XRAY_MODALITIES))
         .select("path", "relative_path", "study_uid", "local_path", "hash")
     )

@@ -79,15 +79,16 @@ def test_the_dataset_is_exported_whole(spark, odd_dir, tmp_path):
 def test_odd_resources_are_exported_or_reported_and_a_rerun_replaces_them(spark, tmp_path):
     links = [{"reference": f"urn:uuid:{target}"} for target in ('p"\n', "twice", "absent", "escape", 'p"\n')]
     decoys = {"note": ',"reference":"urn:uuid:escape"', 'x"reference': "urn:uuid:escape", "reference": links[3]}
+    decoys["empty"] = [{}, [], "", ":"]
     odd = bundle(
-        resource("Claim", "c", items=[{"deep": links}], values="NUMBERS", data="DATA", empty=[{}, [], "", ":"], **decoys),
+        resource("Claim", "c", items=[{"deep": links}], values="NUMBERS", data="DATA", **decoys),
         resource("../outside", "escape"),
         *[resource(kind, "twice") for kind in ("Claim", "Patient")],
         *[resource("Claim", identity) for identity in (None, "", 7)],
         {"id": "untyped"},
         None,
     )
-    odd = odd.replace('"NUMBERS"', '0, "values": [1.10, -0, 1e400, 123456789012345678901234567890123456789012, true, null]')
+    odd = odd.replace('"NUMBERS"', f'0, "values": [1.10, -0, 1e400, {7**60}, true, null]')
     texts = {"a/odd.json": odd.replace("DATA", "é\\n" * 5_000_001), "b/cut.json": odd[:-1], "b/empty.json": bundle()}
     texts |= {"b/old.json": bundle(resource("Patient", 'p"\n', v=1)), "c/new.json": bundle(resource("Patient", 'p"\n'))}
     files = [{"path": path, "modification_time": 9, "content": text} for path, text in texts.items()]

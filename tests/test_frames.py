@@ -52,7 +52,8 @@ def test_compressed_masks_get_volumes_through_a_decoder(spark):
 def test_segments_of_long_colour_and_compressed_series(spark, namespace):
     chance = np.random.default_rng(1)
     long, colour = chance.integers(-500, 500, (151, 2, 3, 1), "<i2"), chance.integers(0, 255, (1, 2, 3, 3), "u1")
-    long_labels, one_label = chance.integers(0, 3, long.shape, "u1"), np.array([0, 7, 7, 0, 0, 0], "u1").reshape(1, 2, 3, 1)
+    long_labels = chance.integers(0, 3, long.shape, "u1")
+    one_label = np.array([0, 7, 7, 0, 0, 0], "u1").reshape(1, 2, 3, 1)
     even = np.full(one_label.shape, 65535, "<u2")
     stacks = {"long": (long, long_labels), "colour": (colour, one_label), "even": (even, one_label)}
     files = {uid: axial(uid, "1", "a", even) for uid in ("even", "blank", "lost", "misfit")}

@@ -34,7 +34,8 @@ def test_the_result_table_is_read_once_to_seed_the_state(spark, namespace, tmp_p
     def deliver(storage, *batches) -> int:
         for uids in batches:
             add_entries(catalog, *[(uid, 0, header(t0020000E=uid, t00080008="AXIAL")) for uid in uids])
-        query = imaging.segment_new_series(spark, catalog.table, str(tmp_path / storage), lambda: client, schedule=ONE_BY_ONE)
+        folder = str(tmp_path / storage)
+        query = imaging.segment_new_series(spark, catalog.table, folder, lambda: client, schedule=ONE_BY_ONE)
         return sum(progress.numInputRows for progress in query.recentProgress)
 
     tables.append_load(spark.range(50_000).selectExpr("string(id) AS series_uid"), catalog.result_table, "history")
@@ -84,7 +85,8 @@ def test_x_rays_are_reported_once_with_retries_and_a_time_limit(spark, namespace
 
 
 def test_a_new_folder_opens_no_lineage_of_other_folders(spark, namespace, tmp_path):
-    root = put_files(tmp_path / "in", {f"{site}/{n}.zip": make_zip([("m", b"x")]) for site in ("a", "ab") for n in "12"})
+    archive = make_zip([("m", b"x")])
+    root = put_files(tmp_path / "in", {f"{site}/{n}.zip": archive for site in ("a", "ab") for n in "12"})
     table = f"{namespace}.lineage"
 
     def expand(folder):
@@ -92,14 +94,15 @@ def test_a_new_folder_opens_no_lineage_of_other_folders(spark, namespace, tmp_pa
 
     assert expand(f"{root}/a") == 2
     # Were these files opened, the next job would fail.
-    saved = {(p := Path(name.removeprefix("file:"))): p.read_bytes() for name in tables.load_table(spark, table).inputFiles()}
+    stored = [Path(name.removeprefix("file:")) for name in tables.load_table(spark, table).inputFiles()]
+    saved = {path: path.read_bytes() for path in stored}
     for path in saved:
         path.write_bytes(b"deliberately not Parquet")
     assert expand(f"{root}/ab") == 2
     for path, content in saved.items():
         path.write_bytes(content)
 
-    put_files(tmp_path / "in", {"c/d/3.zip": make_zip([("m", b"x")])})
+    put_files(tmp_path / "in", {"c/d/3.zip": archive})
     assert (expand(root), expand(f"{root}/c/d")) == (5, 1)
     assert tables.load_table(spark, table).count() == 5
 
@@ -112,7 +115,8 @@ def test_loads_without_a_scope_are_always_searched(spark):
 
 def test_a_stream_on_a_manifest_tracks_no_image_and_survives_a_replay(spark, namespace, tmp_path):
     catalog, manifest = ImageCatalog(spark, f"{namespace}.catalog", str(tmp_path / "work")), f"{namespace}.arrivals"
-    waves = [{"a/1.dcm": make_slice("1"), ".hidden.dcm": b"x", "_b/empty.dcm": b""}, {"z.zip": make_zip([("m", b"x")])}, {}]
+    waves = [{"a/1.dcm": make_slice("1"), ".hidden.dcm": b"x", "_b/empty.dcm": b""}]
+    waves += [{"z.zip": make_zip([("m", b"x")])}, {}]
     for files in waves:
         folder = put_files(tmp_path / "in", files, LONG_AGO)
         assert arrivals.record_arrivals(spark, folder, manifest, hidden=True, empty=True) == len(files)

@@ -34,7 +34,8 @@ def test_live_calls_never_exceed_the_concurrency(spark, tmp_path):
 
     uids = list(map(str, range(4)))
     calling = {"concurrency": 2, "retries": Retries(attempts=4, time_limit=0.3)}
-    assert_rows(segment_with_service(series(spark, *uids), lambda: hang, **calling), [(n, "", "timed out", 4) for n in uids])
+    found = segment_with_service(series(spark, *uids), lambda: hang, **calling)
+    assert_rows(found, [(n, "", "timed out", 4) for n in uids])
     processes = [pid for seat in tmp_path.iterdir() for pid in seat.read_text().split()]
     assert len(processes) == 16 and not any(Path(f"/proc/{pid}").exists() for pid in processes)
 

@@ -36,14 +36,15 @@ def long_text(piece: str, times: int, path: str = "bundle_path"):
     ids=["with escapes", "too long only in UTF-16"],
 )
 def test_a_long_string_reaches_typed_fields_and_variants(spark, written, value, times):
-    condition = resource("Condition", "c", code={"text": "DATA", "coding": [{"code": "x"}]}, onset=[1, None, {"a": True}])
+    code = {"text": "DATA", "coding": [{"code": "x"}]}
+    condition = resource("Condition", "c", code=code, onset=[1, None, {"a": True}])
     files = files_of(spark, bundle(resource("Patient", "p", unknown="kept"), condition), DATA=(written, times))
     flat = flatten.patient_conditions(bundles.typed_bundles(files))
     assert_rows(flat.select("condition_code", F.col("condition_description") == long_text(value, times)), [("x", True)])
     assert_rows(
         bundles.bundle_entries(files).select(
             F.variant_get("resource", "$.code.text", "string") == long_text(value, times),
-            *[F.to_json(F.variant_get("resource", f"$.{path}", "variant")) for path in ("code.coding", "onset", "unknown")],
+            *[F.expr(f"to_json(variant_get(resource, '$.{path}'))") for path in ("code.coding", "onset", "unknown")],
         ),
         [(None, None, None, '"kept"'), (True, '[{"code":"x"}]', '[1,null,{"a":true}]', None)],
     )
@@ -55,7 +56,8 @@ def test_long_strings_at_any_depth_are_put_back(spark, monkeypatch):
     text = bundle(resource("Claim", "c", deep=deep, total={"currency": "TWO", "value": 1}, status={"odd": "ONE"}))
     one, two = "x" * 1_000_001, '"' * 1_000_002
     files = files_of(spark, text, ONE=("x", len(one)), TWO=('\\"', len(two)))
-    expected = json.loads(text.replace('"ONE"', json.dumps(one)).replace('"TWO"', json.dumps(two)))["entry"][0]["resource"]
+    (entry,) = json.loads(text.replace('"ONE"', json.dumps(one)).replace('"TWO"', json.dumps(two)))["entry"]
+    expected = entry["resource"]
 
     (whole,) = bundles.bundle_entries(files).select(F.to_json("resource")).first()
     assert json.loads(whole) == expected
@@ -70,7 +72,7 @@ def test_long_strings_at_any_depth_are_put_back(spark, monkeypatch):
 
 def test_the_last_of_repeated_keys_counts_and_nothing_else_is_lost(spark, namespace):
     request = '{"resourceType": "MedicationRequest", "id": "m", "status": "draft", "status": "active", "dose": 1.50,'
-    request += ' "dosageInstruction": [{"text": "a", "text": "b"}], "exact": 0.12345678901234567890123456789012345678901}'
+    request += ' "dosageInstruction": [{"text": "a", "text": "b"}], "exact": 0.' + "1234567890" * 5 + "}"
     files = files_of(spark, '{"resourceType": "x", "resourceType": "Bundle", "entry": [{"resource": ' + request + "}]}")
     assert_rows(bundles.typed_bundles(files).select("valid", "MedicationRequest.status"), [(True, ["active"])])
     stored = jobs.merge_resources(files, f"{namespace}.current").first()
@@ -81,5 +83,5 @@ def test_the_last_of_repeated_keys_counts_and_nothing_else_is_lost(spark, namesp
 def test_a_bundle_that_overflows_a_variant_is_read_entry_by_entry(spark):
     entry = json.dumps({"resource": resource("Claim", "c", total={"value": 1.25}, note="n" * 900_000)}) + ","
     files = files_of(spark, '{"resourceType": "Bundle", "entry": [MANY 7, null]}', MANY=(entry, 155))
-    claims = bundles.typed_bundles(files, ["Claim"]).selectExpr("valid", "size(Claim)", "double(Claim[154].total.value)")
-    assert_rows(claims, [(True, 155, 1.25)])
+    claims = bundles.typed_bundles(files, ["Claim"])
+    assert_rows(claims.selectExpr("valid", "size(Claim)", "double(Claim[154].total.value)"), [(True, 155, 1.25)])
