@@ -1,6 +1,6 @@
 """The genomics reports stated as plain DuckDB SQL over the datasets, as a specification to test against."""
 
-from carespark.operators.genomics.translation import BASES, GENETIC_CODE
+from carespark.operators.genomics.translation import GENETIC_CODE
 
 STRUCTURES = r"""
 lines AS (
@@ -166,7 +166,7 @@ WITH forward AS (
     UNION ALL SELECT sequence_id, given, reverse(translate(bases, 'ACGT', 'TGCA')), '-' FROM forward
 ), codons AS (
     SELECT sequence_id, strand, given, length(bases) AS size, place,
-        [instr('{BASES}', bases[place + n]) - 1 FOR n IN range(3)] AS digits,
+        [instr('TCAG', bases[place + n]) - 1 FOR n IN range(3)] AS digits,
         if(-1 IN digits, 'X', '{GENETIC_CODE}'[16 * digits[1] + 4 * digits[2] + digits[3] + 1]) AS residue
     FROM (SELECT *, unnest(range(1, length(bases) - 1)) AS place FROM strands)
 ), stretches AS (

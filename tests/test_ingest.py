@@ -28,7 +28,9 @@ def test_listing_reads_no_content(spark, tmp_path):
         tmp_path, {"top.dcm": SLICE, "a b/c%20@d,e.DCM": SLICE, "a b/x:1_é.txt": b"%PDF-"}, seconds=1_700_000_000
     )
     listed, globbed = list_files(spark, folder), list_files(spark, f"{folder}/*.dcm")
-    assert "ReadSchema: struct<path:string,modificationTime:timestamp,length:bigint>" in physical_plan(globbed)
+    scanned = listing.scan_folder(spark, f"{folder}/*.dcm").drop("content")
+    assert "ReadSchema: struct<path:string,modificationTime:timestamp,length:bigint>" in physical_plan(scanned)
+    assert "MapInArrow" not in physical_plan(globbed) and "binaryFile" not in physical_plan(globbed)
     assert_rows(
         listed.selectExpr("relative_path", "extension", "path_tags", "unix_seconds(modification_time)"),
         [
