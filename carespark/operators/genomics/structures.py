@@ -11,7 +11,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carespark.session import cut_lineage
+from carespark.operators.joins import pair_join
+from carespark.session import write_through
 from carespark.sources.pdb import read_atoms
 from carespark.validation import require_positive
 
@@ -93,14 +94,16 @@ def residue_contacts(nodes: DataFrame, below: float = CONTACT_ANGSTROM) -> DataF
 
     Space is cut into cubes of that side, and a node meets only those in its own cube and in 13 of the 26
     around it; the other 13 reach it from their side. Cubes are join keys, so a large structure is spread out.
+    A crowded cube, as in a prediction that has collapsed onto one point, is shared among tasks too.
     """
     require_positive(below=below)
     cubes = ("cube_x", "cube_y", "cube_z")
-    placed = cut_lineage(
+    placed = write_through(
         nodes.dropna(subset=["x_coord", "y_coord", "z_coord"]).selectExpr(
             "structure_id",
             *[f"floor({axis}_coord / {below}D) AS cube_{axis}" for axis in "xyz"],
-            "struct(node_index, node_id, chain_id, residue_number, x_coord, y_coord, z_coord) AS a",
+            "node_index AS a_index",
+            "struct(node_id, chain_id, residue_number, x_coord, y_coord, z_coord) AS a",
         )
     )
     forward = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
@@ -108,17 +111,18 @@ def residue_contacts(nodes: DataFrame, below: float = CONTACT_ANGSTROM) -> DataF
     visiting = placed.selectExpr("*", f"inline(array({steps}))").selectExpr(
         "structure_id",
         *[f"cube_{axis} + d{axis} AS cube_{axis}" for axis in "xyz"],
+        "a_index AS b_index",
         "a AS b",
         "(dx, dy, dz) = (0, 0, 0) AS at_home",
     )
     squared = " + ".join(f"pow(a.{axis}_coord - b.{axis}_coord, 2)" for axis in "xyz")
     return (
-        visiting.join(placed, ["structure_id", *cubes])
-        .where("NOT at_home OR a.node_index < b.node_index")
+        pair_join(visiting, placed, ["structure_id", *cubes])
+        .where("NOT at_home OR a_index < b_index")
         .selectExpr(
             "structure_id",
-            "if(a.node_index < b.node_index, a.node_id, b.node_id) AS src",
-            "if(a.node_index < b.node_index, b.node_id, a.node_id) AS dst",
+            "if(a_index < b_index, a.node_id, b.node_id) AS src",
+            "if(a_index < b_index, b.node_id, a.node_id) AS dst",
             f"sqrt({squared}) AS distance",
             "if(a.chain_id = b.chain_id, abs(a.residue_number - b.residue_number), NULL) AS separation",
         )

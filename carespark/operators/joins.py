@@ -97,12 +97,20 @@ def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both.
 
-    A small right side is broadcast. Otherwise the matches of each hot key are cut into a grid of
-    tiles with an equal share of the output, and every tile is a join key of its own.
+    A small right side is broadcast, and any other goes through :func:`tiled_join`.
     """
-    keys = list(keys)
     if fits_broadcast(right):
-        return spread(left).join(F.broadcast(right), keys)
+        return spread(left).join(F.broadcast(right), list(keys))
+    return tiled_join(left, right, keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join that broadcasts neither side, whatever their sizes are estimated to be.
+
+    The matches of each hot key are cut into a grid of tiles with an equal share of the output, and
+    every tile is a join key of its own.
+    """
+    keys = list(keys)
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
     grids, tile = _tile_grids(left, right, keys), keys
     if grids is not None:
@@ -119,7 +127,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         tile = [*keys, "_x", "_y"]
     # Adaptive execution sees only the small inputs and would merge the tiles again, unless their number is fixed.
     tasks = _tasks(left)
-    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop("_x", "_y")
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile).drop("_x", "_y")
 
 
 def drop_unmatched_early(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

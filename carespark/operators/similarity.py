@@ -6,6 +6,7 @@ signatures therefore misses no match, and their number doesn't grow with a text'
 
 Texts with a long common part, such as a dose, crowd into the signature that masks all the rest. Their
 masked parts are again within two edits, so a crowded signature is refined by the signatures of those.
+A crowd that refining doesn't thin out consists of texts that really are close, and is joined in tiles.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carespark.operators.joins import tiled_join
 from carespark.operators.sizing import spread
 from carespark.session import write_through
 from carespark.validation import require_choice
@@ -59,6 +61,21 @@ def _signatures(texts: DataFrame, column: str, most_growth: int) -> DataFrame:
     return masks.select(column, F.concat(*masked).alias("part"), signature.alias("signature"))
 
 
+def _distinct_crowds(rows: DataFrame) -> DataFrame:
+    """The distinct rows of one of all signatures that hold the same rows, as those would give the same pairs again."""
+    rows = write_through(rows.distinct())
+    members = F.bit_xor(F.xxhash64("asked", F.isnull("asked"), "known", "part"))
+    crowds = rows.groupBy("signature").agg(members.alias("members"), F.count("*").alias("size"))
+    firsts = crowds.groupBy("members", "size").agg(F.min("signature").alias("signature"))
+    return write_through(rows.join(firsts, "signature", "left_semi"))
+
+
+def _sparse_pairs(settled: dict[str, list[DataFrame]]) -> DataFrame:
+    asked, known = (reduce(DataFrame.unionByName, settled[name]).drop("part") for name in ("asked", "known"))
+    # Spark doesn't know that a text makes hundreds of signatures, and would broadcast them as a small table.
+    return asked.join(known.hint("merge"), "signature")
+
+
 def candidate_pairs(asked: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of an ``asked`` and a ``known`` text, with repeats, among which are all within ``max_edits``."""
     growth = {"asked": 0, "known": max_edits}
@@ -71,13 +88,13 @@ def candidate_pairs(asked: DataFrame, known: DataFrame, max_edits: int = 2) -> D
         counts = both.groupBy("signature").agg(F.expr("count(asked) / count(*) * count(known) AS partners"))
         crowded = write_through(counts.where(F.col("partners") > _CROWD))
         if crowded.isEmpty():
-            break
+            return _sparse_pairs({name: [*settled[name], side] for name, side in sides.items()})
         for name, side in sides.items():
             settled[name].append(side.join(crowded, "signature", "left_anti"))
-        sides = {name: side.join(crowded, "signature", "left_semi").distinct() for name, side in sides.items()}
-    asked, known = (reduce(DataFrame.unionByName, settled[name], side).drop("part") for name, side in sides.items())
-    # Spark doesn't know that a text makes hundreds of signatures, and would broadcast them as a small table.
-    return asked.join(known.hint("merge"), "signature")
+        crowds = _distinct_crowds(both.join(crowded, "signature", "left_semi"))
+        sides = {name: crowds.dropna(subset=[name]).select(name, "part", "signature") for name in sides}
+    close = tiled_join(sides["asked"].drop("part"), sides["known"].drop("part"), ["signature"])
+    return _sparse_pairs(settled).unionByName(close)
 
 
 def closest_texts(asked: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFrame:

@@ -78,6 +78,12 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     assert_rows(result, expected.to_pylist())
 
 
+def largest_share(df) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [row["count"] for row in df.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

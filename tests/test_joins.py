@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from carespark.operators.joins import lookup_join, pair_join
 from carespark.operators.ordering import first_rows, latest_per_key, number_rows, number_within, rank_descending
-from tests.support import LARGE_INPUT, assert_rows, physical_plan, rows_of, settings
+from tests.support import LARGE_INPUT, assert_rows, largest_share, physical_plan, rows_of, settings
 
 UNMERGED = {**LARGE_INPUT, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -18,11 +18,6 @@ def skewed(spark):
     )
 
 
-def largest_share(df) -> float:
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_plain_join(spark, skewed, how):
     lookup = spark.range(60).selectExpr("nullif(id div 2, 29) AS k", "id AS v")
