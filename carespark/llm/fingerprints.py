@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carespark.llm.succession import of_next
+
 SHINGLE_WORDS = 5
 # A text of n distinct shingles retains none with probability (1 - FRACTION) ** n: 1.6 % at 10 words, 0.1 % at 14.
 FRACTION = 0.5
-_HASH_BITS = 51
+_HASH_BITS = 48
+_HEX_DIGITS = _HASH_BITS // 4
+_UNSAMPLED = "="
 
 
 def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -39,8 +43,8 @@ def merge(first: Column, second: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another has too; 0 if the first sketch is empty."""
-    return F.size(F.array_intersect(part, whole)) / F.greatest(F.size(part), F.lit(1))
+    """The estimated share of one text's shingles that another has too; null if the first retained none."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
 def resemblance(first: Column, second: Column) -> Column:
@@ -48,14 +52,52 @@ def resemblance(first: Column, second: Column) -> Column:
     return F.size(F.array_intersect(first, second)) / F.greatest(F.size(F.array_union(first, second)), F.lit(1))
 
 
+def _packed(hashes: Column) -> Column:
+    digits = F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0")), "")
+    return F.replace(F.base64(F.unhex(digits)), F.lit("\r\n"))
+
+
+def sketch_of(fingerprint: Column) -> Column:
+    """The sketch that a stored fingerprint holds, so that it can be merged and compared without its text."""
+    digits = F.when(fingerprint.startswith(_UNSAMPLED), "").otherwise(F.hex(F.unbase64(fingerprint)))
+    hashes = F.regexp_extract_all(digits, F.lit(f".{{{_HEX_DIGITS}}}"), 0)
+    return F.transform(hashes, lambda value: F.conv(value, 16, 10).cast("long"))
+
+
 def with_fingerprints(docs: DataFrame, text: str = "text", prefix: str = "", fraction: float = FRACTION) -> DataFrame:
-    """Add each row's ``sketch``, and as ``fingerprint`` its hashes in hex, joined by commas.
+    """Add each row's ``sketch``, its ``sketch_size``, and as ``fingerprint`` its hashes in base 64, 8 characters each.
 
-    A text too short to retain a hash, null and empty ones included, has the fingerprint ``=`` followed
-    by the hash of the whole text, so that unrelated short texts don't look equal. Repeated rows stay.
+    A text too short to retain a hash, null and empty ones included, has size 0 and the fingerprint ``=`` followed
+    by the hash of the whole text, so that unrelated short texts don't look equal. Repeated rows stay, and
+    columns of those three names are replaced.
     """
     hashes = F.col(f"{prefix}sketch")
-    whole = F.concat(F.lit("="), F.hex(F.xxhash64(F.coalesce(F.col(text), F.lit("")))))
-    listed = F.array_join(F.transform(hashes, lambda value: F.hex(value)), ",")
-    sketched = docs.withColumn(f"{prefix}sketch", sketch(F.col(text), fraction))
-    return sketched.withColumn(f"{prefix}fingerprint", F.when(F.size(hashes) > 0, listed).otherwise(whole))
+    whole = F.concat(F.lit(_UNSAMPLED), F.hex(F.xxhash64(F.coalesce(F.col(text), F.lit("")))))
+    return (
+        docs.withColumn(f"{prefix}sketch", sketch(F.col(text), fraction))
+        .withColumn(f"{prefix}sketch_size", F.size(hashes))
+        .withColumn(f"{prefix}fingerprint", F.when(F.size(hashes) > 0, _packed(hashes)).otherwise(whole))
+    )
+
+
+def likeness(prefix: str, other_prefix: str) -> Column:
+    """Of two texts that :func:`with_fingerprints` has seen: 1 if their fingerprints are equal, else the resemblance."""
+    estimate = resemblance(F.col(f"{prefix}sketch"), F.col(f"{other_prefix}sketch"))
+    return F.when(F.col(f"{prefix}fingerprint") == F.col(f"{other_prefix}fingerprint"), 1.0).otherwise(estimate)
+
+
+def compare_versions(ranged: DataFrame) -> DataFrame:
+    """Fingerprint each ``text`` and its ``edited`` version, and compare the text with that and with the next document.
+
+    The rows come from :func:`succession.in_ranges`. ``near_edited`` and ``near_next`` are a :func:`likeness`; the
+    second shows what an unrelated text scores. ``contained_in_edited`` is null where ``sketch_size`` is 0.
+    """
+    both = with_fingerprints(with_fingerprints(ranged), "edited", "edited_")
+    with_next = both.withColumns({f"next_{name}": of_next(name) for name in ("sketch", "fingerprint")})
+    return with_next.where("NOT borrowed").withColumns(
+        {
+            "near_edited": likeness("", "edited_"),
+            "near_next": likeness("", "next_"),
+            "contained_in_edited": containment(F.col("sketch"), F.col("edited_sketch")),
+        }
+    )

@@ -107,7 +107,7 @@ def test_short_texts_are_found_inside_longer_ones(spark):
     rows = [(size, " ".join(prose(n, 60)[20 : 20 + size]), " ".join(prose(n, 60))) for size in (10, 20) for n in range(300)]
     inside = fingerprints.containment(fingerprints.sketch(F.col("part")), fingerprints.sketch(F.col("whole")))
     pairs = spark.createDataFrame(rows, "size int, part string, whole string")
-    found = dict(pairs.groupBy("size").agg(F.avg(inside)).collect())
+    found = dict(pairs.groupBy("size").agg(F.avg(F.coalesce(inside, F.lit(0)))).collect())
     assert found[10] >= 0.96 and found[20] == 1
 
 
