@@ -60,6 +60,15 @@ def _with_ends(words: Words, codes: np.ndarray, end: int) -> np.ndarray:
     return np.insert(codes.astype(np.int64), words.offsets[1:], end)
 
 
+def _always_preceded(start: np.ndarray, sizes_before: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which item suffixes occur only behind their item's previous word, from their occurrences around one step.
+
+    All their matches lie inside those of the previous suffix. Searching on for them too would make the
+    work quadratic in the length of a copied passage.
+    """
+    return np.append(False, (np.diff(start) == 1) & (sizes_before[1:] == sizes[:-1]))
+
+
 class _Shard:
     """Some documents as one sequence of word codes, with its suffix array."""
 
@@ -99,10 +108,12 @@ class _Shard:
         start, depth = np.arange(len(query)), 0
         low, high = np.zeros_like(start), np.full_like(start, len(self.codes))
         while len(start):
-            wanted = query[start + depth]
+            wanted, sizes_before = query[start + depth], high - low
             low = self._lower_bounds(low, high, depth, wanted)
             high = self._lower_bounds(low, high, depth, wanted + 1)
             alive = low < high
+            if depth >= window:
+                alive &= ~_always_preceded(start, sizes_before, high - low)
             start, low, high, depth = start[alive], low[alive], high[alive], depth + 1
             long_enough = needed[start] <= depth
             longest[self._positions(low[long_enough], high[long_enough])] = depth
@@ -111,7 +122,8 @@ class _Shard:
                 for row in np.unique(self.row_at[self._positions(low[of_item], high[of_item])]):
                     found[row].add(block.ids[item_at[start[of_item[0]]]])
         matches = [[] for _ in found]
-        for position in np.flatnonzero((longest > 0) & (longest >= np.roll(longest, 1))):
+        matched = np.flatnonzero(longest)
+        for position in matched[run_starts(np.maximum.accumulate(matched + longest[matched]))]:
             row = self.row_at[position]
             matches[row].append((int(position - self.words.offsets[row] - row), int(longest[position])))
         return found, matches

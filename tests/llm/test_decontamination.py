@@ -4,11 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carespark.llm import decontamination
+from carespark.llm.arrays import Words
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
@@ -32,6 +34,23 @@ def brute_force(text):
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(words)
 
 
+def longest_matches(text, items, window=13):
+    """Every run of words shared with an item that is long enough, and lies inside no other such run."""
+    words, runs = words_of(text), set()
+    for item in map(words_of, items):
+        lengths = {}
+        for end, word in enumerate(words, 1):
+            lengths = {at: lengths.get(at - 1, 0) + 1 for at, other in enumerate(item) if other == word}
+            runs.update((end - length, end) for length in lengths.values() if length >= min(len(item), window))
+    outer = [(a, b) for a, b in sorted(runs) if not any(c <= a and b <= d for c, d in runs - {(a, b)})]
+    return [(start, end - start) for start, end in outer]
+
+
+def search(texts, items, window):
+    block = decontamination._Block(list(range(len(items))), Words.of(pa.array(items)))
+    return decontamination._Shard(pa.array(texts)).search(block, window)
+
+
 def leaky_rows():
     chooser, rows = random.Random(0), [*ODD_ROWS, (500, "La, " * 500)]
     for n in range(80):
@@ -46,11 +65,37 @@ def test_suffixes_are_sorted(codes):
     assert decontamination.suffix_array(np.array(codes)).tolist() == expected
 
 
+TEXTS = st.lists(st.lists(st.sampled_from("aabc"), max_size=30).map(" ".join), min_size=1, max_size=4)
+
+
+@settings(deadline=None, max_examples=300)
+@given(TEXTS, TEXTS, st.integers(1, 5))
+def test_repetitive_texts_give_the_longest_matches_and_their_items(texts, items, window):
+    found, matches = search(texts, items, window)
+    assert matches == [longest_matches(text, items, window) for text in texts]
+    assert found == [{n for n, item in enumerate(items) if longest_matches(text, [item], window)} for text in texts]
+
+
+def test_the_search_is_linear_in_the_length_of_a_copy(monkeypatch):
+    searches, lower_bounds = [], decontamination._Shard._lower_bounds
+
+    def counted(shard, low, *others):
+        searches.append(len(low))
+        return lower_bounds(shard, low, *others)
+
+    monkeypatch.setattr(decontamination._Shard, "_lower_bounds", counted)
+    words = prose(0, 3000)
+    _, matches = search([" ".join(words), " ".join(["x", *words[1000:2000]])], [" ".join(words)], 13)
+    assert matches == [[(0, 3000)], [(1, 1000)]] and sum(searches) < 40 * len(words)
+
+
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 3000, "block_bytes": 600}])
 def test_overlap_equals_brute_force(spark, sizes):
     rows, items = leaky_rows(), spark.createDataFrame(ITEMS, "item_id long, text string")
     found = decontamination.with_overlap(documents(spark, rows), items, **sizes)
     assert_rows(found.select("doc_id", "overlap.*").drop("matches"), [(n, *brute_force(text)) for n, text in rows])
+    for text, matches in found.select("text", "overlap.matches").collect():
+        assert matches == longest_matches(text, [item for _, item in ITEMS])
 
 
 def test_removal_and_empty_tables(spark, no_documents):
