@@ -49,14 +49,18 @@ def list_files(
     detect_type: bool = False,
     hidden: bool = False,
     empty: bool = False,
+    may_match_nothing: bool = False,
 ) -> DataFrame:
     """A catalog row for every file of a folder or glob whose name fits ``pattern``.
 
     No file is opened unless ``detect_type`` is on, and then only its first bytes are read. The rows are
     dealt out to all tasks, ready for operators that open the files. ``hidden`` includes names that start with
-    ``.`` or ``_``, and ``empty`` includes files without bytes.
+    ``.`` or ``_``, and ``empty`` includes files without bytes. A glob without any file raises FileNotFoundError
+    unless it ``may_match_nothing``.
     """
-    listed = walk_folder(spark, folder, pattern, recurse, hidden=hidden, empty=empty)
+    listed = walk_folder(
+        spark, folder, pattern, recurse, hidden=hidden, empty=empty, may_match_nothing=may_match_nothing
+    )
     files = with_path_columns(deal_files(listed), base_folder(spark, folder))
     return with_file_type(files) if detect_type else files
 
