@@ -1,40 +1,15 @@
-"""Reading and writing PNG pictures as arrays of rows x columns x channels."""
+"""The compressed scan lines of a PNG picture: inflating them, and writing a picture from an array."""
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections import defaultdict
 
 import numpy as np
 
 from carespark.formats import BadFile
 from carespark.functions.signatures import PNG_SIGNATURE
 
-# From the PNG standard: the channels of the colour types grey, RGB, palette, grey with alpha, and RGBA.
-_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-
-
-def _chunks(data: bytes | None) -> dict[bytes, bytes]:
-    """The joined payload of each chunk type. Raises BadFile unless all chunks up to the last are whole."""
-    if not data or not data.startswith(PNG_SIGNATURE):
-        raise BadFile("not a PNG image")
-    found, at = defaultdict(list), len(PNG_SIGNATURE)
-    while b"IEND" not in found:
-        end = at + 12 + int.from_bytes(data[at : at + 4], "big")
-        if end > len(data):
-            raise BadFile("PNG image is cut short")
-        found[data[at + 4 : at + 8]].append(data[at + 8 : end - 4])
-        at = end
-    if [len(payload) for payload in found[b"IHDR"]] != [13]:
-        raise BadFile("PNG image has no header")
-    return {kind: b"".join(payloads) for kind, payloads in found.items()}
-
-
-def size(data: bytes | None) -> tuple[int, int]:
-    """The width and height of a complete PNG."""
-    return struct.unpack_from(">II", _chunks(data)[b"IHDR"])
-
 
 def _unfilter_rows(kinds: np.ndarray, pixels: np.ndarray) -> np.ndarray:
     """For filters that look only to the left or only up, a whole row at a time."""
@@ -67,32 +42,18 @@ def _unfilter(kinds: np.ndarray, pixels: np.ndarray) -> np.ndarray:
     return _unfilter_diagonals(kinds, pixels) if kinds.max() > 2 else _unfilter_rows(kinds, pixels)
 
 
-def decode(data: bytes | None) -> np.ndarray:
-    """A non-interlaced 8- or 16-bit PNG as 8-bit red, green, blue and alpha, with its values as stored."""
-    chunks = _chunks(data)
-    width, height, bits, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if bits not in (8, 16) or colour not in _CHANNELS or interlaced or not width or not height:
-        raise BadFile("only non-interlaced 8- and 16-bit PNG images are supported")
-    depth = _CHANNELS[colour] * bits // 8
-    transparent = np.frombuffer(chunks.get(b"tRNS", b""), np.uint8)
+def stored_samples(deflated: bytes, height: int, width: int, pixel_bytes: int, levels: int = 256) -> bytes:
+    """The bytes of all pixels, row by row. Raises BadFile unless all are there and below ``levels``."""
+    line_bytes = 1 + width * pixel_bytes
     try:
-        raw = zlib.decompressobj().decompress(chunks.get(b"IDAT", b""), height * (1 + width * depth))
-        lines = np.frombuffer(raw, np.uint8).reshape(height, 1 + width * depth)
-        stored = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, depth))
-        values = stored[..., :: bits // 8]
-        picture = np.full((height, width, 4), 255, np.uint8)
-        if colour == 3:
-            picture[..., :3] = np.frombuffer(chunks.get(b"PLTE", b""), np.uint8).reshape(-1, 3)[values[..., 0]]
-            picture[..., 3] = np.append(transparent, [255] * 256)[values[..., 0]]
-        elif colour in (4, 6):
-            picture[..., :3], picture[..., 3] = values[..., :-1], values[..., -1]
-        else:
-            picture[..., :3] = values
-            if transparent.size:
-                picture[(stored == (transparent if bits == 16 else transparent[1::2])).all(axis=2), 3] = 0
-    except (zlib.error, ValueError, IndexError, OverflowError):
+        raw = zlib.decompressobj().decompress(deflated, height * line_bytes)
+        lines = np.frombuffer(raw, np.uint8).reshape(height, line_bytes)
+        stored = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, pixel_bytes))
+    except (zlib.error, ValueError, OverflowError):
         raise BadFile("PNG image data is damaged") from None
-    return picture
+    if int(stored.max()) >= levels:
+        raise BadFile("PNG image uses a colour that its palette lacks")
+    return stored.tobytes()
 
 
 def encode(picture: np.ndarray) -> bytes:

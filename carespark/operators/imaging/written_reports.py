@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from carespark.formats import png
-from carespark.operators.imaging import render
+from carespark.formats import BadFile, png
+from carespark.operators.imaging import pictures, render
 from carespark.operators.imaging.reading import Decoder
 from carespark.operators.models import NO_RETRIES, Caller, ModelLoader, Retries, call_model
 from carespark.operators.rowwise import flat_map_rows
@@ -41,12 +41,15 @@ def write_reports(
     not a complete PNG is never sent and gets an ``error``.
     """
 
-    def ask(model, image, system_text, prompt):
-        png.size(image)
+    def ask(model, flaw, image, system_text, prompt):
+        if flaw:
+            raise BadFile(flaw)
         return _report(model, system_text, prompt, {"image": image}, max_new_tokens)
 
     once = requests.dropDuplicates(["image_id"]).fillna({"system_text": DEFAULT_SYSTEM_TEXT, "prompt": DEFAULT_PROMPT})
-    calls = call_model(once, load_model, ask, ["image", "system_text", "prompt"], ["image_id"], retries, concurrency)
+    checked = once.withColumn("flaw", pictures.png_structure("image")["error"])
+    inputs = ["flaw", "image", "system_text", "prompt"]
+    calls = call_model(checked, load_model, ask, inputs, ["image_id"], retries, concurrency)
     return calls.selectExpr("image_id", "error IS NULL AS ok", "reply AS report", "error")
 
 

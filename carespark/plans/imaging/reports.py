@@ -15,6 +15,7 @@ from carespark.operators.imaging import (
     masks,
     overlays,
     patches,
+    pictures,
     render,
     segmentation,
     word_classifier,
@@ -83,14 +84,21 @@ def image_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiles.withColumnRenamed("size_x", "tile_size").drop("size_y")
 
 
+def _request_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(datasets.load(spark, data_dir, "report_requests").select("image_id", "image").distinct())
+
+
 def image_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PNG of every report request as a four-channel image value."""
-    requests = datasets.load(spark, data_dir, "report_requests")
-    pictures = spread(requests.select("image_id", "image").distinct())
-    decoded = render.png_images(pictures, "image")
+    decoded = pictures.png_images(_request_pictures(spark, data_dir), "image")
     return decoded.select("image_id", "image.*").withColumnRenamed("nChannels", "n_channels")
 
 
+def picture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout and flaws of every report request's picture, with the reason if it can't be decoded."""
+    return pictures.audit_pngs(_request_pictures(spark, data_dir), "image")
+
+
 def image_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every low-intensity image with its tags and the name of its picture in a newly rendered gallery."""
     return jobs.build_gallery(_files(spark, data_dir), scratch_folder(spark, "gallery"))
