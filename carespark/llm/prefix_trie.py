@@ -62,16 +62,31 @@ def _node_keys(path: bytes) -> list[bytes]:
     return list(accumulate(turns, lambda key, turn: hashlib.sha256(key + turn).digest()[:_HASH_BYTES], initial=b""))
 
 
+def _chains(nodes: dict[str, np.ndarray], depths: np.ndarray, added_bytes: np.ndarray) -> dict[str, np.ndarray]:
+    """The ancestors of surviving nodes at ascending ``depths`` where no conversation ends and none branch apart.
+
+    Each has just the members of its one child. ``added_bytes`` is, by depth and node, the text from there to the node.
+    """
+    return {name: np.tile(values, len(depths)) for name, values in nodes.items()} | {
+        "member_bytes": (nodes["member_bytes"] + nodes["n_convs"] * added_bytes).ravel(),
+        "node_bytes": (nodes["node_bytes"] + nodes["n_children"] * added_bytes).ravel(),
+        "depth": np.repeat(depths, len(nodes["row"])),
+        "n_ends": np.zeros(added_bytes.size, np.int64),
+    }
+
+
 def _peel(ids: np.ndarray, sizes: pa.ListArray, shared: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
     """The nodes of sorted conversations, depth by depth from the greatest. A node's ``row`` is its first member.
 
     Conversation ``i`` shares ``shared[i]`` turns with the one before it and ``shared[i + 1]`` with the next, in
-    this run or another. What a node counts only once is counted where its very first member is.
+    this run or another. What a node counts only once is counted where its very first member is. Regrouping
+    changes nothing at a depth where no conversation ends or branches off, so such turns are stripped together.
     """
     depths, turn_bytes = sizes.value_lengths().to_numpy(), sizes.flatten().to_numpy().astype(np.int64)
-    first_turn = offsets_of(depths)
+    first_turn, bytes_before = offsets_of(depths), offsets_of(turn_bytes)
+    regrouping = np.unique(np.concatenate([depths, shared, [-1, 0]]))[::-1]
     surviving = dict.fromkeys(("row", "conv_id", *_TOTALS), np.zeros(0, np.int64))
-    for depth in range(depths.max(), -1, -1):
+    for depth, next_depth in pairwise(regrouping):
         ended = np.flatnonzero(depths == depth)
         joining = dict.fromkeys(_TOTALS, np.zeros_like(ended))
         joining |= {"row": ended, "conv_id": ids[ended], "n_convs": np.ones_like(ended)}
@@ -89,12 +104,18 @@ def _peel(ids: np.ndarray, sizes: pa.ListArray, shared: np.ndarray) -> Iterator[
         nodes["n_leaves"] += ends_here & (depths[stops - 1] == depth)
         nodes["member_bytes"] += nodes["n_convs"] * own_bytes
         nodes["node_bytes"] += begins_here * own_bytes
+        is_open = ~(begins_here & ends_here)
         yield nodes | {
             "depth": np.full(len(rows), depth),
             "n_ends": np.searchsorted(ended, stops) - np.searchsorted(ended, rows),
-            "is_open": ~(begins_here & ends_here),
+            "is_open": is_open,
         }
         surviving = nodes | {"n_children": begins_here.astype(np.int64)}
+        if len(between := np.arange(next_depth + 1, depth)):
+            above = first_turn[rows] - 1
+            chains = _chains(surviving, between, bytes_before[above + depth] - bytes_before[above + between[:, None]])
+            yield chains | {"is_open": np.tile(is_open, len(between))}
+            surviving = {name: chains[name][: len(rows)] for name in surviving}
 
 
 def _peel_run(run: pa.Table) -> pa.Table:

@@ -69,3 +69,24 @@ def test_no_conversations_and_only_turnless_ones(spark):
     assert trie_nodes(turns_of(spark, [])).collect() == []
     turnless = trie_nodes(turns_of(spark, []), spark.range(3).toDF("conv_id"), run_length=2)
     assert_rows(turnless, list(by_definition({0: [], 1: [], 2: []})))
+
+
+@pytest.mark.parametrize("run_length", [2, 1024])
+def test_long_stretches_without_a_branch(spark, run_length):
+    chooser = random.Random(run_length)
+    conversations = {0: []}
+    for n in range(1, 16):
+        earlier = conversations[chooser.randrange(n)]
+        own = [("user", "x" * chooser.randrange(40)) for _ in range(chooser.choice([0, 1, 25]))]
+        conversations[n] = earlier[: chooser.choice([7, 20, 100])] + own
+    rows = [(n, at, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns)]
+    nodes = trie_nodes(turns_of(spark, rows), spark.range(16).toDF("conv_id"), run_length)
+    assert_rows(nodes, list(by_definition(conversations)))
+
+
+def test_conversations_of_very_many_turns(spark):
+    turns = spark.range(90_000).selectExpr("id div 60000 AS conv_id", "id AS turn", "'user' AS role", "'abc' AS text")
+    nodes = trie_nodes(turns).toArrow().sort_by("depth")
+    assert nodes["n_convs"].to_pylist() == [2] * 30_001 + [1] * 30_000
+    assert nodes["saved_tokens"].to_pylist() == [90_000, *range(90_000, 0, -3)] + [0] * 30_000
+    assert nodes["n_children"].to_pylist() == [1] * 60_000 + [0]
