@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm.arrays import Words, fold_ascii, ranges, run_starts
 from carespark.llm.corpus import map_texts, unused_name, whole_text
-from carespark.session import write_through
+from carespark.session import scratch_folder
+from carespark.sources import storage
 from carespark.validation import require_positive
 
 WINDOW = 13
 WORDS_PER_HIT = 20
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 32 << 20
+_ITEMS_READ_AT_ONCE = 256
 _OVERLAP = "struct<n_words:long,n_hit:long,item_ids:array<string>,matches:array<struct<start:long,length:long>>>"
 # Every document ends in a code that is no word. Item ends and unknown words get one that matches nothing.
 _DOCUMENT_END = 0
@@ -129,11 +132,8 @@ class _Shard:
         return found, matches
 
 
-def _overlap(n_words: int, item_ids: set, matches: list, earlier: dict | None) -> dict:
-    """One document's result, merged with that of earlier blocks. A match inside another is left out."""
-    if earlier:
-        item_ids = item_ids | set(earlier["item_ids"])
-        matches = matches + [(match["start"], match["length"]) for match in earlier["matches"]]
+def _overlap(n_words: int, item_ids: set, matches: set) -> dict:
+    """One document's result from what all blocks found in it. A match inside another is left out."""
     maximal, n_hit, reach = [], 0, 0
     for start, length in sorted(matches, key=lambda match: (match[0], -match[1])):
         if start + length > reach:
@@ -143,22 +143,43 @@ def _overlap(n_words: int, item_ids: set, matches: list, earlier: dict | None) -
     return {"n_words": n_words, "n_hit": n_hit, "item_ids": sorted(item_ids - {None}), "matches": maximal}
 
 
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[tuple[_Block, bool]]:
-    """Blocks of at most ``limit`` bytes or of one item, each with whether it is the last."""
+def _stored_items(folder: str) -> Iterator[tuple[str | None, str]]:
+    """Inside a task: the id and text of each item in a folder of Parquet files."""
+    for entry in storage.list_folder(folder):
+        if entry.extension == "parquet":
+            with storage.open_file(f"{folder}/{entry.base_name}") as file:
+                for batch in pq.ParquetFile(file).iter_batches(_ITEMS_READ_AT_ONCE, use_threads=False):
+                    yield from zip(batch["item_id"].to_pylist(), batch["text"].to_pylist())
 
-    def block(items: list) -> _Block:
-        texts = pa.array([text for _, text in items], pa.string())
-        return _Block([item_id for item_id, _ in items], Words.of(fold_ascii(texts)))
 
-    items, used = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), whole_text()).toLocalIterator():
+def _blocks(items: Iterable[tuple[str | None, str]], limit: int) -> Iterator[_Block]:
+    """Blocks of at most ``limit`` bytes or of one item."""
+
+    def block(held: list) -> _Block:
+        texts = pa.array([text for _, text in held], pa.string())
+        return _Block([item_id for item_id, _ in held], Words.of(fold_ascii(texts)))
+
+    held, used = [], 0
+    for item_id, text in items:
         size = len(f"{item_id}{text}".encode())
-        if items and used + size > limit:
-            yield block(items), False
-            items, used = [], 0
-        items.append((item_id, text))
+        if held and used + size > limit:
+            yield block(held)
+            held, used = [], 0
+        held.append((item_id, text))
         used += size
-    yield block(items), True
+    if held:
+        yield block(held)
+
+
+def _overlaps(texts: pa.Array, blocks: Iterable[_Block], window: int) -> list[dict]:
+    """Each text's result. Their suffix array is built once, and all blocks stream past it."""
+    shard = _Shard(texts)
+    item_ids, matches = ([set() for _ in range(len(texts))] for _ in range(2))
+    for block in blocks:
+        for row, (found, places) in enumerate(zip(*shard.search(block, window))):
+            item_ids[row].update(found)
+            matches[row].update(places)
+    return list(map(_overlap, shard.words.counts.tolist(), item_ids, matches))
 
 
 def with_overlap(
@@ -177,25 +198,18 @@ def with_overlap(
     ``matches`` as word positions, the ``n_hit`` words inside them, the sorted ``item_ids``, and
     ``contaminated``: whether at least one word in twenty is hit.
 
-    The corpus is never shuffled. It is read once for each block of ``block_bytes`` of the benchmark,
-    which bounds what is broadcast. Null and empty texts match nothing, a repeated item counts once, an
-    item without an id hits words but isn't listed, and repeated documents stay.
+    The corpus is read once and never shuffled. The benchmark is stored in the shared folder, from where each task
+    reads it in blocks of ``block_bytes``, so neither is collected or broadcast. Null and empty texts match nothing,
+    a repeated item counts once, an item without an id hits words but isn't listed, and repeated documents stay.
     """
     require_positive(window=window, shard_bytes=shard_bytes, block_bytes=block_bytes)
+    folder = scratch_folder(docs.sparkSession, "benchmark")
+    benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text")).write.parquet(folder)
 
-    def searched(rows: DataFrame, block: _Block, keep: bool) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(block)
-
-        def search(texts: pa.Array, earlier: pa.Array) -> list:
-            shard = _Shard(texts)
-            found = shard.search(shared.value, window)
-            return [list(map(_overlap, shard.words.counts.tolist(), *found, earlier.to_pylist()))]
-
-        return map_texts(rows, search, f"{name} {_OVERLAP}", [name], keep, shard_bytes)
+    def search(texts: pa.Array) -> list:
+        return [_overlaps(texts, _blocks(_stored_items(folder), block_bytes), window)]
 
-    docs = docs.withColumn(name, F.lit(None).cast(_OVERLAP))
-    for block, is_last in _blocks(benchmark, block_bytes):
-        docs = searched(docs, block, keep_text) if is_last else write_through(searched(docs, block, True))
+    docs = map_texts(docs, search, f"{name} {_OVERLAP}", keep_text=keep_text, slice_bytes=shard_bytes)
     overlap = F.col(name)
     contaminated = (overlap["n_hit"] > 0) & (WORDS_PER_HIT * overlap["n_hit"] >= overlap["n_words"])
     return docs.withColumn(name, overlap.withField("contaminated", contaminated))

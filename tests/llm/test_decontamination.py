@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from carespark.llm import decontamination
 from carespark.llm.arrays import Words
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 ITEMS = [(n, " ".join(prose(n, length))) for n, length in enumerate([1, 3, 12, 13, 14, 40, 25, 30, 18, 19, 22, 9])]
 ITEMS += [(20, None), (21, "?!"), (22, "la " * 20), (23, ITEMS[5][1]), ITEMS[6], (None, "TOLD otherwise")]
@@ -98,6 +98,13 @@ def test_overlap_equals_brute_force(spark, sizes):
         assert matches == longest_matches(text, [item for _, item in ITEMS])
 
 
+def test_a_benchmark_of_many_files_and_blocks_takes_one_pass_over_the_corpus(spark):
+    rows, items = leaky_rows(), spark.createDataFrame(ITEMS * 2, "item_id long, text string").repartition(9)
+    found = decontamination.with_overlap(documents(spark, rows).selectExpr("*", "1 AS overlap"), items, block_bytes=1)
+    assert physical_plan(found).count("MapInArrow") == 1 and found.inputFiles() == []
+    assert_rows(found.select("doc_id", "overlap.*").drop("matches"), [(n, *brute_force(text)) for n, text in rows])
+
+
 def test_removal_and_empty_tables(spark, no_documents):
     rows, items = leaky_rows(), spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = documents(spark, rows)
