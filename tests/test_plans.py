@@ -13,6 +13,7 @@ READS_FILE_BYTES = {
     "dicom_metadata",
     "image_patches",
     "image_struct",
+    "picture_audit",
     "pixel_stats",
     "segmentation_backlog",
     "segmentation_model_apply",
