@@ -8,7 +8,8 @@ A text is its UTF-8 bytes with A-Z lower-cased, followed by an end byte. Each bi
 3. The *refiner* rescales the mixed log odds by a gain for their level of confidence.
 
 Weights and gains learn online: each block of a text is first predicted and then learned from. They start
-afresh for every text, so a score never depends on the rows around it.
+afresh for every text, so a score never depends on the rows around it. Their starting values are fitted to
+every bit of the corpus.
 
 Log odds are held in favour of the bit that really comes. All three steps are odd functions of them, so this
 gives the same probabilities as predicting a 1, without unpacking any byte.
@@ -17,7 +18,7 @@ gives the same probabilities as predicting a 1, without unpacking any byte.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -37,8 +38,6 @@ from carespark.validation import require_positive
 # The lengths of the contexts in bytes. A further predictor sees the current word so far.
 ORDERS = (1, 2, 4)
 SLOT_BITS = 20
-WARM_UP_TEXTS = 512
-WARM_UP_TEXT_BYTES = 32 << 10
 BLOCK_BYTES = 256
 # No UTF-8 text holds this byte. It ends every text, and stands for what precedes the start.
 END = 0xFF
@@ -53,6 +52,10 @@ _COUNTED_AT_ONCE = 1 << 14
 _SHARD_CELLS = 1 << 16
 # A task hands its 32-bit counts on after this much text, before any can overflow.
 _SPILL_BYTES = 256 << 20
+# A bit's *pattern* is its gate and each predictor's log odds in bands. An odd width centres a band on zero.
+_BANDS, _BAND_STEPS = 32, 9
+_PATTERNS = (GATES, *[_BANDS] * PREDICTORS)
+_WEIGHT_RANGE, _GAIN_RANGE = (-1, 2), (0.25, 2)
 # An odd multiplier for the context of each predictor, and one for the high half of the byte.
 *_SPREADS, _SPREAD_HALF = mix(np.arange(1, PREDICTORS + 2, dtype=np.uint64)) | np.uint64(1)
 
@@ -91,20 +94,21 @@ def cells(windows: np.ndarray, slot_bits: int) -> np.ndarray:
     return found.view(np.int64)
 
 
-def _tally(counts: np.ndarray, texts: pa.Array, slot_bits: int, times: int = 1) -> None:
-    """Add every byte of the texts to ``counts``, whose spare last cell takes what lies between two texts."""
+def _cells_in_stretches(texts: pa.Array, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The :func:`cells` of all texts, a stretch of bytes at a time, and the places that lie between two texts."""
     data, starts = _spelt_out(texts)
     is_gap = np.zeros(starts[-1], bool)
     is_gap[starts[1:, None] - np.arange(1, _HISTORY)] = True
     for at in range(0, len(is_gap), _COUNTED_AT_ONCE):
         gaps = is_gap[at : at + _COUNTED_AT_ONCE]
-        found = cells(data[None, at : at + _HISTORY + len(gaps)], slot_bits)
-        found[..., np.flatnonzero(gaps)] = len(counts) - 1
-        np.add.at(counts, found.ravel(), counts.dtype.type(times))
+        yield cells(data[None, at : at + _HISTORY + len(gaps)], slot_bits), np.flatnonzero(gaps)
 
 
-def _no_counts(slot_bits: int, kind: type = np.int64) -> np.ndarray:
-    return np.zeros((16 << slot_bits) + 1, kind)
+def _tally_cells(slot_bits: int, counts: np.ndarray, texts: pa.Array) -> None:
+    """Add every byte of the texts to ``counts``, whose spare last cell takes what lies between two texts."""
+    for found, gaps in _cells_in_stretches(texts, slot_bits):
+        found[..., gaps] = len(counts) - 1
+        np.add.at(counts, found.ravel(), counts.dtype.type(1))
 
 
 def _shard_row(shard: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -120,12 +124,12 @@ def _add_shard(total: np.ndarray, row: dict) -> None:
     total[np.flatnonzero(np.unpackbits(data[:map_bytes]).view(bool))] += data[map_bytes:].view("<i8")
 
 
-def _count_task(slot_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_task(tally: Callable, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slices = text_slices(batches)
     for first in slices:
-        counts, size = _no_counts(slot_bits, np.uint32), 0
+        counts, size = np.zeros(length + 1, np.uint32), 0
         for batch in chain([first], slices):
-            _tally(counts, batch.columns[-1], slot_bits)
+            tally(counts, batch.columns[-1])
             if (size := size + batch.nbytes) >= _SPILL_BYTES:
                 break
         for at in range(0, len(counts) - 1, _SHARD_CELLS):
@@ -140,21 +144,29 @@ def _merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _shard_row(row["shard"], total)
 
 
-def corpus_counts(docs: DataFrame, slot_bits: int = SLOT_BITS) -> np.ndarray:
-    """How often all texts hit each cell. Tasks count on their own, and the cluster adds up their tables in shards."""
+def _count_all(docs: DataFrame, tally: Callable[[np.ndarray, pa.Array], None], length: int) -> np.ndarray:
+    """What ``tally`` counts in all texts. Tasks count on their own, and the cluster adds up their tables in shards."""
     ship_package(docs.sparkSession)
     columns = "shard long, cells long, used long, packed binary"
-    counted = docs.select(whole_text().alias("text")).mapInArrow(partial(_count_task, slot_bits), columns)
+    counted = docs.select(whole_text().alias("text")).mapInArrow(partial(_count_task, tally, length), columns)
     with small_batches(docs.sparkSession):
         shards = counted.groupBy("shard").applyInArrow(_merge_shard, columns).toArrow()
-    counts = _no_counts(slot_bits)
+    counts = np.zeros(length + 1, np.int64)
     for row in shards.to_pylist():
         _add_shard(counts[row["shard"] :], row)
     return counts
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """Per cell, the log odds of the four bits of its half byte, as four signed bytes in one word."""
+def corpus_counts(docs: DataFrame, slot_bits: int = SLOT_BITS) -> np.ndarray:
+    """How often all texts hit each cell."""
+    return _count_all(docs, partial(_tally_cells, slot_bits), 16 << slot_bits)
+
+
+def _log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """Per cell, the log odds of the four bits of its half byte, as four signed bytes in one word.
+
+    Each bit's own count is first lowered by ``left_out``.
+    """
     slots = counts[:-1].reshape(-1, 16)
     odds = np.zeros((len(slots), 16, 4), np.int8)
     used = np.flatnonzero(slots.any(axis=1))
@@ -162,19 +174,23 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
         branches = slots[part]
         for bit in (3, 2, 1, 0):
             logs = np.log(branches + PRIOR_COUNT)
-            steps = np.rint(STEPS_PER_NAT * (logs - logs[:, np.arange(2 << bit) ^ 1]))
+            own = np.log(np.maximum(branches - left_out, 0) + PRIOR_COUNT) if left_out else logs
+            steps = np.rint(STEPS_PER_NAT * (own - logs[:, np.arange(2 << bit) ^ 1]))
             odds[part, :, bit] = np.repeat(steps.clip(-127, 127), 8 >> bit, axis=1)
             branches = branches[:, ::2] + branches[:, 1::2]
     return odds.view(np.uint32).ravel()
 
 
+def _gate(odds: np.ndarray) -> np.ndarray:
+    return (odds[:, -1] != 0).view(np.int8) + (np.abs(odds[:, -1]) > np.abs(odds[:, -2])).view(np.int8)
+
+
 def predict_and_learn(odds: np.ndarray, weights: np.ndarray, gains: np.ndarray) -> np.ndarray:
     """The bits that each lane's block costs. Afterwards its ``weights`` and ``gains`` take a gradient step, in place.
 
     ``odds`` is lanes x predictors x bits. A bit with only zeros costs exactly 1 and teaches nothing.
     """
-    gate = (odds[:, -1] != 0).view(np.int8) + (np.abs(odds[:, -1]) > np.abs(odds[:, -2])).view(np.int8)
-    is_open = (gate[:, None] == np.arange(GATES, dtype=np.int8)[:, None]).astype(np.float32)
+    is_open = (_gate(odds)[:, None] == np.arange(GATES, dtype=np.int8)[:, None]).astype(np.float32)
     inputs = odds.astype(np.float32)
     mixed = np.einsum("lgb,lgb->lb", (weights / STEPS_PER_NAT) @ inputs, is_open)
     mixed.clip(0.5 - LEVELS, LEVELS - 0.5, out=mixed)
@@ -190,8 +206,8 @@ def predict_and_learn(odds: np.ndarray, weights: np.ndarray, gains: np.ndarray)
     np.add.at(slopes, level.ravel(), np.multiply(error, mixed, out=mixed).ravel())
     gains += REFINER_RATE * slopes.reshape(gains.shape)
     # A block of one repeated byte pulls hundreds of times in one direction, and must not throw the model far off.
-    weights.clip(-1, 2, out=weights)
-    gains.clip(0.25, 2, out=gains)
+    weights.clip(*_WEIGHT_RANGE, out=weights)
+    gains.clip(*_GAIN_RANGE, out=gains)
     # Four bits share a logarithm. Their log odds are at most 21 each, so the product fits a 32-bit float.
     return np.log2(surprise.reshape(len(odds), 4, -1).prod(axis=1)).sum(axis=1)
 
@@ -248,37 +264,76 @@ class MixingModel:
             total[rows] = bits
         return total
 
-    def warm_up(self, texts: pa.Array) -> None:
-        """Read the texts, and let each few start from the mean of what those before them have learned."""
-        for _, _, weights, gains in self._readings(texts):
-            self.weights, self.gains = weights.mean(axis=0), gains.mean(axis=0)
+    def tally_patterns(self, counts: np.ndarray, texts: pa.Array) -> None:
+        """Add every bit of the texts to the count of its pattern. The spare last count takes the gaps."""
+        for found, gaps in _cells_in_stretches(texts, self.slot_bits):
+            odds = self.odds.take(found, mode="clip").view(np.int8).reshape(1, PREDICTORS, -1)
+            pattern = _gate(odds)[0].astype(np.int32)
+            for steps in odds[0]:
+                pattern *= _BANDS
+                pattern += (steps.astype(np.int16) + _BAND_STEPS * (_BANDS + 1) // 2) // _BAND_STEPS
+            pattern.reshape(2, -1, 4)[:, gaps] = len(counts) - 1
+            np.add.at(counts, pattern.astype(np.intp), counts.dtype.type(1))
+
+    def fit_start(self, patterns: np.ndarray) -> None:
+        """Move the weights, and then the gains, to where the bits of :func:`pattern_counts` cost least."""
+        used = np.flatnonzero(patterns)
+        gate, *bands = np.unravel_index(used, _PATTERNS)
+        inputs, bits = (np.stack(bands, axis=1) - _BANDS // 2) * (_BAND_STEPS / STEPS_PER_NAT), patterns[used]
+        for n, start in enumerate(self.weights):
+            self.weights[n] = _best_factors(inputs[gate == n], bits[gate == n], start, MIXER_RATE).clip(*_WEIGHT_RANGE)
+        mixed = (inputs * self.weights[gate]).sum(axis=1).clip(0.5 - LEVELS, LEVELS - 0.5)
+        level = np.abs(mixed).astype(int)
+        for n, start in enumerate(self.gains[:, None]):
+            best = _best_factors(mixed[level == n, None], bits[level == n], start, REFINER_RATE)
+            self.gains[n] = best[0].clip(*_GAIN_RANGE)
+
+
+def _best_factors(inputs: np.ndarray, bits: np.ndarray, start: np.ndarray, rate: float) -> np.ndarray:
+    """Logistic regression by Newton's method, on rows of log odds that each stand for a number of ``bits``.
+
+    A ridge of ``1 / rate`` around ``start`` lets a few bits move the factors no further than online learning would.
+    """
+
+    def cost(factors: np.ndarray) -> float:
+        return bits @ np.logaddexp(0, -(inputs @ factors)) + np.square(factors - start).sum() / (2 * rate)
+
+    factors = start.astype(float)
+    while True:
+        error = np.exp(-np.logaddexp(0, inputs @ factors))
+        curvature = (inputs.T * (bits * error * (1 - error))) @ inputs + np.eye(len(start)) / rate
+        step, before = np.linalg.solve(curvature, (bits * error) @ inputs - (factors - start) / rate), cost(factors)
+        while cost(factors + step) > before:
+            step /= 2
+        factors += step
+        if np.abs(step).max() < 1e-4:
+            return factors
 
 
-def _warm_up_sample(docs: DataFrame, most: int) -> pa.Array:
-    """Every other one of the short texts of least hash, so that even a tiny corpus keeps half of its counts."""
-    texts = docs.select(whole_text().alias("text")).where(F.octet_length("text") <= WARM_UP_TEXT_BYTES)
-    hashed = texts.withColumn("hash", F.xxhash64("text"))
-    least = [row.hash for row in hashed.select("hash").distinct().orderBy("hash").take(2 * most)]
-    chosen = hashed.where(f"hash IN ({', '.join(['NULL', *map(str, least[1::2])])})").distinct()
-    return chosen.toArrow().sort_by("hash")["text"].combine_chunks()
+def pattern_counts(docs: DataFrame, model: MixingModel) -> np.ndarray:
+    """How many bits of all texts show each pattern under the model's table."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    try:
+        return _count_all(docs, lambda counts, texts: shared.value.tally_patterns(counts, texts), math.prod(_PATTERNS))
+    finally:
+        shared.destroy()
 
 
-def train(docs: DataFrame, slot_bits: int = SLOT_BITS, warm_up_texts: int = WARM_UP_TEXTS) -> MixingModel:
+def train(docs: DataFrame, slot_bits: int = SLOT_BITS) -> MixingModel:
     """Count the contexts of every byte of every text, and find the weights and gains for texts to start with.
 
     The predictors share ``2 ** slot_bits`` slots of 64 bytes, which bounds the model that the workers get.
-    The starting values are fitted on at most ``warm_up_texts`` texts of up to ``WARM_UP_TEXT_BYTES``, chosen by
-    hash. Meanwhile those texts are taken out of the counts, or the mixer would learn to trust memorized
-    contexts. Repeated rows count each time. Without any text, every bit has even odds.
+    A second pass counts the pattern of every bit, and the starting values are fitted to those counts. There each
+    bit is taken out of its own prediction, or the mixer would learn to trust memorized contexts. Both passes add up
+    whole numbers, so the model doesn't depend on partitions. Repeated rows count each time. Without any text,
+    every bit has even odds.
     """
-    require_positive(slot_bits=slot_bits, warm_up_texts=warm_up_texts)
+    require_positive(slot_bits=slot_bits)
     counts = corpus_counts(docs, slot_bits)
-    sample = _warm_up_sample(docs, warm_up_texts)
-    _tally(counts, sample, slot_bits, -1)
     even = np.full((GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
-    model = MixingModel(slot_bits, _log_odds(counts), even, np.ones(LEVELS, np.float32))
-    model.warm_up(sample)
-    _tally(counts, sample, slot_bits)
+    model = MixingModel(slot_bits, _log_odds(counts, left_out=1), even, np.ones(LEVELS, np.float32))
+    model.fit_start(pattern_counts(docs, model))
+    del model.odds
     model.odds = _log_odds(counts)
     del counts
     release_memory()

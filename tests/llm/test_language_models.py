@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,23 @@ def test_counts_do_not_depend_on_partitions(spark):
     assert whole.sum() == 2 * mixing.PREDICTORS * sum(len((text or "").encode()) + 1 for _, text in ODD_ROWS)
 
 
+def test_starting_values_are_learned_from_long_texts_too(spark):
+    rows = [(n, " ".join(prose(n, 12_000))) for n in range(2)]
+    assert min(len(text) for _, text in rows) > 32 << 10
+    fitted = mixing.train(documents(spark, rows), 14)
+    even = replace(fitted, weights=np.full_like(fitted.weights, 0.25), gains=np.ones_like(fitted.gains))
+    unseen = pa.array([" ".join(prose(n, 30)) for n in range(2, 40)])
+    assert fitted.bits(unseen).sum() < even.bits(unseen).sum()
+
+
+def test_starting_values_rest_on_every_bit_whatever_the_partitions(spark):
+    rows = [*ODD_ROWS, *[(n, f"note {n}") for n in range(1500)]]
+    docs = documents(spark, rows)
+    whole, parted = (mixing.train(docs.repartition(n), 12) for n in (1, 3))
+    assert (whole.weights == parted.weights).all() and (whole.gains == parted.gains).all()
+    assert mixing.pattern_counts(docs, whole).sum() == 8 * sum(len((text or "").encode()) + 1 for _, text in rows)
+
+
 def test_without_training_every_bit_costs_one(spark, no_documents):
     blank = mixing.train(no_documents, slot_bits=8)
     assert mixing.with_scores(no_documents, blank).collect() == []
