@@ -1,7 +1,26 @@
 """What a stream spends on listing and on each micro-batch. All files and models here are made up."""
 
+import pytest
+
+from carespark import session
+from carespark.sources.catalog import ImageCatalog
 from carespark.sources.listing import scan_folder
-from tests.support import put_files
+from carespark.streaming import imaging
+from tests.dicom_files import make_slice, make_zip
+from tests.support import assert_rows, put_files, settings
+
+
+@pytest.fixture
+def catalog(spark, namespace, tmp_path, monkeypatch):
+    """A catalog in a session that passes for a cluster with far more shuffle partitions than cores."""
+    monkeypatch.setattr(session, "_is_local", lambda spark: False)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(5 * spark.sparkContext.defaultParallelism)}):
+        yield ImageCatalog(spark, f"{namespace}.catalog", str(tmp_path / "storage"))
+
+
+@pytest.fixture
+def folder(tmp_path) -> str:
+    return put_files(tmp_path / "in", {"1.dcm": make_slice("1.1", 1, "SCOUT"), "a.zip": make_zip([("m", b"x")])})
 
 
 def stage_widths(spark, job_group) -> list[int]:
@@ -11,6 +30,11 @@ def stage_widths(spark, job_group) -> list[int]:
     return [stage.numTasks for stage in stages if stage]
 
 
+def assert_one_task_per_core(spark, *queries) -> None:
+    for query in queries:
+        assert max(stage_widths(spark, query.runId)) == max(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_a_wide_mounted_folder_is_listed_without_task_results(spark, tmp_path):
     folder = put_files(tmp_path, {f"{n}/1.dcm": b"x" for n in range(1100)})
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", folder)
@@ -19,3 +43,9 @@ def test_a_wide_mounted_folder_is_listed_without_task_results(spark, tmp_path):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert stage_widths(spark, folder) == []
+
+
+def test_headers_are_read_by_one_task_per_core(spark, folder, catalog):
+    options = {"detect_type": True, "extract_zips": False}
+    assert_one_task_per_core(spark, *imaging.ingest_arrivals(spark, folder, catalog.table, catalog.storage, **options))
+    assert_rows(catalog.load().select("relative_path"), [("1.dcm",), ("a.zip",)])
