@@ -20,7 +20,7 @@ from carespark.formats import BadFile
 from carespark.functions import paths
 from carespark.functions.signatures import ZIP_SIGNATURE
 from carespark.operators.rowwise import flat_map_rows
-from carespark.operators.sizing import deal_files
+from carespark.operators.sizing import deal_files, file_tasks
 from carespark.session import scratch_folder, task_slots, write_through
 from carespark.sources import folders, storage
 from carespark.sources.files import hashed_name, is_below_folder, map_files, stored_by_path
@@ -156,7 +156,7 @@ def extract_archives(
     # An archive that is replaced under the same path gets a folder of its own.
     identity = F.expr("sha1(concat_ws(':', path, length, unix_micros(modification_time)))")
     extracted = flat_map_rows(
-        planned.repartition(task_slots(files.sparkSession), "path", "part"),
+        planned.repartition(file_tasks(files), "path", "part"),
         extract,
         ["path", "length", identity, "part", "parts"],
         _OBJECT_COLUMNS,

@@ -3,6 +3,7 @@
 import pytest
 
 from carespark import session
+from carespark.sources import tables
 from carespark.sources.catalog import ImageCatalog
 from carespark.sources.listing import scan_folder
 from carespark.streaming import imaging
@@ -49,3 +50,8 @@ def test_headers_are_read_by_one_task_per_core(spark, folder, catalog):
     options = {"detect_type": True, "extract_zips": False}
     assert_one_task_per_core(spark, *imaging.ingest_arrivals(spark, folder, catalog.table, catalog.storage, **options))
     assert_rows(catalog.load().select("relative_path"), [("1.dcm",), ("a.zip",)])
+
+
+def test_archives_are_extracted_by_one_task_per_core(spark, folder, catalog):
+    assert_one_task_per_core(spark, imaging.expand_arrivals(spark, folder, catalog.table, catalog.storage))
+    assert_rows(tables.load_table(spark, catalog.lineage_table).select("member"), [(None,), ("m",)])
