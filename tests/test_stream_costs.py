@@ -5,8 +5,9 @@ import pytest
 from carespark import session
 from carespark.sources import tables
 from carespark.sources.catalog import ImageCatalog
-from carespark.sources.listing import scan_folder
+from carespark.sources.listing import reading_small_files, scan_folder
 from carespark.streaming import imaging
+from carespark.streaming.runner import run_batches
 from tests.dicom_files import make_slice, make_zip
 from tests.support import assert_rows, put_files, settings
 
@@ -55,3 +56,13 @@ def test_headers_are_read_by_one_task_per_core(spark, folder, catalog):
 def test_archives_are_extracted_by_one_task_per_core(spark, folder, catalog):
     assert_one_task_per_core(spark, imaging.expand_arrivals(spark, folder, catalog.table, catalog.storage))
     assert_rows(tables.load_table(spark, catalog.lineage_table).select("member"), [(None,), ("m",)])
+
+
+def test_ten_batches_rewrite_no_file_names_and_a_restart_repeats_none(spark, tmp_path):
+    folder, loads = put_files(tmp_path / "in", {str(n): b"x" for n in range(10)}), []
+    for _ in range(2):
+        with reading_small_files(spark, folder):
+            files = scan_folder(spark, folder, files_per_trigger=1)
+            run_batches(files, "files", str(tmp_path), lambda batch, load_id: loads.append(load_id))
+    logged = {path.name for path in (tmp_path / "files" / "sources" / "0").glob("[0-9]*")}
+    assert len(loads) == 10 and logged == set("0123456789")
