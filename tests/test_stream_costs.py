@@ -6,7 +6,7 @@ from carespark import session
 from carespark.sources import tables
 from carespark.sources.catalog import ImageCatalog
 from carespark.sources.listing import reading_small_files, scan_folder
-from carespark.streaming import imaging
+from carespark.streaming import arrivals, imaging
 from carespark.streaming.runner import run_batches
 from tests.dicom_files import make_slice, make_zip
 from tests.support import assert_rows, put_files, settings
@@ -66,3 +66,12 @@ def test_ten_batches_rewrite_no_file_names_and_a_restart_repeats_none(spark, tmp
             run_batches(files, "files", str(tmp_path), lambda batch, load_id: loads.append(load_id))
     logged = {path.name for path in (tmp_path / "files" / "sources" / "0").glob("[0-9]*")}
     assert len(loads) == 10 and logged == set("0123456789")
+
+
+def test_a_batch_of_a_manifest_is_saved_through_one_partition_per_core(spark, folder, catalog):
+    manifest = f"{catalog.table}_arrivals"
+    arrivals.watch_folder(spark, folder, manifest)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        query = imaging.catalog_arrivals(spark, folder, catalog.table, catalog.checkpoint_folder, manifest=manifest)
+    assert_one_task_per_core(spark, query)
+    assert_rows(catalog.load().select("relative_path"), [("1.dcm",), ("a.zip",)])
