@@ -7,10 +7,12 @@ from carespark.sources import tables
 from carespark.sources.catalog import ImageCatalog
 from carespark.sources.listing import reading_small_files, scan_folder
 from carespark.streaming import arrivals, imaging
-from carespark.streaming.runner import run_batches
+from carespark.streaming.runner import Schedule, run_batches
 from tests.dicom_files import make_slice, make_zip
 from tests.support import assert_rows, put_files, settings
 
+SMALL_STATE = Schedule(state_partitions=2)
+
 
 @pytest.fixture
 def catalog(spark, namespace, tmp_path, monkeypatch):
@@ -75,3 +77,9 @@ def test_a_batch_of_a_manifest_is_saved_through_one_partition_per_core(spark, fo
         query = imaging.catalog_arrivals(spark, folder, catalog.table, catalog.checkpoint_folder, manifest=manifest)
     assert_one_task_per_core(spark, query)
     assert_rows(catalog.load().select("relative_path"), [("1.dcm",), ("a.zip",)])
+
+
+def test_files_are_searched_for_x_rays_by_one_task_per_core(spark, folder, catalog):
+    ingestion, _ = imaging.report_on_xrays(spark, folder, catalog.table, catalog.storage, dict, schedule=SMALL_STATE)
+    assert_one_task_per_core(spark, ingestion)
+    assert catalog.load().count() == 2
