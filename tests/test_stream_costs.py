@@ -83,3 +83,9 @@ def test_files_are_searched_for_x_rays_by_one_task_per_core(spark, folder, catal
     ingestion, _ = imaging.report_on_xrays(spark, folder, catalog.table, catalog.storage, dict, schedule=SMALL_STATE)
     assert_one_task_per_core(spark, ingestion)
     assert catalog.load().count() == 2
+
+
+def test_the_loop_extracts_and_catalogs_with_one_task_per_core(spark, folder, catalog):
+    queries = imaging.segmentation_loop(spark, folder, catalog.table, catalog.storage, dict, schedule=SMALL_STATE)
+    assert_one_task_per_core(spark, *queries[:2])
+    assert_rows(catalog.load().select("relative_path"), [("1.dcm",), ("a.zip/m",)])
