@@ -6,18 +6,20 @@ shuffled. That single shuffle by structure serves the nodes, the backbone and it
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carespark.operators.joins import pair_join
-from carespark.session import write_through
+from carespark.session import task_slots, write_through
 from carespark.sources.pdb import read_atoms
 from carespark.validation import require_positive
 
 ALPHA_CARBON = "CA"
 CONTACT_ANGSTROM = 8.0
+SORTED_ROWS_PER_TASK = 500_000
 
 
 def _along_chain() -> WindowSpec:
@@ -34,16 +36,25 @@ def residue_rows(atoms: DataFrame, atom_name: str = ALPHA_CARBON) -> DataFrame:
     return atoms.where(is_residue_row(atom_name)).withColumn("alt_loc", F.lit("A"))
 
 
-def residue_nodes(atoms: DataFrame, atom_name: str = ALPHA_CARBON) -> DataFrame:
+def sorting_tasks(residues: DataFrame) -> int:
+    """How many tasks should sort these stored rows.
+
+    The rows are counted, because they compress so well that partitions sized by bytes outgrow a task's memory.
+    """
+    return max(task_slots(residues.sparkSession), math.ceil(residues.count() / SORTED_ROWS_PER_TASK))
+
+
+def residue_nodes(atoms: DataFrame, atom_name: str = ALPHA_CARBON, tasks: int | None = None) -> DataFrame:
     """One node per ``chain:residue name:residue number`` of one model's atoms, at that residue's first such atom.
 
-    ``node_index`` orders a structure's nodes: ATOM records before HETATM records, then by line.
+    ``node_index`` orders a structure's nodes: ATOM records before HETATM records, then by line. The structures
+    are dealt out to a fixed number of ``tasks``, by default one per task slot.
     """
     in_order = Window.orderBy("record_name", "line_no")
     return (
         residue_rows(atoms, atom_name)
         .where("residue_number IS NOT NULL")
-        .repartition("structure_id")
+        .repartition(tasks or task_slots(atoms.sparkSession), "structure_id")
         .withColumn("node_id", F.expr("concat_ws(':', chain_id, residue_name, residue_number)"))
         .withColumn("_repeat", F.row_number().over(in_order.partitionBy("structure_id", "node_id")))
         .where("_repeat = 1")
@@ -137,14 +148,18 @@ def graph_sizes(atoms: DataFrame, nodes: DataFrame, edges: DataFrame, atom_name:
         .unionByName(nodes.select("structure_id", "chain_id"), allowMissingColumns=True)
         .unionByName(edges.select("structure_id", "kind"), allowMissingColumns=True)
     )
-    return counted.groupBy("structure_id").agg(
+    # Plain counts per chain are hashed. Collecting a set of chains would make each task sort all of its rows.
+    per_chain = counted.groupBy("structure_id", "chain_id").agg(
         F.count("is_residue_row").alias("atoms"),
         F.count_if("is_residue_row").alias("residue_rows"),
         F.count("chain_id").alias("nodes"),
-        # A chain is named by one character, so this set stays small.
-        F.size(F.collect_set("chain_id")).cast("bigint").alias("chains"),
         F.count("kind").alias("edges"),
     )
+    return per_chain.groupBy("structure_id").agg(
+        *[F.sum(name).alias(name) for name in ("atoms", "residue_rows", "nodes")],
+        F.count("chain_id").alias("chains"),
+        F.sum("edges").alias("edges"),
+    )
 
 
 def best_structures(structures: DataFrame) -> DataFrame:

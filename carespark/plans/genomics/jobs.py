@@ -130,8 +130,9 @@ def publish_graphs(
 ) -> DataFrame:
     """Replace the ``atoms``, ``nodes`` and ``edges`` tables of a namespace, and return each structure's counts."""
     atoms = tables.publish_table(pdb.read_atoms(structures.select("structure_id", "text"), model), f"{namespace}.atoms")
-    nodes = tables.publish_table(graphs.residue_nodes(atoms, atom_name), f"{namespace}.nodes")
-    edges = tables.publish_table(graphs.backbone_edges(nodes), f"{namespace}.edges")
+    tasks = graphs.sorting_tasks(graphs.residue_rows(atoms, atom_name))
+    nodes = tables.publish_table(graphs.residue_nodes(atoms, atom_name, tasks), f"{namespace}.nodes")
+    edges = tables.publish_table(graphs.backbone_edges(nodes.repartition(tasks, "structure_id")), f"{namespace}.edges")
     return graphs.graph_sizes(atoms, nodes, edges, atom_name)
 
 

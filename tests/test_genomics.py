@@ -6,7 +6,7 @@ from carespark.operators.genomics import sequences, structures
 from carespark.plans.genomics import jobs
 from carespark.sources import datasets, pdb
 from tests.odd_datasets import atom
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def test_456_bases_make_16_lines_and_440_segments(spark):
@@ -121,3 +121,17 @@ def test_open_reading_frames_are_translated_and_each_protein_is_folded_once(spar
     folded = jobs.fold_candidates(candidates, lambda: lambda r: json.dumps({"pdbs": [r["sequence"]]}), str(tmp_path))
     assert sorted((tmp_path / row.file_name).read_text() for row in folded.collect()) == ["M", "M", "MMXW"]
     assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_graphs_are_sorted_in_bounded_pieces_and_counted_without_a_sort(spark, namespace, monkeypatch):
+    lines = [
+        f"ATOM  {n:5d}  CA  ALA {chain}{n:4d}       0.000   0.000   0.000  1.00  0.00           C"
+        for n, chain in enumerate("AAABB", 1)
+    ]
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.createDataFrame([(str(n), "\n".join(lines)) for n in range(20 * cores)], ["structure_id", "text"])
+    monkeypatch.setattr(structures, "SORTED_ROWS_PER_TASK", 50)
+    sizes = jobs.publish_graphs(rows, namespace)
+    assert "ObjectHashAggregate" not in physical_plan(sizes) and "Sort" not in physical_plan(sizes)
+    assert_rows(sizes, [(str(n), 5, 5, 5, 2, 3) for n in range(20 * cores)])
+    assert all(len(spark.table(f"{namespace}.{name}").inputFiles()) > cores for name in ("nodes", "edges"))
