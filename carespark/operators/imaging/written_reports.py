@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 
 from carespark.formats import BadFile, png
 from carespark.operators.imaging import pictures, render
 from carespark.operators.imaging.reading import Decoder
-from carespark.operators.models import NO_RETRIES, Caller, ModelLoader, Retries, call_model
+from carespark.operators.models import NO_RETRIES, Caller, ModelLoader, OverlappingCaller, Retries, call_model
 from carespark.operators.rowwise import flat_map_rows
+from carespark.operators.sizing import stream_tasks
 from carespark.session import task_slots
 
 # What a request that leaves them out tells the model.
 DEFAULT_SYSTEM_TEXT = "You are an expert radiologist."
 DEFAULT_PROMPT = "Describe this X-ray"
 MAX_NEW_TOKENS = 450
+# Each live call of a task has its own copy of the model.
+MOST_CALLS_PER_TASK = 8
 
 
 def _report(model, system_text: str, prompt: str, picture: dict, max_new_tokens: int) -> str:
@@ -65,6 +69,9 @@ def report_on_files(
     The model gets the default texts and the first frame as a full-size PNG, with the file's hash as ``sha1``
     beside it. The task that calls the model draws the picture, so only paths are shuffled. A file that can't
     be decoded is never sent.
+
+    At most ``concurrency`` calls run at once, by default one per task slot. With a time limit, what that allows
+    beyond one call per core is used while calls are stalled, so that a hanging image doesn't idle a core.
     """
 
     def ask(model, image, sha1):
@@ -77,6 +84,11 @@ def report_on_files(
         else:
             yield caller.call(png.encode(render.to_8_bits(frame)), sha1)
 
-    dealt = files.repartition(task_slots(files.sparkSession) if concurrency is None else concurrency)
-    schema, start = "report string, error string, attempts int", partial(Caller, load_model, ask, retries)
-    return flat_map_rows(dealt, report, ["local_path", "hash"], schema, files.columns, start, Caller.close)
+    calls = task_slots(files.sparkSession) if concurrency is None else concurrency
+    tasks = stream_tasks(files.sparkSession)
+    if retries.time_limit is None or calls < 2 * tasks:
+        tasks, start = calls, partial(Caller, load_model, ask, retries)
+    else:
+        start = partial(OverlappingCaller, load_model, ask, retries, min(calls // tasks, MOST_CALLS_PER_TASK))
+    dealt, schema = files.repartition(tasks), "report string, error string, attempts int"
+    return flat_map_rows(dealt, report, ["local_path", "hash"], schema, files.columns, start, methodcaller("close"))

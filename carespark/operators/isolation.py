@@ -12,6 +12,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from multiprocessing import Pipe
 from multiprocessing.connection import Connection
+from threading import Lock
 
 # A child whose task was killed has nobody to end it, and ends itself this long after the time limit.
 _ORPHAN_SECONDS = 1.0
@@ -51,6 +52,7 @@ class Isolated:
     def __init__(self, load: Callable[[], Callable], time_limit: float):
         self._load, self._time_limit = load, time_limit
         self._pid: int | None = None
+        self._stopping = Lock()
 
     def start(self) -> None:
         """Load the function unless it is loaded. Loading has no time limit, and raises RuntimeError if it fails."""
@@ -83,8 +85,10 @@ class Isolated:
         return self._answer()
 
     def stop(self) -> None:
-        """End the process and any that it has started."""
-        if self._pid is not None:
+        """End the process and any that it has started, even while another thread waits for its answer."""
+        with self._stopping:
+            if self._pid is None:
+                return
             with suppress(ProcessLookupError):
                 os.killpg(self._pid, signal.SIGKILL)
             with suppress(ChildProcessError):

@@ -8,7 +8,8 @@ whenever the result is computed, so save or checkpoint it before using it twice.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -22,6 +23,8 @@ from carespark.sources import folders, storage
 from carespark.validation import require_positive
 
 ModelLoader = Callable[[], Callable]
+# A call counts as stalled once it has taken this share of its time limit.
+_STALLED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -67,22 +70,81 @@ class Caller:
     def call(self, *arguments) -> tuple[bytes | None, bytes | None, int]:
         """The reply or else the last error, as UTF-8, and the number of attempts made."""
         for attempt in count(1):
-            # A model that can't be loaded fails the task, as that is no fault of this row.
-            if self._process:
-                self._process.start()
-            try:
-                return self._ask(*arguments), None, attempt
-            except Exception as error:
-                message = error_text(error)
-                if attempt == self._retries.attempts or any(text in message for text in self._retries.fatal):
-                    return None, message.encode(errors="replace"), attempt
-            time.sleep(self._retries.pause_seconds * 2 ** (attempt - 1))
+            self.start()
+            if outcome := self.try_once(attempt, *arguments):
+                return outcome
+
+    def start(self) -> None:
+        # A model that can't be loaded fails the task, as that is no fault of this row.
+        if self._process:
+            self._process.start()
+
+    def try_once(self, attempt: int, *arguments) -> tuple[bytes | None, bytes | None, int] | None:
+        """What :meth:`call` returns or, if another attempt is due, None after the pause before it."""
+        try:
+            return self._ask(*arguments), None, attempt
+        except Exception as error:
+            message = error_text(error)
+            if attempt == self._retries.attempts or any(text in message for text in self._retries.fatal):
+                return None, message.encode(errors="replace"), attempt
+        time.sleep(self._retries.pause_seconds * 2 ** (attempt - 1))
+        return None
 
     def close(self) -> None:
         if self._process:
             self._process.stop()
 
 
+class OverlappingCaller:
+    """Like :class:`Caller` with a time limit, but the next rows go on while a call is stalled.
+
+    At most ``most_calls`` are live. Each has a process of its own, where all its attempts are made, so the model is
+    loaded a further time only beside a stalled call. Threads do the waiting; only the task's own thread forks.
+    """
+
+    def __init__(self, load_model: ModelLoader, ask: Callable[..., str], retries: Retries, most_calls: int):
+        self._callers = [Caller(load_model, ask, retries) for _ in range(most_calls)]
+        self._free = list(self._callers)
+        self._running: dict[Future, tuple] = {}
+        self._threads = ThreadPoolExecutor(most_calls)
+        self._patience = retries.time_limit * _STALLED_SHARE
+
+    def call(self, *arguments) -> Iterable:
+        """The values of :meth:`Caller.call`. Those of a stalled call are waited for when they are read."""
+        while not self._free:
+            self._advance()
+        outcome = []
+        self._begin(self._free.pop(), 1, arguments, outcome)
+        stalled_at = time.monotonic() + self._patience
+        while not outcome and (seconds := stalled_at - time.monotonic()) > 0:
+            self._advance(seconds)
+        return tuple(outcome) or self._awaited(outcome)
+
+    def close(self) -> None:
+        for caller in self._callers:
+            caller.close()
+        self._threads.shutdown(cancel_futures=True)
+
+    def _begin(self, caller: Caller, attempt: int, arguments: tuple, outcome: list) -> None:
+        caller.start()
+        self._running[self._threads.submit(caller.try_once, attempt, *arguments)] = caller, attempt, arguments, outcome
+
+    def _advance(self, seconds: float | None = None) -> None:
+        """Wait for an attempt to end, and then finish its call or begin the next attempt."""
+        for ended in wait(self._running, seconds, FIRST_COMPLETED).done:
+            caller, attempt, arguments, outcome = self._running.pop(ended)
+            if values := ended.result():
+                outcome.extend(values)
+                self._free.append(caller)
+            else:
+                self._begin(caller, attempt + 1, arguments, outcome)
+
+    def _awaited(self, outcome: list) -> Iterator:
+        while not outcome:
+            self._advance()
+        yield from outcome
+
+
 def _dealt_out(df: DataFrame, concurrency: int | None) -> DataFrame:
     if concurrency is None:
         return spread(df)

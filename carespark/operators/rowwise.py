@@ -39,6 +39,7 @@ def flat_map_rows(
     Only ``inputs`` become Python values; the kept columns stay in Arrow. Output leaves in batches of
     bounded size, however much one row yields. If ``setup`` is given, it runs once in each task that
     has rows, and its result is passed as the first argument. ``teardown`` gets that result when the task ends.
+    An iterator may stand for a tuple whose values aren't known yet; it is read when its batch leaves.
     """
     ship_package(df.sparkSession)
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema

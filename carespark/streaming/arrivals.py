@@ -69,5 +69,5 @@ def watch_folder(
 def recorded_arrivals(spark: SparkSession, manifest: str, schedule: Schedule = DRAIN) -> DataFrame:
     """A stream of the files that a manifest records. A micro-batch takes whole manifest files, at least one."""
     tables.create_load_table(spark, manifest, MANIFEST_COLUMNS)
-    in_files = replace(schedule, files_per_trigger=max(schedule.files_per_trigger // ARRIVALS_PER_FILE, 1))
+    in_files = replace(schedule, files_per_trigger=max(schedule.batch_files // ARRIVALS_PER_FILE, 1))
     return table_stream(spark, manifest, in_files).drop(tables.LOAD_ID)

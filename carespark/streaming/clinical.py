@@ -66,6 +66,6 @@ def ingest_claims(
         return _delivered_claims(bundles)
 
     with reading_small_files(spark, folder):
-        files = read_text_files(spark, folder, files_per_trigger=schedule.files_per_trigger)
+        files = read_text_files(spark, folder, files_per_trigger=schedule.batch_files)
         parsed = typed_bundles(files, schemas=only_fields(Claim="id status type patient total"))
         return upsert_stream(parsed, claims, checkpoint_folder, schedule, sort_out, reads_twice=True)

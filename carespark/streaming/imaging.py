@@ -36,7 +36,7 @@ def _arriving_files(
     spark: SparkSession, folder: str, pattern: str, schedule: Schedule, recurse: bool, manifest: str | None
 ) -> DataFrame:
     if manifest is None:
-        return scan_folder(spark, folder, pattern, recurse, schedule.files_per_trigger).drop("content")
+        return scan_folder(spark, folder, pattern, recurse, schedule.batch_files).drop("content")
     if pattern != "*" or not recurse:
         raise ValueError("With a manifest, the job that keeps it chooses the pattern and the recursion")
     is_inside = F.col("path").startswith(base_folder(spark, folder))
@@ -161,13 +161,14 @@ def report_on_xrays(
 
     An X-ray is known by its modality, whatever its name; zips stay closed. An attempt that fails, or that is
     ended after ``time_limit`` seconds, is followed by up to ``retries`` more. At most ``concurrency`` calls run at
-    once. A recorded file is never sent again, even if the checkpoint is lost.
+    once. A recorded file is never sent again, even if the checkpoint is lost. Unless the schedule sets their
+    size, a draining job catalogs in micro-batches that fill the cluster.
     """
     calling = Retries(attempts=retries + 1, time_limit=time_limit)
     catalog = ImageCatalog(spark, table, storage_folder)
     tables.create_load_table(spark, catalog.report_table, _REPORT_COLUMNS)
     listing = {"recurse": recurse, "detect_type": detect_type, "extract_zips": False, "manifest": manifest}
-    ingestion = ingest_arrivals(spark, folder, table, storage_folder, schedule=schedule, **listing)
+    ingestion = ingest_arrivals(spark, folder, table, storage_folder, schedule=schedule.for_backlog(spark), **listing)
 
     def send(files: DataFrame) -> DataFrame:
         reported = written_reports.report_on_files(files, load_model, calling, concurrency, decoder)

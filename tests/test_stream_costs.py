@@ -1,17 +1,26 @@
 """What a stream spends on listing and on each micro-batch. All files and models here are made up."""
 
+import fcntl
+import os
+import time
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 from carespark import session
+from carespark.operators.imaging.written_reports import report_on_files
+from carespark.operators.models import Retries
 from carespark.sources import tables
 from carespark.sources.catalog import ImageCatalog
 from carespark.sources.listing import reading_small_files, scan_folder
 from carespark.streaming import arrivals, imaging
 from carespark.streaming.runner import Schedule, run_batches
-from tests.dicom_files import make_slice, make_zip
+from tests.dicom_files import make_dicom, make_slice, make_zip
 from tests.support import assert_rows, put_files, settings
 
 SMALL_STATE = Schedule(state_partitions=2)
+XRAY = make_dicom({"00080060": ("CS", "CR")}, np.eye(2, dtype="<u2"))
 
 
 @pytest.fixture
@@ -39,6 +48,10 @@ def assert_one_task_per_core(spark, *queries) -> None:
         assert max(stage_widths(spark, query.runId)) == max(spark.sparkContext.defaultParallelism, 4)
 
 
+def batch_sizes(query) -> list[int]:
+    return [progress.numInputRows for progress in query.recentProgress if progress.numInputRows]
+
+
 def test_a_wide_mounted_folder_is_listed_without_task_results(spark, tmp_path):
     folder = put_files(tmp_path, {f"{n}/1.dcm": b"x" for n in range(1100)})
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", folder)
@@ -89,3 +102,66 @@ def test_the_loop_extracts_and_catalogs_with_one_task_per_core(spark, folder, ca
     queries = imaging.segmentation_loop(spark, folder, catalog.table, catalog.storage, dict, schedule=SMALL_STATE)
     assert_one_task_per_core(spark, *queries[:2])
     assert_rows(catalog.load().select("relative_path"), [("1.dcm",), ("a.zip/m",)])
+
+
+def test_a_backlog_is_searched_for_x_rays_in_one_batch_unless_a_size_is_set(spark, tmp_path, catalog):
+    def batches_of(wave, schedule):
+        folder = put_files(tmp_path / "in", {f"{wave}/{n}": b"x" for n in range(1100)} | {f"{wave}/xray": XRAY})
+        queries = imaging.report_on_xrays(spark, folder, catalog.table, catalog.storage, load, schedule=schedule)
+        return batch_sizes(queries[0])
+
+    def load():
+        return lambda messages, max_new_tokens: [{"content": "clear"}]
+
+    assert batches_of("a", Schedule(files_per_trigger=1000, state_partitions=2)) == [1000, 101]
+    assert batches_of("b", SMALL_STATE) == [1101]
+    assert catalog.load().count() == 2202
+    reports = tables.load_table(spark, catalog.report_table)
+    assert_rows(reports.select("relative_path", "report"), [("a/xray", "clear"), ("b/xray", "clear")])
+
+
+def test_a_stream_on_its_own_takes_a_thousand_files_a_batch(spark, tmp_path, catalog):
+    folder = put_files(tmp_path / "in", {str(n): b"x" for n in range(1001)})
+    (query,) = imaging.ingest_arrivals(spark, folder, catalog.table, catalog.storage, extract_zips=False)
+    assert batch_sizes(query) == [1000, 1]
+
+
+def x_rays(spark, tmp_path, names):
+    put_files(tmp_path, {"xray": XRAY})
+    rows = [(str(tmp_path / "xray"), name) for name in names]
+    return spark.createDataFrame(rows, "local_path string, hash string").coalesce(1)
+
+
+def test_hanging_x_rays_wait_side_by_side_up_to_the_concurrency(spark, tmp_path):
+    seats = 2 * spark.sparkContext.defaultParallelism
+
+    def model(messages, max_new_tokens):
+        if (name := messages[1]["content"][1]["sha1"]).startswith("fine"):
+            return [{"content": name}]
+        # A call holds the first free seat for as long as it lives. There is one seat too many.
+        for seat in range(seats + 1):
+            with open(tmp_path / f"seat-{seat}", "a") as file:
+                try:
+                    fcntl.flock(file, fcntl.LOCK_EX | fcntl.LOCK_NB)
+                except BlockingIOError:
+                    continue
+                print(os.getpid(), file=file, flush=True)
+                time.sleep(60)
+
+    hung, fine = ([f"{kind} {n}" for n in range(seats * 3 // 2)] for kind in ("hung", "fine"))
+    found = report_on_files(x_rays(spark, tmp_path, hung + fine), lambda: model, Retries(2, time_limit=2), seats)
+    assert_rows(found.drop("local_path"), [(n, None, "timed out", 2) for n in hung] + [(n, n, None, 1) for n in fine])
+    taken = [seat.read_text().split() for seat in tmp_path.glob("seat-*")]
+    assert seats // 2 < len(taken) <= seats
+    processes = [pid for seat in taken for pid in seat]
+    assert len(processes) == 2 * len(hung) and not any(Path(f"/proc/{pid}").exists() for pid in processes)
+
+
+def test_a_model_that_never_stalls_is_loaded_once_per_core(spark, tmp_path):
+    def load():
+        return lambda messages, max_new_tokens: [{"content": str(os.getpid())}]
+
+    cores = spark.sparkContext.defaultParallelism
+    files = x_rays(spark, tmp_path, map(str, range(8 * cores)))
+    found = report_on_files(files, load, Retries(time_limit=300), 4 * cores).collect()
+    assert len(found) == 8 * cores and len({row.report for row in found}) == cores
