@@ -238,9 +238,12 @@ def segmentation_loop(
     mask_folder: str | None = None,
     schedule: Schedule = DRAIN,
 ) -> list[StreamingQuery]:
-    """Ingest arriving images, segment their axial series and catalog the masks, in this order, on one catalog."""
+    """Ingest arriving images, segment their axial series and catalog the masks, in this order, on one catalog.
+
+    Unless the schedule sets their size, a draining loop ingests in micro-batches that fill the cluster.
+    """
     return [
-        *ingest_arrivals(spark, folder, table, storage_folder, schedule=schedule),
+        *ingest_arrivals(spark, folder, table, storage_folder, schedule=schedule.for_backlog(spark)),
         segment_new_series(spark, table, storage_folder, load_client, schedule=schedule),
         catalog_masks(spark, table, storage_folder, mask_folder, schedule),
     ]

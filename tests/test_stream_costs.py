@@ -165,3 +165,20 @@ def test_a_model_that_never_stalls_is_loaded_once_per_core(spark, tmp_path):
     files = x_rays(spark, tmp_path, map(str, range(8 * cores)))
     found = report_on_files(files, load, Retries(time_limit=300), 4 * cores).collect()
     assert len(found) == 8 * cores and len({row.report for row in found}) == cores
+
+
+def test_the_loop_ingests_a_backlog_in_one_batch_unless_a_size_is_set(spark, tmp_path, catalog):
+    def batches_of(series, schedule):
+        files = {f"{series}/{n}": b"x" for n in range(1100)} | {f"{series}/z": make_zip([("m", make_slice(series))])}
+        folder = put_files(tmp_path / "in", files)
+        queries = imaging.segmentation_loop(spark, folder, catalog.table, catalog.storage, load, masks, schedule)
+        return batch_sizes(queries[0])
+
+    def load():
+        return lambda series_uid, params: f'{{"file_path": "{series_uid}"}}'
+
+    masks = put_files(tmp_path / "masks", {"1.1": make_slice("9.1"), "1.2": make_slice("9.2")})
+    assert batches_of("1.1", Schedule(files_per_trigger=1000, state_partitions=2)) == [1000, 101]
+    assert batches_of("1.2", SMALL_STATE) == [1101]
+    assert catalog.load().where("NOT derived").count() == 2202
+    assert_rows(catalog.load().where("derived").select("relative_path"), [("1.1",), ("1.2",)])
