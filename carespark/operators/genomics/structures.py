Build design graphs without shuffling their residues

Symptom: dna_to_structure_graph shuffled 107.8 MB for about 8 MB of input.
Evidence: All 2.4 million residues were shuffled by structure twice, 52.3 MB for the nodes and 49.3 MB for the edges, and the last join carried whole sequences and probabilities (2.3 MB) only to count them.
Fix: Shuffle small rows only. The PDB paths are dealt out by structure before parsing, atoms and nodes are stored bucketed that way, and bases are counted before the join. The number of buckets grows with the residues, and nothing new is broadcast.
Effect: at 1 GB of input CPU 947 -> 861 s, shuffle 1.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 3636 -> 3363 s, shuffle 6.60 -> 0.30 GB, spill 6.21 -> 0.00 GB, read 0.59 -> 0.62 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1074 -> 235 MB; with hot keys, at 1 GB of input CPU 933 -> 1086 s, shuffle 1.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carespark.operators.joins import pair_join
@@ -36,12 +36,17 @@ def residue_rows(atoms: DataFrame, atom_name: str = ALPHA_CARBON) -> DataFrame:
     return atoms.where(is_residue_row(atom_name)).withColumn("alt_loc", F.lit("A"))
 
 
+def tasks_for_residues(spark: SparkSession, residues: int) -> int:
+    """How many tasks should sort that many residues."""
+    return max(task_slots(spark), math.ceil(residues / SORTED_ROWS_PER_TASK))
+
+
 def sorting_tasks(residues: DataFrame) -> int:
     """How many tasks should sort these stored rows.
 
     The rows are counted, because they compress so well that partitions sized by bytes outgrow a task's memory.
     """
-    return max(task_slots(residues.sparkSession), math.ceil(residues.count() / SORTED_ROWS_PER_TASK))
+    return tasks_for_residues(residues.sparkSession, residues.count())
 
 
 def residue_nodes(atoms: DataFrame, atom_name: str = ALPHA_CARBON, tasks: int | None = None) -> DataFrame:

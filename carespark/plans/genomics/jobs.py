@@ -8,6 +8,7 @@ With ``resume``, a job takes up the files of an earlier run and asks only about
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from carespark.operators.genomics import translation
 from carespark.operators.joins import lookup_join
 from carespark.operators.models import NO_RETRIES, ModelLoader, Retries, save_replies
 from carespark.operators.sizing import spread
-from carespark.session import cut_lineage, write_through
+from carespark.session import cut_lineage, temporary_settings, write_through
 from carespark.sources import pdb, tables
 from carespark.sources.files import export_files, with_content
 
@@ -77,8 +78,10 @@ def generate_sequences(
     )
 
 
-def _fold(sequences: DataFrame, load_model: ModelLoader, pdb_folder: str, **calling) -> DataFrame:
-    """Fold each ``full_sequence`` into a file, and return ``sequence_id``, ``error`` and the file's ``local_path``."""
+def _fold(
+    sequences: DataFrame, load_model: ModelLoader, pdb_folder: str, keep: Sequence[str] = ("sequence_id",), **calling
+) -> DataFrame:
+    """Fold each ``full_sequence`` into a file, and return ``keep`` with ``error`` and the file's ``local_path``."""
 
     def ask(model, sequence):
         structures = json.loads(model({"sequence": sequence})).get("pdbs")
@@ -87,7 +90,7 @@ def _fold(sequences: DataFrame, load_model: ModelLoader, pdb_folder: str, **call
         return structures[0]
 
     name = _file_name("sequence_id", ".pdb")
-    saved = save_replies(sequences, load_model, ask, ["full_sequence"], ["sequence_id"], pdb_folder, name, **calling)
+    saved = save_replies(sequences, load_model, ask, ["full_sequence"], keep, pdb_folder, name, **calling)
     return cut_lineage(saved)
 
 
@@ -125,13 +128,33 @@ def predict_structures(
     )
 
 
+def _publish_in_buckets(rows: DataFrame, table: str, buckets: int | None) -> DataFrame:
+    """Publish rows so that they are read back as they are dealt out now: to ``buckets`` tasks by ``structure_id``."""
+    spark = rows.sparkSession
+    if buckets is None or buckets > int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")):
+        return tables.publish_table(rows, table)
+    # A task holds a single bucket, but Spark sorts its rows by bucket unless it may keep several files open.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 2}):
+        return tables.publish_table(rows, table, (buckets, "structure_id"))
+
+
 def publish_graphs(
-    structures: DataFrame, namespace: str, model: int = 1, atom_name: str = graphs.ALPHA_CARBON
+    structures: DataFrame,
+    namespace: str,
+    model: int = 1,
+    atom_name: str = graphs.ALPHA_CARBON,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Replace the ``atoms``, ``nodes`` and ``edges`` tables of a namespace, and return each structure's counts."""
-    atoms = tables.publish_table(pdb.read_atoms(structures.select("structure_id", "text"), model), f"{namespace}.atoms")
-    tasks = graphs.sorting_tasks(graphs.residue_rows(atoms, atom_name))
-    nodes = tables.publish_table(graphs.residue_nodes(atoms, atom_name, tasks), f"{namespace}.nodes")
+    """Replace the ``atoms``, ``nodes`` and ``edges`` tables of a namespace, and return each structure's counts.
+
+    Pass ``buckets`` if the structures are dealt out to that many tasks by ``structure_id``. Atoms and nodes are then
+    stored bucketed and are not shuffled, unless the residues turn out too many for that number of tasks to sort.
+    """
+    parsed = pdb.read_atoms(structures.select("structure_id", "text"), model)
+    atoms = _publish_in_buckets(parsed, f"{namespace}.atoms", buckets)
+    tasks = max(graphs.sorting_tasks(graphs.residue_rows(atoms, atom_name)), buckets or 1)
+    node_buckets = tasks if buckets else None
+    nodes = _publish_in_buckets(graphs.residue_nodes(atoms, atom_name, tasks), f"{namespace}.nodes", node_buckets)
     edges = tables.publish_table(graphs.backbone_edges(nodes.repartition(tasks, "structure_id")), f"{namespace}.edges")
     return graphs.graph_sizes(atoms, nodes, edges, atom_name)
 
@@ -169,15 +192,24 @@ def design_structures(
     """
     calling = {"retries": retries, "concurrency": concurrency, "resume": resume}
     generated = cut_lineage(generate_sequences(prompts, load_generator, f"{output_folder}/replies", params, **calling))
-    folded = _fold(generated.where("error IS NULL"), load_folding_model, f"{output_folder}/structures", **calling)
-    sizes = publish_graphs(_saved_structures(folded), namespace)
-    built = folded.where("error IS NULL").join(sizes, F.expr("string(sequence_id) = structure_id"), "left")
-    return generated.join(built.select("sequence_id", "nodes", "edges").fillna(0), "sequence_id", "left").selectExpr(
+    scored = generated.selectExpr(
+        "*",
+        "length(full_sequence) AS bases",
+        f"array_size(filter(full_probs, p -> p >= {dna.CONFIDENT_FROM}D)) AS confident_bases",
+    )
+    extended, pdb_folder = scored.where("error IS NULL"), f"{output_folder}/structures"
+    folded = _fold(extended, load_folding_model, pdb_folder, ["sequence_id", "bases"], **calling).where("error IS NULL")
+    # Dealing out the files' paths by structure spares shuffling their atoms. A letter folds into about one residue.
+    buckets = graphs.tasks_for_residues(prompts.sparkSession, folded.agg(F.sum("bases")).first()[0] or 0)
+    dealt = folded.repartition(buckets, F.col("sequence_id").cast("string"))
+    sizes = publish_graphs(_saved_structures(dealt), namespace, buckets=buckets)
+    built = folded.join(sizes, F.expr("string(sequence_id) = structure_id"), "left")
+    return scored.join(built.select("sequence_id", "nodes", "edges").fillna(0), "sequence_id", "left").selectExpr(
         "sequence_id",
         "CASE WHEN error IS NOT NULL THEN 'generation_failed'"
         " WHEN nodes IS NULL THEN 'folding_failed' ELSE 'ok' END AS status",
-        "length(full_sequence) AS bases",
-        f"array_size(filter(full_probs, p -> p >= {dna.CONFIDENT_FROM}D)) AS confident_bases",
+        "bases",
+        "confident_bases",
         "nodes",
         "edges",
     )

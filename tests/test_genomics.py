@@ -1,12 +1,15 @@
 """Sequence and structure jobs. The models, replies and structures here are made up."""
 
 import json
+import re
+
+import pytest
 
 from carespark.operators.genomics import sequences, structures
 from carespark.plans.genomics import jobs
-from carespark.sources import datasets, pdb
+from carespark.sources import datasets, pdb, tables
 from tests.odd_datasets import atom
-from tests.support import assert_rows, physical_plan
+from tests.support import LARGE_INPUT, assert_rows, physical_plan, settings
 
 
 def test_456_bases_make_16_lines_and_440_segments(spark):
@@ -135,3 +138,62 @@ def test_graphs_are_sorted_in_bounded_pieces_and_counted_without_a_sort(spark, n
     assert "ObjectHashAggregate" not in physical_plan(sizes) and "Sort" not in physical_plan(sizes)
     assert_rows(sizes, [(str(n), 5, 5, 5, 2, 3) for n in range(20 * cores)])
     assert all(len(spark.table(f"{namespace}.{name}").inputFiles()) > cores for name in ("nodes", "edges"))
+
+
+def design(spark, prompts, folder, namespace, residues=3):
+    """Extend each prompt by two letters, and fold all but those of ``C`` into one chain of ``residues``."""
+    generator, chain = load_generator(), "\n".join(atom(n + 1) for n in range(residues))
+
+    def fold(request):
+        return json.dumps({"pdbs": [] if "C" in request["sequence"] else [chain]})
+
+    rows = spark.createDataFrame(prompts, "sequence_id bigint, prompt string")
+    params = jobs.GenerationParams(num_tokens=2)
+    return jobs.design_structures(rows, lambda: generator, lambda: fold, str(folder), namespace, params)
+
+
+def test_designs_shuffle_neither_residues_nor_probabilities(spark, tmp_path, namespace, monkeypatch):
+    plans, publish, cores = {}, tables.publish_table, spark.sparkContext.defaultParallelism
+
+    def publish_and_explain(df, table, *buckets):
+        plans[table.rpartition(".")[2]] = physical_plan(df)
+        return publish(df, table, *buckets)
+
+    monkeypatch.setattr(tables, "publish_table", publish_and_explain)
+    monkeypatch.setattr(structures, "SORTED_ROWS_PER_TASK", 30)
+    with settings(spark, LARGE_INPUT):
+        designs = design(spark, [(n, "A") for n in range(20 * cores)], tmp_path, namespace)
+        joined = re.split(r"\w+Join ", physical_plan(designs), maxsplit=1)
+        assert_rows(designs, [(n, "ok", 3, 1, 3, 2) for n in range(20 * cores)])
+    assert "Exchange" not in plans["nodes"] + plans["edges"]
+    assert "full_probs" not in joined[0]
+    for name in ("atoms", "nodes", "edges"):
+        assert cores < len(spark.table(f"{namespace}.{name}").inputFiles()) <= 2 * cores
+
+
+def test_designs_with_more_residues_than_letters_are_still_sorted_in_pieces(spark, tmp_path, namespace, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(structures, "SORTED_ROWS_PER_TASK", 100)
+    designs = design(spark, [(n, "A") for n in range(20 * cores)], tmp_path, namespace, residues=10)
+    assert_rows(designs, [(n, "ok", 3, 1, 10, 9) for n in range(20 * cores)])
+    assert all(len(spark.table(f"{namespace}.{name}").inputFiles()) > cores for name in ("nodes", "edges"))
+
+
+@pytest.mark.parametrize(
+    ("prompts", "expected", "graphs"),
+    [
+        ([], [], []),
+        ([(1, None), (2, "C")], [(1, "generation_failed", *[None] * 4), (2, "folding_failed", 3, 1, None, None)], []),
+        (
+            [(1, "A"), (1, "A"), (None, "G")],
+            [(1, "ok", 3, 1, 3, 2)] * 4 + [(None, "folding_failed", 3, 1, None, None)],
+            ["1", None],
+        ),
+    ],
+)
+def test_designs_of_absent_failed_repeated_and_unnamed_prompts(spark, tmp_path, namespace, prompts, expected, graphs):
+    assert_rows(design(spark, prompts, tmp_path, namespace), expected)
+    nodes = spark.table(f"{namespace}.nodes").select("structure_id", "node_index")
+    assert_rows(nodes, [(name, index) for name in graphs for index in range(3)])
+    edges = spark.table(f"{namespace}.edges").select("structure_id", "src", "dst")
+    assert_rows(edges, [(name, f"A:GLY:{n}", f"A:GLY:{n + 1}") for name in graphs for n in (1, 2)])
