@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carespark.formats import BadFile, tags
 from carespark.functions import headers
+from carespark.functions.signatures import ZIP_SIGNATURE
 from carespark.operators.imaging.reading import is_axial, read_header
 from carespark.operators.joins import lookup_join
 from carespark.operators.models import Caller, ModelLoader, Retries, call_model
@@ -56,6 +57,18 @@ def axial_series(catalog: DataFrame, header: str = "meta") -> DataFrame:
     return axial_slices(catalog, header).select("series_uid").distinct()
 
 
+def _worth_searching(files: DataFrame) -> DataFrame:
+    """Of rows that carry their bytes, only archives and the files that spell ``AXIAL`` somewhere.
+
+    Every supported character set writes that word in ASCII, so no axial image is lost. Looking for it costs
+    far less than handing a file to Python and parsing its header.
+    """
+    if "content" not in files.columns:
+        return files
+    require_column(files, "content", "binary")
+    return files.where(F.startswith("content", F.lit(ZIP_SIGNATURE)) | F.contains("content", F.lit(b"AXIAL")))
+
+
 def search_files(files: DataFrame) -> DataFrame:
     """A row with the ``series_uid`` of each axial series in files and archives.
 
@@ -72,7 +85,8 @@ def search_files(files: DataFrame) -> DataFrame:
                     found.add(file.value(tags.SERIES_UID))
         yield from ((series_uid, None, None) for series_uid in found - {None})
 
-    return map_files(files, read, "series_uid string, path string, reason string", ["path"], keep=[]).distinct()
+    schema = "series_uid string, path string, reason string"
+    return map_files(_worth_searching(files), read, schema, ["path"], keep=[]).distinct()
 
 
 def axial_series_in_files(files: DataFrame) -> DataFrame:

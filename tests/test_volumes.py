@@ -12,11 +12,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from carespark.operators.imaging import accounts, describe, masks
+from carespark.operators.imaging import accounts, describe, masks, segmentation
 from carespark.operators.imaging.reading import UNDECODABLE
 from carespark.operators.models import Retries
 from carespark.plans.imaging import jobs, reports, volume_jobs
 from carespark.sources import datasets, tables
+from carespark.sources.archives import DAMAGED
 from carespark.sources.catalog import RESULT_COLUMNS, files_by_path
 from carespark.streaming import imaging
 from tests.dicom_files import make_dicom, make_slice, make_zip
@@ -168,6 +169,38 @@ def test_the_backlog_is_retried_without_waiting_for_hung_calls(spark, namespace,
     assert_rows(tables.load_table(spark, f"{table}_left_out").select("path"), [("z.zip/bad",)])
 
 
+def test_files_that_cannot_be_axial_are_not_handed_to_python(spark, monkeypatch):
+    handed, map_files = [], segmentation.map_files
+
+    def map_and_note(files, *arguments, **options):
+        handed.extend(row.path for row in files.select("path").collect())
+        return map_files(files, *arguments, **options)
+
+    monkeypatch.setattr(segmentation, "map_files", map_and_note)
+    files = {"axial": make_slice("1"), "scout": make_slice("2", image_type="LOCALIZER"), "text": b"hello"}
+    files["packed"] = make_zip([("a", make_slice("3"))])
+    assert_rows(segmentation.axial_series_in_files(file_rows(spark, files)), [("1",), ("3",)])
+    assert sorted(handed) == ["axial", "packed"]
+
+
+def test_odd_files_are_searched_alike_by_bytes_and_by_path(spark, tmp_path):
+    files = {
+        "late": make_slice("late", t00080005=("CS", "GB18030"), t00080006=("OB", bytes(100_000))),
+        "part": make_slice("part", image_type="DERIVED\\BIAXIAL"),
+        "lower": make_slice("lower", image_type="axial"),
+        "elsewhere": make_slice("elsewhere", image_type="LOCALIZER", t0008103E=("LO", "AXIAL")),
+        "cut": make_slice("cut").partition(b"Example")[0],
+        "empty": b"",
+        "z.zip": make_zip([("bad", b"payload")], zipfile.ZIP_STORED).replace(b"payload", b"damaged"),
+    }
+    folder = put_files(tmp_path, files)
+    by_bytes = file_rows(spark, {**files, "absent": None, None: make_slice("unnamed")})
+    by_path = spark.createDataFrame([(name, f"{folder}/{name}") for name in [*files, "absent"]], ["path", "local_path"])
+    found = [("late", None, None), ("part", None, None), (None, "z.zip/bad", DAMAGED)]
+    assert_rows(segmentation.search_files(by_bytes.union(by_bytes)), [*found, ("unnamed", None, None)])
+    assert_rows(segmentation.search_files(by_path), found)
+
+
 def test_the_intake_is_audited_with_zips_closed(spark, namespace, tmp_path):
     image, archive = make_slice("1"), make_zip([("inner.dcm", make_slice("2"))])
     waves = [{"a/b/c/x.DCM": image, "a/b/y.zip": image[:150], "a/z.dcm": archive}, {"a/b/w": image, "top.txt": b"hi"}]
